@@ -1,0 +1,229 @@
+"""Run Modelkeel's jobs on paths given on the command line."""
+
+import argparse
+import inspect
+import json
+import logging
+import pkgutil
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+from modelkeel.errors import InvalidInputError
+from modelkeel.functions.times import TimeWindow
+from modelkeel.jobs import forecasting, indexing, ingestion, monitors, scoring
+from modelkeel.operators.ingestion.envelopes import MODEL_INPUTS
+from modelkeel.operators.monitoring.drift import METRIC_COLUMNS, DriftSettings
+from modelkeel.operators.monitoring.features import Features
+from modelkeel.operators.retrieval.chunks import Chunking
+from modelkeel.operators.scoring.endpoint import Endpoint
+from modelkeel.plans.catalog import named_queries
+from modelkeel.session import build_session
+from modelkeel.sources.files import read_files
+from modelkeel.sources.tables import FORMATS, read_table, write_table
+
+Command = Callable[[SparkSession, Namespace], object]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command; returns 0, or 1 if the job refused its input."""
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name}: {inspect.getdoc(query)}")
+        return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        args.run(build_session(args.master), args)
+    except InvalidInputError as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="modelkeel", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default the one Spark is set up with")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the named queries.")
+    for define in (
+        _query,
+        _ingest_logs,
+        _ingest_spans,
+        _assemble_traces,
+        _data_drift,
+        _data_quality,
+        _batch_score,
+        _chunk_documents,
+        _refresh_index,
+        _partition_series,
+    ):
+        command = commands.add_parser(
+            define.__name__.strip("_").replace("_", "-"),
+            help=define.__doc__,
+            description=define.__doc__,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        command.set_defaults(run=define(command))
+        command.add_argument("--output", required=True, help="folder to write to")
+    return parser
+
+
+def _query(parser: ArgumentParser) -> Command:
+    """Run a named query on a folder of the standard tables, and write its result as Parquet."""
+    queries = named_queries()
+    parser.add_argument("name", choices=queries, metavar="name")
+    parser.add_argument("--tables", required=True, help="folder of the standard tables")
+    return lambda spark, args: write_table(queries[args.name](spark, args.tables), args.output)
+
+
+def _ingest_logs(parser: ArgumentParser) -> Command:
+    """Flatten a time window of collector logs into a table."""
+    _add_window(parser, "root of the yyyy/MM/dd/HH folders")
+    parser.add_argument("--fields", required=True, help="DDL of a payload element")
+    parser.add_argument("--payload-root", help="folder that datarefs are relative to")
+    parser.add_argument("--log-type", default=MODEL_INPUTS, help="envelopes to keep")
+    return lambda spark, args: ingestion.ingest_inference_logs(
+        spark, args.input, args.output, _window(args), args.fields, args.payload_root, args.log_type
+    )
+
+
+def _ingest_spans(parser: ArgumentParser) -> Command:
+    """Type the raw spans that end in a time window."""
+    _add_window(parser, "folder of raw spans as JSON lines")
+    return lambda spark, args: ingestion.ingest_spans(spark, args.input, args.output, _window(args))
+
+
+def _assemble_traces(parser: ArgumentParser) -> Command:
+    """Rebuild the span trees whose roots end in a time window."""
+    _add_window(parser, "folder of raw spans as JSON lines")
+    return lambda spark, args: ingestion.assemble_traces(
+        ingestion.read_raw_spans(spark, args.input), args.output, _window(args)
+    )
+
+
+def _data_drift(parser: ArgumentParser) -> Command:
+    """Measure how far a target table's features have drifted from a baseline's."""
+    _add_sides(parser)
+    for kind, metrics in METRIC_COLUMNS.items():
+        flag, default = f"--{kind.lower()}", DriftSettings()
+        parser.add_argument(flag, nargs="+", default=[], help="features to force to this kind")
+        parser.add_argument(f"{flag}-metric", choices=metrics, default=default.metric(kind))
+        parser.add_argument(f"{flag}-threshold", type=float, default=default.threshold(kind))
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        settings = DriftSettings(
+            args.features,
+            Features(args.numerical, args.categorical),
+            args.numerical_metric,
+            args.categorical_metric,
+            args.numerical_threshold,
+            args.categorical_threshold,
+        )
+        sides = (read_table(spark, path, args.format) for path in (args.baseline, args.target))
+        monitors.monitor_data_drift(*sides, args.output, settings)
+
+    return run
+
+
+def _data_quality(parser: ArgumentParser) -> Command:
+    """Measure a target table's null, type-error and out-of-bounds rates against a baseline."""
+    _add_sides(parser)
+    parser.add_argument("--tolerance", type=float, default=0.5, help="allowed rise of a rate")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        settings = monitors.QualitySettings(
+            args.features, numerical_tolerance=args.tolerance, categorical_tolerance=args.tolerance
+        )
+        sides = (read_table(spark, path, args.format) for path in (args.baseline, args.target))
+        monitors.monitor_data_quality(*sides, args.output, settings)
+
+    return run
+
+
+def _batch_score(parser: ArgumentParser) -> Command:
+    """Send every row of a table to a model endpoint; run it again to resume."""
+    _add_table(parser, "table with custom_id and the request fields", "jsonl")
+    parser.add_argument("--client", required=True, type=pkgutil.resolve_name, help="module:name")
+    parser.add_argument("--extra-fields", type=json.loads, help="JSON object added to each request")
+    parser.add_argument("--tasks", type=int, help="tasks that send at the same time")
+    parser.add_argument("--threads", type=int, default=4, help="requests in flight per task")
+    parser.add_argument("--installments", type=int, default=1, help="commits along the way")
+    return lambda spark, args: scoring.batch_score(
+        read_table(spark, args.input, args.format, args.schema),
+        args.output,
+        Endpoint(args.client, args.tasks, args.threads),
+        args.extra_fields,
+        args.installments,
+    )
+
+
+def _chunk_documents(parser: ArgumentParser) -> Command:
+    """Cut a folder of documents into titled chunks."""
+    _add_documents(parser)
+    parser.add_argument("--base-url", default="", help="put before each path to make its link")
+    return lambda spark, args: indexing.chunk_folder(
+        spark, args.input, args.output, args.base_url, args.pattern, _chunking(args)
+    )
+
+
+def _refresh_index(parser: ArgumentParser) -> Command:
+    """Create or update a vector index from a folder of documents."""
+    _add_documents(parser)
+    parser.add_argument("--embedder", required=True, type=pkgutil.resolve_name, help="module:name")
+    return lambda spark, args: indexing.refresh_index(
+        read_files(spark, args.input, args.pattern), args.output, args.embedder, _chunking(args)
+    )
+
+
+def _partition_series(parser: ArgumentParser) -> Command:
+    """Split time series into one Parquet folder per key."""
+    _add_table(parser, "table of series", "parquet")
+    parser.add_argument("--keys", nargs="+", required=True, help="columns to partition by")
+    return lambda spark, args: forecasting.partition_series(
+        spark, args.input, args.output, args.keys, args.format, args.schema
+    )
+
+
+def _add_window(parser: ArgumentParser, input_help: str) -> None:
+    parser.add_argument("--input", required=True, help=input_help)
+    parser.add_argument("--start", required=True, type=_utc, help="ISO time, inclusive")
+    parser.add_argument("--end", required=True, type=_utc, help="ISO time, exclusive")
+
+
+def _add_sides(parser: ArgumentParser) -> None:
+    parser.add_argument("--baseline", required=True, help="table the model was trained on")
+    parser.add_argument("--target", required=True, help="table to check")
+    parser.add_argument("--format", choices=FORMATS, default="parquet", help="of both tables")
+    parser.add_argument("--features", nargs="+", help="columns to use instead of all shared ones")
+
+
+def _add_table(parser: ArgumentParser, input_help: str, default_format: str) -> None:
+    parser.add_argument("--input", required=True, help=input_help)
+    parser.add_argument("--format", choices=FORMATS, default=default_format, help="of the input")
+    parser.add_argument("--schema", help="DDL of the input, to spare inferring it")
+
+
+def _add_documents(parser: ArgumentParser) -> None:
+    parser.add_argument("--input", required=True, help="folder of documents")
+    parser.add_argument("--pattern", default="*", help="glob on file names")
+    parser.add_argument("--extensions", nargs="+", default=Chunking.extensions, help="to read")
+    parser.add_argument("--chunk-size", type=int, default=Chunking.size, help="in words")
+    parser.add_argument("--overlap", type=int, default=Chunking.overlap, help="in words")
+
+
+def _utc(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _window(args: Namespace) -> TimeWindow:
+    return TimeWindow(args.start, args.end)
+
+
+def _chunking(args: Namespace) -> Chunking:
+    return Chunking(args.extensions, args.chunk_size, args.overlap)

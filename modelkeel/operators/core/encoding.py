@@ -1,0 +1,65 @@
+"""Table columns as the feature vector of Spark ML's tree learners, without dropping any row."""
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from modelkeel.functions.columns import or_else
+from modelkeel.operators.core.frames import stack
+from modelkeel.operators.core.ordering import top_per_group
+
+RARE_CODE = 0
+"""The code shared by categories too rare for one of their own."""
+
+_HUGE = 1e300
+
+
+@dataclass(frozen=True)
+class TreeEncoding:
+    """How features become numbers.
+
+    Null and NaN count as larger than every number. A category's code is its 1-based place in
+    ``categories``, and null takes the code after the last.
+    """
+
+    features: Sequence[str]
+    categories: dict[str, list[str]]
+
+    def null_code(self, feature: str) -> int:
+        """The code of a missing category."""
+        return len(self.categories[feature]) + 1
+
+    def encode(self, df: DataFrame, target: Column) -> DataFrame:
+        """The ``features`` and ``label`` columns that Spark ML trains on."""
+        columns = [self._encoded(name, f"x{index}") for index, name in enumerate(self.features)]
+        encoded = df.select(*columns, target.cast("double").alias("label"))
+        assembler = VectorAssembler(inputCols=encoded.columns[:-1], outputCol="features")
+        return assembler.transform(encoded).select("features", "label")
+
+    def _encoded(self, feature: str, alias: str) -> Column:
+        if feature not in self.categories:
+            capped = F.least(F.col(feature).cast("double"), F.lit(_HUGE))
+            return F.greatest(capped, F.lit(-_HUGE)).alias(alias)
+        known = F.from_json(F.lit(json.dumps(self.categories[feature])), "array<string>")
+        code = F.array_position(known, F.col(feature).cast("string"))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.null_code(feature) + 1}}
+        return or_else(code, self.null_code(feature)).cast("double").alias(alias, metadata=nominal)
+
+
+def fit_tree_encoding(df: DataFrame, features: Sequence[str], max_codes: int) -> TreeEncoding:
+    """Treat non-numeric features as categories, giving the most frequent ones their own code."""
+    categories = {
+        name: [] for name in features if not isinstance(df.schema[name].dataType, NumericType)
+    }
+    if categories:
+        values = stack(df, [], {name: F.col(name).cast("string") for name in categories})
+        counts = values.dropna().groupBy("feature_name", "value").count()
+        leading = top_per_group(counts, ["feature_name"], [F.desc("count"), "value"], max_codes - 2)
+        for row in sorted(leading.collect(), key=lambda row: row.place):
+            categories[row.feature_name].append(row.value)
+    return TreeEncoding(tuple(features), categories)

@@ -1,0 +1,38 @@
+"""The shared folder for intermediate results, which must outlive any one executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from modelkeel.errors import InvalidInputError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on one machine may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise InvalidInputError(f"Set {CHECKPOINT_SETTING} to a folder that executors share.")
+        folder = tempfile.mkdtemp(prefix="modelkeel-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/modelkeel/{purpose}-{uuid.uuid4().hex}"
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Compute a table once and keep it in the shared folder, cutting its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
