@@ -27,14 +27,13 @@ def named_queries() -> dict[str, Query]:
 
 
 def stated_sql(query: Query) -> str | None:
-    """The DuckDB statement that lies beside a query under its name, if there is one.
-
-    A line ``-- uses: name`` makes ``shared_sql/name.sql`` available as a common table expression.
-    """
+    """The DuckDB statement that lies beside a query under its name, if there is one."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not path.exists():
-        return None
-    sql = path.read_text(encoding="utf-8")
+    return with_shared_sql(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_sql(sql: str) -> str:
+    """Give a statement ``shared_sql/name.sql`` as a table for each of its lines ``-- uses: name``."""
     shared = [
         f"{name} AS (\n{(_PLANS / 'shared_sql' / f'{name}.sql').read_text(encoding='utf-8')})"
         for name in _USES.findall(sql)
