@@ -1,19 +1,22 @@
 """Embedding vectors, as array columns and as matrices inside a task."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import ColumnOrName
-from modelkeel.functions.numbers import is_finite
 
 
 def is_usable_vector(vector: ColumnOrName, dimensions: int) -> Column:
     """Whether a vector has ``dimensions`` finite values that are not all zero."""
-    magnitude = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
-    has_no_nulls = F.get(F.sort_array(vector), 0).isNotNull()
-    return (F.size(vector) == dimensions) & is_finite(magnitude) & (magnitude > 0) & has_no_nulls
+    magnitude = F.greatest(F.array_max(vector), -F.array_min(vector))
+    # Searching an array gives null, not false, if an element is null; so this rules those out too.
+    has_only_numbers = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
+    is_measurable = (magnitude > 0) & (magnitude < math.inf)
+    return (F.size(vector) == dimensions) & has_only_numbers & is_measurable
 
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:

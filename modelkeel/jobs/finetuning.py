@@ -78,14 +78,16 @@ def distill_conversations(
     output: str,
     teacher: Teacher,
     key: str,
+    multi_turn: bool = True,
     min_success: float = 0.7,
     threads: int = 1,
 ) -> DataFrame:
     """Have a teacher rewrite the assistant turns of valid chats, and write them per ``split``.
 
-    Invalid chats, and those with a failed turn, are listed in ``rejected`` with their reason.
+    Without ``multi_turn``, each chat is one open question, which the teacher answers. Invalid
+    chats, and those with a failed turn, are listed in ``rejected`` with their reason.
     """
-    checked = validate_conversations(records)
+    checked = validate_conversations(records, multi_turn)
     valid = checked.where("is_valid").select(key, "split", "messages")
     taught = journaled(valid, partial(teach, teacher=teacher, threads=threads), f"{output}/journal")
     failed = taught.where("taught IS NULL").withColumn("reason", F.lit("teacher_failed"))

@@ -1,6 +1,6 @@
-"""A history of daily metric values that scheduled runs keep current."""
+"""Histories of metric values that scheduled runs keep current."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import formulas
 from modelkeel.functions.times import utc_literal
 from modelkeel.operators.core.guards import require_columns
+from modelkeel.sources.tables import replace_partitions
 from modelkeel.sources.upserts import UpsertTable
 from modelkeel.sources.workspace import pin
 
@@ -15,6 +16,11 @@ HISTORY_KEYS = ("deployment", "day", "metric_name")
 _COLUMNS = ("inference_id", "deployment", "event_time", "written_at", "label", "prediction")
 
 
+def record_metrics(metrics: DataFrame, path: str, signal: str, day: date) -> None:
+    """File any monitor's metric table under ``<signal>/day=...``, replacing that day's only."""
+    replace_partitions(metrics.withColumn("day", F.lit(day)), f"{path}/{signal}", ["day"])
+
+
 def update_accuracy_history(
     rows: DataFrame,
     path: str,
@@ -34,13 +40,14 @@ def update_accuracy_history(
     if written_before:
         seen = seen.where(F.col("written_at") < utc_literal(written_before))
     stored = history.read()
-    recorded_until = stored and stored.agg(F.max("latest_arrival")).first()[0]
+    recorded_until = None if stored is None else stored.agg(F.max("latest_arrival")).first()[0]
     if recorded_until:
         arrivals = seen.where(F.col("written_at") > utc_literal(recorded_until))
         days = arrivals.select("deployment", "day").distinct()
         seen = seen.join(days, ["deployment", "day"], "left_semi")
     changes = pin(
-        seen.selectExpr("inference_id", "deployment", "day", "written_at", "label = prediction AS ok")
+        seen.withColumn("ok", F.expr("label = prediction"))
+        .select("inference_id", "deployment", "day", "written_at", "ok")
         .distinct()
         .groupBy("deployment", "day")
         .agg(

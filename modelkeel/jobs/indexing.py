@@ -32,7 +32,9 @@ def chunk_folder(
     chunking: Chunking = Chunking(),
 ) -> DataFrame:
     """Write the chunks of the documents under ``folder`` whose file name matches a glob pattern."""
-    return store(crack_documents(read_files(spark, folder, name_pattern), base_url, chunking), output)
+    chunks = crack_documents(read_files(spark, folder, name_pattern), base_url, chunking)
+    # Spark reads only a few dozen small files per task, which would make as many tiny outputs.
+    return store(chunks.hint("rebalance"), output)
 
 
 def write_table_context(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
@@ -59,7 +61,8 @@ def refresh_index(
     """
     spark = files.sparkSession
     index = open_index(spark, path)
-    stored = index.read() or small_table(spark, [], INDEX_SCHEMA)
+    is_new = not index.changes()
+    stored = small_table(spark, [], INDEX_SCHEMA) if is_new else index.read()
     changes = pin(_compare(_raw_chunks(files, chunking), stored))
     changed = changes.where("action IN ('added', 'updated')")
     texts = changed.select("content_hash", "content").dropDuplicates(["content_hash"])
@@ -69,7 +72,7 @@ def refresh_index(
             "content_hash", embedding_of("content", embedder, batch_size).alias("embedding")
         )
     )
-    if not index.changes() or not changes.where("action != 'unchanged'").isEmpty():
+    if is_new or not changes.where("action != 'unchanged'").isEmpty():
         vectors = fresh.unionByName(reused.select(fresh.columns))
         index.upsert(
             changed.join(vectors, "content_hash").select(stored.columns),

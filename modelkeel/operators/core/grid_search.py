@@ -9,7 +9,7 @@ from modelkeel.functions.columns import formulas
 from modelkeel.operators.core.frames import union_all
 from modelkeel.operators.core.neighbors import PLACES, best_matches, closeness_scores
 from modelkeel.operators.core.ordering import top_per_group
-from modelkeel.sources.workspace import pin
+from modelkeel.sources.workspace import pin, pin_with_size
 
 CELL_POINTS = 512
 _ROUNDING = 10.0**-PLACES
@@ -44,8 +44,10 @@ def nearest_points(
             best_matches(visits, placed, [*keys, *cells], closeness_scores, k)
             .groupBy("probe_id")
             .agg(
-                F.expr("collect_list(struct(candidate_id, abs(score) AS distance, place)) AS found"),
-                F.expr(f"max(abs(score)) + {_ROUNDING} AS needed"),
+                *formulas(
+                    found="collect_list(struct(candidate_id, abs(score) AS distance, place))",
+                    needed=f"max(abs(score)) + {_ROUNDING}",
+                )
             )
         )
         searched = pin(waiting.join(found, "probe_id", "left"))
@@ -71,7 +73,7 @@ def _grids(
     extent = "array_max(zip_with(high, low, (h, l) -> h - l))"
     side = f"greatest(1, floor(pow(points / {cell_points}, 1 / {dimensions})))"
     # Pinned because sums of doubles, and with them the cell borders, vary from run to run.
-    return pin(
+    return pin_with_size(
         candidates.groupBy(*keys)
         .agg(*formulas(points="count(*)", low=f"array({lows})", high=f"array({highs})"))
         .withColumn("side", F.expr(f"if({extent} BETWEEN 1e-100 AND 1e100, {side}, 1)"))

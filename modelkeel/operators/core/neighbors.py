@@ -15,18 +15,21 @@ from pyspark.sql import types as T
 
 from modelkeel.functions.vectors import to_matrix, unit_rows
 from modelkeel.operators.core.ordering import top_per_group
+from modelkeel.sources.workspace import pin_with_size
 
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """Maps matrices of m probes and n candidates to m x n scores, higher being better."""
 
 PLACES = 9
 TILE_ROWS = 4096
-_CELLS_AT_ONCE = 1 << 19
+_CELLS_AT_ONCE = 1 << 17
 
 
 def cosine_scores(probes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Score by cosine similarity."""
-    return unit_rows(probes) @ unit_rows(candidates).T
+    """Score by cosine similarity, which is 0 for a zero vector."""
+    scores = unit_rows(probes) @ candidates.T
+    scores *= np.maximum(np.einsum("ij,ij->i", candidates, candidates), 1e-300) ** -0.5
+    return scores
 
 
 def closeness_scores(probes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -52,7 +55,7 @@ def best_matches(
     sides = probes.select(*keys, F.lit(True).alias("is_probe")).unionByName(
         candidates.select(*keys, F.lit(False).alias("is_probe"))
     )
-    tiles = (
+    tiles = pin_with_size(
         sides.groupBy(*keys)
         .agg(
             F.expr(f"ceil(count_if(is_probe) / {tile_rows}) AS probe_tiles"),
@@ -101,9 +104,8 @@ def _match(
     strip = max(1, _CELLS_AT_ONCE // len(theirs))
     found = []
     for start in range(0, len(ours), strip):
-        scores = np.round(scorer(ours[start : start + strip], theirs), PLACES)
-        rows, columns = _top_cells(scores, min(k, len(theirs)))
-        found.append((rows + start, columns, scores[rows, columns]))
+        rows, columns, scores = _top_cells(scorer(ours[start : start + strip], theirs), k)
+        found.append((rows + start, columns, scores))
     rows, columns, scores = map(np.concatenate, zip(*found, strict=True))
     return pa.record_batch(
         {
@@ -114,12 +116,14 @@ def _match(
     )
 
 
-def _top_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of each row's ``k`` highest scores, the leftmost winning ties."""
-    if k == 1:
-        return np.arange(len(scores)), scores.argmax(axis=1)
-    lowest_kept = np.partition(scores, -k, axis=1)[:, -k, None]
-    rows, columns = np.nonzero(scores >= lowest_kept)
-    by_merit = np.lexsort((columns, -scores[rows, columns], rows))
+def _top_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and rounded score of each row's ``k`` best cells, the leftmost winning ties."""
+    # The k-th best of a row's section maxima is a cheap floor that few other cells reach.
+    width = scores.shape[1]
+    sections = np.arange(0, width, max(1, width // (4 * k)))
+    floor = np.sort(np.maximum.reduceat(scores, sections, axis=1))[:, -min(k, width), None]
+    rows, columns = np.divmod(np.flatnonzero(scores >= floor - 2 * 10.0**-PLACES), width)
+    rounded = np.round(scores[rows, columns], PLACES)
+    by_merit = np.lexsort((columns, -rounded, rows))
     kept = by_merit[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[kept], columns[kept]
+    return rows[kept], columns[kept], rounded[kept]

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import ColumnOrName, or_else
-from modelkeel.sources.tables import store
-from modelkeel.sources.workspace import new_folder, pin
+from modelkeel.sources.workspace import pin, pin_with_size
 
 
 def top_per_group(
@@ -59,6 +58,8 @@ def number_blocks(
         (or_else(F.sum("_rows").over(earlier), 0) - F.col("_first")).alias("_shift"),
         F.sum("_rows").over(whole).alias(size),
     )
+    if rows.rdd.getNumPartitions() > 1:
+        starts = pin_with_size(starts)
     return (
         rows.join(starts, ["_group", "_block"])
         .withColumn(position, F.expr("_row + _shift"))
@@ -70,7 +71,7 @@ def running_sums(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Sequence[str]
 ) -> DataFrame:
     """For each non-null column ``c``, add ``c_through`` (this row included) and ``c_total``."""
-    return _running(df, keys, order, columns, F.sum, lambda a, b: a + or_else(b, 0))
+    return _running(df, keys, order, columns, F.sum, lambda a, b: F.col(a) + or_else(b, 0))
 
 
 def running_maxima(
@@ -92,8 +93,7 @@ def split_large_groups(
     large = rows.groupBy("_group").count().where(F.col("count") > limit).select("_group")
     if large.isEmpty():
         return df, None
-    # Stored as a table, the keys have a known size, by which Spark decides whether to broadcast.
-    large = store(large, new_folder(df.sparkSession, "large-groups"))
+    large = pin_with_size(large)
     small_rows, large_rows = (
         rows.join(large, "_group", how).drop("_group") for how in ("left_anti", "left_semi")
     )
@@ -124,27 +124,38 @@ def _running(
     order: Sequence[ColumnOrName],
     columns: Sequence[str],
     aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
+    combine: Callable[[str, str], Column],
 ) -> DataFrame:
-    rows = pin(_in_blocks(df, keys, order).withColumn("_group", group_of(keys)))
-    blocks = rows.groupBy("_group", "_block").agg(*(aggregate(c).alias(c) for c in columns))
+    rows = pin(_in_blocks(df, keys, order))
+    in_block = Window.partitionBy("_block", *keys).orderBy(*order)
+    frames = {
+        "through": in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    own = {f"{c}_{end}": aggregate(c).over(frame) for c in columns for end, frame in frames.items()}
+    blocks = rows.rdd.getNumPartitions()
+    if blocks <= 1:
+        return rows.withColumns(own).drop("_block")
+
     earlier, whole = _block_frames()
-    carried = blocks.select(
-        "_group",
-        "_block",
-        *(aggregate(c).over(earlier).alias(f"_carry_{c}") for c in columns),
-        *(aggregate(c).over(whole).alias(f"{c}_total") for c in columns),
-    )
-    so_far = (
-        Window.partitionBy("_group", "_block")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Only a block's first and last group can reach into other blocks: two rows a block at most.
+    carried = (
+        rows.groupBy(group_of(keys).alias("_group"), "_block")
+        .agg(*(aggregate(c).alias(c) for c in columns))
+        .select(
+            "_group",
+            "_block",
+            F.struct(*(aggregate(c).over(earlier).alias(c) for c in columns)).alias("_before"),
+            F.struct(*(aggregate(c).over(whole).alias(c) for c in columns)).alias("_overall"),
+            F.count("*").over(whole).alias("_blocks"),
+        )
+        .where("_blocks > 1")
     )
-    through = {
-        f"{c}_through": combine(aggregate(c).over(so_far), F.col(f"_carry_{c}")) for c in columns
-    }
     return (
-        rows.join(carried, ["_group", "_block"])
-        .withColumns(through)
-        .drop("_group", "_block", *(f"_carry_{c}" for c in columns))
+        rows.repartitionById(blocks, "_block")
+        .withColumns({**own, "_group": group_of(keys)})
+        .join(F.broadcast(carried), ["_group", "_block"], "left")
+        .withColumns({f"{c}_through": combine(f"{c}_through", f"_before.{c}") for c in columns})
+        .withColumns({f"{c}_total": F.coalesce(f"_overall.{c}", f"{c}_total") for c in columns})
+        .drop(*carried.columns)
     )

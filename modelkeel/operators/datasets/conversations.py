@@ -49,7 +49,8 @@ def validate_conversations(records: DataFrame, multi_turn: bool = True) -> DataF
 def teach(conversations: DataFrame, teacher: Teacher, threads: int = 1) -> DataFrame:
     """Add ``taught``: the messages with each assistant turn rewritten, or null if one failed.
 
-    The teacher sees its own earlier replies, so a conversation's turns are asked in sequence.
+    The teacher sees its own earlier replies, so a conversation's turns are asked in sequence. It
+    also answers a final user turn.
     """
     messages = "array<struct<role: string, content: string>>"
     rewrite = model_function(partial(_rewrite, teacher), messages, threads)
@@ -57,6 +58,8 @@ def teach(conversations: DataFrame, teacher: Teacher, threads: int = 1) -> DataF
 
 
 def _rewrite(teacher: Teacher, messages: list[dict]) -> list[dict] | None:
+    if messages[-1]["role"] == "user":
+        messages = [*messages, {"role": "assistant", "content": None}]
     taught = []
     for original in messages:
         content = original["content"]

@@ -89,8 +89,11 @@ def cluster_and_score(vectors: DataFrame, seed: int = 0) -> DataFrame:
 
     Returns each row's ``label`` and ``cluster``, and the ``v_measure`` of the whole clustering.
     """
-    vectors = require_rows(pin(vectors.select("id", "label", "vector")), "the vectors to cluster")
-    centres = fit_centres(vectors, vectors.select("label").distinct().count(), seed)
+    vectors = pin(vectors.select("id", "label", "vector"))
+    labels = vectors.select("label").distinct().count()
+    if labels < 2:
+        return vectors.selectExpr("id", "label", "0 AS cluster", "1D AS v_measure")
+    centres = fit_centres(vectors, labels, seed)
     cluster = nearest_centres("vector", centres)[0].alias("cluster")
     clustered = pin(vectors.select("id", "label", cluster))
     return clustered.withColumn("v_measure", F.lit(v_measure(clustered, "label", "cluster")))

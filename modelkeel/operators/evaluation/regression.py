@@ -18,7 +18,7 @@ Evaluator = Column | Callable[[DataFrame, Sequence[str]], DataFrame]
 """A caller's metric: an aggregate over ``actual`` and ``predicted``, or, if it needs more than
 one pass, a function from the pairs and key columns to a table ``(keys..., value)``."""
 
-_STANDARD_METRICS = {
+ERROR_METRICS = {
     "row_count": "count(*)",
     "mae": "avg(abs(predicted - actual))",
     "mse": "avg(pow(predicted - actual, 2))",
@@ -41,11 +41,11 @@ def regression_scores(
 ) -> DataFrame:
     """``row_count``, ``mae``, ``mse``, ``rmse``, ``r2`` and one column per ``custom`` metric."""
     custom = custom or {}
-    names = [*_STANDARD_METRICS, *custom]
+    names = [*ERROR_METRICS, *custom]
     require_plain_names([*by, *names])
     rows = pairs.withColumn("cohort", F.struct(*by, F.lit(0).alias("_all")))
     aggregates = [one.alias(name) for name, one in custom.items() if isinstance(one, Column)]
-    scores = rows.groupBy("cohort").agg(*formulas(**_STANDARD_METRICS), *aggregates)
+    scores = rows.groupBy("cohort").agg(*formulas(**ERROR_METRICS), *aggregates)
     for name, evaluator in custom.items():
         if not isinstance(evaluator, Column):
             values = evaluator(rows, ["cohort"]).withColumnRenamed("value", name)

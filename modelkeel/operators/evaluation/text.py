@@ -1,4 +1,8 @@
-"""Metrics for generated text. Rows have a ``prediction`` and, unless said otherwise, ``answers``."""
+"""Metrics for generated text.
+
+Rows have a ``prediction`` and, unless said otherwise, the accepted ``answers``: one text, a list of
+texts, or a struct that holds such a list as ``text``.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -146,7 +150,10 @@ def chat_model(reply: Callable[[list[dict]], str], context_turns: int, threads:
 
 
 def _answerable(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("answers", F.array_compact("answers")).where("size(answers) > 0")
+    kind = dict(rows.dtypes)["answers"]
+    given = F.col("answers.text" if kind.startswith("struct") else "answers")
+    answers = F.array_compact(F.array(given) if kind == "string" else given)
+    return rows.withColumn("answers", answers).where("size(answers) > 0")
 
 
 def _entities(tags: str) -> Column:

@@ -17,6 +17,8 @@ from modelkeel.errors import InvalidInputError
 from modelkeel.functions.columns import ColumnOrName, formulas, row_function
 from modelkeel.functions.numbers import finite
 
+TOO_SHORT = "too few periods"
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -67,22 +69,7 @@ def fit_models(
     Gives ``status``, ``parameters`` (by default intercept and slope), the sorted ``residuals`` and
     their ``rmse``. A series that is too short, or whose model raises, has ``error`` instead.
     """
-    histories = _histories(demand, keys, calendar, F.col("period") < before)
-    if model:
-        fit = row_function(
-            partial(_fit_series, model),
-            "parameters array<double>, residuals array<double>, error string",
-        )
-        fitted = histories.withColumn("fit", fit("points.x", "points.y")).select("*", "fit.*")
-    else:
-        residuals = "sort_array(transform(points, p -> p.y - parameters[0] - parameters[1] * p.x))"
-        fitted = _with_line(histories, "points").select(
-            "*",
-            *formulas(
-                residuals=f"if(parameters IS NULL, NULL, {residuals})",
-                error="if(parameters IS NULL, 'too few periods', NULL)",
-            ),
-        )
+    fitted = _with_fit(_histories(demand, keys, calendar, F.col("period") < before), model)
     return fitted.selectExpr(
         *keys,
         "size(points) AS periods",
@@ -112,12 +99,7 @@ def forecast(
         .withColumn("period", calendar.periods(first, horizon))
         .withColumn("x", F.transform("period", lambda period: calendar.number(period)))
     )
-    if model:
-        values = row_function(lambda p, x: model.predict(p, np.array(x)), "array<double>")
-        future = future.withColumn("forecast", values("parameters", "x"))
-    else:
-        line = "transform(x, at -> parameters[0] + parameters[1] * at)"
-        future = future.withColumn("forecast", F.expr(line))
+    future = future.withColumn("forecast", _predictions("x", model))
     rows = future.select(*keys, F.inline(F.arrays_zip("period", "forecast")), *quantiles)
     return rows.withColumns({name: F.col("forecast") + F.col(name) for name in quantiles})
 
@@ -130,30 +112,32 @@ def backtest(
     origins: int,
     horizon: int,
     step: int = 1,
+    model: SeriesModel | None = None,
 ) -> DataFrame:
-    """Fit a line up to and including each ``origin``, and set it beside the demand that followed.
+    """Fit up to and including each ``origin``, and set the forecasts beside what then happened.
 
     Origins lie ``step`` periods apart. There is one row per origin and ``horizon`` that has demand.
     """
     spaced = Calendar(calendar.epoch, calendar.days * step)
-    known = (
+    days = "datediff(p.period, origin)"
+    is_ahead = f"{days} BETWEEN 1 AND {horizon * calendar.days} AND {days} % {calendar.days} = 0"
+    trials = (
         _histories(demand, keys, calendar, F.lit(True))
         .withColumn("origin", F.explode(spaced.periods(first_origin, origins)))
-        .withColumn("known", F.expr("filter(points, p -> p.period <= origin)"))
+        .withColumn("ahead", F.expr(f"filter(points, p -> {is_ahead})"))
+        .withColumn("points", F.expr("filter(points, p -> p.period <= origin)"))
     )
-    days = "datediff(p.period, origin)"
-    ahead = f"""filter(points, p ->
-        {days} BETWEEN 1 AND {horizon * calendar.days} AND {days} % {calendar.days} = 0)"""
     return (
-        _with_line(known, "known")
-        .selectExpr(*keys, "origin", "parameters", f"inline(if(parameters IS NULL, NULL, {ahead}))")
+        _with_fit(trials, model)
+        .withColumn("prediction", _predictions("ahead.x", model))
+        .select(*keys, "origin", F.inline(F.arrays_zip("ahead", "prediction")))
         .selectExpr(
             *keys,
             "origin",
-            f"int(datediff(period, origin) DIV {calendar.days}) AS horizon",
-            "period",
-            "parameters[0] + parameters[1] * x AS prediction",
-            "y AS actual",
+            f"int(datediff(ahead.period, origin) DIV {calendar.days}) AS horizon",
+            "ahead.period",
+            "prediction",
+            "ahead.y AS actual",
         )
     )
 
@@ -174,28 +158,51 @@ def forecast_errors(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return groups.agg(*formulas(level=level, **metrics)).select("level", *keys, "horizon", *metrics)
 
 
-def _histories(demand: DataFrame, keys: Sequence[str], calendar: Calendar, use: Column) -> DataFrame:
+def _histories(
+    demand: DataFrame, keys: Sequence[str], calendar: Calendar, use: Column
+) -> DataFrame:
     point = F.struct("period", calendar.number("period").alias("x"), F.col("demand").alias("y"))
     points = F.collect_list(F.when(use & F.isnotnull("demand"), point))
     return demand.groupBy(*keys).agg(F.sort_array(points).alias("points"))
 
 
-def _with_line(df: DataFrame, points: str) -> DataFrame:
-    """Add ``parameters``: intercept and slope of an array's least-squares line, if it has one."""
+def _with_fit(df: DataFrame, model: SeriesModel | None) -> DataFrame:
+    """Add ``parameters``, sorted ``residuals`` and ``error`` from fitting each row's ``points``."""
+    if model:
+        schema = "parameters array<double>, residuals array<double>, error string"
+        fit = row_function(partial(_fit_series, model), schema)
+        return df.withColumn("fit", fit("points.x", "points.y")).select(*df.columns, "fit.*")
 
     def total(term: str) -> str:
-        return f"aggregate({points}, 0D, (s, p) -> s + {term})"
+        return f"aggregate(points, 0D, (s, p) -> s + {term})"
 
-    centres = {f"mean_{v}": f"try_divide({total(f'p.{v}')}, size({points}))" for v in "xy"}
+    centres = {f"mean_{v}": f"try_divide({total(f'p.{v}')}, size(points))" for v in "xy"}
     products, squares = total("(p.x - mean_x) * (p.y - mean_y)"), total("pow(p.x - mean_x, 2)")
-    parameters = "if(slope IS NULL, NULL, array(mean_y - slope * mean_x, slope)) AS parameters"
+    residuals = "sort_array(transform(points, p -> p.y - mean_y - slope * (p.x - mean_x)))"
+    line = formulas(
+        parameters="if(slope IS NULL, NULL, array(mean_y - slope * mean_x, slope))",
+        residuals=f"if(slope IS NULL, NULL, {residuals})",
+        error=f"if(slope IS NULL, '{TOO_SHORT}', NULL)",
+    )
     return (
         df.select("*", *formulas(**centres))
         .withColumn("slope", F.expr(f"try_divide({products}, {squares})"))
-        .select(*df.columns, F.expr(parameters))
+        .select(*df.columns, *line)
     )
 
 
+def _predictions(numbers: str, model: SeriesModel | None) -> Column:
+    """The forecasts for an array of period numbers; null for a row without ``parameters``."""
+    if not model:
+        line = f"transform({numbers}, at -> parameters[0] + parameters[1] * at)"
+        return F.expr(f"if(parameters IS NULL, NULL, {line})")
+
+    def predict(parameters: list[float] | None, x: list[float]) -> np.ndarray | None:
+        return None if parameters is None else np.asarray(model.predict(parameters, np.array(x)))
+
+    return row_function(predict, "array<double>")("parameters", numbers)
+
+
 def _interpolated(ascending: str, level: float) -> str:
     if not 0 <= level <= 1:
         raise InvalidInputError(f"A quantile lies between 0 and 1; {level} does not.")
@@ -206,7 +213,7 @@ def _interpolated(ascending: str, level: float) -> str:
 
 def _fit_series(model: SeriesModel, x: list[float], y: list[float]) -> tuple:
     if len(x) < 2:
-        return None, None, "too few periods"
+        return None, None, TOO_SHORT
     try:
         parameters = [float(value) for value in model.fit(np.array(x), np.array(y))]
         return parameters, np.sort(np.array(y) - model.predict(parameters, np.array(x))), None

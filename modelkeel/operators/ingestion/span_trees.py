@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import row_function
 from modelkeel.operators.core.ordering import split_large_groups, with_position
-from modelkeel.sources.tables import store
-from modelkeel.sources.workspace import new_folder
+from modelkeel.sources.workspace import pin_with_size
 
 TASK_SPANS = 10_000
 _SHAPE = ("depth", "span_order", "root_span")
@@ -65,13 +64,9 @@ def find_roots(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each pass replaces a span's ancestor by that ancestor's ancestor, so depth d takes log2(d)
     joins, and only unfinished spans are rewritten. A pass that finishes none leaves only loops.
     """
-
-    def staged(df: DataFrame) -> DataFrame:
-        return store(df, new_folder(spans.sparkSession, "span-ancestors"))
-
     by_ancestor = [*keys, "ancestor"]
     present = spans.selectExpr(*keys, "span_id AS ancestor", "true AS is_present")
-    links = staged(
+    links = pin_with_size(
         spans.selectExpr(*keys, "span_id", "parent_id AS ancestor")
         .join(present, by_ancestor, "left")
         .selectExpr(
@@ -86,12 +81,13 @@ def find_roots(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         onward = finished.unionByName(climbing).selectExpr(
             *keys, "span_id AS ancestor", "ancestor AS further", "at_root"
         )
-        links = staged(
+        links = pin_with_size(
             climbing.drop("at_root")
             .join(onward, by_ancestor)
             .selectExpr(*keys, "span_id", "further AS ancestor", "at_root")
         )
-        finished, climbing = finished.unionByName(links.where("at_root")), links.where("NOT at_root")
+        finished = finished.unionByName(links.where("at_root"))
+        climbing = links.where("NOT at_root")
     return finished.selectExpr(*keys, "span_id", "ancestor AS root_id")
 
 

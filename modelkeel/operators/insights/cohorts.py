@@ -88,7 +88,7 @@ def fairness(
             selection_ratio="try_divide(min(selection_rate), max(selection_rate))",
             error_difference="max(error_rate) - min(error_rate)",
             lowest_group="min(struct(selection_rate, group_value)).group_value",
-            highest_group="min(struct(1 - selection_rate, group_value)).group_value",
+            highest_group="min(struct(-selection_rate, group_value)).group_value",
         )
     )
     largest = top_per_group(groups, ["attribute"], [F.desc("row_count"), "group_value"], listed)

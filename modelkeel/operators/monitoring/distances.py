@@ -68,7 +68,10 @@ def share_distances(counts: DataFrame, keys: Sequence[str] = ("feature_name",))
     totals = counts.groupBy(*keys).agg(
         *formulas(b="sum(baseline_count)", t="sum(target_count)", buckets="count(*)")
     )
-    shares = counts.join(totals.where("b > 0 AND t > 0"), list(keys)).select(
+    totals = totals.where("b > 0 AND t > 0")
+    if list(keys) == ["feature_name"]:
+        totals = F.broadcast(totals)
+    shares = counts.join(totals, list(keys)).select(
         "*",
         *formulas(
             p="baseline_count / b",

@@ -123,7 +123,7 @@ def _cell(df: DataFrame, name: str, expected: T.DataType) -> Column:
     """A value as the checks see it, after conversion to the baseline's type."""
     given = F.col(name)
     converted = given.try_cast(expected)
-    if isinstance(expected, T.IntegralType):
+    if isinstance(expected, T.IntegralType) and df.schema[name].dataType != expected:
         # The cast alone would trim spaces and drop fractions.
         is_whole = given.rlike(r"^[+-]?[0-9]+\z") if _is_text(df, name) else finite(given) % 1 == 0
         converted = F.when(is_whole, converted)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas
 from modelkeel.operators.core.frames import union_all
-from modelkeel.operators.core.ordering import running_maxima, running_sums
+from modelkeel.operators.core.ordering import running_sums
 from modelkeel.operators.monitoring.distances import JENSEN_SHANNON_TERM, SMALLEST_DEVIATION
 from modelkeel.sources.workspace import pin
 
@@ -54,7 +54,7 @@ def wasserstein_by_group(baseline: DataFrame, target: DataFrame, by: Sequence[st
             ),
         ]
     )
-    placed = running_sums(merged, ["feature_name"], ["value", "cohort"], ["b", "mass"])
+    placed = pin(running_sums(merged, ["feature_name"], ["value", "cohort"], ["b", "mass"]))
     steps = placed.where("b > 0")
     costs = pin(_transport_costs(placed.where("t > 0 AND b_total > 0")))
     crossings = _mass_at_ranks(steps, costs.where("weight != 0"))
@@ -90,7 +90,8 @@ def _transport_costs(values: DataFrame) -> DataFrame:
     )
     ranked = running_sums(narrow, ["feature_name", "cohort"], ["value"], ["t"]).select(
         "*",
-        *formulas(first="(t_through - t) / t_total * b_total", last="t_through / t_total * b_total"),
+        F.expr("(t_through - t) / t_total * b_total AS first"),
+        F.expr("t_through / t_total * b_total AS last"),
     )
     known = """CASE WHEN b_through <= first THEN value * (first - last)
         WHEN b_through >= last THEN value * (last - first)
@@ -100,24 +101,32 @@ def _transport_costs(values: DataFrame) -> DataFrame:
         first, if(b_through <= first, -1, 1), 0D, 0L,
         last, if(b_through >= last, -1, 1), 0D, 0L) AS (rank, weight, cost, t)"""
     return (
-        ranked.selectExpr("feature_name", "cohort", terms)
-        .groupBy("feature_name", "cohort", "rank")
+        ranked.selectExpr("feature_name", "cohort", "b_total", terms)
+        .groupBy("feature_name", "cohort", "b_total", "rank")
         .agg(*formulas(weight="sum(weight)", cost="sum(cost)", t="sum(t)"))
         .where("weight != 0 OR rank IS NULL")
     )
 
 
 def _mass_at_ranks(steps: DataFrame, terms: DataFrame) -> DataFrame:
-    """Evaluate ``weight * M(rank)`` from the baseline value that each rank falls on."""
-    starts = steps.selectExpr(
+    """Evaluate ``weight * M(rank)`` from the baseline value whose range of ranks holds the rank.
+
+    To find that value by an equi-join, a range is filed under the one or two buckets it touches at
+    the first power of 16 above its length, and a rank looks into its bucket at every power.
+    """
+    ranges = steps.selectExpr(
         "feature_name",
-        "double(b_through - b) AS rank",
-        "struct(b_through - b AS start, value, mass_through - mass AS mass) AS step",
-    )
-    line = union_all([starts, terms.select("feature_name", "rank", "cohort", "weight")])
-    mass = "step_through.mass + (rank - step_through.start) * step_through.value"
-    return (
-        running_maxima(line, ["feature_name"], ["rank", "cohort"], ["step"])
-        .where("weight IS NOT NULL")
-        .selectExpr("feature_name", "cohort", f"weight * ({mass}) AS cost")
-    )
+        "value",
+        "b_through - b AS start",
+        "b_through AS stop",
+        "mass_through - mass AS mass_before",
+        "4 * length(hex(b)) AS bits",
+    ).withColumn("bucket", F.expr("explode(sequence(start >> bits, (stop - 1) >> bits))"))
+    probes = terms.selectExpr(
+        "* EXCEPT (cost, t)",
+        "least(floor(rank), b_total - 1) AS at",
+        "explode(sequence(4, 4 * length(hex(b_total)), 4)) AS bits",
+    ).withColumn("bucket", F.expr("at >> bits"))
+    cost = "weight * (mass_before + (rank - start) * value) AS cost"
+    matched = probes.join(ranges, ["feature_name", "bits", "bucket"])
+    return matched.where("at >= start AND at < stop").selectExpr("feature_name", "cohort", cost)

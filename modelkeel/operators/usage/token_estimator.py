@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +40,10 @@ def estimated_tokens(text: ColumnOrName, weights: np.ndarray) -> Column:
 
 
 def _byte_counts(texts: pa.Array) -> np.ndarray:
-    encoded = texts.cast(pa.binary())
-    values = np.frombuffer(b"".join(encoded.to_pylist()), np.uint8)
-    rows = np.repeat(np.arange(len(encoded)), pc.binary_length(encoded).to_numpy())
-    counts = np.bincount(rows * BYTE_VALUES + values, minlength=len(encoded) * BYTE_VALUES)
-    return counts.reshape(-1, BYTE_VALUES).astype(np.float64)
+    counts = np.zeros((len(texts), BYTE_VALUES))
+    for row, encoded in zip(counts, texts.cast(pa.binary()).to_pylist(), strict=True):
+        row[:] = np.bincount(np.frombuffer(encoded, np.uint8), minlength=BYTE_VALUES)
+    return counts
 
 
 def _non_negative_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:

@@ -51,7 +51,7 @@ def database_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings = load(spark, data_dir, "demand_series").select(
         "store_id", "state", "sku", "week_start", finite("quantity").alias("quantity")
     )
-    database.write(bookings, "bookings")
+    database.write(bookings, "bookings", "state varchar(4000), sku varchar(4000)")
     recent = """SELECT * FROM bookings WHERE "week_start" >= '2024-07-01'"""
     return store(database.read(spark, recent, split_by='"week_start"'), f"{folder}/imported")
 

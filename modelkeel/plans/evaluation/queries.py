@@ -15,7 +15,7 @@ from modelkeel.operators.monitoring.features import Features
 from modelkeel.operators.retrieval.search import exact_search
 from modelkeel.operators.scoring.results import is_successful, with_outcome
 from modelkeel.plans.tables import load, load_distinct, load_records, load_results, load_vectors
-from modelkeel.sources.workspace import new_folder
+from modelkeel.sources.workspace import new_folder, pin
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,18 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def evaluate_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a model of spend over the training rows, and report its errors."""
+    return evaluation.evaluate_regressor(
+        load(spark, data_dir, "baseline_rows"),
+        new_folder(spark, "regressor"),
+        stand_ins.spend_rule,
+        Features(numerical=["income"]),
+        label="spend",
+        key="row_id",
+    )
+
+
 def score_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the predicted chance of approval: counts per threshold, ROC area and log loss."""
     rows = load_distinct(spark, data_dir, "production_rows")
@@ -45,7 +57,7 @@ def multilabel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score predicted spend per segment, with the median absolute error as a custom metric."""
     rows = load_distinct(spark, data_dir, "production_rows").where("segment IS NOT NULL")
-    pairs = regression.finite_pairs(rows, "spend", "predicted_spend", ["segment"])
+    pairs = pin(regression.finite_pairs(rows, "spend", "predicted_spend", ["segment"]))
     custom = {"custom_metric": regression.median_absolute_error}
     return regression.regression_scores(pairs, ["segment"], custom)
 
@@ -97,9 +109,8 @@ def chat_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search each corpus by embedding, and score the ten best hits against human judgments."""
-    vectors = load_vectors(spark, data_dir)
-    questions = vectors.where("kind = 'query'")
-    hits = exact_search(questions, vectors.where("kind = 'passage'"), 10, ["corpus"])
+    questions = load_vectors(spark, data_dir, "query")
+    hits = exact_search(questions, load_vectors(spark, data_dir, "passage"), 10, ["corpus"])
     judgments = questions.select(
         "corpus", F.col("id").alias("query_id"), F.inline("judgments").alias("passage_id", "grade")
     )
@@ -108,9 +119,9 @@ def retrieval_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the cosine of two sentences follows their human similarity score."""
-    vectors = load_vectors(spark, data_dir)
-    firsts = vectors.where((F.col("kind") == "sentence") & is_finite("pair_score"))
-    pairs = firsts.join(vectors.selectExpr("id AS pair_id", "vector AS partner"), "pair_id").select(
+    firsts = load_vectors(spark, data_dir, "sentence").where(is_finite("pair_score"))
+    partners = load_vectors(spark, data_dir).selectExpr("id AS pair_id", "vector AS partner")
+    pairs = firsts.join(partners, "pair_id").select(
         "corpus",
         F.round(cosine("vector", "partner"), 9).alias("similarity"),
         F.col("pair_score").alias("gold"),
@@ -120,9 +131,8 @@ def sentence_pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bitext_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often a sentence's nearest neighbour in the other language translates it."""
-    vectors = load_vectors(spark, data_dir)
-    sources = vectors.where("kind = 'source' AND pair_id IS NOT NULL")
-    picks = exact_search(sources, vectors.where("kind = 'target'"), 1, ["corpus"])
+    sources = load_vectors(spark, data_dir, "source").where("pair_id IS NOT NULL")
+    picks = exact_search(sources, load_vectors(spark, data_dir, "target"), 1, ["corpus"])
     matched = "count_if(passage_id = pair_id)"
     return (
         sources.join(picks.withColumnRenamed("query_id", "id"), "id", "left")
@@ -146,7 +156,7 @@ def embedding_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frechet_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each image model's pictures with real ones by their stored feature vectors."""
-    return frechet_distances(load_vectors(spark, data_dir).where("kind = 'image'"), "corpus", "real")
+    return frechet_distances(load_vectors(spark, data_dir, "image"), "corpus", "real")
 
 
 def detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,4 +171,4 @@ def _predictions(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
 
 
 def _labelled_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_vectors(spark, data_dir).where("kind = 'passage' AND label IS NOT NULL")
+    return load_vectors(spark, data_dir, "passage").where("label IS NOT NULL")

@@ -5,9 +5,11 @@ WITH spans AS (
     FROM valid_spans
 )
 SELECT s.trace_id, s.span_id, sha256(p.request ->> 'index_content') AS index_hash,
-       p.request ->> 'query_type' AS query_type, (p.request ->> 'top_k')::INT AS top_k, s.query,
-       coalesce(list_filter(s.found ->> '$[*]."document.content"', lambda t: t IS NOT NULL), [])
-           AS texts,
-       list_max((s.found ->> '$[*]."document.score"')::DOUBLE[]) AS max_score
+       if(json_type(p.request, 'query_type') = 'VARCHAR', p.request ->> 'query_type', NULL)
+           AS query_type,
+       try_cast((p.request -> 'top_k')::TEXT AS INT) AS top_k, s.query,
+       coalesce([t ->> '$' FOR t IN json_extract(s.found, '$[*]."document.content"')
+                 IF json_type(t) = 'VARCHAR'], []) AS texts,
+       list_max(try_cast((s.found -> '$[*]."document.score"')::TEXT[] AS DOUBLE[])) AS max_score
 FROM spans s JOIN spans p ON p.trace_id = s.trace_id AND p.span_id = s.parent_id
 WHERE s.span_type = 'Retrieval' AND json_type(p.request, 'index_content') = 'VARCHAR'

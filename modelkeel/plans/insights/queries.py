@@ -1,35 +1,47 @@
 """For whom the credit model works, where it errs, and what would change its decisions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelkeel.operators.evaluation.regression import ERROR_METRICS, finite_pairs
 from modelkeel.operators.insights import causes, cohorts
 from modelkeel.operators.insights.error_tree import error_tree as fit_error_tree
 from modelkeel.operators.monitoring.features import Features
-from modelkeel.plans.tables import FEATURES, load, load_both_sides, load_decided
+from modelkeel.plans.tables import FEATURES, load, load_both_sides, load_decided, load_distinct
 from modelkeel.sources.workspace import pin
 
 _IS_ERROR = "label != prediction"
 _IS_APPROVED = "prediction = 'approve'"
+_COHORTS = {
+    "all": "true",
+    "young": "age < 30",
+    "low_income": "income < 35000",
+    "partner": "channel = 'partner'",
+    "members": "is_member",
+}
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the model's approvals against accuracy and recall targets, overall and by cohort."""
-    conditions = {
-        "all": "true",
-        "young": "age < 30",
-        "low_income": "income < 35000",
-        "partner": "channel = 'partner'",
-        "members": "is_member",
-    }
     return cohorts.scorecard(
         load_decided(spark, data_dir),
-        {name: F.expr(condition) for name, condition in conditions.items()},
+        _as_columns(_COHORTS),
         cohorts.two_class_metrics(F.expr("label = 'approve'"), F.expr(_IS_APPROVED)),
         targets={"accuracy": ">= 0.8", "recall": ">= 0.8"},
     )
 
 
+def spend_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check predicted spend against error targets, overall and by cohort."""
+    rows = load_distinct(spark, data_dir, "production_rows")
+    return cohorts.scorecard(
+        finite_pairs(rows, "spend", "predicted_spend", FEATURES),
+        _as_columns(_COHORTS),
+        _as_columns({name: ERROR_METRICS[name] for name in ("mae", "rmse", "r2")}),
+        targets={"mae": "<= 9", "r2": ">= 0.8"},
+    )
+
+
 def fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare approval and error rates between genders, segments and ages."""
     decided, attributes = load_decided(spark, data_dir), ["gender", "segment", "age"]
@@ -74,3 +86,7 @@ def nearest_counterfactuals(spark: SparkSession, data_dir: str) -> DataFrame:
         fixed=["age", "gender", "segment"],
         scales={"income": 10_000.0, "debt_ratio": 0.1},
     )
+
+
+def _as_columns(expressions: dict[str, str]) -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in expressions.items()}

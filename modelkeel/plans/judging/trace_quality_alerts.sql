@@ -5,7 +5,7 @@ WITH tops AS (
 ), judged AS (
     SELECT day, list_distinct(regexp_extract_all(o ->> 'answer', '[^[:space:]]+')) AS said,
            regexp_extract_all(o ->> 'context', '[^[:space:]]+') AS known,
-           if(len(said) > 0 AND known IS NOT NULL,
+           if(len(said) > 0 AND json_type(o, 'context') = 'VARCHAR',
               1 + 4 * len(list_intersect(said, known)) // len(said), NULL) AS rating
     FROM tops WHERE json_type(o, 'answer') = 'VARCHAR'
 )

@@ -28,6 +28,15 @@ def data_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.monitor_data_drift(baseline, production, output, DriftSettings(FEATURES))
 
 
+def shipment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how far order lines shipped from June 1998 on have drifted from the earlier ones."""
+    lines, is_early = load(spark, data_dir, "lineitem"), F.expr("l_shipdate < DATE '1998-06-01'")
+    measures = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
+    settings = DriftSettings([*measures, "l_returnflag", "l_linestatus"])
+    early, late = lines.where(is_early), lines.where(~is_early)
+    return monitors.monitor_data_drift(early, late, new_folder(spark, "shipment-drift"), settings)
+
+
 def prediction_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each deployment's outputs have drifted from training; alert above 0.25."""
     baseline, production = load_both_sides(spark, data_dir)

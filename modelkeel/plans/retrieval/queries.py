@@ -67,5 +67,4 @@ def _export(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
 
 
 def _queries_and_passages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    vectors = load_vectors(spark, data_dir)
-    return vectors.where("kind = 'query'"), vectors.where("kind = 'passage'")
+    return load_vectors(spark, data_dir, "query"), load_vectors(spark, data_dir, "passage")

@@ -7,7 +7,7 @@ WITH pieces AS (
 )
 SELECT custom_id, count(*)::INT AS segments, string_agg(reply, '' ORDER BY segment) AS text,
        flatten(list(coalesce(p.token_logprobs, []) ORDER BY segment)) AS token_logprobs,
-       last(body ->> '$.choices[0].finish_reason' ORDER BY segment) AS finish_reason,
+       last(p.finish_reason ORDER BY segment) AS finish_reason,
        first(p.prompt_tokens ORDER BY segment) AS prompt_tokens,
        last(p.total_tokens ORDER BY segment) - first(p.prompt_tokens ORDER BY segment)
            AS completion_tokens,

@@ -1,7 +1,9 @@
 -- uses: parsed_results
 WITH batches AS (
-    SELECT result_id, custom_id, sent ->> '$.input[*]' AS texts, body -> '$.data[*]' AS entries,
-           (body ->> '$.data[*].index')::BIGINT[] AS indexes,
+    SELECT result_id, custom_id, json_extract(body, '$.data[*]') AS entries,
+           [if(json_type(t) = 'VARCHAR', t ->> '$', NULL) FOR t IN json_extract(sent, '$.input[*]')]
+               AS texts,
+           [try_cast(json_extract(e, 'index')::TEXT AS BIGINT) FOR e IN entries] AS indexes,
            CASE WHEN NOT coalesce(lower(status) = 'success' AND json_type(body, 'data') = 'ARRAY',
                                   false) THEN 'failure'
                 WHEN list_sort(indexes) = range(len(texts)) THEN 'success'
@@ -10,6 +12,7 @@ WITH batches AS (
 )
 SELECT result_id, place::INT AS position, custom_id, texts[place + 1] AS input_text,
        verdict AS outcome,
-       if(verdict = 'success', (entries[list_position(indexes, place)] -> 'embedding')::DOUBLE[], NULL)
-           AS embedding
-FROM (SELECT *, unnest(range(len(texts))) AS place FROM batches)
+       if(verdict = 'success' AND json_type(entry, 'embedding') = 'ARRAY',
+          try_cast((entry -> '$.embedding[*]')::TEXT[] AS DOUBLE[]), NULL) AS embedding
+FROM (SELECT *, entries[list_position(indexes, place)] AS entry
+      FROM (SELECT *, unnest(range(len(texts))) AS place FROM batches))

@@ -9,17 +9,21 @@ WITH documents AS (
     FROM documents
 )
 SELECT *,
-       coalesce(sent ->> 'prompt', array_to_string(list_transform(
-           list_filter(json_extract(sent, '$.messages[*].content'),
-                       lambda c: json_type(c) = 'VARCHAR'),
-           lambda c: c ->> '$'), ' '), '') AS prompt,
+       CASE WHEN json_type(sent, 'prompt') = 'VARCHAR' THEN sent ->> 'prompt'
+            ELSE coalesce(array_to_string(list_transform(
+                list_filter(json_extract(sent, '$.messages[*].content'),
+                            lambda c: json_type(c) = 'VARCHAR'),
+                lambda c: c ->> '$'), ' '), '') END AS prompt,
        CASE WHEN (body ->> '$.error.innererror.code') = 'ResponsibleAIPolicyViolation'
               OR (body ->> '$.choices[0].finish_reason') = 'content_filter' THEN 'blocked'
             WHEN lower(status) = 'success' AND reply IS NOT NULL THEN 'successful'
             ELSE 'failed' END AS outcome,
        if(outcome = 'successful', reply, '') AS prediction,
-       (body ->> '$.usage.prompt_tokens')::BIGINT AS prompt_tokens,
-       (body ->> '$.usage.completion_tokens')::BIGINT AS completion_tokens,
-       (body ->> '$.usage.total_tokens')::BIGINT AS total_tokens,
-       (body ->> '$.choices[0].logprobs.token_logprobs[*]')::DOUBLE[] AS token_logprobs
+       try_cast((body -> '$.usage.prompt_tokens')::TEXT AS BIGINT) AS prompt_tokens,
+       try_cast((body -> '$.usage.completion_tokens')::TEXT AS BIGINT) AS completion_tokens,
+       try_cast((body -> '$.usage.total_tokens')::TEXT AS BIGINT) AS total_tokens,
+       try_cast((body -> '$.choices[0].logprobs.token_logprobs[*]')::TEXT[] AS DOUBLE[])
+           AS token_logprobs,
+       if(json_type(body, '$.choices[0].finish_reason') = 'VARCHAR',
+          body ->> '$.choices[0].finish_reason', NULL) AS finish_reason
 FROM replies

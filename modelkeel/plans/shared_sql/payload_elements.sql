@@ -12,7 +12,10 @@ SELECT id, log_type, source, event_time, written_at, correlationid AS envelope_c
        if(json_type(e, 'amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
           (e ->> 'amount')::DOUBLE, NULL) AS amount,
        if(json_type(e, 'channel') = 'VARCHAR', e ->> 'channel', NULL) AS channel,
-       if(json_type(e, 'device') = 'OBJECT', e ->> 'device', NULL) AS device,
+       if(json_type(e, 'device') = 'OBJECT', '{' || concat_ws(',',
+           if(json_type(e, '$.device.os') = 'VARCHAR', '"os":' || (e -> '$.device.os'), NULL),
+           '"version":' || try_cast((e -> '$.device.version')::TEXT AS BIGINT)) || '}', NULL)
+           AS device,
        if(json_type(e, 'prediction') = 'VARCHAR', e ->> 'prediction', NULL) AS prediction,
        if(json_type(e, 'score') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
           (e ->> 'score')::DOUBLE, NULL) AS score

@@ -17,8 +17,12 @@ WITH parsed AS (
                                               a ->> ('/' || names[2]), NULL)}).payload) AS payloads
     FROM span_logs
 )
-SELECT trace_id, span_id, parent_id, name, a ->> 'span_type' AS span_type,
-       a ->> 'framework' AS framework, status.status_code AS status, times[1] AS start_time,
+SELECT trace_id, span_id, parent_id, name,
+       if(json_type(a, 'span_type') = 'VARCHAR', a ->> 'span_type', NULL) AS span_type,
+       if(json_type(a, 'framework') = 'VARCHAR', a ->> 'framework', NULL) AS framework,
+       if(json_type(a, 'user_id') = 'VARCHAR', a ->> 'user_id', NULL) AS user_id,
+       if(json_type(a, 'session_id') = 'VARCHAR', a ->> 'session_id', NULL) AS session_id,
+       status.status_code AS status, times[1] AS start_time,
        times[2] AS end_time, payloads[1] AS input, payloads[2] AS output, payloads[3] AS query,
        payloads[4] AS documents, a, written_at
 FROM parsed WHERE times[1] IS NOT NULL AND times[2] IS NOT NULL

@@ -36,14 +36,13 @@ def load_both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def load_results(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     """Raw scoring results of the given kinds, or of all kinds."""
-    results = load(spark, data_dir, "scoring_results")
-    return results.where(F.col("kind").isin(*kinds)) if kinds else results
+    return _only(load(spark, data_dir, "scoring_results"), "kind", kinds)
 
 
 def load_records(spark: SparkSession, data_dir: str, *tasks: str) -> DataFrame:
     """Benchmark records of the given tasks, or of all, with their first ``answer`` as a column."""
-    records = load(spark, data_dir, "bench_records").withColumn("answer", F.get("answers", 0))
-    return records.where(F.col("task").isin(*tasks)) if tasks else records
+    records = _only(load(spark, data_dir, "bench_records"), "task", tasks)
+    return records.withColumn("answer", F.get("answers", 0))
 
 
 def load_decided(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,12 @@ def load_decided(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.dropDuplicates(_IDENTITY["production_rows"])
 
 
-def load_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``eval_vectors`` with a usable embedding, as ``id`` and ``vector``."""
-    usable = load(spark, data_dir, "eval_vectors").where(is_usable_vector("embedding", DIMENSIONS))
+def load_vectors(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    """The usable embeddings of the given kinds, or of all, as ``id`` and ``vector``."""
+    rows = _only(load(spark, data_dir, "eval_vectors"), "kind", kinds)
+    usable = rows.where(is_usable_vector("embedding", DIMENSIONS))
     return usable.withColumnsRenamed({"text_id": "id", "embedding": "vector"})
+
+
+def _only(table: DataFrame, column: str, values: tuple[str, ...]) -> DataFrame:
+    return table.where(F.col(column).isin(*values)) if values else table

@@ -1,16 +1,16 @@
 -- uses: valid_spans
 WITH calls AS (
     SELECT DISTINCT trace_id, span_id,
-           coalesce(a ->> '/llm.response.model', a ->> '/embedding.response.model',
-                    a ->> '/llm.model', a ->> '/embedding.model', 'unknown') AS called,
-           coalesce(a ->> '/embedding.usage.prompt_tokens', a ->> '/llm.token_count.prompt',
-                    a ->> '/llm.usage.prompt_tokens', a ->> '/embedding.token_count.prompt',
-                    '0')::BIGINT AS p,
-           coalesce(a ->> '/llm.token_count.completion', a ->> '/llm.usage.completion_tokens',
-                    '0')::BIGINT AS c,
-           coalesce(a ->> '/embedding.usage.total_tokens', a ->> '/llm.token_count.total',
-                    a ->> '/embedding.token_count.total', a ->> '/llm.usage.total_tokens',
-                    '0')::BIGINT AS t
+           coalesce([a ->> k FOR k IN
+               ['/llm.response.model', '/embedding.response.model', '/llm.model',
+                '/embedding.model'] IF json_type(a, k) = 'VARCHAR'][1], 'unknown') AS called,
+           [coalesce(list_any_value([try_cast(json_extract(a, k)::TEXT AS BIGINT) FOR k IN ks]), 0)
+            FOR ks IN [['/embedding.usage.prompt_tokens', '/llm.token_count.prompt',
+                        '/llm.usage.prompt_tokens', '/embedding.token_count.prompt'],
+                       ['/llm.token_count.completion', '/llm.usage.completion_tokens'],
+                       ['/embedding.usage.total_tokens', '/llm.token_count.total',
+                        '/embedding.token_count.total', '/llm.usage.total_tokens']]] AS counts,
+           counts[1] AS p, counts[2] AS c, counts[3] AS t
     FROM valid_spans WHERE span_type IN ('LLM', 'Embedding')
 )
 SELECT if(grouping(called) = 1, 'total', 'model') AS scope, coalesce(called, '') AS model,

@@ -1,12 +1,12 @@
 WITH usable AS (
     SELECT node_id, unnest([coalesce(model, ''), 'Aggregate']) AS group_pivot, status_code,
-           if(status_code = 200, prompt_tokens, NULL) AS p,
+           if(status_code = 200, prompt_tokens::BIGINT, NULL) AS p,
            if(status_code = 200, completion_tokens, NULL) AS c,
            status_code = 200 AND finish_reason = 'length' AS was_cut
     FROM call_log
     WHERE node_id IS NOT NULL
       AND (status_code <> 200 OR status_code = 200 AND response_id IS NOT NULL
-           AND prompt_tokens + completion_tokens IS NOT NULL)
+           AND prompt_tokens IS NOT NULL AND completion_tokens IS NOT NULL)
 )
 SELECT node_id, group_pivot, count(*) AS calls, count(*) FILTER (status_code = 200) AS calls_200,
        count(*) FILTER (status_code = 429) AS calls_429, 100 * calls_200 / calls AS pct_200,

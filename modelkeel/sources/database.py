@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.errors import InvalidInputError
+from modelkeel.sources.filesystem import Folder
 
 URL_SETTING = "spark.modelkeel.database.url"
 
@@ -18,10 +19,16 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def write(self, df: DataFrame, table: str) -> None:
-        """Replace a table's content, over at most ``connections`` connections."""
-        writer = df.write.format("jdbc").mode("overwrite").option("batchsize", 10_000)
-        writer.save(url=self.url, dbtable=table, numPartitions=self.connections, **self.options)
+    def write(self, df: DataFrame, table: str, column_types: str | None = None) -> None:
+        """Replace a table's content, over at most ``connections`` connections.
+
+        A table that does not exist is created, with the DDL ``column_types`` where they are given.
+        """
+        writer = df.write.format("jdbc").mode("overwrite")
+        writer = writer.options(truncate=True, batchsize=10_000, numPartitions=self.connections)
+        if column_types:
+            writer = writer.option("createTableColumnTypes", column_types)
+        writer.save(url=self.url, dbtable=table, **self.options)
 
     def read(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
         """The result of a query in the database's own dialect.
@@ -39,7 +46,8 @@ class Database:
         return self._load(spark, result, numPartitions=self.connections, **ranges)
 
     def _load(self, spark: SparkSession, table: str, **options: object) -> DataFrame:
-        return spark.read.format("jdbc").load(url=self.url, dbtable=table, **self.options, **options)
+        reader = spark.read.format("jdbc").options(fetchsize=10_000, **options)
+        return reader.load(url=self.url, dbtable=table, **self.options)
 
 
 def configured_database(spark: SparkSession, folder: str) -> Database:
@@ -53,4 +61,9 @@ def configured_database(spark: SparkSession, folder: str) -> Database:
         return Database(url)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise InvalidInputError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    return Database(f"jdbc:derby:{folder.removeprefix('file:')};create=true")
+    Folder(spark, folder).create()
+    local = folder.removeprefix("file:")
+    # Derby would otherwise leave its log in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{local}/derby.log")
+    # Its writers queue behind one another, so more connections would only hold up cores.
+    return Database(f"jdbc:derby:{local}/data;create=true", connections=2)

@@ -25,12 +25,22 @@ class Folder:
         """Make the folder if it is not there."""
         self._system.mkdirs(self._root)
 
+    def entries(self) -> list[str]:
+        """The names directly inside; none if the folder is missing, its own if it is a file."""
+        if not self._system.exists(self._root):
+            return []
+        return [status.getPath().getName() for status in self._system.listStatus(self._root)]
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a Hadoop glob pattern, sorted."""
         matches = self._system.globStatus(self._child(pattern)) or []
         prefix = len(self.uri) + 1
         return sorted(match.getPath().toString()[prefix:] for match in matches)
 
+    def completed(self, pattern: str = "*") -> list[str]:
+        """The subfolders that match a pattern and that a Spark job has finished writing."""
+        return [found.removesuffix("/_SUCCESS") for found in self.glob(f"{pattern}/_SUCCESS")]
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder, creating the folders above its new place."""
         target = self._child(destination)

@@ -1,5 +1,6 @@
 """Keeping the outcome of model calls, so that neither a restart nor a retried plan pays twice."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -20,17 +21,19 @@ def journaled(
     """
     spark = rows.sparkSession
     rows = rows.withColumn("_digest", F.sha2(F.to_json(F.struct("*")), 256))
-    is_resumed = bool(Folder(spark, path).glob("_SUCCESS"))
+    earlier = [f"{path}/{name}" for name in Folder(spark, path).completed()]
     pending = rows
-    if is_resumed:
-        done = spark.read.schema("_digest string").parquet(path)
+    if earlier:
+        done = spark.read.schema("_digest string").parquet(*earlier)
         pending = rows.join(done, "_digest", "left_anti")
     if installments > 1:
         pending = pin(pending)
-    for installment in range(installments):
-        outcomes = call(pending.where(f"pmod(xxhash64(_digest), {installments}) = {installment}"))
-        outcomes.write.mode("append").parquet(path)
-    journal = spark.read.schema(outcomes.schema).parquet(path)
-    if is_resumed:
+    # A folder per installment, so that what a killed job left behind is never read or committed.
+    added = [f"{path}/{uuid.uuid4().hex}" for _ in range(installments)]
+    for number, folder in enumerate(added):
+        outcomes = call(pending.where(f"pmod(xxhash64(_digest), {installments}) = {number}"))
+        outcomes.write.parquet(folder)
+    journal = spark.read.schema(outcomes.schema).parquet(*earlier, *added)
+    if earlier:
         journal = journal.join(rows, "_digest", "left_semi")
     return journal.drop("_digest")

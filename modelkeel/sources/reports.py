@@ -57,7 +57,8 @@ def write_signal_report(
         ) AS group) AS metric
     """
     report = flat.groupBy("metric_name", "group_name").agg(F.expr(nested))
-    write_jsonl(report.select(F.lit(signal).alias("signal"), "metric"), f"{output}/signals/{signal}")
+    lines = report.select(F.lit(signal).alias("signal"), "metric")
+    write_jsonl(lines, f"{output}/signals/{signal}")
     _write_manifest(metrics.sparkSession, output)
 
 
@@ -89,6 +90,5 @@ def publish_signal(
 
 def _write_manifest(spark: SparkSession, output: str) -> None:
     folder = Folder(spark, output)
-    reports = [marker.removesuffix("/_SUCCESS") for marker in folder.glob("signals/*/_SUCCESS")]
-    signals = {report.removeprefix("signals/"): report for report in reports}
+    signals = {report.removeprefix("signals/"): report for report in folder.completed("signals/*")}
     folder.write_json("manifest.json", {"signals": signals})

@@ -1,6 +1,7 @@
 """Tables as folders of Parquet, CSV, TSV or JSON files."""
 
 import logging
+import re
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelkeel.errors import InvalidInputError, NoDataError
+from modelkeel.sources.filesystem import Folder
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +57,7 @@ FORMATS = {
 WRITABLE_FORMATS = tuple(name for name in FORMATS if name != "json")
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_SPARK_OUTPUT = re.compile(r"_temporary|\.spark-staging-.*|part-\d+-.*|\w+=.*")
 
 
 def read_table(
@@ -88,8 +91,12 @@ def read_table(
 def write_table(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write a table to a folder, replacing what an earlier run wrote there."""
+    """Write a table to a folder, replacing what an earlier run wrote there.
+
+    A folder that holds anything else is refused, so a mistyped path costs no data.
+    """
     source, _, options = _format(file_format, WRITABLE_FORMATS)
+    _require_replaceable(Folder(df.sparkSession, path))
     writer = df.write.format(source).options(**options, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).mode("overwrite").save(path)
 
@@ -127,6 +134,11 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     write_table(spread.withColumns(folders), path, partition_by=list(folders))
 
 
+def _require_replaceable(folder: Folder) -> None:
+    if not folder.glob("_SUCCESS") and not all(map(_SPARK_OUTPUT.fullmatch, folder.entries())):
+        raise InvalidInputError(f"{folder.uri} holds files that are no earlier run's output.")
+
+
 def _format(name: str, accepted: Sequence[str]) -> _Format:
     if name not in accepted:
         raise InvalidInputError(f"Unknown format {name!r}; use one of {', '.join(accepted)}.")

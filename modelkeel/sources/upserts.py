@@ -25,8 +25,8 @@ class UpsertTable:
 
     def changes(self) -> list[int]:
         """The numbers of the completed changes, ascending."""
-        markers = Folder(self._spark, self._path).glob("change=*/_SUCCESS")
-        return sorted(int(marker.split("/")[0].removeprefix("change=")) for marker in markers)
+        folders = Folder(self._spark, self._path).completed("change=*")
+        return sorted(int(folder.removeprefix("change=")) for folder in folders)
 
     def read(self) -> DataFrame | None:
         """The rows as of now, unaffected by later changes; None before the first change."""

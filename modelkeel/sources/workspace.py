@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.errors import InvalidInputError
+from modelkeel.sources.tables import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,3 +37,12 @@ def pin(df: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, cutting its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def pin_with_size(df: DataFrame) -> DataFrame:
+    """Like `pin`, but as Parquet, whose size Spark knows when it plans a join.
+
+    A table of per-key totals is then broadcast if it is small, and the rows it is joined to need
+    no shuffle; if it is large, the join is an ordinary one.
+    """
+    return store(df, new_folder(df.sparkSession, "pinned"))

@@ -50,6 +50,11 @@ def credit_rules(applicants: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"prediction": np.select(cases, ["decline", "approve"], "review")})
 
 
+def spend_rule(customers: pd.DataFrame) -> pd.DataFrame:
+    """A regressor that expects customers to spend a fixed share of their ``income``."""
+    return pd.DataFrame({"prediction": customers["income"] / 400})
+
+
 def hashing_teacher(messages: list[dict]) -> str | None:
     """A teacher that replies with a digest of the chat so far, and fails on a blank last turn."""
     contents = [message["content"] for message in messages]

@@ -135,10 +135,9 @@ def assemble_traces(rows, data_dir):
             ends_inside = datetime(2025, 2, 28) <= root["end_time"] < datetime(2025, 3, 2)
             if ends_inside and None not in (root["input"], root["output"]):
                 order, depth = walk_tree(root, lambda span, of=children: of[span["span_id"]])
-                attributes = json.loads(root["a"] or "{}")
                 expected.append(
                     (f"{trace_id}_{rank}" if len(roots) > 1 else trace_id, root["span_id"])
-                    + (attributes.get("user_id"), attributes.get("session_id"))
+                    + (root["user_id"], root["session_id"])
                     + (root["start_time"], root["end_time"], root["input"], root["output"])
                     + (len(order), depth, order)
                 )
