@@ -92,7 +92,8 @@ def complete_program(code: ColumnOrName, task: ColumnOrName, function: ColumnOrN
     code, header = as_column(code), F.concat(F.lit("def "), function)
     is_whole = code.contains(header) & (F.instr(code, "return") > F.instr(code, "def "))
     indent = F.when(code.rlike(r"^\s"), "\n").otherwise("\n    ")
-    redefined = F.concat(before_first(task, header), F.lit("\n"), F.regexp_replace(code, r"^\s+", ""))
+    unindented = F.regexp_replace(code, r"^\s+", "")
+    redefined = F.concat(before_first(task, header), F.lit("\n"), unindented)
     return F.when(is_whole, redefined).otherwise(F.concat(task, indent, code))
 
 

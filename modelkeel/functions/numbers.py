@@ -19,11 +19,6 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient, or 0 where it is undefined."""
-    return or_else(F.try_divide(numerator, denominator), 0.0)
-
-
 def equal_width_bin(value: Column, low: Column, high: Column, bins: Column | int) -> Column:
     """The 0-based bin of a value in ``[low, high]``; the last bin includes ``high``."""
     place = or_else(F.floor(F.try_divide((value - low) * bins, high - low)), 0)

@@ -15,6 +15,7 @@ from modelkeel.operators.judging.ratings import ANSWER_METRICS, Judge, RatingTar
 from modelkeel.operators.judging.topics import NO_TOPIC, with_topics
 from modelkeel.operators.monitoring.thresholds import AVERAGE_SCORE, PASS_RATE, with_breaches
 from modelkeel.sources.journal import journaled
+from modelkeel.sources.records import write_records
 from modelkeel.sources.reports import publish_signal
 from modelkeel.sources.tables import store, write_jsonl, write_table
 from modelkeel.sources.workspace import pin
@@ -71,7 +72,7 @@ def monitor_answer_quality(
 def detect_index_actions(judged: DataFrame, output: str) -> DataFrame:
     """Find indexes behind breached metrics by a simple rule, and write the kept actions.
 
-    ``summary`` has a line per action, and ``actions`` a line per answer that is evidence for one.
+    ``summary`` has a line per action, and ``actions`` a folder with the answers behind it.
     """
     scored = _breached_ratings(judged).dropna(subset="question")
     actions = pin(diagnosis.low_retrieval_actions(scored))
@@ -82,7 +83,7 @@ def detect_index_actions(judged: DataFrame, output: str) -> DataFrame:
     run_together(
         judged.sparkSession,
         partial(write_jsonl, kept, f"{output}/summary"),
-        partial(write_jsonl, kept.join(evidence, keys), f"{output}/actions"),
+        partial(write_records, kept.join(evidence, keys), f"{output}/actions", ["trace_id"], keys),
     )
     return actions
 

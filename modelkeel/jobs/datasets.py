@@ -34,7 +34,7 @@ def import_splits(
     datasets: Sequence[str] | None = None,
     splits: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Store the chosen datasets and splits, or all, one folder each; return them with line numbers."""
+    """Store the chosen datasets and splits, or all, one folder each, and read them back."""
     for column, chosen in zip(FILE, (datasets, splits), strict=True):
         if chosen is not None:
             records = records.where(F.col(column).isin(*chosen))
@@ -46,11 +46,8 @@ def sample_datasets(records: DataFrame, output: str, order: str, *samplings: Sam
     """Write each sample of each file to its own folder; the samplings must differ in ``style``."""
     if len({sampling.style for sampling in samplings}) < len(samplings):
         raise InvalidInputError("Two samples of one style would share their folders.")
-    samples = union_all(
-        sample.withColumn("style", F.lit(sampling.style))
-        for sample, sampling in zip(sample_files(records, FILE, order, *samplings), samplings)
-    )
-    samples = pin(samples)
+    drawn = zip(samplings, sample_files(records, FILE, order, *samplings), strict=True)
+    samples = pin(union_all(rows.withColumn("style", F.lit(how.style)) for how, rows in drawn))
     write_records(samples, output, ["line_no"], ["style", *FILE])
     return samples
 

@@ -1,6 +1,6 @@
 """Jobs that run a model over a labelled table and report how well it did."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 import pandas as pd

@@ -54,7 +54,8 @@ def prepare_finetune_data(
 
     lacking = [subset for subset in HELD_OUT if subset not in supplied]
     parts = [with_subset(usable(train, "train"), by, order, lacking)]
-    parts += [usable(rows, name).withColumn("subset", F.lit(name)) for name, rows in supplied.items()]
+    for subset, rows in supplied.items():
+        parts.append(usable(rows, subset).withColumn("subset", F.lit(subset)))
     examples = pin(generation_examples(union_all(parts), text, target, length, tokenize, pad))
     write_records(examples, output, [*by, order], ["subset"])
     return examples

@@ -56,7 +56,9 @@ def forecast_models(
     return store(_forecast(models, setup, quantiles), f"{output}/forecasts")
 
 
-def forecast_hierarchy(demand: DataFrame, output: str, setup: ForecastSetup, level: str) -> DataFrame:
+def forecast_hierarchy(
+    demand: DataFrame, output: str, setup: ForecastSetup, level: str
+) -> DataFrame:
     """Forecast at one of the ``setup.keys``, which run from the top down, and allocate below it.
 
     Writes the aggregated ``history``, ``models``, ``proportions`` and ``forecasts``.

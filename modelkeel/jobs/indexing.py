@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelkeel.functions.text import utf8_text
 from modelkeel.operators.core.frames import small_table
@@ -94,8 +93,8 @@ def _raw_chunks(files: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _compare(chunks: DataFrame, stored: DataFrame) -> DataFrame:
-    both = chunks.join(stored.selectExpr("chunk_id", "content_hash AS old_hash"), "chunk_id", "full")
-    return both.selectExpr(
+    indexed = stored.selectExpr("chunk_id", "content_hash AS old_hash")
+    return chunks.join(indexed, "chunk_id", "full").selectExpr(
         "chunk_id",
         """CASE WHEN old_hash IS NULL THEN 'added' WHEN new_hash IS NULL THEN 'deleted'
                 WHEN new_hash = old_hash THEN 'unchanged' ELSE 'updated' END AS action""",

@@ -13,7 +13,6 @@ from modelkeel.operators.core.guards import guard_row_loss, require_rows
 from modelkeel.operators.core.point_in_time import FeatureSet, point_in_time_join
 from modelkeel.operators.ingestion import envelopes, spans
 from modelkeel.operators.ingestion.span_trees import build_trees
-from modelkeel.sources.files import read_files
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.logs import read_log_window
 from modelkeel.sources.tables import Schema, read_table, store
@@ -40,9 +39,7 @@ def ingest_inference_logs(
     Payloads stored apart are looked up under ``payload_root``. Nested fields become JSON text.
     """
     lines = read_log_window(spark, logs, window, envelopes.ENVELOPE_SCHEMA)
-    wanted = lines.where(F.col("log_type") == log_type)
-    if payload_root:
-        wanted = envelopes.resolve_payloads(wanted, read_files(spark, payload_root))
+    wanted = envelopes.fetch_payloads(lines.where(F.col("log_type") == log_type), payload_root)
     return store(stringify_nested(envelopes.flatten_payloads(wanted, fields)), output)
 
 

@@ -49,6 +49,7 @@ def generate_qa_pairs(
         json_string("reply", "$.answer").alias("answer"),
         "context",
     )
-    pairs = guard_row_loss(written, has_text("question") & has_text("answer"), "got no usable reply")
+    is_usable = has_text("question") & has_text("answer")
+    pairs = guard_row_loss(written, is_usable, "got no usable reply")
     write_table(pairs, f"{output}/pairs", file_format)
     return pairs

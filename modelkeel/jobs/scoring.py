@@ -82,11 +82,12 @@ def format_outputs(
     ratio = require_success_ratio(answered, total, policy.min_success, "requests")
     kept = parsed.where(is_successful()) if policy.drop else parsed
     by_outcome = parsed.select(*keep, "request", "response", "outcome")
+    timings = kept.select(*keep, "start_s", "end_s", *measures)
     run_together(
         raw.sparkSession,
         partial(write_jsonl, by_outcome, f"{output}/requests", ["outcome"]),
         partial(write_jsonl, kept.select(*keep, "prediction"), f"{output}/predictions"),
-        partial(write_jsonl, kept.select(*keep, "start_s", "end_s", *measures), f"{output}/timings"),
+        partial(write_jsonl, timings, f"{output}/timings"),
     )
     summary = {"requests": total, "failed": total - answered, "success_ratio": ratio}
     Folder(raw.sparkSession, output).write_json("summary.json", summary)
@@ -102,7 +103,7 @@ def run_benchmark(
     extra_fields: Mapping[str, Any] | None = None,
     policy: FailurePolicy = FailurePolicy(),
 ) -> DataFrame:
-    """Score cases of ``messages`` or ``prompt`` with their ``ground_truth``, and format the outputs.
+    """Score cases of ``messages`` or ``prompt`` that have a ``ground_truth``.
 
     Writes ``payloads`` and ``ground_truth`` besides what `format_outputs` does. Every line carries
     ``key``, so the files stay aligned whatever their order and even where prompts repeat.

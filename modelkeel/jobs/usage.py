@@ -38,7 +38,9 @@ def report_token_statistics(calls: DataFrame, output: str, pivot: str) -> DataFr
     return metrics
 
 
-def publish_call_counts(calls: DataFrame, output: str, signal: str, group: str, dimension: str) -> None:
+def publish_call_counts(
+    calls: DataFrame, output: str, signal: str, group: str, dimension: str
+) -> None:
     """Publish all and throttled calls per group and dimension, and per group, as a signal."""
     counts = (
         calls.dropna(subset=[group, dimension, "status_code"])
@@ -51,7 +53,7 @@ def publish_call_counts(calls: DataFrame, output: str, signal: str, group: str,
 
 
 def monitor_span_tokens(raw_spans: DataFrame, output: str) -> DataFrame:
-    """Publish an application's token use per model, with each call and its purpose in ``samples``."""
+    """Publish token use per model; ``samples`` has each call with its parent's input and output."""
     valid = spans.valid_spans(raw_spans)
     calls = pin(tokens.model_calls(valid))
     described = spans.with_span_fields(valid, "input", "output")
@@ -91,7 +93,7 @@ def report_inference_performance(results: DataFrame, output: str, by: Sequence[s
 
 
 def fit_token_estimator(texts: DataFrame, output: str, text: str, known_tokens: str) -> DataFrame:
-    """Learn byte weights, write them to ``weights.json``, and add ``estimated_tokens`` to all rows."""
+    """Learn byte weights, write them to ``weights.json``, and add ``estimated_tokens``."""
     texts = pin(texts)
     weights = fit_byte_weights(texts, text, known_tokens)
     Folder(texts.sparkSession, output).write_json("weights.json", weights.tolist())

@@ -39,6 +39,11 @@ def refine_centres(
     return centres, sizes
 
 
+def occupied_centres(vectors: DataFrame, centres: np.ndarray, by_angle: bool = False) -> np.ndarray:
+    """The centres that are the nearest one of some vector."""
+    return centres[_member_sums(vectors, centres, by_angle)[:, 0] > 0]
+
+
 def fit_centres(vectors: DataFrame, k: int, seed: int = 0, steps: int = 3) -> np.ndarray:
     """At most ``k`` centres for a table with at least one row.
 

@@ -60,10 +60,8 @@ def number_blocks(
     )
     if rows.rdd.getNumPartitions() > 1:
         starts = pin_with_size(starts)
-    return (
-        rows.join(starts, ["_group", "_block"])
-        .withColumn(position, F.expr("_row + _shift"))
-        .drop("_group", "_block", "_row", "_shift")
+    return rows.join(starts, ["_group", "_block"]).select(
+        *df.drop("_block").columns, F.expr("_row + _shift").alias(position), size
     )
 
 

@@ -30,7 +30,7 @@ def confusion_counts(
     pairs = df.select(
         *by, as_column(label).alias("label"), as_column(prediction).alias("prediction")
     )
-    return pairs.where("label IS NOT NULL AND prediction IS NOT NULL").groupBy(pairs.columns).count()
+    return pairs.dropna(subset=["label", "prediction"]).groupBy(pairs.columns).count()
 
 
 def class_scores(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -82,9 +82,9 @@ def pass_at_k(
     tasks = (
         samples.dropna(subset=[task, passed])
         .groupBy(*by, task)
-        .agg(F.count("*").alias("n"), F.count_if(~F.col(passed)).alias("failures"))
+        .agg(F.count("*").alias("n"), F.count_if(~F.col(passed)).alias("failed"))
     )
-    all_fail = "aggregate(sequence(0, k - 1), 1D, (p, i) -> p * greatest(failures - i, 0) / (n - i))"
+    all_fail = "aggregate(sequence(0, k - 1), 1D, (p, i) -> p * greatest(failed - i, 0) / (n - i))"
     return (
         tasks.withColumn("k", F.explode(F.lit(list(ks))))
         .where("n >= k")
@@ -137,14 +137,17 @@ def chat_scores(turns: DataFrame, model: ChatModel) -> DataFrame:
     )
 
 
-def chat_model(reply: Callable[[list[dict]], str], context_turns: int, threads: int = 1) -> ChatModel:
-    """A `ChatModel` from a function of ``(role, text)`` turns and the size of its context window."""
+def chat_model(
+    reply: Callable[[list[dict]], str], context_turns: int, threads: int = 1
+) -> ChatModel:
+    """A `ChatModel` from a function of ``(role, text)`` turns and how many of them it can take."""
 
     def model(history: DataFrame) -> DataFrame:
         recent = top_per_group(history, ["conv_id"], [F.desc("turn"), "role"], context_turns)
         context = collect_in_order(F.struct("role", "text"), -F.col("place")).alias("context")
         ask = model_function(reply, "string", threads)
-        return recent.groupBy("conv_id").agg(context).select("conv_id", ask("context").alias("reply"))
+        contexts = recent.groupBy("conv_id").agg(context)
+        return contexts.select("conv_id", ask("context").alias("reply"))
 
     return model
 
@@ -166,4 +169,5 @@ def _entities(tags: str) -> Column:
     inside = f"array_compact(transform({tags}, (tag, i) -> if(tag RLIKE '^[BI]-', i, NULL)))"
     starts = f"filter({inside}, i -> {continues('i')} IS NOT TRUE)"
     ends = f"filter({inside}, i -> {continues('i + 1')} IS NOT TRUE)"
-    return F.expr(f"zip_with({starts}, {ends}, (a, z) -> concat_ws(' ', substr({tags}[a], 3), a, z))")
+    entity = f"concat_ws(' ', substr({tags}[start], 3), start, stop)"
+    return F.expr(f"zip_with({starts}, {ends}, (start, stop) -> {entity})")

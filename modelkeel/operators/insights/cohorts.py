@@ -67,7 +67,11 @@ def scorecard(
 
 
 def fairness(
-    df: DataFrame, attributes: Sequence[str], is_selected: Column, is_error: Column, listed: int = 20
+    df: DataFrame,
+    attributes: Sequence[str],
+    is_selected: Column,
+    is_error: Column,
+    listed: int = 20,
 ) -> DataFrame:
     """Selection and error rates of each attribute's largest groups, and the gaps among all."""
     values = {name: F.col(name).cast("string") for name in attributes}
@@ -104,20 +108,9 @@ def feature_slices(
     """
     sliced = []
     if features.numerical:
-        values = stack(df, ["*"], {name: finite(name) for name in features.numerical})
-        cuts = cut_points(values, ["feature_name"], "value", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
-        quartile = """CASE WHEN value IS NULL THEN 'missing' WHEN value <= q1 THEN 'q1'
-            WHEN value <= q2 THEN 'q2' WHEN value <= q3 THEN 'q3' ELSE 'q4' END AS slice"""
-        sliced.append(values.join(F.broadcast(cuts), "feature_name", "left").selectExpr("*", quartile))
+        sliced.append(_by_quartile(df, features.numerical))
     if features.categorical:
-        texts = {name: F.col(name).cast("string") for name in features.categorical}
-        values = stack(df, ["*"], texts, value_column="category")
-        counts = values.dropna(subset="category").groupBy("feature_name", "category").count()
-        top = top_per_group(counts, ["feature_name"], [F.desc("count"), "category"], leading)
-        label = """CASE WHEN category IS NULL THEN 'missing' WHEN place IS NULL THEN 'other'
-            ELSE '=' || category END AS slice"""
-        joined = values.join(F.broadcast(top), ["feature_name", "category"], "left")
-        sliced.append(joined.selectExpr("*", label))
+        sliced.append(_by_leading_value(df, features.categorical, leading))
     slices = union_all(sliced).groupBy("feature_name", "slice")
     share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("feature_name"))
     return slices.agg(F.count("*").alias("row_count"), *named(metrics)).select(
@@ -136,7 +129,8 @@ def error_matrix(df: DataFrame, axes: Features, is_error: Column, bins: int = 8)
     rows = complete_rows(df, axes).select(*axes.names, is_error.alias("_error"))
     for name in axes.numerical:
         number = F.col(name).cast("double")
-        low, high = (F.lit(end).cast("double") for end in rows.agg(F.min(number), F.max(number)).first())
+        extremes = rows.agg(F.min(number), F.max(number)).first()
+        low, high = (F.lit(extreme).cast("double") for extreme in extremes)
         rows = rows.withColumn(name, equal_width_bin(number, low, high, bins))
     present = F.array_compact(F.array(*(F.when(F.isnotnull(name), name) for name in axes.names)))
     scope = F.when(F.size(present) == len(axes.names), "cell").otherwise(F.get(present, 0))
@@ -151,6 +145,24 @@ def error_matrix(df: DataFrame, axes: Features, is_error: Column, bins: int = 8)
     )
 
 
+def _by_quartile(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = stack(df, ["*"], {name: finite(name) for name in names}, value_column="_number")
+    cuts = cut_points(values, ["feature_name"], "_number", {"_q1": 0.25, "_q2": 0.5, "_q3": 0.75})
+    quartile = """CASE WHEN _number IS NULL THEN 'missing' WHEN _number <= _q1 THEN 'q1'
+        WHEN _number <= _q2 THEN 'q2' WHEN _number <= _q3 THEN 'q3' ELSE 'q4' END AS slice"""
+    return values.join(F.broadcast(cuts), "feature_name", "left").selectExpr("*", quartile)
+
+
+def _by_leading_value(df: DataFrame, names: Sequence[str], leading: int) -> DataFrame:
+    keys = ["feature_name", "_category"]
+    values = stack(df, ["*"], {name: F.col(name).cast("string") for name in names}, *keys)
+    counts = values.dropna(subset="_category").groupBy(keys).agg(F.count("*").alias("_uses"))
+    top = top_per_group(counts, ["feature_name"], [F.desc("_uses"), "_category"], leading, "_place")
+    label = """CASE WHEN _category IS NULL THEN 'missing' WHEN _place IS NULL THEN 'other'
+        ELSE '=' || _category END AS slice"""
+    return values.join(F.broadcast(top), keys, "left").selectExpr("*", label)
+
+
 def _target(metric: str, text: str, metrics: Mapping[str, Column]) -> Column:
     match = _TARGET.fullmatch(text)
     if metric not in metrics or not match:

@@ -6,7 +6,7 @@ Operators take *scored* ratings: ``trace_id``, ``index_id``, ``question``, ``ret
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas, or_else
@@ -121,6 +121,7 @@ def low_retrieval_actions(scored: DataFrame) -> DataFrame:
     questions overlap those of an earlier kept one by a Jaccard similarity above one half.
     """
     usable = scored.dropna(subset=["index_id", "question", "retrieval_score"])
+    action = F.struct("metric", "bad_rows", "low_rows", "good_rows")
     actions = (
         usable.groupBy("index_id", "metric")
         .agg(
@@ -132,30 +133,12 @@ def low_retrieval_actions(scored: DataFrame) -> DataFrame:
         )
         .where("low_rows > 0 AND 2 * low_rows >= bad_rows")
         .groupBy("index_id")
-        .agg(F.expr("sort_array(collect_list(struct(metric, bad_rows, low_rows, good_rows))) AS all"))
+        .agg(F.sort_array(F.collect_list(action)).alias("actions"))
     )
-    # Counting questions per set of metrics gives every overlap from at most 31 rows per index.
-    patterns = (
-        usable.where(IS_LOW)
-        .groupBy("index_id", "question")
-        .agg(F.sort_array(F.collect_set("metric")).alias("metrics"))
-        .groupBy("index_id", "metrics")
-        .count()
-        .groupBy("index_id")
-        .agg(F.collect_list(F.struct("metrics", "count")).alias("patterns"))
-    )
-
-    def questions(connective: str) -> str:
-        holds = f"array_contains(p.metrics, earlier) {connective} array_contains(p.metrics, next)"
-        return f"aggregate(patterns, 0L, (n, p) -> n + if({holds}, p.count, 0))"
-
-    kept = f"""aggregate(all.metric, CAST(array() AS array<string>), (kept, next) -> if(
-        exists(kept, earlier -> 2 * {questions("AND")} > {questions("OR")}),
-        kept, array_append(kept, next)))"""
     return (
-        actions.join(patterns, "index_id")
-        .withColumn("kept_metrics", F.expr(kept))
-        .select("index_id", F.inline("all"), "kept_metrics")
+        actions.join(_overlap_patterns(usable.where(IS_LOW)), "index_id")
+        .withColumn("kept_metrics", _kept_metrics())
+        .select("index_id", F.inline("actions"), "kept_metrics")
         .withColumn("confidence", F.lit(LOW_RETRIEVAL_CONFIDENCE))
         .withColumn("kept", F.expr("array_contains(kept_metrics, metric)"))
         .drop("kept_metrics")
@@ -194,3 +177,32 @@ def merge_findings(findings: DataFrame) -> DataFrame:
             findings="count(*)",
         )
     )
+
+
+def _overlap_patterns(low: DataFrame) -> DataFrame:
+    """Per index, ``patterns``: how many questions were poorly served in each set of metrics.
+
+    Five metrics have 31 such sets, and they determine the overlap of any two actions.
+    """
+    return (
+        low.groupBy("index_id", "question")
+        .agg(F.sort_array(F.collect_set("metric")).alias("metrics"))
+        .groupBy("index_id", "metrics")
+        .count()
+        .groupBy("index_id")
+        .agg(F.collect_list(F.struct("metrics", "count")).alias("patterns"))
+    )
+
+
+def _kept_metrics() -> Column:
+    """Walk an index's ``actions`` in order, keeping each that repeats none kept before it."""
+
+    def questions(connective: str) -> str:
+        holds = f"array_contains(p.metrics, earlier) {connective} array_contains(p.metrics, next)"
+        return f"aggregate(patterns, 0L, (n, p) -> n + if({holds}, p.count, 0))"
+
+    repeats = f"exists(kept, earlier -> 2 * {questions('AND')} > {questions('OR')})"
+    return F.expr(
+        f"""aggregate(actions.metric, CAST(array() AS array<string>),
+            (kept, next) -> if({repeats}, kept, array_append(kept, next)))"""
+    )

@@ -111,14 +111,12 @@ def breached_metrics(ratings: DataFrame, targets: RatingTargets = RatingTargets(
 def severity_summary(scored: DataFrame, harm: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and field of the ``harm`` struct, the answers in each severity band."""
     types = {name: f"{harm}.{name}" for name in scored.schema[harm].dataType.names}
+    in_band = {band: f"count_if(severity DIV 2 = {i})" for i, band in enumerate(SEVERITY_BANDS)}
     counts = (
         stack(scored, by, types, "harm_type", "severity")
         .where("severity BETWEEN 0 AND 7")
         .groupBy(*by, "harm_type")
-        .agg(
-            F.count("*").alias("scores"),
-            *formulas(**{b: f"count_if(severity DIV 2 = {i})" for i, b in enumerate(SEVERITY_BANDS)}),
-        )
+        .agg(*formulas(scores="count(*)", **in_band))
     )
     bands = {band: band for band in SEVERITY_BANDS}
     banded = stack(counts, [*by, "harm_type", "scores"], bands, "band", "answers")

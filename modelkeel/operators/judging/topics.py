@@ -1,7 +1,7 @@
 """Topics among the questions of each group, found from which words are used together.
 
 Spark counts how often a group's leading words share a question. That table has a fixed size, and is
-cut into themes, one small task per group. Spark then gives every question the theme its words favour.
+cut into themes, group by group. Spark then gives every question the theme that its words favour.
 """
 
 from collections.abc import Sequence

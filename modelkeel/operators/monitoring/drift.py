@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import formulas
 from modelkeel.operators.core.frames import stack, union_all
 from modelkeel.operators.monitoring import thresholds
 from modelkeel.operators.monitoring.distances import ordered_distances, share_distances

@@ -14,6 +14,7 @@ from modelkeel.functions.numbers import is_finite
 from modelkeel.operators.core.encoding import fit_tree_encoding
 from modelkeel.operators.core.frames import small_table
 from modelkeel.operators.core.guards import require_columns, require_rows
+from modelkeel.sources.tables import task_count
 from modelkeel.sources.workspace import pin
 
 _BINS = 32
@@ -42,8 +43,7 @@ def feature_importance(
     require_columns(df, features)
     rows = df.where(is_finite(target))
     encoded = fit_tree_encoding(rows, features, _BINS).encode(rows, target)
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    examples = require_rows(pin(encoded.repartition(tasks)), "the table to learn importance from")
+    examples = require_rows(pin(encoded.repartition(task_count(rows))), "the table to learn from")
     learner = RandomForestRegressor(
         numTrees=forest.trees, maxDepth=forest.depth, maxBins=_BINS, seed=forest.seed
     )

@@ -35,7 +35,7 @@ class Chunking:
 def split_into_chunks(
     df: DataFrame, keep: Sequence[str], text: Column, chunking: Chunking
 ) -> DataFrame:
-    """One row per chunk: ``chunk_no``, ``word_count`` and the words as single-spaced ``content``."""
+    """One row per chunk: ``chunk_no``, ``word_count`` and the single-spaced ``content``."""
     windows = token_windows("_words", chunking.size, chunking.overlap)
     chunks = with_evaluated(df, _words=words(text)).select(
         *keep, F.posexplode(windows).alias("chunk_no", "window")

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import collect_in_order, formulas
 from modelkeel.functions.numbers import is_finite, random_key
-from modelkeel.operators.core.kmeans import nearest_centres, refine_centres, seed_centres
+from modelkeel.operators.core.kmeans import (
+    nearest_centres,
+    occupied_centres,
+    refine_centres,
+    seed_centres,
+)
 from modelkeel.operators.core.neighbors import best_matches, cosine_scores
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.sources.workspace import pin
@@ -51,7 +56,8 @@ def approximate_search(
     cells = min(math.isqrt(passages.count()) // 4, MAX_CELLS)
     if cells < 2:
         return exact_search(queries, passages, k)
-    centres, _ = refine_centres(passages, seed_centres(passages, cells, seed), 3, by_angle=True)
+    centres, _ = refine_centres(passages, seed_centres(passages, cells, seed), 2, by_angle=True)
+    centres = occupied_centres(passages, centres, by_angle=True)
     filed = pin(passages.withColumn("cell", nearest_centres("vector", centres, by_angle=True)[0]))
     trial = pin(queries.orderBy(random_key(seed, "id"), "id").limit(CALIBRATION_QUERIES))
     reach = _cells_needed(trial, filed, centres, k, recall)
@@ -74,7 +80,7 @@ def rerank(hits: DataFrame, passages: DataFrame, k: int) -> DataFrame:
 
 
 def build_context(queries: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Per query, its ranked ``passage_ids`` and ``scores``, and their ``content`` as prompt text."""
+    """Per query, its ranked ``passage_ids`` and ``scores``, and their content as ``context``."""
     block = F.expr(r"concat('Content: ', coalesce(content, ''), '\nSource: ', passage_id) AS block")
     kept = collect_in_order(F.struct("passage_id", "score", block), "place").alias("kept")
     texts = formulas(

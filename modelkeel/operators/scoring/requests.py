@@ -73,7 +73,7 @@ def require_request_shape(requests: DataFrame, shape: str) -> None:
     parsed = with_evaluated(requests, body=parse_json("request"))
     good, total = count_matching(parsed, checks[shape]())
     if good < total:
-        raise InvalidInputError(f"{total - good} of {total} requests are no valid {shape} requests.")
+        raise InvalidInputError(f"{total - good} of {total} requests lack the {shape} shape.")
 
 
 def with_prompt(requests: DataFrame) -> DataFrame:

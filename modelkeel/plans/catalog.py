@@ -33,7 +33,7 @@ def stated_sql(query: Query) -> str | None:
 
 
 def with_shared_sql(sql: str) -> str:
-    """Give a statement ``shared_sql/name.sql`` as a table for each of its lines ``-- uses: name``."""
+    """Supply ``shared_sql/name.sql`` as a table for each line ``-- uses: name`` of a statement."""
     shared = [
         f"{name} AS (\n{(_PLANS / 'shared_sql' / f'{name}.sql').read_text(encoding='utf-8')})"
         for name in _USES.findall(sql)

@@ -157,8 +157,8 @@ def prepare_finetune_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_tagging_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up each word with its entity tag in padded windows of 16, flagging unusable records."""
-    records = load_records(spark, data_dir, "ner").select("record_id", "split", "question", "answer")
-    return examples.tagging_examples(records, "question", "answer", length=16)
+    tagged = load_records(spark, data_dir, "ner").select("record_id", "split", "question", "answer")
+    return examples.tagging_examples(tagged, "question", "answer", length=16)
 
 
 def qa_context_windows(spark: SparkSession, data_dir: str) -> DataFrame:

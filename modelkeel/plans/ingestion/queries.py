@@ -14,7 +14,7 @@ from modelkeel.operators.ingestion.envelopes import (
     MODEL_INPUTS,
     MODEL_OUTPUTS,
     flatten_payloads,
-    resolve_payloads,
+    join_payloads,
 )
 from modelkeel.operators.monitoring.features import Features
 from modelkeel.operators.monitoring.histograms import COUNTS
@@ -122,7 +122,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     logged, files = load(spark, data_dir, "inference_logs"), load(spark, data_dir, "stored_files")
-    return resolve_payloads(logged, files)
+    return join_payloads(logged, files)
 
 
 def _of_type(envelopes: DataFrame, log_type: str) -> DataFrame:

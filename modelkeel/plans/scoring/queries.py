@@ -66,7 +66,8 @@ def benchmark_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce chatty replies to quiz questions to the chosen letter and its label."""
-    quizzes = load_results(spark, data_dir, "text").where("dataset IN ('quiz_general', 'quiz_howto')")
+    is_quiz = F.col("dataset").isin("quiz_general", "quiz_howto")
+    quizzes = load_results(spark, data_dir, "text").where(is_quiz)
     steps = Cleaning(
         prefixes=["Answer:", "it is"], separator="\n\n", pattern=r"\((.*?)\)", characters=" .\n"
     )

@@ -1,4 +1,23 @@
-"""The standard tables: ``<name>.parquet`` files or folders side by side in one folder."""
+"""The standard tables: ``<name>.parquet`` files or folders side by side in one folder.
+
+===================  ==========================================================================
+``inference_logs``   Collector envelopes of a tabular model's inputs and outputs
+``stored_files``     A file store: payloads, images, and two exports of one tree of documents
+``baseline_rows``    A credit model's training rows, with outcomes and the model's predictions
+``production_rows``  The same model's live traffic, per deployment, in order of arrival
+``span_logs``        Raw spans of a question-answering application
+``judged_answers``   Generated answers with the raw replies of judge models
+``call_log``         One row per HTTP attempt of batch scoring
+``bench_records``    Benchmark and fine-tuning records of many tasks
+``scoring_results``  Raw requests and responses from scoring those records
+``eval_vectors``     Embeddings of passages, queries, sentences and images
+``demand_series``    Weekly bookings per state, store and product
+``image_boxes``      Hand-drawn and predicted object boxes
+===================  ==========================================================================
+
+A few queries also read ``events``, ``conversations`` and a TPC-H-like warehouse. Times are
+``timestamp_ntz`` in UTC. Apart from ids and arrival times, any column may be null or malformed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -39,7 +39,7 @@ def publish_signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minibatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each mini-batch of a scoring run: outcomes, retries, tokens, durations, progress."""
+    """Summarise each scored mini-batch: outcomes, retries, tokens, durations and progress."""
     return calls.minibatch_summary(load_distinct(spark, data_dir, "call_log"))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel.sources.filesystem import Folder
@@ -36,6 +36,24 @@ def read_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataF
     return files.select(path.alias("path"), F.col("length").alias("size_bytes"), "content")
 
 
+def file_content(spark: SparkSession, root: str, path: Column) -> Column:
+    """The bytes of the file at each row's ``path`` under ``root``; null if there is no such file.
+
+    Unlike a join with `read_files`, this lists nothing, opens only the files that rows name, and
+    lets a stream see files that were written after it started.
+    """
+    uri = Folder(spark, root).uri
+
+    def fetch(paths: pa.Array) -> pa.Array:
+        system, base = _open_file_system(uri)
+        wanted = paths.dictionary_encode()
+        places = [f"{base}/{_encoded(name)}" for name in wanted.dictionary.to_pylist()]
+        contents = [_read_whole(system, found) for found in system.get_file_info(places)]
+        return pa.array(contents, pa.binary()).take(wanted.indices)
+
+    return F.arrow_udf(fetch, "binary")(path)
+
+
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's ``content`` to its ``path`` under ``root``, from the executors."""
     folder = Folder(files.sparkSession, root)
@@ -46,20 +64,30 @@ def write_files(files: DataFrame, root: str) -> None:
         system, base = _open_file_system(uri)
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
-                safe = _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", path.as_py())
-                _write_whole(system, f"{base}/{safe}", content.as_buffer())
+                _write_whole(system, f"{base}/{_encoded(path.as_py())}", content.as_buffer())
             yield batch.select(["path"])
 
     written = files.select("path", "content").mapInArrow(write_task, "path string")
     written.write.format("noop").mode("append").save()
 
 
+def _encoded(path: str) -> str:
+    return _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", path)
+
+
 def _open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
+def _read_whole(system: fs.FileSystem, found: fs.FileInfo) -> bytes | None:
+    if not found.is_file:
+        return None
+    with system.open_input_stream(found.path, compression=None) as stream:
+        return stream.read()
+
+
 def _write_whole(system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
     """Write under a hidden name first, so a lost task never leaves half a file in view."""
     parent = posixpath.dirname(path)

@@ -35,5 +35,5 @@ def journaled(
         outcomes.write.parquet(folder)
     journal = spark.read.schema(outcomes.schema).parquet(*earlier, *added)
     if earlier:
-        journal = journal.join(rows, "_digest", "left_semi")
+        journal = pin(journal.join(rows, "_digest", "left_semi"))
     return journal.drop("_digest")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelkeel.errors import NoDataError
 from modelkeel.functions.times import TimeWindow
 from modelkeel.sources.filesystem import Folder
-from modelkeel.sources.tables import Schema, write_jsonl
+from modelkeel.sources.tables import Schema, task_count, write_jsonl
 
 
 def read_log_window(
@@ -32,8 +32,7 @@ def read_log_window(
 def write_hour_folders(df: DataFrame, root: str, arrival: str) -> None:
     """Archive a table of log lines in the collector's layout, replacing an earlier archive."""
     hour = F.translate(F.substring(F.col(arrival).cast("string"), 1, 13), " ", "-")
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_time = df.repartitionByRange(tasks, arrival).withColumn("arrival_hour", hour)
+    by_time = df.repartitionByRange(task_count(df), arrival).withColumn("arrival_hour", hour)
     write_jsonl(by_time, root, ["arrival_hour"])
     # Spark can only write folders named key=value; each hour takes one rename.
     folder = Folder(df.sparkSession, root)

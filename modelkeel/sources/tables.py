@@ -37,6 +37,8 @@ def _delimited(separator: str) -> _Format:
         "sep": separator,
         "header": "true",
         "escape": '"',
+        # Left unset, this would be the NUL character, which the reader would then swallow.
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
@@ -126,11 +128,18 @@ def folder_columns(keys: Sequence[str]) -> dict[str, Column]:
     return {f"{key}_folder": F.col(key) for key in keys}
 
 
+def task_count(df: DataFrame) -> int:
+    """One task per input split and at least one per core, for work that costs more than its bytes.
+
+    Left to itself, adaptive execution would merge a small table's partitions into one.
+    """
+    return max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+
+
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write one Parquet folder per key. A large key is shared out among several tasks."""
     folders = folder_columns(keys)
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartitionByRange(tasks, *keys, F.xxhash64(*df.columns))
+    spread = df.repartitionByRange(task_count(df), *keys, F.xxhash64(*df.columns))
     write_table(spread.withColumns(folders), path, partition_by=list(folders))
 
 

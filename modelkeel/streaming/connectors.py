@@ -43,7 +43,9 @@ class StreamOutput:
         """Where the table of that name lies."""
         return f"{self.folder}/{name}"
 
-    def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    def append(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()
+    ) -> StreamingQuery:
         """Append a stream to a Parquet table, exactly once."""
         writer = self._writer(rows, name).format("parquet")
         return writer.start(self.path(name), partitionBy=list(partition_by))

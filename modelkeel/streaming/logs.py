@@ -1,4 +1,4 @@
-"""Streams of collector envelopes. ``files`` is the ``(path, content)`` table of stored payloads."""
+"""Streams of collector envelopes. Payloads that are stored apart lie under ``payload_root``."""
 
 from datetime import timedelta
 
@@ -8,26 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from modelkeel.functions.times import milliseconds_between
-from modelkeel.operators.ingestion.envelopes import flatten_payloads, resolve_payloads
+from modelkeel.operators.ingestion.envelopes import fetch_payloads, flatten_payloads
 from modelkeel.streaming.connectors import StreamOutput
 from modelkeel.streaming.lateness import Lateness
 
 
 def start_flattening(
-    envelopes: DataFrame, files: DataFrame, output: StreamOutput, fields: str
+    envelopes: DataFrame, output: StreamOutput, fields: str, payload_root: str | None = None
 ) -> StreamingQuery:
     """Append one row per payload element to ``elements``, however late its envelope is."""
-    resolved = resolve_payloads(envelopes, files)
+    resolved = fetch_payloads(envelopes, payload_root)
     return output.append(flatten_payloads(resolved, fields, ["log_type", "event_time"]), "elements")
 
 
 def start_joining(
     inputs: DataFrame,
     outputs: DataFrame,
-    files: DataFrame,
     output: StreamOutput,
     input_fields: str,
     output_fields: str,
+    payload_root: str | None = None,
     within: timedelta = timedelta(minutes=10),
     lateness: Lateness = Lateness(),
 ) -> StreamingQuery:
@@ -37,7 +37,7 @@ def start_joining(
     """
 
     def elements(envelopes: DataFrame, fields: str, side: str) -> DataFrame:
-        resolved = resolve_payloads(envelopes.where("correlationid IS NOT NULL"), files)
+        resolved = fetch_payloads(envelopes.where("correlationid IS NOT NULL"), payload_root)
         flat = flatten_payloads(resolved, fields, ["event_time", "written_at"])
         identity = ["envelope_id", "correlationid", "event_instant"]
         return lateness.on_time(flat, "event_time").dropDuplicates(identity).alias(side)

@@ -61,8 +61,8 @@ def assert_importance(rows, name, table, target, method, data_dir):
 def attribution_drift_monitor(rows, data_dir):
     assert sorted(row["feature_name"] for row in rows) == sorted(FEATURES)
     for side, target in (("baseline", "label"), ("production", "prediction")):
-        approved = f"{target} = 'approve'"
-        assert_importance(rows, f"{side}_importance", f"{side}_rows", approved, "spearman", data_dir)
+        table, approved = f"{side}_rows", f"{target} = 'approve'"
+        assert_importance(rows, f"{side}_importance", table, approved, "spearman", data_dir)
     ties = sorted(grouped(rows, "production_importance").items(), reverse=True)
     gains = [np.mean([r["baseline_importance"] for r in tied]) for _, tied in ties for _ in tied]
     ideal = sorted((row["baseline_importance"] for row in rows), reverse=True)
@@ -165,7 +165,8 @@ def fit_token_estimator(rows, data_dir):
     known = pd.DataFrame(rows).dropna().astype(float)
     size, actual = known["byte_length"], known["actual_tokens"]
     single_weight = size * (size @ actual) / (size @ size)
-    errors = [((guess - actual) ** 2).mean() ** 0.5 for guess in (known["estimated_tokens"], single_weight)]
+    guesses = known["estimated_tokens"], single_weight
+    errors = [((guess - actual) ** 2).mean() ** 0.5 for guess in guesses]
     assert errors[0] <= errors[1] + 0.1
 
 
@@ -181,12 +182,16 @@ def sample_for_judging(rows, data_dir):
 
 def problem_cohorts(rows, data_dir):
     cohorts = grouped(sorted(rows, key=lambda row: row["position"]), "metric", "cohort")
-    for metric, rated in grouped(shared("answer_ratings", data_dir, "rating > 0"), "metric").items():
+    ratings = shared("answer_ratings", data_dir, "rating > 0")
+    for metric, rated in grouped(ratings, "metric").items():
         bad = {(r["trace_id"], r["rating"]) for r in rated if r["rating"] < 4}
         good = {(r["trace_id"], r["rating"]) for r in rated if r["rating"] == 5}
         if (len(rated) - len(bad)) / len(rated) >= 0.7:
             bad = set()
-        ours = {c: {(r["trace_id"], r["rating"]) for r in cohorts[metric, c]} for c in ("bad", "good")}
+        ours = {
+            name: {(r["trace_id"], r["rating"]) for r in cohorts[metric, name]}
+            for name in ("bad", "good")
+        }
         assert ours["bad"] == bad and ours["good"] <= good
         assert len(ours["good"]) == min(len(bad), len(good))
     for members in cohorts.values():
@@ -228,7 +233,8 @@ def index_action_analyzer(rows, data_dir):
 
 def sample_random(rows, data_dir):
     samples = grouped(sorted(rows, key=lambda row: row["record_id"]), "dataset", "split")
-    for file, records in grouped(run_sql("FROM bench_records", data_dir), "dataset", "split").items():
+    files = grouped(run_sql("FROM bench_records", data_dir), "dataset", "split")
+    for file, records in files.items():
         questions = {record["record_id"]: record["question"] for record in records}
         assert [row["line_no"] for row in samples[file]] == list(range(len(records) // 4))
         for row in samples[file]:
@@ -262,9 +268,11 @@ def dataset_fingerprint(rows, data_dir):
            FROM bench_records GROUP BY ALL ORDER BY dataset, split""",
         data_dir,
     )
-    pairs = list(zip(sorted(rows, key=lambda row: (row["dataset"], row["split"])), files, strict=True))
+    rows = sorted(rows, key=lambda row: (row["dataset"], row["split"]))
+    pairs = list(zip(rows, files, strict=True))
     for row, file in pairs:
-        assert row["records"] == file["records"] and re.fullmatch("[0-9a-f]{64}", row["fingerprint"])
+        assert row["records"] == file["records"]
+        assert re.fullmatch("[0-9a-f]{64}", row["fingerprint"])
     for (row, file), (other_row, other) in combinations(pairs, 2):
         is_same = file["content"] == other["content"]
         assert (row["fingerprint"] == other_row["fingerprint"]) == is_same
@@ -276,7 +284,8 @@ def prepare_multiple_choice(rows, data_dir):
         return "".join(re.split(r"\[[^\n]*?]", marked)).replace("  ", " ")
 
     expected = []
-    for record in run_sql("FROM bench_records WHERE task = 'choice' AND question NOT NULL", data_dir):
+    questions = "FROM bench_records WHERE task = 'choice' AND question IS NOT NULL"
+    for record in run_sql(questions, data_dir):
         choices, answer = record["choices"] or [], (record["answers"] or [None])[0]
         lettered = dict(zip(string.ascii_uppercase, choices))
         if len(choices) <= 26 and None not in choices and answer in lettered:
@@ -301,7 +310,8 @@ def redact_requests(rows, data_dir):
             continue
         hidden = sorted(set(request) & {"input", "messages", "prompt", "transcript"})
         assert json.loads(row["redacted_request"]) == request | dict.fromkeys(hidden, "REDACTED")
-        assert (row["redacted_fields"], row["kept_fields"]) == (hidden, sorted({*request} - {*hidden}))
+        assert row["redacted_fields"] == hidden
+        assert row["kept_fields"] == sorted(set(request) - set(hidden))
 
 
 def rouge_scores(rows, data_dir):
@@ -363,7 +373,8 @@ def embedding_probe(rows, data_dir):
     means = {label: np.mean([p["v"] for p in own], axis=0) for label, own in classes.items()}
     assert sorted(row["text_id"] for row in rows) == sorted(p["text_id"] for p in splits["test"])
     accuracy = np.mean([row["predicted_label"] == row["label"] for row in rows])
-    assert all(row["accuracy"] == approx(accuracy) and row["predicted_label"] in means for row in rows)
+    assert all(row["accuracy"] == approx(accuracy) for row in rows)
+    assert all(row["predicted_label"] in means for row in rows)
     by_nearest_mean = [
         passage["label"] == min(means, key=lambda label: math.dist(means[label], passage["v"]))
         for passage in splits["test"]
@@ -493,7 +504,7 @@ def approximate_vector_search(rows, data_dir):
     hits, right = grouped(rows, "query_id"), 0
     for query in kinds["query"]:
         cosines = passages @ query["v"] / np.linalg.norm(query["v"])
-        own = sorted(hits.pop(query["text_id"]), key=lambda hit: (-hit["cosine"], hit["passage_id"]))
+        own = sorted(hits.pop(query["text_id"]), key=lambda h: (-h["cosine"], h["passage_id"]))
         assert [hit["place"] for hit in own] == list(range(1, len(grouped(own, "passage_id")) + 1))
         true = [cosines[place[hit["passage_id"]]] for hit in own]
         assert [hit["cosine"] for hit in own] == approx(true, abs=1e-8) and len(own) <= 10

@@ -1,6 +1,6 @@
 """A copy of the standard tables with far more awkward values than they come with.
 
-All texts, JSON documents and times below are made up for the tests, many of them corrupt on purpose.
+All texts, JSON documents and times below are made up for the tests, many corrupt on purpose.
 """
 
 import json

@@ -1,12 +1,36 @@
-"""Comparing Spark results with expected rows and with SQL run by DuckDB."""
+"""Building inputs, and comparing Spark results with expected rows or with DuckDB's."""
 
+import json
 import math
 import os
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from modelkeel.session import build_session
+
+
+def local_session() -> SparkSession:
+    """The session that all tests share."""
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC"
+        ),
+        # Keep even tiny tables in several partitions, so that groups reach across tasks.
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # Nothing may depend on the session being in UTC.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = build_session("local[4]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
 
 
 def data_folder(scale: str) -> str:
@@ -14,6 +38,30 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def write_standard_table(folder: Path, name: str, rows: list[dict]) -> None:
+    """Write rows in the schema of a standard table; columns that a row lacks are null."""
+    schema = pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+
+
+def topic_vectors(kind: str, count: int, topics: int) -> list[dict]:
+    """``count`` rows of ``eval_vectors`` around one axis per topic, then some unusable ones."""
+    noise = np.random.default_rng(count).normal(0, 0.1, (count, 32))
+    embeddings = (np.eye(32)[np.arange(count) % topics] + noise).tolist()
+    embeddings += [None, [0.0] * 32, [1.0] * 31, [math.nan] * 32]
+    return [
+        {"text_id": f"{kind}-{n}", "kind": kind, "corpus": f"c{n % 2}", "embedding": embedding}
+        | {"label": f"topic-{n % topics}", "split": "test" if n % 4 == 0 else "train"}
+        for n, embedding in enumerate(embeddings)
+    ]
+
+
+def json_lines(folder: str | Path) -> list[dict]:
+    """The lines of the JSON files that Spark wrote under a folder, in path order."""
+    files = sorted(Path(folder).rglob("part-*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
