@@ -18,7 +18,8 @@ from modelkeel.jobs import forecasting, indexing, ingestion, monitors, scoring
 from modelkeel.operators.ingestion.envelopes import MODEL_INPUTS
 from modelkeel.operators.monitoring.drift import METRIC_COLUMNS, DriftSettings
 from modelkeel.operators.monitoring.features import Features
-from modelkeel.operators.retrieval.chunks import Chunking
+from modelkeel.operators.monitoring.performance import Outcome
+from modelkeel.operators.retrieval.chunks import Chunking, Links
 from modelkeel.operators.scoring.endpoint import Endpoint
 from modelkeel.plans.catalog import named_queries
 from modelkeel.session import build_session
@@ -55,8 +56,10 @@ def _parser() -> ArgumentParser:
         _ingest_logs,
         _ingest_spans,
         _assemble_traces,
+        _join_tables,
         _data_drift,
         _data_quality,
+        _model_performance,
         _batch_score,
         _chunk_documents,
         _refresh_index,
@@ -106,6 +109,20 @@ def _assemble_traces(parser: ArgumentParser) -> Command:
     )
 
 
+def _join_tables(parser: ArgumentParser) -> Command:
+    """Join a Parquet table of model inputs to one of outputs or labels."""
+    parser.add_argument("--left", required=True, help="first table")
+    parser.add_argument("--right", required=True, help="second table")
+    parser.add_argument("--key", default="correlationid", help="column to join on")
+    parser.add_argument("--right-key", help="its name in the second table, if that differs")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        sides = (read_table(spark, path) for path in (args.left, args.right))
+        ingestion.join_tables(*sides, args.output, args.key, args.right_key)
+
+    return run
+
+
 def _data_drift(parser: ArgumentParser) -> Command:
     """Measure how far a target table's features have drifted from a baseline's."""
     _add_sides(parser)
@@ -145,6 +162,22 @@ def _data_quality(parser: ArgumentParser) -> Command:
     return run
 
 
+def _model_performance(parser: ArgumentParser) -> Command:
+    """Score a model's predictions against observed outcomes."""
+    _add_table(parser, "table with outcomes and predictions", "parquet")
+    parser.add_argument("--classes", nargs=2, help="columns of the observed and predicted class")
+    parser.add_argument("--numbers", nargs=2, help="columns of the observed and predicted number")
+    parser.add_argument("--deployment", help="column to report by")
+    parser.add_argument("--thresholds", type=json.loads, default={}, help="JSON object, by metric")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        rows = read_table(spark, args.input, args.format, args.schema)
+        outcomes = (Outcome(*pair) if pair else None for pair in (args.classes, args.numbers))
+        monitors.monitor_performance(rows, args.output, args.thresholds, *outcomes, args.deployment)
+
+    return run
+
+
 def _batch_score(parser: ArgumentParser) -> Command:
     """Send every row of a table to a model endpoint; run it again to resume."""
     _add_table(parser, "table with custom_id and the request fields", "jsonl")
@@ -166,9 +199,13 @@ def _chunk_documents(parser: ArgumentParser) -> Command:
     """Cut a folder of documents into titled chunks."""
     _add_documents(parser)
     parser.add_argument("--base-url", default="", help="put before each path to make its link")
-    return lambda spark, args: indexing.chunk_folder(
-        spark, args.input, args.output, args.base_url, args.pattern, _chunking(args)
-    )
+    parser.add_argument("--rewrite", nargs=2, help="pattern and replacement to apply to each link")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        links = Links(args.base_url, args.rewrite)
+        indexing.chunk_folder(spark, args.input, args.output, links, args.pattern, _chunking(args))
+
+    return run
 
 
 def _refresh_index(parser: ArgumentParser) -> Command:

@@ -1,7 +1,7 @@
 """Small building blocks for Column expressions."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
@@ -25,9 +25,19 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def formulas(**expressions: str) -> list[Column]:
     """SQL expressions as columns, each under its keyword."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
+def group_of(keys: Sequence[str]) -> Column:
+    """Any number of keys as one struct, on which null keys join like all others."""
+    return F.struct(*keys or [F.lit(0).alias("_all")])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

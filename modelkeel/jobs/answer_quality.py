@@ -18,7 +18,7 @@ from modelkeel.sources.journal import journaled
 from modelkeel.sources.records import write_records
 from modelkeel.sources.reports import publish_signal
 from modelkeel.sources.tables import store, write_jsonl, write_table
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 GOOD_EXAMPLES = 20
 UNRATED = -1

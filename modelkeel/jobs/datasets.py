@@ -19,7 +19,7 @@ from modelkeel.operators.datasets.sampling import Sampling, sample_files
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.records import read_records, write_records
 from modelkeel.sources.tables import write_jsonl
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 logger = logging.getLogger(__name__)
 

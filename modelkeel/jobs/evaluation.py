@@ -15,7 +15,7 @@ from modelkeel.operators.evaluation.regression import Evaluator, finite_pairs, r
 from modelkeel.operators.monitoring.features import Features, complete_rows
 from modelkeel.operators.scoring.endpoint import predict
 from modelkeel.sources.tables import store, write_jsonl
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 Model = Callable[[pd.DataFrame], pd.DataFrame]
 """Maps a batch of features to a frame with one ``prediction`` per row."""

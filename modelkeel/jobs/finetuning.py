@@ -19,7 +19,7 @@ from modelkeel.operators.datasets.sampling import with_subset
 from modelkeel.sources.journal import journaled
 from modelkeel.sources.records import write_records
 from modelkeel.sources.tables import write_jsonl
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 logger = logging.getLogger(__name__)
 

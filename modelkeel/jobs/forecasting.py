@@ -13,7 +13,7 @@ from modelkeel.operators.core.guards import require_columns
 from modelkeel.operators.forecasting import hierarchy, series
 from modelkeel.operators.forecasting.series import Calendar, SeriesModel
 from modelkeel.sources.tables import Schema, read_table, store, write_partitioned
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 
 @dataclass(frozen=True)

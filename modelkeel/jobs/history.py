@@ -10,7 +10,7 @@ from modelkeel.functions.times import utc_literal
 from modelkeel.operators.core.guards import require_columns
 from modelkeel.sources.tables import replace_partitions
 from modelkeel.sources.upserts import UpsertTable
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 HISTORY_KEYS = ("deployment", "day", "metric_name")
 _COLUMNS = ("inference_id", "deployment", "event_time", "written_at", "label", "prediction")

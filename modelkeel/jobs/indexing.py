@@ -9,6 +9,7 @@ from modelkeel.operators.core.frames import small_table
 from modelkeel.operators.retrieval.chunks import (
     Chunking,
     Embedder,
+    Links,
     crack_documents,
     describe_tables,
     embedding_of,
@@ -17,7 +18,7 @@ from modelkeel.operators.retrieval.chunks import (
 from modelkeel.sources.files import read_files
 from modelkeel.sources.tables import store
 from modelkeel.sources.upserts import UpsertTable
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 INDEX_SCHEMA = "chunk_id string, content_hash string, content string, embedding array<float>"
 
@@ -26,12 +27,12 @@ def chunk_folder(
     spark: SparkSession,
     folder: str,
     output: str,
-    base_url: str = "",
+    links: Links = Links(),
     name_pattern: str = "*",
     chunking: Chunking = Chunking(),
 ) -> DataFrame:
     """Write the chunks of the documents under ``folder`` whose file name matches a glob pattern."""
-    chunks = crack_documents(read_files(spark, folder, name_pattern), base_url, chunking)
+    chunks = crack_documents(read_files(spark, folder, name_pattern), links, chunking)
     # Spark reads only a few dozen small files per task, which would make as many tiny outputs.
     return store(chunks.hint("rebalance"), output)
 

@@ -14,9 +14,9 @@ from modelkeel.operators.core.point_in_time import FeatureSet, point_in_time_joi
 from modelkeel.operators.ingestion import envelopes, spans
 from modelkeel.operators.ingestion.span_trees import build_trees
 from modelkeel.sources.filesystem import Folder
-from modelkeel.sources.logs import read_log_window
+from modelkeel.sources.logs import fetch_payloads, read_log_window
 from modelkeel.sources.tables import Schema, read_table, store
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 # A root that ends inside a window may have children that end a little outside it.
 TRACE_MARGIN_BEFORE = timedelta(minutes=5)
@@ -39,7 +39,7 @@ def ingest_inference_logs(
     Payloads stored apart are looked up under ``payload_root``. Nested fields become JSON text.
     """
     lines = read_log_window(spark, logs, window, envelopes.ENVELOPE_SCHEMA)
-    wanted = envelopes.fetch_payloads(lines.where(F.col("log_type") == log_type), payload_root)
+    wanted = fetch_payloads(lines.where(F.col("log_type") == log_type), payload_root)
     return store(stringify_nested(envelopes.flatten_payloads(wanted, fields)), output)
 
 

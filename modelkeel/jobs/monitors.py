@@ -24,7 +24,7 @@ from modelkeel.operators.monitoring.performance import Outcome, performance_metr
 from modelkeel.operators.monitoring.thresholds import RANKING_AGREEMENT, with_breaches
 from modelkeel.sources.reports import publish_signal, write_alerts
 from modelkeel.sources.tables import store, write_jsonl, write_table
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,8 @@ def monitor_prediction_drift(
     distances = drift.drift_by_group(baseline, target, [deployment], predictions)
     distances = require_rows(pin(distances.dropna(subset="metric_value")), "one of the two sides")
     metrics = with_breaches(distances.withColumn("threshold_value", F.lit(threshold)))
-    counts = drift.counts_by_kind(baseline, target, predictions)
+    lazy_counts = drift.counts_by_kind(baseline, target, predictions)
+    counts = {kind: pin(table) for kind, table in lazy_counts.items()}
     published, _ = run_together(
         baseline.sparkSession,
         partial(_publish, metrics, output, signal, deployment, "feature_name"),

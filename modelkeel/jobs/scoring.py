@@ -19,7 +19,7 @@ from modelkeel.operators.scoring.results import FAILED, is_successful
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.journal import journaled
 from modelkeel.sources.tables import write_jsonl
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from modelkeel.operators.usage.token_estimator import estimated_tokens, fit_byte
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.reports import write_signal_report
 from modelkeel.sources.tables import store, write_jsonl
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 logger = logging.getLogger(__name__)
 

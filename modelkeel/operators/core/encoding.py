@@ -48,7 +48,8 @@ class TreeEncoding:
         known = F.from_json(F.lit(json.dumps(self.categories[feature])), "array<string>")
         code = F.array_position(known, F.col(feature).cast("string"))
         nominal = {"ml_attr": {"type": "nominal", "num_vals": self.null_code(feature) + 1}}
-        return or_else(code, self.null_code(feature)).cast("double").alias(alias, metadata=nominal)
+        metadata = nominal if self.categories[feature] else None
+        return or_else(code, self.null_code(feature)).cast("double").alias(alias, metadata=metadata)
 
 
 def fit_tree_encoding(df: DataFrame, features: Sequence[str], max_codes: int) -> TreeEncoding:
@@ -59,7 +60,9 @@ def fit_tree_encoding(df: DataFrame, features: Sequence[str], max_codes: int) ->
     if categories:
         values = stack(df, [], {name: F.col(name).cast("string") for name in categories})
         counts = values.dropna().groupBy("feature_name", "value").count()
-        leading = top_per_group(counts, ["feature_name"], [F.desc("count"), "value"], max_codes - 2)
+        # Spark ML refuses more codes than rows, and two are taken by rare and missing values.
+        own_codes = min(max_codes, df.limit(max_codes).count()) - 2
+        leading = top_per_group(counts, ["feature_name"], [F.desc("count"), "value"], own_codes)
         for row in sorted(leading.collect(), key=lambda row: row.place):
             categories[row.feature_name].append(row.value)
     return TreeEncoding(tuple(features), categories)

@@ -45,6 +45,31 @@ def with_evaluated(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*others, F.inline(F.array(F.struct(*named(columns)))))
 
 
+def with_tie_breaker(df: DataFrame) -> DataFrame:
+    """Add ``_tie``, which tells even exact copies apart, so that a range can end among them.
+
+    Rows are sorted within their partition first, so a retried task numbers them the same way.
+    """
+    hashable = [
+        F.to_json(name) if "map<" in kind or "variant" in kind else name for name, kind in df.dtypes
+    ]
+    in_order = df.sortWithinPartitions(F.xxhash64(*hashable))
+    return in_order.withColumn("_tie", F.monotonically_increasing_id())
+
+
+def task_count(df: DataFrame) -> int:
+    """One task per input split and at least one per core, for work that costs more than its bytes.
+
+    Left to itself, adaptive execution would merge a small table's partitions into one.
+    """
+    return max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+
+
+def cluster_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equally large partitions in which a key's rows lie together, as far as its size allows."""
+    return with_tie_breaker(df).repartitionByRange(task_count(df), *keys, "_tie").drop("_tie")
+
+
 def stringify_nested(df: DataFrame) -> DataFrame:
     """Turn struct, array, map and variant columns into JSON text."""
     nested = (T.StructType, T.ArrayType, T.MapType, T.VariantType)

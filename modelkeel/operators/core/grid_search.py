@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas
 from modelkeel.operators.core.frames import union_all
-from modelkeel.operators.core.neighbors import PLACES, best_matches, closeness_scores
-from modelkeel.operators.core.ordering import top_per_group
-from modelkeel.sources.workspace import pin, pin_with_size
+from modelkeel.operators.core.neighbors import (
+    PLACES,
+    best_matches,
+    closeness_scores,
+    without_surplus_copies,
+)
+from modelkeel.workspace import pin, pin_with_size
 
 CELL_POINTS = 512
 _ROUNDING = 10.0**-PLACES
@@ -29,8 +33,7 @@ def nearest_points(
     with about ``cell_points`` to a cell, and a probe searches the cells within a radius. It is
     settled when its last neighbour lies inside that radius; otherwise it searches again, wider.
     """
-    # Of candidates on the very same point, only the first k can ever be anyone's neighbour.
-    candidates = pin(top_per_group(candidates, [*keys, "vector"], ["candidate_id"], k))
+    candidates = without_surplus_copies(candidates, keys, k)
     grids = _grids(candidates, keys, dimensions, cell_points)
     cells = [f"cell_{axis}" for axis in range(dimensions)]
     placed = candidates.join(grids, list(keys)).withColumns(

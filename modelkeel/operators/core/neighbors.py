@@ -1,7 +1,7 @@
 """Exact best matches between two tables of vectors, without a row per pair.
 
-Both operators take *probes* ``(keys..., probe_id, vector)`` and *candidates*
-``(keys..., candidate_id, vector)``, and compare a probe only with candidates of equal keys.
+The inputs are *probes* ``(keys..., probe_id, vector)`` and *candidates*
+``(keys..., candidate_id, vector)``. A probe is compared only with candidates of equal keys.
 Scores are rounded to 9 places, and ties go to the smaller candidate id.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from modelkeel.functions.vectors import to_matrix, unit_rows
 from modelkeel.operators.core.ordering import top_per_group
-from modelkeel.sources.workspace import pin_with_size
+from modelkeel.workspace import pin, pin_with_size
 
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """Maps matrices of m probes and n candidates to m x n scores, higher being better."""
@@ -38,6 +38,18 @@ def closeness_scores(probes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return -np.sqrt(sum(np.subtract.outer(ours, theirs) ** 2 for ours, theirs in axes))
 
 
+def without_surplus_copies(candidates: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """The candidates, pinned, without those that cannot be among any probe's ``k`` best.
+
+    Equal vectors score alike, so only the ``k`` with the smallest ids can ever win. A mass of
+    copies then costs no more than ``k`` rows.
+    """
+    # Leading with a hash lets the sort tell most rows apart without comparing their vectors.
+    hashed = candidates.withColumn("_hash", F.xxhash64("vector"))
+    kept = top_per_group(hashed, ["_hash", *keys, "vector"], ["candidate_id"], k)
+    return pin(kept.select(candidates.columns))
+
+
 def best_matches(
     probes: DataFrame,
     candidates: DataFrame,

@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import ColumnOrName, or_else
-from modelkeel.sources.workspace import pin, pin_with_size
+from modelkeel.functions.columns import ColumnOrName, group_of, or_else
+from modelkeel.workspace import pin, pin_with_size
 
 
 def top_per_group(
@@ -98,11 +98,6 @@ def split_large_groups(
     return small_rows, large_rows
 
 
-def group_of(keys: Sequence[str]) -> Column:
-    """The keys as one value, which joins on null keys as well."""
-    return F.struct(*keys) if keys else F.lit(0)
-
-
 def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     return df.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.operators.core.frames import union_all
+from modelkeel.operators.core.frames import union_all, with_tie_breaker
 from modelkeel.operators.core.guards import require_columns, require_plain_names
 from modelkeel.operators.core.ordering import running_maxima
 
@@ -43,9 +43,8 @@ def point_in_time_join(
         require_columns(features.rows, [*keys, *fields], f"feature set {name}")
         known = features.rows.dropna(subset=[*keys, time])
         timeline.append(known.select(*keys, time, F.struct(*fields).alias(f"_set_{name}")))
-    # The source partition lets a block end amid a flood of rows with one key and time.
-    order = [time, F.col("_observation").isNotNull(), "_source"]
-    rows = union_all(timeline).withColumn("_source", F.spark_partition_id())
+    order = [time, F.col("_observation").isNotNull(), "_tie"]
+    rows = with_tie_breaker(union_all(timeline))
     carried = running_maxima(rows, keys, order, [f"_set_{name}" for name in feature_sets])
     values = [
         _current(F.col(f"_set_{name}_through"), time, one.max_age)[column].alias(f"{name}_{column}")

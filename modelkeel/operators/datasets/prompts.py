@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import collect_in_order, formulas
+from modelkeel.functions.columns import collect_in_order, formulas, group_of
 from modelkeel.functions.numbers import random_key
 from modelkeel.functions.text import letter
 from modelkeel.operators.core.ordering import with_position
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 
 def message(role: str, content: Column) -> Column:
@@ -30,7 +30,7 @@ def with_shots(
     if shots == 0:
         none = F.array().cast(pool.select(F.array(shot)).schema[0].dataType)
         return rows.withColumn("shots", none)
-    scope = [F.struct(*by, F.lit(0).alias("_all")).alias("pool"), F.sha2("text", 256).alias("hash")]
+    scope = [group_of(by).alias("pool"), F.sha2("text", 256).alias("hash")]
     examples = with_position(pool.select(*scope, shot), ["pool"], ["hash", "shot.id"])
     own = examples.groupBy("pool", "hash").agg(*formulas(start="min(position)", copies="count(*)"))
     choices = pin(

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import all_of, formulas
 from modelkeel.functions.numbers import is_finite
-from modelkeel.operators.core.neighbors import best_matches
+from modelkeel.operators.core.neighbors import best_matches, without_surplus_copies
 from modelkeel.operators.core.ordering import running_maxima, running_sums
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 _CORNERS = ("top_x", "top_y", "bottom_x", "bottom_y")
 
@@ -60,9 +60,10 @@ def _count(boxes: DataFrame, name: str) -> DataFrame:
 
 def _winners(truth: DataFrame, predicted: DataFrame, min_iou: float) -> DataFrame:
     keys, vector = ["image_path", "label"], F.array(*_CORNERS).alias("vector")
+    candidates = truth.select(*keys, F.col("box_id").alias("candidate_id"), vector)
     picks = best_matches(
         predicted.select(*keys, F.expr("struct(-score AS doubt, box_id) AS probe_id"), vector),
-        truth.select(*keys, F.col("box_id").alias("candidate_id"), vector),
+        without_surplus_copies(candidates, keys, k=1),
         keys,
         _intersection_over_union,
         k=1,

@@ -14,7 +14,7 @@ from modelkeel.operators.core.guards import require_rows
 from modelkeel.operators.core.kmeans import fit_centres, nearest_centres
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.operators.evaluation.classification import score_counts
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 
 def ranking_scores(hits: DataFrame, judgments: DataFrame, by: Sequence[str], k: int) -> DataFrame:

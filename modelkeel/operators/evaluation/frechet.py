@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import collect_in_order, row_function
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 
 def frechet_distances(vectors: DataFrame, group: str, real: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import ColumnOrName, formulas
+from modelkeel.functions.columns import ColumnOrName, formulas, group_of
 from modelkeel.functions.numbers import bin_edge, equal_width_bin, finite
 from modelkeel.operators.core.frames import stack
 from modelkeel.operators.core.guards import require_plain_names
@@ -43,7 +43,7 @@ def regression_scores(
     custom = custom or {}
     names = [*ERROR_METRICS, *custom]
     require_plain_names([*by, *names])
-    rows = pairs.withColumn("cohort", F.struct(*by, F.lit(0).alias("_all")))
+    rows = pairs.withColumn("cohort", group_of(by))
     aggregates = [one.alias(name) for name, one in custom.items() if isinstance(one, Column)]
     scores = rows.groupBy("cohort").agg(*formulas(**ERROR_METRICS), *aggregates)
     for name, evaluator in custom.items():

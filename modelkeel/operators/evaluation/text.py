@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions import overlap
-from modelkeel.functions.columns import collect_in_order, formulas, model_function, or_else
+from modelkeel.functions.columns import collect_in_order, formulas, model_function
 from modelkeel.functions.text import words
 from modelkeel.operators.core.frames import with_evaluated
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.operators.evaluation.classification import with_precision_recall
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 ChatModel = Callable[[DataFrame], DataFrame]
 """Maps turns ``(conv_id, turn, role, text)`` to at most one ``(conv_id, reply)`` per conversation.
@@ -116,7 +116,17 @@ def entity_scores(rows: DataFrame, by: Sequence[str], truth: str) -> DataFrame:
 
 
 def chat_scores(turns: DataFrame, model: ChatModel) -> DataFrame:
-    """Hold out each conversation's last assistant turn, and score the model's reply against it."""
+    """Exact match and word-overlap F1 of each of the `held_out_replies`."""
+    match = overlap.word_match("prediction", "answers", ignore_articles=False)
+    scored = held_out_replies(turns, model).withColumn("match", match)
+    return scored.select("conv_id", "truth_turn", "history_turns", "match.*")
+
+
+def held_out_replies(turns: DataFrame, model: ChatModel) -> DataFrame:
+    """Hold out each conversation's last assistant turn as ``answers``, for the model to predict.
+
+    The result has one row per conversation, and suits the other metrics of this module too.
+    """
     spoken = pin(
         turns.where("turn IS NOT NULL AND text IS NOT NULL AND role IN ('user', 'assistant')")
         .groupBy("conv_id", "turn", "role")
@@ -128,12 +138,13 @@ def chat_scores(turns: DataFrame, model: ChatModel) -> DataFrame:
         .agg(*formulas(truth_turn="max(turn)", truth="max_by(text, turn)"))
     )
     history = spoken.join(truths, "conv_id").where("turn < truth_turn").select(spoken.columns)
-    match = overlap.word_match(or_else("reply", ""), F.array("truth"), ignore_articles=False)
+    cases = formulas(
+        history_turns="zeroifnull(count)", prediction="coalesce(reply, '')", answers="array(truth)"
+    )
     return (
         truths.join(history.groupBy("conv_id").count(), "conv_id", "left")
         .join(pin(model(history)), "conv_id", "left")
-        .withColumn("match", match)
-        .select("conv_id", "truth_turn", F.zeroifnull("count").alias("history_turns"), "match.*")
+        .select("conv_id", "truth_turn", *cases)
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import ColumnOrName, formulas, row_function
+from modelkeel.functions.columns import ColumnOrName, formulas, quoted, row_function
 from modelkeel.functions.numbers import finite
 
 TOO_SHORT = "too few periods"
@@ -153,7 +153,7 @@ def forecast_errors(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
         "normalized_rmse": f"try_divide({rmse}, max(actual) - min(actual))",
     }
     level = f"""CASE WHEN grouping(horizon) = 0 THEN 'horizon'
-        WHEN grouping(`{keys[0]}`) = 0 THEN 'series' ELSE 'overall' END"""
+        WHEN grouping({quoted(keys[0])}) = 0 THEN 'series' ELSE 'overall' END"""
     groups = pairs.groupingSets([[], list(keys), ["horizon"]], *keys, "horizon")
     return groups.agg(*formulas(level=level, **metrics)).select("level", *keys, "horizon", *metrics)
 

@@ -13,7 +13,6 @@ from modelkeel.functions.json_values import is_json_object, json_array, json_fie
 from modelkeel.functions.text import utf8_text
 from modelkeel.operators.core.frames import with_evaluated
 from modelkeel.operators.core.guards import require_columns, require_plain_names
-from modelkeel.sources.files import file_content
 
 ENVELOPE_SCHEMA = """
     id string, log_type string, source string, event_time timestamp_ntz, written_at timestamp_ntz,
@@ -23,16 +22,8 @@ MODEL_INPUTS = "model_inputs"
 MODEL_OUTPUTS = "model_outputs"
 
 
-def fetch_payloads(envelopes: DataFrame, root: str | None) -> DataFrame:
-    """Fill a null ``data`` from the file that ``dataref`` names under ``root``, if one is given."""
-    if root is None:
-        return envelopes
-    content = file_content(envelopes.sparkSession, root, F.expr("if(data IS NULL, dataref, NULL)"))
-    return envelopes.withColumn("data", F.coalesce("data", utf8_text(content)))
-
-
 def join_payloads(envelopes: DataFrame, files: DataFrame) -> DataFrame:
-    """`fetch_payloads` for files that are kept as a table of ``(path, content)``.
+    """Fill a null ``data`` from the row of ``(path, content)`` that ``dataref`` names.
 
     Envelopes without a payload are dropped. Those with their data inline do not enter the join.
     """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import row_function
 from modelkeel.operators.core.ordering import split_large_groups, with_position
-from modelkeel.sources.workspace import pin_with_size
+from modelkeel.workspace import pin_with_size
 
 TASK_SPANS = 10_000
 _SHAPE = ("depth", "span_order", "root_span")

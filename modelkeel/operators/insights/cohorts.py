@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import all_of, formulas, is_true, named, or_else
+from modelkeel.functions.columns import all_of, formulas, is_true, named, or_else, quoted
 from modelkeel.functions.numbers import equal_width_bin, finite
 from modelkeel.operators.core.frames import small_table, stack, union_all
 from modelkeel.operators.core.ordering import top_per_group
@@ -167,4 +167,4 @@ def _target(metric: str, text: str, metrics: Mapping[str, Column]) -> Column:
     match = _TARGET.fullmatch(text)
     if metric not in metrics or not match:
         raise InvalidInputError(f"{metric} {text!r} is not a measured metric with a comparison.")
-    return F.expr(f"`{metric}` {match[1]} double('{match[2]}')")
+    return F.expr(f"{quoted(metric)} {match[1]} double('{match[2]}')")

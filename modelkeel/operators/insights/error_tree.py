@@ -7,10 +7,11 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelkeel.functions.columns import quoted
 from modelkeel.operators.core.encoding import RARE_CODE, TreeEncoding, fit_tree_encoding
 from modelkeel.operators.core.frames import small_table
 from modelkeel.operators.core.guards import require_rows
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 _BINS = 512
 _HIGHLIGHTED = 3
@@ -82,7 +83,7 @@ def _membership(feature: str, codes: set[int], encoding: TreeEncoding) -> str:
 
 
 def _name(column: str) -> str:
-    return column if re.fullmatch(r"\w+", column, re.ASCII) else f"`{column}`"
+    return column if re.fullmatch(r"\w+", column, re.ASCII) else quoted(column)
 
 
 def _double(printed: str) -> str:

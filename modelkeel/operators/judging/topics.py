@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import formulas, or_else, row_function
+from modelkeel.functions.columns import or_else, row_function
 from modelkeel.functions.text import normalized, words
 from modelkeel.operators.core.ordering import top_per_group
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 NO_TOPIC = "disparate"
 VOCABULARY_SIZE = 128
@@ -30,35 +30,32 @@ def with_topics(rows: DataFrame, by: Sequence[str], question: str = "question")
     """
     keys = list(by)
     worded = pin(rows.withColumn("_words", F.array_distinct(words(normalized(question)))))
-    # Each theme's words vote with their loyalty to it; a question without any of them abstains.
-    favourite = """array_max(transform(_themes, (theme, number) -> struct(
-        aggregate(theme, 0D, (votes, w) -> votes + if(array_contains(_words, w.word), w.loyalty, 0))
-            AS votes,
-        number, array_intersect(theme.word, _words) AS used)))"""
+    # A question's words vote for their themes by loyalty; one without a known word has no theme.
+    voters = "array_compact(transform(_words, word -> try_element_at(_themes, word)))"
+    votes = "aggregate(_voters, 0D, (votes, w) -> votes + if(w.theme = v.theme, w.loyalty, 0))"
+    winner = f"coalesce(array_max(transform(_voters, v -> struct({votes}, v.theme))).theme, -1)"
     assigned = pin(
         worded.join(_themes(worded, keys), keys, "left")
-        .withColumn("_choice", F.expr(favourite))
-        .select(
-            *rows.columns,
-            *formulas(_theme="if(_choice.votes > 0, _choice.number, -1)", _used="_choice.used"),
-        )
+        .withColumn("_voters", F.expr(voters))
+        .withColumn("_theme", F.expr(winner))
+        .select(*rows.columns, "_theme", "_voters")
     )
     named = assigned.join(_topic_names(assigned, keys), [*keys, "_theme"], "left")
     return named.select(*rows.columns, or_else("topic", NO_TOPIC).alias("topic"))
 
 
 def _themes(worded: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group, ``_themes``: lists of words, each with its loyalty to that theme."""
+    """Per group, ``_themes``: a map from each leading word to its theme and loyalty to it."""
     frequencies = worded.select(*keys, F.explode("_words").alias("word")).groupBy(*keys, "word")
     vocabularies = (
         top_per_group(frequencies.count(), keys, [F.desc("count"), "word"], VOCABULARY_SIZE)
         .groupBy(*keys)
         .agg(F.collect_list("word").alias("vocabulary"))
     )
-    cut = row_function(_cut_into_themes, "array<array<struct<word: string, loyalty: double>>>")
+    cut = row_function(_cut_into_themes, "array<struct<word: string, theme: int, loyalty: double>>")
     return (
         worded.join(vocabularies, keys)
-        .select(*keys, F.array_intersect("vocabulary", "_words").alias("known"))
+        .selectExpr(*keys, "filter(_words, word -> array_contains(vocabulary, word)) AS known")
         .withColumn("a", F.explode("known"))
         .withColumn("b", F.explode("known"))
         .where("a <= b")
@@ -66,16 +63,16 @@ def _themes(worded: DataFrame, keys: list[str]) -> DataFrame:
         .count()
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("a", "b", "count")).alias("links"))
-        .select(*keys, cut("links").alias("_themes"))
+        .withColumn("members", cut("links"))
+        .select(*keys, F.map_from_arrays("members.word", "members").alias("_themes"))
     )
 
 
 def _topic_names(assigned: DataFrame, keys: list[str]) -> DataFrame:
     """``(keys..., _theme, topic)`` for the themes that end up in a topic."""
     # A null word stands for the question itself, so one pass counts both sizes and words.
-    usage = assigned.selectExpr(
-        *keys, "_theme", "explode(array_append(coalesce(_used, array()), NULL)) AS word"
-    )
+    used = "coalesce(filter(_voters, v -> v.theme = _theme).word, array())"
+    usage = assigned.selectExpr(*keys, "_theme", f"explode(array_append({used}, NULL)) AS word")
     name = row_function(_name_topics, "array<struct<_theme: int, topic: string>>")
     return (
         usage.groupBy(usage.columns)
@@ -86,7 +83,7 @@ def _topic_names(assigned: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _cut_into_themes(links: list[dict]) -> list[list[tuple[str, float]]]:
+def _cut_into_themes(links: list[dict]) -> list[tuple[str, int, float]]:
     """Join sets of words for as long as two of them meet more often than chance would have it."""
     vocabulary = sorted({link["a"] for link in links})
     place = {word: index for index, word in enumerate(vocabulary)}
@@ -102,11 +99,9 @@ def _cut_into_themes(links: list[dict]) -> list[list[tuple[str, float]]]:
         kept, joined = np.unravel_index(gains.argmax(), gains.shape)
         themes[kept] += themes[joined]
         themes = np.delete(themes, joined, axis=0)
+    # The smoothed share of a word's meetings within its theme, squared to mute filler words.
     loyalty = ((themes @ meetings + 1) / (degrees + 2)) ** 2
-    return [
-        [(vocabulary[word], loyalty[number, word]) for word in np.flatnonzero(members)]
-        for number, members in enumerate(themes)
-    ]
+    return [(vocabulary[word], theme, loyalty[theme, word]) for theme, word in np.argwhere(themes)]
 
 
 def _name_topics(usage: list[dict]) -> list[tuple[int, str]]:

@@ -24,6 +24,7 @@ from modelkeel.operators.monitoring.histograms import (
     sum_counts,
 )
 from modelkeel.operators.monitoring.shared_baseline import js_by_group, wasserstein_by_group
+from modelkeel.workspace import pin
 
 # The metrics that each kind of feature accepts, and the column of `distances` that holds each.
 METRIC_COLUMNS = {
@@ -109,8 +110,8 @@ def drift_by_group(
         parts.append(_metric_rows(distances, by, thresholds.WASSERSTEIN, "wasserstein"))
     if features.categorical:
         distances = js_by_group(
-            _value_counts(baseline, [], features.categorical, "string"),
-            _value_counts(target, by, features.categorical, "string"),
+            pin(_value_counts(baseline, [], features.categorical, "string")),
+            pin(_value_counts(target, by, features.categorical, "string")),
             by,
         )
         parts.append(_metric_rows(distances, by, thresholds.JENSEN_SHANNON, "js_distance"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import all_of
-from modelkeel.functions.numbers import is_finite
+from modelkeel.functions.columns import quoted
 from modelkeel.operators.core.frames import small_table, stack
 from modelkeel.operators.core.guards import require_columns, require_plain_names
 
@@ -113,14 +112,13 @@ def comparable_features(
 def complete_rows(df: DataFrame, features: Features) -> DataFrame:
     """The rows without a null, NaN or infinity in any feature."""
     floating = {field.name for field in df.schema if isinstance(field.dataType, _FLOATING)}
-    return df.where(
-        all_of(
-            is_finite(F.col(name).try_cast("double"))
-            if name in features.numerical or name in floating
-            else F.col(name).isNotNull()
-            for name in features.names
-        )
-    )
+    conditions = [
+        f"abs(try_cast({quoted(name)} AS double)) < double('inf')"
+        if name in features.numerical or name in floating
+        else f"{quoted(name)} IS NOT NULL"
+        for name in features.names
+    ]
+    return df.where(" AND ".join(conditions) or "true")
 
 
 def _family(data_type: T.DataType) -> str:

@@ -4,18 +4,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from modelkeel.errors import InvalidInputError
 from modelkeel.functions.numbers import is_finite
 from modelkeel.operators.core.encoding import fit_tree_encoding
-from modelkeel.operators.core.frames import small_table
+from modelkeel.operators.core.frames import small_table, task_count
 from modelkeel.operators.core.guards import require_columns, require_rows
-from modelkeel.sources.tables import task_count
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 _BINS = 32
 
@@ -37,14 +39,21 @@ def feature_importance(
 ) -> DataFrame:
     """Each feature's share of the impurity that a random forest removes: ``importance``.
 
-    ``target`` is a number or a condition; for a condition, variance ranks splits as Gini impurity
-    does. Rows without a target are left out, rows with missing features are not.
+    ``target`` is a number, a condition or a class name. Rows without a target are left out, rows
+    with missing features are not.
     """
     require_columns(df, features)
-    rows = df.where(is_finite(target))
-    encoded = fit_tree_encoding(rows, features, _BINS).encode(rows, target)
+    rows = df.select(*features, target.alias("_target")).dropna(subset="_target")
+    if isinstance(rows.schema["_target"].dataType, StringType):
+        rows = StringIndexer(inputCol="_target", outputCol="_class").fit(rows).transform(rows)
+        label, forest_type = F.col("_class"), RandomForestClassifier
+    else:
+        # On a condition, variance ranks splits as Gini impurity does.
+        rows = rows.where(is_finite("_target"))
+        label, forest_type = F.col("_target").cast("double"), RandomForestRegressor
+    encoded = fit_tree_encoding(rows, features, _BINS).encode(rows, label)
     examples = require_rows(pin(encoded.repartition(task_count(rows))), "the table to learn from")
-    learner = RandomForestRegressor(
+    learner = forest_type(
         numTrees=forest.trees, maxDepth=forest.depth, maxBins=_BINS, seed=forest.seed
     )
     weights = np.maximum(learner.fit(examples).featureImportances.toArray(), 0)

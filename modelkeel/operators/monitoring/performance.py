@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import lookup
+from modelkeel.functions.columns import group_of, lookup
 from modelkeel.operators.core.frames import stack, union_all
 from modelkeel.operators.core.guards import require_columns
 from modelkeel.operators.evaluation.classification import (
@@ -43,7 +43,7 @@ def performance_metrics(
     if not (classes or numbers):
         raise InvalidInputError("Name a class outcome, a numeric outcome or both.")
     require_columns(df, [*by, *(classes or ()), *(numbers or ())])
-    rows = df.withColumn("_scope", F.struct(*by, F.lit(0).alias("_all")))
+    rows = df.withColumn("_scope", group_of(by))
     scope, keep, names, parts = ["_scope"], ["_scope", "row_count"], [], []
     if classes:
         scores = overall_scores(class_scores(confusion_counts(rows, *classes, scope), scope), scope)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelkeel.functions.columns import formulas
+from modelkeel.functions.columns import formulas, quoted
 from modelkeel.functions.numbers import finite
 from modelkeel.operators.core.frames import stack, union_all
 from modelkeel.operators.core.ordering import top_per_group
@@ -43,20 +43,8 @@ class Profile:
 def profile(baseline: DataFrame, features: Sequence[str]) -> Profile:
     """Each feature's type and null count, with its finite range or its distinct strings."""
     types = {name: baseline.schema[name].dataType for name in features}
-
-    def summary(name: str) -> Column:
-        is_number = isinstance(types[name], T.NumericType)
-        number = finite(name) if is_number else F.lit(None).cast("double")
-        return F.struct(
-            F.lit(name).alias("feature_name"),
-            F.lit(types[name].simpleString()).alias("data_type"),
-            F.lit(NUMERICAL if is_number else CATEGORICAL).alias("kind"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-        )
-
-    ranges = baseline.agg(F.array(*map(summary, features)).alias("all")).select(F.inline("all"))
+    totals = baseline.agg(*formulas(**{name: _summary(name, types[name]) for name in features}))
+    ranges = stack(totals, [], {name: name for name in features}).select("feature_name", "value.*")
     no_text = F.lit(None).cast("string")
     texts = {name: name if _is_text(baseline, name) else no_text for name in features}
     return Profile(types, ranges, stack(baseline, [], texts).dropna().distinct())
@@ -119,21 +107,34 @@ def _is_text(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.StringType)
 
 
+def _summary(name: str, data_type: T.DataType) -> str:
+    is_number = isinstance(data_type, T.NumericType)
+    number = f"double({quoted(name) if is_number else 'NULL'})"
+    finite_number = f"if(abs({number}) < double('inf'), {number}, NULL)"
+    return f"""struct(
+        '{data_type.simpleString()}' AS data_type,
+        '{NUMERICAL if is_number else CATEGORICAL}' AS kind,
+        min({finite_number}) AS min_value,
+        max({finite_number}) AS max_value,
+        count_if({quoted(name)} IS NULL) AS null_count)"""
+
+
 def _cell(df: DataFrame, name: str, expected: T.DataType) -> Column:
     """A value as the checks see it, after conversion to the baseline's type."""
-    given = F.col(name)
-    converted = given.try_cast(expected)
-    if isinstance(expected, T.IntegralType) and df.schema[name].dataType != expected:
-        # The cast alone would trim spaces and drop fractions.
-        is_whole = given.rlike(r"^[+-]?[0-9]+\z") if _is_text(df, name) else finite(given) % 1 == 0
-        converted = F.when(is_whole, converted)
-    number = converted if isinstance(expected, T.NumericType) else F.lit(None)
-    return F.struct(
-        given.isNull().alias("is_null"),
-        (given.isNotNull() & converted.isNull()).alias("is_mistyped"),
-        number.cast("double").alias("number"),
-        *([given.alias("value")] if _is_text(df, name) else []),
-    )
+    given = converted = quoted(name)
+    if df.schema[name].dataType != expected:
+        converted = f"try_cast({given} AS {expected.simpleString()})"
+        if isinstance(expected, T.IntegralType):
+            # The cast alone would trim spaces and drop fractions.
+            is_whole = r"RLIKE r'^[+-]?[0-9]+\z'" if _is_text(df, name) else "::double % 1 = 0"
+            converted = f"if({given} {is_whole}, {converted}, NULL)"
+    fields = [
+        f"{given} IS NULL AS is_null",
+        f"{given} IS NOT NULL AND {converted} IS NULL AS is_mistyped",
+        f"double({converted if isinstance(expected, T.NumericType) else 'NULL'}) AS number",
+        *([f"{given} AS value"] if _is_text(df, name) else []),
+    ]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def _number_faults(cells: DataFrame, bounds: DataFrame) -> DataFrame:

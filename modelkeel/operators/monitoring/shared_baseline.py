@@ -14,7 +14,7 @@ from modelkeel.functions.columns import formulas
 from modelkeel.operators.core.frames import union_all
 from modelkeel.operators.core.ordering import running_sums
 from modelkeel.operators.monitoring.distances import JENSEN_SHANNON_TERM, SMALLEST_DEVIATION
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 
 def js_by_group(baseline: DataFrame, target: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -32,6 +32,19 @@ class Chunking:
         return F.exists(F.lit(list(self.extensions)), lambda suffix: F.endswith(path, suffix))
 
 
+@dataclass(frozen=True)
+class Links:
+    """A link is ``base_url`` plus the path, after a ``(pattern, replacement)`` rewrite."""
+
+    base_url: str = ""
+    rewrite: tuple[str, str] | None = None
+
+    def url(self, path: str) -> Column:
+        """The link to the file named in a column."""
+        joined = F.concat(F.lit(self.base_url), path)
+        return F.regexp_replace(joined, *self.rewrite) if self.rewrite else joined
+
+
 def split_into_chunks(
     df: DataFrame, keep: Sequence[str], text: Column, chunking: Chunking
 ) -> DataFrame:
@@ -45,14 +58,14 @@ def split_into_chunks(
 
 
 def crack_documents(
-    files: DataFrame, base_url: str = "", chunking: Chunking = Chunking()
+    files: DataFrame, links: Links = Links(), chunking: Chunking = Chunking()
 ) -> DataFrame:
     """Chunks of the readable text of ``(path, content)`` files, each under its document's title."""
     texts = files.where(chunking.accepts("path")).withColumn("text", utf8_text("content"))
     documents = texts.withColumns(
         {
             "source": F.col("path"),
-            "url": F.concat(F.lit(base_url), "path"),
+            "url": links.url("path"),
             "title": document_title("path", "text"),
         }
     )

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import collect_in_order, formulas
+from modelkeel.functions.columns import collect_in_order, formulas, group_of
 from modelkeel.functions.numbers import is_finite, random_key
 from modelkeel.operators.core.kmeans import (
     nearest_centres,
@@ -19,9 +19,9 @@ from modelkeel.operators.core.kmeans import (
     refine_centres,
     seed_centres,
 )
-from modelkeel.operators.core.neighbors import best_matches, cosine_scores
+from modelkeel.operators.core.neighbors import best_matches, cosine_scores, without_surplus_copies
 from modelkeel.operators.core.ordering import top_per_group
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 MAX_CELLS = 4096
 CALIBRATION_QUERIES = 256
@@ -31,17 +31,10 @@ def exact_search(
     queries: DataFrame, passages: DataFrame, k: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each query's true ``k`` nearest passages among those with the same ``by`` columns."""
-    scope = F.struct(*by, F.lit(0).alias("_all")).alias("scope")
-    matches = best_matches(
-        queries.select(scope, F.col("id").alias("probe_id"), "vector"),
-        passages.select(scope, F.col("id").alias("candidate_id"), "vector"),
-        ["scope"],
-        cosine_scores,
-        k,
-    )
-    return matches.selectExpr(
-        "probe_id AS query_id", "place", "candidate_id AS passage_id", "score AS cosine"
-    )
+    scope = group_of(by).alias("scope")
+    candidates = passages.select(scope, F.col("id").alias("candidate_id"), "vector")
+    probes = queries.select(scope, F.col("id").alias("probe_id"), "vector")
+    return _hits(probes, without_surplus_copies(candidates, ["scope"], k), k)
 
 
 def approximate_search(
@@ -52,17 +45,18 @@ def approximate_search(
     How many cells that takes depends on the data. It is measured on a fixed number of queries,
     searched exactly, as the number that would have found ``recall`` of their true neighbours.
     """
-    queries, passages = queries.select("id", "vector"), pin(passages.select("id", "vector"))
-    cells = min(math.isqrt(passages.count()) // 4, MAX_CELLS)
+    probes = queries.selectExpr("0 AS scope", "id AS probe_id", "vector")
+    candidates = passages.selectExpr("0 AS scope", "id AS candidate_id", "vector")
+    candidates = without_surplus_copies(candidates, [], k)
+    cells = min(math.isqrt(candidates.count()) // 4, MAX_CELLS)
     if cells < 2:
-        return exact_search(queries, passages, k)
-    centres, _ = refine_centres(passages, seed_centres(passages, cells, seed), 2, by_angle=True)
-    centres = occupied_centres(passages, centres, by_angle=True)
-    filed = pin(passages.withColumn("cell", nearest_centres("vector", centres, by_angle=True)[0]))
-    trial = pin(queries.orderBy(random_key(seed, "id"), "id").limit(CALIBRATION_QUERIES))
+        return _hits(probes, candidates, k)
+    centres = _cell_centres(candidates.withColumnRenamed("candidate_id", "id"), cells, seed)
+    filed = pin(candidates.withColumn("cell", nearest_centres("vector", centres, by_angle=True)[0]))
+    trial = pin(probes.orderBy(random_key(seed, "probe_id")).limit(CALIBRATION_QUERIES))
     reach = _cells_needed(trial, filed, centres, k, recall)
     visits = F.explode(nearest_centres("vector", centres, reach, by_angle=True))
-    return exact_search(queries.withColumn("cell", visits), filed, k, ["cell"])
+    return _hits(probes.withColumn("scope", visits), filed.withColumn("scope", F.col("cell")), k)
 
 
 def rerank(hits: DataFrame, passages: DataFrame, k: int) -> DataFrame:
@@ -92,14 +86,25 @@ def build_context(queries: DataFrame, ranked: DataFrame) -> DataFrame:
     return joined.select(*queries.columns, *texts)
 
 
+def _hits(probes: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    return best_matches(probes, candidates, ["scope"], cosine_scores, k).selectExpr(
+        "probe_id AS query_id", "place", "candidate_id AS passage_id", "score AS cosine"
+    )
+
+
+def _cell_centres(vectors: DataFrame, cells: int, seed: int) -> np.ndarray:
+    centres, _ = refine_centres(vectors, seed_centres(vectors, cells, seed), steps=2, by_angle=True)
+    return occupied_centres(vectors, centres, by_angle=True)
+
+
 def _cells_needed(
     trial: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float
 ) -> int:
     by_distance = nearest_centres("vector", centres, len(centres), by_angle=True)
     ranks = (
-        exact_search(trial, filed, k)
-        .join(filed.selectExpr("id AS passage_id", "cell"), "passage_id")
-        .join(trial.select(F.col("id").alias("query_id"), by_distance.alias("cells")), "query_id")
+        _hits(trial, filed, k)
+        .join(filed.selectExpr("candidate_id AS passage_id", "cell"), "passage_id")
+        .join(trial.select(F.expr("probe_id AS query_id"), by_distance.alias("cells")), "query_id")
     )
     needed = ranks.agg(F.percentile(F.expr("array_position(cells, cell)"), recall)).first()[0]
     return math.ceil(needed or 1)

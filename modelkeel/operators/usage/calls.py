@@ -12,7 +12,7 @@ from modelkeel.functions.times import duration_text, milliseconds_between
 from modelkeel.operators.core.quantiles import exact_quantiles
 from modelkeel.operators.scoring.retries import CALL_CLASSES, classify_call
 from modelkeel.operators.usage.tokens import AGGREGATE
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 SUMMARY_PERCENTILES = (0, 50, 90, 95, 99, 100)
 

@@ -9,7 +9,7 @@ from modelkeel.functions.columns import ColumnOrName, as_column, formulas
 from modelkeel.functions.numbers import is_finite
 from modelkeel.operators.core.frames import stack
 from modelkeel.operators.core.quantiles import exact_quantiles
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 
 def latency_per_unit(

@@ -19,7 +19,7 @@ from modelkeel.operators.scoring.results import is_successful, with_outcome
 from modelkeel.plans.tables import CHOICE_LABELS, load, load_records, load_results
 from modelkeel.sources.database import configured_database
 from modelkeel.sources.tables import read_table, store, write_table
-from modelkeel.sources.workspace import new_folder
+from modelkeel.workspace import new_folder
 
 
 def import_dataset_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from modelkeel.operators.monitoring.features import Features
 from modelkeel.operators.retrieval.search import exact_search
 from modelkeel.operators.scoring.results import is_successful, with_outcome
 from modelkeel.plans.tables import load, load_distinct, load_records, load_results, load_vectors
-from modelkeel.sources.workspace import new_folder, pin
+from modelkeel.workspace import new_folder, pin
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

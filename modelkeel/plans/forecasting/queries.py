@@ -11,7 +11,7 @@ from modelkeel.jobs import forecasting
 from modelkeel.operators.evaluation.regression import finite_pairs
 from modelkeel.operators.forecasting import series
 from modelkeel.plans.tables import load
-from modelkeel.sources.workspace import new_folder
+from modelkeel.workspace import new_folder
 
 _SERIES = ("state", "store_id", "sku")
 _WEEKS = series.Calendar(epoch=date(2024, 1, 8))

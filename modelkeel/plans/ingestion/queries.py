@@ -22,7 +22,7 @@ from modelkeel.plans.tables import load
 from modelkeel.sources.files import write_files
 from modelkeel.sources.logs import write_hour_folders
 from modelkeel.sources.tables import write_jsonl
-from modelkeel.sources.workspace import new_folder
+from modelkeel.workspace import new_folder
 
 _LOG_WINDOW = TimeWindow(datetime(2025, 2, 27, 6, 30), datetime(2025, 3, 2, 18))
 _SPAN_WINDOW = TimeWindow(datetime(2025, 2, 28), datetime(2025, 3, 2))

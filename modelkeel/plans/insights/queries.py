@@ -8,7 +8,7 @@ from modelkeel.operators.insights import causes, cohorts
 from modelkeel.operators.insights.error_tree import error_tree as fit_error_tree
 from modelkeel.operators.monitoring.features import Features
 from modelkeel.plans.tables import FEATURES, load, load_both_sides, load_decided, load_distinct
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 _IS_ERROR = "label != prediction"
 _IS_APPROVED = "prediction = 'approve'"

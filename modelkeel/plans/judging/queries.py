@@ -15,7 +15,7 @@ from modelkeel.operators.ingestion import spans
 from modelkeel.operators.judging import diagnosis, ratings
 from modelkeel.operators.judging.topics import with_topics
 from modelkeel.plans.tables import load, load_distinct
-from modelkeel.sources.workspace import new_folder, pin
+from modelkeel.workspace import new_folder, pin
 
 
 def generation_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from modelkeel.plans.tables import (
     load,
     load_both_sides,
 )
-from modelkeel.sources.workspace import new_folder, pin
+from modelkeel.workspace import new_folder, pin
 
 
 def data_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

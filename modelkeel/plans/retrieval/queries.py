@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from modelkeel import stand_ins
 from modelkeel.jobs import indexing, qa_generation
 from modelkeel.operators.retrieval import search
-from modelkeel.operators.retrieval.chunks import crack_documents
+from modelkeel.operators.retrieval.chunks import Links, crack_documents
 from modelkeel.plans.tables import load, load_vectors
 from modelkeel.sources.files import write_files
-from modelkeel.sources.workspace import new_folder
+from modelkeel.workspace import new_folder
 
 _WAREHOUSE = ("customer", "orders", "lineitem", "part", "supplier", "nation", "region")
 
@@ -18,8 +18,8 @@ def crack_and_chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the newer document export to a folder, and cut its files into titled chunks."""
     folder = new_folder(spark, "documents")
     write_files(_export(spark, data_dir, "v2"), f"{folder}/files")
-    base_url = "https://docs.example.test/"
-    return indexing.chunk_folder(spark, f"{folder}/files", f"{folder}/chunks", base_url)
+    links = Links("https://docs.example.test/")
+    return indexing.chunk_folder(spark, f"{folder}/files", f"{folder}/chunks", links)
 
 
 def refresh_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:

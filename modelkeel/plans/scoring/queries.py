@@ -14,7 +14,7 @@ from modelkeel.operators.scoring.endpoint import Endpoint
 from modelkeel.operators.scoring.requests import with_prompt
 from modelkeel.operators.scoring.results import with_outcome
 from modelkeel.plans.tables import CHOICE_LABELS, load, load_records, load_results
-from modelkeel.sources.workspace import new_folder
+from modelkeel.workspace import new_folder
 
 
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from modelkeel.operators.scoring.results import with_outcome
 from modelkeel.operators.usage import calls
 from modelkeel.plans.tables import load, load_distinct, load_results
 from modelkeel.sources.reports import read_signal_report
-from modelkeel.sources.workspace import new_folder
+from modelkeel.workspace import new_folder
 
 
 def span_token_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next stage another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every Column triples the time it takes to build a plan.
+    # A job compiles more than the default 100 classes, and would compile some of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every Column slows down building a plan with many features.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

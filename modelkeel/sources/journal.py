@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.sources.filesystem import Folder
-from modelkeel.sources.workspace import pin
+from modelkeel.workspace import pin
 
 
 def journaled(

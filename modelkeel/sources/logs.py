@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel.errors import NoDataError
+from modelkeel.functions.text import utf8_text
 from modelkeel.functions.times import TimeWindow
+from modelkeel.operators.core.frames import cluster_by
+from modelkeel.sources.files import file_content
 from modelkeel.sources.filesystem import Folder
-from modelkeel.sources.tables import Schema, task_count, write_jsonl
+from modelkeel.sources.tables import Schema, write_jsonl
 
 
 def read_log_window(
@@ -29,11 +32,18 @@ def read_log_window(
     return lines
 
 
+def fetch_payloads(envelopes: DataFrame, root: str | None) -> DataFrame:
+    """Fill a null ``data`` from the file that ``dataref`` names under ``root``, if one is given."""
+    if root is None:
+        return envelopes
+    content = file_content(envelopes.sparkSession, root, F.expr("if(data IS NULL, dataref, NULL)"))
+    return envelopes.withColumn("data", F.coalesce("data", utf8_text(content)))
+
+
 def write_hour_folders(df: DataFrame, root: str, arrival: str) -> None:
     """Archive a table of log lines in the collector's layout, replacing an earlier archive."""
     hour = F.translate(F.substring(F.col(arrival).cast("string"), 1, 13), " ", "-")
-    by_time = df.repartitionByRange(task_count(df), arrival).withColumn("arrival_hour", hour)
-    write_jsonl(by_time, root, ["arrival_hour"])
+    write_jsonl(cluster_by(df, [arrival]).withColumn("arrival_hour", hour), root, ["arrival_hour"])
     # Spark can only write folders named key=value; each hour takes one rename.
     folder = Folder(df.sparkSession, root)
     for written in folder.glob("arrival_hour=*"):

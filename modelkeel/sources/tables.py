@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelkeel.errors import InvalidInputError, NoDataError
+from modelkeel.operators.core.frames import cluster_by
 from modelkeel.sources.filesystem import Folder
 
 logger = logging.getLogger(__name__)
@@ -128,19 +129,10 @@ def folder_columns(keys: Sequence[str]) -> dict[str, Column]:
     return {f"{key}_folder": F.col(key) for key in keys}
 
 
-def task_count(df: DataFrame) -> int:
-    """One task per input split and at least one per core, for work that costs more than its bytes.
-
-    Left to itself, adaptive execution would merge a small table's partitions into one.
-    """
-    return max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
-
-
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write one Parquet folder per key. A large key is shared out among several tasks."""
     folders = folder_columns(keys)
-    spread = df.repartitionByRange(task_count(df), *keys, F.xxhash64(*df.columns))
-    write_table(spread.withColumns(folders), path, partition_by=list(folders))
+    write_table(cluster_by(df, keys).withColumns(folders), path, partition_by=list(folders))
 
 
 def _require_replaceable(folder: Folder) -> None:

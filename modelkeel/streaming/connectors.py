@@ -24,9 +24,15 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     return session
 
 
-def read_json_stream(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """The lines of JSON files as they appear anywhere under a folder."""
-    return spark.readStream.json(folder, schema=schema, recursiveFileLookup=True)
+def read_json_stream(
+    spark: SparkSession, folder: str, schema: Schema, batch_bytes: int | None = None
+) -> DataFrame:
+    """The lines of JSON files as they appear anywhere under a folder.
+
+    With ``batch_bytes``, a backlog is worked off in batches of that size, oldest files first.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.options(**limit).json(folder, schema=schema, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from modelkeel.functions.times import milliseconds_between
-from modelkeel.operators.ingestion.envelopes import fetch_payloads, flatten_payloads
+from modelkeel.operators.ingestion.envelopes import flatten_payloads
+from modelkeel.sources.logs import fetch_payloads
 from modelkeel.streaming.connectors import StreamOutput
 from modelkeel.streaming.lateness import Lateness
 

@@ -15,9 +15,12 @@ from modelkeel.operators.monitoring.quality import profile
 from modelkeel.operators.monitoring.shared_baseline import js_by_group
 from modelkeel.operators.usage.tokens import call_totals
 from modelkeel.sources.tables import replace_partitions
-from modelkeel.sources.workspace import pin
 from modelkeel.streaming.connectors import StreamOutput
 from modelkeel.streaming.lateness import Lateness
+from modelkeel.workspace import pin
+
+HISTORY_SCHEMA = """feature_name string, row_count bigint, null_rate double, js_distance double,
+    breached boolean, day date"""
 
 
 def start_token_usage(
@@ -29,8 +32,11 @@ def start_token_usage(
 ) -> StreamingQuery:
     """Append calls, throttling and tokens per model and sliding window to ``usage``."""
     answered = lateness.on_time(calls.dropna(subset=["model", "status_code"]), "event_time")
+    measures = ["status_code", "prompt_tokens", "completion_tokens"]
+    # Unlike dropDuplicates, an aggregation merges a call's copies before they are shuffled.
     totals = (
-        answered.dropDuplicates(["call_id", "event_instant"])
+        answered.groupBy("event_instant", "call_id", "model", *measures)
+        .count()
         .groupBy(F.window("event_instant", duration_text(width), duration_text(slide)), "model")
         .agg(*call_totals())
     )

@@ -16,9 +16,12 @@ from modelkeel.functions.times import duration_text, to_instant, to_utc
 from modelkeel.operators.ingestion.span_trees import measure_trees
 from modelkeel.operators.ingestion.spans import SPAN_KEY, valid_spans, with_span_fields
 from modelkeel.sources.tables import replace_partitions
-from modelkeel.sources.workspace import pin
 from modelkeel.streaming.connectors import StreamOutput
 from modelkeel.streaming.lateness import Lateness
+from modelkeel.workspace import pin
+
+TRACE_SCHEMA = """trace_id string, root_span_id string, start_time timestamp_ntz,
+    end_time timestamp_ntz, input string, output string, span_count bigint, session_roots bigint"""
 
 _DETAILS = ("start_time", "end_time", "input", "output")
 

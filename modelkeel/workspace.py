@@ -6,7 +6,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.sources.tables import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,4 +44,6 @@ def pin_with_size(df: DataFrame) -> DataFrame:
     A table of per-key totals is then broadcast if it is small, and the rows it is joined to need
     no shuffle; if it is large, the join is an ordinary one.
     """
-    return store(df, new_folder(df.sparkSession, "pinned"))
+    path = new_folder(df.sparkSession, "pinned")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

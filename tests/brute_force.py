@@ -443,7 +443,7 @@ def treatment_effects(rows, data_dir):
             assert tuple(row.values())[3:] == (None, None, None, False)
             continue
         inverse = np.linalg.pinv(x)
-        variance = ((y - x @ inverse @ y) ** 2).sum() / (len(x) - np.linalg.matrix_rank(x))
+        variance = ((y - x @ (inverse @ y)) ** 2).sum() / (len(x) - np.linalg.matrix_rank(x))
         effect, margin = inverse[0] @ y, 1.959964 * math.sqrt(variance * inverse[0] @ inverse[0])
         interval = approx([effect - margin, effect, effect + margin], abs=1e-4)
         assert [row["ci_lower"], row["effect"], row["ci_upper"]] == interval

@@ -65,6 +65,16 @@ def test_monitor_commands(run, output, command, alert):
     assert line["metric_name"].startswith(alert)
 
 
+def test_joined_outcomes_feed_the_performance_monitor(frame, run, tmp_path, output):
+    frame("k int, guess string", [(1, "a"), (2, "a")]).write.parquet(f"{tmp_path}/left")
+    frame("k int, truth string", [(1, "a"), (2, "b")]).write.parquet(f"{tmp_path}/right")
+    paths = f"--left {tmp_path}/left --right {tmp_path}/right --output {tmp_path}/input"
+    assert cli.main(shlex.split(f"join-tables --key k {paths}")) == 0
+    limits = """--thresholds '{"Accuracy": 0.6, "Recall": 0.4}'"""
+    assert run(f"model-performance --input {{input}} --classes truth guess {limits}") == 0
+    assert [alert["metric_name"] for alert in json_lines(f"{output}/alerts")] == ["Accuracy"]
+
+
 def test_batch_score(run, output):
     command = "batch-score --input {input} --client modelkeel.stand_ins:hashing_endpoint"
     line = '{"custom_id": "a", "prompt": "abc", "max_tokens": 1}'

@@ -14,6 +14,7 @@ from modelkeel.operators.core.point_in_time import FeatureSet
 from modelkeel.operators.ingestion import envelopes, span_trees
 from modelkeel.operators.ingestion.spans import expand_io
 from modelkeel.sources.files import write_files
+from modelkeel.sources.logs import fetch_payloads
 from tests.support import assert_rows, assert_same, records
 
 NOON = datetime(2025, 3, 1, 12)
@@ -83,7 +84,7 @@ def test_payloads_come_from_the_envelope_or_its_file(frame, tmp_path, output):
     files = frame("path string, content binary", [("stored", b'[{"x": 7}]')])
     write_files(files, output)
     (tmp_path / "private").write_text('[{"x": 9}]')
-    for full in (envelopes.join_payloads(logged, files), envelopes.fetch_payloads(logged, output)):
+    for full in (envelopes.join_payloads(logged, files), fetch_payloads(logged, output)):
         flat = envelopes.flatten_payloads(full, "x int")
         assert_rows(flat, [("inline", "c_0", 1), ("inline", "c_1", None), ("stored", "0", 7)])
 

@@ -178,6 +178,14 @@ def test_with_nothing_to_learn_the_varying_features_share_the_importance(spark):
     assert_rows(learned, [("id", 0.5), ("even", 0.5), ("fixed", 0.0)])
 
 
+@pytest.mark.parametrize("count", [1, 24])
+def test_classes_are_learned_even_from_fewer_rows_than_there_are_bins(spark, count):
+    rows = spark.range(count).selectExpr("id DIV 8 AS tier", "string(id) AS name", "1 AS fixed")
+    target, forest = F.expr("concat('class ', tier)"), importance.ForestSettings(trees=10)
+    learned = dict(importance.feature_importance(rows, rows.columns, target, forest).collect())
+    assert sum(learned.values()) == pytest.approx(1) and learned["tier"] >= learned["fixed"]
+
+
 def test_history_rewrites_only_days_with_new_rows(spark, frame, output):
     first, second = datetime(2025, 1, 1), datetime(2025, 1, 2)
     rows = frame(

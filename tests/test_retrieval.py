@@ -7,7 +7,7 @@ import pytest
 from modelkeel import stand_ins
 from modelkeel.errors import TooManyFailuresError
 from modelkeel.jobs import indexing, qa_generation
-from modelkeel.operators.retrieval.chunks import Chunking, crack_documents
+from modelkeel.operators.retrieval.chunks import Chunking, Links, crack_documents
 from tests.support import assert_rows, assert_same, records, topic_vectors
 
 FILES = "path string, content binary"
@@ -79,7 +79,9 @@ def test_a_refresh_embeds_each_new_text_once_and_survives_a_stop(spark, frame, t
 def test_chunks_overlap_and_carry_their_title(frame):
     page = b"<HEAD><title> T </title></HEAD><header>a</header>b<script>x<y</script> c&amp; d"
     files = frame(FILES, [("p.html", page), ("dir/n.md", b"#x \xff"), ("skip.py", b"z")])
-    chunks = crack_documents(files, chunking=Chunking([".html", ".md"], size=3, overlap=1))
+    links = Links("/docs/", (r"\.md$", ""))
+    chunks = crack_documents(files, links, Chunking([".html", ".md"], size=3, overlap=1))
+    assert_rows(chunks.select("url").distinct(), [("/docs/p.html",), ("/docs/dir/n",)])
     expected = ["T\na b c&amp;", "T\nc&amp; d", "n.md\n#x \ufffd"]
     assert_rows(chunks.select("content"), [(content,) for content in expected])
 

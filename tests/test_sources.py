@@ -9,9 +9,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from modelkeel import workspace
 from modelkeel.errors import InvalidInputError, NoDataError
 from modelkeel.functions.times import TimeWindow
-from modelkeel.sources import reports, workspace
+from modelkeel.sources import reports
 from modelkeel.sources.database import configured_database
 from modelkeel.sources.files import read_files, write_files
 from modelkeel.sources.journal import journaled
