@@ -34,8 +34,8 @@ def key_path(key: str) -> str:
 
 def json_string(document: ColumnOrName, path: str = "$") -> Column:
     """The string at ``path``."""
-    value = F.try_variant_get(document, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    # Every JSON value can be cast to a string, but only a string can be cast to binary.
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
 def json_integer(document: ColumnOrName, path: str = "$") -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import formulas, lookup, or_else
 from modelkeel.functions.text import has_text
 from modelkeel.operators.core.frames import run_together, stack
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.operators.judging import diagnosis, ratings
 from modelkeel.operators.judging.ratings import ANSWER_METRICS, Judge, RatingTargets
@@ -79,11 +80,11 @@ def detect_index_actions(judged: DataFrame, output: str) -> DataFrame:
     kept = actions.where("kept").drop("kept")
     keys = ["index_id", "metric"]
     good = top_per_group(scored.where(diagnosis.IS_EXEMPLARY), keys, ["trace_id"], GOOD_EXAMPLES)
-    evidence = _labelled(scored.where(diagnosis.IS_LOW), good.drop("place"))
+    evidence = pin(kept.join(_labelled(scored.where(diagnosis.IS_LOW), good.drop("place")), keys))
     run_together(
         judged.sparkSession,
         partial(write_jsonl, kept, f"{output}/summary"),
-        partial(write_records, kept.join(evidence, keys), f"{output}/actions", ["trace_id"], keys),
+        partial(write_records, evidence, f"{output}/actions", ["trace_id"], keys),
     )
     return actions
 
@@ -106,9 +107,9 @@ def analyze_index_actions(judged: DataFrame, output: str, seed: int = 0) -> Data
     scopes = findings.groupBy(*keys).agg(
         *formulas(topics="collect_set(topic)", covers_all="any(topic IS NULL)")
     )
-    blamed = bad.join(scopes, keys).where("covers_all OR array_contains(topics, topic)")
+    blamed = join_per_key(bad, scopes, keys).where("covers_all OR array_contains(topics, topic)")
     examples = top_per_group(
-        good.join(scopes, keys).select(shown).distinct(),
+        join_per_key(good, scopes, keys).select(shown).distinct(),
         ["index_id"],
         [F.desc("retrieval_score"), "trace_id"],
         GOOD_EXAMPLES,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import formulas
 from modelkeel.functions.times import utc_literal
 from modelkeel.operators.core.guards import require_columns
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.sources.tables import replace_partitions
 from modelkeel.sources.upserts import UpsertTable
 from modelkeel.workspace import pin
@@ -44,7 +45,7 @@ def update_accuracy_history(
     if recorded_until:
         arrivals = seen.where(F.col("written_at") > utc_literal(recorded_until))
         days = arrivals.select("deployment", "day").distinct()
-        seen = seen.join(days, ["deployment", "day"], "left_semi")
+        seen = join_per_key(seen, days, ["deployment", "day"], "left_semi")
     changes = pin(
         seen.withColumn("ok", F.expr("label = prediction"))
         .select("inference_id", "deployment", "day", "written_at", "ok")

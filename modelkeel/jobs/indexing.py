@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.functions.text import utf8_text
 from modelkeel.operators.core.frames import small_table
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.retrieval.chunks import (
     Chunking,
     Embedder,
@@ -66,9 +67,10 @@ def refresh_index(
     changes = pin(_compare(_raw_chunks(files, chunking), stored))
     changed = changes.where("action IN ('added', 'updated')")
     texts = changed.select("content_hash", "content").dropDuplicates(["content_hash"])
-    reused = stored.join(texts, "content_hash", "left_semi").dropDuplicates(["content_hash"])
+    reused = join_per_key(stored, texts, ["content_hash"], "left_semi")
+    reused = reused.dropDuplicates(["content_hash"])
     fresh = pin(
-        texts.join(stored, "content_hash", "left_anti").select(
+        texts.join(reused, "content_hash", "left_anti").select(
             "content_hash", embedding_of("content", embedder, batch_size).alias("embedding")
         )
     )

@@ -19,7 +19,7 @@ from modelkeel.operators.core.guards import require_columns, require_plain_names
 from modelkeel.operators.monitoring import drift, histograms, importance, quality
 from modelkeel.operators.monitoring.drift import DriftSettings
 from modelkeel.operators.monitoring.features import NUMERICAL, Features, comparable_features
-from modelkeel.operators.monitoring.importance import ForestSettings
+from modelkeel.operators.monitoring.forest import ForestSettings
 from modelkeel.operators.monitoring.performance import Outcome, performance_metrics
 from modelkeel.operators.monitoring.thresholds import RANKING_AGREEMENT, with_breaches
 from modelkeel.sources.reports import publish_signal, write_alerts

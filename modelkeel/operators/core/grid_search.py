@@ -1,6 +1,7 @@
-"""Exact nearest points in a few dimensions, looking only at nearby cells of a grid."""
+"""Exact best matches in a few dimensions, looking only at nearby cells of a grid."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from modelkeel.functions.columns import formulas
 from modelkeel.operators.core.frames import union_all
 from modelkeel.operators.core.neighbors import (
     PLACES,
+    Scorer,
     best_matches,
     closeness_scores,
     without_surplus_copies,
@@ -17,6 +19,22 @@ from modelkeel.workspace import pin, pin_with_size
 
 CELL_POINTS = 512
 _ROUNDING = 10.0**-PLACES
+_GROWTH = 5
+
+
+class Nearness(NamedTuple):
+    """A score that only nearby points can reach.
+
+    ``reach`` is SQL for the Euclidean distance from a probe's ``vector`` beyond which nothing
+    scores ``bar`` or more. ``bar`` is null until the probe has enough matches; a null reach is
+    unlimited.
+    """
+
+    scorer: Scorer
+    reach: str
+
+
+EUCLIDEAN = Nearness(closeness_scores, "-bar")
 
 
 def nearest_points(
@@ -25,42 +43,45 @@ def nearest_points(
     keys: Sequence[str],
     dimensions: int,
     k: int,
+    nearness: Nearness = EUCLIDEAN,
     cell_points: int = CELL_POINTS,
 ) -> DataFrame:
-    """Each probe's ``k`` nearest candidates: ``(probe_id, candidate_id, distance, place)``.
+    """`neighbors.best_matches`, without scoring all pairs of a large group.
 
-    Inputs and ties are as in `neighbors.best_matches`. A group's candidates are laid on a grid
-    with about ``cell_points`` to a cell, and a probe searches the cells within a radius. It is
-    settled when its last neighbour lies inside that radius; otherwise it searches again, wider.
+    A group's candidates are laid on a grid with about ``cell_points`` to a cell, and a probe
+    searches the cells within a radius. It is settled when nothing outside that radius could beat
+    its last match; otherwise it searches again, wider.
     """
     candidates = without_surplus_copies(candidates, keys, k)
+    smallest_grid = cell_points * 2**dimensions
+    if candidates.groupBy(*keys).count().where(f"count >= {smallest_grid}").isEmpty():
+        return best_matches(probes, candidates, keys, nearness.scorer, k)
     grids = _grids(candidates, keys, dimensions, cell_points)
     cells = [f"cell_{axis}" for axis in range(dimensions)]
     placed = candidates.join(grids, list(keys)).withColumns(
         {cell: F.expr(_cell(_clamped(axis), axis)) for axis, cell in enumerate(cells)}
     )
-    waiting = probes.join(grids, list(keys)).withColumn("radius", F.expr("width / 5"))
+    waiting = pin(probes.join(grids, list(keys)).withColumn("radius", F.col("width") / _GROWTH))
+    bar = f"if(array_size(found) = least({k}, points), array_min(found.score) - {_ROUNDING}, NULL)"
+    is_settled = "(side = 1 OR needed <= radius) IS TRUE"
     settled = []
     while True:
         visits = _cells_in_reach(waiting, dimensions)
         found = (
-            best_matches(visits, placed, [*keys, *cells], closeness_scores, k)
+            best_matches(visits, placed, [*keys, *cells], nearness.scorer, k)
             .groupBy("probe_id")
-            .agg(
-                *formulas(
-                    found="collect_list(struct(candidate_id, abs(score) AS distance, place))",
-                    needed=f"max(abs(score)) + {_ROUNDING}",
-                )
-            )
+            .agg(*formulas(found="collect_list(struct(candidate_id, score, place))"))
+        )
+        searched = pin(
+            waiting.join(found, "probe_id", "left")
+            .withColumn("bar", F.expr(bar))
+            .withColumn("needed", F.expr(nearness.reach))
         )
-        searched = pin(waiting.join(found, "probe_id", "left"))
-        has_enough = f"coalesce(array_size(found), 0) = least({k}, points)"
-        is_settled = f"side = 1 OR ({has_enough} AND needed <= radius)"
         settled.append(searched.where(is_settled).select("probe_id", F.inline("found")))
         waiting = (
             searched.where(f"NOT ({is_settled})")
-            .withColumn("radius", F.expr(f"if({has_enough}, needed, radius * 5)"))
-            .drop("found", "needed")
+            .withColumn("radius", F.expr(f"if(bar IS NULL, radius * {_GROWTH}, needed)"))
+            .drop("found", "bar", "needed")
         )
         if waiting.isEmpty():
             return union_all(settled)

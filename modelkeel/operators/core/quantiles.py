@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import ColumnOrName, formulas
+from modelkeel.functions.columns import ColumnOrName, formulas, group_of
 from modelkeel.functions.numbers import finite
-from modelkeel.operators.core.ordering import group_of, running_sums, split_large_groups
+from modelkeel.operators.core.ordering import running_sums, split_large_groups
 
 TASK_VALUES = 100_000
 """Groups with more rows are ranked across tasks instead of being sorted in one."""

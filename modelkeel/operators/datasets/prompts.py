@@ -9,6 +9,7 @@ from modelkeel.errors import InvalidInputError
 from modelkeel.functions.columns import collect_in_order, formulas, group_of
 from modelkeel.functions.numbers import random_key
 from modelkeel.functions.text import letter
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import with_position
 from modelkeel.workspace import pin
 
@@ -33,12 +34,10 @@ def with_shots(
     scope = [group_of(by).alias("pool"), F.sha2("text", 256).alias("hash")]
     examples = with_position(pool.select(*scope, shot), ["pool"], ["hash", "shot.id"])
     own = examples.groupBy("pool", "hash").agg(*formulas(start="min(position)", copies="count(*)"))
-    choices = pin(
-        rows.select(key, *scope, random_key(seed, key).alias("lot"))
-        .join(pool.select(*scope).groupBy("pool").count(), "pool", "left")
-        .join(own, ["pool", "hash"], "left")
-        .withColumn("eligible", F.expr("zeroifnull(count) - zeroifnull(copies)"))
-    )
+    choices = rows.select(key, *scope, random_key(seed, key).alias("lot"))
+    choices = join_per_key(choices, pool.select(*scope).groupBy("pool").count(), ["pool"], "left")
+    choices = join_per_key(choices, own, ["pool", "hash"], "left")
+    choices = pin(choices.withColumn("eligible", F.expr("zeroifnull(count) - zeroifnull(copies)")))
     if short := choices.where(F.col("eligible") < shots).count():
         raise InvalidInputError(f"{short} rows have fewer than {shots} examples to choose from.")
     # Draw i picks among the numbers still free, by stepping over each one already taken.

@@ -4,9 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelkeel.errors import InvalidInputError
 from modelkeel.functions.columns import all_of, formulas
 from modelkeel.functions.numbers import is_finite
-from modelkeel.operators.core.neighbors import best_matches, without_surplus_copies
+from modelkeel.operators.core.grid_search import Nearness, nearest_points
 from modelkeel.operators.core.ordering import running_maxima, running_sums
 from modelkeel.workspace import pin
 
@@ -49,6 +50,19 @@ def detection_scores(truth: DataFrame, predicted: DataFrame, min_iou: float = 0.
     return scores.withColumn("mean_average_precision", F.lit(mean).cast("double"))
 
 
+def box_overlap(min_iou: float) -> Nearness:
+    """Intersection over union, for boxes as points of four corners; exact from ``min_iou`` up.
+
+    Boxes that overlap by s do so at least as much along each axis, which keeps their corners within
+    1 / s - 1 diagonals of each other. A crowded image therefore needs no search of all its pairs.
+    """
+    if not 0 < min_iou <= 1:
+        raise InvalidInputError(f"The overlap that counts as a match cannot be {min_iou}.")
+    diagonal = "hypot(vector[2] - vector[0], vector[3] - vector[1])"
+    lowest = f"greatest(bar, double({min_iou * 0.999}))"
+    return Nearness(_intersection_over_union, f"(1 / {lowest} - 1) * {diagonal}")
+
+
 def _proper(boxes: DataFrame) -> DataFrame:
     has_area = F.expr("label IS NOT NULL AND bottom_x > top_x AND bottom_y > top_y")
     return boxes.where(has_area & all_of(map(is_finite, _CORNERS)))
@@ -61,13 +75,8 @@ def _count(boxes: DataFrame, name: str) -> DataFrame:
 def _winners(truth: DataFrame, predicted: DataFrame, min_iou: float) -> DataFrame:
     keys, vector = ["image_path", "label"], F.array(*_CORNERS).alias("vector")
     candidates = truth.select(*keys, F.col("box_id").alias("candidate_id"), vector)
-    picks = best_matches(
-        predicted.select(*keys, F.expr("struct(-score AS doubt, box_id) AS probe_id"), vector),
-        without_surplus_copies(candidates, keys, k=1),
-        keys,
-        _intersection_over_union,
-        k=1,
-    )
+    probes = predicted.select(*keys, F.expr("struct(-score AS doubt, box_id) AS probe_id"), vector)
+    picks = nearest_points(probes, candidates, keys, len(_CORNERS), 1, box_overlap(min_iou))
     claims = picks.where(F.col("score") >= min_iou).groupBy("candidate_id")
     return claims.agg(*formulas(box_id="min(probe_id).box_id", won="1"))
 

@@ -13,6 +13,7 @@ from modelkeel.functions import overlap
 from modelkeel.functions.columns import collect_in_order, formulas, model_function
 from modelkeel.functions.text import words
 from modelkeel.operators.core.frames import with_evaluated
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.operators.evaluation.classification import with_precision_recall
 from modelkeel.workspace import pin
@@ -137,7 +138,8 @@ def held_out_replies(turns: DataFrame, model: ChatModel) -> DataFrame:
         .groupBy("conv_id")
         .agg(*formulas(truth_turn="max(turn)", truth="max_by(text, turn)"))
     )
-    history = spoken.join(truths, "conv_id").where("turn < truth_turn").select(spoken.columns)
+    history = join_per_key(spoken, truths.drop("truth"), ["conv_id"])
+    history = history.where("turn < truth_turn").drop("truth_turn")
     cases = formulas(
         history_turns="zeroifnull(count)", prediction="coalesce(reply, '')", answers="array(truth)"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas
+from modelkeel.operators.core.joins import join_per_key
 
 
 def parent_demand(demand: DataFrame, parent: Sequence[str]) -> DataFrame:
@@ -27,12 +28,13 @@ def proportions(
     overall = totals.groupBy(*parent).agg(
         *formulas(active="count_if(demand != 0)", whole="sum(demand)")
     )
-    return (
+    series = (
         demand.join(totals.withColumnRenamed("demand", "total"), [*parent, "period"])
         .groupBy(*levels)
         .agg(*formulas(shares="zeroifnull(sum(try_divide(demand, total)))", own="sum(demand)"))
-        .join(overall.where("whole != 0"), list(parent))
-        .selectExpr(*levels, "shares / active AS mean_share", "own / whole AS total_share")
+    )
+    return join_per_key(series, overall.where("whole != 0"), parent).selectExpr(
+        *levels, "shares / active AS mean_share", "own / whole AS total_share"
     )
 
 

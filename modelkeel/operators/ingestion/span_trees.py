@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import row_function
 from modelkeel.operators.core.ordering import split_large_groups, with_position
-from modelkeel.workspace import pin_with_size
+from modelkeel.workspace import pin, pin_with_size
 
 TASK_SPANS = 10_000
 _SHAPE = ("depth", "span_order", "root_span")
@@ -36,9 +36,13 @@ def build_trees(
     trees = _link_in_task(small, keys, node)
     if large is None:
         return trees
-    members = large.join(find_roots(large, keys), [*keys, "span_id"])
-    separate = _link_in_task(members, [*keys, "root_id"], node)
-    return trees.unionByName(_rank_roots(separate.drop("root_id", "root_rank", "roots"), keys))
+    # Of a large trace's trees, only what their own output row is made of is gathered.
+    span = [*keys, "span_id"]
+    outlines = large.select(*span, "parent_id", "start_time", "end_time", node.alias("_outline"))
+    members = outlines.join(find_roots(large, keys), span)
+    shapes = _link_in_task(members, [*keys, "root_id"], F.col("_outline"))
+    roots = pin(large.join(shapes.select(*span, "span_count", *_SHAPE), span))
+    return trees.unionByName(_rank_roots(roots, keys))
 
 
 def measure_trees(spans: DataFrame, keys: Sequence[str], task_spans: int = TASK_SPANS) -> DataFrame:
@@ -97,7 +101,7 @@ def _rank_roots(roots: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _link_in_task(spans: DataFrame, keys: Sequence[str], node: Column) -> DataFrame:
     """Gather each group and find its trees. Only ids and nodes go to Python; payloads do not."""
-    others = [name for name in spans.columns if name not in (*keys, "end_time", "span_id")]
+    others = spans.drop(*keys, "end_time", "span_id", "_outline").columns
     span = F.struct("end_time", "span_id", *others, node.alias("_node"))
     walk = row_function(
         _walk_trees, "array<struct<at:int, depth:int, span_order:array<string>, root_span:string>>"

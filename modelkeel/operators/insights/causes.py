@@ -86,7 +86,7 @@ def nearest_counterfactuals(
         case[case_id].alias(case_id),
         "place",
         candidate[candidate_id].alias(candidate_id),
-        "distance",
+        F.abs("score").alias("distance"),
         *((candidate[name] - case[name]).alias(f"{name}_change") for name in scales),
     )
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import quoted
-from modelkeel.operators.core.encoding import RARE_CODE, TreeEncoding, fit_tree_encoding
 from modelkeel.operators.core.frames import small_table
 from modelkeel.operators.core.guards import require_rows
+from modelkeel.operators.insights.tree_encoding import RARE_CODE, TreeEncoding, fit_tree_encoding
 from modelkeel.workspace import pin
 
 _BINS = 512

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import or_else, row_function
 from modelkeel.functions.text import normalized, words
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.workspace import pin
 
@@ -23,7 +24,7 @@ _NAME_WORDS = 3
 
 
 def with_topics(rows: DataFrame, by: Sequence[str], question: str = "question") -> DataFrame:
-    """Add ``topic``, named by up to three of its words. The ``by`` columns must not be null.
+    """Add ``topic``, named by up to three of its words.
 
     Every topic holds at least 15% of its group. Other questions, and all those of a group under
     10 rows, get `NO_TOPIC`.
@@ -35,12 +36,12 @@ def with_topics(rows: DataFrame, by: Sequence[str], question: str = "question")
     votes = "aggregate(_voters, 0D, (votes, w) -> votes + if(w.theme = v.theme, w.loyalty, 0))"
     winner = f"coalesce(array_max(transform(_voters, v -> struct({votes}, v.theme))).theme, -1)"
     assigned = pin(
-        worded.join(_themes(worded, keys), keys, "left")
+        join_per_key(worded, _themes(worded, keys), keys, "left")
         .withColumn("_voters", F.expr(voters))
         .withColumn("_theme", F.expr(winner))
         .select(*rows.columns, "_theme", "_voters")
     )
-    named = assigned.join(_topic_names(assigned, keys), [*keys, "_theme"], "left")
+    named = join_per_key(assigned, _topic_names(assigned, keys), [*keys, "_theme"], "left")
     return named.select(*rows.columns, or_else("topic", NO_TOPIC).alias("topic"))
 
 
@@ -54,7 +55,7 @@ def _themes(worded: DataFrame, keys: list[str]) -> DataFrame:
     )
     cut = row_function(_cut_into_themes, "array<struct<word: string, theme: int, loyalty: double>>")
     return (
-        worded.join(vocabularies, keys)
+        join_per_key(worded, vocabularies, keys)
         .selectExpr(*keys, "filter(_words, word -> array_contains(vocabulary, word)) AS known")
         .withColumn("a", F.explode("known"))
         .withColumn("b", F.explode("known"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas
 from modelkeel.functions.distributions import chi_squared_tail, kolmogorov_tail
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import running_sums
 from modelkeel.operators.monitoring.histograms import COUNTS
 
@@ -71,7 +72,7 @@ def share_distances(counts: DataFrame, keys: Sequence[str] = ("feature_name",))
     totals = totals.where("b > 0 AND t > 0")
     if list(keys) == ["feature_name"]:
         totals = F.broadcast(totals)
-    shares = counts.join(totals, list(keys)).select(
+    shares = join_per_key(counts, totals, keys).select(
         "*",
         *formulas(
             p="baseline_count / b",

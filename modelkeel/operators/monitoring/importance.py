@@ -1,34 +1,16 @@
 """Which features drive a target, and whether their ranking has changed."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.numbers import is_finite
-from modelkeel.operators.core.encoding import fit_tree_encoding
-from modelkeel.operators.core.frames import small_table, task_count
-from modelkeel.operators.core.guards import require_columns, require_rows
-from modelkeel.workspace import pin
-
-_BINS = 32
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """The random forest that importance is read from."""
-
-    trees: int = 200
-    depth: int = 5
-    seed: int = 0
+from modelkeel.functions.numbers import finite
+from modelkeel.operators.core.frames import small_table
+from modelkeel.operators.core.guards import require_columns
+from modelkeel.operators.monitoring.forest import ForestSettings, split_gains
 
 
 def feature_importance(
@@ -37,29 +19,18 @@ def feature_importance(
     target: Column,
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Each feature's share of the impurity that a random forest removes: ``importance``.
+    """Each feature's share of what a random forest explains on held-out rows: ``importance``.
 
     ``target`` is a number, a condition or a class name. Rows without a target are left out, rows
-    with missing features are not.
+    with missing features are not. If nothing can be learned, the features that vary share alike.
     """
     require_columns(df, features)
-    rows = df.select(*features, target.alias("_target")).dropna(subset="_target")
-    if isinstance(rows.schema["_target"].dataType, StringType):
-        rows = StringIndexer(inputCol="_target", outputCol="_class").fit(rows).transform(rows)
-        label, forest_type = F.col("_class"), RandomForestClassifier
-    else:
-        # On a condition, variance ranks splits as Gini impurity does.
-        rows = rows.where(is_finite("_target"))
-        label, forest_type = F.col("_target").cast("double"), RandomForestRegressor
-    encoded = fit_tree_encoding(rows, features, _BINS).encode(rows, label)
-    examples = require_rows(pin(encoded.repartition(task_count(rows))), "the table to learn from")
-    learner = forest_type(
-        numTrees=forest.trees, maxDepth=forest.depth, maxBins=_BINS, seed=forest.seed
-    )
-    weights = np.maximum(learner.fit(examples).featureImportances.toArray(), 0)
-    if not weights.any():
-        weights = _varying(examples)
-    shares = zip(features, weights / weights.sum(), strict=True)
+    rows = df.select(*features, target.alias("_target"))
+    examples = rows.withColumns({field.name: _number_or_text(field) for field in rows.schema})
+    learned = split_gains(examples.dropna(subset="_target"), "_target", forest).collect()
+    gains = [max(row.gain, 0.0) for row in learned]
+    weights = next(filter(any, [gains, [row.varies for row in learned], [1] * len(learned)]))
+    shares = [(row.feature_name, w / sum(weights)) for row, w in zip(learned, weights, strict=True)]
     return small_table(df.sparkSession, shares, "feature_name string, importance double")
 
 
@@ -104,9 +75,6 @@ def _all_features() -> WindowSpec:
     return Window.partitionBy()
 
 
-def _varying(examples: DataFrame) -> np.ndarray:
-    """Equal weights for the features that are not constant, for when nothing could be learned."""
-    vector = F.col("features")
-    low, high = examples.select(Summarizer.min(vector), Summarizer.max(vector)).first()
-    varies = high.toArray() > low.toArray()
-    return (varies | ~varies.any()).astype(float)
+def _number_or_text(field: StructField) -> Column:
+    is_number = isinstance(field.dataType, NumericType | BooleanType)
+    return finite(field.name) if is_number else F.col(field.name).cast("string")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas
 from modelkeel.operators.core.frames import union_all
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import running_sums
 from modelkeel.operators.monitoring.distances import JENSEN_SHANNON_TERM, SMALLEST_DEVIATION
 from modelkeel.workspace import pin
@@ -23,8 +24,8 @@ def js_by_group(baseline: DataFrame, target: DataFrame, by: Sequence[str]) -> Da
     sizes = target.groupBy("cohort", "feature_name").agg(F.sum("count").alias("target_count"))
     totals = baseline.groupBy("feature_name").agg(F.sum("count").alias("baseline_count"))
     shares = (
-        target.join(baseline.withColumnRenamed("count", "b"), ["feature_name", "value"], "left")
-        .join(sizes, ["cohort", "feature_name"])
+        join_per_key(target, sizes, ["cohort", "feature_name"])
+        .join(baseline.withColumnRenamed("count", "b"), ["feature_name", "value"], "left")
         .join(F.broadcast(totals), "feature_name", "left")
         .select("*", *formulas(p="zeroifnull(b) / baseline_count", q="count / target_count"))
     )

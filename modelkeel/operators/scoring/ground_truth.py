@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import ColumnOrName
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import with_position
 
 
@@ -32,7 +33,7 @@ def attach_by_prompt(
         )
     )
     keyed = results.withColumn("prompt_key", prompt_key("prompt"))
-    matched = keyed.join(labels, "prompt_key", "left").select(*results.columns, *labels.columns)
+    matched = join_per_key(keyed, labels, ["prompt_key"], "left")
     return matched.fillna({"candidates": 0, "ground_truth": ""})
 
 

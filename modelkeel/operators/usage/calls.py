@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import formulas
 from modelkeel.functions.numbers import finite, is_finite
 from modelkeel.functions.times import duration_text, milliseconds_between
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.quantiles import exact_quantiles
 from modelkeel.operators.scoring.retries import CALL_CLASSES, classify_call
 from modelkeel.operators.usage.tokens import AGGREGATE
@@ -39,11 +40,10 @@ def minibatch_summary(calls: DataFrame) -> DataFrame:
         )
     )
     starts = calls.groupBy(*batch).agg(F.min("event_time").alias("started_at"))
-    rows = pin(
-        calls.groupBy(*batch, "input_row_id")
-        .agg(*formulas(finished_at="max(event_time)", has_succeeded="any(hundreds = 2)"))
-        .join(starts, batch)
+    finishes = calls.groupBy(*batch, "input_row_id").agg(
+        *formulas(finished_at="max(event_time)", has_succeeded="any(hundreds = 2)")
     )
+    rows = pin(join_per_key(finishes, starts, batch))
     requests = {f"requests_{n}xx": f"count_if(hundreds = {n})" for n in (2, 4, 5)}
     tokens = {
         name: f"zeroifnull(sum(if(hundreds = 2, {name}, 0)))"

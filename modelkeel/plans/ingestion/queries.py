@@ -33,7 +33,7 @@ def ingest_inference_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the input envelopes in hour folders, then flatten a window of those into a table."""
     folder = new_folder(spark, "inference-logs")
     logged = _of_type(load(spark, data_dir, "inference_logs"), MODEL_INPUTS)
-    referred = logged.select(F.col("dataref").alias("path"))
+    referred = logged.select(F.col("dataref").alias("path")).distinct()
     payloads = load(spark, data_dir, "stored_files").join(referred, "path", "left_semi")
     run_together(
         spark,

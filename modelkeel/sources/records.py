@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelkeel.operators.core.frames import task_count
 from modelkeel.operators.core.ordering import number_blocks
 from modelkeel.sources.tables import Schema, folder_columns, write_jsonl
 
@@ -14,12 +15,13 @@ def write_records(
 ) -> None:
     """Write JSON lines such that a folder's files, read in path order, follow ``order``.
 
-    There is one folder per value of the ``folders`` columns, which also stay in the lines.
+    There is one folder per value of the ``folders`` columns, which also stay in the lines. The
+    table is read more than once, so it should be stored or pinned.
     """
     copies = folder_columns(folders)
     ordered = (
         df.withColumns(copies)
-        .repartitionByRange(*copies, *order)
+        .repartitionByRange(task_count(df), *copies, *order)
         .sortWithinPartitions(*copies, *order)
     )
     write_jsonl(ordered, path, list(copies))

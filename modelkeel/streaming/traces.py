@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelkeel.functions.columns import ColumnOrName
-from modelkeel.functions.times import duration_text, to_instant, to_utc
+from modelkeel.functions.times import duration_text, to_instant, to_utc, utc_literal
 from modelkeel.operators.ingestion.span_trees import measure_trees
 from modelkeel.operators.ingestion.spans import SPAN_KEY, valid_spans, with_span_fields
 from modelkeel.sources.tables import replace_partitions
@@ -43,11 +43,13 @@ def start_trace_assembly(
 
     def close_sessions(sessions: DataFrame, batch: int) -> None:
         sessions = pin(sessions)
-        first_day = sessions.agg(F.min(to_utc("session.start").cast("date"))).first()[0]
-        if first_day is None:
+        first = sessions.agg(F.min(to_utc("session.start"))).first()[0]
+        if first is None:
             return
+        # The day prunes folders, and the time skips that day's earlier files by their statistics.
+        since = (F.col("day") >= first.date()) & (F.col("end_time") >= utc_literal(first))
         filed = spark.read.schema(spans.schema).parquet(output.path("spans"))
-        recent = filed.where((F.col("day") >= first_day) & lateness.is_on_time("end_time"))
+        recent = filed.where(since & lateness.is_on_time("end_time"))
         traces = _roots_of_sessions(sessions, recent, gap).withColumn("batch", F.lit(batch))
         replace_partitions(traces, output.path("traces"), ["batch"])
 

@@ -35,7 +35,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def pin(df: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, cutting its lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    pinned = df.checkpoint()
+    # A checkpoint forgets how it is partitioned. Restating the count moves no row, and where it
+    # is one, as for a table of metrics, it spares the later steps their shuffles.
+    partitions = pinned.rdd.getNumPartitions()
+    return pinned.coalesce(partitions) if partitions == 1 else pinned
 
 
 def pin_with_size(df: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from modelkeel.errors import InvalidInputError, TooManyFailuresError
 from modelkeel.operators.core import guards, ordering
 from modelkeel.operators.core.frames import stringify_nested, with_evaluated
 from modelkeel.operators.core.grid_search import nearest_points
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.kmeans import fit_centres
 from modelkeel.operators.core.neighbors import best_matches, cosine_scores
 from modelkeel.operators.core.point_in_time import FeatureSet, point_in_time_join
 from modelkeel.operators.core.quantiles import cut_points, exact_quantiles
+from modelkeel.operators.evaluation.detection import box_overlap
 from tests.support import assert_rows
 
 KEYS = ["hot"] * 70 + [None] * 20 + ["a", "b", "b", "z"]
@@ -135,7 +137,50 @@ def test_grid_search_equals_all_pairs(frame):
         k=5,
         cell_points=4,
     )
-    assert_rows(nearest, list(nearest_by_brute_force(probes, candidates, math.dist, 5)))
+    distances = nearest.withColumn("score", -F.col("score"))
+    assert_rows(distances, list(nearest_by_brute_force(probes, candidates, math.dist, 5)))
+
+
+def test_grid_search_finds_the_best_overlap_in_a_crowded_image(frame):
+    generator = random.Random(5)
+
+    def boxes(count):
+        for number in range(count):
+            x, y = (generator.randrange(20) / 20 for _ in "xy")
+            width, height = (generator.choice([0.05, 0.2, 0.25, 0.3, 0.9]) for _ in "xy")
+            yield "image", number, [x, y, x + width, y + height]
+
+    def lack_of_overlap(a, b):
+        shared = math.prod(max(min(a[i + 2], b[i + 2]) - max(a[i], b[i]), 0) for i in (0, 1))
+        return -shared / (sum((c[2] - c[0]) * (c[3] - c[1]) for c in (a, b)) - shared)
+
+    probes, candidates = [*boxes(150), ("image", -1, [7.0, 7.0, 8.0, 8.0])], list(boxes(900))
+    picks = nearest_points(
+        frame("g string, probe_id int, vector array<double>", probes),
+        frame("g string, candidate_id int, vector array<double>", candidates),
+        ["g"],
+        dimensions=4,
+        k=1,
+        nearness=box_overlap(0.5),
+        cell_points=2,
+    )
+    best = nearest_by_brute_force(probes, candidates, lack_of_overlap, 1)
+    expected = [(probe, box, -lack, place) for probe, box, lack, place in best if lack <= -0.5]
+    assert 50 < len(expected) < len(probes)
+    assert_rows(picks.where("score >= 0.5"), expected)
+
+
+def test_a_hot_key_is_split_in_a_join_to_its_own_totals(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(5000).selectExpr("id", "if(id < 50, id, NULL) AS k")
+    joined = join_per_key(rows, rows.groupBy("k").count(), ["k"])
+    means = joined.groupBy("k").agg(F.expr("sum(id / count)"))
+    assert_rows(means, [(None, 2524.5), *((k, float(k)) for k in range(50))])
+    means.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 def test_centres_find_unequal_clusters_in_any_row_order(frame):

@@ -14,6 +14,7 @@ from modelkeel.jobs import history, monitors
 from modelkeel.operators.monitoring import drift, histograms, importance, quality, thresholds
 from modelkeel.operators.monitoring.drift import DriftSettings
 from modelkeel.operators.monitoring.features import Features, comparable_features
+from modelkeel.operators.monitoring.forest import ForestSettings
 from modelkeel.operators.monitoring.performance import Outcome, performance_metrics
 from modelkeel.sources.upserts import UpsertTable
 from tests.support import assert_rows, json_lines
@@ -209,3 +210,18 @@ def test_recording_a_day_again_replaces_only_that_day(spark, frame, output):
         history.record_metrics(frame("value double", [value]), output, "drift", date(2025, 1, day))
     expected = [(0.3, date(2025, 1, 1)), (0.2, date(2025, 1, 2))]
     assert_rows(spark.read.parquet(f"{output}/drift"), expected)
+
+
+def test_shards_agree_on_an_interaction_and_ignore_a_many_valued_decoy(spark):
+    rows = spark.range(6000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS n",
+        "pmod(xxhash64(n, 1), 100) AS x",
+        "pmod(xxhash64(n, 2), 2) = 0 AS flag",
+        "string(pmod(xxhash64(n, 3), 30)) AS decoy",
+        "if(n % 7 = 1, NULL, 1.5) AS constant",
+    )
+    features, target = ["x", "flag", "decoy", "constant"], F.expr("x > 40 AND flag OR n % 5 = 1")
+    learned = importance.feature_importance(rows, features, target, ForestSettings(shard_rows=500))
+    shares = dict(learned.collect())
+    assert min(shares["x"], shares["flag"]) > 0.25 and shares["constant"] == 0
+    assert shares["decoy"] < 0.1
