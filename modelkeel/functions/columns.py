@@ -40,6 +40,11 @@ def group_of(keys: Sequence[str]) -> Column:
     return F.struct(*keys or [F.lit(0).alias("_all")])
 
 
+def fields_of(group: str, keys: Sequence[str]) -> list[Column]:
+    """The keys inside a column made by `group_of`, each under its own name."""
+    return [F.col(group)[key].alias(key) for key in keys]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds; true if there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

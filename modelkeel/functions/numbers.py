@@ -19,6 +19,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def correlation(x: str, y: str) -> Column:
+    """Aggregate to Pearson's correlation; null on a constant, where ``corr`` fails in ANSI mode."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def equal_width_bin(value: Column, low: Column, high: Column, bins: Column | int) -> Column:
     """The 0-based bin of a value in ``[low, high]``; the last bin includes ``high``."""
     place = or_else(F.floor(F.try_divide((value - low) * bins, high - low)), 0)

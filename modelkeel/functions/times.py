@@ -48,6 +48,11 @@ def milliseconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (seconds * 1000).cast("double")
 
 
+def time_slot(instant: ColumnOrName, width: timedelta) -> Column:
+    """The number of whole ``width`` periods from the epoch to a zoned timestamp."""
+    return F.floor(F.unix_millis(instant) / (width // timedelta(milliseconds=1)))
+
+
 def duration_text(duration: timedelta) -> str:
     """A duration in the form that windows and watermarks take."""
     return f"{duration // timedelta(milliseconds=1)} milliseconds"

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas, lookup, or_else
 from modelkeel.functions.text import has_text
-from modelkeel.operators.core.frames import run_together, stack
+from modelkeel.operators.core.frames import run_together, stack, union_all
 from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import top_per_group
+from modelkeel.operators.ingestion import spans
 from modelkeel.operators.judging import diagnosis, ratings
 from modelkeel.operators.judging.ratings import ANSWER_METRICS, Judge, RatingTargets
 from modelkeel.operators.judging.topics import NO_TOPIC, with_topics
@@ -23,6 +24,7 @@ from modelkeel.workspace import pin
 
 GOOD_EXAMPLES = 20
 UNRATED = -1
+VIOLATIONS = "ViolationCount"
 
 
 def judge_answers(
@@ -33,6 +35,27 @@ def judge_answers(
     return journaled(answers, ask, f"{output}/judged")
 
 
+def judge_traces(
+    raw_spans: DataFrame, output: str, judge: Judge, metrics: Sequence[str], threads: int = 1
+) -> DataFrame:
+    """Judge traced answers and the lookups behind them, in the form that the index jobs take.
+
+    There is one row per answer and index that its trace searched. The retrieval reply is that of
+    the trace's best lookup in the index, so an index is blamed only if all of them were poor.
+    """
+    valid = spans.valid_spans(raw_spans)
+    ask = partial(judge_answers, judge=judge, threads=threads)
+    answers, lookups = run_together(
+        raw_spans.sparkSession,
+        partial(ask, spans.traced_answers(valid), f"{output}/answers", metrics=metrics),
+        partial(ask, spans.traced_lookups(valid), f"{output}/lookups", metrics=["retrieval"]),
+    )
+    best = F.max_by("replies.retrieval", ratings.parse_retrieval_score("replies.retrieval"))
+    searched = lookups.groupBy("trace_id", "index_id").agg(best.alias("retrieval"))
+    replies = F.col("replies").withField("retrieval", F.col("retrieval"))
+    return answers.join(searched, "trace_id").withColumn("replies", replies).drop("retrieval")
+
+
 def monitor_answer_quality(
     judged: DataFrame,
     output: str,
@@ -52,11 +75,8 @@ def monitor_answer_quality(
     def publish() -> DataFrame:
         summary = ratings.rating_summary(rated, ["metric", *by], targets)
         summary = store(summary, f"{output}/metrics/answer_quality")
-        values = {PASS_RATE: "pass_rate", AVERAGE_SCORE: or_else("average_score", 0.0)}
-        limits = {PASS_RATE: targets.pass_rate, AVERAGE_SCORE: targets.average}
-        flat = stack(summary, ["metric", *by], values, "metric_name", "metric_value")
-        flat = with_breaches(flat.withColumn("threshold_value", lookup("metric_name", limits)))
-        publish_signal(flat, output, "answer_quality", "metric", period)
+        signal = _signal_rows(summary, by, targets)
+        publish_signal(signal, output, "answer_quality", "metric", period)
         return summary
 
     all_ratings = rated.select("trace_id", "metric", or_else("rating", UNRATED).alias("rating"))
@@ -70,12 +90,14 @@ def monitor_answer_quality(
     return summary
 
 
-def detect_index_actions(judged: DataFrame, output: str) -> DataFrame:
+def detect_index_actions(
+    judged: DataFrame, output: str, metrics: Sequence[str] = ANSWER_METRICS
+) -> DataFrame:
     """Find indexes behind breached metrics by a simple rule, and write the kept actions.
 
     ``summary`` has a line per action, and ``actions`` a folder with the answers behind it.
     """
-    scored = _breached_ratings(judged).dropna(subset="question")
+    scored = _breached_ratings(judged, metrics).dropna(subset="question")
     actions = pin(diagnosis.low_retrieval_actions(scored))
     kept = actions.where("kept").drop("kept")
     keys = ["index_id", "metric"]
@@ -89,13 +111,15 @@ def detect_index_actions(judged: DataFrame, output: str) -> DataFrame:
     return actions
 
 
-def analyze_index_actions(judged: DataFrame, output: str, seed: int = 0) -> DataFrame:
+def analyze_index_actions(
+    judged: DataFrame, output: str, metrics: Sequence[str] = ANSWER_METRICS, seed: int = 0
+) -> DataFrame:
     """Find indexes behind breached metrics by statistical tests, topic by topic.
 
     Returns one merged action per index and writes it to ``summary``. ``evidence`` holds every bad
     answer in a significant finding, and the good answers whose retrieval was best.
     """
-    cohorts = diagnosis.problem_cohorts(_breached_ratings(judged), seed)
+    cohorts = diagnosis.problem_cohorts(_breached_ratings(judged, metrics), seed)
     cohorts = cohorts.dropna(subset=["index_id", "retrieval_score"]).where(has_text("question"))
     keys = ["index_id", "metric"]
     good = cohorts.where("cohort = 'good'")
@@ -125,8 +149,26 @@ def analyze_index_actions(judged: DataFrame, output: str, seed: int = 0) -> Data
     return actions
 
 
-def _breached_ratings(judged: DataFrame) -> DataFrame:
-    scored = pin(diagnosis.scored_ratings(judged, "answer"))
+def _signal_rows(summary: DataFrame, by: Sequence[str], targets: RatingTargets) -> DataFrame:
+    """The summary as metric rows. Those with a null ``metric`` count the violations of all."""
+    violations = {VIOLATIONS: F.col("violations").cast("double")}
+    values = {PASS_RATE: "pass_rate", AVERAGE_SCORE: or_else("average_score", 0.0), **violations}
+    totals = summary.groupBy(*by).agg(F.sum("violations").alias("violations"))
+    rows = union_all(
+        [
+            stack(summary, ["metric", *by], values, "metric_name", "metric_value"),
+            stack(totals, by, violations, "metric_name", "metric_value"),
+        ]
+    )
+    limits = {PASS_RATE: targets.pass_rate, AVERAGE_SCORE: targets.average}
+    details = F.concat_ws("/metric=", F.lit("violations"), "metric")
+    return with_breaches(
+        rows.withColumns({"threshold_value": lookup("metric_name", limits), "details": details})
+    )
+
+
+def _breached_ratings(judged: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    scored = pin(diagnosis.scored_ratings(judged, metrics, keep=["answer"]))
     return scored.where(F.col("metric").isin(ratings.breached_metrics(scored)))
 
 

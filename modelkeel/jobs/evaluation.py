@@ -1,6 +1,6 @@
-"""Jobs that run a model over a labelled table and report how well it did."""
+"""Jobs that report how well a model did on a labelled table, running it first if need be."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import pandas as pd
@@ -12,6 +12,7 @@ from modelkeel.operators.core.guards import require_columns, require_rows
 from modelkeel.operators.datasets.records import drop_empty_rows
 from modelkeel.operators.evaluation.classification import classification_report, confusion_counts
 from modelkeel.operators.evaluation.regression import Evaluator, finite_pairs, regression_scores
+from modelkeel.operators.evaluation.tasks import task_metrics
 from modelkeel.operators.monitoring.features import Features, complete_rows
 from modelkeel.operators.scoring.endpoint import predict
 from modelkeel.sources.tables import store, write_jsonl
@@ -21,6 +22,15 @@ Model = Callable[[pd.DataFrame], pd.DataFrame]
 """Maps a batch of features to a frame with one ``prediction`` per row."""
 
 
+def evaluate_predictions(
+    table: DataFrame, output: str, task: str, truth: str, prediction: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Write the ``metrics`` of one of `tasks.TASKS` for predictions that are already in a table."""
+    metrics = pin(task_metrics(require_rows(table, "the predictions"), task, truth, prediction, by))
+    write_jsonl(metrics, f"{output}/metrics")
+    return metrics
+
+
 def evaluate_classifier(
     table: DataFrame, output: str, model: Model, features: Features, label: str, key: str
 ) -> DataFrame:

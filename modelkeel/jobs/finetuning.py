@@ -13,12 +13,17 @@ from modelkeel.functions.text import Tokenizer, words
 from modelkeel.operators.core.frames import run_together, union_all
 from modelkeel.operators.core.guards import count_matching, require_rows, require_success_ratio
 from modelkeel.operators.datasets.conversations import Teacher, teach, validate_conversations
-from modelkeel.operators.datasets.examples import PAD, generation_examples
+from modelkeel.operators.datasets.examples import (
+    PAD,
+    class_ids,
+    classification_examples,
+    generation_examples,
+)
 from modelkeel.operators.datasets.records import drop_empty_rows
 from modelkeel.operators.datasets.sampling import with_subset
 from modelkeel.sources.journal import journaled
 from modelkeel.sources.records import write_records
-from modelkeel.sources.tables import write_jsonl
+from modelkeel.sources.tables import store, write_jsonl
 from modelkeel.workspace import pin
 
 logger = logging.getLogger(__name__)
@@ -61,6 +66,29 @@ def prepare_finetune_data(
     return examples
 
 
+def prepare_classification_data(
+    rows: DataFrame,
+    output: str,
+    text: str,
+    label: str,
+    length: int,
+    tokenize: Tokenizer = words,
+    pad: str | int = PAD,
+) -> DataFrame:
+    """Write the ``classes`` of split ``train``, and fixed-length ``examples`` of every ``split``.
+
+    A label that the training split lacks cannot be learned. Its examples stay, with a null
+    ``class_id``, so that an evaluation counts them as missed.
+    """
+    filled = drop_empty_rows(rows, ["split", text, label])
+    training = require_rows(filled.where("split = 'train'"), "the training split")
+    classes = store(class_ids(training, label), f"{output}/classes")
+    numbered = filled.join(classes, label, "left").select(*rows.columns, "class_id")
+    examples = classification_examples(numbered, text, length, tokenize, pad)
+    write_jsonl(examples, f"{output}/examples", ["split"])
+    return examples
+
+
 def check_conversations(
     records: DataFrame, output: str, multi_turn: bool = True, minimum: int = MIN_CONVERSATIONS
 ) -> DataFrame:

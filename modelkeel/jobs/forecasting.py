@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelkeel.errors import InvalidInputError
 from modelkeel.operators.core.frames import run_together
 from modelkeel.operators.core.guards import require_columns
+from modelkeel.operators.evaluation.regression import finite_pairs
 from modelkeel.operators.forecasting import hierarchy, series
 from modelkeel.operators.forecasting.series import Calendar, SeriesModel
 from modelkeel.sources.tables import Schema, read_table, store, write_partitioned
@@ -56,6 +57,22 @@ def forecast_models(
     return store(_forecast(models, setup, quantiles), f"{output}/forecasts")
 
 
+def backtest_models(
+    demand: DataFrame, output: str, setup: ForecastSetup, origins: int, step: int = 1
+) -> DataFrame:
+    """Write the ``backtest`` and return its ``errors``, overall, per series and per horizon.
+
+    The first of the ``origins`` is the last period before the cutoff.
+    """
+    first = setup.cutoff - timedelta(days=setup.calendar.days)
+    trials = series.backtest(
+        demand, setup.keys, setup.calendar, first, origins, setup.horizon, step, setup.model
+    )
+    trials = store(trials, f"{output}/backtest")
+    pairs = finite_pairs(trials, "actual", "prediction", [*setup.keys, "horizon"])
+    return store(series.forecast_errors(pairs, setup.keys), f"{output}/errors")
+
+
 def forecast_hierarchy(
     demand: DataFrame, output: str, setup: ForecastSetup, level: str
 ) -> DataFrame:

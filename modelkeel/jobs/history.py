@@ -18,8 +18,12 @@ _COLUMNS = ("inference_id", "deployment", "event_time", "written_at", "label", "
 
 
 def record_metrics(metrics: DataFrame, path: str, signal: str, day: date) -> None:
-    """File any monitor's metric table under ``<signal>/day=...``, replacing that day's only."""
-    replace_partitions(metrics.withColumn("day", F.lit(day)), f"{path}/{signal}", ["day"])
+    """File any monitor's metric table under ``<signal>/day=...``, replacing that day's only.
+
+    A backfill has a ``day`` column of its own, and replaces the days that it covers instead.
+    """
+    dated = metrics if "day" in metrics.columns else metrics.withColumn("day", F.lit(day))
+    replace_partitions(dated, f"{path}/{signal}", ["day"])
 
 
 def update_accuracy_history(

@@ -3,10 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from modelkeel.functions.text import utf8_text
+from modelkeel.errors import NoDataError
+from modelkeel.functions.text import has_text, utf8_text
 from modelkeel.operators.core.frames import small_table
+from modelkeel.operators.core.guards import require_columns
 from modelkeel.operators.core.joins import join_per_key
+from modelkeel.operators.retrieval import search
 from modelkeel.operators.retrieval.chunks import (
     Chunking,
     Embedder,
@@ -22,6 +26,7 @@ from modelkeel.sources.upserts import UpsertTable
 from modelkeel.workspace import pin
 
 INDEX_SCHEMA = "chunk_id string, content_hash string, content string, embedding array<float>"
+EMBEDDING_BATCH = 100
 
 
 def chunk_folder(
@@ -53,7 +58,7 @@ def refresh_index(
     path: str,
     embedder: Embedder,
     chunking: Chunking = Chunking(),
-    batch_size: int = 100,
+    batch_size: int = EMBEDDING_BATCH,
 ) -> DataFrame:
     """Make the index hold exactly the chunks of an export of ``(path, content)`` files.
 
@@ -88,6 +93,27 @@ def refresh_index(
     )
 
 
+def search_index(
+    questions: DataFrame, path: str, output: str, embedder: Embedder, k: int, exact: bool = False
+) -> DataFrame:
+    """Write for each unique ``query_id`` the ``k`` chunks nearest its ``question``, as a context.
+
+    The embedder must be the one that the index was built with.
+    """
+    require_columns(questions, ["query_id", "question"], "the questions")
+    chunks = open_index(questions.sparkSession, path).read()
+    if chunks is None:
+        raise NoDataError(f"There is no index at {path}.")
+    vector = embedding_of("question", embedder, EMBEDDING_BATCH).alias("vector")
+    asked = pin(questions.where(has_text("question")).select(F.col("query_id").alias("id"), vector))
+    find = search.exact_search if exact else search.approximate_search
+    hits = find(asked, chunks.selectExpr("chunk_id AS id", "embedding AS vector"), k)
+    ranked = hits.withColumnRenamed("cosine", "score").join(
+        chunks.selectExpr("chunk_id AS passage_id", "content"), "passage_id"
+    )
+    return store(search.build_context(questions, ranked), output)
+
+
 def _raw_chunks(files: DataFrame, chunking: Chunking) -> DataFrame:
     documents = files.where(chunking.accepts("path"))
     return split_into_chunks(documents, ["path"], utf8_text("content"), chunking).selectExpr(

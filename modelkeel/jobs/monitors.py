@@ -5,7 +5,7 @@ so all monitors of one model can share an output folder.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from functools import partial
 
@@ -69,7 +69,7 @@ def monitor_data_drift(
     metrics = with_breaches(union_all([distances, sizes]).select(columns))
     published, _ = run_together(
         spark,
-        partial(_publish, metrics, output, signal, "feature_name"),
+        partial(_publish, metrics, output, signal, ["feature_name"], f"histograms/{signal}"),
         partial(_write_histograms, dict(zip(lazy_counts, counts, strict=True)), output, signal),
     )
     return published
@@ -85,6 +85,8 @@ def monitor_prediction_drift(
 ) -> DataFrame:
     """Measure how each deployment's model outputs have drifted from the baseline's."""
     signal = "prediction_drift"
+    if not predictions.names:
+        raise InvalidInputError("Name at least one model output to compare.")
     require_columns(baseline, predictions.names, "the baseline")
     require_columns(target, [deployment, *predictions.names], "the target")
     distances = drift.drift_by_group(baseline, target, [deployment], predictions)
@@ -92,9 +94,10 @@ def monitor_prediction_drift(
     metrics = with_breaches(distances.withColumn("threshold_value", F.lit(threshold)))
     lazy_counts = drift.counts_by_kind(baseline, target, predictions)
     counts = {kind: pin(table) for kind, table in lazy_counts.items()}
+    nesting = [deployment, "feature_name"]
     published, _ = run_together(
         baseline.sparkSession,
-        partial(_publish, metrics, output, signal, deployment, "feature_name"),
+        partial(_publish, metrics, output, signal, nesting, f"histograms/{signal}"),
         partial(_write_histograms, counts, output, signal),
     )
     return published
@@ -135,24 +138,22 @@ def monitor_data_quality(
     target: DataFrame,
     output: str,
     settings: QualitySettings = QualitySettings(),
+    period: str | None = None,
 ) -> DataFrame:
-    """Measure null, type-error and out-of-bounds rates, allowing the baseline's own plus some."""
+    """Measure null, type-error and out-of-bounds rates, allowing the baseline's own plus some.
+
+    With ``period``, each value of that target column is judged by itself, as if in its own run.
+    """
+    by = [period] if period else []
+    require_columns(target, by, "the target")
     wanted = baseline.columns if settings.features is None else settings.features
     features = [name for name in wanted if name in target.columns]
     if not features:
         raise InvalidInputError("The baseline and the target share no feature.")
     require_plain_names(features)
-    sides = {
-        "baseline": require_rows(baseline, "the baseline"),
-        "target": require_rows(target, "the target"),
-    }
-    allowed = profile_baseline(baseline, output, features)
-    rates = (
-        quality.quality_rates(sides, allowed)
-        .groupBy("feature_name", "metric_name")
-        .agg(*formulas(**{side: f"max(if(side = '{side}', rate, NULL))" for side in sides}))
-        .join(F.broadcast(allowed.ranges), "feature_name")
-    )
+    require_rows(target, "the target")
+    allowed = profile_baseline(require_rows(baseline, "the baseline"), output, features)
+    rates = quality.quality_rates(target, allowed, by)
     is_number, metric = F.col("kind") == NUMERICAL, F.col("metric_name")
     is_wanted = F.when(is_number, metric.isin(*settings.numerical_metrics)).otherwise(
         metric.isin(*settings.categorical_metrics)
@@ -162,13 +163,15 @@ def monitor_data_quality(
         F.lit(Decimal(str(settings.categorical_tolerance)))
     )
     metrics = rates.where(is_wanted).select(
+        *by,
         "feature_name",
         "metric_name",
-        F.col("target").cast("double").alias("metric_value"),
-        F.col("baseline").cast("double").alias("baseline_value"),
-        (F.col("baseline") + tolerance).cast("double").alias("threshold_value"),
+        F.col("rate").cast("double").alias("metric_value"),
+        F.col("baseline_rate").cast("double").alias("baseline_value"),
+        (F.col("baseline_rate") + tolerance).cast("double").alias("threshold_value"),
     )
-    return _publish(with_breaches(metrics), output, "data_quality", "feature_name")
+    nesting = ["feature_name", *by]
+    return _publish(with_breaches(metrics), output, "data_quality", nesting, "profile")
 
 
 def select_features(
@@ -188,6 +191,28 @@ def select_features(
     return ranked
 
 
+def monitor_top_features(
+    baseline: DataFrame,
+    production: DataFrame,
+    output: str,
+    target: str,
+    n: int,
+    settings: DriftSettings = DriftSettings(),
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """`monitor_data_drift` on only those of the ``n`` features that drive ``target`` most.
+
+    On a wide table this keeps features that the model ignores from raising alerts. Returns each
+    monitored feature's ``place`` and ``importance`` beside its drift.
+    """
+    require_columns(baseline, [target], "the baseline")
+    candidates = [name for name in settings.features or baseline.columns if name != target]
+    ranked = select_features(baseline, production, output, candidates, F.col(target), n, forest)
+    selected = ranked.where("selected").select("feature_name", "place", "importance")
+    narrowed = replace(settings, features=[row.feature_name for row in selected.collect()])
+    return selected.join(monitor_data_drift(baseline, production, output, narrowed), "feature_name")
+
+
 def monitor_attribution_drift(
     baseline: DataFrame,
     production: DataFrame,
@@ -213,7 +238,7 @@ def monitor_attribution_drift(
     metric = compared.agg(F.max("ndcg").alias("metric_value")).withColumns(
         {"metric_name": F.lit(RANKING_AGREEMENT), "threshold_value": F.lit(threshold)}
     )
-    _publish(with_breaches(metric), output, "attribution_drift")
+    _publish(with_breaches(metric), output, "attribution_drift", details="importance")
     return compared.withColumn("breached", F.col("ndcg") < threshold)
 
 
@@ -228,12 +253,18 @@ def monitor_performance(
     """Score predictions against observed outcomes, per deployment if that column is named."""
     by = [deployment] if deployment else []
     metrics = performance_metrics(rows, thresholds, classes, numbers, by)
-    return _publish(metrics, output, "model_performance", deployment)
+    return _publish(metrics, output, "model_performance", by)
 
 
-def _publish(metrics: DataFrame, output: str, signal: str, *nesting: str | None) -> DataFrame:
+def _publish(
+    metrics: DataFrame,
+    output: str,
+    signal: str,
+    nesting: Sequence[str] = (),
+    details: str | None = None,
+) -> DataFrame:
     stored = store(metrics, f"{output}/metrics/{signal}")
-    publish_signal(stored, output, signal, *nesting)
+    publish_signal(stored.withColumn("details", F.lit(details)), output, signal, *nesting)
     return stored
 
 

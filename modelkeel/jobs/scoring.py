@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import formulas, named
+from modelkeel.functions.answers import Cleaning, clean_reply
+from modelkeel.functions.columns import formulas, lookup, named
 from modelkeel.functions.json_values import json_literal
 from modelkeel.functions.numbers import finite
 from modelkeel.operators.core.frames import run_together
@@ -35,12 +36,25 @@ class FailurePolicy:
     min_success: float = 0.0
 
 
+@dataclass(frozen=True)
+class ResultLayout:
+    """How outcomes are written.
+
+    Lines hold the request and timings too unless they are ``keyed`` (see `results.keyed_lines`).
+    Failures go to ``errors`` if they are kept ``apart``, else to ``results`` with the rest.
+    """
+
+    keyed: bool = False
+    apart: bool = True
+
+
 def batch_score(
     table: DataFrame,
     output: str,
     endpoint: Endpoint,
     extra_fields: Mapping[str, Any] | None = None,
     installments: int = 1,
+    layout: ResultLayout = ResultLayout(),
 ) -> DataFrame:
     """Send every row to an endpoint, and write JSON lines to ``results`` and ``errors``.
 
@@ -54,10 +68,15 @@ def batch_score(
     prepared = table.select(F.col("custom_id").cast("string"), body.alias("request"))
     send = partial(send_requests, endpoint=endpoint)
     outcomes = journaled(prepared, send, f"{output}/journal", installments)
+    is_apart = (F.col("status") != "success") & layout.apart
+
+    def write(rows: DataFrame, folder: str) -> None:
+        write_jsonl(results.keyed_lines(rows) if layout.keyed else rows, f"{output}/{folder}")
+
     run_together(
         table.sparkSession,
-        partial(write_jsonl, outcomes.where("status = 'success'"), f"{output}/results"),
-        partial(write_jsonl, outcomes.where("status != 'success'"), f"{output}/errors"),
+        partial(write, outcomes.where(~is_apart), "results"),
+        partial(write, outcomes.where(is_apart), "errors"),
     )
     return outcomes
 
@@ -122,6 +141,31 @@ def run_benchmark(
     return formatted
 
 
+def clean_predictions(
+    predictions: DataFrame,
+    output: str,
+    steps: Cleaning,
+    prompt: str | None = None,
+    labels: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Write the rows with their ``prediction`` cleaned, then mapped by ``labels`` if given.
+
+    ``prompt`` names a column whose echo is removed first. A list of sampled replies becomes
+    ``prediction_1``, ``prediction_2`` and so on, as many as the longest list has.
+    """
+    require_columns(predictions, filter(None, ["prediction", prompt]), "the predictions")
+    replies = {"prediction": F.col("prediction")}
+    if dict(predictions.dtypes)["prediction"].startswith("array"):
+        longest = predictions.agg(F.max(F.array_size("prediction"))).first()[0] or 1
+        replies = {f"prediction_{n + 1}": F.get("prediction", n) for n in range(longest)}
+    cleaned = {name: clean_reply(reply, steps, prompt) for name, reply in replies.items()}
+    if labels:
+        cleaned = {name: lookup(text, labels) for name, text in cleaned.items()}
+    rows = predictions.select(*predictions.drop("prediction").columns, *named(cleaned))
+    write_jsonl(rows, output)
+    return rows
+
+
 def write_leaderboard(
     graded: DataFrame, output: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:

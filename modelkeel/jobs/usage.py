@@ -12,11 +12,12 @@ from modelkeel.operators.ingestion import spans
 from modelkeel.operators.scoring.requests import with_prompt
 from modelkeel.operators.scoring.results import is_successful, with_outcome
 from modelkeel.operators.usage import tokens
+from modelkeel.operators.usage.calls import congestion_report, endpoint_health, minibatch_summary
 from modelkeel.operators.usage.latency import latency_per_unit
 from modelkeel.operators.usage.token_estimator import estimated_tokens, fit_byte_weights
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.reports import write_signal_report
-from modelkeel.sources.tables import store, write_jsonl
+from modelkeel.sources.tables import store, write_jsonl, write_table
 from modelkeel.workspace import pin
 
 logger = logging.getLogger(__name__)
@@ -38,6 +39,19 @@ def report_token_statistics(calls: DataFrame, output: str, pivot: str) -> DataFr
     return metrics
 
 
+def report_scoring_run(calls: DataFrame, output: str, pivot: str) -> None:
+    """Write ``tokens``, ``minibatches``, ``endpoints`` and ``congestion`` from one call log."""
+    require_columns(calls, ["call_id"], "the call log")
+    distinct = calls.dropDuplicates(["call_id"])
+    run_together(
+        calls.sparkSession,
+        lambda: report_token_statistics(calls, f"{output}/tokens", pivot),
+        lambda: write_table(minibatch_summary(distinct), f"{output}/minibatches"),
+        lambda: write_table(endpoint_health(distinct), f"{output}/endpoints"),
+        lambda: write_table(congestion_report(calls), f"{output}/congestion"),
+    )
+
+
 def publish_call_counts(
     calls: DataFrame, output: str, signal: str, group: str, dimension: str
 ) -> None:
@@ -63,7 +77,9 @@ def monitor_span_tokens(raw_spans: DataFrame, output: str) -> DataFrame:
         statistics = store(tokens.model_call_statistics(calls), f"{output}/metrics/span_tokens")
         measures = {name: F.col(name).cast("double") for name in statistics.columns[2:]}
         metrics = stack(statistics, ["scope", "model"], measures, "metric_name", "metric_value")
-        by_model = metrics.withColumn("model", F.expr("if(scope = 'model', model, NULL)"))
+        by_model = metrics.withColumns(
+            {"model": F.expr("if(scope = 'model', model, NULL)"), "details": F.lit("samples")}
+        )
         write_signal_report(by_model, output, "span_tokens", dimension="model")
         return statistics
 

@@ -52,6 +52,12 @@ def cut_points(
     return _ranked(df, keys, value).groupBy(*keys).agg(*formulas(**picks))
 
 
+def mid_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and distinct finite ``value``, its ``<value>_rank``; ties share their mean."""
+    rank = F.expr("count_through - (count - 1) / 2").alias(f"{value}_rank")
+    return _ranked(df, keys, value).select(*keys, F.col("_value").alias(value), rank)
+
+
 def _ranked(df: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
     values = df.select(*keys, finite(value).alias("_value")).where("_value IS NOT NULL")
     return running_sums(values.groupBy(*keys, "_value").count(), keys, ["_value"], ["count"])

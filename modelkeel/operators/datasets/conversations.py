@@ -1,5 +1,6 @@
 """Chat records, whose ``messages`` column lists ``(role, content)`` structs."""
 
+import json
 import logging
 from collections.abc import Callable
 from functools import partial
@@ -14,6 +15,13 @@ logger = logging.getLogger(__name__)
 Teacher = Callable[[list[dict]], str | None]
 """Returns the next assistant turn for the messages so far; None or an ``OSError`` is a failure."""
 
+# System messages that make a teacher work towards its answer, for `deliberating`.
+STEP_BY_STEP = """Work through the question in a few short steps before you answer it. Reply with \
+one JSON object and nothing else, with your steps under "reason" and the result under "answer"."""
+DENSER_DRAFTS = """Summarise the text in four drafts of equal length, each holding facts that the \
+one before it left out. Reply with one JSON list and nothing else, with an object per draft that \
+has the draft under "answer"."""
+
 
 def validate_conversations(records: DataFrame, multi_turn: bool = True) -> DataFrame:
     """Add ``message_count``, ``is_valid``, the first ``reason`` against, and its ``fault_index``.
@@ -57,6 +65,25 @@ def teach(conversations: DataFrame, teacher: Teacher, threads: int = 1) -> DataF
     return conversations.withColumn("taught", rewrite("messages"))
 
 
+def deliberating(teacher: Teacher, instruction: str = STEP_BY_STEP, key: str = "answer") -> Teacher:
+    """A teacher that deliberates in JSON, of which the student is shown only the result.
+
+    The teacher gets ``instruction`` in place of the system message. The result is field ``key`` of
+    its reply, or of the last object in a list of drafts. Any other reply is a failure.
+    """
+
+    def ask(messages: list[dict]) -> str | None:
+        reply = teacher([{"role": "system", "content": instruction}, *messages[1:]])
+        try:
+            parsed = json.loads(reply)
+            result = (parsed[-1] if isinstance(parsed, list) else parsed)[key]
+        except (ValueError, LookupError, TypeError):
+            return None
+        return result if result is None or isinstance(result, str) else json.dumps(result)
+
+    return ask
+
+
 def _rewrite(teacher: Teacher, messages: list[dict]) -> list[dict] | None:
     if messages[-1]["role"] == "user":
         messages = [*messages, {"role": "assistant", "content": None}]

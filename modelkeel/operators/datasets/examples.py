@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import ColumnOrName, formulas
 from modelkeel.functions.text import Tokenizer, token_windows, words
 from modelkeel.operators.core.frames import with_evaluated
+from modelkeel.operators.core.ordering import with_position
 
 PAD = "<pad>"
 
@@ -36,6 +37,32 @@ def generation_examples(
     )
 
 
+def class_ids(df: DataFrame, label: str) -> DataFrame:
+    """The distinct non-null values of ``label``, with a ``class_id`` from 0 in ascending order."""
+    labels = df.select(label).dropna().distinct()
+    return with_position(labels, [], [label], "class_id").drop("group_size")
+
+
+def classification_examples(
+    df: DataFrame,
+    text: str,
+    length: int,
+    tokenize: Tokenizer = words,
+    pad: str | int = PAD,
+) -> DataFrame:
+    """Replace a text by as many padded windows of ``tokens`` as it takes to hold all of it."""
+    kept = df.drop(text).columns
+    windows = with_evaluated(df, _text=tokenize(F.col(text))).select(
+        *kept, F.posexplode(token_windows("_text", length, 0)).alias("window_no", "window")
+    )
+    return windows.select(
+        *kept,
+        "window_no",
+        fitted("window.tokens", length, pad).alias("tokens"),
+        F.size("window.tokens").alias("token_count"),
+    )
+
+
 def tagging_examples(df: DataFrame, text: str, tags: str, length: int) -> DataFrame:
     """Replace words and their tags, both space-separated, by windows of ``tokens`` and ``labels``.
 

@@ -9,6 +9,7 @@ from modelkeel.functions.columns import ColumnOrName, as_column, formulas
 from modelkeel.operators.core.ordering import running_sums, with_position
 
 SMALLEST_PROBABILITY = 1e-15
+_SCORES = ("precision", "recall", "f1")
 
 
 def with_precision_recall(counts: DataFrame, actual: str, predicted: str) -> DataFrame:
@@ -46,9 +47,26 @@ def class_scores(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def overall_scores(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``row_count``, ``accuracy`` and the unweighted means of `class_scores`."""
-    totals = formulas(row_count="sum(support)", accuracy="sum(correct) / sum(support)")
-    return classes.groupBy(*by).agg(*totals, *_macro_means())
+    """``row_count``, ``accuracy``, and the macro and support-weighted means of `class_scores`.
+
+    Two measures are not flattered by one large class: ``balanced_accuracy``, the mean recall of
+    the true classes, and ``matthews_correlation``, which is 0 if a side has only one class.
+    """
+
+    def beyond_chance(agreeing: str, left: str, right: str) -> str:
+        return f"(sum(double({agreeing})) * sum(support) - sum(double({left}) * {right}))"
+
+    spreads = " * ".join(beyond_chance(side, side, side) for side in ("support", "predicted"))
+    matthews = f"try_divide({beyond_chance('correct', 'support', 'predicted')}, sqrt({spreads}))"
+    return classes.groupBy(*by).agg(
+        *formulas(row_count="sum(support)", accuracy="sum(correct) / sum(support)"),
+        *_macro_means(),
+        *formulas(
+            **{f"weighted_{name}": f"sum(support * {name}) / sum(support)" for name in _SCORES},
+            balanced_accuracy="avg(recall) FILTER (WHERE support > 0)",
+            matthews_correlation=f"zeroifnull({matthews})",
+        ),
+    )
 
 
 def classification_report(confusion: DataFrame) -> DataFrame:
@@ -159,5 +177,4 @@ def probability_curves(df: DataFrame, is_positive: Column, score: str, step: int
 
 
 def _macro_means(where: str = "true") -> list[Column]:
-    names = ("precision", "recall", "f1")
-    return formulas(**{f"macro_{name}": f"avg({name}) FILTER (WHERE {where})" for name in names})
+    return formulas(**{f"macro_{name}": f"avg({name}) FILTER (WHERE {where})" for name in _SCORES})

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas
+from modelkeel.functions.numbers import correlation
 from modelkeel.operators.core.guards import require_rows
 from modelkeel.operators.core.kmeans import fit_centres, nearest_centres
 from modelkeel.operators.core.ordering import top_per_group
@@ -78,8 +79,8 @@ def pair_scores(pairs: DataFrame, by: Sequence[str], positive_from: float) -> Da
     ranked = pairs.join(ranks("similarity"), [*by, "similarity"]).join(ranks("gold"), [*by, "gold"])
     return ranked.groupBy(*by).agg(
         F.count("*").alias("pairs"),
-        _correlation("similarity", "gold").alias("pearson"),
-        _correlation("similarity_rank", "gold_rank").alias("spearman"),
+        correlation("similarity", "gold").alias("pearson"),
+        correlation("similarity_rank", "gold_rank").alias("spearman"),
         F.max("similarity_accuracy").alias("best_accuracy"),
     )
 
@@ -123,8 +124,3 @@ def linear_probe(train: DataFrame, test: DataFrame) -> DataFrame:
     labelled = pin(predicted.select("id", "label", name))
     accuracy = labelled.agg(F.expr("avg(int(label = predicted_label))")).first()[0]
     return labelled.withColumn("accuracy", F.lit(accuracy).cast("double"))
-
-
-def _correlation(x: str, y: str) -> Column:
-    """``corr``, which would raise an error on a constant column in ANSI mode."""
-    return F.expr(f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))")

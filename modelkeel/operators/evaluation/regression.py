@@ -8,11 +8,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import ColumnOrName, formulas, group_of
-from modelkeel.functions.numbers import bin_edge, equal_width_bin, finite
+from modelkeel.functions.columns import ColumnOrName, fields_of, formulas, group_of
+from modelkeel.functions.numbers import bin_edge, correlation, equal_width_bin, finite
 from modelkeel.operators.core.frames import stack
 from modelkeel.operators.core.guards import require_plain_names
-from modelkeel.operators.core.quantiles import exact_quantiles
+from modelkeel.operators.core.joins import join_per_key
+from modelkeel.operators.core.quantiles import exact_quantiles, mid_ranks
 
 Evaluator = Column | Callable[[DataFrame, Sequence[str]], DataFrame]
 """A caller's metric: an aggregate over ``actual`` and ``predicted``, or, if it needs more than
@@ -50,7 +51,34 @@ def regression_scores(
         if not isinstance(evaluator, Column):
             values = evaluator(rows, ["cohort"]).withColumnRenamed("value", name)
             scores = scores.join(values, "cohort", "left")
-    return scores.select("cohort.*", *names).drop("_all")
+    return scores.select(*fields_of("cohort", by), *names)
+
+
+def further_metrics() -> dict[str, Evaluator]:
+    """Evaluators that compare models across targets of different scale, or despite outliers.
+
+    ``mape`` skips zero targets, and ``rmsle`` is null if any value is negative.
+    """
+    spread = "max(actual) - min(actual)"
+    aggregates = {
+        "explained_variance": f"""if({spread} > 0,
+            1 - try_divide(var_pop(predicted - actual), var_pop(actual)), NULL)""",
+        "mape": "100 * avg(abs(try_divide(predicted - actual, actual)))",
+        "rmsle": """if(min(least(actual, predicted)) >= 0,
+            sqrt(avg(pow(log1p(predicted) - log1p(actual), 2))), NULL)""",
+        "normalized_mae": f"try_divide({ERROR_METRICS['mae']}, {spread})",
+        "normalized_rmse": f"try_divide({ERROR_METRICS['rmse']}, {spread})",
+    }
+    ranked = {"median_absolute_error": median_absolute_error, "spearman": rank_correlation}
+    return {name: F.expr(sql) for name, sql in aggregates.items()} | ranked
+
+
+def rank_correlation(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An `Evaluator`: Spearman's correlation of predicted with actual values."""
+    ranked = pairs
+    for side in ("actual", "predicted"):
+        ranked = join_per_key(ranked, mid_ranks(pairs, keys, side), [*keys, side])
+    return ranked.groupBy(*keys).agg(correlation("actual_rank", "predicted_rank").alias("value"))
 
 
 def median_absolute_error(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

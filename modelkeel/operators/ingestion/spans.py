@@ -87,6 +87,31 @@ def retrieval_lookups(spans: DataFrame) -> DataFrame:
     )
 
 
+def traced_answers(spans: DataFrame) -> DataFrame:
+    """What a judge needs of each top span that answered: ``question``, ``answer``, ``context``.
+
+    ``day`` is the UTC day on which the span ended.
+    """
+    tops = with_span_fields(spans.where("parent_id IS NULL"), "input", "output")
+    return distinct_spans(
+        with_evaluated(tops, input=parse_json("input"), output=parse_json("output")),
+        F.col("end_time").cast("date").alias("day"),
+        json_string("input", "$.question").alias("question"),
+        json_string("output", "$.answer").alias("answer"),
+        json_string("output", "$.context").alias("context"),
+    ).where("answer IS NOT NULL")
+
+
+def traced_lookups(spans: DataFrame) -> DataFrame:
+    """What a judge needs of each of the `retrieval_lookups`: its ``question`` and ``context``."""
+    return retrieval_lookups(spans).select(
+        *SPAN_KEY,
+        F.col("index_hash").alias("index_id"),
+        F.col("query").alias("question"),
+        F.array_join("texts", "\n").alias("context"),
+    )
+
+
 def join_parent(children: DataFrame, parents: DataFrame) -> DataFrame:
     """The children whose parent is among ``parents``, with that parent's other columns."""
     return children.join(

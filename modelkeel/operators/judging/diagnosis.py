@@ -14,6 +14,7 @@ from modelkeel.functions.distributions import fisher_exact_p, normal_two_sided_t
 from modelkeel.functions.numbers import random_key
 from modelkeel.operators.core.ordering import with_position
 from modelkeel.operators.judging.ratings import (
+    ANSWER_METRICS,
     BEST_RATING,
     RatingTargets,
     parse_retrieval_score,
@@ -30,11 +31,13 @@ SIGNIFICANCE = 0.05
 POOR_MEAN_RETRIEVAL = 3
 
 
-def scored_ratings(answers: DataFrame, *keep: str) -> DataFrame:
+def scored_ratings(
+    answers: DataFrame, metrics: Sequence[str] = ANSWER_METRICS, keep: Sequence[str] = ()
+) -> DataFrame:
     """The scored ratings of distinct judged answers, without the unrated ones."""
     scored = answers.withColumn("retrieval_score", parse_retrieval_score("replies.retrieval"))
     columns = ["trace_id", "index_id", "question", "retrieval_score", *keep]
-    return ratings_of(scored, columns).where("rating IS NOT NULL")
+    return ratings_of(scored, columns, metrics).where("rating IS NOT NULL")
 
 
 def problem_cohorts(ratings: DataFrame, seed: int = 0) -> DataFrame:

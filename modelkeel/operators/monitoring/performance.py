@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import group_of, lookup
+from modelkeel.functions.columns import fields_of, group_of, lookup
 from modelkeel.operators.core.frames import stack, union_all
 from modelkeel.operators.core.guards import require_columns
 from modelkeel.operators.evaluation.classification import (
@@ -57,10 +57,10 @@ def performance_metrics(
         raise InvalidInputError(f"Thresholds for unmeasured metrics: {', '.join(unknown)}.")
     wanted = rows.select("_scope").distinct().withColumn("metric_name", F.explode(F.lit(names)))
     metrics = wanted.join(union_all(parts), ["_scope", "metric_name"], "left").select(
-        "_scope.*",
+        *fields_of("_scope", by),
         "metric_name",
         "metric_value",
         F.zeroifnull("row_count").alias("row_count"),
         lookup("metric_name", thresholds).cast("double").alias("threshold_value"),
     )
-    return with_breaches(metrics.drop("_all"))
+    return with_breaches(metrics)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelkeel.functions.columns import formulas, quoted
+from modelkeel.functions.columns import fields_of, formulas, group_of, quoted
 from modelkeel.functions.numbers import finite
 from modelkeel.operators.core.frames import stack, union_all
 from modelkeel.operators.core.ordering import top_per_group
@@ -75,32 +75,40 @@ def impute(df: DataFrame, features: Features) -> DataFrame:
     return df.withColumns({**filled, "imputed": imputed})
 
 
-def quality_rates(tables: Mapping[str, DataFrame], allowed: Profile) -> DataFrame:
-    """Per named table (``side``), feature and metric, the ``rate`` of faulty rows to 5 places.
+def quality_rates(df: DataFrame, allowed: Profile, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, feature (with its ``kind``) and metric: ``rate`` and ``baseline_rate``.
 
-    A null is out of bounds if the value that `impute` would give it is. NaN and values of the
-    wrong type are not.
+    Rates are shares of faulty rows, to 5 places. A null is out of bounds if the value that `impute`
+    would give it in its group is; NaN and values of the wrong type are not. By its own profile a
+    baseline has no faults but nulls and infinities, so it is not read again.
     """
-    numbers, texts = [], []
-    for side, df in tables.items():
-        keep = [F.lit(side).alias("side")]
-        as_text = [name for name in allowed.types if _is_text(df, name)]
-        as_number = [name for name in allowed.types if name not in as_text]
-        for names, parts in ((as_number, numbers), (as_text, texts)):
-            cells = {name: _cell(df, name, allowed.types[name]) for name in names}
-            if cells:
-                parts.append(stack(df, keep, cells).select("side", "feature_name", "value.*"))
-    bounds = F.broadcast(allowed.ranges.drop("kind", "null_count"))
+    as_text = [name for name in allowed.types if _is_text(df, name)]
+    as_number = [name for name in allowed.types if name not in as_text]
+
+    def cells(names: Sequence[str]) -> DataFrame:
+        values = {name: _cell(df, name, allowed.types[name]) for name in names}
+        stacked = stack(df, [group_of(by).alias("cohort")], values)
+        return stacked.select("cohort", "feature_name", "value.*")
+
+    ranges = F.broadcast(allowed.ranges)
     faults = []
-    if numbers:
-        faults.append(_number_faults(union_all(numbers), bounds))
-    if texts:
-        faults.append(_text_faults(union_all(texts), bounds, allowed.allowed))
-    rates = {
-        metric: F.expr(f"CAST(round(CAST({count} AS decimal(19, 0)) / n, 5) AS decimal(6, 5))")
-        for metric, count in zip(QUALITY_METRICS, ("nulls", "mistyped", "outside"), strict=True)
-    }
-    return stack(union_all(faults), ["side", "feature_name"], rates, "metric_name", "rate")
+    if as_number:
+        faults.append(_number_faults(cells(as_number), ranges))
+    if as_text:
+        faults.append(_text_faults(cells(as_text), ranges, allowed.allowed))
+    counts = {NULL_RATE: "nulls", TYPE_ERROR_RATE: "mistyped", OUT_OF_BOUNDS_RATE: "outside"}
+    expected = f"""CASE metric_name WHEN '{NULL_RATE}' THEN null_count
+        WHEN '{OUT_OF_BOUNDS_RATE}' THEN infinite_count ELSE 0 END"""
+    rates = formulas(rate=_rate("faulty", "n"), baseline_rate=_rate(expected, "row_count"))
+    return (
+        stack(union_all(faults), ["cohort", "feature_name", "n"], counts, "metric_name", "faulty")
+        .join(ranges, "feature_name")
+        .select(*fields_of("cohort", by), "feature_name", "kind", "metric_name", *rates)
+    )
+
+
+def _rate(count: str, rows: str) -> str:
+    return f"CAST(round(try_divide(CAST({count} AS decimal(19, 0)), {rows}), 5) AS decimal(6, 5))"
 
 
 def _is_text(df: DataFrame, name: str) -> bool:
@@ -116,7 +124,9 @@ def _summary(name: str, data_type: T.DataType) -> str:
         '{NUMERICAL if is_number else CATEGORICAL}' AS kind,
         min({finite_number}) AS min_value,
         max({finite_number}) AS max_value,
-        count_if({quoted(name)} IS NULL) AS null_count)"""
+        count_if({quoted(name)} IS NULL) AS null_count,
+        count_if(abs({number}) = double('inf')) AS infinite_count,
+        count(*) AS row_count)"""
 
 
 def _cell(df: DataFrame, name: str, expected: T.DataType) -> Column:
@@ -146,7 +156,7 @@ def _number_faults(cells: DataFrame, bounds: DataFrame) -> DataFrame:
     sums = (
         cells.join(bounds, "feature_name")
         .withColumn("x", finite("number"))
-        .groupBy("side", "feature_name", "min_value", "max_value")
+        .groupBy("cohort", "feature_name", "min_value", "max_value")
         .agg(
             *formulas(
                 n="count(*)",
@@ -177,7 +187,7 @@ def _text_faults(cells: DataFrame, bounds: DataFrame, allowed: DataFrame) -> Dat
         .join(allowed.withColumn("is_allowed", F.lit(True)), ["feature_name", "value"], "left")
         .join(bounds, "feature_name")
         .withColumn("is_outside", F.expr(is_outside))
-        .groupBy("side", "feature_name")
+        .groupBy("cohort", "feature_name")
         .agg(
             *formulas(
                 n="sum(count)",

@@ -77,6 +77,21 @@ def is_successful() -> Column:
     return F.col("outcome") == SUCCESSFUL
 
 
+def keyed_lines(outcomes: DataFrame) -> DataFrame:
+    """Outcomes as batch APIs return them: ``custom_id``, ``response`` and ``error``.
+
+    The request is left out. A body that is JSON is nested as such, and any other stays text.
+    """
+    body = F.coalesce(parse_json("response"), F.col("response").cast("variant"))
+    succeeded = F.expr(_REPORTS_SUCCESS)
+    error = F.struct(F.col("error").alias("message"), body.alias("body"))
+    return outcomes.select(
+        "custom_id",
+        F.struct("status_code", F.when(succeeded, body).alias("body")).alias("response"),
+        F.when(~succeeded, error).alias("error"),
+    )
+
+
 def unbatch_embeddings(results: DataFrame) -> DataFrame:
     """One row per input text of each embedding request: ``position``, ``input_text``, ``outcome``.
 

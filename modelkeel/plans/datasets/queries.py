@@ -9,10 +9,13 @@ from modelkeel import stand_ins
 from modelkeel.functions.columns import lookup
 from modelkeel.functions.latex import last_boxed, normalize_solution
 from modelkeel.functions.numbers import finite
+from modelkeel.functions.text import has_text
 from modelkeel.jobs import datasets, finetuning
 from modelkeel.jobs.datasets import FILE
 from modelkeel.operators.core.frames import run_together, union_all
 from modelkeel.operators.datasets import examples, tasks
+from modelkeel.operators.datasets.conversations import deliberating
+from modelkeel.operators.datasets.prompts import message
 from modelkeel.operators.datasets.records import drop_empty_rows, fingerprints
 from modelkeel.operators.datasets.sampling import Sampling
 from modelkeel.operators.scoring.results import is_successful, with_outcome
@@ -155,6 +158,14 @@ def prepare_finetune_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prepare_classification_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn labelled passages into padded windows of 32 words with the number of their topic."""
+    passages = load(spark, data_dir, "eval_vectors").where("kind = 'passage'")
+    rows = passages.select("text_id", "split", "label", "content")
+    output = new_folder(spark, "classification-examples")
+    return finetuning.prepare_classification_data(rows, output, "content", "label", length=32)
+
+
 def prepare_tagging_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up each word with its entity tag in padded windows of 16, flagging unusable records."""
     tagged = load_records(spark, data_dir, "ner").select("record_id", "split", "question", "answer")
@@ -179,6 +190,15 @@ def distill_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return finetuning.distill_conversations(chats, output, stand_ins.hashing_teacher, "record_id")
 
 
+def distill_reasoned_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Have a teacher reason through each maths question, and keep only its result to train on."""
+    questions = load_records(spark, data_dir, "number", "math").where(has_text("question"))
+    asked = F.array(message("system", F.lit("Solve this.")), message("user", F.col("question")))
+    chats = questions.select("record_id", "split", asked.alias("messages"))
+    teacher, output = deliberating(stand_ins.counting_teacher), new_folder(spark, "reasoned")
+    return finetuning.distill_conversations(chats, output, teacher, "record_id", multi_turn=False)
+
+
 def image_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stored picture with its licence, captions and hand-drawn boxes."""
     return datasets.write_image_manifest(

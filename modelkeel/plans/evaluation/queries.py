@@ -42,6 +42,22 @@ def evaluate_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each deployment's decisions, also by measures that a large class cannot flatter."""
+    rows, output = load_distinct(spark, data_dir, "production_rows"), new_folder(spark, "classes")
+    return evaluation.evaluate_predictions(
+        rows, output, "classification", "label", "prediction", by=["deployment"]
+    )
+
+
+def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each deployment's predicted spend by absolute, relative and rank-based measures."""
+    rows, output = load_distinct(spark, data_dir, "production_rows"), new_folder(spark, "errors")
+    return evaluation.evaluate_predictions(
+        rows, output, "regression", "spend", "predicted_spend", by=["deployment"]
+    )
+
+
 def score_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the predicted chance of approval: counts per threshold, ROC area and log loss."""
     rows = load_distinct(spark, data_dir, "production_rows")

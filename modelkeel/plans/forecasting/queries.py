@@ -70,6 +70,12 @@ def rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.withColumnRenamed("period", "week_start")
 
 
+def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how the trend lines' errors grow with the horizon, from four fortnightly origins."""
+    demand, output = _demand(spark, data_dir), new_folder(spark, "backtest")
+    return forecasting.backtest_models(demand, output, _SETUP, origins=4, step=2)
+
+
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the outside planner's errors overall, per series and per week of horizon."""
     planned = load(spark, data_dir, "demand_series").where("planned_on IS NOT NULL")

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from modelkeel import stand_ins
 from modelkeel.functions.columns import is_true
-from modelkeel.functions.json_values import json_string, parse_json
 from modelkeel.functions.text import has_text
 from modelkeel.jobs import answer_quality
-from modelkeel.operators.core.frames import with_evaluated
 from modelkeel.operators.core.ordering import with_position
 from modelkeel.operators.datasets.sampling import sample_share
 from modelkeel.operators.ingestion import spans
@@ -36,14 +34,7 @@ def generation_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the answers in raw spans for groundedness, and alert on days when too few pass."""
-    tops = spans.valid_spans(load(spark, data_dir, "span_logs").where("parent_id IS NULL"))
-    outputs = with_evaluated(spans.with_span_fields(tops, "output"), output=parse_json("output"))
-    answers = spans.distinct_spans(
-        outputs,
-        F.col("end_time").cast("date").alias("day"),
-        json_string("output", "$.answer").alias("answer"),
-        json_string("output", "$.context").alias("context"),
-    ).where("answer IS NOT NULL")
+    answers = spans.traced_answers(spans.valid_spans(load(spark, data_dir, "span_logs")))
     output, metrics = new_folder(spark, "trace-quality"), ["groundedness"]
     judged = answer_quality.judge_answers(answers, output, stand_ins.overlap_judge, metrics)
     daily = answer_quality.monitor_answer_quality(judged, output, metrics, period="day")
@@ -52,19 +43,19 @@ def trace_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_retrieval_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Have a judge rate the documents of every traced lookup, and sum the ratings up per index."""
-    lookups = spans.retrieval_lookups(spans.valid_spans(load(spark, data_dir, "span_logs")))
-    cases = lookups.select(
-        *spans.SPAN_KEY,
-        "index_hash",
-        F.col("query").alias("question"),
-        F.array_join("texts", "\n").alias("context"),
-    )
+    cases = spans.traced_lookups(spans.valid_spans(load(spark, data_dir, "span_logs")))
     output = new_folder(spark, "retrieval-quality")
     judged = answer_quality.judge_answers(cases, output, stand_ins.overlap_judge, ["retrieval"])
     rated = judged.withColumn("rating", ratings.parse_retrieval_score("replies.retrieval"))
-    return ratings.rating_summary(rated, ["index_hash"]).selectExpr(
-        "index_hash", "answers AS lookups", "rated", "pass_rate", "average_score", "breached"
-    )
+    summary = ratings.rating_summary(rated, ["index_id"]).drop("rating_counts", "violations")
+    return summary.withColumnsRenamed({"index_id": "index_hash", "answers": "lookups"})
+
+
+def trace_index_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw spans, judge answers and lookups, and name the indexes behind ungrounded answers."""
+    raw, output = load(spark, data_dir, "span_logs"), new_folder(spark, "trace-actions")
+    judged = answer_quality.judge_traces(raw, output, stand_ins.overlap_judge, ["groundedness"])
+    return answer_quality.detect_index_actions(judged, output, ["groundedness"])
 
 
 def sample_for_judging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,12 @@ from modelkeel.plans.tables import (
 )
 from modelkeel.workspace import new_folder, pin
 
+_QUALITY = monitors.QualitySettings(
+    features=[*NUMBER_FEATURES, "tenure", "channel", "merchant", "segment"],
+    numerical_tolerance=0.02,
+    categorical_tolerance=0.02,
+)
+
 
 def data_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each production feature has drifted from training, and alert above 0.5."""
@@ -50,13 +56,23 @@ def prediction_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert where null, mistyped or out-of-bounds values are 2 points commoner than in training."""
     baseline, production = load_both_sides(spark, data_dir)
-    settings = monitors.QualitySettings(
-        features=[*NUMBER_FEATURES, "tenure", "channel", "merchant", "segment"],
-        numerical_tolerance=0.02,
-        categorical_tolerance=0.02,
-    )
     output = new_folder(spark, "data-quality")
-    return monitors.monitor_data_quality(baseline, production, output, settings)
+    return monitors.monitor_data_quality(baseline, production, output, _QUALITY)
+
+
+def data_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the data-quality monitor for every day, showing when a feed began to break."""
+    baseline, production = load_both_sides(spark, data_dir)
+    daily = production.withColumn("day", F.col("event_time").cast("date"))
+    output = new_folder(spark, "daily-quality")
+    return monitors.monitor_data_quality(baseline, daily, output, _QUALITY, period="day")
+
+
+def top_feature_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn which four features drive the label most, and watch only those for drift."""
+    baseline, production = load_both_sides(spark, data_dir)
+    output, settings = new_folder(spark, "top-feature-drift"), DriftSettings(FEATURES)
+    return monitors.monitor_top_features(baseline, production, output, "label", 4, settings)
 
 
 def attribution_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +142,12 @@ def category_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms.category_histograms(histograms.sum_counts(values))
 
 
+def category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every category, however rare, that is new in production or has vanished from it."""
+    values = histograms.category_values(*load_both_sides(spark, data_dir), CATEGORY_FEATURES)
+    return histograms.category_status(histograms.sum_counts(values)).where("status != 'shared'")
+
+
 def binned_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure numeric drift on histograms: Jensen-Shannon distance and population stability."""
     features = Features(numerical=NUMBER_FEATURES)

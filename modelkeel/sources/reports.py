@@ -7,10 +7,11 @@ A *signal* is the set of metrics that one monitor produces. Several can share an
     alerts/<signal>/      JSON lines, one per breached metric
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel.operators.core.frames import run_together
+from modelkeel.operators.core.guards import require_columns
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.tables import write_jsonl
 
@@ -19,7 +20,7 @@ REPORT_SCHEMA = """
     metric struct<
         name: string,
         group: struct<
-            name: string, value: double, threshold: double,
+            name: string, value: double, threshold: double, details: string,
             dimensions: array<struct<name: string, value: double, threshold: double>>>>
 """
 
@@ -33,24 +34,30 @@ def write_signal_report(
 ) -> None:
     """Replace a signal's report and list it in the manifest.
 
-    ``metrics`` has ``metric_name``, ``metric_value`` and optionally ``threshold_value``; ``group``
-    and ``dimension`` name further columns. A row with a null dimension is its group's own value.
-    Each metric and group gets its own line, so no line grows with the number of groups.
+    ``metrics`` has ``metric_name`` and ``metric_value``, and may have ``threshold_value`` and
+    ``details``, the folder under ``output`` with the rows or charts behind a value. ``group`` and
+    ``dimension`` name further columns. A row with a null dimension is its group's own value. Each
+    metric and group gets its own line, so no line grows with the number of groups.
     """
-    absent = F.lit(None)
-    threshold = F.col("threshold_value") if "threshold_value" in metrics.columns else absent
+    require_columns(metrics, filter(None, ["metric_name", "metric_value", group, dimension]))
+
+    def optional(name: str | None, as_type: str) -> Column:
+        return (F.col(name) if name in metrics.columns else F.lit(None)).cast(as_type)
+
     flat = metrics.select(
         "metric_name",
-        (F.col(group) if group else absent).cast("string").alias("group_name"),
-        (F.col(dimension) if dimension else absent).cast("string").alias("name"),
-        F.col("metric_value").cast("double").alias("value"),
-        threshold.cast("double").alias("threshold"),
+        optional(group, "string").alias("group_name"),
+        optional(dimension, "string").alias("name"),
+        optional("metric_value", "double").alias("value"),
+        optional("threshold_value", "double").alias("threshold"),
+        optional("details", "string").alias("details"),
     )
     nested = """
         struct(metric_name AS name, struct(
             group_name AS name,
             max(value) FILTER (WHERE name IS NULL) AS value,
             max(threshold) FILTER (WHERE name IS NULL) AS threshold,
+            max(details) AS details,
             sort_array(
                 collect_list(struct(name, value, threshold)) FILTER (WHERE name IS NOT NULL)
             ) AS dimensions

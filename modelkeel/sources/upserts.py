@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel.operators.core.frames import union_all
+from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.tables import write_table
 
+SNAPSHOT_EVERY = 16
+
 
 class UpsertTable:
     """One ``change=N`` folder per upsert; a key's row is the one in its latest change.
 
     A change counts once Spark has marked its folder complete. A run that stops halfway therefore
     leaves the table as it was, and the next run writes over the remains. One writer at a time.
+
+    A change whose number is a multiple of `SNAPSHOT_EVERY` holds the whole table, so a read never
+    merges more folders than that. Those before the latest such change may be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -24,9 +30,10 @@ class UpsertTable:
         self._keys = list(keys)
 
     def changes(self) -> list[int]:
-        """The numbers of the completed changes, ascending."""
+        """The numbers of the completed changes from the latest snapshot on, ascending."""
         folders = Folder(self._spark, self._path).completed("change=*")
-        return sorted(int(folder.removeprefix("change=")) for folder in folders)
+        numbers = sorted(int(folder.removeprefix("change=")) for folder in folders)
+        return [n for n in numbers if n // SNAPSHOT_EVERY == numbers[-1] // SNAPSHOT_EVERY]
 
     def read(self) -> DataFrame | None:
         """The rows as of now, unaffected by later changes; None before the first change."""
@@ -44,4 +51,7 @@ class UpsertTable:
         if remove is not None:
             parts.append(remove.select(*self._keys, F.lit(True).alias("_removed")))
         number = max(self.changes(), default=0) + 1
+        if number % SNAPSHOT_EVERY == 0:
+            untouched = join_per_key(self.read(), union_all(parts), self._keys, "left_anti")
+            parts.append(untouched.withColumn("_removed", F.lit(False)))
         write_table(union_all(parts), f"{self._path}/change={number}")

@@ -63,6 +63,14 @@ def hashing_teacher(messages: list[dict]) -> str | None:
     return hashlib.sha256("\n".join(contents).encode()).hexdigest()[:16]
 
 
+def counting_teacher(messages: list[dict]) -> str:
+    """A teacher that reasons its way to the question's word count, but may forget the JSON."""
+    question = messages[-1]["content"]
+    if hashlib.sha256(question.encode()).hexdigest() < "08":
+        return "Let me think about that."
+    return json.dumps({"reason": "I counted.", "answer": len(_WORD.findall(question))})
+
+
 def echoing_chat_model(history: DataFrame) -> DataFrame:
     """A chat model that repeats what the user said last."""
     asked = history.where("role = 'user'")

@@ -35,6 +35,17 @@ def read_json_stream(
     return spark.readStream.options(**limit).json(folder, schema=schema, recursiveFileLookup=True)
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for queries that belong together. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class StreamOutput:
     """A folder on shared storage for a stream's tables and checkpoints, and how often to run.

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from modelkeel.functions.times import milliseconds_between
+from modelkeel.functions.times import milliseconds_between, time_slot
 from modelkeel.operators.ingestion.envelopes import flatten_payloads
 from modelkeel.sources.logs import fetch_payloads
 from modelkeel.streaming.connectors import StreamOutput
 from modelkeel.streaming.lateness import Lateness
 
+_WAITS_PER_SLOT = 3
+
 
 def start_flattening(
     envelopes: DataFrame, output: StreamOutput, fields: str, payload_root: str | None = None
@@ -37,15 +39,21 @@ def start_joining(
     A repeated envelope counts once. The time bound is what lets Spark forget unmatched elements.
     """
 
-    def elements(envelopes: DataFrame, fields: str, side: str) -> DataFrame:
+    def elements(envelopes: DataFrame, fields: str) -> DataFrame:
         resolved = fetch_payloads(envelopes.where("correlationid IS NOT NULL"), payload_root)
         flat = flatten_payloads(resolved, fields, ["event_time", "written_at"])
         identity = ["envelope_id", "correlationid", "event_instant"]
-        return lateness.on_time(flat, "event_time").dropDuplicates(identity).alias(side)
+        return lateness.on_time(flat, "event_time").dropDuplicates(identity)
 
     asked, answered = F.col("i.event_instant"), F.col("o.event_instant")
     is_pair = F.expr("i.correlationid = o.correlationid") & answered.between(asked, asked + within)
-    pairs = elements(inputs, input_fields, "i").join(elements(outputs, output_fields, "o"), is_pair)
+    # An input waits in each time slot that its outputs can fall in, so an id that is reused all day
+    # is spread over the slots and meets only what is near in time.
+    instant, width = F.col("event_instant"), within * _WAITS_PER_SLOT + timedelta(seconds=1)
+    slots = F.sequence(time_slot(instant, width), time_slot(instant + within, width))
+    waiting = elements(inputs, input_fields).withColumn("_slot", F.explode(slots))
+    arrived = elements(outputs, output_fields).withColumn("_slot", time_slot(instant, width))
+    pairs = waiting.alias("i").join(arrived.alias("o"), is_pair & F.expr("i._slot = o._slot"))
     joined = pairs.select(
         F.col("i.envelope_id").alias("input_id"),
         F.col("o.envelope_id").alias("output_id"),

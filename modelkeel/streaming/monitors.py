@@ -19,6 +19,8 @@ from modelkeel.streaming.connectors import StreamOutput
 from modelkeel.streaming.lateness import Lateness
 from modelkeel.workspace import pin
 
+CALL_SCHEMA = """call_id bigint, event_time timestamp_ntz, written_at timestamp_ntz, model string,
+    status_code int, prompt_tokens int, completion_tokens int"""
 HISTORY_SCHEMA = """feature_name string, row_count bigint, null_rate double, js_distance double,
     breached boolean, day date"""
 

@@ -7,12 +7,11 @@ closes, its spans are fetched from that table and linked by the batch operator.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modelkeel.functions.columns import ColumnOrName
-from modelkeel.functions.times import duration_text, to_instant, to_utc, utc_literal
+from modelkeel.functions.times import duration_text, time_slot, to_instant, to_utc, utc_literal
 from modelkeel.operators.ingestion.span_trees import measure_trees
 from modelkeel.operators.ingestion.spans import SPAN_KEY, valid_spans, with_span_fields
 from modelkeel.sources.tables import replace_partitions
@@ -62,12 +61,9 @@ def start_trace_assembly(
 def _roots_of_sessions(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
     # Two spans in one time slot of the gap's length are in one session, so a slot finds a span's
     # session by equality, where a range condition would try all sessions of its trace.
-    def slot(instant: ColumnOrName) -> Column:
-        return F.floor(F.unix_millis(instant) / (gap // timedelta(milliseconds=1)))
-
-    slots = F.explode(F.sequence(slot("session.start"), slot("session.end") - 1))
-    members = spans.withColumn("slot", slot(to_instant("end_time"))).join(
-        sessions.withColumn("slot", slots), ["trace_id", "slot"]
+    slots = F.sequence(time_slot("session.start", gap), time_slot("session.end", gap) - 1)
+    members = spans.withColumn("slot", time_slot(to_instant("end_time"), gap)).join(
+        sessions.withColumn("slot", F.explode(slots)), ["trace_id", "slot"]
     )
     distinct = pin(members.select(*SPAN_KEY, "session", "parent_id", *_DETAILS).distinct())
     return measure_trees(distinct, ["trace_id", "session"]).selectExpr(

@@ -80,6 +80,40 @@ def top_features_by_importance(rows, data_dir):
         assert row["selected"] == (row["shared"] and row["place"] <= 3)
 
 
+def top_feature_drift_monitor(rows, data_dir):
+    ranked = sorted(rows, key=lambda row: row["place"])
+    names = [row["feature_name"] for row in ranked]
+    assert [row["place"] for row in ranked] == [1, 2, 3, 4]
+    assert all(a["importance"] >= b["importance"] for a, b in pairwise(ranked))
+    # The labels of the standard tables follow from these two.
+    assert set(names[:2]) == {"income", "debt_ratio"}
+    complete = " AND ".join(
+        f"isfinite({name}::DOUBLE)" if name in NUMBER_FEATURES else f"{name} IS NOT NULL"
+        for name in names
+    )
+    for row in rows:
+        ours, theirs = (
+            column(f"SELECT {row['feature_name']} FROM {table} WHERE {complete}", data_dir)
+            for table in ("baseline_rows", "production_rows")
+        )
+        distance = normalized_wasserstein if row["data_type"] == "Numerical" else jensen_shannon
+        assert row["metric_value"] == approx(distance(ours, theirs), abs=1e-8)
+        assert row["breached"] == (row["metric_value"] > 0.5)
+
+
+def normalized_wasserstein(ours, theirs):
+    ours, theirs = (np.sort(np.array(side, dtype=float)) for side in (ours, theirs))
+    steps = np.union1d(ours, theirs)
+    ours_below, theirs_below = (np.searchsorted(s, steps, "right") / len(s) for s in (ours, theirs))
+    return np.abs(ours_below - theirs_below)[:-1] @ np.diff(steps) / max(ours.std(ddof=1), 0.001)
+
+
+def jensen_shannon(ours, theirs):
+    p, q = (Counter({v: n / len(s) for v, n in Counter(s).items()}) for s in (ours, theirs))
+    terms = (s * math.log2(2 * s / (p[v] + q[v])) for side in (p, q) for v, s in side.items())
+    return math.sqrt(max(sum(terms) / 2, 0))
+
+
 def assert_near_quantile(value, values, level, error):
     values = np.asarray(values)
     assert values.min() <= value <= values.max()

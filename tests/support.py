@@ -19,8 +19,10 @@ def local_session() -> SparkSession:
     """The session that all tests share."""
     settings = {
         "spark.driver.memory": "4g",
+        # On tables this small, the optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": (
             "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC"
+            " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
         ),
         # Keep even tiny tables in several partitions, so that groups reach across tasks.
         "spark.sql.shuffle.partitions": "3",

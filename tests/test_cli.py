@@ -1,7 +1,9 @@
 """The command line, from input files to output files. All inputs are made up for the tests."""
 
 import json
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -11,22 +13,51 @@ from tests.support import assert_rows, data_folder, json_lines
 WINDOW = "--start 2025-03-01T13:00+01:00 --end 2025-03-01T13:00"
 
 
+def lines(*rows):
+    return "\n".join(map(json.dumps, rows))
+
+
+def traced_answer(trace_id, answer, document, ended="2025-03-01 12:30:00"):
+    """The spans of one answer on the context "the sky is blue", and of the lookup behind it."""
+    question = {"question": "sky colour"}
+    steps = {
+        "top": {"inputs": question, "output": {"answer": answer, "context": "the sky is blue"}},
+        "search": {"inputs": {"index_content": "weather"}, "span_type": "LLM"},
+        "lookup": {"span_type": "Retrieval", "retrieval.query": question["question"]}
+        | {"retrieval.documents": [{"document.content": document}]},
+    }
+    for parent, (name, attributes) in zip([None, *steps], steps.items(), strict=False):
+        texts = {k: v if isinstance(v, str) else json.dumps(v) for k, v in attributes.items()}
+        span = {"trace_id": trace_id, "span_id": name, "parent_id": parent, "attributes": texts}
+        yield span | dict.fromkeys(["start_time", "end_time", "written_at"], ended)
+
+
 @pytest.fixture
 def run(spark, tmp_path, output, monkeypatch):
     """Write files under ``{input}``, run a command on them, and return its exit code."""
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
-    def run_command(command, files=None):
+    def run_command(command, files=None, to=output):
         for name, text in (files or {}).items():
             path = tmp_path / "input" / name
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_text(text)
         arguments = shlex.split(command.replace("{input}", str(tmp_path / "input")))
-        return cli.main([*arguments, "--output", output])
+        return cli.main([*arguments, "--output", str(to)])
 
     return run_command
 
 
+def test_every_command_has_help_and_is_in_the_readme(capsys):
+    readme = (Path(cli.__file__).parents[2] / "README.md").read_text("utf-8")
+    commands = re.findall(r"^    ([a-z-]+)", cli.build_parser().format_help(), re.MULTILINE)
+    assert "data-drift" in commands
+    for command in commands:
+        with pytest.raises(SystemExit, match="0"):
+            cli.main([command, "--help"])
+        assert command in capsys.readouterr().out and f"`{command}`" in readme
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, output, capsys):
     assert cli.main(["list"]) == 0 and "pass_at_k: Estimate" in capsys.readouterr().out
     assert run(f"query pass_at_k --tables {data_folder('sf0.001')}") == 0
@@ -96,3 +127,169 @@ def test_partition_series(spark, run, output):
     command = "partition-series --input {input} --format csv --keys state"
     assert run(command, {"a.csv": "state,n\nN/S,1\né,2\n"}) == 0
     assert_rows(spark.read.parquet(output), [("N/S", 1, "N/S"), ("é", 2, "é")])
+
+
+def test_training_table(spark, frame, run, tmp_path, output):
+    history = frame("k int, t string, price int", [(1, "2025-01-01", 3), (1, "2025-01-03", 4)])
+    history.selectExpr("k", "timestamp(t) AS t", "price").write.parquet(f"{tmp_path}/shop")
+    command = f"training-table --input {{input}} --format csv --feature-set shop {tmp_path}/shop"
+    files = {"a.csv": "k,t\n1,2025-01-01 05:00:00\n1,2025-01-02 05:00:00\n"}
+    assert run(f"{command} --keys k --time t --max-age-hours 6", files) == 0
+    assert_rows(spark.read.parquet(f"{output}/table").select("shop_price"), [(3,), (None,)])
+
+
+@pytest.fixture
+def shifted_sides(spark, tmp_path):
+    """Options for two tables: ``y`` follows ``a`` in one, and a shifted ``b`` in the other."""
+    rows = spark.range(400).selectExpr("id % 20 / 2 AS a", "id DIV 20 / 2 AS b", "'live' AS slot")
+    rows.selectExpr("*", "a AS y").write.parquet(f"{tmp_path}/old")
+    rows.selectExpr("a", "b + 50 AS b", "slot", "b + 50 AS y").write.parquet(f"{tmp_path}/new")
+    return f"--baseline {tmp_path}/old --target {tmp_path}/new --history {tmp_path}/history"
+
+
+def test_drift_of_an_unimportant_feature_raises_no_alert(spark, run, shifted_sides, tmp_path):
+    assert run(f"data-drift {shifted_sides} --important-to y --top 1 --run-day 2025-03-01") == 0
+    assert not json_lines(tmp_path / "output/alerts")
+    recorded = spark.read.parquet(f"{tmp_path}/history/data_drift/day=2025-03-01")
+    assert_rows(recorded.select("feature_name", "metric_value"), [("a", 0.0)])
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "attribution-drift --features a b --outcomes y y",
+        "prediction-drift --numerical y --deployment slot",
+    ],
+)
+def test_alerts_link_to_their_details(run, shifted_sides, output, command):
+    assert run(f"{command} {shifted_sides}") == 0
+    (alert,) = json_lines(f"{output}/alerts")
+    assert list(Path(output, alert["details"]).rglob("*.parquet"))
+
+
+def test_spans_are_counted_judged_and_traced_back_to_their_index(spark, run, output):
+    spans = [*traced_answer("t1", "sky", "sky colour"), *traced_answer("t2", "green", "grass")]
+    assert run("span-tokens --input {input}", {"a.jsonl": lines(*spans)}) == 0
+    assert spark.read.parquet(f"{output}/metrics/span_tokens").first().requests == 2
+    judging = "--input {input} --judge modelkeel.stand_ins:overlap_judge --metrics groundedness"
+    assert run(f"judge-answers {judging} relevance") == 0
+    report = [line["metric"] for line in json_lines(f"{output}/signals/answer_quality")]
+    counts = [metric["group"] for metric in report if metric["name"] == "ViolationCount"]
+    assert len(counts) == 3
+    for group in counts:
+        violations = json_lines(f"{output}/{group['details']}")
+        assert len(violations) == group["dimensions"][0]["value"] == (1 if "name" in group else 2)
+    assert run(f"diagnose-indexes {judging}") == 0
+    evidence = {line["trace_id"]: line["evidence"] for line in json_lines(f"{output}/actions")}
+    assert evidence == {"t1": "good", "t2": "bad"}
+
+
+def test_a_benchmark_runs_from_records_to_metrics(run, tmp_path, output):
+    # The stand-in endpoint picks its letter by the length of the last message.
+    records = [
+        {"record_id": n, "dataset": "quiz", "split": "test", "q": "?" * n, "a": "ABCC"[n % 4]}
+        for n in range(1, 9)
+    ]
+    steps = {
+        "sample": "sample --input {input} --ratio 0.5",
+        "crafted": f"craft-prompts --input {tmp_path}/sample --pool {{input}} --text q"
+        " --completion 'lower(a)' --shots 2",
+        "scored": f"benchmark --input {tmp_path}/crafted/prompts"
+        " --client modelkeel.stand_ins:quiz_endpoint",
+        "cleaned": f"clean-predictions --input {tmp_path}/scored/predictions"
+        f" --labels '{json.dumps({letter: letter.lower() for letter in 'ABCD'})}'",
+    }
+    for folder, command in steps.items():
+        assert run(command, {"a.jsonl": lines(*records)}, to=tmp_path / folder) == 0
+    tables = f"--input {tmp_path}/cleaned --truth-table {tmp_path}/scored/ground_truth"
+    assert run(f"evaluate {tables} --format jsonl --task classification") == 0
+    (metrics,) = json_lines(output)
+    assert (metrics["row_count"], metrics["accuracy"]) == (4, 0.75)
+
+
+def test_finetune_data(run, output):
+    files = {"a.jsonl": lines(*({"record_id": n, "q": "a b", "a": "c"} for n in range(5)))}
+    command = "finetune-data --input {input} --test {input} --text q --target a --length 4"
+    assert run(command, files) == 0
+    subsets = [line["subset"] for line in json_lines(output)]
+    assert [subsets.count(name) for name in ("train", "validation", "test")] == [4, 1, 5]
+
+
+def test_distill(run, output):
+    messages = [{"role": "system", "content": "Count."}, {"role": "user", "content": "one two"}]
+    chat = {"record_id": 1, "split": "train", "messages": messages}
+    command = "distill --input {input} --teacher modelkeel.stand_ins:counting_teacher"
+    assert run(f"{command} --open-questions --deliberate steps", {"a.jsonl": lines(chat)}) == 0
+    (distilled,) = json_lines(f"{output}/splits")
+    assert distilled["messages"] == [*messages, {"role": "assistant", "content": "2"}]
+
+
+def test_call_report(spark, run, output):
+    assert run(f"call-report --input {data_folder('sf0.001')}/call_log.parquet") == 0
+    for table in ("tokens/metrics", "minibatches", "endpoints", "congestion"):
+        assert not spark.read.parquet(f"{output}/{table}").isEmpty()
+
+
+def test_assess(spark, run, output):
+    rows = "".join(f"{n},{'ab'[n % 2]},yes,{'yes' if n < 60 else 'no'}\n" for n in range(90))
+    command = "assess --input {input} --format csv --positive yes --numerical x --sensitive g"
+    checks = """--cohorts '{"low": "x < 50"}' --targets '{"recall": ">= 0.8"}'"""
+    assert run(f"{command} {checks}", {"a.csv": f"x,g,ground_truth,prediction\n{rows}"}) == 0
+    scorecard, fairness, slices, tree = (
+        spark.read.parquet(f"{output}/{name}")
+        for name in ("scorecard", "fairness", "slices", "error_tree")
+    )
+    assert_rows(scorecard.select("cohort", "meets_targets"), [("all", False), ("low", True)])
+    assert_rows(fairness.select("group_value", "selection_ratio"), [("a", 1.0), ("b", 1.0)])
+    assert_rows(slices.where("recall = 0").select("slice"), [("q4",)])
+    assert_rows(tree.where("is_leaf").select("row_count", "errors"), [(60, 0), (30, 30)])
+
+
+def test_documents_are_indexed_searched_and_asked_about(spark, run, tmp_path, output):
+    embedder = "--embedder modelkeel.stand_ins:hashing_embedder"
+    search = f"search-index --input {{input}}/q.jsonl --index {tmp_path}/index {embedder} --top 1"
+    questions = lines({"query_id": 1, "question": "red rose"}, {"query_id": 2, "question": ""})
+    assert run(search, {"a.txt": "red  rose", "b.txt": "blue sky", "q.jsonl": questions}) == 1
+    assert run(f"refresh-index --input {{input}} {embedder}", to=tmp_path / "index") == 0
+    assert run(search) == 0
+    contexts = spark.read.parquet(output).select("query_id", "context")
+    assert_rows(contexts, [(1, "Content: red rose\nSource: a.txt#0"), (2, "")])
+    assert run("chunk-documents --input {input}", to=tmp_path / "chunks") == 0
+    writer = "--writer modelkeel.stand_ins:extractive_writer"
+    assert run(f"generate-questions --input {tmp_path}/chunks {writer}", to=tmp_path / "qa") == 0
+    assert len(json_lines(tmp_path / "qa/pairs")) == 2
+
+
+@pytest.mark.parametrize(
+    "command, table, column, values",
+    [
+        ("forecast --percentiles 50", "forecasts", "q50", [8.0]),
+        ("forecast --level shop", "forecasts", "forecast", [8.0, 8.0]),
+        ("backtest --origins 1", "errors", "mae", [1.0, 1.0, 1.0]),
+    ],
+)
+def test_forecast_commands(spark, run, output, command, table, column, values):
+    rows = "".join(f"s,2025-01-0{day},{n}\n" for day, n in enumerate([2, 4, 6, 9], start=1))
+    series = "--input {input} --format csv --keys shop --period day --period-days 1 --quantity n"
+    options = f"{series} --cutoff 2025-01-04 --horizon 1"
+    assert run(f"{command} {options}", {"a.csv": f"shop,day,n\n{rows}"}) == 0
+    assert_rows(spark.read.parquet(f"{output}/{table}").select(column), list(zip(values)))
+
+
+@pytest.mark.parametrize(
+    "command, table, rows",
+    [
+        ("stream-logs --fields 'x int'", "elements", 2),
+        ("stream-usage", "usage", 2),
+        ("stream-traces", "traces", 1),
+        ("stream-drift --numerical x --baseline {input}/../baseline", "history", 1),
+    ],
+)
+def test_stream_commands_write_what_has_closed(spark, run, tmp_path, output, command, table, rows):
+    spark.range(3).toDF("x").write.parquet(f"{tmp_path}/baseline")
+    times = ["event_time", "written_at", "start_time", "end_time", "trace_id", "span_id"]
+    fields = {"model": "m", "status_code": 200, "x": 1, "data": [{"x": 1}]}
+    arrivals = (dict.fromkeys(times, f"2025-03-0{day}T12:10:00") | fields for day in (1, 5))
+    options = "--input {input} --state-partitions 1"
+    assert run(f"{command} {options}", {"a.jsonl": lines(*arrivals)}) == 0
+    assert spark.read.parquet(f"{output}/{table}").count() == rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelkeel.errors import InvalidInputError, NoDataError, TooManyFailuresError
 from modelkeel.jobs import datasets, finetuning
 from modelkeel.operators.datasets import prompts
+from modelkeel.operators.datasets.conversations import deliberating
 from modelkeel.operators.datasets.examples import answer_windows
 from modelkeel.operators.datasets.sampling import Sampling, sample_files, sample_share
 from tests.support import assert_rows, json_lines
@@ -149,3 +150,22 @@ def test_splits_with_too_few_valid_chats_are_reported(frame, output):
     chats = [(0, "train", chat), (1, "train", chat), (2, "test", chat), (3, "test", None)]
     finetuning.check_conversations(frame(CHATS, chats), output, minimum=2)
     assert [line["split"] for line in json_lines(output) if line["too_small"]] == ["test"]
+
+
+@pytest.mark.parametrize(
+    "reply, result",
+    [
+        ('{"reason": "2 and 2", "answer": 4}', "4"),
+        ('[{"answer": "first draft"}, {"answer": "last draft"}]', "last draft"),
+        ('{"reason": "lost"}', None),
+        ("Four.", None),
+        ("[]", None),
+        (None, None),
+    ],
+)
+def test_a_deliberating_teacher_passes_on_only_its_result(reply, result):
+    # The chat and the teacher's replies are made up for the test.
+    chat = [{"role": "system", "content": "Add."}, {"role": "user", "content": "2 + 2"}]
+    seen = []
+    assert deliberating(lambda messages: seen.extend(messages) or reply, "Think.")(chat) == result
+    assert [message["content"] for message in seen] == ["Think.", "2 + 2"]

@@ -11,6 +11,7 @@ from modelkeel.errors import InvalidInputError, NoDataError
 from modelkeel.jobs.evaluation import evaluate_classifier
 from modelkeel.operators.evaluation import classification, regression, text
 from modelkeel.operators.evaluation.detection import detection_scores
+from modelkeel.operators.evaluation.tasks import task_metrics
 from modelkeel.operators.insights import cohorts
 from modelkeel.operators.monitoring.features import Features
 from modelkeel.stand_ins import credit_rules
@@ -141,3 +142,22 @@ def test_an_empty_cohort_is_listed_and_misses_its_targets(spark):
     for targets in ({"mean": "about 1"}, {"mean": ">= 1 OR true"}, {"median": ">= 1"}):
         with pytest.raises(InvalidInputError):
             cohorts.scorecard(spark.range(4), groups, metrics, targets)
+
+
+@pytest.mark.parametrize(
+    "task, kind, rows, metric, value",
+    [
+        ("classification", "int", [(1, 1), (0, 0), (0, 1)], "matthews_correlation", 0.5),
+        ("multilabel", "array<int>", [([1, 2], [2, 1]), ([1], [])], "accuracy", 0.5),
+        ("regression", "string", [("1", "9"), ("2", "4"), ("3", "1"), ("x", "1")], "spearman", -1),
+        ("question-answering", "string", [("The sky.", "sky"), ("sea", None)], "exact_match", 0.5),
+        ("summarization", "string", [("a b c d", "b a c d")], "rouge_l", 0.75),
+        ("translation", "string", [("a b c d", "a b c x")], "bleu_1", 0.75),
+        ("entity-tagging", "array<string>", [(["B-X", "B-X"], ["B-X", "O"])], "recall", 0.5),
+    ],
+)
+def test_each_task_has_its_metrics_and_skips_rows_without_truth(
+    frame, task, kind, rows, metric, value
+):
+    table = frame(f"truth {kind}, guess {kind}", [*rows, (None, rows[0][1])])
+    assert_rows(task_metrics(table, task, "truth", "guess").select(metric).distinct(), [(value,)])

@@ -129,7 +129,7 @@ def test_a_constant_gets_one_narrow_bin(frame):
 )
 def test_nulls_are_out_of_bounds_when_their_imputed_value_is(frame, kind, values, rates):
     allowed = quality.profile(frame("x int", [0, 10]), ["x"])
-    measured = quality.quality_rates({"target": frame(f"x {kind}", values)}, allowed)
+    measured = quality.quality_rates(frame(f"x {kind}", values), allowed)
     expected = list(zip(quality.QUALITY_METRICS, rates, strict=True))
     assert_rows(measured.selectExpr("metric_name", "double(rate)"), expected)
 

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from modelkeel.errors import InvalidInputError, TooManyFailuresError
+from modelkeel.functions.answers import Cleaning
 from modelkeel.jobs import scoring, usage
 from modelkeel.operators.scoring import requests, retries
 from modelkeel.operators.scoring.endpoint import Endpoint, send_requests
@@ -151,3 +152,21 @@ def test_sequential_throughput_divides_by_summed_latency(frame):
 def test_token_statistics_need_their_columns(frame, output):
     with pytest.raises(InvalidInputError, match="status_code"):
         usage.report_token_statistics(frame("node_id string", ["n"]), output, "model")
+
+
+def test_keyed_results_nest_json_bodies_and_may_include_the_errors(frame, output):
+    answers = {"a": Answer(200, '{"output": "fine"}'), "b": Answer(400, "plain", reason="refused")}
+    endpoint = Endpoint(lambda request_id, body, attempt: answers[request_id])
+    table = frame("custom_id string, prompt string", [("a", "x"), ("b", "y")])
+    scoring.batch_score(table, output, endpoint, layout=scoring.ResultLayout(True, apart=False))
+    fine, refused = sorted(json_lines(f"{output}/results"), key=lambda line: line["custom_id"])
+    assert fine == {"custom_id": "a", "response": {"status_code": 200, "body": {"output": "fine"}}}
+    assert refused["error"] == {"message": "refused", "body": "plain"}
+    assert not json_lines(f"{output}/errors")
+
+
+def test_sampled_replies_are_cleaned_into_a_column_each(frame, output):
+    replies = frame("prediction array<string>", [["It is 7.", None], ["8 or 9"], None])
+    cleaned = scoring.clean_predictions(replies, output, Cleaning(number="last"))
+    assert cleaned.columns == ["prediction_1", "prediction_2"]
+    assert_rows(cleaned, [("7", ""), ("9", ""), ("", "")])

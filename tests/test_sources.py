@@ -111,6 +111,16 @@ def test_an_unfinished_upsert_is_invisible_and_then_replaced(spark, frame, outpu
     assert_rows(before, [(1, "old"), (2, "gone"), (3, "same")])
 
 
+def test_a_read_starts_from_the_latest_snapshot(spark, frame, output, monkeypatch):
+    monkeypatch.setattr("modelkeel.sources.upserts.SNAPSHOT_EVERY", 3)
+    table = UpsertTable(spark, output, ["k"])
+    table.upsert(frame("k int, v int", [(None, 0), (7, 0), (8, 0), (9, 0)]))
+    for change in (2, 3, 4):
+        table.upsert(frame("k int, v int", [(1, change)]), remove=frame("k int", [change + 6]))
+    assert table.changes() == [3, 4]
+    assert_rows(table.read(), [(None, 0), (7, 0), (1, 4)])
+
+
 def test_a_journal_keeps_finished_installments_of_a_failed_run(spark, output):
     rows, calls = spark.range(40), []
 
