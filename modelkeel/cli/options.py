@@ -1,4 +1,4 @@
-"""Options that several commands share. Each ``add_*`` has a function that reads its values."""
+"""Options that several commands share: functions that add them, and ones that read them."""
 
 import pkgutil
 from argparse import ArgumentParser, Namespace
@@ -7,12 +7,22 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelkeel import clients
 from modelkeel.functions.times import TimeWindow
 from modelkeel.operators.monitoring.features import Features
+from modelkeel.operators.scoring.endpoint import Endpoint
 from modelkeel.sources.tables import FORMATS, read_table
 
 Run = Callable[[SparkSession, Namespace], object]
 
+_AT_ENDPOINT: dict[str, Callable[[Endpoint], object]] = {
+    "client": lambda endpoint: endpoint.client,
+    "teacher": clients.chat,
+    "embedder": clients.embedder,
+    "judge": lambda endpoint: clients.judge(clients.chat(endpoint, temperature=0)),
+    "writer": lambda endpoint: clients.question_writer(clients.chat(endpoint)),
+}
+
 
 def add_table(parser: ArgumentParser, about: str, default_format: str = "parquet") -> None:
     """The path, format and schema of the input table."""
@@ -50,9 +60,15 @@ def kinds(args: Namespace) -> Features:
 
 
 def add_model(parser: ArgumentParser, name: str, required: bool = True) -> None:
-    """One of the caller's Python objects, such as a client or an embedder."""
-    about = f"the {name}, as module:name"
-    parser.add_argument(f"--{name}", required=required, type=pkgutil.resolve_name, help=about)
+    """A model, such as a client or an embedder: the caller's Python object, or one at a URL."""
+
+    def model(given: str) -> object:
+        if name in _AT_ENDPOINT and given.startswith(("https://", "http://")):
+            return _AT_ENDPOINT[name](Endpoint(clients.HttpClient(given)))
+        return pkgutil.resolve_name(given)
+
+    about = f"the {name}, as module:name{' or as a URL' if name in _AT_ENDPOINT else ''}"
+    parser.add_argument(f"--{name}", required=required, type=model, help=about)
 
 
 def add_threads(parser: ArgumentParser) -> None:

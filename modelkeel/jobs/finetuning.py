@@ -12,13 +12,20 @@ from modelkeel.functions.columns import formulas
 from modelkeel.functions.text import Tokenizer, words
 from modelkeel.operators.core.frames import run_together, union_all
 from modelkeel.operators.core.guards import count_matching, require_rows, require_success_ratio
-from modelkeel.operators.datasets.conversations import Teacher, teach, validate_conversations
+from modelkeel.operators.datasets.conversations import (
+    STEP_BY_STEP,
+    Teacher,
+    deliberating,
+    teach,
+    validate_conversations,
+)
 from modelkeel.operators.datasets.examples import (
     PAD,
     class_ids,
     classification_examples,
     generation_examples,
 )
+from modelkeel.operators.datasets.prompts import message
 from modelkeel.operators.datasets.records import drop_empty_rows
 from modelkeel.operators.datasets.sampling import with_subset
 from modelkeel.sources.journal import journaled
@@ -132,3 +139,22 @@ def distill_conversations(
     )
     write_records(distilled, f"{output}/splits", [key], ["split"])
     return distilled
+
+
+def distill_answers(
+    questions: DataFrame,
+    output: str,
+    teacher: Teacher,
+    key: str,
+    system: str,
+    instruction: str = STEP_BY_STEP,
+    threads: int = 1,
+) -> DataFrame:
+    """Turn each non-empty ``question`` into a chat that ends in a teacher's considered answer.
+
+    The teacher works under ``instruction``; the student sees ``system`` and only the result.
+    """
+    asked = F.array(message("system", F.lit(system)), message("user", F.col("question")))
+    chats = drop_empty_rows(questions, ["question"]).withColumn("messages", asked)
+    considered = deliberating(teacher, instruction)
+    return distill_conversations(chats, output, considered, key, multi_turn=False, threads=threads)

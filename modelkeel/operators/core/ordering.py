@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import ColumnOrName, group_of, or_else
 from modelkeel.workspace import pin, pin_with_size
 
+_BROADCAST_GROUPS = 10_000
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, place: str = "place"
@@ -89,9 +91,13 @@ def split_large_groups(
     """
     rows = df.withColumn("_group", group_of(keys))
     large = rows.groupBy("_group").count().where(F.col("count") > limit).select("_group")
-    if large.isEmpty():
+    listed = large.limit(_BROADCAST_GROUPS + 1).toArrow()
+    if not listed.num_rows:
         return df, None
-    large = pin_with_size(large)
+    if listed.num_rows <= _BROADCAST_GROUPS:
+        large = F.broadcast(df.sparkSession.createDataFrame(listed, large.schema))
+    else:
+        large = pin_with_size(large)
     small_rows, large_rows = (
         rows.join(large, "_group", how).drop("_group") for how in ("left_anti", "left_semi")
     )

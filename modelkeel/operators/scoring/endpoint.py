@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -46,15 +47,50 @@ class Endpoint:
     give_up_after: float | None = None
 
 
+class Outcome(NamedTuple):
+    """How a request ended: the last answer, and the epoch seconds that all attempts spanned."""
+
+    status: str
+    status_code: int
+    attempts: int
+    response: str | None
+    error: str | None
+    start_s: float
+    end_s: float
+
+
+def send_request(endpoint: Endpoint, request_id: str, body: str) -> Outcome:
+    """Send one request until it succeeds or is no longer worth retrying."""
+    start, pause = time.time(), endpoint.first_pause
+    attempts = server_errors = 0
+    while True:
+        attempts += 1
+        answer = _attempt(endpoint.client, request_id, body, attempts)
+        verdict = retries.classify_answer(answer)
+        server_errors += verdict == retries.RETRY_LIMITED
+        if (
+            verdict in (retries.SUCCEEDED, retries.NOT_RETRIABLE)
+            or server_errors >= endpoint.server_error_tries
+            or (endpoint.give_up_after is not None and time.time() - start > endpoint.give_up_after)
+        ):
+            break
+        if pause:
+            time.sleep(pause * random.uniform(0.5, 1))
+            pause = min(2 * pause, endpoint.longest_pause)
+    status, error = "success", None
+    if verdict != retries.SUCCEEDED:
+        status, error = "failure", answer.reason or f"HTTP status {answer.status_code}"
+    return Outcome(status, answer.status_code, attempts, answer.body, error, start, time.time())
+
+
 def send_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Send each row's ``request`` under its ``custom_id``, and add how that went.
+    """Send each row's ``request`` under its ``custom_id``, and add the fields of its `Outcome`.
 
-    A failure is a row like any other: ``status``, the last ``status_code``, ``attempts``,
-    ``response`` or ``error``, and ``start_s`` and ``end_s`` in epoch seconds.
+    A failure is a row like any other.
     """
     if endpoint.tasks:
         requests = requests.repartition(endpoint.tasks, "custom_id")
-    send = model_function(partial(_send, endpoint), _OUTCOME, endpoint.threads)
+    send = model_function(partial(send_request, endpoint), _OUTCOME, endpoint.threads)
     sent = requests.withColumn("_outcome", send("custom_id", "request"))
     return sent.select(*requests.columns, "_outcome.*")
 
@@ -83,28 +119,6 @@ def predict(
     return df.mapInArrow(apply, T.StructType([*df.schema, *added]))
 
 
-def _send(endpoint: Endpoint, request_id: str, body: str) -> tuple:
-    start, pause = time.time(), endpoint.first_pause
-    attempts = server_errors = 0
-    while True:
-        attempts += 1
-        answer = _attempt(endpoint.client, request_id, body, attempts)
-        verdict = retries.classify_answer(answer)
-        if verdict == retries.SUCCEEDED:
-            return "success", answer.status_code, attempts, answer.body, None, start, time.time()
-        server_errors += verdict == retries.RETRY_LIMITED
-        if (
-            verdict == retries.NOT_RETRIABLE
-            or server_errors >= endpoint.server_error_tries
-            or (endpoint.give_up_after is not None and time.time() - start > endpoint.give_up_after)
-        ):
-            error = answer.reason or f"HTTP status {answer.status_code}"
-            return "failure", answer.status_code, attempts, answer.body, error, start, time.time()
-        if pause:
-            time.sleep(pause * random.uniform(0.5, 1))
-            pause = min(2 * pause, endpoint.longest_pause)
-
-
 def _attempt(client: Client, request_id: str, body: str, attempt: int) -> Answer:
     """Network trouble is an answer too. Any other exception is a bug, and fails the task."""
     try:

@@ -9,13 +9,10 @@ from modelkeel import stand_ins
 from modelkeel.functions.columns import lookup
 from modelkeel.functions.latex import last_boxed, normalize_solution
 from modelkeel.functions.numbers import finite
-from modelkeel.functions.text import has_text
 from modelkeel.jobs import datasets, finetuning
 from modelkeel.jobs.datasets import FILE
 from modelkeel.operators.core.frames import run_together, union_all
 from modelkeel.operators.datasets import examples, tasks
-from modelkeel.operators.datasets.conversations import deliberating
-from modelkeel.operators.datasets.prompts import message
 from modelkeel.operators.datasets.records import drop_empty_rows, fingerprints
 from modelkeel.operators.datasets.sampling import Sampling
 from modelkeel.operators.scoring.results import is_successful, with_outcome
@@ -192,11 +189,9 @@ def distill_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distill_reasoned_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Have a teacher reason through each maths question, and keep only its result to train on."""
-    questions = load_records(spark, data_dir, "number", "math").where(has_text("question"))
-    asked = F.array(message("system", F.lit("Solve this.")), message("user", F.col("question")))
-    chats = questions.select("record_id", "split", asked.alias("messages"))
-    teacher, output = deliberating(stand_ins.counting_teacher), new_folder(spark, "reasoned")
-    return finetuning.distill_conversations(chats, output, teacher, "record_id", multi_turn=False)
+    questions = load_records(spark, data_dir, "number", "math")
+    output, teacher = new_folder(spark, "reasoned"), stand_ins.counting_teacher
+    return finetuning.distill_answers(questions, output, teacher, "record_id", "Solve this.")
 
 
 def image_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelkeel.operators.core.frames import task_count
 from modelkeel.operators.core.ordering import number_blocks
 from modelkeel.sources.tables import Schema, folder_columns, write_jsonl
 
+# Opening many folders takes time however few rows they get.
+_FEWEST_WRITERS = 8
+
 
 def write_records(
     df: DataFrame, path: str, order: Sequence[str], folders: Sequence[str] = ()
@@ -21,7 +23,7 @@ def write_records(
     copies = folder_columns(folders)
     ordered = (
         df.withColumns(copies)
-        .repartitionByRange(task_count(df), *copies, *order)
+        .repartitionByRange(max(df.rdd.getNumPartitions(), _FEWEST_WRITERS), *copies, *order)
         .sortWithinPartitions(*copies, *order)
     )
     write_jsonl(ordered, path, list(copies))

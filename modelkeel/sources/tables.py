@@ -1,7 +1,6 @@
 """Tables as folders of Parquet, CSV, TSV or JSON files."""
 
 import logging
-import re
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
@@ -60,7 +59,7 @@ FORMATS = {
 WRITABLE_FORMATS = tuple(name for name in FORMATS if name != "json")
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-_SPARK_OUTPUT = re.compile(r"_temporary|\.spark-staging-.*|part-\d+-.*|\w+=.*")
+_OWN_OUTPUT = "_MODELKEEL"
 
 
 def read_table(
@@ -96,12 +95,15 @@ def write_table(
 ) -> None:
     """Write a table to a folder, replacing what an earlier run wrote there.
 
-    A folder that holds anything else is refused, so a mistyped path costs no data.
+    Output is marked as this library's. A folder that holds anything else, such as another
+    program's table, is refused, so a mistyped path costs no data.
     """
     source, _, options = _format(file_format, WRITABLE_FORMATS)
-    _require_replaceable(Folder(df.sparkSession, path))
+    folder = Folder(df.sparkSession, path)
+    _require_replaceable(folder)
     writer = df.write.format(source).options(**options, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).mode("overwrite").save(path)
+    folder.write_json(_OWN_OUTPUT, {"format": file_format, "schema": df.schema.simpleString()})
 
 
 def write_jsonl(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -136,7 +138,10 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 
 def _require_replaceable(folder: Folder) -> None:
-    if not folder.glob("_SUCCESS") and not all(map(_SPARK_OUTPUT.fullmatch, folder.entries())):
+    """Accept a missing or empty folder, marked output, and what an interrupted write has left."""
+    entries = folder.entries()
+    is_unfinished = "_temporary" in entries or all(name.startswith("part-") for name in entries)
+    if _OWN_OUTPUT not in entries and ("_SUCCESS" in entries or not is_unfinished):
         raise InvalidInputError(f"{folder.uri} holds files that are no earlier run's output.")
 
 

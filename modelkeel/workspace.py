@@ -36,10 +36,9 @@ def pin(df: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, cutting its lineage."""
     shared_folder(df.sparkSession)
     pinned = df.checkpoint()
-    # A checkpoint forgets how it is partitioned. Restating the count moves no row, and where it
-    # is one, as for a table of metrics, it spares the later steps their shuffles.
-    partitions = pinned.rdd.getNumPartitions()
-    return pinned.coalesce(partitions) if partitions == 1 else pinned
+    # A checkpoint forgets that it already is a single partition, as a table of metrics is. Saying
+    # so again moves no row, and spares the steps on that small table their shuffles.
+    return pinned.coalesce(1) if pinned.rdd.getNumPartitions() == 1 else pinned
 
 
 def pin_with_size(df: DataFrame) -> DataFrame:

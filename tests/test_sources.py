@@ -58,6 +58,13 @@ def test_a_write_replaces_earlier_output_but_nothing_else(spark, tmp_path, outpu
     assert notes.read_text() == "keep me"
 
 
+def test_another_programs_table_is_never_replaced(spark, output):
+    spark.range(3).write.parquet(output)
+    with pytest.raises(InvalidInputError):
+        write_table(spark.range(1), output)
+    assert spark.read.parquet(output).count() == 3
+
+
 def test_line_numbers_follow_files_and_their_splits(spark, output):
     rows = spark.range(600).select("id", F.expr("if(id % 6 = 0, 'a/é', 'big')").alias("file"))
     write_records(rows.orderBy(F.hash("id")), output, ["id"], ["file"])
