@@ -40,9 +40,13 @@ def ingest_spans(parser: ArgumentParser) -> Run:
 def assemble_traces(parser: ArgumentParser) -> Run:
     """Rebuild the span trees whose roots end in a time window."""
     options.add_window(parser, "folder of raw spans as JSON lines")
-    return lambda spark, args: ingestion.assemble_traces(
-        ingestion.read_raw_spans(spark, args.input), args.output, options.window(args)
-    )
+    parser.add_argument("--without-trees", action="store_true", help="only count a trace's spans")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        raw, window = ingestion.read_raw_spans(spark, args.input), options.window(args)
+        ingestion.assemble_traces(raw, args.output, window, with_trees=not args.without_trees)
+
+    return run
 
 
 def join_tables(parser: ArgumentParser) -> Run:

@@ -6,13 +6,15 @@ from `parse_json`, and paths are written like ``$.choices[0].text``.
 """
 
 import json
+import operator
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelkeel.functions.columns import ColumnOrName
+from modelkeel.functions.columns import ColumnOrName, as_column
 
 
 def parse_json(text: ColumnOrName) -> Column:
@@ -22,6 +24,14 @@ def parse_json(text: ColumnOrName) -> Column:
     return F.try_variant_get(F.try_parse_json(enclosed), "$[0].v", "variant")
 
 
+def may_mention(text: ColumnOrName, *words: str) -> Column:
+    """False for JSON text in which no key or string can be one of the plain ASCII ``words``.
+
+    This costs far less than parsing. A text with a Unicode escape might spell anything, and passes.
+    """
+    return reduce(operator.or_, (as_column(text).contains(part) for part in (*words, "\\u00")))
+
+
 def json_literal(value: Any) -> Column:
     """A Python value as a constant variant."""
     return F.parse_json(F.lit(json.dumps(value)))

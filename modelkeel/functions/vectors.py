@@ -38,5 +38,5 @@ def to_matrix(vectors: pa.ListArray) -> np.ndarray:
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The matrix with each row scaled to length 1; a zero row stays zero."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    lengths = np.linalg.norm(matrix, axis=-1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1.0)

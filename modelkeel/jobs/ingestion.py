@@ -12,7 +12,7 @@ from modelkeel.operators.core.frames import stringify_nested
 from modelkeel.operators.core.guards import guard_row_loss, require_rows
 from modelkeel.operators.core.point_in_time import FeatureSet, point_in_time_join
 from modelkeel.operators.ingestion import envelopes, spans
-from modelkeel.operators.ingestion.span_trees import build_trees
+from modelkeel.operators.ingestion.span_trees import SHAPE_COLUMNS, build_trees, measure_trees
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.logs import fetch_payloads, read_log_window
 from modelkeel.sources.tables import Schema, read_table, store
@@ -82,11 +82,16 @@ def ingest_spans(spark: SparkSession, logs: str, output: str, window: TimeWindow
     return store(stringify_nested(table), output)
 
 
-def assemble_traces(raw_spans: DataFrame, output: str, window: TimeWindow) -> DataFrame:
+def assemble_traces(
+    raw_spans: DataFrame, output: str, window: TimeWindow, with_trees: bool = True
+) -> DataFrame:
     """One row per span tree whose root ends in the window and has an input and an output.
 
     Where lost parents have split a trace into several trees, each gets the trace's id with its
     number appended. The job fails if too many roots lack their input or output.
+
+    ``with_trees`` adds each tree's shape, which has to fit in one row. Without it, a trace may
+    have any number of spans.
     """
     margin = window.widened(TRACE_MARGIN_BEFORE, TRACE_MARGIN_AFTER)
     nearby = spans.valid_spans(raw_spans).where(margin.contains("end_time"))
@@ -94,7 +99,9 @@ def assemble_traces(raw_spans: DataFrame, output: str, window: TimeWindow) -> Da
     details = ["user_id", "session_id", "input", "output"]
     described = spans.with_span_fields(nearby, "span_type", *details)
     distinct = pin(spans.distinct_spans(described, "parent_id", *nodes, *details))
-    roots = pin(build_trees(distinct, ["trace_id"], nodes).where(window.contains("end_time")))
+    trace = ["trace_id"]
+    trees = build_trees(distinct, trace, nodes) if with_trees else measure_trees(distinct, trace)
+    roots = pin(trees.where(window.contains("end_time")))
     is_complete = F.expr("input IS NOT NULL AND output IS NOT NULL")
     traces = guard_row_loss(roots, is_complete, "are roots without input or output").selectExpr(
         "if(roots > 1, concat_ws('_', trace_id, root_rank), trace_id) AS trace_id",
@@ -106,9 +113,7 @@ def assemble_traces(raw_spans: DataFrame, output: str, window: TimeWindow) -> Da
         "input",
         "output",
         "span_count",
-        "depth",
-        "span_order",
-        "root_span",
+        *(SHAPE_COLUMNS if with_trees else ()),
     )
     return store(traces, output)
 

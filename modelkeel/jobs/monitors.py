@@ -45,18 +45,22 @@ def monitor_data_drift(
 
     Two further metric rows count the rows compared. Fails if a side has none.
     """
-    spark, signal = baseline.sparkSession, "data_drift"
+    spark = baseline.sparkSession
     features = comparable_features(baseline, target, settings.features, settings.overrides)
     if not features.names:
         raise InvalidInputError("The baseline and the target share no feature.")
     lazy_counts = drift.counts_by_kind(baseline, target, features)
 
-    def measure(kind: str) -> tuple[DataFrame, DataFrame]:
+    def measure(kind: str) -> list[DataFrame]:
         counts = pin(lazy_counts[kind])
-        return counts, pin(drift.drift_metrics(counts, kind, settings))
+        return run_together(
+            spark,
+            lambda: pin(drift.drift_metrics(counts, kind, settings)),
+            lambda: _histograms(counts, kind),
+        )
 
     measured = run_together(spark, *(partial(measure, kind) for kind in lazy_counts))
-    counts, parts = zip(*measured, strict=True)
+    parts, charts = zip(*measured, strict=True)
     distances = require_rows(union_all(parts), "the baseline or in the target")
     sizes = stack(
         distances.agg(*(F.max(name).cast("double").alias(name) for name in histograms.COUNTS)),
@@ -67,12 +71,7 @@ def monitor_data_drift(
     )
     columns = ["feature_name", "metric_name", "data_type", "metric_value", "threshold_value"]
     metrics = with_breaches(union_all([distances, sizes]).select(columns))
-    published, _ = run_together(
-        spark,
-        partial(_publish, metrics, output, signal, ["feature_name"], f"histograms/{signal}"),
-        partial(_write_histograms, dict(zip(lazy_counts, counts, strict=True)), output, signal),
-    )
-    return published
+    return _publish_drift(metrics, charts, output, "data_drift", ["feature_name"])
 
 
 def monitor_prediction_drift(
@@ -84,23 +83,24 @@ def monitor_prediction_drift(
     threshold: float = 0.5,
 ) -> DataFrame:
     """Measure how each deployment's model outputs have drifted from the baseline's."""
-    signal = "prediction_drift"
     if not predictions.names:
         raise InvalidInputError("Name at least one model output to compare.")
     require_columns(baseline, predictions.names, "the baseline")
     require_columns(target, [deployment, *predictions.names], "the target")
-    distances = drift.drift_by_group(baseline, target, [deployment], predictions)
-    distances = require_rows(pin(distances.dropna(subset="metric_value")), "one of the two sides")
-    metrics = with_breaches(distances.withColumn("threshold_value", F.lit(threshold)))
     lazy_counts = drift.counts_by_kind(baseline, target, predictions)
-    counts = {kind: pin(table) for kind, table in lazy_counts.items()}
-    nesting = [deployment, "feature_name"]
-    published, _ = run_together(
-        baseline.sparkSession,
-        partial(_publish, metrics, output, signal, nesting, f"histograms/{signal}"),
-        partial(_write_histograms, counts, output, signal),
+
+    def measure() -> DataFrame:
+        distances = drift.drift_by_group(baseline, target, [deployment], predictions)
+        return require_rows(pin(distances.dropna(subset="metric_value")), "one of the two sides")
+
+    def draw(kind: str) -> DataFrame:
+        return _histograms(pin(lazy_counts[kind]), kind)
+
+    distances, *charts = run_together(
+        baseline.sparkSession, measure, *(partial(draw, kind) for kind in lazy_counts)
     )
-    return published
+    metrics = with_breaches(distances.withColumn("threshold_value", F.lit(threshold)))
+    return _publish_drift(metrics, charts, output, "prediction_drift", [deployment, "feature_name"])
 
 
 def monitor_daily_drift(
@@ -268,11 +268,18 @@ def _publish(
     return stored
 
 
-def _write_histograms(counts: Mapping[str, DataFrame], output: str, signal: str) -> None:
-    charts = [
-        histograms.numeric_histograms(table)
-        if kind == NUMERICAL
-        else histograms.category_histograms(table)
-        for kind, table in counts.items()
-    ]
-    write_table(union_all(charts), f"{output}/histograms/{signal}")
+def _publish_drift(
+    metrics: DataFrame, charts: Sequence[DataFrame], output: str, signal: str, nesting: list[str]
+) -> DataFrame:
+    details = f"histograms/{signal}"
+    published, _ = run_together(
+        metrics.sparkSession,
+        partial(_publish, metrics, output, signal, nesting, details),
+        partial(write_table, union_all(charts), f"{output}/{details}"),
+    )
+    return published
+
+
+def _histograms(counts: DataFrame, kind: str) -> DataFrame:
+    draw = histograms.numeric_histograms if kind == NUMERICAL else histograms.category_histograms
+    return pin(draw(counts))

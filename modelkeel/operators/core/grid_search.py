@@ -7,14 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas
+from modelkeel.functions.matching import PLACES, Scorer, closeness_scores
 from modelkeel.operators.core.frames import union_all
-from modelkeel.operators.core.neighbors import (
-    PLACES,
-    Scorer,
-    best_matches,
-    closeness_scores,
-    without_surplus_copies,
-)
+from modelkeel.operators.core.neighbors import best_matches, without_surplus_copies
 from modelkeel.workspace import pin, pin_with_size
 
 CELL_POINTS = 512

@@ -5,37 +5,17 @@ The inputs are *probes* ``(keys..., probe_id, vector)`` and *candidates*
 Scores are rounded to 9 places, and ties go to the smaller candidate id.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelkeel.functions.vectors import to_matrix, unit_rows
+from modelkeel.functions.matching import Scorer, match_tiles
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.workspace import pin, pin_with_size
 
-Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
-"""Maps matrices of m probes and n candidates to m x n scores, higher being better."""
-
-PLACES = 9
 TILE_ROWS = 4096
-_CELLS_AT_ONCE = 1 << 17
-
-
-def cosine_scores(probes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Score by cosine similarity, which is 0 for a zero vector."""
-    scores = unit_rows(probes) @ candidates.T
-    scores *= np.maximum(np.einsum("ij,ij->i", candidates, candidates), 1e-300) ** -0.5
-    return scores
-
-
-def closeness_scores(probes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Score by negated Euclidean distance, from differences so that equal points give 0."""
-    axes = zip(probes.T, candidates.T, strict=True)
-    return -np.sqrt(sum(np.subtract.outer(ours, theirs) ** 2 for ours, theirs in axes))
 
 
 def without_surplus_copies(candidates: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
@@ -86,13 +66,9 @@ def best_matches(
             T.StructField("score", T.DoubleType()),
         ]
     )
-
-    def match_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch["probes"], batch["candidates"], strict=True)
-            yield pa.concat_batches([_match(a.values, b.values, scorer, k) for a, b in pairs])
-
-    matches = meetings.select("probes", "candidates").mapInArrow(match_tiles, schema)
+    matches = meetings.select("probes", "candidates").mapInArrow(
+        lambda batches: (match_tiles(pairs, scorer, k) for pairs in batches), schema
+    )
     return top_per_group(matches, ["probe_id"], [F.desc("score"), "candidate_id"], k)
 
 
@@ -107,35 +83,3 @@ def _tiled(
         .agg(F.expr(f"sort_array(collect_list(struct({side}_id AS id, vector))) AS {side}s"))
         .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0, {other}_tiles - 1))"))
     )
-
-
-def _match(
-    probes: pa.StructArray, candidates: pa.StructArray, scorer: Scorer, k: int
-) -> pa.RecordBatch:
-    ours, theirs = to_matrix(probes.field("vector")), to_matrix(candidates.field("vector"))
-    strip = max(1, _CELLS_AT_ONCE // len(theirs))
-    found = []
-    for start in range(0, len(ours), strip):
-        rows, columns, scores = _top_cells(scorer(ours[start : start + strip], theirs), k)
-        found.append((rows + start, columns, scores))
-    rows, columns, scores = map(np.concatenate, zip(*found, strict=True))
-    return pa.record_batch(
-        {
-            "probe_id": probes.field("id").take(rows),
-            "candidate_id": candidates.field("id").take(columns),
-            "score": scores,
-        }
-    )
-
-
-def _top_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and rounded score of each row's ``k`` best cells, the leftmost winning ties."""
-    # The k-th best of a row's section maxima is a cheap floor that few other cells reach.
-    width = scores.shape[1]
-    sections = np.arange(0, width, max(1, width // (4 * k)))
-    floor = np.sort(np.maximum.reduceat(scores, sections, axis=1))[:, -min(k, width), None]
-    rows, columns = np.divmod(np.flatnonzero(scores >= floor - 2 * 10.0**-PLACES), width)
-    rounded = np.round(scores[rows, columns], PLACES)
-    by_merit = np.lexsort((columns, -rounded, rows))
-    kept = by_merit[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[kept], columns[kept], rounded[kept]

@@ -30,15 +30,26 @@ def exact_quantiles(
     summary = small.groupBy(*keys).agg(
         *others, F.percentile(finite(value), fractions).alias("_levels")
     )
+    named = formulas(**{name: f"_levels[{index}]" for index, name in enumerate(levels)})
+    summary = summary.select("*", *named).drop("_levels")
     if large is not None:
-        picks = f"array({', '.join(map(_interpolated, fractions))}) AS _levels"
         large = large.withColumn("_whole", group_of(keys))
-        quantiles = _ranked(large, ["_whole"], value).groupBy("_whole").agg(F.expr(picks))
+        quantiles = ranked_quantiles(large, ["_whole"], value, levels)
         totals = large.groupBy("_whole", *keys).agg(F.count("*"), *others)
         ranked = totals.join(quantiles, "_whole", "left").select(summary.columns)
         summary = summary.unionByName(ranked) if keys else ranked
-    named = formulas(**{name: f"_levels[{index}]" for index, name in enumerate(levels)})
-    return summary.select("*", *named).drop("_levels")
+    return summary
+
+
+def ranked_quantiles(
+    df: DataFrame, keys: Sequence[str], value: ColumnOrName, levels: Mapping[str, float]
+) -> DataFrame:
+    """`exact_quantiles` for groups that are all likely to be large, in one pass over the input.
+
+    A group without a finite value gives no row.
+    """
+    picks = {name: _interpolated(level) for name, level in levels.items()}
+    return _ranked(df, keys, value).groupBy(*keys).agg(*formulas(**picks))
 
 
 def cut_points(

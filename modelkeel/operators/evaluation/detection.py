@@ -1,11 +1,11 @@
 """Object-detection metrics, by the matching rule of the VOC challenge (Everingham et al. 2010)."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
 from modelkeel.functions.columns import all_of, formulas
+from modelkeel.functions.matching import overlap_scores
 from modelkeel.functions.numbers import is_finite
 from modelkeel.operators.core.grid_search import Nearness, nearest_points
 from modelkeel.operators.core.ordering import running_maxima, running_sums
@@ -60,7 +60,7 @@ def box_overlap(min_iou: float) -> Nearness:
         raise InvalidInputError(f"The overlap that counts as a match cannot be {min_iou}.")
     diagonal = "hypot(vector[2] - vector[0], vector[3] - vector[1])"
     lowest = f"greatest(bar, double({min_iou * 0.999}))"
-    return Nearness(_intersection_over_union, f"(1 / {lowest} - 1) * {diagonal}")
+    return Nearness(overlap_scores, f"(1 / {lowest} - 1) * {diagonal}")
 
 
 def _proper(boxes: DataFrame) -> DataFrame:
@@ -79,14 +79,3 @@ def _winners(truth: DataFrame, predicted: DataFrame, min_iou: float) -> DataFram
     picks = nearest_points(probes, candidates, keys, len(_CORNERS), 1, box_overlap(min_iou))
     claims = picks.where(F.col("score") >= min_iou).groupBy("candidate_id")
     return claims.agg(*formulas(box_id="min(probe_id).box_id", won="1"))
-
-
-def _intersection_over_union(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    width, height = (
-        np.minimum.outer(ours[:, axis + 2], theirs[:, axis + 2])
-        - np.maximum.outer(ours[:, axis], theirs[:, axis])
-        for axis in (0, 1)
-    )
-    shared = np.maximum(width, 0) * np.maximum(height, 0)
-    areas = [(boxes[:, 2] - boxes[:, 0]) * (boxes[:, 3] - boxes[:, 1]) for boxes in (ours, theirs)]
-    return shared / (np.add.outer(*areas) - shared)

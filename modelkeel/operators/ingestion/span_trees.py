@@ -19,7 +19,7 @@ from modelkeel.operators.core.ordering import split_large_groups, with_position
 from modelkeel.workspace import pin, pin_with_size
 
 TASK_SPANS = 10_000
-_SHAPE = ("depth", "span_order", "root_span")
+SHAPE_COLUMNS = ("depth", "span_order", "root_span")
 
 
 def build_trees(
@@ -41,7 +41,7 @@ def build_trees(
     outlines = large.select(*span, "parent_id", "start_time", "end_time", node.alias("_outline"))
     members = outlines.join(find_roots(large, keys), span)
     shapes = _link_in_task(members, [*keys, "root_id"], F.col("_outline"))
-    roots = pin(large.join(shapes.select(*span, "span_count", *_SHAPE), span))
+    roots = pin(large.join(shapes.select(*span, "span_count", *SHAPE_COLUMNS), span))
     return trees.unionByName(_rank_roots(roots, keys))
 
 
@@ -51,7 +51,7 @@ def measure_trees(spans: DataFrame, keys: Sequence[str], task_spans: int = TASK_
     ``roots`` counts the roots with the same keys, and ``root_rank`` numbers them from 0 by start.
     """
     small, large = split_large_groups(spans, keys, task_spans)
-    trees = _link_in_task(small, keys, F.lit("{}")).drop(*_SHAPE)
+    trees = _link_in_task(small, keys, F.lit("{}")).drop(*SHAPE_COLUMNS)
     if large is None:
         return trees
     sizes = (
@@ -121,7 +121,7 @@ def _link_in_task(spans: DataFrame, keys: Sequence[str], node: Column) -> DataFr
             "bigint(root_rank) AS root_rank",
             "roots",
             "bigint(size(ranked.tree.span_order)) AS span_count",
-            *(f"ranked.tree.{name}" for name in _SHAPE),
+            *(f"ranked.tree.{name}" for name in SHAPE_COLUMNS),
         )
         .drop("_node")
     )

@@ -1,5 +1,7 @@
 """Spans of a generative application: typing them and reading what they carry."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 from modelkeel.errors import InvalidInputError
 from modelkeel.functions import json_values
 from modelkeel.functions.columns import ColumnOrName
-from modelkeel.functions.json_values import json_string, key_path, parse_json
+from modelkeel.functions.json_values import json_string, key_path, may_mention, parse_json
 from modelkeel.functions.times import parse_utc
 from modelkeel.operators.core.frames import with_evaluated
 from modelkeel.operators.core.guards import require_plain_names
@@ -49,6 +51,12 @@ def with_span_fields(spans: DataFrame, *names: str) -> DataFrame:
     return parsed.withColumns(fields)
 
 
+def spans_of_type(spans: DataFrame, types: Sequence[str], *names: str) -> DataFrame:
+    """`with_span_fields` for the spans whose ``span_type`` is one of ``types``."""
+    likely = spans.where(may_mention("attributes", *types))
+    return with_span_fields(likely, "span_type", *names).where(F.col("span_type").isin(*types))
+
+
 def distinct_spans(spans: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The key and some columns of each span, once. Projecting first keeps the shuffle narrow."""
     return spans.select(*SPAN_KEY, *columns).distinct()
@@ -59,16 +67,16 @@ def retrieval_lookups(spans: DataFrame) -> DataFrame:
 
     An index is known by ``index_hash``, the SHA-256 of its configuration.
     """
-    inputs = with_span_fields(spans, "input").where("input IS NOT NULL")
+    carried = F.concat_ws(" ", "attributes", "events.payload")
+    inputs = with_span_fields(spans.where(may_mention(carried, "index_content")), "input")
     searches = distinct_spans(
         with_evaluated(inputs, request=parse_json("input")),
         F.sha2(json_string("request", "$.index_content"), 256).alias("index_hash"),
         json_string("request", "$.query_type").alias("query_type"),
         json_values.json_integer("request", "$.top_k").try_cast("int").alias("top_k"),
     ).where("index_hash IS NOT NULL")
-    retrievals = with_span_fields(spans, "span_type", "query", "documents")
     retrievals = with_evaluated(
-        retrievals.where("span_type = 'Retrieval'"),
+        spans_of_type(spans, ["Retrieval"], "query", "documents"),
         found=F.coalesce(json_values.json_array(parse_json("documents")), F.array()),
     )
     texts = F.transform("found", lambda hit: json_string(hit, key_path("document.content")))

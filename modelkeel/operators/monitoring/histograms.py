@@ -13,6 +13,7 @@ from modelkeel.functions.columns import formulas
 from modelkeel.functions.numbers import bin_edge, equal_width_bin, is_finite
 from modelkeel.operators.core.frames import stack
 from modelkeel.operators.core.ordering import top_per_group
+from modelkeel.workspace import pin
 
 COUNTS = ("baseline_count", "target_count")
 LEADING_CATEGORIES = 100
@@ -44,7 +45,7 @@ def numeric_histograms(values: DataFrame) -> DataFrame:
     smaller = "least(sum(baseline_count), sum(target_count))"
     # The bit length of n - 1 is ceil(log2(n)) without the rounding error of a logarithm.
     sturges = f"if({smaller} = 1 OR min(value) = max(value), 1, length(bin({smaller} - 1)) + 1)"
-    ranges = (
+    ranges = pin(
         values.groupBy("feature_name")
         .agg(*formulas(low="min(value)", high="max(value)", bins=sturges, smaller=smaller))
         .where("smaller > 0")

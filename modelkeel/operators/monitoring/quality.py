@@ -11,7 +11,7 @@ from modelkeel.functions.columns import fields_of, formulas, group_of, quoted
 from modelkeel.functions.numbers import finite
 from modelkeel.operators.core.frames import stack, union_all
 from modelkeel.operators.core.ordering import top_per_group
-from modelkeel.operators.core.quantiles import exact_quantiles
+from modelkeel.operators.core.quantiles import ranked_quantiles
 from modelkeel.operators.monitoring.features import CATEGORICAL, NUMERICAL, Features
 
 NULL_RATE = "NullValueRate"
@@ -60,8 +60,8 @@ def impute(df: DataFrame, features: Features) -> DataFrame:
     if features.numerical:
         df = df.withColumns({name: F.col(name).cast("double") for name in features.numerical})
         numbers = stack(df, [], {name: name for name in features.numerical})
-        medians = exact_quantiles(numbers, ["feature_name"], "value", {"median": 0.5})
-        fills.update(medians.dropna().collect())
+        medians = ranked_quantiles(numbers, ["feature_name"], "value", {"median": 0.5})
+        fills.update(medians.collect())
     if features.categorical:
         texts = stack(df, [], {name: F.col(name).cast("string") for name in features.categorical})
         counts = texts.dropna().groupBy("feature_name", "value").count()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import collect_in_order, formulas, group_of
+from modelkeel.functions.matching import cosine_scores
 from modelkeel.functions.numbers import is_finite, random_key
 from modelkeel.operators.core.kmeans import (
     nearest_centres,
@@ -19,7 +20,7 @@ from modelkeel.operators.core.kmeans import (
     refine_centres,
     seed_centres,
 )
-from modelkeel.operators.core.neighbors import best_matches, cosine_scores, without_surplus_copies
+from modelkeel.operators.core.neighbors import best_matches, without_surplus_copies
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.workspace import pin
 

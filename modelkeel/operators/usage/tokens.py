@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas, or_else
 from modelkeel.functions.json_values import json_integer, json_string, key_path
-from modelkeel.operators.ingestion.spans import distinct_spans, with_span_fields
+from modelkeel.operators.ingestion.spans import distinct_spans, spans_of_type
 
 AGGREGATE = "Aggregate"
 """The label of a row that covers all values of a dimension."""
@@ -94,7 +94,7 @@ def token_statistics(calls: DataFrame, pivot: str) -> DataFrame:
 
 def model_calls(spans: DataFrame) -> DataFrame:
     """The distinct ``LLM`` and ``Embedding`` spans, with their model and token counts."""
-    calls = with_span_fields(spans, "span_type").where("span_type IN ('LLM', 'Embedding')")
+    calls = spans_of_type(spans, ["LLM", "Embedding"])
     counts = [
         _first_attribute(keys, json_integer, 0).alias(name)
         for name, keys in TOKEN_ATTRIBUTES.items()

@@ -1,5 +1,6 @@
 """The shared folder for intermediate results, which must outlive any one executor."""
 
+import logging
 import tempfile
 import uuid
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.errors import InvalidInputError
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/modelkeel/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/modelkeel/{purpose}-{uuid.uuid4().hex}"
+    logger.info("Using the new folder %s.", path)
+    return path
 
 
 def pin(df: DataFrame) -> DataFrame:

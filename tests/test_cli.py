@@ -73,7 +73,9 @@ def test_ingest_logs(spark, run, output, capsys):
     assert_rows(spark.read.parquet(output), [("e", "0", "[1]")])
 
 
-@pytest.mark.parametrize("command", ["ingest-spans", "assemble-traces"])
+@pytest.mark.parametrize(
+    "command", ["ingest-spans", "assemble-traces", "assemble-traces --without-trees"]
+)
 def test_span_commands(spark, run, output, command):
     span = dict.fromkeys(["start_time", "end_time"], "2025-03-01 12:30:00")
     span |= {"trace_id": "t", "span_id": "s", "attributes": {"inputs": "in", "output": "out"}}

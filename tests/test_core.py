@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError, TooManyFailuresError
+from modelkeel.functions.matching import closeness_scores, cosine_scores
 from modelkeel.operators.core import guards, ordering
 from modelkeel.operators.core.frames import stringify_nested, with_evaluated
 from modelkeel.operators.core.grid_search import nearest_points
 from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.kmeans import fit_centres
-from modelkeel.operators.core.neighbors import best_matches, cosine_scores
+from modelkeel.operators.core.neighbors import best_matches
 from modelkeel.operators.core.point_in_time import FeatureSet, point_in_time_join
 from modelkeel.operators.core.quantiles import cut_points, exact_quantiles
 from modelkeel.operators.evaluation.detection import box_overlap
@@ -125,6 +126,21 @@ def test_tiled_matches_equal_all_pairs(frame):
     assert_rows(matches.withColumn("score", -F.col("score")), list(expected))
 
 
+@pytest.mark.parametrize("k", [1, 7, 300])
+def test_a_wide_tile_of_tied_scores_gives_the_same_matches_as_all_pairs(frame, k):
+    generator = random.Random(6)
+    probes, candidates = points(generator, 8, 1), points(generator, 1100, 1)
+    matches = best_matches(
+        frame("g string, probe_id int, vector array<double>", probes),
+        frame("g string, candidate_id int, vector array<double>", candidates),
+        ["g"],
+        closeness_scores,
+        k,
+    )
+    distances = matches.withColumn("score", -F.col("score"))
+    assert_rows(distances, list(nearest_by_brute_force(probes, candidates, math.dist, k)))
+
+
 def test_grid_search_equals_all_pairs(frame):
     generator = random.Random(3)
     probes = points(generator, 60, 4)

@@ -12,7 +12,7 @@ from modelkeel.functions.times import TimeWindow
 from modelkeel.jobs import ingestion
 from modelkeel.operators.core.point_in_time import FeatureSet
 from modelkeel.operators.ingestion import envelopes, span_trees
-from modelkeel.operators.ingestion.spans import expand_io
+from modelkeel.operators.ingestion.spans import expand_io, spans_of_type
 from modelkeel.sources.files import write_files
 from modelkeel.sources.logs import fetch_payloads
 from tests.support import assert_rows, assert_same, records
@@ -126,3 +126,10 @@ def test_a_training_table_from_csv_lists_its_features(spark, frame, tmp_path, ou
     assert listed == [{"feature_set": "visits", "feature": "n", "max_age": None}]
     with pytest.raises(InvalidInputError):
         ingestion.read_observations(spark, str(path), "tsv")
+
+
+def test_a_span_type_is_recognised_however_its_json_spells_it(frame):
+    # The attributes are made up for the test.
+    texts = ['{"span_type": "LLM"}', r'{"span_type": "L\u004cM"}', '{"name": "LLM"}', "LLM", None]
+    rows = frame("n int, attributes string", list(enumerate(texts)))
+    assert_rows(spans_of_type(rows, ["LLM"]).select("n"), [(0,), (1,)])
