@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from modelkeel.errors import InvalidInputError
 from modelkeel.functions.columns import ColumnOrName, as_column, or_else
 
 
@@ -35,6 +36,15 @@ def bin_edge(edge_no: Column, low: Column, high: Column, bins: Column | int) ->
     return F.when(edge_no == bins, high).otherwise(low + (high - low) * edge_no / bins)
 
 
+def quantile_of_sorted(ascending: str, level: float) -> Column:
+    """The linearly interpolated quantile of a sorted array column; null if the array is empty."""
+    if not 0 <= level <= 1:
+        raise InvalidInputError(f"A quantile lies between 0 and 1; {level} does not.")
+    rank = f"double({level}) * (array_size({ascending}) - 1)"
+    below, above = (f"get({ascending}, int({side}({rank})))" for side in ("floor", "ceil"))
+    return F.expr(f"{below} + ({above} - {below}) * ({rank} - floor({rank}))")
+
+
 def random_key(seed: int, *identity: ColumnOrName) -> Column:
     """A random 64-bit integer fixed by the seed and a row's identity.
 

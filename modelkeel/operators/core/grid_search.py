@@ -13,6 +13,9 @@ from modelkeel.operators.core.neighbors import best_matches, without_surplus_cop
 from modelkeel.workspace import pin, pin_with_size
 
 CELL_POINTS = 512
+GRID_FROM = 32_768
+"""Until some group has this many candidates, a grid costs more passes than it saves scoring."""
+
 _ROUNDING = 10.0**-PLACES
 _GROWTH = 5
 
@@ -40,6 +43,7 @@ def nearest_points(
     k: int,
     nearness: Nearness = EUCLIDEAN,
     cell_points: int = CELL_POINTS,
+    grid_from: int = GRID_FROM,
 ) -> DataFrame:
     """`neighbors.best_matches`, without scoring all pairs of a large group.
 
@@ -48,8 +52,7 @@ def nearest_points(
     its last match; otherwise it searches again, wider.
     """
     candidates = without_surplus_copies(candidates, keys, k)
-    smallest_grid = cell_points * 2**dimensions
-    if candidates.groupBy(*keys).count().where(f"count >= {smallest_grid}").isEmpty():
+    if candidates.groupBy(*keys).count().where(F.col("count") >= grid_from).isEmpty():
         return best_matches(probes, candidates, keys, nearness.scorer, k)
     grids = _grids(candidates, keys, dimensions, cell_points)
     cells = [f"cell_{axis}" for axis in range(dimensions)]

@@ -24,9 +24,9 @@ def without_surplus_copies(candidates: DataFrame, keys: Sequence[str], k: int) -
     Equal vectors score alike, so only the ``k`` with the smallest ids can ever win. A mass of
     copies then costs no more than ``k`` rows.
     """
-    # Leading with a hash lets the sort tell most rows apart without comparing their vectors.
-    hashed = candidates.withColumn("_hash", F.xxhash64("vector"))
-    kept = top_per_group(hashed, ["_hash", *keys, "vector"], ["candidate_id"], k)
+    # 128 bits of hash stand in for the vector, which is slow to sort and to partition by.
+    hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)}
+    kept = top_per_group(candidates.withColumns(hashes), [*hashes, *keys], ["candidate_id"], k)
     return pin(kept.select(candidates.columns))
 
 

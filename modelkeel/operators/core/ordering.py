@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import ColumnOrName, group_of, or_else
 from modelkeel.workspace import pin, pin_with_size
 
+TASK_ROWS = 20_000
+"""The largest group that is worked on in one task rather than in blocks."""
+
 _BROADCAST_GROUPS = 10_000
 
 

@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.operators.core.frames import union_all, with_tie_breaker
 from modelkeel.operators.core.guards import require_columns, require_plain_names
-from modelkeel.operators.core.ordering import running_maxima
+from modelkeel.operators.core.ordering import TASK_ROWS, running_maxima, split_large_groups
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,17 @@ class FeatureSet:
 
 
 def point_in_time_join(
-    observations: DataFrame, feature_sets: Mapping[str, FeatureSet], keys: Sequence[str], time: str
+    observations: DataFrame,
+    feature_sets: Mapping[str, FeatureSet],
+    keys: Sequence[str],
+    time: str,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Add ``<set>_<column>`` from each set's latest row at or before an observation's time.
 
     Observations and feature rows are sorted into one timeline along which the latest values are
-    carried forward, so no observation is paired with its key's whole history.
+    carried forward, so no observation is paired with its key's whole history. A key with more than
+    ``task_rows`` rows is shared among tasks.
     """
     require_columns(observations, [*keys, time], "the observations")
     added = [f"{name}_{column}" for name, one in feature_sets.items() for column in one.columns]
@@ -43,9 +48,8 @@ def point_in_time_join(
         require_columns(features.rows, [*keys, *fields], f"feature set {name}")
         known = features.rows.dropna(subset=[*keys, time])
         timeline.append(known.select(*keys, time, F.struct(*fields).alias(f"_set_{name}")))
-    order = [time, F.col("_observation").isNotNull(), "_tie"]
-    rows = with_tie_breaker(union_all(timeline))
-    carried = running_maxima(rows, keys, order, [f"_set_{name}" for name in feature_sets])
+    sets = [f"_set_{name}" for name in feature_sets]
+    carried = _carried_forward(union_all(timeline), keys, time, sets, task_rows)
     values = [
         _current(F.col(f"_set_{name}_through"), time, one.max_age)[column].alias(f"{name}_{column}")
         for name, one in feature_sets.items()
@@ -54,5 +58,19 @@ def point_in_time_join(
     return carried.where("_observation IS NOT NULL").select("_observation.*", *values)
 
 
+def _carried_forward(
+    timeline: DataFrame, keys: Sequence[str], time: str, sets: Sequence[str], task_rows: int
+) -> DataFrame:
+    """Add ``<set>_through``. A set's struct starts with its time, so the largest is the latest."""
+    order = [time, F.isnotnull("_observation")]
+    quiet, busy = split_large_groups(timeline, keys, task_rows)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = quiet.withColumns({f"{name}_through": F.max(name).over(so_far) for name in sets})
+    if busy is None:
+        return carried
+    in_blocks = running_maxima(with_tie_breaker(busy), keys, [*order, "_tie"], sets)
+    return carried.unionByName(in_blocks.drop("_tie"))
+
+
 def _current(latest: Column, time: str, max_age: timedelta | None) -> Column:
     return latest if max_age is None else F.when(F.col(time) - latest[time] <= max_age, latest)

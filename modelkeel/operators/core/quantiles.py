@@ -6,11 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import ColumnOrName, formulas, group_of
-from modelkeel.functions.numbers import finite
-from modelkeel.operators.core.ordering import running_sums, split_large_groups
-
-TASK_VALUES = 100_000
-"""Groups with more rows are ranked across tasks instead of being sorted in one."""
+from modelkeel.functions.numbers import finite, quantile_of_sorted
+from modelkeel.operators.core.ordering import TASK_ROWS, running_sums, split_large_groups
 
 
 def exact_quantiles(
@@ -19,19 +16,17 @@ def exact_quantiles(
     value: ColumnOrName,
     levels: Mapping[str, float],
     others: Sequence[Column] = (),
-    task_values: int = TASK_VALUES,
+    task_values: int = TASK_ROWS,
 ) -> DataFrame:
     """Per group, ``others`` aggregates and linearly interpolated quantiles of its finite values.
 
-    ``levels`` maps a column name to a fraction from 0 to 1. The input is read more than once.
+    ``levels`` maps a column name to a fraction from 0 to 1. Groups of up to ``task_values`` rows
+    are sorted in one task, larger ones are ranked across tasks. The input is read more than once.
     """
     small, large = split_large_groups(df, keys, task_values)
-    fractions = [float(level) for level in levels.values()]
-    summary = small.groupBy(*keys).agg(
-        *others, F.percentile(finite(value), fractions).alias("_levels")
-    )
-    named = formulas(**{name: f"_levels[{index}]" for index, name in enumerate(levels)})
-    summary = summary.select("*", *named).drop("_levels")
+    ascending = F.sort_array(F.collect_list(finite(value))).alias("_sorted")
+    picks = {name: quantile_of_sorted("_sorted", level) for name, level in levels.items()}
+    summary = small.groupBy(*keys).agg(*others, ascending).withColumns(picks).drop("_sorted")
     if large is not None:
         large = large.withColumn("_whole", group_of(keys))
         quantiles = ranked_quantiles(large, ["_whole"], value, levels)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import ColumnOrName, formulas, quoted, row_function
-from modelkeel.functions.numbers import finite
+from modelkeel.functions.columns import ColumnOrName, formulas, named, quoted, row_function
+from modelkeel.functions.numbers import finite, quantile_of_sorted
 
 TOO_SHORT = "too few periods"
 
@@ -92,10 +92,10 @@ def forecast(
 ) -> DataFrame:
     """Each trained series' ``forecast`` per ``period``; quantiles add those of its residuals."""
     quantiles = quantiles or {}
-    offsets = {name: _interpolated("residuals", level) for name, level in quantiles.items()}
+    offsets = {name: quantile_of_sorted("residuals", level) for name, level in quantiles.items()}
     future = (
         models.where("status = 'trained'")
-        .select(*keys, "parameters", *formulas(**offsets))
+        .select(*keys, "parameters", *named(offsets))
         .withColumn("period", calendar.periods(first, horizon))
         .withColumn("x", F.transform("period", lambda period: calendar.number(period)))
     )
@@ -203,14 +203,6 @@ def _predictions(numbers: str, model: SeriesModel | None) -> Column:
     return row_function(predict, "array<double>")("parameters", numbers)
 
 
-def _interpolated(ascending: str, level: float) -> str:
-    if not 0 <= level <= 1:
-        raise InvalidInputError(f"A quantile lies between 0 and 1; {level} does not.")
-    rank = f"double({level}) * (size({ascending}) - 1)"
-    below, above = f"{ascending}[int(floor({rank}))]", f"{ascending}[int(ceil({rank}))]"
-    return f"{below} + ({above} - {below}) * ({rank} - floor({rank}))"
-
-
 def _fit_series(model: SeriesModel, x: list[float], y: list[float]) -> tuple:
     if len(x) < 2:
         return None, None, TOO_SHORT

@@ -152,6 +152,7 @@ def test_grid_search_equals_all_pairs(frame):
         dimensions=2,
         k=5,
         cell_points=4,
+        grid_from=1,
     )
     distances = nearest.withColumn("score", -F.col("score"))
     assert_rows(distances, list(nearest_by_brute_force(probes, candidates, math.dist, 5)))
@@ -179,6 +180,7 @@ def test_grid_search_finds_the_best_overlap_in_a_crowded_image(frame):
         k=1,
         nearness=box_overlap(0.5),
         cell_points=2,
+        grid_from=1,
     )
     best = nearest_by_brute_force(probes, candidates, lack_of_overlap, 1)
     expected = [(probe, box, -lack, place) for probe, box, lack, place in best if lack <= -0.5]
@@ -208,7 +210,8 @@ def test_centres_find_unequal_clusters_in_any_row_order(frame):
     assert sorted(np.round(found[0]).tolist()) == [[0, 0], [0, 10], [10, 0]]
 
 
-def test_point_in_time_join_never_looks_ahead_or_too_far_back(frame):
+@pytest.mark.parametrize("task_rows", [1, 5, 100])
+def test_point_in_time_join_never_looks_ahead_or_too_far_back(frame, task_rows):
     day = [datetime(2024, 1, 1) + timedelta(days=n) for n in range(9)]
     prices = frame(
         "k string, t timestamp_ntz, seq int, price int",
@@ -216,7 +219,8 @@ def test_point_in_time_join_never_looks_ahead_or_too_far_back(frame):
     )
     seen = [("a", day[n]) for n in (0, 1, 1, 3, 4, 6)] + [(None, day[1]), ("a", None)]
     features = {"shop": FeatureSet(prices, ["price"], ["seq"], max_age=timedelta(days=2))}
-    joined = point_in_time_join(frame("k string, t timestamp_ntz", seen), features, ["k"], "t")
+    observations = frame("k string, t timestamp_ntz", seen)
+    joined = point_in_time_join(observations, features, ["k"], "t", task_rows)
     expected = [None, 3, 3, 3, None, None, None, None]
     assert_rows(joined, [(*row, price) for row, price in zip(seen, expected, strict=True)])
 

@@ -7,7 +7,7 @@ import pytest
 
 import modelkeel
 
-LAYERS = ("functions", "operators", "sources", "jobs", "streaming", "plans")
+LAYERS = ("functions", "operators", "sources", "jobs", "streaming", "plans", "cli")
 
 
 @pytest.mark.parametrize("layer", LAYERS)
