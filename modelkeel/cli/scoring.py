@@ -19,12 +19,19 @@ def batch_score(parser: ArgumentParser) -> Run:
     parser.add_argument("--installments", type=int, default=1, help="commits along the way")
     parser.add_argument("--keyed", action="store_true", help="write only ids, responses, errors")
     parser.add_argument("--one-output", action="store_true", help="keep errors with the results")
+    parser.add_argument("--metadata", nargs="+", default=[], help="columns to copy, not to send")
+    parser.add_argument("--retry-failed", action="store_true", help="also send earlier failures")
 
     def run(spark: SparkSession, args: Namespace) -> None:
-        table, endpoint = options.table(spark, args), _endpoint(args)
-        layout = scoring.ResultLayout(args.keyed, apart=not args.one_output)
+        layout = scoring.ResultLayout(args.keyed, not args.one_output, args.metadata)
         scoring.batch_score(
-            table, args.output, endpoint, args.extra_fields, args.installments, layout
+            options.table(spark, args),
+            args.output,
+            _endpoint(args),
+            args.extra_fields,
+            args.installments,
+            layout,
+            args.retry_failed,
         )
 
     return run

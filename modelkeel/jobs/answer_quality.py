@@ -12,6 +12,7 @@ from modelkeel.operators.core.frames import run_together, stack, union_all
 from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.operators.ingestion import spans
+from modelkeel.operators.ingestion.span_trees import tree_members
 from modelkeel.operators.judging import diagnosis, ratings
 from modelkeel.operators.judging.ratings import ANSWER_METRICS, Judge, RatingTargets
 from modelkeel.operators.judging.topics import NO_TOPIC, with_topics
@@ -40,20 +41,26 @@ def judge_traces(
 ) -> DataFrame:
     """Judge traced answers and the lookups behind them, in the form that the index jobs take.
 
-    There is one row per answer and index that its trace searched. The retrieval reply is that of
-    the trace's best lookup in the index, so an index is blamed only if all of them were poor.
+    There is one row per answer and index that a span below it searched. The retrieval reply is
+    that of the best such lookup, so an index is blamed only if all of them were poor.
     """
     valid = spans.valid_spans(raw_spans)
     ask = partial(judge_answers, judge=judge, threads=threads)
-    answers, lookups = run_together(
+    links = spans.distinct_spans(valid, "parent_id", "start_time", "end_time")
+    members, answers, lookups = run_together(
         raw_spans.sparkSession,
+        lambda: tree_members(pin(links), ["trace_id"]),
         partial(ask, spans.traced_answers(valid), f"{output}/answers", metrics=metrics),
         partial(ask, spans.traced_lookups(valid), f"{output}/lookups", metrics=["retrieval"]),
     )
     best = F.max_by("replies.retrieval", ratings.parse_retrieval_score("replies.retrieval"))
-    searched = lookups.groupBy("trace_id", "index_id").agg(best.alias("retrieval"))
+    searched = (
+        lookups.join(members, spans.SPAN_KEY)
+        .groupBy("trace_id", F.col("root_id").alias("span_id"), "index_id")
+        .agg(best.alias("retrieval"))
+    )
     replies = F.col("replies").withField("retrieval", F.col("retrieval"))
-    return answers.join(searched, "trace_id").withColumn("replies", replies).drop("retrieval")
+    return answers.join(searched, spans.SPAN_KEY).withColumn("replies", replies).drop("retrieval")
 
 
 def monitor_answer_quality(

@@ -42,10 +42,12 @@ class ResultLayout:
 
     Lines hold the request and timings too unless they are ``keyed`` (see `results.keyed_lines`).
     Failures go to ``errors`` if they are kept ``apart``, else to ``results`` with the rest.
+    ``metadata`` names input columns, such as a label, that are not sent but copied to each line.
     """
 
     keyed: bool = False
     apart: bool = True
+    metadata: Sequence[str] = ()
 
 
 def batch_score(
@@ -55,23 +57,29 @@ def batch_score(
     extra_fields: Mapping[str, Any] | None = None,
     installments: int = 1,
     layout: ResultLayout = ResultLayout(),
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Send every row to an endpoint, and write JSON lines to ``results`` and ``errors``.
 
     A row has a unique ``custom_id``. Its other columns, or the fields of a struct column ``body``,
-    make up the request. Outcomes are kept in ``journal``, and a restart sends only the rest.
+    make up the request. Outcomes are kept in ``journal``, and a restart sends only the rest,
+    and with ``retry_failed`` the rows that failed.
     """
-    require_columns(table, ["custom_id"], "the table to score")
+    unsent = ["custom_id", *layout.metadata]
+    require_columns(table, unsent, "the table to score")
     if dict(table.dtypes).get("body", "").startswith("struct"):
-        table = table.select("custom_id", "body.*")
-    body = requests.request_body(table, table.drop("custom_id").columns, extra_fields)
-    prepared = table.select(F.col("custom_id").cast("string"), body.alias("request"))
-    send = partial(send_requests, endpoint=endpoint)
-    outcomes = journaled(prepared, send, f"{output}/journal", installments)
-    is_apart = (F.col("status") != "success") & layout.apart
+        table = table.select(*unsent, "body.*")
+    body = requests.request_body(table, table.drop(*unsent).columns, extra_fields)
+    request_id = F.col("custom_id").cast("string")
+    prepared = table.select(request_id, *layout.metadata, body.alias("request"))
+    send, has_failed = partial(send_requests, endpoint=endpoint), F.col("status") != "success"
+    redo = has_failed if retry_failed else None
+    outcomes = journaled(prepared, send, f"{output}/journal", installments, redo)
+    is_apart = has_failed & layout.apart
 
     def write(rows: DataFrame, folder: str) -> None:
-        write_jsonl(results.keyed_lines(rows) if layout.keyed else rows, f"{output}/{folder}")
+        lines = results.keyed_lines(rows, layout.metadata) if layout.keyed else rows
+        write_jsonl(lines, f"{output}/{folder}")
 
     run_together(
         table.sparkSession,

@@ -16,6 +16,7 @@ from modelkeel.operators.core.matrices import sum_matrices
 
 _SPARE_CENTRES = 16
 _MAX_CENTRES_TO_MERGE = 1024
+_STRIP_ROWS = 1024
 
 
 def seed_centres(vectors: DataFrame, count: int, seed: int = 0) -> np.ndarray:
@@ -61,17 +62,26 @@ def nearest_centres(
     """The numbers of a vector's ``count`` nearest centres, nearest first."""
 
     def rank(vectors: pa.Array) -> pa.Array:
-        remoteness = _remoteness(to_matrix(vectors), centres, by_angle)
-        if count == 1:
-            nearest = remoteness.argmin(axis=1)[:, None]
-        else:
-            nearest = np.argsort(remoteness, axis=1, kind="stable")[:, :count]
+        nearest = _nearest(to_matrix(vectors), centres, count, by_angle)
         offsets = np.arange(len(nearest) + 1, dtype=np.int32) * nearest.shape[1]
         return pa.ListArray.from_arrays(offsets, nearest.astype(np.int32).ravel())
 
     return F.arrow_udf(rank, "array<int>")(vector)
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray, count: int, by_angle: bool) -> np.ndarray:
+    """Each point's ``count`` nearest centres, in strips so that many centres need little memory."""
+
+    def of_strip(strip: np.ndarray) -> np.ndarray:
+        remoteness = _remoteness(strip, centres, by_angle)
+        if count == 1:
+            return remoteness.argmin(axis=1)[:, None]
+        return np.argsort(remoteness, axis=1, kind="stable")[:, :count].copy()
+
+    strips = np.vsplit(points, range(_STRIP_ROWS, len(points), _STRIP_ROWS))
+    return np.vstack([of_strip(strip) for strip in strips])
+
+
 def _remoteness(points: np.ndarray, centres: np.ndarray, by_angle: bool) -> np.ndarray:
     """A matrix whose rows order the centres as their distance from that point does."""
     if by_angle:
@@ -87,7 +97,7 @@ def _member_sums(vectors: DataFrame, centres: np.ndarray, by_angle: bool) -> np.
         points = to_matrix(batch["vector"])
         points = unit_rows(points) if by_angle else points
         sums = np.zeros(shape)
-        owners = _remoteness(points, centres, by_angle).argmin(axis=1)
+        owners = _nearest(points, centres, 1, by_angle)[:, 0]
         np.add.at(sums, owners, np.column_stack([np.ones(len(points)), points]))
         return sums
 

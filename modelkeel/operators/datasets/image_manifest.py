@@ -1,5 +1,7 @@
 """Manifests of image datasets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,13 @@ def image_manifest(images: DataFrame, boxes: DataFrame) -> DataFrame:
     )
     joined = described.join(annotations, "image_url", "left")
     return joined.withColumn("annotations", F.coalesce("annotations", F.array()))
+
+
+def labelled_images(images: DataFrame, labels: DataFrame, class_names: Sequence[str]) -> DataFrame:
+    """A classification manifest, ``(image_url, label)``, from ``(path, class_id)`` labels.
+
+    Labels without an image file give no row. An id outside ``class_names`` gives a null label.
+    """
+    name = F.get(F.lit(list(class_names)), F.col("class_id").try_cast("int"))
+    present = labels.join(images, "path", "left_semi")
+    return present.select(F.col("path").alias("image_url"), name.alias("label"))

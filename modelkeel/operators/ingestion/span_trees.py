@@ -62,8 +62,18 @@ def measure_trees(spans: DataFrame, keys: Sequence[str], task_spans: int = TASK_
     return trees.unionByName(_rank_roots(large.join(sizes, [*keys, "span_id"]), keys))
 
 
+def tree_members(spans: DataFrame, keys: Sequence[str], task_spans: int = TASK_SPANS) -> DataFrame:
+    """``(keys..., span_id, root_id)`` for every span that reaches a root."""
+    small, large = split_large_groups(spans, keys, task_spans)
+    members = _link_in_task(small, keys, F.lit("{}")).select(
+        *keys, F.col("span_id").alias("root_id"), "span_order"
+    )
+    members = members.select(*keys, F.explode("span_order").alias("span_id"), "root_id")
+    return members if large is None else members.unionByName(find_roots(large, keys))
+
+
 def find_roots(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(keys..., span_id, root_id)`` for every span that reaches a root.
+    """`tree_members` by joins alone.
 
     Each pass replaces a span's ancestor by that ancestor's ancestor, so depth d takes log2(d)
     joins, and only unfinished spans are rewritten. A pass that finishes none leaves only loops.

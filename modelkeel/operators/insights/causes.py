@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import is_true, row_function
 from modelkeel.functions.numbers import finite
+from modelkeel.operators.core.frames import union_all
 from modelkeel.operators.core.grid_search import nearest_points
+from modelkeel.operators.core.ordering import top_per_group
 
 MIN_ARM_ROWS = 10
 
@@ -57,6 +59,28 @@ def treatment_effects(
     )
 
 
+def best_treatments(
+    df: DataFrame,
+    costs: Mapping[str, float],
+    outcome: str,
+    confounders: Sequence[str],
+    by: Sequence[str],
+) -> DataFrame:
+    """Per segment, the ``treatment`` whose effect exceeds its cost by most, and that ``net_gain``.
+
+    ``costs`` names the yes/no treatments; each is adjusted for the others as well. A segment in
+    which none pays has no row.
+    """
+    effects = union_all(
+        treatment_effects(
+            df, name, outcome, [*confounders, *(other for other in costs if other != name)], by
+        ).withColumns({"treatment": F.lit(name), "net_gain": F.col("effect") - cost})
+        for name, cost in costs.items()
+    )
+    best = top_per_group(effects.where("net_gain > 0"), by, [F.desc("net_gain"), "treatment"], 1)
+    return best.select(*by, "treatment", "effect", "ci_lower", "ci_upper", "net_gain")
+
+
 def nearest_counterfactuals(
     cases: DataFrame,
     candidates: DataFrame,

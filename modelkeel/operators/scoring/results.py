@@ -1,6 +1,6 @@
 """Raw scoring results: rows of ``status`` and the JSON texts ``request`` and ``response``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ def is_successful() -> Column:
     return F.col("outcome") == SUCCESSFUL
 
 
-def keyed_lines(outcomes: DataFrame) -> DataFrame:
+def keyed_lines(outcomes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Outcomes as batch APIs return them: ``custom_id``, ``response`` and ``error``.
 
     The request is left out. A body that is JSON is nested as such, and any other stays text.
@@ -87,6 +87,7 @@ def keyed_lines(outcomes: DataFrame) -> DataFrame:
     error = F.struct(F.col("error").alias("message"), body.alias("body"))
     return outcomes.select(
         "custom_id",
+        *keep,
         F.struct("status_code", F.when(succeeded, body).alias("body")).alias("response"),
         F.when(~succeeded, error).alias("error"),
     )

@@ -1,10 +1,15 @@
 -- uses: valid_spans
-WITH spans AS (
+WITH RECURSIVE spans AS (
     SELECT DISTINCT trace_id, span_id, parent_id, span_type, query, try_cast(output AS JSON) AS o,
            try_cast(input AS JSON) AS request, try_cast(documents AS JSON) AS found
     FROM valid_spans
+), members(trace_id, span_id, top_id) AS (
+    SELECT trace_id, span_id, span_id FROM spans WHERE parent_id IS NULL
+    UNION ALL
+    SELECT s.trace_id, s.span_id, top_id
+    FROM members m JOIN spans s ON s.trace_id = m.trace_id AND s.parent_id = m.span_id
 ), answers AS (
-    SELECT trace_id, json_type(request, 'question') = 'VARCHAR' AS has_question,
+    SELECT trace_id, span_id AS top_id, json_type(request, 'question') = 'VARCHAR' AS has_question,
            list_distinct(regexp_extract_all(o ->> 'answer', '[^[:space:]]+')) AS said,
            regexp_extract_all(o ->> 'context', '[^[:space:]]+') AS known,
            1 + 4 * len(list_intersect(said, known)) // len(said) AS rating
@@ -12,7 +17,7 @@ WITH spans AS (
     WHERE parent_id IS NULL AND json_type(o, 'answer') = 'VARCHAR'
       AND json_type(o, 'context') = 'VARCHAR' AND len(said) > 0
 ), lookups AS (
-    SELECT s.trace_id, sha256(p.request ->> 'index_content') AS index_id,
+    SELECT s.trace_id, s.span_id, sha256(p.request ->> 'index_content') AS index_id,
            list_distinct(regexp_extract_all(s.query, '[^[:space:]]+')) AS asked,
            regexp_extract_all(
                coalesce(array_to_string(s.found ->> '$[*]."document.content"', ' '), ''),
@@ -21,9 +26,9 @@ WITH spans AS (
     FROM spans s JOIN spans p ON p.trace_id = s.trace_id AND p.span_id = s.parent_id
     WHERE s.span_type = 'Retrieval' AND json_type(p.request, 'index_content') = 'VARCHAR'
 ), scored AS (
-    SELECT index_id, has_question, rating, score
-    FROM answers JOIN (SELECT trace_id, index_id, max(score) AS score FROM lookups GROUP BY ALL)
-        USING (trace_id)
+    SELECT trace_id, top_id, index_id, has_question, rating, max(score) AS score
+    FROM lookups JOIN members USING (trace_id, span_id) JOIN answers USING (trace_id, top_id)
+    GROUP BY ALL
 )
 SELECT index_id, 'groundedness' AS metric, count(*) FILTER (rating < 4) AS bad_rows,
        count(*) FILTER (rating < 4 AND score < 4) AS low_rows,

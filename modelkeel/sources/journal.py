@@ -3,37 +3,47 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelkeel.functions.columns import is_true
+from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.sources.filesystem import Folder
 from modelkeel.workspace import pin
 
 
 def journaled(
-    rows: DataFrame, call: Callable[[DataFrame], DataFrame], path: str, installments: int = 1
+    rows: DataFrame,
+    call: Callable[[DataFrame], DataFrame],
+    path: str,
+    installments: int = 1,
+    redo: Column | None = None,
 ) -> DataFrame:
     """``call(rows)``, computed only for rows without an outcome in the journal at ``path``.
 
     ``call`` adds columns and keeps those it is given. A row is recognised by all its values, so
-    it needs an id, and is sent again if its content has changed. The work is committed in
-    ``installments``; a stop loses only the one under way.
+    it needs an id, and is sent again if its content has changed, or if its stored outcomes all meet
+    the condition ``redo``. The work is committed in ``installments``; a stop loses only the one
+    under way.
     """
     spark = rows.sparkSession
     rows = rows.withColumn("_digest", F.sha2(F.to_json(F.struct("*")), 256))
     earlier = [f"{path}/{name}" for name in Folder(spark, path).completed()]
     pending = rows
     if earlier:
-        done = spark.read.schema("_digest string").parquet(*earlier)
-        pending = rows.join(done, "_digest", "left_anti")
+        stored = spark.read.parquet(*earlier)
+        settled = stored if redo is None else stored.where(~is_true(redo))
+        pending = rows.join(settled, "_digest", "left_anti")
     if installments > 1:
         pending = pin(pending)
     # A folder per installment, so that what a killed job left behind is never read or committed.
     added = [f"{path}/{uuid.uuid4().hex}" for _ in range(installments)]
     for number, folder in enumerate(added):
         outcomes = call(pending.where(f"pmod(xxhash64(_digest), {installments}) = {number}"))
+        outcomes = outcomes.withColumn("_sequence", F.lit(len(earlier)))
         outcomes.write.parquet(folder)
     journal = spark.read.schema(outcomes.schema).parquet(*earlier, *added)
     if earlier:
-        journal = pin(journal.join(rows, "_digest", "left_semi"))
-    return journal.drop("_digest")
+        wanted = journal.join(rows, "_digest", "left_semi")
+        journal = pin(top_per_group(wanted, ["_digest"], [F.desc("_sequence")], 1, "_recency"))
+    return journal.drop("_digest", "_sequence", "_recency")

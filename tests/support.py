@@ -25,12 +25,13 @@ def local_session() -> SparkSession:
             " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
         ),
         # Keep even tiny tables in several partitions, so that groups reach across tasks.
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         # Nothing may depend on the session being in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -44,6 +44,7 @@ def saying(text):
 
 
 def test_a_request_carries_its_id_and_key_through_every_retry(answer_with, monkeypatch):
+    # This key is made up for the test.
     monkeypatch.setenv(clients.KEY_VARIABLE, "made-up-key")
     sent = answer_with(429, IncompleteRead(b""), TimeoutError(), {"output": "é"})
     outcome = send_request(ENDPOINT, "row é", '{"prompt": "é"}')

@@ -10,6 +10,7 @@ from modelkeel.jobs import datasets, finetuning
 from modelkeel.operators.datasets import prompts
 from modelkeel.operators.datasets.conversations import deliberating
 from modelkeel.operators.datasets.examples import answer_windows
+from modelkeel.operators.datasets.image_manifest import labelled_images
 from modelkeel.operators.datasets.sampling import Sampling, sample_files, sample_share
 from tests.support import assert_rows, json_lines
 
@@ -169,3 +170,9 @@ def test_a_deliberating_teacher_passes_on_only_its_result(reply, result):
     seen = []
     assert deliberating(lambda messages: seen.extend(messages) or reply, "Think.")(chat) == result
     assert [message["content"] for message in seen] == ["Think.", "2 + 2"]
+
+
+def test_class_ids_of_existing_images_become_names(frame):
+    labels = frame("path string, class_id bigint", [("a", 1), ("b", -1), ("b", 2**40), ("gone", 0)])
+    manifest = labelled_images(frame("path string", ["a", "b", "c"]), labels, ["cat", "dog"])
+    assert_rows(manifest, [("a", "dog"), ("b", None), ("b", None)])

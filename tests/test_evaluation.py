@@ -13,6 +13,7 @@ from modelkeel.operators.evaluation import classification, regression, text
 from modelkeel.operators.evaluation.detection import detection_scores
 from modelkeel.operators.evaluation.tasks import task_metrics
 from modelkeel.operators.insights import cohorts
+from modelkeel.operators.insights.causes import best_treatments
 from modelkeel.operators.monitoring.features import Features
 from modelkeel.stand_ins import credit_rules
 from tests.support import assert_rows, topic_vectors
@@ -161,3 +162,14 @@ def test_each_task_has_its_metrics_and_skips_rows_without_truth(
 ):
     table = frame(f"truth {kind}, guess {kind}", [*rows, (None, rows[0][1])])
     assert_rows(task_metrics(table, task, "truth", "guess").select(metric).distinct(), [(value,)])
+
+
+def test_each_segment_gets_the_treatment_that_pays_best_or_none(spark):
+    rows = spark.range(300).selectExpr(
+        "id DIV 100 AS segment",
+        "id % 2 = 0 AS call",
+        "id % 6 < 3 AS gift",
+        "array(5, 5, 0)[segment] * int(call) + array(6, 9, 2)[segment] * int(gift) AS spend",
+    )
+    best = best_treatments(rows, {"call": 1, "gift": 3}, "spend", [], ["segment"])
+    assert_rows(best.select("segment", "treatment", "net_gain"), [(0, "call", 4), (1, "gift", 6)])

@@ -53,6 +53,8 @@ def test_joins_and_a_single_task_build_the_same_trees(frame):
     assert_same(records(by_joins), records(in_task))
     measured = span_trees.measure_trees(spans, ["trace_id"], task_spans=5)
     assert_same(records(measured), records(in_task.select(measured.columns)))
+    members = in_task.selectExpr("trace_id", "explode(span_order)", "span_id").collect()
+    assert_rows(span_trees.tree_members(spans, ["trace_id"], task_spans=5), members)
 
 
 def test_depth_is_not_limited_by_recursion(frame):

@@ -47,6 +47,21 @@ def test_fitted_and_sketched_queries_recover_what_was_planted(checked_query, nam
     assert checked_query(name, **sides)
 
 
+def test_the_drift_of_the_deciding_features_is_measured(checked_query):
+    def applicants(count, seed):
+        generator = random.Random(seed + 2)
+        for row in credit_rows(count, seed):
+            debt = generator.random() + seed
+            constants = {"balance": 1, "merchant": "m", "segment": "s", "is_member": True}
+            declined = {"label": "decline"} if debt > 0.7 else {}
+            yield row | constants | {"debt_ratio": debt} | declined
+
+    sides = {"baseline_rows": [*applicants(600, 0)], "production_rows": [*applicants(300, 1)]}
+    rows = checked_query("top_feature_drift_monitor", **sides)
+    breached = {row["feature_name"]: row["breached"] for row in rows}
+    assert breached["debt_ratio"] and not breached["income"]
+
+
 def test_drift_monitor_measures_alerts_and_draws_histograms(spark, frame, output):
     schema = "x double, c string"
     baseline = frame(schema, [(0.0, "a"), (1.0, "a"), (2.0, "a"), (math.nan, "z")])

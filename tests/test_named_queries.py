@@ -1,8 +1,12 @@
 """Every named query, on a roughened copy of the standard tables, against SQL or plain Python."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from modelkeel.plans.catalog import named_queries, stated_sql
+from modelkeel.workspace import shared_folder
 from tests import brute_force
 from tests.support import assert_matches_sql, records
 
@@ -10,14 +14,29 @@ QUERIES = named_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_the_independently_computed_result(spark, rough_tables, capsys, name):
-    result = QUERIES[name](spark, rough_tables)
+def checked_result(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
     if sql := stated_sql(QUERIES[name]):
-        assert_matches_sql(result, sql, rough_tables)
+        assert_matches_sql(result, sql, data_dir)
     else:
-        getattr(brute_force, name)(records(result), rough_tables)
-    result.explain()
+        getattr(brute_force, name)(records(result), data_dir)
+    return result
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, rough_tables):
+    """The running check of each selected query. One alone would leave most cores idle."""
+    selected = [test for test in request.session.items if "checks" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    shared_folder(spark)
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
+    yield {name: pool.submit(checked_result, spark, rough_tables, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_gives_the_independently_computed_result(checks, capsys, name):
+    checks[name].result().explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 

@@ -170,3 +170,18 @@ def test_sampled_replies_are_cleaned_into_a_column_each(frame, output):
     cleaned = scoring.clean_predictions(replies, output, Cleaning(number="last"))
     assert cleaned.columns == ["prediction_1", "prediction_2"]
     assert_rows(cleaned, [("7", ""), ("9", ""), ("", "")])
+
+
+def test_failed_rows_are_sent_again_on_request_and_metadata_never(frame, output):
+    def score(statuses, **options):
+        endpoint = Endpoint(lambda request_id, body, attempt: Answer(statuses[request_id], body))
+        table = frame("custom_id string, n int, label string", [("a", 1, "yes"), ("b", 2, "no")])
+        layout = scoring.ResultLayout(metadata=["label"])
+        outcomes = scoring.batch_score(table, output, endpoint, layout=layout, **options)
+        return outcomes.select("label", "status_code", "response")
+
+    first = [("yes", 200, '{"n":1}'), ("no", 400, '{"n":2}')]
+    assert_rows(score({"a": 200, "b": 400}), first)
+    assert_rows(score({}), first)
+    assert_rows(score({"b": 201}, retry_failed=True), [first[0], ("no", 201, '{"n":2}')])
+    assert not json_lines(f"{output}/errors")
