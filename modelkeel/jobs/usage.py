@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelkeel.functions.columns import formulas
 from modelkeel.operators.core.frames import run_together, stack
-from modelkeel.operators.core.guards import count_matching, require_columns
+from modelkeel.operators.core.guards import require_columns
 from modelkeel.operators.ingestion import spans
 from modelkeel.operators.scoring.requests import with_prompt
 from modelkeel.operators.scoring.results import is_successful, with_outcome
@@ -26,17 +27,12 @@ logger = logging.getLogger(__name__)
 def report_token_statistics(calls: DataFrame, output: str, pivot: str) -> DataFrame:
     """Write per-node token statistics to ``metrics``, and what was dropped to ``cleaning.json``."""
     require_columns(calls, [*tokens.CALL_COLUMNS, pivot], "the call log")
-    is_usable = F.expr(tokens.IS_USABLE_CALL)
-    statistics = tokens.token_statistics(calls.where(is_usable), pivot)
-    metrics, (kept, total) = run_together(
-        calls.sparkSession,
-        lambda: store(statistics, f"{output}/metrics"),
-        lambda: count_matching(calls, is_usable),
-    )
-    logger.info("Cleaning dropped %d of %d calls.", total - kept, total)
-    cleaning = {"calls": total, "dropped": total - kept}
+    totals = pin(tokens.node_totals(calls, pivot))
+    counts = formulas(calls="sum(calls)", dropped="sum(if(node_id IS NULL, calls, 0))")
+    cleaning = totals.agg(*counts).fillna(0).first().asDict()
+    logger.info("Cleaning dropped %(dropped)d of %(calls)d calls.", cleaning)
     Folder(calls.sparkSession, output).write_json("cleaning.json", cleaning)
-    return metrics
+    return store(tokens.token_statistics(totals), f"{output}/metrics")
 
 
 def report_scoring_run(calls: DataFrame, output: str, pivot: str) -> None:

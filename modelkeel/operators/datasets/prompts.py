@@ -34,8 +34,9 @@ def with_shots(
     scope = [group_of(by).alias("pool"), F.sha2("text", 256).alias("hash")]
     examples = with_position(pool.select(*scope, shot), ["pool"], ["hash", "shot.id"])
     own = examples.groupBy("pool", "hash").agg(*formulas(start="min(position)", copies="count(*)"))
+    sizes = examples.groupBy("pool").count()
     choices = rows.select(key, *scope, random_key(seed, key).alias("lot"))
-    choices = join_per_key(choices, pool.select(*scope).groupBy("pool").count(), ["pool"], "left")
+    choices = join_per_key(choices, sizes, ["pool"], "left")
     choices = join_per_key(choices, own, ["pool", "hash"], "left")
     choices = pin(choices.withColumn("eligible", F.expr("zeroifnull(count) - zeroifnull(copies)")))
     if short := choices.where(F.col("eligible") < shots).count():

@@ -53,15 +53,14 @@ def call_totals() -> list[Column]:
     )
 
 
-def token_statistics(calls: DataFrame, pivot: str) -> DataFrame:
-    """Calls, throttling, tokens and truncation per node and ``pivot`` value, and per node.
+def node_totals(calls: DataFrame, pivot: str) -> DataFrame:
+    """`call_totals` and truncation per node and ``pivot`` value. Unusable calls get a null node.
 
-    Takes usable calls. Tokens of an answer that was cut off at its length limit count as wasted.
+    Tokens of an answer that was cut off at its length limit count as wasted.
     """
     was_cut = "finish_reason = 'length'" if "finish_reason" in calls.columns else "false"
-    totals = calls.groupBy(
-        "node_id", or_else(F.col(pivot).cast("string"), "").alias("group_pivot")
-    ).agg(
+    node = F.expr(f"if({IS_USABLE_CALL}, node_id, NULL) AS node_id")
+    return calls.groupBy(node, or_else(F.col(pivot).cast("string"), "").alias("group_pivot")).agg(
         *call_totals(),
         *formulas(
             truncated_calls=f"count_if(status_code = 200 AND {was_cut})",
@@ -69,9 +68,15 @@ def token_statistics(calls: DataFrame, pivot: str) -> DataFrame:
                 bigint(prompt_tokens) + completion_tokens, 0))""",
         ),
     )
-    both_levels = totals.groupingSets(
-        [["node_id", "group_pivot"], ["node_id"]], "node_id", "group_pivot"
-    ).agg(*(F.sum(name).alias(name) for name in totals.columns[2:]))
+
+
+def token_statistics(totals: DataFrame) -> DataFrame:
+    """Sums, means and percentages of the usable calls in `node_totals`, and of each whole node."""
+    both_levels = (
+        totals.where("node_id IS NOT NULL")
+        .groupingSets([["node_id", "group_pivot"], ["node_id"]], "node_id", "group_pivot")
+        .agg(*(F.sum(name).alias(name) for name in totals.columns[2:]))
+    )
     return both_levels.selectExpr(
         "node_id",
         f"coalesce(group_pivot, '{AGGREGATE}') AS group_pivot",

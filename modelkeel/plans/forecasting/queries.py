@@ -52,7 +52,8 @@ def forecast_many_models(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasting.train_models(demand, output, _SETUP)
     quantiles = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
     forecasts = forecasting.forecast_models(spark, output, _SETUP, quantiles)
-    compared = forecasts.join(demand, [*_SERIES, "period"], "left")
+    actuals = demand.where(F.col("period") >= _SETUP.cutoff)
+    compared = forecasts.join(actuals, [*_SERIES, "period"], "left")
     return compared.withColumnsRenamed({"period": "week_start", "demand": "actual"})
 
 

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from pathlib import Path
 
 import pytest
 
@@ -185,3 +186,13 @@ def test_failed_rows_are_sent_again_on_request_and_metadata_never(frame, output)
     assert_rows(score({}), first)
     assert_rows(score({"b": 201}, retry_failed=True), [first[0], ("no", 201, '{"n":2}')])
     assert not json_lines(f"{output}/errors")
+
+
+def test_cleaning_reports_the_calls_it_dropped_and_keeps_failed_ones(frame, output):
+    schema = "node_id string, status_code int, response_id string, prompt_tokens int"
+    rows = [("n", 200, "r", 3), ("n", 429, None, None), ("n", 200, "r", None), (None, 200, "r", 1)]
+    calls = frame(schema, rows).selectExpr("*", "1 AS completion_tokens", "'m' AS model")
+    metrics = usage.report_token_statistics(calls, output, "model")
+    expected = [("m", 2, 4), ("Aggregate", 2, 4)]
+    assert_rows(metrics.select("group_pivot", "calls", "sum_total_tokens"), expected)
+    assert json.loads(Path(output, "cleaning.json").read_text()) == {"calls": 4, "dropped": 2}
