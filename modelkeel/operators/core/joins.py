@@ -3,8 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import group_of
+from modelkeel.workspace import pin_with_size
+
+BROADCAST_ROWS = 500_000
+"""The most rows, of a few numbers or short names each, that are sent to every executor."""
 
 
 def join_per_key(
@@ -19,3 +24,12 @@ def join_per_key(
     key = group_of(keys).alias("_key")
     theirs = per_key.select(key, *per_key.drop(*keys).columns)
     return rows.select("*", key).join(theirs, "_key", how).drop("_key")
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute a narrow table once, count it, and mark it for broadcast if it has few rows.
+
+    A larger one is read back from storage for an ordinary join, whose hot keys can be split.
+    """
+    pinned = pin_with_size(df)
+    return F.broadcast(pinned) if pinned.count() <= BROADCAST_ROWS else pinned
