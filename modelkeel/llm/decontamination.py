@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import ColumnOrName
+from modelkeel.functions.columns import ColumnOrName, let, named
 from modelkeel.llm.expressions import ascii_lower, gram_hashes, places, run_at
 from modelkeel.llm.rows import KEY, keyed, unpacked
 from modelkeel.operators.core.frames import with_evaluated
@@ -96,43 +96,49 @@ def _item_windows(items: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _winnow(rows: DataFrame, lengths: list[int], gram: int) -> DataFrame:
-    """The fingerprints of documents, each once, at the first window that chooses it.
+    """The fingerprints of documents, each at the first window that chooses it.
 
-    Of equal hashes the rightmost is chosen. ``context`` has the words of all windows that can
-    choose the same k-gram, so extending a hit never goes back to the document.
+    ``context`` has the words of all windows that can choose the same k-gram, so extending a hit
+    never goes back to the document. A hash that outlasts those windows comes from a repeat of the
+    k-gram, and is kept again.
     """
-    words, hashes, start = F.col("words"), F.col("hashes"), F.col("start")
-    shapes = [
-        F.struct(
-            F.lit([length for length in lengths if min(length, gram) == k]).alias("lengths"),
-            gram_hashes(words, k).alias("hashes"),
-        )
-        for k in sorted({min(length, gram) for length in lengths})
-    ]
-    grams = F.greatest(F.col("length") - gram + 1, F.lit(1))
-
-    def smallest(first: Column) -> Column:
-        run = run_at(hashes, first, max(lengths[-1] - gram + 1, 2))
-        return F.least(*(F.when(grams > step, value) for step, value in enumerate(run)))
-
-    chosen = smallest(start)
-    is_new = (start == 0) | (chosen != smallest(start - 1)) | (chosen == hashes[start + grams - 1])
+    words, start, fingerprint = F.col("words"), F.col("start"), F.col("fingerprint")
+
+    def minima_by_length(k: int) -> Column:
+        def entries(hashes: Column) -> Column:
+            minima = {n: _sliding_minima(hashes, n - k + 1) for n in lengths if min(n, gram) == k}
+            fields = ({"length": F.lit(n), "minima": values} for n, values in minima.items())
+            return F.array(*(F.struct(*named(entry)) for entry in fields))
+
+        return let(gram_hashes(words, k), entries)
+
+    gram_lengths = sorted({min(length, gram) for length in lengths})
+    grams = F.greatest(F.col("length") - (gram - 1), F.lit(1))
+    before, long_before = (F.get("minima", start - step) for step in (1, grams))
     return (
         with_evaluated(rows.select(*KEY, "text"), words=_words("text"))
-        .select(*KEY, "words", F.inline(F.array(*shapes)))
-        .withColumn("length", F.explode_outer("lengths"))
-        .withColumn("start", F.explode(places(F.size(words) - F.col("length") + 1)))
-        .where(is_new)
-        .select(
-            *KEY,
-            "start",
-            "length",
-            chosen.alias("fingerprint"),
-            F.slice(words, start + 1, F.col("length") + grams - 1).alias("context"),
-        )
+        .select(*KEY, "words", F.inline(F.concat(*map(minima_by_length, gram_lengths))))
+        .select("*", F.posexplode_outer("minima").alias("start", "fingerprint"))
+        .where((start == 0) | (fingerprint != before) | (fingerprint == long_before))
+        .withColumn("context", F.slice(words, start + 1, F.col("length") + grams - 1))
+        .drop("words", "minima")
     )
 
 
+def _sliding_minima(values: Column, width: int) -> Column:
+    """The minimum of every ``width`` consecutive values, from those of two overlapping halves."""
+    if width == 1:
+        return values
+    shift = width // 2
+
+    def widen(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        first, second = (F.slice(halves, place, count) for place in (1, 1 + shift))
+        return F.zip_with(first, second, lambda a, b: F.least(a, b))
+
+    return let(_sliding_minima(values, width - shift), widen)
+
+
 def _extend(hits: DataFrame) -> DataFrame:
     """The windows around each hit, as their text and the numbers of the words they cover."""
     length, shift = F.col("length"), F.col("shift")
