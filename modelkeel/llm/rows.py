@@ -27,4 +27,6 @@ def unpacked(df: DataFrame, /, **findings: ColumnOrName) -> DataFrame:
         spelling.get(name.lower(), name): F.col("row")[name]
         for name in df.schema["row"].dataType.names
     }
-    return df.select(*named(own | findings))
+    columns = own | findings
+    # Named afterwards, or a finding could read one of the caller's columns as a lateral alias.
+    return df.select(*named({f"_{n}": c for n, c in enumerate(columns.values())})).toDF(*columns)
