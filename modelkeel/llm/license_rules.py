@@ -46,11 +46,18 @@ class LicenseCatalog(NamedTuple):
 
 
 _VERBS = "licensed|released|distributed|available|published|provided|offered|modify it"
-_UNDER = (
+_GRANT = (
     rf"(?:(?<!not )(?<!never )(?<!no longer )\b(?:{_VERBS}) under|spdx license identifier"
-    r"|^license|use of this source code is governed by) (?:(?!not )\S+ ){0,12}?"
+    "|^license|use of this source code is governed by) "
 )
-_VERSION = r"(?: license| as published by the free software foundation| either| gpl| version)* ?v?"
+_UNDER = rf"{_GRANT}(?:(?!not )\S+ ){{0,12}}?"
+_FILLER = "license|as published by the free software foundation|either|gpl|version|v"
+_VERSION = f"(?: (?:{_FILLER})){{0,6}} ?v?"
+
+
+def _short_name(name: str) -> str:
+    """A name that means other things too must come at once, or be called a licence."""
+    return rf"{_GRANT}(?:the )?{name}\b|{_UNDER}{name} (?:style )?license"
 
 
 def _gnu(abbreviation: str, kind: str, version: str) -> str:
@@ -67,10 +74,10 @@ def _creative_commons(elements: str) -> str:
 # Characteristic wording of each sentence, from the licence texts and their standard notices.
 _SENTENCES = {
     "rights_reserved": r"\ball rights reserved\b",
-    "mit_grant": rf"{_UNDER}mit\b|^(?:the )?mit license\b",
+    "mit_grant": _short_name("mit") + "|^(?:the )?mit license(?: mit)?(?:$| copyright)",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
-    "isc_grant": rf"{_UNDER}isc\b",
+    "isc_grant": _short_name("isc"),
     "isc_permission": "distribute this software for any purpose with or without fee is hereby",
     "bsd2_grant": rf"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)\b",
     "bsd3_grant": rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)\b",
