@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 SLICE_BYTES = 2 << 20
 """The amount of text that is worked on at once, which sets a task's memory."""
@@ -49,11 +50,11 @@ def non_empty_pieces(pieces: pa.ListArray) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), owners, counts)
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
+def offsets_of(lengths: ArrayLike) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
-def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, lengths: ArrayLike) -> pa.ListArray:
     """Consecutive runs of values as an Arrow array of lists."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)

@@ -54,7 +54,7 @@ def write_token_files(
     path: str,
     tokenization: Tokenization,
     order: Sequence[ColumnOrName] = (),
-    block_text_bytes: int = 4 << 20,
+    block_text_bytes: int = 8 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:

@@ -1,24 +1,28 @@
 """Turning batches of texts into token ids with the ``tokenizers`` library."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.llm.batches import as_lists, split_words
+from modelkeel.llm.batches import as_lists, offsets_of, split_words
 
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 500
-_PROBE = "One  word,\tthen\n\nanother's 12 3 !"
+_CLOSING_MARKS = '.,;:!?")*#$%&'
+_PROBE = f"One  word,\tthen\n\nanother's 12 3 ! END{_CLOSING_MARKS}"
 
 
 class TextEncoder:
     """A tokenizer that adds no special tokens and never truncates or pads.
 
-    ``by_word`` is for tokenizers that drop white space and never merge across it. A text's ids are
-    then those of its words, so each distinct word is encoded once and remembered, within a fixed
-    amount of memory. That gives the same ids at a fraction of the cost.
+    ``by_word`` is for tokenizers that ignore case, drop white space, and merge neither across it
+    nor letters with punctuation. A text's ids are then those of its words and marks, so each
+    distinct one is encoded once and remembered, within a fixed amount of memory. That gives the
+    same ids at a fraction of the cost.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
@@ -28,14 +32,13 @@ class TextEncoder:
         self._by_word = by_word
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
-        word_by_word = [token for word in _PROBE.split() for token in self._ids_of(word)]
-        if by_word and self._ids_of(_PROBE) != word_by_word:
-            raise InvalidInputError("This tokenizer keeps white space, so it cannot work by word.")
-
-    @property
-    def largest_id(self) -> int:
-        """The highest id in the vocabulary."""
-        return max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        if by_word and self._ids_of(_PROBE) != self.encode(pa.array([_PROBE]))[0].tolist():
+            raise InvalidInputError("This tokenizer gives other ids when it works by word.")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has. No text may be null."""
@@ -43,7 +46,9 @@ class TextEncoder:
             each = [np.array(self._ids_of(text), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(each), np.array([len(ids) for ids in each])
         words = split_words(texts)
-        per_word = self._look_up(words.distinct.cast(pa.string())).take(words.codes)
+        halves = _stems_and_marks(words.distinct.cast(pa.string())).dictionary_encode()
+        per_half = self._look_up(halves.dictionary).take(halves.indices)
+        per_word = pa.ListArray.from_arrays(per_half.offsets[::2], per_half.values).take(words.codes)
         counts = np.bincount(words.owners, per_word.value_lengths().to_numpy(), len(texts))
         return per_word.flatten().to_numpy(), counts.astype(np.int64)
 
@@ -55,19 +60,52 @@ class TextEncoder:
         matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        calls = range(0, len(new_words), _WORDS_PER_CALL)
-        new_ids = [self._encode_words(new_words[n : n + _WORDS_PER_CALL]) for n in calls]
+        is_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        letters, others = (np.flatnonzero((places < 0) & kind) for kind in (is_letters, ~is_letters))
+        new = np.concatenate((letters, others))
+        places[new] = len(self._known_words) + np.arange(len(new))
+        new_words = words.take(new)
+        new_ids = [
+            *map(self._encode_letters, _in_calls(words.take(letters))),
+            *map(self._encode_words, _in_calls(words.take(others))),
+        ]
         all_ids = pa.concat_arrays([self._known_ids, *new_ids])
         if self._known_words.nbytes + new_words.nbytes + all_ids.nbytes <= _REMEMBERED_BYTES:
             self._known_words = pa.concat_arrays([self._known_words, new_words])
             self._known_ids = all_ids
         return all_ids.take(places)
 
+    def _encode_letters(self, words: pa.Array) -> pa.ListArray:
+        """Words go twice as fast as one text, if the vocabulary shows where each of them ends."""
+        text = pc.binary_join(as_lists(words, [len(words)]), " ").to_pylist()
+        (encoded,) = self._tokenizer.encode_batch_fast(text, add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_words(words)
+        return as_lists(ids, np.diff(ends, prepend=0))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoded = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
+        listed = words.to_pylist()
+        encoded = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         return as_lists(np.array(encoded.ids, np.uint32), lengths)
+
+
+def _in_calls(words: pa.Array) -> Iterator[pa.Array]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        yield words[first : first + _WORDS_PER_CALL]
+
+
+def _stems_and_marks(words: pa.StringArray) -> pa.StringArray:
+    """Two strings per word: its letters, with A to Z in lower case, and the marks that close it.
+
+    A word of any other form stays as it is, followed by an empty string.
+    """
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    is_simple = pc.utf8_is_alpha(stems)
+    folded = pc.if_else(is_simple, pc.ascii_lower(words), words)
+    sizes = pc.binary_length(words).to_numpy()
+    stem_sizes = np.where(is_simple, pc.binary_length(stems), sizes)
+    offsets = offsets_of(np.column_stack((stem_sizes, sizes - stem_sizes)).ravel()).astype(np.int32)
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), folded.buffers()[2])
