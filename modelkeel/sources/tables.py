@@ -31,7 +31,7 @@ _MICROSECONDS = {
 }
 
 
-def _delimited(separator: str) -> _Format:
+def _delimited(separator: str, has_line_breaks: bool = True) -> _Format:
     """RFC 4180 quoting, which keeps line breaks, backslashes and outer spaces in a value."""
     shared = {
         "sep": separator,
@@ -42,7 +42,8 @@ def _delimited(separator: str) -> _Format:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
-    reading = {**shared, "multiLine": "true", "inferSchema": "true", "mode": "FAILFAST"}
+    reading = {**shared, "inferSchema": "true", "mode": "FAILFAST"}
+    reading["multiLine"] = str(has_line_breaks).lower()
     return _Format("csv", reading, {**shared, **_MICROSECONDS, "quoteAll": "true"})
 
 
@@ -50,13 +51,19 @@ FORMATS = {
     "parquet": _Format("parquet", {}, {}),
     "csv": _delimited(","),
     "tsv": _delimited("\t"),
+    "csv-lines": _delimited(",", has_line_breaks=False),
+    "tsv-lines": _delimited("\t", has_line_breaks=False),
     "jsonl": _Format("json", {"mode": "FAILFAST"}, _MICROSECONDS),
     "json": _Format("json", {"mode": "FAILFAST", "multiLine": "true"}, {}),
     "delta": _Format("delta", {}, {}),
 }
-"""``json`` means one array per file and is only read; ``delta`` needs the Delta Lake package."""
+"""``json`` means one array per file; ``delta`` needs the Delta Lake package.
 
-WRITABLE_FORMATS = tuple(name for name in FORMATS if name != "json")
+A value in ``csv`` or ``tsv`` may hold line breaks, so each file is read by one task. Where no value
+does, read them as ``csv-lines`` or ``tsv-lines``, and a large file is split among many.
+"""
+
+WRITABLE_FORMATS = ("parquet", "csv", "tsv", "jsonl", "delta")
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 _OWN_OUTPUT = "_MODELKEEL"
@@ -95,15 +102,17 @@ def write_table(
 ) -> None:
     """Write a table to a folder, replacing what an earlier run wrote there.
 
-    Output is marked as this library's. A folder that holds anything else, such as another
-    program's table, is refused, so a mistyped path costs no data.
+    The folder is marked as this library's before any row is written, so an interrupted write is
+    recognised too. Every other folder that is not empty is refused: a mistyped path costs no data.
     """
     source, _, options = _format(file_format, WRITABLE_FORMATS)
     folder = Folder(df.sparkSession, path)
-    _require_replaceable(folder)
-    writer = df.write.format(source).options(**options, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).mode("overwrite").save(path)
+    if entries := folder.entries():
+        if _OWN_OUTPUT not in entries:
+            raise InvalidInputError(f"{folder.uri} holds files that are no earlier run's output.")
+        _overwrite_with_nothing(df.sparkSession, path)
     folder.write_json(_OWN_OUTPUT, {"format": file_format, "schema": df.schema.simpleString()})
+    df.write.format(source).options(**options).partitionBy(*partition_by).mode("append").save(path)
 
 
 def write_jsonl(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -137,12 +146,11 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     write_table(cluster_by(df, keys).withColumns(folders), path, partition_by=list(folders))
 
 
-def _require_replaceable(folder: Folder) -> None:
-    """Accept a missing or empty folder, marked output, and what an interrupted write has left."""
-    entries = folder.entries()
-    is_unfinished = "_temporary" in entries or all(name.startswith("part-") for name in entries)
-    if _OWN_OUTPUT not in entries and ("_SUCCESS" in entries or not is_unfinished):
-        raise InvalidInputError(f"{folder.uri} holds files that are no earlier run's output.")
+def _overwrite_with_nothing(spark: SparkSession, path: str) -> None:
+    """Leave an empty folder. Overwriting with the rows themselves would lose the folder's mark."""
+    nothing = spark.range(0, numPartitions=1).withColumn("key", F.lit(0))
+    writer = nothing.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy="key")
 
 
 def _format(name: str, accepted: Sequence[str]) -> _Format:
