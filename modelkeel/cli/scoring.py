@@ -2,21 +2,23 @@
 
 import json
 from argparse import ArgumentParser, Namespace
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from modelkeel.cli import options
 from modelkeel.cli.options import Run
+from modelkeel.clients import HttpClient
 from modelkeel.functions.answers import Cleaning
 from modelkeel.jobs import scoring, usage
 from modelkeel.operators.scoring.endpoint import Endpoint
+from modelkeel.operators.scoring.retries import SignalHeaders
 
 
 def batch_score(parser: ArgumentParser) -> Run:
     """Send every row of a table to a model endpoint; a rerun resumes."""
     options.add_table(parser, "table with custom_id and the request fields", "jsonl")
     _add_endpoint(parser)
-    parser.add_argument("--installments", type=int, default=1, help="commits along the way")
     parser.add_argument("--keyed", action="store_true", help="write only ids, responses, errors")
     parser.add_argument("--one-output", action="store_true", help="keep errors with the results")
     parser.add_argument("--metadata", nargs="+", default=[], help="columns to copy, not to send")
@@ -29,7 +31,6 @@ def batch_score(parser: ArgumentParser) -> Run:
             args.output,
             _endpoint(args),
             args.extra_fields,
-            args.installments,
             layout,
             args.retry_failed,
         )
@@ -95,10 +96,17 @@ def _add_endpoint(parser: ArgumentParser) -> None:
     parser.add_argument("--tasks", type=int, help="tasks that send at the same time")
     parser.add_argument("--give-up-after", type=float, help="seconds of retrying one request")
     parser.add_argument("--extra-fields", type=json.loads, help="JSON object added to each request")
+    parser.add_argument("--model-status-header", help="reply header with the model's own status")
+    parser.add_argument("--reason-header", help="reply header with the reason of a model's failure")
+    parser.add_argument("--pause-header", default="Retry-After", help="one that asks for a pause")
 
 
 def _endpoint(args: Namespace) -> Endpoint:
-    return Endpoint(args.client, args.tasks, args.threads, give_up_after=args.give_up_after)
+    client = args.client
+    if isinstance(client, HttpClient) and client.signals == SignalHeaders():
+        signals = SignalHeaders(args.model_status_header, args.reason_header, args.pause_header)
+        client = replace(client, signals=signals)
+    return Endpoint(client, args.tasks, args.threads, give_up_after=args.give_up_after)
 
 
 COMMANDS = (batch_score, benchmark, clean_predictions, call_report)

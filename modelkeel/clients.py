@@ -15,6 +15,7 @@ from http.client import HTTPException
 from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote
+from urllib.response import addinfourl
 
 import numpy as np
 
@@ -22,7 +23,7 @@ from modelkeel.jobs.qa_generation import Writer
 from modelkeel.operators.judging.ratings import Judge
 from modelkeel.operators.retrieval.chunks import Embedder
 from modelkeel.operators.scoring.endpoint import Endpoint, send_request
-from modelkeel.operators.scoring.retries import Answer
+from modelkeel.operators.scoring.retries import Answer, SignalHeaders
 
 logger = logging.getLogger(__name__)
 
@@ -53,12 +54,14 @@ class HttpClient:
     """An endpoint client that posts JSON to ``url``.
 
     A bearer token is read from the executor's environment variable `KEY_VARIABLE`, if it is set,
-    so that the secret is in no task and no plan. Headers do not follow a redirect.
+    so that the secret is in no task and no plan. Headers do not follow a redirect. ``signals``
+    names the reply headers that decide on a retry.
     """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout: float = 120.0
+    signals: SignalHeaders = SignalHeaders()
 
     def __call__(self, request_id: str, body: str, attempt: int) -> Answer:
         headers = {"Content-Type": "application/json", "X-Request-Id": quote(request_id)}
@@ -68,13 +71,19 @@ class HttpClient:
         for name, value in {**headers, **self.headers}.items():
             request.add_unredirected_header(name, value)
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                return Answer(response.status, response.read().decode(errors="replace"))
-        except HTTPError as error:
-            return Answer(error.code, error.read().decode(errors="replace"), reason=error.reason)
+            with self._open(request) as reply:
+                text = reply.read().decode(errors="replace")
+                return self.signals.answer(reply.status, text, reply.headers)
         except HTTPException as error:
             raise ConnectionError("The response was cut off or malformed.") from error
 
+    def _open(self, request: urllib.request.Request) -> addinfourl:
+        """The reply, also where its status makes it an exception."""
+        try:
+            return urllib.request.urlopen(request, timeout=self.timeout)
+        except HTTPError as refusal:
+            return refusal
+
 
 def chat(endpoint: Endpoint, **fields: Any) -> Chat:
     """A chat model. ``fields``, such as ``model`` or ``temperature``, go into every request."""

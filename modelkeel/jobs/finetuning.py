@@ -121,11 +121,13 @@ def distill_conversations(
     """Have a teacher rewrite the assistant turns of valid chats, and write them per ``split``.
 
     Without ``multi_turn``, each chat is one open question, which the teacher answers. Invalid
-    chats, and those with a failed turn, are listed in ``rejected`` with their reason.
+    chats, and those with a failed turn, are listed in ``rejected`` with their reason. A rerun asks
+    the teacher only about new and failed chats.
     """
     checked = validate_conversations(records, multi_turn)
     valid = checked.where("is_valid").select(key, "split", "messages")
-    taught = journaled(valid, partial(teach, teacher=teacher, threads=threads), f"{output}/journal")
+    ask = partial(teach, teacher=teacher, threads=threads)
+    taught = journaled(valid, ask, f"{output}/journal", redo=F.isnull("taught"))
     failed = taught.where("taught IS NULL").withColumn("reason", F.lit("teacher_failed"))
     rejected = union_all([checked.where("NOT is_valid"), failed]).select(key, "split", "reason")
     counts, _ = run_together(

@@ -32,8 +32,8 @@ def generate_qa_pairs(
 ) -> DataFrame:
     """Draw ``size`` chunks at random and write a question on each to ``pairs``, styles in turn.
 
-    Replies are journaled, so a rerun asks only about chunks that have changed. Those that are not
-    the expected JSON are dropped, and the job fails if too many are.
+    Replies are journaled, so a rerun asks only about chunks that have changed or got no reply.
+    Those that are not the expected JSON are dropped, and the job fails if too many are.
     """
     chunk = ["source", "chunk_no"]
     lottery = chunks.select(*chunk, "content", random_key(seed, *chunk).alias("lot"))
@@ -41,7 +41,9 @@ def generate_qa_pairs(
     style = F.lit(list(QUESTION_STYLES))[F.expr(f"int(position % {len(QUESTION_STYLES)})")]
     tasks = drawn.select(*chunk, style.alias("style"), F.col("content").alias("context"))
     reply = model_function(writer, "string", threads)("style", "context")
-    replies = journaled(tasks, lambda rows: rows.withColumn("reply", reply), f"{output}/journal")
+    replies = journaled(
+        tasks, lambda rows: rows.withColumn("reply", reply), f"{output}/journal", F.isnull("reply")
+    )
     written = with_evaluated(replies, reply=parse_json("reply")).select(
         *chunk,
         "style",

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.functions.answers import Cleaning, clean_reply
@@ -15,7 +15,7 @@ from modelkeel.functions.numbers import finite
 from modelkeel.operators.core.frames import run_together
 from modelkeel.operators.core.guards import count_matching, require_columns, require_success_ratio
 from modelkeel.operators.scoring import images, requests, results
-from modelkeel.operators.scoring.endpoint import Endpoint, send_requests
+from modelkeel.operators.scoring.endpoint import NO_REPLY, Endpoint, send_requests
 from modelkeel.operators.scoring.results import FAILED, is_successful
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.journal import journaled
@@ -55,15 +55,14 @@ def batch_score(
     output: str,
     endpoint: Endpoint,
     extra_fields: Mapping[str, Any] | None = None,
-    installments: int = 1,
     layout: ResultLayout = ResultLayout(),
     retry_failed: bool = False,
 ) -> DataFrame:
     """Send every row to an endpoint, and write JSON lines to ``results`` and ``errors``.
 
     A row has a unique ``custom_id``. Its other columns, or the fields of a struct column ``body``,
-    make up the request. Outcomes are kept in ``journal``, and a restart sends only the rest,
-    and with ``retry_failed`` the rows that failed.
+    make up the request. Outcomes are kept in ``journal``, and a restart sends only the rest:
+    rows that the endpoint never answered and, with ``retry_failed``, all that failed.
     """
     unsent = ["custom_id", *layout.metadata]
     require_columns(table, unsent, "the table to score")
@@ -73,8 +72,8 @@ def batch_score(
     request_id = F.col("custom_id").cast("string")
     prepared = table.select(request_id, *layout.metadata, body.alias("request"))
     send, has_failed = partial(send_requests, endpoint=endpoint), F.col("status") != "success"
-    redo = has_failed if retry_failed else None
-    outcomes = journaled(prepared, send, f"{output}/journal", installments, redo)
+    redo = has_failed if retry_failed else _unanswered()
+    outcomes = journaled(prepared, send, f"{output}/journal", redo, endpoint.tasks)
     is_apart = has_failed & layout.apart
 
     def write(rows: DataFrame, folder: str) -> None:
@@ -143,7 +142,7 @@ def run_benchmark(
     payloads = prepared.select("custom_id", F.parse_json("request").alias("body"))
     write_jsonl(payloads, f"{output}/payloads")
     send = partial(send_requests, endpoint=endpoint)
-    raw = journaled(prepared.drop("messages"), send, f"{output}/journal")
+    raw = journaled(prepared.drop("messages"), send, f"{output}/journal", _unanswered(), endpoint.tasks)
     formatted = format_outputs(raw, output, [key], policy)
     write_jsonl(formatted.select(key, "ground_truth"), f"{output}/ground_truth")
     return formatted
@@ -228,3 +227,8 @@ def inline_images(vision_requests: DataFrame, files: DataFrame, output: str, key
     resolved = pin(images.resolve_images(vision_requests, files, key))
     write_jsonl(images.with_images_inlined(vision_requests, resolved, key), output)
     return resolved
+
+
+def _unanswered() -> Column:
+    """Whether a stored outcome is only the client's report of a timeout or a lost connection."""
+    return F.col("error").startswith(NO_REPLY)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import ColumnOrName, formulas, model_function
+from modelkeel.functions.columns import ColumnOrName, all_of, formulas, model_function
 from modelkeel.operators.core.frames import stack
 from modelkeel.operators.core.guards import require_columns
 
@@ -74,6 +74,11 @@ def ask_judge(
     return answers.withColumn("replies", ask(case))
 
 
+def lacks_reply(metrics: Sequence[str]) -> Column:
+    """Whether the judge said nothing at all on one of the metrics, as during an outage."""
+    return ~all_of(F.isnotnull(f"replies.{metric}") for metric in metrics)
+
+
 def ratings_of(
     answers: DataFrame, keep: Sequence[ColumnOrName], metrics: Sequence[str] = ANSWER_METRICS
 ) -> DataFrame:

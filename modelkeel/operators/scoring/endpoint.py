@@ -25,8 +25,11 @@ It is pickled to the executors, so it should open connections on first use. A ta
 sends its rows again; the id lets the endpoint recognise them.
 """
 
+NO_REPLY = "No reply: "
+"""How the error of a request begins whose last attempt never reached the endpoint."""
+
 _OUTCOME = """struct<status: string, status_code: int, attempts: int, response: string,
-    error: string, start_s: double, end_s: double>"""
+    error: string, start_s: double, end_s: double, paused_s: double>"""
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,9 @@ class Endpoint:
     """A client and how hard to press it.
 
     Timeouts and throttling are retried until they pass, or ``give_up_after`` seconds if that is
-    set; other server errors ``server_error_tries`` times. Pauses double from ``first_pause`` up to
-    ``longest_pause`` seconds. At most ``tasks`` x ``threads`` requests are in flight.
+    set; other server errors ``server_error_tries`` times. A retry waits as long as the answer asked.
+    Otherwise pauses double from ``first_pause`` up to ``longest_pause`` seconds, each shortened at
+    random by up to the share ``jitter``. At most ``tasks`` x ``threads`` requests are in flight.
     """
 
     client: Client
@@ -45,6 +49,8 @@ class Endpoint:
     first_pause: float = 1.0
     longest_pause: float = 60.0
     give_up_after: float | None = None
+    jitter: float = 0.5
+    sleep: Callable[[float], object] = time.sleep
 
 
 class Outcome(NamedTuple):
@@ -57,11 +63,12 @@ class Outcome(NamedTuple):
     error: str | None
     start_s: float
     end_s: float
+    paused_s: float
 
 
 def send_request(endpoint: Endpoint, request_id: str, body: str) -> Outcome:
     """Send one request until it succeeds or is no longer worth retrying."""
-    start, pause = time.time(), endpoint.first_pause
+    start, back_off, paused = time.time(), endpoint.first_pause, 0.0
     attempts = server_errors = 0
     while True:
         attempts += 1
@@ -74,13 +81,15 @@ def send_request(endpoint: Endpoint, request_id: str, body: str) -> Outcome:
             or (endpoint.give_up_after is not None and time.time() - start > endpoint.give_up_after)
         ):
             break
+        pause = answer.pause or back_off * (1 - endpoint.jitter * random.random())
         if pause:
-            time.sleep(pause * random.uniform(0.5, 1))
-            pause = min(2 * pause, endpoint.longest_pause)
+            endpoint.sleep(pause)
+        paused, back_off = paused + pause, min(2 * back_off, endpoint.longest_pause)
     status, error = "success", None
     if verdict != retries.SUCCEEDED:
         status, error = "failure", answer.reason or f"HTTP status {answer.status_code}"
-    return Outcome(status, answer.status_code, attempts, answer.body, error, start, time.time())
+    times = start, time.time(), paused
+    return Outcome(status, answer.status_code, attempts, answer.body, error, *times)
 
 
 def send_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -124,6 +133,6 @@ def _attempt(client: Client, request_id: str, body: str, attempt: int) -> Answer
     try:
         return client(request_id, body, attempt)
     except TimeoutError as error:
-        return Answer(retries.CLIENT_TIMEOUT, reason=repr(error))
+        return Answer(retries.CLIENT_TIMEOUT, reason=f"{NO_REPLY}{error!r}")
     except OSError as error:
-        return Answer(502, reason=repr(error))
+        return Answer(502, reason=f"{NO_REPLY}{error!r}")

@@ -1,5 +1,9 @@
 """Which answers of an endpoint are worth another try, for live calls and for logged ones."""
 
+import math
+import time
+from collections.abc import Mapping
+from email.utils import mktime_tz, parsedate_tz
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -31,11 +35,28 @@ class Answer(NamedTuple):
     body: str | None = None
     model_code: int | None = None
     reason: str | None = None
+    pause: float | None = None
+    """The seconds for which the endpoint asks to be left alone."""
+
+
+class SignalHeaders(NamedTuple):
+    """The reply headers in which an endpoint relays its model's state and asks for a pause."""
+
+    model_status: str | None = None
+    reason: str | None = None
+    pause: str | None = "Retry-After"
+
+    def answer(self, status_code: int, body: str | None, headers: Mapping[str, str]) -> Answer:
+        """A reply with its signals. Header names have no case; an unreadable value is absent."""
+        by_name = {name.lower(): value for name, value in headers.items()}
+        model_status, reason, pause = (by_name.get((name or "").lower()) for name in self)
+        model_code = int(model_status) if (model_status or "").strip().isdecimal() else None
+        return Answer(status_code, body, model_code, reason, _seconds(pause) if pause else None)
 
 
 def classify_answer(answer: Answer) -> str:
     """The one of `CALL_CLASSES` that a live answer falls in."""
-    status, reason = answer.status_code, answer.reason or ""
+    status, reason = answer.status_code, answer.reason
     relayed = status == MODEL_FAILED
     if 200 <= abs(status) < 300:
         return SUCCEEDED
@@ -43,7 +64,7 @@ def classify_answer(answer: Answer) -> str:
         return RETRY_SAME
     if (
         status in UNAVAILABLE
-        or (status == 404 and NO_TRAFFIC_GROUP in reason)
+        or (status == 404 and NO_TRAFFIC_GROUP in (answer.body or reason or ""))
         or (relayed and (answer.model_code == MODEL_THROTTLED or reason in MODEL_UNAVAILABLE))
     ):
         return RETRY_OTHER
@@ -66,3 +87,13 @@ def classify_call() -> Column:
         .when(status >= 500, RETRY_LIMITED)
         .otherwise(NOT_RETRIABLE)
     )
+
+
+def _seconds(pause: str) -> float | None:
+    """A finite, positive pause, given in seconds or as the HTTP date of its end."""
+    try:
+        seconds = float(pause)
+    except ValueError:
+        until = parsedate_tz(pause)
+        seconds = mktime_tz(until) - time.time() if until else 0
+    return seconds if 0 < seconds < math.inf else None

@@ -1,49 +1,72 @@
 """Keeping the outcome of model calls, so that neither a restart nor a retried plan pays twice."""
 
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import is_true
+from modelkeel.functions.numbers import random_fraction
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.sources.filesystem import Folder
-from modelkeel.workspace import pin
+from modelkeel.workspace import pin, pin_with_size
+
+INSTALLMENT_SECONDS = 120.0
+"""About how much work a stop can lose."""
+
+_FIRST_CALLS_PER_TASK = 16
+_MAX_GROWTH = 4
 
 
 def journaled(
     rows: DataFrame,
     call: Callable[[DataFrame], DataFrame],
     path: str,
-    installments: int = 1,
     redo: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``call(rows)``, computed only for rows without an outcome in the journal at ``path``.
 
     ``call`` adds columns and keeps those it is given. A row is recognised by all its values, so
     it needs an id, and is sent again if its content has changed, or if its stored outcomes all meet
-    the condition ``redo``. The work is committed in ``installments``; a stop loses only the one
-    under way.
+    the condition ``redo``. Rows are dealt to ``tasks`` tasks, by default one per core, however few
+    bytes they are. The work is committed in installments; a stop loses only the one under way.
     """
     spark = rows.sparkSession
     rows = rows.withColumn("_digest", F.sha2(F.to_json(F.struct("*")), 256))
-    earlier = [f"{path}/{name}" for name in Folder(spark, path).completed()]
-    pending = rows
-    if earlier:
-        stored = spark.read.parquet(*earlier)
+    folders = [f"{path}/{name}" for name in Folder(spark, path).completed()]
+    sequence, pending = len(folders), rows
+    if sequence:
+        stored = spark.read.parquet(*folders)
         settled = stored if redo is None else stored.where(~is_true(redo))
         pending = rows.join(settled, "_digest", "left_anti")
-    if installments > 1:
-        pending = pin(pending)
-    # A folder per installment, so that what a killed job left behind is never read or committed.
-    added = [f"{path}/{uuid.uuid4().hex}" for _ in range(installments)]
-    for number, folder in enumerate(added):
-        outcomes = call(pending.where(f"pmod(xxhash64(_digest), {installments}) = {number}"))
-        outcomes = outcomes.withColumn("_sequence", F.lit(len(earlier)))
-        outcomes.write.parquet(folder)
-    journal = spark.read.schema(outcomes.schema).parquet(*earlier, *added)
-    if earlier:
+    for installment in _installments(pending, tasks or spark.sparkContext.defaultParallelism):
+        outcomes = call(installment).withColumn("_sequence", F.lit(sequence))
+        # A folder each, so that what a killed job left behind is never read or committed.
+        folders.append(f"{path}/{uuid.uuid4().hex}")
+        outcomes.write.parquet(folders[-1])
+    journal = spark.read.schema(outcomes.schema).parquet(*folders)
+    if sequence:
         wanted = journal.join(rows, "_digest", "left_semi")
         journal = pin(top_per_group(wanted, ["_digest"], [F.desc("_sequence")], 1, "_recency"))
     return journal.drop("_digest", "_sequence", "_recency")
+
+
+def _installments(pending: DataFrame, tasks: int) -> Iterator[DataFrame]:
+    """Random shares of the rows: first a small one, then as many as fit `INSTALLMENT_SECONDS`.
+
+    The pace is that at which the caller came back for more. The rows are stored by their lot, so
+    that reading one share skips the pages of all others.
+    """
+    drawn = pending.withColumn("_lot", random_fraction(0, "_digest"))
+    drawn = pin_with_size(drawn.sortWithinPartitions("_lot"))
+    start, share = 0.0, tasks * _FIRST_CALLS_PER_TASK / max(drawn.count(), 1)
+    smallest = share
+    while start < 1:
+        began, stop = time.monotonic(), start + share
+        chosen = drawn.where((F.col("_lot") >= start) & (F.col("_lot") < stop))
+        yield chosen.drop("_lot").repartition(tasks, "_digest")
+        growth = INSTALLMENT_SECONDS / max(time.monotonic() - began, 1e-3)
+        start, share = stop, max(share * min(growth, _MAX_GROWTH), smallest)

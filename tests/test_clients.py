@@ -12,6 +12,7 @@ from modelkeel import cli, clients
 from modelkeel.jobs.qa_generation import QUESTION_STYLES
 from modelkeel.operators.judging.ratings import JUDGE_INPUTS
 from modelkeel.operators.scoring.endpoint import Endpoint, send_request
+from modelkeel.operators.scoring.retries import SignalHeaders
 
 URL = "https://models.example.test/v1"
 ENDPOINT = Endpoint(clients.HttpClient(URL), first_pause=0)
@@ -81,3 +82,28 @@ def test_a_url_on_the_command_line_becomes_a_model(answer_with):
     answer_with(saying("4"))
     command = ["judge-answers", "--input", "spans", "--output", "report", "--judge", URL]
     assert cli.build_parser().parse_args(command).judge("fluency", {"answer": "Blue."}) == "4"
+
+
+def refusal(status, body="", **headers):
+    return HTTPError(URL, status, "refused", headers, io.BytesIO(body.encode()))
+
+
+def test_relayed_signals_decide_on_retries_and_their_pauses(answer_with):
+    answer_with(
+        refusal(404, "Specified traffic group could not be found."),
+        refusal(424, Inner="429", Wait="7.5"),
+        refusal(424, Why="model_not_ready", Wait="soon"),
+        refusal(424, Inner="400", Wait="60"),
+    )
+    client, pauses = clients.HttpClient(URL, signals=SignalHeaders("inner", "WHY", "Wait")), []
+    outcome = send_request(Endpoint(client, jitter=0, sleep=pauses.append), "1", "{}")
+    assert (*outcome[:3], outcome.paused_s, pauses) == ("failure", 424, 4, 12.5, [1, 7.5, 4])
+
+
+@pytest.mark.parametrize(
+    ("asked", "seconds"),
+    [("2", 2), ("Thu, 01 Jan 1970 00:02:00 GMT", 20), ("-1", None), ("inf", None), ("nan", None)],
+)
+def test_a_pause_is_given_in_seconds_or_as_a_date(monkeypatch, asked, seconds):
+    monkeypatch.setattr("time.time", lambda: 100.0)
+    assert SignalHeaders().answer(429, "", {"retry-after": asked}).pause == seconds

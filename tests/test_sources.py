@@ -65,6 +65,34 @@ def test_another_programs_table_is_never_replaced(spark, output):
     assert spark.read.parquet(output).count() == 3
 
 
+@pytest.mark.parametrize("name", ["part-0.parquet", "_temporary/0/part-00000"])
+def test_a_folder_that_only_looks_unfinished_is_left_intact(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / name).write_text("keep me")
+    with pytest.raises(InvalidInputError):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_an_interrupted_write_is_not_complete_and_is_replaced(spark, tmp_path):
+    write_table(spark.range(9), str(tmp_path))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION|TASK_WRITE_FAILED"):
+        write_table(spark.range(9).where("assert_true(id < 8) IS NULL"), str(tmp_path))
+    assert not (tmp_path / "_SUCCESS").exists()
+    (tmp_path / "part-left-behind.parquet").write_text("made-up remains of a killed task")
+    write_table(spark.range(2), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
+def test_csv_without_line_breaks_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("id,text\n" + "".join(f'{n},"a,b"\n' for n in range(500)))
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    lines = read_table(reader, str(tmp_path), "csv-lines")
+    assert lines.rdd.getNumPartitions() > 3
+    assert_rows(lines, [(n, "a,b") for n in range(500)])
+
+
 def test_line_numbers_follow_files_and_their_splits(spark, output):
     rows = spark.range(600).select("id", F.expr("if(id % 6 = 0, 'a/é', 'big')").alias("file"))
     write_records(rows.orderBy(F.hash("id")), output, ["id"], ["file"])
@@ -110,7 +138,8 @@ def test_an_unfinished_upsert_is_invisible_and_then_replaced(spark, frame, outpu
     table = UpsertTable(spark, output, ["k"])
     assert table.read() is None
     table.upsert(frame("k int, v string", [(1, "old"), (2, "gone"), (3, "same")]))
-    Path(output, "change=2").mkdir()
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION|TASK_WRITE_FAILED"):
+        table.upsert(spark.range(1).selectExpr("int(id) AS k", "string(raise_error('stop')) AS v"))
     Path(output, "change=2", "part-00000-cut.parquet").write_text("half a file")
     before = table.read()
     table.upsert(frame("k int, v string", [(1, "new"), (4, "added")]), remove=frame("k int", [2]))
@@ -129,16 +158,16 @@ def test_a_read_starts_from_the_latest_snapshot(spark, frame, output, monkeypatc
 
 
 def test_a_journal_keeps_finished_installments_of_a_failed_run(spark, output):
-    rows, calls = spark.range(40), []
+    rows, calls = spark.range(400), []
 
     def failing_second_time(pending):
         calls.append(pending.count())
         return pending.withColumn("run", F.expr(f"if({len(calls)} = 1, 1, raise_error('stop'))"))
 
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION|TASK_WRITE_FAILED"):
-        journaled(rows, failing_second_time, output, installments=2)
+        journaled(rows, failing_second_time, output)
     resumed = journaled(rows, lambda pending: pending.withColumn("run", F.lit(2)), output)
-    assert_rows(resumed.groupBy("run").count(), [(1, calls[0]), (2, 40 - calls[0])])
+    assert_rows(resumed.groupBy("run").count(), [(1, calls[0]), (2, 400 - calls[0])])
 
 
 def test_a_rerun_replaces_one_signal_and_the_manifest_names_all(frame, output):
@@ -166,3 +195,12 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert [workspace.shared_folder(session)] == chosen == ["hdfs:///shared"]
+
+
+@pytest.mark.parametrize(("tasks", "expected"), [(None, 4), (2, 2)])
+def test_a_journal_spreads_one_input_split_over_the_allowed_tasks(spark, output, tasks, expected):
+    def call(pending):
+        return pending.withColumn("task", F.spark_partition_id())
+
+    called = journaled(spark.range(300, numPartitions=1), call, output, tasks=tasks)
+    assert (called.count(), called.select("task").distinct().count()) == (300, expected)
