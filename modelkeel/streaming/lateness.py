@@ -11,15 +11,15 @@ from modelkeel.functions.times import duration_text, to_instant
 
 @dataclass(frozen=True)
 class Lateness:
-    """How long after its event a row may be written, and how far ahead a producer's clock may be.
+    """How long after its event a row may be written.
 
     A watermark alone drops a late row or not depending on the micro-batch it lands in. Here rows
-    are judged by their own ``written_at``, and the watermark trails so far that, with files
-    arriving in that order, it never drops one that passed.
+    are judged by their own ``written_at``, and the watermark trails the latest ``written_at`` so far
+    that, with files arriving in that order, it never drops one that passed. A row dated in the
+    future therefore closes no window; it waits until its own is due.
     """
 
     allowed: timedelta = timedelta(minutes=10)
-    clock_skew: timedelta = timedelta(0)
 
     def is_on_time(self, event_time: str) -> Column:
         """Whether a row was written soon enough after its event."""
@@ -27,9 +27,13 @@ class Lateness:
 
     def on_time(self, stream: DataFrame, event_time: str) -> DataFrame:
         """The rows written in time, with the watermarked column ``event_instant``."""
-        delay = self.allowed + self.clock_skew + timedelta(seconds=1)
-        return (
-            stream.where(self.is_on_time(event_time))
-            .withColumn("event_instant", to_instant(event_time))
-            .withWatermark("event_instant", duration_text(delay))
+        rows = stream.where(self.is_on_time(event_time))
+        delay = duration_text(self.allowed + timedelta(seconds=1))
+        by_event, by_arrival = (
+            rows.withColumn("event_instant", to_instant(time)).withWatermark("event_instant", delay)
+            for time in (event_time, "written_at")
         )
+        # A query follows the lowest of its watermarks. The second branch is there for its watermark
+        # alone: no row meets its condition, which the optimizer cannot know or move below it.
+        before_any_row = F.col("event_instant") < F.expr("TIMESTAMP_LTZ '0001-01-01 00:00:00Z'")
+        return by_event.unionByName(by_arrival.where(before_any_row))

@@ -110,3 +110,42 @@ def test_a_session_lasts_through_exactly_five_quiet_minutes(spark, deliver, outp
     roots = spark.read.parquet(f"{output}/traces")
     expected = [("root", 2, 1), ("stray", 1, 1)]
     assert_rows(roots.select("root_span_id", "span_count", "session_roots"), expected)
+
+
+def after_a_future_row(fields):
+    """A row dated three days ahead, two waves of on-time rows, and one that closes all windows."""
+    on_time = [timed(number / 10, **fields(number)) for number in range(1, 21)]
+    return [timed(4320, -4320, **fields(0))], on_time[:9], on_time[9:], [timed(9999, **fields(99))]
+
+
+def test_a_future_dated_call_closes_no_usage_window(spark, deliver, output):
+    waves = after_a_future_row(lambda n: {"call_id": n, "model": f"m{n % 3}", "status_code": 200})
+    for stream in deliver(monitors.CALL_SCHEMA, *waves):
+        monitors.start_token_usage(stream, StreamOutput(output)).awaitTermination()
+    calls = spark.read.parquet(f"{output}/usage").groupBy("window_start").sum("calls")
+    assert_rows(calls, [(at(-30), 20), (at(0), 20), (at(4290), 1), (at(4320), 1)])
+
+
+def test_a_future_dated_row_closes_no_day(spark, frame, deliver, output):
+    baseline, sink = frame("x double", [0.0, 10.0]), StreamOutput(output)
+    for stream in deliver(f"{TIMES}, x double", *after_a_future_row(lambda n: {"x": n})):
+        monitors.start_drift_monitor(stream, baseline, sink, Features(["x"])).awaitTermination()
+    days = spark.read.parquet(f"{output}/history").select("day", "row_count")
+    assert_rows(days, [(date(2025, 3, 1), 20), (date(2025, 3, 4), 1)])
+
+
+def test_a_future_dated_span_closes_no_session(spark, deliver, output):
+    waves = after_a_future_row(lambda n: {"trace_id": f"t{n % 2}", "span_id": str(n)})
+    spans = ([s | {"start_time": at(0), "end_time": s["event_time"]} for s in w] for w in waves)
+    for stream in deliver(RAW_SPAN_SCHEMA, *spans):
+        for query in traces.start_trace_assembly(stream, StreamOutput(output)):
+            query.awaitTermination()
+    roots = spark.read.parquet(f"{output}/traces").groupBy("session_roots").count()
+    assert_rows(roots, [(10, 20), (1, 1)])
+
+
+def test_future_dated_envelopes_make_the_join_forget_nothing(spark, deliver, output):
+    waves = after_a_future_row(lambda n: {"id": str(n), "correlationid": str(n), "data": "[{}]"})
+    for stream in deliver(ENVELOPE_SCHEMA, *waves):
+        logs.start_joining(stream, stream, StreamOutput(output), "x int", "y int").awaitTermination()
+    assert spark.read.parquet(f"{output}/joined").count() == 22
