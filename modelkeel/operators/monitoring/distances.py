@@ -37,14 +37,16 @@ def ordered_distances(counts: DataFrame, keys: Sequence[str] = ("feature_name",)
     gap_before = "abs((b_through - b) / b_total - (t_through - t) / t_total)"
     sums = (
         steps.where("b_total > 0 AND t_total > 0")
+        # Values far from 0, such as epoch times, would cancel in the sums below.
+        .withColumn("centred", F.expr("value - mass_total / b_total"))
         .groupBy(*keys)
         .agg(
             *formulas(
                 b="sum(b)",
                 t="sum(t)",
                 # Summation by parts of gap * (next value - value), so no row needs its neighbour.
-                area=f"greatest(sum(value * ({gap_before} - {gap_after})), 0)",
-                squares="sum(b * pow(value - mass_total / b_total, 2))",
+                area=f"greatest(sum(centred * ({gap_before} - {gap_after})), 0)",
+                squares="greatest(sum(b * centred * centred) - pow(sum(b * centred), 2) / sum(b), 0)",
                 ks_statistic=f"max({gap_after})",
             )
         )

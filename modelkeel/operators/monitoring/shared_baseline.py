@@ -44,6 +44,7 @@ def wasserstein_by_group(baseline: DataFrame, target: DataFrame, by: Sequence[st
     quantiles. With M(r) the sum of the r smallest baseline values, that cost needs only M at the
     value itself and at the ranks where the two distribution functions cross.
     """
+    baseline, target = _shifted(baseline, target)
     merged = union_all(
         [
             baseline.selectExpr("feature_name", "value", "count AS b", "count * value AS mass"),
@@ -79,6 +80,15 @@ def wasserstein_by_group(baseline: DataFrame, target: DataFrame, by: Sequence[st
     )
 
 
+def _shifted(baseline: DataFrame, target: DataFrame) -> list[DataFrame]:
+    """Both sides measured from the baseline's smallest value, as sums of large values cancel."""
+    origins = F.broadcast(baseline.groupBy("feature_name").agg(F.min("value").alias("origin")))
+    return [
+        side.join(origins, "feature_name").withColumn("value", F.expr("value - origin"))
+        for side in (baseline, target)
+    ]
+
+
 def _transport_costs(values: DataFrame) -> DataFrame:
     """Each group's cost as a known part ``cost`` plus terms ``weight * M(rank)``.
 
