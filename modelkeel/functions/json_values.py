@@ -7,21 +7,44 @@ from `parse_json`, and paths are written like ``$.choices[0].text``.
 
 import json
 import operator
+import uuid
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelkeel.functions.columns import ColumnOrName, as_column
+from modelkeel.functions.columns import ColumnOrName, as_column, let
+
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+_END_MARK = uuid.uuid4().hex[:12]
 
 
 def parse_json(text: ColumnOrName) -> Column:
-    """The text as a variant, or null if it is not one JSON value."""
-    # The parser stops after the first value; inside brackets, trailing junk is an error too.
-    enclosed = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].v", "variant")
+    """The text as a variant, or null if it is not exactly one JSON value.
+
+    Of an object's repeated keys the last counts; see `accept_repeated_keys`.
+    """
+    accept_repeated_keys(SparkSession.active())
+    # The parser stops after the first value. Only if that value is the whole text does a mark that
+    # no text can know become the second element of this array.
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def only_value(array: Column) -> Column:
+        value = F.try_variant_get(array, "$[0]", "variant")
+        return F.when(json_string(array, "$[1]") == _END_MARK, value)
+
+    return let(enclosed, only_value)
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let a session parse objects that repeat a key, as JSON allows, unless it was set not to.
+
+    Spark offers this only as a setting, not as an option of one expression.
+    """
+    if spark.conf.get(_REPEATED_KEYS_SETTING, None) is None:
+        spark.conf.set(_REPEATED_KEYS_SETTING, True)
 
 
 def may_mention(text: ColumnOrName, *words: str) -> Column:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from modelkeel.functions.json_values import accept_repeated_keys
 from modelkeel.functions.times import duration_text
 from modelkeel.sources.tables import Schema
 
@@ -19,6 +20,8 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     session = spark.newSession()
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
+    accept_repeated_keys(session)
     # Merge a busy trace's spans into sessions before they are shuffled to its one state partition.
     session.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True)
     return session

@@ -132,3 +132,11 @@ def test_tails_match_published_critical_values(spark):
 def test_fisher_test_of_the_lady_tasting_tea(frame):
     tables = frame("a int, b int, c int, d int", [(3, 1, 1, 3), (4, 0, 0, 4), (9000, 10, 10, 9000)])
     assert_rows(tables.select(distributions.fisher_exact_p(*"abcd")), [(34 / 70,), (2 / 70,), (0,)])
+
+
+def test_json_is_exactly_one_value_and_may_repeat_a_key(frame):
+    # Deliberately broken texts, which would be valid inside some enclosing JSON.
+    broken = ['[{"a":1}],"x":2', '{"a":1},"y":1', '{"a":1},2', '{"a":1}]', '{"a":1}}]', "{} {}", ""]
+    texts = frame("text string", [' {"a":1,"x":1,"x":2}\n', *broken, None])
+    parsed = texts.select(F.to_json(parse_json("text")).alias("json")).dropna()
+    assert_rows(parsed, [('{"a":1,"x":2}',)])
