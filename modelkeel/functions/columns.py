@@ -90,14 +90,14 @@ def row_function(
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
+    def per_row(*columns: pa.Array) -> pa.Array:
         arguments = [column.to_pylist() for column in columns]
         if threads == 1:
             return pa.array(list(map(function, *arguments)), arrow_type)
         with ThreadPoolExecutor(threads) as pool:
             return pa.array(list(pool.map(function, *arguments)), arrow_type)
 
-    return F.arrow_udf(apply, spark_type)
+    return F.arrow_udf(per_row, spark_type)
 
 
 def model_function(

@@ -1,15 +1,17 @@
 """How much of a predicted text is found in the accepted ones.
 
 Each function compares a text with a non-empty array of texts within one row, so no token is ever
-shuffled. Spark splits the words; Python only counts them.
+shuffled. Repeated words and n-grams are numbered, which turns counting with multiplicity into the
+intersection of two arrays. Only the longest common subsequence needs Python.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import ColumnOrName, row_function
+from modelkeel.functions.columns import ColumnOrName, as_column, let, named, row_function
 from modelkeel.functions.text import normalized, words
 
 ARTICLES = ("a", "an", "the")
@@ -20,70 +22,95 @@ def word_match(
     prediction: ColumnOrName, accepted: ColumnOrName, ignore_articles: bool = True
 ) -> Column:
     """``(exact_match, f1)`` on normalized words, each the best over the accepted texts."""
-    ignored = ARTICLES if ignore_articles else ()
 
-    def match(text: str, others: list[str]) -> tuple[bool, float]:
-        ours, *theirs = ([w for w in _split(one) if w not in ignored] for one in (text, *others))
-        if ours in theirs:
-            return True, 1.0
-        return False, max(_ngram_f1(ours, other, 1) for other in theirs)
+    def tokenize(text: Column) -> Column:
+        found = _plain_words(text)
+        return F.filter(found, lambda word: ~word.isin(*ARTICLES)) if ignore_articles else found
 
-    compare = row_function(match, "exact_match boolean, f1 double")
-    return compare(_comparable(prediction), F.transform(accepted, _comparable))
+    def match(ours: Column, theirs: Column) -> Column:
+        is_exact = F.array_contains(theirs, ours)
+        f1 = F.when(is_exact, 1.0).otherwise(_best_f1(ours, theirs, 1))
+        return F.struct(is_exact.alias("exact_match"), f1.alias("f1"))
+
+    return _on_tokens(prediction, accepted, tokenize, match)
 
 
 def rouge(prediction: ColumnOrName, accepted: ColumnOrName) -> Column:
     """The F-measures ``(rouge1, rouge2, rouge_l)`` on normalized words (Lin 2004)."""
 
-    def score(text: str, others: list[str]) -> tuple[float, ...]:
-        ours = _split(text)
-        scores = [
-            (_ngram_f1(ours, theirs, 1), _ngram_f1(ours, theirs, 2), _subsequence_f1(ours, theirs))
-            for theirs in map(_split, others)
-        ]
-        return tuple(map(max, zip(*scores, strict=True)))
+    def score(ours: Column, theirs: Column) -> Column:
+        return F.struct(*named({f"rouge{n}": _best_f1(ours, theirs, n) for n in (1, 2)}))
+
+    def best_subsequence(ours: list[str], theirs: list[list[str]]) -> float:
+        return max(_subsequence_f1(ours, other) for other in theirs)
 
-    compare = row_function(score, "rouge1 double, rouge2 double, rouge_l double")
-    return compare(_comparable(prediction), F.transform(accepted, _comparable))
+    longest = row_function(best_subsequence, "double")
+    rouge_l = longest(_plain_words(as_column(prediction)), F.transform(accepted, _plain_words))
+    return _on_tokens(prediction, accepted, _plain_words, score).withField("rouge_l", rouge_l)
 
 
 def bleu_counts(prediction: ColumnOrName, accepted: ColumnOrName) -> Column:
     """``(length, closest_length, matches)``: word counts and clipped n-gram matches per order."""
 
-    def count(text: str, others: list[str]) -> tuple[int, int, list[int]]:
-        ours, theirs = _split(text), [_split(other) for other in others]
-        matches = []
-        for order in BLEU_ORDERS:
-            allowed = Counter()
-            for other in theirs:
-                allowed |= _ngrams(other, order)
-            matches.append((_ngrams(ours, order) & allowed).total())
-        closest = min(map(len, theirs), key=lambda length: (abs(length - len(ours)), length))
-        return len(ours), closest, matches
+    def count(ours: Column, theirs: Column) -> Column:
+        def clipped(order: int) -> Column:
+            allowed = F.flatten(F.transform(theirs, lambda other: _numbered_grams(other, order)))
+            return F.size(F.array_intersect(_numbered_grams(ours, order), allowed))
+
+        gaps = F.transform(theirs, lambda t: F.array(F.abs(F.size(t) - F.size(ours)), F.size(t)))
+        counts = F.size(ours), F.array_min(gaps)[1], F.array(*map(clipped, BLEU_ORDERS))
+        layout = "struct<length: bigint, closest_length: bigint, matches: array<bigint>>"
+        return F.struct(*counts).cast(layout)
+
+    return _on_tokens(prediction, accepted, words, count)
+
+
+def _plain_words(text: Column) -> Column:
+    return words(normalized(text))
+
+
+def _on_tokens(
+    prediction: ColumnOrName,
+    accepted: ColumnOrName,
+    tokenize: Callable[[Column], Column],
+    compare: Callable[[Column, Column], Column],
+) -> Column:
+    """``compare`` of the prediction's tokens and a list of those of each accepted text."""
+    theirs = F.transform(accepted, tokenize)
+    return let(tokenize(as_column(prediction)), lambda ours: let(theirs, lambda t: compare(ours, t)))
 
-    compare = row_function(count, "length bigint, closest_length bigint, matches array<bigint>")
-    return compare(_spaced(prediction), F.transform(accepted, _spaced))
 
+def _numbered_grams(tokens: Column, order: int) -> Column:
+    """Every run of ``order`` tokens as a text, followed by which occurrence of that run it is."""
 
-def _spaced(text: ColumnOrName) -> Column:
-    return F.array_join(words(text), " ")
+    def gram(first: Column, place: Column) -> Column:
+        return F.concat_ws(" ", first, *(tokens[place + step] for step in range(1, order)))
 
+    def number(ordered: Column) -> Column:
+        def each_run(starts: Column) -> Column:
+            def copies(start: Column, run: Column) -> Column:
+                size = F.coalesce(F.get(starts, run + 1), F.size(ordered)) - start
+                numbers = F.sequence(F.lit(1), size)
+                return F.transform(numbers, lambda n: F.concat_ws(" ", ordered[start], n))
 
-def _comparable(text: ColumnOrName) -> Column:
-    return _spaced(normalized(text))
+            return F.flatten(F.transform(starts, copies))
 
+        firsts = F.transform(ordered, lambda g, at: F.when(~g.eqNullSafe(F.get(ordered, at - 1)), at))
+        return let(F.array_compact(firsts), each_run)
 
-def _split(spaced: str) -> list[str]:
-    return spaced.split(" ") if spaced else []
+    first_tokens = F.slice(tokens, 1, F.greatest(F.size(tokens) - (order - 1), F.lit(0)))
+    return let(F.sort_array(F.transform(first_tokens, gram)), number)
 
 
-def _ngrams(tokens: list[str], order: int) -> Counter:
-    return Counter(zip(*(tokens[shift:] for shift in range(order))))
+def _best_f1(ours: Column, theirs: Column, order: int) -> Column:
+    def best(own: Column) -> Column:
+        def f1(other: Column) -> Column:
+            both = F.greatest(F.size(own) + F.size(other), F.lit(1))
+            return 2 * F.size(F.array_intersect(own, other)) / both
 
+        return F.array_max(F.transform(theirs, lambda other: let(_numbered_grams(other, order), f1)))
 
-def _ngram_f1(ours: list[str], theirs: list[str], order: int) -> float:
-    left, right = _ngrams(ours, order), _ngrams(theirs, order)
-    return 2 * (left & right).total() / max(left.total() + right.total(), 1)
+    return let(_numbered_grams(ours, order), best)
 
 
 def _subsequence_f1(ours: list[str], theirs: list[str]) -> float:

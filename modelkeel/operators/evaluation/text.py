@@ -27,7 +27,7 @@ It gets a table because a conversation may be too long for one row. See `chat_mo
 
 def qa_scores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the share of exact matches and the mean word-overlap F1."""
-    scored = _answerable(rows).withColumn("match", overlap.word_match("prediction", "answers"))
+    scored = with_evaluated(_answerable(rows), match=overlap.word_match("prediction", "answers"))
     return scored.groupBy(*by).agg(
         *formulas(results="count(*)", exact_match="avg(int(match.exact_match))", f1="avg(match.f1)")
     )
@@ -35,13 +35,13 @@ def qa_scores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def rouge_scores(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """ROUGE-1, ROUGE-2 and ROUGE-L of each row, over the whole texts."""
-    scored = _answerable(rows).withColumn("rouge", overlap.rouge("prediction", "answers"))
+    scored = with_evaluated(_answerable(rows), rouge=overlap.rouge("prediction", "answers"))
     return scored.select(*keep, "rouge.*")
 
 
 def bleu_scores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, unsmoothed corpus BLEU 1 to 4 with brevity penalty (Papineni et al. 2002)."""
-    counted = _answerable(rows).withColumn("n", overlap.bleu_counts("prediction", "answers"))
+    counted = with_evaluated(_answerable(rows), n=overlap.bleu_counts("prediction", "answers"))
     precisions = {
         f"p{n}": f"try_divide(sum(n.matches[{n - 1}]), sum(greatest(n.length - {n - 1}, 0)))"
         for n in overlap.BLEU_ORDERS
@@ -119,7 +119,7 @@ def entity_scores(rows: DataFrame, by: Sequence[str], truth: str) -> DataFrame:
 def chat_scores(turns: DataFrame, model: ChatModel) -> DataFrame:
     """Exact match and word-overlap F1 of each of the `held_out_replies`."""
     match = overlap.word_match("prediction", "answers", ignore_articles=False)
-    scored = held_out_replies(turns, model).withColumn("match", match)
+    scored = with_evaluated(held_out_replies(turns, model), match=match)
     return scored.select("conv_id", "truth_turn", "history_turns", "match.*")
 
 
@@ -151,13 +151,19 @@ def held_out_replies(turns: DataFrame, model: ChatModel) -> DataFrame:
 
 
 def chat_model(
-    reply: Callable[[list[dict]], str], context_turns: int, threads: int = 1
+    reply: Callable[[list[dict]], str], context_turns: int | None = None, threads: int = 1
 ) -> ChatModel:
-    """A `ChatModel` from a function of ``(role, text)`` turns and how many of them it can take."""
+    """A `ChatModel` from a function of ``(role, text)`` turns, which gets the whole history.
+
+    For a model that can take only so many turns, give that number as ``context_turns``.
+    """
 
     def model(history: DataFrame) -> DataFrame:
-        recent = top_per_group(history, ["conv_id"], [F.desc("turn"), "role"], context_turns)
-        context = collect_in_order(F.struct("role", "text"), -F.col("place")).alias("context")
+        recent = history
+        if context_turns is not None:
+            recent = top_per_group(history, ["conv_id"], [F.desc("turn"), "role"], context_turns)
+        is_reply = F.col("role") == "assistant"
+        context = collect_in_order(F.struct("role", "text"), "turn", is_reply).alias("context")
         ask = model_function(reply, "string", threads)
         contexts = recent.groupBy("conv_id").agg(context)
         return contexts.select("conv_id", ask("context").alias("reply"))
