@@ -9,7 +9,6 @@ from modelkeel.functions.columns import ColumnOrName, or_else
 from modelkeel.operators.core.matrices import sum_matrices
 
 BYTE_VALUES = 256
-_MAX_SWEEPS = 2000
 
 
 def fit_byte_weights(df: DataFrame, text: str, tokens: str) -> np.ndarray:
@@ -40,21 +39,49 @@ def estimated_tokens(text: ColumnOrName, weights: np.ndarray) -> Column:
 
 
 def _byte_counts(texts: pa.Array) -> np.ndarray:
-    counts = np.zeros((len(texts), BYTE_VALUES))
-    for row, encoded in zip(counts, texts.cast(pa.binary()).to_pylist(), strict=True):
-        row[:] = np.bincount(np.frombuffer(encoded, np.uint8), minlength=BYTE_VALUES)
-    return counts
+    """How often each text has each byte value, counted straight from the Arrow buffers."""
+    encoded = texts.cast(pa.large_binary())
+    _, offsets, content = encoded.buffers()
+    ends = np.frombuffer(offsets, np.int64)[encoded.offset :][: len(texts) + 1]
+    cells = np.repeat(np.arange(len(texts)) * BYTE_VALUES, np.diff(ends))
+    cells += np.frombuffer(content, np.uint8)[ends[0] : ends[-1]]
+    counts = np.bincount(cells, minlength=len(texts) * BYTE_VALUES)
+    return counts.reshape(-1, BYTE_VALUES).astype(float)
 
 
 def _non_negative_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """Coordinate descent from the best single weight, which bytes never seen therefore keep."""
-    weights = np.full(BYTE_VALUES, max(moments.sum(), 0) / max(gram.sum(), 1))
-    seen = np.flatnonzero(gram.diagonal())
-    for _ in range(_MAX_SWEEPS):
-        before = weights.copy()
-        for byte in seen:
-            step = (moments[byte] - gram[byte] @ weights) / gram[byte, byte]
-            weights[byte] = max(weights[byte] + step, 0.0)
-        if np.abs(weights - before).max() < 1e-7:
-            break
-    return weights
+    """The exact optimum, by the active-set method of Lawson and Hanson (1974).
+
+    A faint pull towards the best single weight settles what the data leave open, so bytes never
+    seen keep that weight. Each step lowers the error, so none repeats and the loop ends.
+    """
+    single = max(moments.sum(), 0) / max(gram.sum(), 1)
+    pull = 1e-9 * np.maximum(gram.diagonal(), 1)
+    gram, moments = gram + np.diag(pull), moments + pull * single
+
+    def error(weights: np.ndarray) -> float:
+        return weights @ (gram @ weights - 2 * moments)
+
+    best = _descend(gram, moments, np.full(BYTE_VALUES, single), np.ones(BYTE_VALUES, bool))
+    while True:
+        is_free = best > 0
+        is_free[np.where(is_free, -np.inf, moments - gram @ best).argmax()] = True
+        tried = _descend(gram, moments, best, is_free)
+        if error(tried) >= error(best):
+            return best
+        best = tried
+
+
+def _descend(
+    gram: np.ndarray, moments: np.ndarray, weights: np.ndarray, is_free: np.ndarray
+) -> np.ndarray:
+    """Move the free weights to their optimum, fixing at 0 each one that reaches it on the way."""
+    while True:
+        target = np.zeros(len(weights))
+        target[is_free] = np.linalg.solve(gram[np.ix_(is_free, is_free)], moments[is_free])
+        blocking = np.flatnonzero(target < 0)
+        if not len(blocking):
+            return target
+        steps = weights[blocking] / (weights[blocking] - target[blocking])
+        weights = np.maximum(weights + steps.min() * (target - weights), 0)
+        is_free = is_free & (np.arange(len(weights)) != blocking[steps.argmin()])

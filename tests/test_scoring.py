@@ -14,6 +14,7 @@ from modelkeel.operators.scoring import requests, retries
 from modelkeel.operators.scoring.endpoint import Endpoint, send_requests
 from modelkeel.operators.scoring.retries import Answer
 from modelkeel.operators.usage.latency import latency_per_unit
+from modelkeel.operators.usage.token_estimator import fit_byte_weights
 from tests.support import assert_rows, json_lines
 
 
@@ -24,7 +25,8 @@ def test_live_and_logged_calls_are_classified_alike(frame):
         for model_code in (None, 400, 429, 504)
         for reason in (None, "model_not_ready", f"Sorry. {retries.NO_TRAFFIC_GROUP}.")
     ]
-    logged = frame("status_code int, body string, model_code int, reason string", answers)
+    columns = "status_code int, body string, model_code int, reason string, pause double"
+    logged = frame(columns, answers)
     expected = [(*answer, retries.classify_answer(answer)) for answer in answers]
     assert_rows(logged.withColumn("class", retries.classify_call()), expected)
 
@@ -196,3 +198,39 @@ def test_cleaning_reports_the_calls_it_dropped_and_keeps_failed_ones(frame, outp
     expected = [("m", 2, 4), ("Aggregate", 2, 4)]
     assert_rows(metrics.select("group_pivot", "calls", "sum_total_tokens"), expected)
     assert json.loads(Path(output, "cleaning.json").read_text()) == {"calls": 4, "dropped": 2}
+
+
+def test_a_stopped_run_resends_only_its_open_installment(spark, tmp_path, output):
+    table, log = spark.range(400).selectExpr("id AS custom_id", "'x' AS prompt"), tmp_path / "sent"
+
+    def client(request_id, body, attempt):
+        with log.open("a") as sent:
+            sent.write(".")
+        if log.stat().st_size == 400:
+            raise RuntimeError("A made-up stop at the last request.")
+        return Answer(200, "{}")
+
+    with pytest.raises(Exception, match="made-up stop"):
+        scoring.batch_score(table, output, Endpoint(client))
+    assert scoring.batch_score(table, output, Endpoint(client)).count() == 400
+    assert log.stat().st_size < 520
+
+
+def test_requests_that_never_reached_the_endpoint_are_sent_again(frame, output):
+    table = frame("custom_id string, prompt string", [("refused", "x"), ("lost", "x")])
+
+    def during_outage(request_id, body, attempt):
+        if request_id == "lost":
+            raise ConnectionError
+        return Answer(400)
+
+    for client in (during_outage, lambda *_: Answer(200, "{}")):
+        outcomes = scoring.batch_score(table, output, Endpoint(client, first_pause=0))
+    assert_rows(outcomes.select("custom_id", "status_code"), [("refused", 400), ("lost", 200)])
+
+
+def test_byte_weights_are_optimal_even_where_bytes_nearly_always_come_together(frame):
+    texts = [("ab" * size + "a" * (size % 3) + "c" * (size % 2)) for size in range(500, 560)]
+    rows = [(text, text.count("a") - text.count("c") / 4) for text in texts]
+    weights = fit_byte_weights(frame("text string, tokens double", rows), "text", "tokens")
+    assert weights.min() >= 0 and weights[[97, 98, 99]] == pytest.approx([1, 0, 0], abs=0.01)
