@@ -1,151 +1,115 @@
-"""What each feature adds to a random forest, measured in one shuffle of the table.
+"""What each feature adds to a random forest of Spark ML that is grown on the whole table.
 
-A forest whose every tree reads every row costs trees x depth steps per row. Here the rows are dealt
-at random into shards of fixed size and each shard grows its share of the trees, so the forest gets
-larger with the table while a row costs the same (Breiman 1999, "Pasting small votes"). A split is
-credited with what it explains on rows that its tree did not see, which keeps a feature with many
-values from looking important by chance (Li et al. 2019).
+A category enters the trees as the mean target of its rows, so a feature may have any number of
+categories and a rare one is never pooled with unlike ones. A row's own fold is left out of that
+mean, which keeps a feature with many values from looking important by chance (Micci-Barreca 2001).
 """
 
-import math
+import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import NoDataError
+from modelkeel.functions.columns import named, or_else
 from modelkeel.functions.numbers import random_key
-from modelkeel.operators.core.frames import with_tie_breaker
+from modelkeel.operators.core.frames import stack, with_tie_breaker
+from modelkeel.operators.core.joins import broadcast_if_small
+from modelkeel.workspace import pin
 
-_BINS = 32
-_FEATURE_SHARE = 0.5
+_FOLDS = 5
+_MISSING = sys.float_info.max / 2
+_TASK_ROWS = 4096
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """At least ``trees`` trees of ``depth`` levels, each on a shard of about ``shard_rows``."""
+    """``trees`` trees of ``depth`` levels, whatever the size of the table."""
 
-    trees: int = 200
+    trees: int = 40
     depth: int = 5
     seed: int = 0
-    shard_rows: int = 4096
 
 
-def split_gains(examples: DataFrame, target: str, forest: ForestSettings) -> DataFrame:
-    """Per column but ``target``: ``feature_name``, the ``gain`` of its splits, and ``varies``.
+def split_gains(examples: DataFrame, target: str, forest: ForestSettings) -> dict[str, float]:
+    """The impurity removed by splits on each column but ``target`` that has several values.
 
-    Columns are finite doubles or strings. A string target is learned one class against the rest.
+    Columns are finite doubles or strings; a string target is a class.
     """
-    rows = examples.count()
-    if not rows:
+    types = dict(examples.dtypes)
+    fold = F.pmod(random_key(forest.seed, "_tie"), F.lit(_FOLDS)).cast("int")
+    rows = pin(with_tie_breaker(examples).withColumn("_fold", fold))
+    count, *ranges = rows.agg(F.count("*"), *(F.array(F.min(n), F.max(n)) for n in types)).first()
+    if not count:
         raise NoDataError("There are no usable rows in the table to learn from.")
-    features = examples.drop(target).columns
-    is_category = np.array([kind == "string" for _, kind in examples.select(features).dtypes])
-    shards = math.ceil(rows / forest.shard_rows)
-
-    def grow_trees(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("_lot")
-        random = np.random.default_rng([forest.seed, shard["_shard"][0].as_py()])
-        bins = np.column_stack([_binned(shard[name]) for name in features])
-        gains = sum(
-            _tree_gains(bins, is_category, _response(shard[target], random), forest.depth, random)
-            for _ in range(math.ceil(forest.trees / shards))
-        )
-        return pa.table({"feature_name": features, "gain": gains, "varies": np.ptp(bins, 0) > 0})
-
-    tasks = min(shards, max(shards // 100, examples.sparkSession.sparkContext.defaultParallelism))
-    return (
-        with_tie_breaker(examples)
-        .withColumn("_lot", random_key(forest.seed, "_tie"))
-        .withColumn("_shard", F.pmod("_lot", F.lit(shards)).cast("int"))
-        .repartitionById(tasks, "_shard")
-        .groupBy("_shard")
-        .applyInArrow(grow_trees, "feature_name string, gain double, varies boolean")
-        .groupBy("feature_name")
-        .agg(F.sum("gain").alias("gain"), F.bool_or("varies").alias("varies"))
-    )
-
+    varying = {name: ends for name, ends in zip(types, ranges, strict=True) if ends[0] != ends[1]}
+    gains = {name: 0.0 for name in varying if name != target}
+    if target not in varying or not gains:
+        return gains
 
-def _binned(column: pa.ChunkedArray) -> np.ndarray:
-    """Numbers by quantile, with the missing ones last; categories by frequency, the rare last.
-
-    A column with a single value is a constant, even if that value is sometimes missing.
-    """
-    if len(column.drop_null().unique()) < 2:
-        return np.zeros(len(column), int)
-    if pa.types.is_floating(column.type):
-        values = column.to_numpy()
-        ranks = np.searchsorted(np.sort(values), values)
-        return np.where(np.isnan(values), _BINS - 1, ranks * (_BINS - 1) // len(values))
-    codes = _category_codes(column)
-    places = np.argsort(np.argsort(-np.bincount(codes), kind="stable"))
-    return np.minimum(places[codes], _BINS - 1)
-
-
-def _category_codes(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().dictionary_encode("encode").indices.to_numpy()
-
-
-def _response(target: pa.ChunkedArray, random: np.random.Generator) -> np.ndarray:
-    """What one tree learns, in standard deviations, so that all trees weigh the same."""
-    if pa.types.is_floating(target.type):
-        values = target.to_numpy()
-        values = values / (np.abs(values).max() or 1.0)
+    if types[target] == "string":
+        learner, (label, responses) = RandomForestClassifier, _classes(rows, target)
     else:
-        codes = _category_codes(target)
-        values = codes == random.choice(codes)
-    return (values - values.mean()) / (values.std() or 1.0)
-
-
-def _tree_gains(
-    bins: np.ndarray,
-    is_category: np.ndarray,
-    response: np.ndarray,
-    depth: int,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """Grow a tree on half of the rows, level by level, and credit its splits on the other half."""
-    rows, features = bins.shape
-    seen = random.permutation(rows) % 2 == 0
-    seen_bins, seen_response = bins[seen], response[seen]
-    node, fitted = np.zeros(rows, int), np.full(rows, seen_response.mean())
-    gains = np.zeros(features)
-    for level in range(depth):
-        offered = random.random((2**level, features)) < _FEATURE_SHARE
-        tested, side = _best_splits(seen_bins, seen_response, node[seen], is_category, offered)
-        feature = tested[node]
-        node = 2 * node + side[node, bins[np.arange(rows), feature]]
-        sizes = np.bincount(node, seen)[node]
-        refined = np.bincount(node, response * seen)[node] / np.maximum(sizes, 1)
-        gains += np.bincount(feature, (refined - fitted) * (response - fitted) * ~seen, features)
-        fitted = refined
+        low, high = (end / 2 for end in varying[target])
+        label = ((F.col(target) / 2 - low) / (high - low)).alias("label")
+        learner, responses = RandomForestRegressor, [label]
+    categories = [name for name in gains if types[name] == "string"]
+    inputs = [(name, or_else(name, _MISSING)) for name in gains if name not in categories]
+    inputs += [(name, F.col(name)[n]) for name in categories for n in range(len(responses))]
+    columns = {f"x{n}": column for n, (_, column) in enumerate(inputs)}
+    encoded = _with_category_means(_spread(rows, count), categories, responses)
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
+    model = learner(
+        numTrees=forest.trees, maxDepth=forest.depth, featureSubsetStrategy="0.5", seed=forest.seed
+    ).fit(pin(assembler.transform(encoded.select(label, *named(columns))).drop(*columns)))
+    for (name, _), gain in zip(inputs, model.featureImportances.toArray().tolist(), strict=True):
+        gains[name] += gain
     return gains
 
 
-def _best_splits(
-    bins: np.ndarray,
-    response: np.ndarray,
-    node: np.ndarray,
-    is_category: np.ndarray,
-    offered: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the offered feature that removes most squared error, and its bins' sides."""
-    nodes, features = offered.shape
-    cells = ((node[:, None] * features + np.arange(features)) * _BINS + bins).ravel()
-    counts, sums = (
-        np.bincount(cells, weights, offered.size * _BINS).reshape(nodes, features, _BINS)
-        for weights in (None, np.repeat(response, features))
+def _classes(rows: DataFrame, target: str) -> tuple[Column, list[Column]]:
+    """A row's class as a number, and whether it is in each of the classes."""
+    names = sorted(name for (name,) in rows.select(target).distinct().collect())
+    number = (F.array_position(F.lit(names), F.col(target)) - 1).cast("double")
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(names)}}
+    indicators = [(F.col(target) == name).cast("double") for name in names]
+    return number.alias("label", metadata=nominal), indicators
+
+
+def _spread(rows: DataFrame, count: int) -> DataFrame:
+    """Use idle cores: growing trees costs far more than the bytes of the rows suggest."""
+    tasks = min(count // _TASK_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, "_tie") if tasks > rows.rdd.getNumPartitions() else rows
+
+
+def _with_category_means(
+    rows: DataFrame, categories: Sequence[str], responses: Sequence[Column]
+) -> DataFrame:
+    """Replace each category by how far its mean responses in other folds lie from the overall."""
+    if not categories:
+        return rows
+    overall = rows.agg(*map(F.avg, responses)).first()
+    excess = {f"excess_{n}": response - overall[n] for n, response in enumerate(responses)}
+    folds = F.explode(F.lit(list(range(_FOLDS)))).alias("fold")
+    is_other = F.col("_fold") != F.col("fold")
+    # One made-up average row among the others steadies the mean of a rare category.
+    others = F.sum(F.when(is_other, F.col("count")).otherwise(0)) + 1
+    means = [F.sum(F.when(is_other, F.col(name)).otherwise(0)) / others for name in excess]
+    table = broadcast_if_small(
+        stack(rows, ["_fold", *named(excess)], {name: name for name in categories})
+        .groupBy("feature_name", "value", "_fold")
+        .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in excess))
+        .select("*", folds)
+        .groupBy(F.struct("feature_name", "value", "fold").alias("_cell"))
+        .agg(F.array(*means).alias("_means"))
     )
-    # In order of their means, the best set of categories is a prefix, as it is for numbers.
-    means = sums / np.maximum(counts, 1)
-    order = np.where(is_category[:, None], np.argsort(means), np.arange(_BINS))
-    left_count, left_sum = (np.take_along_axis(x, order, 2).cumsum(2) for x in (counts, sums))
-    count, total = left_count[..., -1:], left_sum[..., -1:]
-    balance = left_count * (count - left_count) * offered[..., None]
-    merit = (left_sum * count - total * left_count) ** 2 / np.where(balance > 0, balance, np.inf)
-    tested, cut = np.divmod(merit.reshape(nodes, -1).argmax(1), _BINS)
-    is_split = merit.max((1, 2)) > 1e-9
-    places = np.argsort(order[np.arange(nodes), tested])
-    return tested, (places > cut[:, None]) & is_split[:, None]
+    for name in categories:
+        cell = F.struct(*named({"feature_name": F.lit(name), "value": name, "fold": "_fold"}))
+        joined = rows.withColumn("_cell", cell).join(table, "_cell")
+        rows = joined.withColumn(name, F.col("_means")).drop("_cell", "_means")
+    return rows

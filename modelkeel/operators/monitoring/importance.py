@@ -19,7 +19,7 @@ def feature_importance(
     target: Column,
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Each feature's share of what a random forest explains on held-out rows: ``importance``.
+    """Each feature's share of what a random forest explains: ``importance``.
 
     ``target`` is a number, a condition or a class name. Rows without a target are left out, rows
     with missing features are not. If nothing can be learned, the features that vary share alike.
@@ -27,10 +27,9 @@ def feature_importance(
     require_columns(df, features)
     rows = df.select(*features, target.alias("_target"))
     examples = rows.withColumns({field.name: _number_or_text(field) for field in rows.schema})
-    learned = split_gains(examples.dropna(subset="_target"), "_target", forest).collect()
-    gains = [max(row.gain, 0.0) for row in learned]
-    weights = next(filter(any, [gains, [row.varies for row in learned], [1] * len(learned)]))
-    shares = [(row.feature_name, w / sum(weights)) for row, w in zip(learned, weights, strict=True)]
+    gains = split_gains(examples.dropna(subset="_target"), "_target", forest)
+    weights = gains if any(gains.values()) else dict.fromkeys(gains or features, 1.0)
+    shares = [(name, weights.get(name, 0.0) / sum(weights.values())) for name in features]
     return small_table(df.sparkSession, shares, "feature_name string, importance double")
 
 

@@ -227,7 +227,7 @@ def test_recording_a_day_again_replaces_only_that_day(spark, frame, output):
     assert_rows(spark.read.parquet(f"{output}/drift"), expected)
 
 
-def test_shards_agree_on_an_interaction_and_ignore_a_many_valued_decoy(spark):
+def test_trees_find_an_interaction_and_ignore_a_many_valued_decoy(spark):
     rows = spark.range(6000).selectExpr(
         "if(id % 3 = 0, 0, id) AS n",
         "pmod(xxhash64(n, 1), 100) AS x",
@@ -236,7 +236,34 @@ def test_shards_agree_on_an_interaction_and_ignore_a_many_valued_decoy(spark):
         "if(n % 7 = 1, NULL, 1.5) AS constant",
     )
     features, target = ["x", "flag", "decoy", "constant"], F.expr("x > 40 AND flag OR n % 5 = 1")
-    learned = importance.feature_importance(rows, features, target, ForestSettings(shard_rows=500))
+    learned = importance.feature_importance(rows, features, target, ForestSettings())
     shares = dict(learned.collect())
     assert min(shares["x"], shares["flag"]) > 0.25 and shares["constant"] == 0
     assert shares["decoy"] < 0.1
+
+
+@pytest.mark.parametrize("merchants", [100, 1000])
+def test_rare_categories_that_drive_the_target_rank_first(spark, merchants):
+    rows = spark.range(19_300).selectExpr(
+        f"if(id < 12400, id % 31, 31 + id % {merchants - 31}) AS number",
+        "string(number) AS merchant",
+        *(f"pmod(xxhash64(id, {n}), 1000) AS noise_{n}" for n in range(3)),
+        "if(number < 31, 0, number % 2 * 200 - 100) + pmod(xxhash64(id, 9), 30) AS spend",
+    )
+    learned = importance.feature_importance(rows, rows.columns[1:-1], F.col("spend"))
+    assert dict(learned.collect())["merchant"] > 0.9
+
+
+@pytest.mark.parametrize("shift", [1.7e12, 1e15])
+def test_a_large_offset_changes_no_wasserstein_distance(spark, shift):
+    def distances(offset):
+        baseline, target = (
+            spark.range(n).selectExpr(f"id * 7 % 1009 + {lead + offset}D AS x", "1 AS g")
+            for n, lead in ((3000, 0), (1700, 150))
+        )
+        (kind, counts), *_ = drift.counts_by_kind(baseline, target, Features(["x"])).items()
+        plain = drift.drift_metrics(counts, kind, DriftSettings())
+        grouped = drift.drift_by_group(baseline, target, ["g"], Features(["x"]))
+        return plain.first().metric_value, grouped.first().metric_value
+
+    assert distances(shift) == pytest.approx(distances(0), abs=1e-9)
