@@ -7,13 +7,24 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import is_true, row_function
-from modelkeel.functions.numbers import finite
-from modelkeel.operators.core.frames import union_all
+from modelkeel.functions.columns import (
+    all_of,
+    formulas,
+    is_true,
+    lookup,
+    named,
+    or_else,
+    row_function,
+)
+from modelkeel.functions.numbers import finite, is_finite
 from modelkeel.operators.core.grid_search import nearest_points
-from modelkeel.operators.core.ordering import top_per_group
+from modelkeel.operators.core.guards import require_rows
+from modelkeel.operators.core.joins import join_per_key
+from modelkeel.operators.insights.rule_trees import grow_rules, leaves_of
+from modelkeel.workspace import pin
 
 MIN_ARM_ROWS = 10
+NO_TREATMENT = "none"
 
 
 def treatment_effects(
@@ -30,29 +41,13 @@ def treatment_effects(
     The outcome is regressed on the treatment after removing from both what the confounders
     explain linearly. That needs only their covariances, which one aggregation provides.
     """
-    names = [treatment, outcome, *confounders]
-    rows = df.select(*by, *(finite(name).alias(f"x{i}") for i, name in enumerate(names))).dropna()
-    pairs = zip(*np.triu_indices(len(names)), strict=True)
-    segments = rows.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.expr("count_if(x0 != 0) AS treated"),
-        F.expr(f"array({', '.join(f'covar_pop(x{i}, x{j})' for i, j in pairs)}) AS covariances"),
-    )
-
-    def estimate(count: int, treated: int, upper: list[float]) -> tuple[float, float] | None:
-        if min(treated, count - treated) < MIN_ARM_ROWS:
-            return None
-        covariance = np.zeros((len(names), len(names)))
-        covariance[np.triu_indices(len(names))] = upper
-        return _partial_slope(covariance + np.triu(covariance, 1).T, count)
-
-    fit = row_function(estimate, "effect double, error double")
-    effect, margin = F.col("fit.effect"), F.col("fit.error") * NormalDist().inv_cdf(1 - alpha / 2)
-    return segments.withColumn("fit", fit("row_count", "treated", "covariances")).select(
+    fit = F.col("fits")[0]
+    effect, margin = fit["effect"], fit["error"] * NormalDist().inv_cdf(1 - alpha / 2)
+    return _fit_effects(df, [treatment], outcome, confounders, by).select(
         *by,
         "row_count",
-        "treated",
-        effect,
+        F.col("treated")[0].alias("treated"),
+        effect.alias("effect"),
         (effect - margin).alias("ci_lower"),
         (effect + margin).alias("ci_upper"),
         is_true(effect > cost).alias("recommend"),
@@ -66,19 +61,57 @@ def best_treatments(
     confounders: Sequence[str],
     by: Sequence[str],
 ) -> DataFrame:
-    """Per segment, the ``treatment`` whose effect exceeds its cost by most, and that ``net_gain``.
+    """Per segment, each ``<treatment>_effect``, the ``best_treatment`` and its ``net_gain``.
+
+    ``costs`` names the yes/no treatments; each is adjusted for the others as well. The best one's
+    effect exceeds its cost by most, the first winning a tie. If none pays, it is `NO_TREATMENT`.
+    """
+    effects = {name: F.col("fits")[place]["effect"] for place, name in enumerate(costs)}
+    gains = {NO_TREATMENT: F.lit(0.0)} | {name: effects[name] - costs[name] for name in costs}
+    ranked = (
+        F.struct(*named({"gain": gain, "precedence": F.lit(-place), "name": F.lit(name)}))
+        for place, (name, gain) in enumerate(gains.items())
+    )
+    best = F.array_max(F.array(*ranked))
+    return _fit_effects(df, list(costs), outcome, confounders, by).select(
+        *by,
+        "row_count",
+        *(effect.alias(f"{name}_effect") for name, effect in effects.items()),
+        best["name"].alias("best_treatment"),
+        best["gain"].alias("net_gain"),
+    )
+
+
+def policy_tree(
+    df: DataFrame,
+    treatment: str,
+    outcome: str,
+    confounders: Sequence[str],
+    by: Sequence[str],
+    cost: float = 0.0,
+    depth: int = 2,
+    min_rows: int = 2,
+) -> DataFrame:
+    """Readable rules for whom to treat: per leaf its ``condition``, mean ``effect`` and ``treat``.
 
-    ``costs`` names the yes/no treatments; each is adjusted for the others as well. A segment in
-    which none pays has no row.
+    A row's effect is that of its segment, or of all rows where the segment is too small for one.
+    The tree separates rows that gain from rows that lose, each weighted by how much is at stake.
     """
-    effects = union_all(
-        treatment_effects(
-            df, name, outcome, [*confounders, *(other for other in costs if other != name)], by
-        ).withColumns({"treatment": F.lit(name), "net_gain": F.col("effect") - cost})
-        for name, cost in costs.items()
+    numbers = [treatment, outcome, *confounders]
+    rows = pin(df.select(*by, *numbers).where(all_of(map(is_finite, numbers))))
+    overall = treatment_effects(require_rows(rows), treatment, outcome, confounders).first().effect
+    segments = treatment_effects(rows, treatment, outcome, confounders, by)
+    effect = F.coalesce("effect", F.lit(overall)).alias("_effect")
+    rows = pin(join_per_key(rows, segments.select(*by, effect), by))
+    gain = or_else(F.col("_effect") - cost, -1.0)
+    conditions = grow_rules(rows, [*by, *confounders], gain > 0, depth, min_rows, F.abs(gain) + 1e-9)
+    leaves = F.coalesce(*(F.when(F.expr(conditions[n]), n) for n in leaves_of(conditions)))
+    return (
+        rows.groupBy(leaves.alias("node_id"))
+        .agg(*formulas(row_count="count(*)", effect="avg(_effect)"))
+        .select("node_id", lookup("node_id", conditions).alias("condition"), "row_count", "effect")
+        .withColumn("treat", is_true(F.col("effect") > cost))
     )
-    best = top_per_group(effects.where("net_gain > 0"), by, [F.desc("net_gain"), "treatment"], 1)
-    return best.select(*by, "treatment", "effect", "ci_lower", "ci_upper", "net_gain")
 
 
 def nearest_counterfactuals(
@@ -115,6 +148,38 @@ def nearest_counterfactuals(
     )
 
 
+def _fit_effects(
+    df: DataFrame,
+    treatments: Sequence[str],
+    outcome: str,
+    confounders: Sequence[str],
+    by: Sequence[str],
+) -> DataFrame:
+    """Per segment, its ``row_count``, and for each treatment the ``treated`` rows and the ``fits``."""
+    names = [*treatments, outcome, *confounders]
+    rows = df.select(*by, *(finite(name).alias(f"x{i}") for i, name in enumerate(names))).dropna()
+    pairs = zip(*np.triu_indices(len(names)), strict=True)
+    segments = rows.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.array(*(F.expr(f"count_if(x{i} != 0)") for i in range(len(treatments)))).alias("treated"),
+        F.expr(f"array({', '.join(f'covar_pop(x{i}, x{j})' for i, j in pairs)}) AS covariances"),
+    )
+
+    def estimate(count: int, treated: list[int], upper: list[float]) -> list[tuple | None]:
+        covariance = np.zeros((len(names), len(names)))
+        covariance[np.triu_indices(len(names))] = upper
+        covariance += np.triu(covariance, 1).T
+
+        def slope(place: int) -> tuple[float, float] | None:
+            order = list(dict.fromkeys([place, len(treated), *range(len(names))]))
+            return _partial_slope(covariance[np.ix_(order, order)], count)
+
+        return [slope(i) if min(n, count - n) >= MIN_ARM_ROWS else None for i, n in enumerate(treated)]
+
+    fit = row_function(estimate, "array<struct<effect: double, error: double>>")
+    return segments.withColumn("fits", fit("row_count", "treated", "covariances"))
+
+
 def _partial_slope(covariance: np.ndarray, count: int) -> tuple[float, float] | None:
     """The slope of variable 1 on variable 0 given all others, and its standard error."""
     spread = np.sqrt(covariance.diagonal())

@@ -1,21 +1,16 @@
 """A small decision tree that finds the regions where a model errs most and least."""
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import quoted
 from modelkeel.operators.core.frames import small_table
 from modelkeel.operators.core.guards import require_rows
-from modelkeel.operators.insights.tree_encoding import RARE_CODE, TreeEncoding, fit_tree_encoding
+from modelkeel.operators.insights.rule_trees import grow_rules, leaves_of
 from modelkeel.workspace import pin
 
-_BINS = 512
 _HIGHLIGHTED = 3
-_SPLIT = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S*)\})\)")
 _SCHEMA = """node_id int, condition string, is_leaf boolean, row_count bigint, errors bigint,
     error_rate double, is_worst boolean, is_best boolean"""
 
@@ -29,15 +24,7 @@ def error_tree(
     and the lowest error rate are marked.
     """
     rows = require_rows(pin(df.select(*features, is_error.alias("_error")).dropna(subset="_error")))
-    encoding = fit_tree_encoding(rows, features, _BINS)
-    # On a 0/1 target, variance is half the Gini impurity, and no split is pruned for leaving the
-    # majority class unchanged, as a classifier's would be.
-    learner = DecisionTreeRegressor(
-        maxDepth=depth, minInstancesPerNode=min_rows, maxBins=_BINS, seed=0
-    )
-    outline = learner.fit(encoding.encode(rows, F.col("_error"))).toDebugString.splitlines()
-    lines = (line for line in outline[1:] if not line.lstrip().startswith("Else"))
-    conditions = dict(_conditions(lines, encoding, 1, []))
+    conditions = grow_rules(rows, features, F.col("_error"), depth, min_rows)
     counts = rows.agg(
         *(
             F.expr(f"array(count_if({sql}), count_if(_error AND {sql})) AS node_{node}")
@@ -46,7 +33,7 @@ def error_tree(
     ).first()
     sizes = dict(zip(conditions, counts, strict=True))
     rates = {node: errors / size for node, (size, errors) in sizes.items()}
-    leaves = sorted(node for node in conditions if 2 * node not in conditions)
+    leaves = leaves_of(conditions)
     worst = sorted(leaves, key=rates.get, reverse=True)[:_HIGHLIGHTED]
     best = sorted(leaves, key=rates.get)[:_HIGHLIGHTED]
     nodes = [
@@ -54,42 +41,3 @@ def error_tree(
         for node, sql in conditions.items()
     ]
     return small_table(df.sparkSession, nodes, _SCHEMA)
-
-
-def _conditions(
-    lines: Iterator[str], encoding: TreeEncoding, node: int, path: list[str]
-) -> Iterator[tuple[int, str]]:
-    """Each node's condition, from the printed tree: Python's only public view of the splits."""
-    yield node, " AND ".join(path) or "true"
-    if split := _SPLIT.search(next(lines)):
-        feature = encoding.features[int(split[1])]
-        if split[2]:
-            goes_left = f"coalesce(CAST({_name(feature)} AS DOUBLE) <= {_double(split[2])}, false)"
-        else:
-            goes_left = _membership(feature, {int(float(c)) for c in split[3].split(",")}, encoding)
-        yield from _conditions(lines, encoding, 2 * node, [*path, goes_left])
-        yield from _conditions(lines, encoding, 2 * node + 1, [*path, f"NOT {goes_left}"])
-
-
-def _membership(feature: str, codes: set[int], encoding: TreeEncoding) -> str:
-    """Rare values cannot be listed, so the side that holds them is the one described by NOT IN."""
-    takes_rare, takes_null = RARE_CODE in codes, encoding.null_code(feature) in codes
-    known = enumerate(encoding.categories[feature], start=1)
-    listed = sorted(value for code, value in known if (code in codes) != takes_rare)
-    if not listed:
-        return f"({_name(feature)} IS {'NULL' if takes_null else 'NOT NULL'})"
-    test = f"{'NOT IN' if takes_rare else 'IN'} ({', '.join(map(_string, listed))})"
-    return f"coalesce(CAST({_name(feature)} AS STRING) {test}, {str(takes_null).lower()})"
-
-
-def _name(column: str) -> str:
-    return column if re.fullmatch(r"\w+", column, re.ASCII) else quoted(column)
-
-
-def _double(printed: str) -> str:
-    return printed if "E" in printed else f"{printed}E0"
-
-
-def _string(value: str) -> str:
-    """A literal that avoids quote and backslash escapes, on which SQL dialects disagree."""
-    return "'" + re.sub(r"['\\]", lambda match: f"' || chr({ord(match[0])}) || '", value) + "'"

@@ -1,7 +1,10 @@
-"""Table columns as the feature vector of Spark ML's tree learners, without dropping any row."""
+"""Table columns as the feature vector of Spark ML's tree learners, without dropping any row.
 
-import json
-from collections.abc import Sequence
+A learner takes only so many codes per feature. The commonest categories get one each; all others
+share codes by their mean target, so a rare category is only ever grouped with ones like it.
+"""
+
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -9,60 +12,99 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from modelkeel.functions.columns import or_else
-from modelkeel.operators.core.frames import stack
+from modelkeel.functions.columns import formulas, named
+from modelkeel.functions.numbers import equal_width_bin
+from modelkeel.operators.core.frames import small_table, stack
+from modelkeel.operators.core.joins import broadcast_if_small
 from modelkeel.operators.core.ordering import top_per_group
-
-RARE_CODE = 0
-"""The code shared by categories too rare for one of their own."""
+from modelkeel.workspace import pin
 
 _HUGE = 1e300
 
 
 @dataclass(frozen=True)
 class TreeEncoding:
-    """How features become numbers.
+    """How features become numbers. Null and NaN count as larger than every number.
 
-    Null and NaN count as larger than every number. A category's code is its 1-based place in
-    ``categories``, and null takes the code after the last.
+    ``table`` gives each ``category``, a feature's name and value, its ``group``. ``sizes`` lists
+    each feature's groups with their numbers of values; a group's place there is its code.
     """
 
     features: Sequence[str]
-    categories: dict[str, list[str]]
-
-    def null_code(self, feature: str) -> int:
-        """The code of a missing category."""
-        return len(self.categories[feature]) + 1
-
-    def encode(self, df: DataFrame, target: Column) -> DataFrame:
-        """The ``features`` and ``label`` columns that Spark ML trains on."""
-        columns = [self._encoded(name, f"x{index}") for index, name in enumerate(self.features)]
-        encoded = df.select(*columns, target.cast("double").alias("label"))
-        assembler = VectorAssembler(inputCols=encoded.columns[:-1], outputCol="features")
-        return assembler.transform(encoded).select("features", "label")
-
-    def _encoded(self, feature: str, alias: str) -> Column:
-        if feature not in self.categories:
-            capped = F.least(F.col(feature).cast("double"), F.lit(_HUGE))
-            return F.greatest(capped, F.lit(-_HUGE)).alias(alias)
-        known = F.from_json(F.lit(json.dumps(self.categories[feature])), "array<string>")
-        code = F.array_position(known, F.col(feature).cast("string"))
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.null_code(feature) + 1}}
-        metadata = nominal if self.categories[feature] else None
-        return or_else(code, self.null_code(feature)).cast("double").alias(alias, metadata=metadata)
-
-
-def fit_tree_encoding(df: DataFrame, features: Sequence[str], max_codes: int) -> TreeEncoding:
-    """Treat non-numeric features as categories, giving the most frequent ones their own code."""
-    categories = {
-        name: [] for name in features if not isinstance(df.schema[name].dataType, NumericType)
-    }
-    if categories:
-        values = stack(df, [], {name: F.col(name).cast("string") for name in categories})
-        counts = values.dropna().groupBy("feature_name", "value").count()
-        # Spark ML refuses more codes than rows, and two are taken by rare and missing values.
-        own_codes = min(max_codes, df.limit(max_codes).count()) - 2
-        leading = top_per_group(counts, ["feature_name"], [F.desc("count"), "value"], own_codes)
-        for row in sorted(leading.collect(), key=lambda row: row.place):
-            categories[row.feature_name].append(row.value)
-    return TreeEncoding(tuple(features), categories)
+    table: DataFrame
+    sizes: dict[str, dict[int, int]]
+
+    def encode(self, df: DataFrame, **kept: Column) -> DataFrame:
+        """The ``features`` column that Spark ML trains on, beside the ``kept`` ones."""
+        inputs = [f"x{index}" for index in range(len(self.features))]
+        df = df.select(*named(dict(zip(inputs, self.features, strict=True)) | kept))
+        for feature, name in zip(self.features, inputs, strict=True):
+            if feature in self.sizes:
+                df = self._with_code(df, feature, name)
+            else:
+                capped = F.least(F.col(name).cast("double"), F.lit(_HUGE))
+                df = df.withColumn(name, F.greatest(capped, F.lit(-_HUGE)))
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        return assembler.transform(df).select("features", *kept)
+
+    def shorter_side(self, feature: str, codes: Collection[int]) -> tuple[bool, list[str | None]]:
+        """Whether the values with these codes are fewer than the rest, and those that are fewer."""
+        sizes = self.sizes[feature]
+        groups = [group for code, group in enumerate(sizes) if code in codes]
+        are_fewer = 2 * sum(sizes[group] for group in groups) <= sum(sizes.values())
+        is_listed = F.col("group").isin(groups) == are_fewer
+        listed = self.table.where((F.col("category.feature_name") == feature) & is_listed)
+        return are_fewer, [row.value for row in listed.select("category.value").collect()]
+
+    def _with_code(self, df: DataFrame, feature: str, name: str) -> DataFrame:
+        groups = list(self.sizes[feature])
+        own = {"feature_name": F.lit(feature), "value": F.col(name).cast("string")}
+        joined = df.withColumn("category", F.struct(*named(own))).join(self.table, "category")
+        code = (F.array_position(F.lit(groups), F.col("group")) - 1).cast("double")
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(groups)}}
+        coded = code.alias(name, metadata=nominal if len(groups) > 1 else None)
+        return joined.select(*df.drop(name).columns, coded)
+
+
+def fit_tree_encoding(
+    df: DataFrame, features: Sequence[str], target: Column, max_codes: int
+) -> TreeEncoding:
+    """Treat non-numeric features as categories, counted over all rows; null is one of them."""
+    names = [name for name in features if not isinstance(df.schema[name].dataType, NumericType)]
+    if not names:
+        return TreeEncoding(features, small_table(df.sparkSession, [], "`group` int"), {})
+    values = {name: F.col(name).cast("string") for name in names}
+    counts = pin(
+        stack(df, [target.alias("target")], values)
+        .groupBy("feature_name", F.struct("feature_name", "value").alias("category"))
+        .agg(*formulas(rows="count(*)", mean="avg(target)"))
+    )
+    order = [F.desc("rows"), "category"]
+    commonest = top_per_group(counts, ["feature_name"], order, max_codes // 2)
+    table = broadcast_if_small(
+        _with_band(counts, max_codes // 2)
+        .join(F.broadcast(commonest.select("category", "place")), "category", "left")
+        .select("category", F.coalesce(-F.col("place"), "band").alias("group"))
+    )
+    sizes = {name: {} for name in names}
+    for name, group, size in sorted(table.groupBy("category.feature_name", "group").count().collect()):
+        sizes[name][group] = size
+    return TreeEncoding(features, table, sizes)
+
+
+def _with_band(counts: DataFrame, bands: int) -> DataFrame:
+    """Add the ``band`` of each mean: narrow ones near the overall mean, wider ones far from it."""
+    spreads = counts.groupBy("feature_name").agg(
+        *formulas(
+            centre="sum(rows * mean) / sum(rows)",
+            square="sum(rows * mean * mean) / sum(rows)",
+            lowest="min(mean)",
+            highest="max(mean)",
+        )
+    )
+
+    def scaled(mean: str) -> Column:
+        return F.expr(f"asinh(16 * ({mean} - centre) / sqrt(greatest(square - centre * centre, 1e-24)))")
+
+    band = equal_width_bin(scaled("mean"), scaled("lowest"), scaled("highest"), bands)
+    return counts.join(F.broadcast(spreads), "feature_name").withColumn("band", band)

@@ -12,6 +12,7 @@ from modelkeel.workspace import pin
 
 _IS_ERROR = "label != prediction"
 _IS_APPROVED = "prediction = 'approve'"
+_CIRCUMSTANCES = ("age", "income", "debt_ratio")
 _COHORTS = {
     "all": "true",
     "young": "age < 30",
@@ -70,11 +71,23 @@ def error_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treatment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what an offer adds to spend per segment, and whether that covers its cost of 5."""
-    confounders = ["age", "income", "debt_ratio", "is_member"]
-    baseline = load(spark, data_dir, "baseline_rows")
+    baseline, confounders = load(spark, data_dir, "baseline_rows"), [*_CIRCUMSTANCES, "is_member"]
     return causes.treatment_effects(baseline, "offer", "spend", confounders, ["segment"], cost=5)
 
 
+def best_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose per segment between an offer that costs 5, a membership that costs 8, and neither."""
+    baseline, costs = load(spark, data_dir, "baseline_rows"), {"offer": 5, "is_member": 8}
+    chosen = causes.best_treatments(baseline, costs, "spend", _CIRCUMSTANCES, ["segment"])
+    return chosen.withColumnRenamed("is_member_effect", "member_effect")
+
+
+def treatment_policy_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn up to four rules that say which customers are worth an offer that costs 5."""
+    baseline, confounders = load(spark, data_dir, "baseline_rows"), [*_CIRCUMSTANCES, "is_member"]
+    return causes.policy_tree(baseline, "offer", "spend", confounders, ["segment"], cost=5)
+
+
 def nearest_counterfactuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each declined case the ten most similar approved ones, by income and debt ratio."""
     baseline, production = load_both_sides(spark, data_dir)

@@ -13,7 +13,8 @@ from modelkeel.operators.evaluation import classification, regression, text
 from modelkeel.operators.evaluation.detection import detection_scores
 from modelkeel.operators.evaluation.tasks import task_metrics
 from modelkeel.operators.insights import cohorts
-from modelkeel.operators.insights.causes import best_treatments
+from modelkeel.operators.insights.causes import best_treatments, policy_tree
+from modelkeel.operators.insights.error_tree import error_tree
 from modelkeel.operators.monitoring.features import Features
 from modelkeel.stand_ins import credit_rules
 from tests.support import assert_rows, topic_vectors
@@ -172,4 +173,32 @@ def test_each_segment_gets_the_treatment_that_pays_best_or_none(spark):
         "array(5, 5, 0)[segment] * int(call) + array(6, 9, 2)[segment] * int(gift) AS spend",
     )
     best = best_treatments(rows, {"call": 1, "gift": 3}, "spend", [], ["segment"])
-    assert_rows(best.select("segment", "treatment", "net_gain"), [(0, "call", 4), (1, "gift", 6)])
+    expected = [(0, 100, 5, 6, "call", 4), (1, 100, 5, 9, "gift", 6), (2, 100, 0, 2, "none", 0)]
+    assert_rows(best, expected)
+
+
+def test_a_policy_treats_the_segments_that_gain_and_judges_a_tiny_one_by_all_rows(spark):
+    rows = spark.range(304).selectExpr(
+        "array('a', 'b', 'c', 'tiny')[id DIV 100] AS segment",
+        "id % 2 = 0 AS call",
+        "array(8, 0, 12, 0)[id DIV 100] * int(call) AS spend",
+    )
+    leaves = policy_tree(rows, "call", "spend", [], ["segment"], cost=5)
+    gained = (100 * 8 + 100 * 12 + 4 * 1000 / 152) / 204
+    assert_rows(leaves.select("row_count", "effect", "treat"), [(100, 0, False), (204, gained, True)])
+    assert all(rows.where(leaf.condition).count() == leaf.row_count for leaf in leaves.collect())
+
+
+@pytest.mark.parametrize("merchants", [600, 6000])
+def test_the_error_tree_singles_out_the_rarest_of_many_categories(spark, merchants):
+    rows = spark.range(30 * merchants + 25).selectExpr("concat('m', id DIV 30) AS merchant")
+    nodes = error_tree(rows, ["merchant"], F.col("merchant") == f"m{merchants}")
+    assert_rows(nodes.where("is_leaf").select("row_count", "errors"), [(30 * merchants, 0), (25, 25)])
+    assert all(len(node.condition) < 100 for node in nodes.collect())
+
+
+def test_a_chat_model_gets_the_whole_history_by_default(spark):
+    turns = spark.range(2002).selectExpr(
+        "1 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "'2001' AS text"
+    )
+    assert text.chat_scores(turns, text.chat_model(lambda seen: str(len(seen)))).first().exact_match
