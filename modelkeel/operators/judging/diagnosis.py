@@ -169,17 +169,26 @@ def topic_findings(bad: DataFrame, good: DataFrame) -> DataFrame:
 
 
 def merge_findings(findings: DataFrame) -> DataFrame:
-    """One action per index, led by its most confident finding; a named topic goes first."""
-    lead = "max(struct(topic IS NOT NULL, confidence, metric, topic))"
-    return findings.groupBy("index_id").agg(
-        *formulas(
-            metric=f"{lead}.metric",
-            topic=f"{lead}.topic",
-            confidence=f"{lead}.confidence",
-            violated_metrics="sort_array(collect_set(metric))",
-            findings="count(*)",
-        )
+    """One action per index, led by its most confident finding; a named topic goes first.
+
+    A group of bad answers is called ``<metric>`` or ``<metric>/<topic>``. ``leading_groups`` are
+    all that tie for the lead, ``bad_groups`` all with a finding, and ``good_groups`` the metrics
+    whose good answers they were tested against.
+    """
+    merit = "struct(topic IS NOT NULL AS is_named, confidence) AS merit"
+    finding = f"struct({merit}, metric, topic, concat_ws('/', metric, topic) AS name)"
+    ranked = F.sort_array(F.collect_list(F.expr(finding)), asc=False).alias("ranked")
+    merged = formulas(
+        metric="ranked[0].metric",
+        topic="ranked[0].topic",
+        confidence="ranked[0].merit.confidence",
+        violated_metrics="sort_array(array_distinct(ranked.metric))",
+        findings="bigint(size(ranked))",
+        leading_groups="sort_array(filter(ranked, one -> one.merit = ranked[0].merit).name)",
+        bad_groups="sort_array(ranked.name)",
+        good_groups="sort_array(array_distinct(ranked.metric))",
     )
+    return findings.groupBy("index_id").agg(ranked).select("index_id", *merged)
 
 
 def _overlap_patterns(low: DataFrame) -> DataFrame:

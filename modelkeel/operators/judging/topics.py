@@ -1,7 +1,9 @@
 """Topics among the questions of each group, found from which words are used together.
 
-Spark counts how often a group's leading words share a question. That table has a fixed size, and is
-cut into themes, group by group. Spark then gives every question the theme that its words favour.
+A fixed number of *seed* words is drawn per group, such that every question has an equal say. All
+other words join the *circle* of the seed that they are used with most, so the whole vocabulary
+counts, and stays a table. How often circles share a question is a table of fixed size, which is cut
+into themes, group by group. Every question then gets the theme that its words favour.
 """
 
 from collections.abc import Sequence
@@ -10,17 +12,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import or_else, row_function
+from modelkeel.functions.columns import formulas, group_of, or_else, row_function
+from modelkeel.functions.numbers import random_fraction
 from modelkeel.functions.text import normalized, words
 from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.workspace import pin
 
 NO_TOPIC = "disparate"
-VOCABULARY_SIZE = 128
 MIN_GROUP_ROWS = 10
 MIN_TOPIC_PERCENT = 15
+_SEEDS = 128
 _NAME_WORDS = 3
+_SETTLED_SHARE = 0.01
+_QUESTION = ("_group", "_question")
+_WORD = ("_group", "word")
 
 
 def with_topics(rows: DataFrame, by: Sequence[str], question: str = "question") -> DataFrame:
@@ -29,63 +35,87 @@ def with_topics(rows: DataFrame, by: Sequence[str], question: str = "question")
     Every topic holds at least 15% of its group. Other questions, and all those of a group under
     10 rows, get `NO_TOPIC`.
     """
-    keys = list(by)
-    worded = pin(rows.withColumn("_words", F.array_distinct(words(normalized(question)))))
+    keyed = pin(rows.withColumns({"_group": group_of(by), "_question": F.xxhash64(question)}))
+    distinct = keyed.groupBy(*_QUESTION, question).agg(F.count("*").alias("copies"))
+    found = F.array_distinct(words(normalized(question)))
+    questions = pin(distinct.select(*_QUESTION, "copies", found.alias("words")))
+    uses = questions.selectExpr(*_QUESTION, "copies", "size(words) AS size", "explode(words) AS word")
+    uses = _grow_circles(uses, _seeds(uses))
+    themed = pin(join_per_key(uses, _themes(uses), ["_group", "seed"]))
     # A question's words vote for their themes by loyalty; one without a known word has no theme.
-    voters = "array_compact(transform(_words, word -> try_element_at(_themes, word)))"
-    votes = "aggregate(_voters, 0D, (votes, w) -> votes + if(w.theme = v.theme, w.loyalty, 0))"
-    winner = f"coalesce(array_max(transform(_voters, v -> struct({votes}, v.theme))).theme, -1)"
-    assigned = pin(
-        join_per_key(worded, _themes(worded, keys), keys, "left")
-        .withColumn("_voters", F.expr(voters))
-        .withColumn("_theme", F.expr(winner))
-        .select(*rows.columns, "_theme", "_voters")
+    winners = pin(
+        themed.groupBy(*_QUESTION, "_theme")
+        .agg(F.round(F.sum("loyalty"), 9).alias("votes"))
+        .groupBy(*_QUESTION)
+        .agg(F.expr("max(struct(votes, _theme))._theme AS _theme"))
     )
-    named = join_per_key(assigned, _topic_names(assigned, keys), [*keys, "_theme"], "left")
-    return named.select(*rows.columns, or_else("topic", NO_TOPIC).alias("topic"))
-
-
-def _themes(worded: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group, ``_themes``: a map from each leading word to its theme and loyalty to it."""
-    frequencies = worded.select(*keys, F.explode("_words").alias("word")).groupBy(*keys, "word")
-    vocabularies = (
-        top_per_group(frequencies.count(), keys, [F.desc("count"), "word"], VOCABULARY_SIZE)
-        .groupBy(*keys)
-        .agg(F.collect_list("word").alias("vocabulary"))
-    )
-    cut = row_function(_cut_into_themes, "array<struct<word: string, theme: int, loyalty: double>>")
+    named = join_per_key(winners, _topic_names(questions, themed, winners), ["_group", "_theme"])
+    labelled = join_per_key(keyed, named, _QUESTION, "left")
+    return labelled.select(*rows.columns, or_else("topic", NO_TOPIC).alias("topic"))
+
+
+def _seeds(uses: DataFrame) -> DataFrame:
+    """Words drawn by weight (Efraimidis and Spirakis 2006). A question's weight is shared out
+    among its words, so a theme gets its share of seeds whatever the size of its vocabulary."""
+    weighted = uses.groupBy(*_WORD).agg(F.expr("round(sum(copies / size), 9) AS weight"))
+    lot = -F.log1p(-random_fraction(0, "word")) / F.col("weight")
+    return top_per_group(weighted, ["_group"], [lot, "word"], _SEEDS).selectExpr(*_WORD, "word AS joins")
+
+
+def _grow_circles(uses: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """The uses of words in a circle, with its ``seed``. Circles grow until they hardly do."""
+    uses, placed_before = uses.withColumn("seed", F.lit(None).cast("string")), 0
+    while True:
+        grown = join_per_key(uses, newcomers, _WORD, "left")
+        uses = pin(grown.withColumn("seed", F.coalesce("seed", "joins")).drop("joins"))
+        placed, total = uses.agg(F.count("seed"), F.count("*")).first()
+        members = uses.where("seed IS NOT NULL")
+        if placed == total or placed - placed_before <= _SETTLED_SHARE * placed:
+            return members
+        present = members.select(*_QUESTION, "seed").distinct()
+        reach = present.groupBy("_group", "seed").agg(F.count("*").alias("reach"))
+        together = uses.where("seed IS NULL").drop("seed").join(present, list(_QUESTION))
+        # Dividing by a circle's reach keeps filler words from taking in everything.
+        closest = "max(struct(count / reach * count, seed)).seed AS joins"
+        counted = join_per_key(together.groupBy(*_WORD, "seed").count(), reach, ["_group", "seed"])
+        newcomers, placed_before = counted.groupBy(*_WORD).agg(F.expr(closest)), placed
+
+
+def _themes(uses: DataFrame) -> DataFrame:
+    """Each circle's ``_theme``, and its ``loyalty`` to it."""
+    cut = row_function(_cut_into_themes, "array<struct<seed: string, _theme: int, loyalty: double>>")
     return (
-        join_per_key(worded, vocabularies, keys)
-        .selectExpr(*keys, "filter(_words, word -> array_contains(vocabulary, word)) AS known")
-        .withColumn("a", F.explode("known"))
-        .withColumn("b", F.explode("known"))
+        uses.groupBy(*_QUESTION, "copies")
+        .agg(F.collect_set("seed").alias("circles"))
+        .withColumn("a", F.explode("circles"))
+        .withColumn("b", F.explode("circles"))
         .where("a <= b")
-        .groupBy(*keys, "a", "b")
-        .count()
-        .groupBy(*keys)
+        .groupBy("_group", "a", "b")
+        .agg(F.sum("copies").alias("count"))
+        .groupBy("_group")
         .agg(F.collect_list(F.struct("a", "b", "count")).alias("links"))
-        .withColumn("members", cut("links"))
-        .select(*keys, F.map_from_arrays("members.word", "members").alias("_themes"))
+        .select("_group", F.inline(cut("links")))
     )
 
 
-def _topic_names(assigned: DataFrame, keys: list[str]) -> DataFrame:
-    """``(keys..., _theme, topic)`` for the themes that end up in a topic."""
-    # A null word stands for the question itself, so one pass counts both sizes and words.
-    used = "coalesce(filter(_voters, v -> v.theme = _theme).word, array())"
-    usage = assigned.selectExpr(*keys, "_theme", f"explode(array_append({used}, NULL)) AS word")
+def _topic_names(questions: DataFrame, themed: DataFrame, winners: DataFrame) -> DataFrame:
+    """``(_group, _theme, topic)`` for the themes that end up in a topic."""
+    theme, rows = ["_group", "_theme"], formulas(count="sum(copies)")
+    assigned = questions.join(winners, list(_QUESTION), "left").fillna(-1, "_theme")
+    usage = themed.join(winners, [*_QUESTION, "_theme"]).groupBy(*theme, "word").agg(*rows)
+    leading = top_per_group(usage, theme, [F.desc("count"), "word"], _NAME_WORDS)
     name = row_function(_name_topics, "array<struct<_theme: int, topic: string>>")
+    # An entry without a word has the size of its theme.
     return (
-        usage.groupBy(usage.columns)
-        .count()
-        .groupBy(*keys)
+        leading.unionByName(assigned.groupBy(*theme).agg(*rows), allowMissingColumns=True)
+        .groupBy("_group")
         .agg(F.collect_list(F.struct("_theme", "word", "count")).alias("usage"))
-        .select(*keys, F.inline(name("usage")))
+        .select("_group", F.inline(name("usage")))
     )
 
 
 def _cut_into_themes(links: list[dict]) -> list[tuple[str, int, float]]:
-    """Join sets of words for as long as two of them meet more often than chance would have it."""
+    """Join sets of circles for as long as two of them meet more often than chance would have it."""
     vocabulary = sorted({link["a"] for link in links})
     place = {word: index for index, word in enumerate(vocabulary)}
     meetings = np.zeros((len(vocabulary), len(vocabulary)))

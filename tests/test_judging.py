@@ -105,3 +105,36 @@ def test_a_rerun_judges_only_new_answers(spark, frame, output):
     assert_rows(stored.select("trace_id", "rating"), [("a", 2), ("b", -1)])
     with pytest.raises(InvalidInputError, match="ground_truth"):
         answer_quality.monitor_answer_quality(judged, output, ["similarity"])
+
+
+@pytest.mark.parametrize(("long_words", "short_words"), [(150, 40), (1500, 100)])
+def test_a_theme_of_short_questions_is_not_crowded_out_by_a_wordy_one(frame, long_words, short_words):
+    generator = random.Random(0)
+    themes = [("long", long_words, 60, 180), ("short", short_words, 5, 120)]
+    questions = [
+        (theme, 1, "What " + " ".join(f"{theme}{n}" for n in generator.sample(range(words), size)))
+        for theme, words, size, count in themes
+        for _ in range(count)
+    ]
+    topics = with_topics(frame("theme string, g int, question string", questions), ["g"])
+    named = topics.where("topic != 'disparate'")
+    sizes = dict(named.groupBy("theme").count().collect())
+    assert sizes["long"] > 160 and sizes["short"] > 110
+    assert named.select("theme", "topic").distinct().count() == named.select("topic").distinct().count()
+
+
+def test_a_merged_action_keeps_ties_and_lists_its_groups(frame):
+    findings = frame(
+        "index_id string, metric string, topic string, confidence double",
+        [("i", "a", None, 1.0), ("i", "a", "x", 0.99), ("i", "b", "y", 0.99), ("i", "b", "z", 0.96)],
+    )
+    merged = diagnosis.merge_findings(findings).first()
+    assert (merged.confidence, merged.leading_groups) == (0.99, ["a/x", "b/y"])
+    assert (merged.bad_groups, merged.good_groups) == (["a", "a/x", "b/y", "b/z"], ["a", "b"])
+
+
+def test_a_judge_is_asked_again_only_where_it_gave_no_reply(frame, output):
+    answers = frame("question string, answer string", [("q", "first"), ("q", "second")])
+    for judge in (lambda _, case: "4" if case["answer"] == "first" else None, lambda *_: "2"):
+        judged = answer_quality.judge_answers(answers, output, judge, ["fluency"])
+    assert_rows(judged.select("answer", "replies.fluency"), [("first", "4"), ("second", "2")])
