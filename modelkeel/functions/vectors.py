@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import ColumnOrName
+from modelkeel.functions.columns import ColumnOrName, let
 
 
 def is_usable_vector(vector: ColumnOrName, dimensions: int) -> Column:
@@ -30,6 +30,12 @@ def cosine(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.try_divide(dot(left, right), F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
 
 
+def unit_vector(vector: ColumnOrName) -> Column:
+    """The vector scaled to length 1, in doubles; a zero vector stays zero."""
+    length = F.greatest(F.sqrt(dot(vector, vector)), F.lit(math.ulp(0)))
+    return let(length, lambda bound: F.transform(vector, lambda value: value / bound))
+
+
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
     """A non-empty batch of equally long vectors as the rows of a matrix of doubles."""
     values = vectors.flatten().to_numpy(zero_copy_only=False)

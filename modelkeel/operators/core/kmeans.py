@@ -1,118 +1,97 @@
-"""K-means over a table of ``(id, vector)`` whose result does not depend on row order.
+"""Spark ML's k-means over a table of ``(id, vector)``, with a result that ignores row order.
 
-Spark ML seeds its k-means by sampling partitions and cannot start from given centres. Search
-indexes and benchmarks must repeat exactly, so the seeds here are chosen by a hash of the id.
+Spark ML seeds its k-means by sampling partitions. Search indexes and benchmarks must repeat, so the
+rows are first laid out by a hash of their id, in as many partitions as their number calls for.
 """
 
+import math
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelkeel.errors import InvalidInputError
 from modelkeel.functions.columns import ColumnOrName
-from modelkeel.functions.numbers import random_key
 from modelkeel.functions.vectors import to_matrix, unit_rows
-from modelkeel.operators.core.matrices import sum_matrices
-
-_SPARE_CENTRES = 16
-_MAX_CENTRES_TO_MERGE = 1024
-_STRIP_ROWS = 1024
+from modelkeel.operators.core.frames import run_together
+from modelkeel.workspace import pin
 
+MAX_CENTRE_VALUES = 1 << 28
+"""Centres are sent to every executor. More numbers than this are refused, never cut down."""
 
-def seed_centres(vectors: DataFrame, count: int, seed: int = 0) -> np.ndarray:
-    """The distinct vectors among ``count`` random rows."""
-    drawn = vectors.orderBy(random_key(seed, "id"), "id").limit(count).select("vector").collect()
-    return np.unique(np.array([row.vector for row in drawn], dtype=np.float64), axis=0)
+_TASK_VALUES = 1 << 21
+_STRIP_CELLS = 1 << 22
+_FINE_CENTRES = 8
+_RESTARTS = 4
+_TOLERANCE = 0.1
 
 
-def refine_centres(
-    vectors: DataFrame, centres: np.ndarray, steps: int, by_angle: bool = False
-) -> tuple[np.ndarray, np.ndarray]:
-    """Move each centre to the mean of its vectors ``steps`` times; returns centres and sizes.
+def fit_cells(vectors: DataFrame, k: int, seed: int = 0) -> KMeansModel:
+    """At most ``k`` centres, 2 or more, for a table with at least one row.
 
-    A centre that attracts no vector is dropped. With ``by_angle``, lengths are ignored.
+    Centres move until none does by more than a tenth of the vectors' spread.
     """
-    sizes = np.ones(len(centres))
-    for _ in range(steps):
-        sums = _member_sums(vectors, centres, by_angle)
-        sums = sums[sums[:, 0] > 0]
-        sizes, centres = sums[:, 0], sums[:, 1:] / sums[:, :1]
-    return centres, sizes
-
-
-def occupied_centres(vectors: DataFrame, centres: np.ndarray, by_angle: bool = False) -> np.ndarray:
-    """The centres that are the nearest one of some vector."""
-    return centres[_member_sums(vectors, centres, by_angle)[:, 0] > 0]
-
-
-def fit_centres(vectors: DataFrame, k: int, seed: int = 0, steps: int = 3) -> np.ndarray:
-    """At most ``k`` centres for a table with at least one row.
-
-    Starting from ``k`` seeds often leaves two in one cluster and none in another. This starts
-    from many more and merges them by Ward's rule before refining.
+    points = vectors.select("id", array_to_vector(F.col("vector")).alias("features"))
+    summary = Summarizer.metrics("count", "variance").summary(F.col("features"))
+    count, variances = points.select(summary).first()[0]
+    if min(k, count) * len(variances) > MAX_CENTRE_VALUES:
+        raise InvalidInputError(f"{k} centres of {len(variances)} values do not fit an executor.")
+    tasks = math.ceil(count * len(variances) / _TASK_VALUES)
+    laid_out = pin(points.repartition(tasks, "id").sortWithinPartitions("id"))
+    tolerance = _TOLERANCE * math.sqrt(variances.toArray().sum())
+    return KMeans(k=k, seed=seed, tol=tolerance, maxIter=2**31 - 1).fit(laid_out)
+
+
+def fit_centres(vectors: DataFrame, k: int, seed: int = 0) -> np.ndarray:
+    """Like `fit_cells`, for where each true cluster should get exactly one centre.
+
+    Starting from ``k`` seeds often leaves two in one cluster and none in another. So the table is
+    reduced to many more cells, whose means are then clustered several times, at little cost.
     """
-    spare = max(k, min(k * _SPARE_CENTRES, _MAX_CENTRES_TO_MERGE))
-    centres, sizes = refine_centres(vectors, seed_centres(vectors, spare, seed), steps=1)
-    return refine_centres(vectors, _merge_centres(centres, sizes, k), steps)[0]
-
-
-def nearest_centres(
-    vector: ColumnOrName, centres: np.ndarray, count: int = 1, by_angle: bool = False
-) -> Column:
-    """The numbers of a vector's ``count`` nearest centres, nearest first."""
-
-    def rank(vectors: pa.Array) -> pa.Array:
-        nearest = _nearest(to_matrix(vectors), centres, count, by_angle)
-        offsets = np.arange(len(nearest) + 1, dtype=np.int32) * nearest.shape[1]
-        return pa.ListArray.from_arrays(offsets, nearest.astype(np.int32).ravel())
-
-    return F.arrow_udf(rank, "array<int>")(vector)
-
+    cells = fit_cells(vectors, k * _FINE_CENTRES, seed).summary.predictions.groupBy("prediction")
+    means = cells.agg(Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("n"))
+    means = pin(means.repartition(1).sortWithinPartitions("prediction").drop("prediction"))
+    learners = (KMeans(k=k, seed=seed + n, weightCol="n", initSteps=4) for n in range(_RESTARTS))
+    tries = run_together(vectors.sparkSession, *(partial(one.fit, means) for one in learners))
+    return np.array(min(tries, key=lambda model: model.summary.trainingCost).clusterCenters())
 
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int, by_angle: bool) -> np.ndarray:
-    """Each point's ``count`` nearest centres, in strips so that many centres need little memory."""
 
-    def of_strip(strip: np.ndarray) -> np.ndarray:
-        remoteness = _remoteness(strip, centres, by_angle)
-        if count == 1:
-            return remoteness.argmin(axis=1)[:, None]
-        return np.argsort(remoteness, axis=1, kind="stable")[:, :count].copy()
+def nearest_centre(vector: ColumnOrName, centres: np.ndarray) -> Column:
+    """The number of the centre at the least Euclidean distance."""
+    halves = (centres**2).sum(axis=1) / 2
 
-    strips = np.vsplit(points, range(_STRIP_ROWS, len(points), _STRIP_ROWS))
-    return np.vstack([of_strip(strip) for strip in strips])
+    def find(vectors: pa.Array) -> pa.Array:
+        strips = _strips(to_matrix(vectors), len(centres))
+        return pa.array(np.concatenate([(s @ centres.T - halves).argmax(axis=1) for s in strips]))
 
+    return F.arrow_udf(find, "bigint")(vector).cast("int")
 
-def _remoteness(points: np.ndarray, centres: np.ndarray, by_angle: bool) -> np.ndarray:
-    """A matrix whose rows order the centres as their distance from that point does."""
-    if by_angle:
-        return -points @ unit_rows(centres).T
-    return (centres**2).sum(axis=1) - 2 * points @ centres.T
 
+def centres_by_angle(vector: ColumnOrName, centres: np.ndarray, margin: float) -> Column:
+    """``(cell, gap)`` for each centre whose cosine is within ``margin`` of the nearest one's."""
+    directions = unit_rows(centres).T
 
-def _member_sums(vectors: DataFrame, centres: np.ndarray, by_angle: bool) -> np.ndarray:
-    """Per centre, the number of its vectors followed by their sum."""
-    shape = (len(centres), centres.shape[1] + 1)
+    def of_strip(strip: np.ndarray) -> pa.Array:
+        cosines = strip @ directions
+        gaps = cosines.max(axis=1, keepdims=True) - cosines
+        rows, cells = np.nonzero(gaps <= margin)
+        found = pa.StructArray.from_arrays([cells, gaps[rows, cells]], ["cell", "gap"])
+        offsets = np.searchsorted(rows, np.arange(len(strip) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, found)
 
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        points = to_matrix(batch["vector"])
-        points = unit_rows(points) if by_angle else points
-        sums = np.zeros(shape)
-        owners = _nearest(points, centres, 1, by_angle)[:, 0]
-        np.add.at(sums, owners, np.column_stack([np.ones(len(points)), points]))
-        return sums
+    def find(vectors: pa.Array) -> pa.Array:
+        strips = _strips(unit_rows(to_matrix(vectors)), len(centres))
+        return pa.concat_arrays([of_strip(strip) for strip in strips])
 
-    return sum_matrices(vectors.select("vector"), summarize, shape)
+    return F.arrow_udf(find, "array<struct<cell: bigint, gap: double>>")(vector)
 
 
-def _merge_centres(centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
-    """Join the two clusters that add least squared error until ``k`` are left."""
-    centres, sizes = centres.copy(), sizes.copy()
-    while len(centres) > k:
-        squared = _remoteness(centres, centres, False) + (centres**2).sum(axis=1)[:, None]
-        costs = squared * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
-        np.fill_diagonal(costs, np.inf)
-        kept, joined = pair = list(np.unravel_index(costs.argmin(), costs.shape))
-        centres[kept] = np.average(centres[pair], axis=0, weights=sizes[pair])
-        sizes[kept] += sizes[joined]
-        centres, sizes = np.delete(centres, joined, axis=0), np.delete(sizes, joined)
-    return centres
+def _strips(points: np.ndarray, centres: int) -> list[np.ndarray]:
+    """The points in strips, so that comparing them with many centres needs little memory."""
+    height = max(_STRIP_CELLS // centres, 1)
+    return np.vsplit(points, range(height, len(points), height))

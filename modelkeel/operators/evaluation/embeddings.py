@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import formulas
 from modelkeel.functions.numbers import correlation
 from modelkeel.operators.core.guards import require_rows
-from modelkeel.operators.core.kmeans import fit_centres, nearest_centres
+from modelkeel.operators.core.kmeans import fit_centres, nearest_centre
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.operators.evaluation.classification import score_counts
 from modelkeel.workspace import pin
@@ -95,7 +95,7 @@ def cluster_and_score(vectors: DataFrame, seed: int = 0) -> DataFrame:
     if labels < 2:
         return vectors.selectExpr("id", "label", "0 AS cluster", "1D AS v_measure")
     centres = fit_centres(vectors, labels, seed)
-    cluster = nearest_centres("vector", centres)[0].alias("cluster")
+    cluster = nearest_centre("vector", centres).alias("cluster")
     clustered = pin(vectors.select("id", "label", cluster))
     return clustered.withColumn("v_measure", F.lit(v_measure(clustered, "label", "cluster")))
 

@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import collect_in_order, formulas, group_of
 from modelkeel.functions.matching import cosine_scores
-from modelkeel.functions.numbers import is_finite, random_key
-from modelkeel.operators.core.kmeans import (
-    nearest_centres,
-    occupied_centres,
-    refine_centres,
-    seed_centres,
-)
+from modelkeel.functions.numbers import is_finite, random_fraction
+from modelkeel.functions.vectors import unit_vector
+from modelkeel.operators.core.frames import small_table
+from modelkeel.operators.core.kmeans import centres_by_angle, fit_cells
 from modelkeel.operators.core.neighbors import best_matches, without_surplus_copies
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.workspace import pin
 
-MAX_CELLS = 4096
-CALIBRATION_QUERIES = 256
+TRAINING_ROWS_PER_CELL = 64
+"""Centres are fitted to a sample of this many passages per cell. Every passage is then filed."""
+
+TRIAL_QUERIES = 256
+"""This many queries, and the square root of all on top, are searched exactly to measure recall."""
 
 
 def exact_search(
@@ -39,25 +39,44 @@ def exact_search(
 
 
 def approximate_search(
-    queries: DataFrame, passages: DataFrame, k: int, recall: float = 0.97, seed: int = 0
+    queries: DataFrame, passages: DataFrame, k: int, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Up to ``k`` near passages per query, searching only the k-means cells nearest to it.
 
-    How many cells that takes depends on the data. It is measured on a fixed number of queries,
-    searched exactly, as the number that would have found ``recall`` of their true neighbours.
+    See `visited_cells` for which cells those are.
     """
-    probes = queries.selectExpr("0 AS scope", "id AS probe_id", "vector")
-    candidates = passages.selectExpr("0 AS scope", "id AS candidate_id", "vector")
+    return _hits(*visited_cells(queries, passages, k, recall, seed), k)
+
+
+def visited_cells(
+    queries: DataFrame, passages: DataFrame, k: int, recall: float = 0.95, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """A row per query and cell that it has to search, and one per passage with its cell: ``scope``.
+
+    There are as many cells as the square root of the passages. A query visits each cell whose centre
+    is nearly as close as its closest: one if it lies deep inside a cell, many if it lies between
+    them (Chen et al. 2021). How near that has to be depends on the data, and is measured as the
+    margin that would have found ``recall`` of the true neighbours of the `TRIAL_QUERIES`.
+    """
+    probes = queries.selectExpr("0L AS scope", "id AS probe_id", "vector")
+    candidates = passages.selectExpr("0L AS scope", "id AS candidate_id", "vector")
     candidates = without_surplus_copies(candidates, [], k)
-    cells = min(math.isqrt(candidates.count()) // 4, MAX_CELLS)
-    if cells < 2:
-        return _hits(probes, candidates, k)
-    centres = _cell_centres(candidates.withColumnRenamed("candidate_id", "id"), cells, seed)
-    filed = pin(candidates.withColumn("cell", nearest_centres("vector", centres, by_angle=True)[0]))
-    trial = pin(probes.orderBy(random_key(seed, "probe_id")).limit(CALIBRATION_QUERIES))
-    reach = _cells_needed(trial, filed, centres, k, recall)
-    visits = F.explode(nearest_centres("vector", centres, reach, by_angle=True))
-    return _hits(probes.withColumn("scope", visits), filed.withColumn("scope", F.col("cell")), k)
+    if not (size := candidates.count()):
+        return probes, candidates
+    cells = max(math.isqrt(size), 2)
+    is_drawn = random_fraction(seed, "candidate_id") < TRAINING_ROWS_PER_CELL * cells / size
+    sample = candidates.where(is_drawn).select("candidate_id", unit_vector("vector"))
+    centres = np.array(fit_cells(sample.toDF("id", "vector"), cells, seed).clusterCenters())
+    filed = pin(candidates.withColumn("cell", centres_by_angle("vector", centres, 0)[0]["cell"]))
+    # Leaving out empty cells gives every query at least one passage.
+    occupied = sorted(cell for (cell,) in filed.select("cell").distinct().collect())
+    numbers = small_table(passages.sparkSession, enumerate(occupied), "scope long, cell long")
+    filed = filed.drop("scope").join(F.broadcast(numbers), "cell").drop("cell")
+    asked = max(probes.count(), 1)
+    is_tried = random_fraction(seed, "probe_id") < (TRIAL_QUERIES + math.isqrt(asked)) / asked
+    margin = _margin_needed(pin(probes.where(is_tried)), filed, centres[occupied], k, recall)
+    visits = F.explode(centres_by_angle("vector", centres[occupied], margin)["cell"])
+    return probes.withColumn("scope", visits), filed
 
 
 def rerank(hits: DataFrame, passages: DataFrame, k: int) -> DataFrame:
@@ -74,9 +93,9 @@ def rerank(hits: DataFrame, passages: DataFrame, k: int) -> DataFrame:
     return top_per_group(merged, ["query_id"], [F.desc("score"), "passage_id"], k)
 
 
-def build_context(queries: DataFrame, ranked: DataFrame) -> DataFrame:
+def build_context(queries: DataFrame, ranked: DataFrame, source: str = "passage_id") -> DataFrame:
     """Per query, its ranked ``passage_ids`` and ``scores``, and their content as ``context``."""
-    block = F.expr(r"concat('Content: ', coalesce(content, ''), '\nSource: ', passage_id) AS block")
+    block = F.expr(rf"concat('Content: ', coalesce(content, ''), '\nSource: ', {source}) AS block")
     kept = collect_in_order(F.struct("passage_id", "score", block), "place").alias("kept")
     texts = formulas(
         passage_ids="coalesce(kept.passage_id, array())",
@@ -93,19 +112,15 @@ def _hits(probes: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _cell_centres(vectors: DataFrame, cells: int, seed: int) -> np.ndarray:
-    centres, _ = refine_centres(vectors, seed_centres(vectors, cells, seed), steps=2, by_angle=True)
-    return occupied_centres(vectors, centres, by_angle=True)
-
-
-def _cells_needed(
+def _margin_needed(
     trial: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float
-) -> int:
-    by_distance = nearest_centres("vector", centres, len(centres), by_angle=True)
-    ranks = (
-        _hits(trial, filed, k)
-        .join(filed.selectExpr("candidate_id AS passage_id", "cell"), "passage_id")
-        .join(trial.select(F.expr("probe_id AS query_id"), by_distance.alias("cells")), "query_id")
+) -> float:
+    homes = (
+        _hits(trial, filed.withColumn("scope", F.lit(0).cast("long")), k)
+        .join(filed.selectExpr("candidate_id AS passage_id", "scope"), "passage_id")
+        .groupBy(F.col("query_id").alias("probe_id"))
+        .agg(F.collect_list("scope").alias("cells"))
     )
-    needed = ranks.agg(F.percentile(F.expr("array_position(cells, cell)"), recall)).first()[0]
-    return math.ceil(needed or 1)
+    measured = trial.join(homes, "probe_id").withColumn("near", centres_by_angle("vector", centres, 3))
+    gaps = measured.selectExpr("explode(transform(cells, cell -> near[cell].gap)) AS gap")
+    return (gaps.agg(F.percentile("gap", recall)).first()[0] or 0.0) + 1e-9

@@ -8,6 +8,7 @@ from modelkeel import stand_ins
 from modelkeel.errors import TooManyFailuresError
 from modelkeel.jobs import indexing, qa_generation
 from modelkeel.operators.retrieval.chunks import Chunking, Links, crack_documents
+from modelkeel.operators.retrieval.search import visited_cells
 from tests.support import assert_rows, assert_same, records, topic_vectors
 
 FILES = "path string, content binary"
@@ -98,3 +99,16 @@ def test_table_descriptions_cut_long_values_after_ranking_them(checked_query):
     tables = dict.fromkeys(["orders", "lineitem", "part", "supplier", "nation", "region"], [])
     rows = checked_query("table_context_chunks", customer=[{"c_name": n} for n in names], **tables)
     assert [row["sample_values"] for row in rows if row["sample_values"]] == [["z", "Z", "x" * 100]]
+
+
+def test_a_larger_index_scores_a_smaller_share_of_pairs_and_each_query_has_its_own_width(frame):
+    def vectors(kind, count):
+        rows = [(row["text_id"], row["embedding"]) for row in topic_vectors(kind, count, 3)[:count]]
+        return frame("id string, vector array<double>", [(name, v[:10]) for name, v in rows])
+
+    shares = []
+    for passages in (600, 12_000):
+        visits, filed = visited_cells(vectors("query", 200), vectors("passage", passages), k=10)
+        shares.append(visits.join(filed, "scope").count() / (200 * passages))
+        assert visits.groupBy("probe_id").count().select("count").distinct().count() > 3
+    assert shares[1] < 0.7 * shares[0]
