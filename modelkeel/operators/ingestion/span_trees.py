@@ -5,7 +5,7 @@ hang in a parent loop and are dropped. Inputs have the keys, ``span_id``, ``pare
 ``start_time`` and ``end_time``, one row per span, and should be pinned: they are read repeatedly.
 
 Nearly every trace is small, and is linked up inside one task after a single shuffle. A trace with
-more than ``task_spans`` spans is split into its trees by joins first.
+more than ``task_spans`` spans is worked on by joins, and only a finished row is gathered.
 """
 
 from collections import defaultdict
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import row_function
 from modelkeel.operators.core.ordering import split_large_groups, with_position
+from modelkeel.operators.ingestion.tree_order import shapes_by_joins
 from modelkeel.workspace import pin, pin_with_size
 
 TASK_SPANS = 10_000
@@ -36,12 +37,10 @@ def build_trees(
     trees = _link_in_task(small, keys, node)
     if large is None:
         return trees
-    # Of a large trace's trees, only what their own output row is made of is gathered.
     span = [*keys, "span_id"]
-    outlines = large.select(*span, "parent_id", "start_time", "end_time", node.alias("_outline"))
-    members = outlines.join(find_roots(large, keys), span)
-    shapes = _link_in_task(members, [*keys, "root_id"], F.col("_outline"))
-    roots = pin(large.join(shapes.select(*span, "span_count", *SHAPE_COLUMNS), span))
+    outlines = large.select(*span, "parent_id", "end_time", node.alias("node"))
+    shapes = shapes_by_joins(pin(outlines.join(find_roots(large, keys), span)), keys)
+    roots = pin(large.join(shapes, span))
     return trees.unionByName(_rank_roots(roots, keys))
 
 
@@ -111,7 +110,7 @@ def _rank_roots(roots: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _link_in_task(spans: DataFrame, keys: Sequence[str], node: Column) -> DataFrame:
     """Gather each group and find its trees. Only ids and nodes go to Python; payloads do not."""
-    others = spans.drop(*keys, "end_time", "span_id", "_outline").columns
+    others = spans.drop(*keys, "end_time", "span_id").columns
     span = F.struct("end_time", "span_id", *others, node.alias("_node"))
     walk = row_function(
         _walk_trees, "array<struct<at:int, depth:int, span_order:array<string>, root_span:string>>"
