@@ -92,15 +92,28 @@ def split_large_groups(
 
     This lets an operator gather a small group in one task and treat the rest another way.
     """
-    rows = df.withColumn("_group", group_of(keys))
-    large = rows.groupBy("_group").count().where(F.col("count") > limit).select("_group")
+    return split_by_groups(df, keys, large_groups(df, keys, limit))
+
+
+def large_groups(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The groups with more than ``limit`` rows, for `split_by_groups`; None if there are none."""
+    sizes = df.groupBy(group_of(keys).alias("_group")).count()
+    large = sizes.where(F.col("count") > limit).select("_group")
     listed = large.limit(_BROADCAST_GROUPS + 1).toArrow()
     if not listed.num_rows:
-        return df, None
+        return None
     if listed.num_rows <= _BROADCAST_GROUPS:
-        large = F.broadcast(df.sparkSession.createDataFrame(listed, large.schema))
-    else:
-        large = pin_with_size(large)
+        return F.broadcast(df.sparkSession.createDataFrame(listed, large.schema))
+    return pin_with_size(large)
+
+
+def split_by_groups(
+    df: DataFrame, keys: Sequence[str], large: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """`split_large_groups` by groups that were found before, so several tables can share them."""
+    if large is None:
+        return df, None
+    rows = df.withColumn("_group", group_of(keys))
     small_rows, large_rows = (
         rows.join(large, "_group", how).drop("_group") for how in ("left_anti", "left_semi")
     )

@@ -23,7 +23,18 @@ def exact_quantiles(
     ``levels`` maps a column name to a fraction from 0 to 1. Groups of up to ``task_values`` rows
     are sorted in one task, larger ones are ranked across tasks. The input is read more than once.
     """
-    small, large = split_large_groups(df, keys, task_values)
+    return split_quantiles(*split_large_groups(df, keys, task_values), keys, value, levels, others)
+
+
+def split_quantiles(
+    small: DataFrame,
+    large: DataFrame | None,
+    keys: Sequence[str],
+    value: ColumnOrName,
+    levels: Mapping[str, float],
+    others: Sequence[Column] = (),
+) -> DataFrame:
+    """`exact_quantiles` of rows that have already been split into small and large groups."""
     ascending = F.sort_array(F.collect_list(finite(value))).alias("_sorted")
     picks = {name: quantile_of_sorted("_sorted", level) for name, level in levels.items()}
     summary = small.groupBy(*keys).agg(*others, ascending).withColumns(picks).drop("_sorted")

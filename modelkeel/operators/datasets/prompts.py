@@ -34,7 +34,7 @@ def with_shots(
     scope = [group_of(by).alias("pool"), F.sha2("text", 256).alias("hash")]
     examples = with_position(pool.select(*scope, shot), ["pool"], ["hash", "shot.id"])
     own = examples.groupBy("pool", "hash").agg(*formulas(start="min(position)", copies="count(*)"))
-    sizes = pool.select(*scope).groupBy("pool").count()
+    sizes = examples.groupBy("pool").agg(F.max("group_size").alias("count"))
     choices = rows.select(key, *scope, random_key(seed, key).alias("lot"))
     choices = join_per_key(choices, sizes, ["pool"], "left")
     choices = join_per_key(choices, own, ["pool", "hash"], "left")

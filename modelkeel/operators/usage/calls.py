@@ -10,7 +10,8 @@ from modelkeel.functions.columns import formulas
 from modelkeel.functions.numbers import finite, is_finite
 from modelkeel.functions.times import duration_text, milliseconds_between
 from modelkeel.operators.core.joins import join_per_key
-from modelkeel.operators.core.quantiles import exact_quantiles
+from modelkeel.operators.core.ordering import TASK_ROWS, large_groups, split_by_groups
+from modelkeel.operators.core.quantiles import exact_quantiles, split_quantiles
 from modelkeel.operators.scoring.retries import CALL_CLASSES, classify_call
 from modelkeel.operators.usage.tokens import AGGREGATE
 from modelkeel.workspace import pin
@@ -43,7 +44,7 @@ def minibatch_summary(calls: DataFrame) -> DataFrame:
     finishes = calls.groupBy(*batch, "input_row_id").agg(
         *formulas(finished_at="max(event_time)", has_succeeded="any(hundreds = 2)")
     )
-    rows = pin(join_per_key(finishes, starts, batch))
+    rows, large = join_per_key(finishes, starts, batch), large_groups(calls, batch, TASK_ROWS)
     requests = {f"requests_{n}xx": f"count_if(hundreds = {n})" for n in (2, 4, 5)}
     tokens = {
         name: f"zeroifnull(sum(if(hundreds = 2, {name}, 0)))"
@@ -53,11 +54,15 @@ def minibatch_summary(calls: DataFrame) -> DataFrame:
         {f"{measure}_p{p}_ms": p / 100 for p in SUMMARY_PERCENTILES}
         for measure in ("duration", "progress")
     )
-    of_calls = exact_quantiles(
-        calls, batch, "duration_ms", durations, formulas(requests="count(*)", **requests, **tokens)
+    of_calls = split_quantiles(
+        *split_by_groups(calls, batch, large),
+        batch,
+        "duration_ms",
+        durations,
+        formulas(requests="count(*)", **requests, **tokens),
     )
-    of_rows = exact_quantiles(
-        rows,
+    of_rows = split_quantiles(
+        *split_by_groups(rows, batch, large),
         batch,
         milliseconds_between("started_at", "finished_at"),
         progress,

@@ -17,6 +17,8 @@ from modelkeel.operators.scoring.results import is_successful, with_outcome
 from modelkeel.plans.tables import load, load_distinct, load_records, load_results, load_vectors
 from modelkeel.workspace import new_folder, pin
 
+_HAS_SPEND = "spend IS NOT NULL AND predicted_spend IS NOT NULL"
+
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a credit classifier over the labelled training rows, and score it class by class."""
@@ -60,19 +62,20 @@ def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the predicted chance of approval: counts per threshold, ROC area and log loss."""
-    rows = load_distinct(spark, data_dir, "production_rows")
+    rows = load_distinct(spark, data_dir, "production_rows", "label IS NOT NULL AND score >= 0")
     return classification.probability_curves(rows, F.col("label") == "approve", "score")
 
 
 def multilabel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each deployment's predicted tag sets against the observed ones."""
-    rows = load_distinct(spark, data_dir, "production_rows")
+    has_tags = "tags IS NOT NULL AND predicted_tags IS NOT NULL"
+    rows = load_distinct(spark, data_dir, "production_rows", has_tags)
     return classification.multilabel_scores(rows, "tags", "predicted_tags", ["deployment"])
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score predicted spend per segment, with the median absolute error as a custom metric."""
-    rows = load_distinct(spark, data_dir, "production_rows").where("segment IS NOT NULL")
+    rows = load_distinct(spark, data_dir, "production_rows", f"{_HAS_SPEND} AND segment IS NOT NULL")
     pairs = pin(regression.finite_pairs(rows, "spend", "predicted_spend", ["segment"]))
     custom = {"custom_metric": regression.median_absolute_error}
     return regression.regression_scores(pairs, ["segment"], custom)
@@ -80,7 +83,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the errors of predicted spend, and predicted against true spend."""
-    rows = load_distinct(spark, data_dir, "production_rows")
+    rows = load_distinct(spark, data_dir, "production_rows", _HAS_SPEND)
     charts = regression.residual_tables(regression.finite_pairs(rows, "spend", "predicted_spend"))
     return charts.withColumnRenamed("mean_actual", "mean_spend")
 

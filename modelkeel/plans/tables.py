@@ -43,9 +43,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A log table with repeated deliveries counted once."""
-    return load(spark, data_dir, name).dropDuplicates(_IDENTITY[name])
+def load_distinct(spark: SparkSession, data_dir: str, name: str, where: str = "true") -> DataFrame:
+    """The rows of a log table that meet a condition, with repeated deliveries counted once.
+
+    A filter applied afterwards cannot reach the scan, since it sits above the removal of copies.
+    """
+    return load(spark, data_dir, name).where(where).dropDuplicates(_IDENTITY[name])
 
 
 def load_both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -66,9 +69,8 @@ def load_records(spark: SparkSession, data_dir: str, *tasks: str) -> DataFrame:
 
 def load_decided(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct production rows that have both a label and a prediction."""
-    rows = load(spark, data_dir, "production_rows")
-    decided = rows.where("label IS NOT NULL AND prediction IS NOT NULL")
-    return decided.dropDuplicates(_IDENTITY["production_rows"])
+    is_decided = "label IS NOT NULL AND prediction IS NOT NULL"
+    return load_distinct(spark, data_dir, "production_rows", is_decided)
 
 
 def load_vectors(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:

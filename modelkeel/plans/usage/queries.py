@@ -45,7 +45,8 @@ def minibatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each endpoint's successes, kinds of retry and latency within every mini-batch."""
-    return calls.endpoint_health(load_distinct(spark, data_dir, "call_log"))
+    is_answered = "scoring_url IS NOT NULL AND status_code IS NOT NULL"
+    return calls.endpoint_health(load_distinct(spark, data_dir, "call_log", is_answered))
 
 
 def congestion_report(spark: SparkSession, data_dir: str) -> DataFrame:
