@@ -32,7 +32,19 @@ def ingest_logs(parser: ArgumentParser) -> Run:
 def ingest_spans(parser: ArgumentParser) -> Run:
     """Type the raw spans that end in a time window."""
     options.add_window(parser, "folder of raw spans as JSON lines")
-    return lambda spark, args: ingestion.ingest_spans(
+    parser.add_argument("--max-delay-hours", type=float, help="read only hour folders this near")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        delay = None if args.max_delay_hours is None else timedelta(hours=args.max_delay_hours)
+        ingestion.ingest_spans(spark, args.input, args.output, options.window(args), delay)
+
+    return run
+
+
+def ingest_trace_window(parser: ArgumentParser) -> Run:
+    """Add one window to the span and trace tables, reading only its own hour folders."""
+    options.add_window(parser, "root of the yyyy/MM/dd/HH folders")
+    return lambda spark, args: ingestion.ingest_trace_window(
         spark, args.input, args.output, options.window(args)
     )
 
@@ -91,4 +103,11 @@ def training_table(parser: ArgumentParser) -> Run:
     return run
 
 
-COMMANDS = (ingest_logs, ingest_spans, assemble_traces, join_tables, training_table)
+COMMANDS = (
+    ingest_logs,
+    ingest_spans,
+    ingest_trace_window,
+    assemble_traces,
+    join_tables,
+    training_table,
+)

@@ -1,14 +1,17 @@
-"""Jobs that turn raw logs into the tables that monitors read. Each writes one Parquet table."""
+"""Jobs that turn raw logs into the tables that monitors read. They write Parquet."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelkeel.errors import InvalidInputError
+from modelkeel.errors import InvalidInputError, NoDataError
+from modelkeel.functions.columns import formulas
 from modelkeel.functions.times import TimeWindow
-from modelkeel.operators.core.frames import stringify_nested
+from modelkeel.operators.core.frames import run_together, small_table, stringify_nested
 from modelkeel.operators.core.guards import guard_row_loss, require_rows
 from modelkeel.operators.core.point_in_time import FeatureSet, point_in_time_join
 from modelkeel.operators.ingestion import envelopes, spans
@@ -16,13 +19,18 @@ from modelkeel.operators.ingestion.span_trees import SHAPE_COLUMNS, build_trees,
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.logs import fetch_payloads, read_log_window
 from modelkeel.sources.tables import Schema, read_table, store
-from modelkeel.workspace import pin
+from modelkeel.workspace import pin, pin_with_size
+
+logger = logging.getLogger(__name__)
 
 # A root that ends inside a window may have children that end a little outside it.
 TRACE_MARGIN_BEFORE = timedelta(minutes=5)
 TRACE_MARGIN_AFTER = timedelta(minutes=2)
 
-OBSERVATION_FORMATS = ("parquet", "csv", "delta")
+OBSERVATION_FORMATS = ("parquet", "csv", "csv-lines", "delta")
+
+_NODES = ("name", "span_type", "start_time", "end_time")
+_IS_COMPLETE = "input IS NOT NULL AND output IS NOT NULL"
 
 
 def ingest_inference_logs(
@@ -51,20 +59,37 @@ def join_tables(
     return store(require_rows(joined, "the join of the two tables"), output)
 
 
-def read_raw_spans(spark: SparkSession, logs: str) -> DataFrame:
-    """The spans in the JSON-lines files anywhere under ``logs``; fails if there are none."""
+def read_raw_spans(spark: SparkSession, logs: str, written: TimeWindow | None = None) -> DataFrame:
+    """The spans in the JSON-lines files anywhere under ``logs``; fails if there are none.
+
+    With ``written``, ``logs`` must hold hour folders, and only those of that window are read.
+    """
+    if written:
+        return read_log_window(spark, logs, written, spans.RAW_SPAN_SCHEMA)
     raw = spark.read.json(logs, schema=spans.RAW_SPAN_SCHEMA, recursiveFileLookup=True)
     return require_rows(raw, logs)
 
 
-def ingest_spans(spark: SparkSession, logs: str, output: str, window: TimeWindow) -> DataFrame:
+def ingest_spans(
+    spark: SparkSession,
+    logs: str,
+    output: str,
+    window: TimeWindow,
+    max_delay: timedelta | None = None,
+) -> DataFrame:
     """Type the JSON-lines spans under ``logs`` that end in the window, however late they came.
 
-    Spans with invalid times are dropped, and the job fails if there are too many of them.
+    With ``max_delay``, only hour folders up to that long around the window are read. Spans with
+    invalid times are dropped; if there are too many, the job fails and leaves ``output`` alone.
     """
-    timed = spans.with_utc_times(read_raw_spans(spark, logs))
-    valid = guard_row_loss(timed, F.expr(spans.HAS_VALID_TIMES), "have invalid times")
-    in_window = valid.where(window.contains("end_time"))
+    written = None if max_delay is None else window.widened(max_delay, max_delay)
+    timed = spans.with_utc_times(read_raw_spans(spark, logs, written))
+    is_valid = F.expr(spans.HAS_VALID_TIMES)
+    # The files are parsed once. Of a span outside the window, only what the guard counts is kept.
+    wanted = F.when(is_valid & window.contains("end_time"), F.struct("*"))
+    staged = pin_with_size(timed.select(is_valid.alias("is_valid"), wanted.alias("span")))
+    valid = guard_row_loss(staged, F.col("is_valid"), "have invalid times")
+    in_window = valid.where("span IS NOT NULL").select("span.*")
     table = spans.with_span_fields(in_window, "span_type", "framework", "input", "output").select(
         *spans.SPAN_KEY,
         "parent_id",
@@ -93,29 +118,43 @@ def assemble_traces(
     ``with_trees`` adds each tree's shape, which has to fit in one row. Without it, a trace may
     have any number of spans.
     """
-    margin = window.widened(TRACE_MARGIN_BEFORE, TRACE_MARGIN_AFTER)
-    nearby = spans.valid_spans(raw_spans).where(margin.contains("end_time"))
-    nodes = ["name", "span_type", "start_time", "end_time"]
-    details = ["user_id", "session_id", "input", "output"]
-    described = spans.with_span_fields(nearby, "span_type", *details)
-    distinct = pin(spans.distinct_spans(described, "parent_id", *nodes, *details))
-    trace = ["trace_id"]
-    trees = build_trees(distinct, trace, nodes) if with_trees else measure_trees(distinct, trace)
+    distinct, trace = _nearby_spans(raw_spans, window), ["trace_id"]
+    trees = build_trees(distinct, trace, _NODES) if with_trees else measure_trees(distinct, trace)
     roots = pin(trees.where(window.contains("end_time")))
-    is_complete = F.expr("input IS NOT NULL AND output IS NOT NULL")
-    traces = guard_row_loss(roots, is_complete, "are roots without input or output").selectExpr(
-        "if(roots > 1, concat_ws('_', trace_id, root_rank), trace_id) AS trace_id",
-        "span_id AS root_span_id",
-        "user_id",
-        "session_id",
-        "start_time",
-        "end_time",
-        "input",
-        "output",
-        "span_count",
-        *(SHAPE_COLUMNS if with_trees else ()),
+    complete = guard_row_loss(roots, F.expr(_IS_COMPLETE), "are roots without input or output")
+    return store(_as_traces(complete), output)
+
+
+def ingest_trace_window(
+    spark: SparkSession, logs: str, output: str, window: TimeWindow
+) -> DataFrame:
+    """One scheduled run: put a window's ``spans`` and ``traces`` into the tables under ``output``.
+
+    Only the hour folders of the window and its margins are read, so a run costs the same however
+    long the archive is, and misses spans that were written at other times. Each window has its own
+    partition, which a rerun replaces. Returns its spans with their ``root_span_id``, null in a loop;
+    ``is_trace`` marks the roots that have an input and an output.
+    """
+    try:
+        raw = read_raw_spans(spark, logs, window.widened(TRACE_MARGIN_BEFORE, TRACE_MARGIN_AFTER))
+    except NoDataError as error:
+        logger.warning("%s", error)
+        raw = small_table(spark, [], spans.RAW_SPAN_SCHEMA)
+    distinct = _nearby_spans(raw, window)
+    trees = pin(build_trees(distinct, ["trace_id"], _NODES))
+    members = trees.selectExpr("trace_id", "span_id AS root_span_id", "span_order")
+    members = members.withColumn("span_id", F.explode("span_order")).drop("span_order")
+    placed = distinct.where(window.contains("end_time")).join(members, spans.SPAN_KEY, "left")
+    is_trace = f"root_span_id <=> span_id AND {_IS_COMPLETE}"
+    placed = placed.select("*", *formulas(day="date(end_time)", is_trace=is_trace))
+    traces = _as_traces(trees.where(window.contains("end_time")).where(_IS_COMPLETE))
+    partition = f"window={window.start:%Y%m%dT%H%M%S}"
+    stored, _ = run_together(
+        spark,
+        partial(store, placed, f"{output}/spans/{partition}"),
+        partial(store, traces, f"{output}/traces/{partition}"),
     )
-    return store(traces, output)
+    return stored
 
 
 def read_observations(
@@ -147,3 +186,27 @@ def build_training_table(
     listing = {"keys": list(keys), "time": time, "features": features}
     Folder(observations.sparkSession, output).write_json("features.json", listing)
     return table
+
+
+def _nearby_spans(raw_spans: DataFrame, window: TimeWindow) -> DataFrame:
+    """The distinct spans with valid times that end in the window or its margins, pinned."""
+    margin = window.widened(TRACE_MARGIN_BEFORE, TRACE_MARGIN_AFTER)
+    nearby = spans.valid_spans(raw_spans).where(margin.contains("end_time"))
+    details = ["user_id", "session_id", "input", "output"]
+    described = spans.with_span_fields(nearby, "span_type", *details)
+    return pin(spans.distinct_spans(described, "parent_id", *_NODES, *details))
+
+
+def _as_traces(roots: DataFrame) -> DataFrame:
+    return roots.selectExpr(
+        "if(roots > 1, concat_ws('_', trace_id, root_rank), trace_id) AS trace_id",
+        "span_id AS root_span_id",
+        "user_id",
+        "session_id",
+        "start_time",
+        "end_time",
+        "input",
+        "output",
+        "span_count",
+        *(name for name in SHAPE_COLUMNS if name in roots.columns),
+    )

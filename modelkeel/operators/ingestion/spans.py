@@ -28,6 +28,7 @@ PAYLOAD_SOURCES = {
     "output": ("function.output", "output"),
     "query": ("retrieval.query", "retrieval.query"),
     "documents": ("retrieval.documents", "retrieval.documents"),
+    "embeddings": ("embedding.embeddings", "embedding.embeddings"),
 }
 
 
@@ -95,6 +96,30 @@ def retrieval_lookups(spans: DataFrame) -> DataFrame:
     )
 
 
+def embedding_calls(spans: DataFrame) -> DataFrame:
+    """One row per ``Embedding`` span: its ``model``, and the ``texts`` and ``vectors`` it logged.
+
+    Both lists are empty if the payload is missing or is no JSON array of objects.
+    """
+    calls = with_evaluated(
+        spans_of_type(spans, ["Embedding"], "embeddings"),
+        logged=json_values.json_array(parse_json("embeddings")),
+    )
+    is_readable = F.forall("logged", lambda entry: json_values.is_json_object(entry))
+
+    def listed(key: str) -> Column:
+        values = F.transform("logged", lambda entry: json_string(entry, key_path(key)))
+        return F.when(is_readable, values).otherwise(F.array())
+
+    model = F.coalesce(_text("embedding.response.model"), _text("embedding.model"), F.lit("unknown"))
+    return distinct_spans(
+        calls,
+        model.alias("model"),
+        listed("embedding.text").alias("texts"),
+        listed("embedding.vector").alias("vectors"),
+    )
+
+
 def traced_answers(spans: DataFrame) -> DataFrame:
     """What a judge needs of each top span that answered: ``question``, ``answer``, ``context``.
 

@@ -1,13 +1,15 @@
 """From ``inference_logs``, ``span_logs`` and ``events`` to flat, typed tables."""
 
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel.functions.times import TimeWindow
 from modelkeel.jobs import ingestion, monitors
-from modelkeel.operators.core.frames import run_together
+from modelkeel.operators.core.frames import run_together, union_all
 from modelkeel.operators.core.point_in_time import FeatureSet
 from modelkeel.operators.ingestion import spans
 from modelkeel.operators.ingestion.envelopes import (
@@ -90,6 +92,16 @@ def assemble_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.assemble_traces(raw, new_folder(spark, "traces"), _SPAN_WINDOW)
 
 
+def scheduled_trace_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the spans in hour folders, then ingest four days, each from its own folders only."""
+    folder = new_folder(spark, "scheduled-traces")
+    write_hour_folders(load(spark, data_dir, "span_logs"), f"{folder}/logs", "written_at")
+    midnights = [datetime(2025, 2, 27) + timedelta(days=n) for n in range(5)]
+    ingest = partial(ingestion.ingest_trace_window, spark, f"{folder}/logs", folder)
+    days = run_together(spark, *(partial(ingest, TimeWindow(*day)) for day in pairwise(midnights)))
+    return union_all(days).select(*spans.SPAN_KEY, "day", "root_span_id", "is_trace")
+
+
 def expand_trace_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the question, answer and context that a judge needs out of each trace's top span."""
     tops = spans.valid_spans(load(spark, data_dir, "span_logs").where("parent_id IS NULL"))

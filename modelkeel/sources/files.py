@@ -9,6 +9,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +21,7 @@ from modelkeel.sources.filesystem import Folder
 
 _UNSAFE = re.compile(r"(?<![^/])[_.]|:|%(?=5F|2E|3A|25)")
 _ENCODED = {"%5F": "_", "%2E": ".", "%3A": ":", "%25": "%"}
+_OPEN_FILES = 16
 
 
 def read_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
@@ -48,7 +51,8 @@ def file_content(spark: SparkSession, root: str, path: Column) -> Column:
         system, base = _open_file_system(uri)
         wanted = paths.dictionary_encode()
         places = [f"{base}/{_encoded(name)}" for name in wanted.dictionary.to_pylist()]
-        contents = [_read_whole(system, found) for found in system.get_file_info(places)]
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            contents = list(pool.map(partial(_read_whole, system), places))
         return pa.array(contents, pa.binary()).take(wanted.indices)
 
     return F.arrow_udf(fetch, "binary")(path)
@@ -81,10 +85,10 @@ def _open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def _read_whole(system: fs.FileSystem, found: fs.FileInfo) -> bytes | None:
-    if not found.is_file:
+def _read_whole(system: fs.FileSystem, path: str) -> bytes | None:
+    if not system.get_file_info(path).is_file:
         return None
-    with system.open_input_stream(found.path, compression=None) as stream:
+    with system.open_input_stream(path, compression=None) as stream:
         return stream.read()
 
 
