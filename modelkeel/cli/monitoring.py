@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.cli import options
 from modelkeel.cli.options import Run
-from modelkeel.jobs import history, monitors
+from modelkeel.jobs import history, monitors, signals
 from modelkeel.operators.monitoring.drift import METRIC_COLUMNS, DriftSettings
 from modelkeel.operators.monitoring.performance import Outcome
 from modelkeel.sources.tables import FORMATS, read_table
@@ -128,6 +128,13 @@ def model_performance(parser: ArgumentParser) -> Run:
     return run
 
 
+def monitor(parser: ArgumentParser) -> Run:
+    """Run several of the monitors above together, and publish them under one manifest."""
+    _add_sides(parser)
+    parser.add_argument("--signals", type=json.loads, required=True, help="JSON: settings by signal")
+    return lambda spark, args: signals.run_monitor(*_sides(spark, args), args.output, args.signals)
+
+
 def _add_sides(parser: ArgumentParser) -> None:
     parser.add_argument("--baseline", required=True, help="table the model was trained on")
     parser.add_argument("--target", required=True, help="table to check")
@@ -149,4 +156,11 @@ def _record(metrics: DataFrame, signal: str, args: Namespace) -> None:
         history.record_metrics(metrics, args.history, signal, args.run_day)
 
 
-COMMANDS = (data_drift, prediction_drift, data_quality, attribution_drift, model_performance)
+COMMANDS = (
+    data_drift,
+    prediction_drift,
+    data_quality,
+    attribution_drift,
+    model_performance,
+    monitor,
+)

@@ -26,6 +26,8 @@ from modelkeel.sources.reports import publish_signal, write_alerts
 from modelkeel.sources.tables import store, write_jsonl, write_table
 from modelkeel.workspace import pin
 
+ROW_COUNT = "RowCount"
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -143,6 +145,7 @@ def monitor_data_quality(
     """Measure null, type-error and out-of-bounds rates, allowing the baseline's own plus some.
 
     With ``period``, each value of that target column is judged by itself, as if in its own run.
+    The stored table and the report also hold the number of rows judged, as `ROW_COUNT`.
     """
     by = [period] if period else []
     require_columns(target, by, "the target")
@@ -151,9 +154,8 @@ def monitor_data_quality(
     if not features:
         raise InvalidInputError("The baseline and the target share no feature.")
     require_plain_names(features)
-    require_rows(target, "the target")
     allowed = profile_baseline(require_rows(baseline, "the baseline"), output, features)
-    rates = quality.quality_rates(target, allowed, by)
+    rates = require_rows(pin(quality.quality_rates(target, allowed, by)), "the target")
     is_number, metric = F.col("kind") == NUMERICAL, F.col("metric_name")
     is_wanted = F.when(is_number, metric.isin(*settings.numerical_metrics)).otherwise(
         metric.isin(*settings.categorical_metrics)
@@ -170,8 +172,12 @@ def monitor_data_quality(
         F.col("baseline_rate").cast("double").alias("baseline_value"),
         (F.col("baseline_rate") + tolerance).cast("double").alias("threshold_value"),
     )
-    nesting = ["feature_name", *by]
-    return _publish(with_breaches(metrics), output, "data_quality", nesting, "profile")
+    sizes = rates.where((F.col("feature_name") == features[0]) & (metric == quality.NULL_RATE)).select(
+        *by, *formulas(feature_name="''", metric_name=f"'{ROW_COUNT}'", metric_value="double(n)")
+    )
+    signal = with_breaches(union_all([metrics, sizes]))
+    published = _publish(signal, output, "data_quality", ["feature_name", *by], "profile")
+    return published.where(metric != ROW_COUNT)
 
 
 def select_features(

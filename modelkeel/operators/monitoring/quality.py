@@ -76,7 +76,7 @@ def impute(df: DataFrame, features: Features) -> DataFrame:
 
 
 def quality_rates(df: DataFrame, allowed: Profile, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, feature (with its ``kind``) and metric: ``rate`` and ``baseline_rate``.
+    """Per group, feature (with its ``kind``) and metric: ``n`` rows, ``rate``, ``baseline_rate``.
 
     Rates are shares of faulty rows, to 5 places. A null is out of bounds if the value that `impute`
     would give it in its group is; NaN and values of the wrong type are not. By its own profile a
@@ -103,7 +103,7 @@ def quality_rates(df: DataFrame, allowed: Profile, by: Sequence[str] = ()) -> Da
     return (
         stack(union_all(faults), ["cohort", "feature_name", "n"], counts, "metric_name", "faulty")
         .join(ranges, "feature_name")
-        .select(*fields_of("cohort", by), "feature_name", "kind", "metric_name", *rates)
+        .select(*fields_of("cohort", by), "feature_name", "kind", "metric_name", "n", *rates)
     )
 
 

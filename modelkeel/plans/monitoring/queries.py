@@ -1,11 +1,12 @@
 """Drift, data quality and performance of ``production_rows`` against ``baseline_rows``."""
 
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelkeel.jobs import history, monitors
+from modelkeel.jobs import history, monitors, signals
 from modelkeel.operators.monitoring import distances, drift, histograms, quality
 from modelkeel.operators.monitoring.drift import DriftSettings
 from modelkeel.operators.monitoring.features import Features, classify_columns, complete_rows
@@ -25,6 +26,14 @@ _QUALITY = monitors.QualitySettings(
     numerical_tolerance=0.02,
     categorical_tolerance=0.02,
 )
+_OUTPUTS = Features(numerical=["score", "predicted_spend"], categorical=["prediction"])
+_PERFORMANCE_LIMITS = {
+    "Accuracy": 0.7,
+    "Precision": 0.7,
+    "Recall": 0.7,
+    "MeanAbsoluteError": 9.0,
+    "RootMeanSquaredError": 15.0,
+}
 
 
 def data_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +55,8 @@ def shipment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each deployment's outputs have drifted from training; alert above 0.25."""
     baseline, production = load_both_sides(spark, data_dir)
-    outputs = Features(numerical=["score", "predicted_spend"], categorical=["prediction"])
     metrics = monitors.monitor_prediction_drift(
-        baseline, production, new_folder(spark, "prediction-drift"), outputs, "deployment", 0.25
+        baseline, production, new_folder(spark, "prediction-drift"), _OUTPUTS, "deployment", 0.25
     )
     return metrics.drop("threshold_value")
 
@@ -98,23 +106,33 @@ def top_features_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_performance_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each deployment's decisions and spend estimates against what was observed later."""
-    thresholds = {
-        "Accuracy": 0.7,
-        "Precision": 0.7,
-        "Recall": 0.7,
-        "MeanAbsoluteError": 9.0,
-        "RootMeanSquaredError": 15.0,
-    }
     return monitors.monitor_performance(
         load(spark, data_dir, "production_rows"),
         new_folder(spark, "model-performance"),
-        thresholds,
+        _PERFORMANCE_LIMITS,
         classes=Outcome("label", "prediction"),
         numbers=Outcome("spend", "predicted_spend"),
         deployment="deployment",
     )
 
 
+def multi_signal_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the drift, prediction, quality and performance monitors as one, under one manifest."""
+    settings = {
+        "data_drift": {"features": FEATURES},
+        "prediction_drift": {**asdict(_OUTPUTS), "deployment": "deployment", "threshold": 0.25},
+        "data_quality": asdict(_QUALITY),
+        "model_performance": {
+            "classes": ["label", "prediction"],
+            "numbers": ["spend", "predicted_spend"],
+            "thresholds": _PERFORMANCE_LIMITS,
+            "deployment": "deployment",
+        },
+    }
+    output = new_folder(spark, "monitor")
+    return signals.run_monitor(*load_both_sides(spark, data_dir), output, settings)
+
+
 def upsert_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily accuracy history in three runs, each correcting days that got late rows."""
     production = load(spark, data_dir, "production_rows")

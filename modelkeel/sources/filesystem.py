@@ -56,5 +56,13 @@ class Folder:
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        """Read one small JSON document."""
+        stream = self._system.open(self._child(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def _child(self, relative: str) -> JavaObject:
         return self._new_path(self._root, relative)

@@ -7,6 +7,8 @@ A *signal* is the set of metrics that one monitor produces. Several can share an
     alerts/<signal>/      JSON lines, one per breached metric
 """
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ REPORT_SCHEMA = """
             dimensions: array<struct<name: string, value: double, threshold: double>>>>
 """
 
+_MANIFEST = "manifest.json"
+_MANIFEST_LOCK = threading.Lock()
+
 
 def write_signal_report(
     metrics: DataFrame,
@@ -70,8 +75,10 @@ def write_signal_report(
 
 
 def read_signal_report(spark: SparkSession, output: str, signal: str) -> DataFrame:
-    """A signal's report, nested as in `REPORT_SCHEMA`."""
-    return spark.read.json(f"{output}/signals/{signal}", schema=REPORT_SCHEMA, mode="FAILFAST")
+    """The report that the manifest names for a signal, nested as in `REPORT_SCHEMA`."""
+    with _MANIFEST_LOCK:
+        report = Folder(spark, output).read_json(_MANIFEST)["signals"][signal]
+    return spark.read.json(f"{output}/{report}", schema=REPORT_SCHEMA, mode="FAILFAST")
 
 
 def write_alerts(metrics: DataFrame, output: str, signal: str) -> None:
@@ -97,5 +104,6 @@ def publish_signal(
 
 def _write_manifest(spark: SparkSession, output: str) -> None:
     folder = Folder(spark, output)
-    signals = {report.removeprefix("signals/"): report for report in folder.completed("signals/*")}
-    folder.write_json("manifest.json", {"signals": signals})
+    with _MANIFEST_LOCK:
+        signals = {path.removeprefix("signals/"): path for path in folder.completed("signals/*")}
+        folder.write_json(_MANIFEST, {"signals": signals})
