@@ -17,6 +17,7 @@ Run = Callable[[SparkSession, Namespace], object]
 
 _AT_ENDPOINT: dict[str, Callable[[Endpoint], object]] = {
     "client": lambda endpoint: endpoint.client,
+    "chat": clients.chat,
     "teacher": clients.chat,
     "embedder": clients.embedder,
     "judge": lambda endpoint: clients.judge(clients.chat(endpoint, temperature=0)),

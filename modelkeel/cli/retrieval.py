@@ -6,9 +6,10 @@ from pyspark.sql import SparkSession
 
 from modelkeel.cli import options
 from modelkeel.cli.options import Run
-from modelkeel.jobs import indexing, qa_generation
+from modelkeel.jobs import cited_answers, indexing, qa_generation
 from modelkeel.operators.retrieval.chunks import Chunking, Links
 from modelkeel.sources.files import read_files
+from modelkeel.sources.tables import read_table
 
 
 def chunk_documents(parser: ArgumentParser) -> Run:
@@ -56,6 +57,36 @@ def generate_questions(parser: ArgumentParser) -> Run:
     )
 
 
+def answer_questions(parser: ArgumentParser) -> Run:
+    """Have a chat model answer a table of questions from the nearest chunks; a rerun resumes."""
+    options.add_table(parser, "table with a question column", "jsonl")
+    options.add_model(parser, "embedder")
+    options.add_model(parser, "chat")
+    options.add_threads(parser)
+    parser.add_argument("--chunks", required=True, help="the output of chunk-documents")
+    parser.add_argument("--key", default="query_id", help="unique column of the questions")
+    parser.add_argument("--folder", help="column with the folder that a question is about")
+    parser.add_argument("--top", type=int, default=3, help="chunks per question")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        tables = read_table(spark, args.chunks), options.table(spark, args)
+        settings = args.key, args.folder, args.top, args.threads
+        cited_answers.answer_questions(*tables, args.output, args.embedder, args.chat, *settings)
+
+    return run
+
+
+def evaluate_answers(parser: ArgumentParser) -> Run:
+    """Judge answers together with the context that they cite; a rerun resumes."""
+    options.add_table(parser, "table with question, answer, context and perhaps ground_truth")
+    options.add_model(parser, "judge")
+    options.add_threads(parser)
+    parser.add_argument("--key", default="query_id", help="unique column of the answers")
+    return lambda spark, args: cited_answers.evaluate_cited_answers(
+        options.table(spark, args), args.output, args.judge, [args.key], args.threads
+    )
+
+
 def _add_documents(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder of documents")
     parser.add_argument("--pattern", default="*", help="glob on file names")
@@ -68,4 +99,11 @@ def _chunking(args: Namespace) -> Chunking:
     return Chunking(args.extensions, args.chunk_size, args.overlap)
 
 
-COMMANDS = (chunk_documents, refresh_index, search_index, generate_questions)
+COMMANDS = (
+    chunk_documents,
+    refresh_index,
+    search_index,
+    generate_questions,
+    answer_questions,
+    evaluate_answers,
+)

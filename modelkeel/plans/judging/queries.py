@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from modelkeel import stand_ins
 from modelkeel.functions.columns import is_true
 from modelkeel.functions.text import has_text
-from modelkeel.jobs import answer_quality
+from modelkeel.jobs import answer_quality, cited_answers
 from modelkeel.operators.core.ordering import with_position
 from modelkeel.operators.datasets.sampling import sample_share
 from modelkeel.operators.ingestion import spans
@@ -108,5 +108,12 @@ def harm_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.severity_summary(daily, "harm", ["day"])
 
 
+def rag_chat_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every answer together with the context it cites, and compare it with the truth."""
+    answers, output = _judged(spark, data_dir), new_folder(spark, "cited-answers")
+    judge = stand_ins.cited_overlap_judge
+    return cited_answers.evaluate_cited_answers(answers, output, judge, ["trace_id"])
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_distinct(spark, data_dir, "judged_answers")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel import stand_ins
-from modelkeel.jobs import indexing, qa_generation
+from modelkeel.jobs import cited_answers, indexing, qa_generation
 from modelkeel.operators.retrieval import search
 from modelkeel.operators.retrieval.chunks import Links, crack_documents
-from modelkeel.plans.tables import load, load_vectors
+from modelkeel.plans.tables import load, load_distinct, load_vectors
 from modelkeel.sources.files import write_files
 from modelkeel.workspace import new_folder
 
+_LINKS = Links("https://docs.example.test/")
 _WAREHOUSE = ("customer", "orders", "lineitem", "part", "supplier", "nation", "region")
 
 
@@ -18,8 +19,7 @@ def crack_and_chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the newer document export to a folder, and cut its files into titled chunks."""
     folder = new_folder(spark, "documents")
     write_files(_export(spark, data_dir, "v2"), f"{folder}/files")
-    links = Links("https://docs.example.test/")
-    return indexing.chunk_folder(spark, f"{folder}/files", f"{folder}/chunks", links)
+    return indexing.chunk_folder(spark, f"{folder}/files", f"{folder}/chunks", _LINKS)
 
 
 def refresh_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,20 @@ def generate_qa_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa_generation.generate_qa_pairs(chunks, output, stand_ins.extractive_writer)
 
 
+def answer_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged question from the three nearest chunks in its index's document folder."""
+    answers = cited_answers.answer_questions(
+        crack_documents(_export(spark, data_dir, "v2"), _LINKS),
+        load_distinct(spark, data_dir, "judged_answers").select("trace_id", "index_id", "question"),
+        new_folder(spark, "answers"),
+        stand_ins.counting_embedder,
+        stand_ins.hashing_chat,
+        key="trace_id",
+        folder="index_id",
+    )
+    return answers.selectExpr("trace_id", "size(chunk_ids) AS hits", "chunk_ids", "cosines", "answer")
+
+
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every query's ten nearest passages in its own corpus, exactly."""
     return search.exact_search(*_queries_and_passages(spark, data_dir), k=10, by=["corpus"])

@@ -7,6 +7,8 @@ the paths for retries and lost rows are exercised too.
 import hashlib
 import json
 import re
+import string
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.operators.scoring.results import BLOCKED_ERROR_CODE
-from modelkeel.operators.scoring.retries import Answer
+from modelkeel.operators.scoring.retries import Answer, SignalHeaders
 
 EMBEDDING_DIMENSIONS = 32
 _WORD = re.compile(r"\S+", re.ASCII)
+_NO_PUNCTUATION = str.maketrans("", "", string.punctuation)
 
 
 def hashing_endpoint(request_id: str, body: str, attempt: int) -> Answer:
@@ -43,6 +46,25 @@ def quiz_endpoint(request_id: str, body: str, attempt: int) -> Answer:
     return Answer(200, json.dumps({"choices": [{"message": message, "finish_reason": "stop"}]}))
 
 
+class ReplayingEndpoint:
+    """An endpoint that answers attempts with the ``replies`` listed in the request, then with 200.
+
+    It follows one request at a time, so it suits an `Endpoint` with one thread.
+    """
+
+    signals = SignalHeaders(model_status="model_code", reason="reason", pause="wait_s")
+
+    def __init__(self) -> None:
+        self._unfinished: dict[str, Iterator[dict]] = {}
+
+    def __call__(self, request_id: str, body: str, attempt: int) -> Answer:
+        if attempt == 1:
+            self._unfinished = {request_id: iter(json.loads(body)["replies"])}
+        reply = next(self._unfinished[request_id], {"status_code": 200})
+        headers = {name: str(value) for name, value in reply.items()}
+        return self.signals.answer(reply["status_code"], reply.get("reason"), headers)
+
+
 def credit_rules(applicants: pd.DataFrame) -> pd.DataFrame:
     """A classifier of credit applications by ``income`` and ``debt_ratio``."""
     income, debt_ratio = applicants["income"], applicants["debt_ratio"]
@@ -87,6 +109,30 @@ def overlap_judge(metric: str, case: dict) -> str:
     return f"# Result\n{rating}" if metric == "retrieval" else str(rating)
 
 
+def cited_overlap_judge(metric: str, case: dict) -> str:
+    """A judge of a conversation that rates two of its texts by the distinct words they share."""
+    asked, answered = case["messages"][-2:]
+    question, answer, context = asked["content"], answered["content"], *answered["citations"]
+    texts = {"groundedness": (answer, context), "relevance": (question, answer)}
+    ours, theirs = (
+        set(_WORD.findall(text.lower().translate(_NO_PUNCTUATION)))
+        for text in texts.get(metric, (question, context))
+    )
+    return str(min(1 + len(ours & theirs), 5)) if ours and theirs else "This cannot be rated."
+
+
+def hashing_chat(messages: list[dict]) -> str:
+    """A chat model that replies with the SHA-256 of the last message."""
+    return hashlib.sha256(messages[-1]["content"].encode()).hexdigest()
+
+
+def counting_embedder(texts: list[str]) -> np.ndarray:
+    """An embedder that counts words by the sum of their bytes, so shared words bring texts close."""
+    sums = ([sum(word) for word in text.encode().split()] for text in texts)
+    slots = (np.array(own, int) % EMBEDDING_DIMENSIONS for own in sums)
+    return np.array([np.bincount(own, minlength=EMBEDDING_DIMENSIONS) for own in slots])
+
+
 def hashing_embedder(texts: list[str]) -> np.ndarray:
     """An embedder whose unit vectors depend on nothing but the text."""
     digests = b"".join(hashlib.sha256(text.encode()).digest() for text in texts)

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pytest import approx
 
-from modelkeel.plans.catalog import stated_sql, with_shared_sql
+from modelkeel.plans.catalog import named_queries, stated_sql, with_shared_sql
 from modelkeel.plans.retrieval.queries import crack_and_chunk_documents
 from modelkeel.plans.tables import FEATURES, NUMBER_FEATURES
 from tests.support import assert_same, run_sql
@@ -544,3 +544,91 @@ def approximate_vector_search(rows, data_dir):
         assert [hit["cosine"] for hit in own] == approx(true, abs=1e-8) and len(own) <= 10
         right += sum(true >= np.sort(cosines)[-10:][0] - 1e-6)
     assert not hits and right >= 0.9 * len(kinds["query"]) * min(10, len(passages))
+
+
+def multi_signal_monitor(rows, data_dir):
+    blank = {"deployment": "", "feature_name": "", "threshold_value": 0.25}
+    (size,) = column("SELECT count(*)::DOUBLE FROM production_rows", data_dir)
+    counted = {"metric_name": "RowCount", "metric_value": size, "threshold_value": None}
+    expected = [blank | counted | {"signal": "data_quality", "breached": False}]
+    for signal in ("data_drift", "prediction_drift", "data_quality", "model_performance"):
+        alone = run_sql(stated_sql(named_queries()[f"{signal}_monitor"]), data_dir)
+        expected += [blank | row | {"signal": signal} for row in alone]
+    assert_same(rows, [{name: row[name] for name in rows[0]} for row in expected])
+
+
+def answer_from_documents(rows, data_dir):
+    def direction(text):
+        counts = np.bincount([sum(word.encode()) % 32 for word in split_words(text)], minlength=32)
+        return counts / np.linalg.norm(counts)
+
+    chunks = run_sql(stated_sql(crack_and_chunk_documents), data_dir)
+    chunks = {f"{c['source']}#{c['chunk_no']}": c | {"v": direction(c["content"])} for c in chunks}
+    logged = run_sql("SELECT trace_id, index_id, question FROM judged_answers", data_dir)
+    asked = {row["trace_id"]: row for row in logged if split_words(row["question"] or "")}
+    assert sorted(row["trace_id"] for row in rows) == sorted(asked)
+    for row in rows:
+        _, folder, question = asked[row["trace_id"]].values()
+        own = [name for name in chunks if folder is not None and name.startswith(f"{folder}/")]
+        cosines = {name: chunks[name]["v"] @ direction(question) for name in own}
+        assert row["cosines"] == approx(sorted(cosines.values(), reverse=True)[:3], abs=1e-8)
+        assert row["cosines"] == approx([cosines[name] for name in row["chunk_ids"]], abs=1e-8)
+        blocks = ["Content: {content}\nSource: {url}".format(**chunks[n]) for n in row["chunk_ids"]]
+        assert row["answer"] == hashlib.sha256("\n\n".join([*blocks, question]).encode()).hexdigest()
+        assert row["hits"] == len(set(row["chunk_ids"]))
+
+
+def rag_chat_metrics(rows, data_dir):
+    def rating(ours, theirs):
+        return min(1 + len(set(ours) & set(theirs)), 5) if ours and theirs else None
+
+    sql = """SELECT DISTINCT trace_id, ground_truth, question, answer, context FROM judged_answers
+        WHERE question <> '' AND answer <> '' AND context <> ''"""
+    expected = []
+    for trace_id, truth, *texts in map(dict.values, run_sql(sql, data_dir)):
+        question, answer, context, wanted = map(plain_words, [*texts, truth or ""])
+        shared_words = (Counter(answer) & Counter(wanted)).total()
+        f1 = 2 * shared_words / len(answer + wanted) if answer + wanted else 1.0
+        rated = rating(answer, context), rating(question, answer), rating(question, context)
+        expected.append((trace_id, *rated, *((answer == wanted, f1) if truth else (None, None))))
+    assert_same([tuple(row.values()) for row in rows], expected)
+
+
+ADJUSTABLE = """segment IS NOT NULL AND offer IS NOT NULL AND age IS NOT NULL
+    AND is_member IS NOT NULL AND isfinite(spend) AND isfinite(income) AND isfinite(debt_ratio)"""
+
+
+def least_squares_effects(data_dir):
+    """Per segment, its size and the coefficients of offer and membership, if each arm has ten."""
+    names = ["offer", "is_member", "age", "income", "debt_ratio"]
+    fitted = {}
+    for segment, own in grouped(run_sql(f"FROM baseline_rows WHERE {ADJUSTABLE}", data_dir), "segment").items():
+        design = np.array([[*(row[name] for name in names), 1] for row in own], float)
+        slopes = np.linalg.lstsq(design, [row["spend"] for row in own])[0]
+        arms = np.minimum(design.sum(axis=0), len(own) - design.sum(axis=0))
+        fitted[segment] = len(own), *(slopes[n] if arms[n] >= 10 else None for n in (0, 1))
+    return fitted
+
+
+def best_treatments(rows, data_dir):
+    fitted = least_squares_effects(data_dir)
+    assert sorted(row["segment"] for row in rows) == sorted(fitted)
+    for segment, size, offer, member, best, net_gain in map(dict.values, rows):
+        assert (size, offer, member) == approx(fitted[segment], abs=1e-5)
+        gains = {"none": 0, "offer": (offer or 0) - 5, "is_member": (member or 0) - 8}
+        assert (best, net_gain) == (max(gains, key=gains.get), approx(max(gains.values())))
+
+
+def treatment_policy_tree(rows, data_dir):
+    fitted = least_squares_effects(data_dir)
+    gain = {segment: (offer or 5) - 5 for segment, (_, offer, _) in fitted.items()}
+    won, covered = 0, Counter()
+    for leaf in rows:
+        where = f"{ADJUSTABLE} AND {leaf['condition']}"
+        segments = column(f"SELECT segment FROM baseline_rows WHERE {where}", data_dir)
+        assert 1 <= leaf["node_id"] <= 7 and leaf["row_count"] == len(segments) >= 2
+        assert leaf["treat"] == (leaf["effect"] > 5)
+        won += sum(map(gain.get, segments)) * leaf["treat"]
+        covered.update(segments)
+    assert covered == {segment: size for segment, (size, *_) in fitted.items()}
+    assert won >= 0.9 * sum(max(gain[segment], 0) * size for segment, size in covered.items())
