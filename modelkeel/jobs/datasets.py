@@ -11,15 +11,20 @@ from modelkeel.errors import InvalidInputError
 from modelkeel.functions.columns import ColumnOrName, formulas, named
 from modelkeel.functions.text import word_count
 from modelkeel.operators.core.frames import run_together, union_all
-from modelkeel.operators.core.guards import require_rows
+from modelkeel.operators.core.guards import require_columns, require_rows
 from modelkeel.operators.datasets import prompts
-from modelkeel.operators.datasets.image_manifest import image_manifest
+from modelkeel.operators.datasets.image_manifest import (
+    class_name,
+    image_manifest,
+    numbered_file_names,
+)
 from modelkeel.operators.datasets.records import drop_empty_rows, process_records
 from modelkeel.operators.datasets.sampling import Sampling, sample_files
+from modelkeel.sources.files import write_files
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.records import read_records, write_records
 from modelkeel.sources.tables import write_jsonl
-from modelkeel.workspace import pin
+from modelkeel.workspace import pin, pin_with_size
 
 logger = logging.getLogger(__name__)
 
@@ -97,9 +102,13 @@ def craft_prompts(
         "completion",
     )
     crafted = pin(crafted.withColumn("prompt_length", word_count("prompt")))
-    write_jsonl(crafted, f"{output}/prompts")
     lengths = {f"{name}_length": f"{name}(prompt_length)" for name in ("min", "max", "avg")}
-    statistics = crafted.agg(*formulas(prompts="count(*)", **lengths)).first().asDict()
+    summary, _ = run_together(
+        rows.sparkSession,
+        crafted.agg(*formulas(prompts="count(*)", **lengths)).first,
+        partial(write_jsonl, crafted, f"{output}/prompts"),
+    )
+    statistics = summary.asDict()
     logger.info("Prompt statistics: %s", statistics)
     Folder(rows.sparkSession, output).write_json("statistics.json", statistics)
     return crafted
@@ -120,3 +129,23 @@ def write_image_manifest(images: DataFrame, boxes: DataFrame, output: str) -> Da
     if missing:
         logger.warning("%d images have no caption.", missing)
     return manifest
+
+
+def export_labelled_images(images: DataFrame, output: str, class_names: Sequence[str]) -> DataFrame:
+    """Write a classification dataset: numbered files in ``images``, and their ``manifest``.
+
+    Images have a unique ``path``, their ``content`` and a ``class_id``. Returns where each went,
+    its ``label`` and the SHA-256 of its bytes, which are never decoded.
+    """
+    require_columns(images, ["path", "content", "class_id"], "the images")
+    names = pin_with_size(numbered_file_names(images))
+    place = F.concat(F.lit("images/"), "file_name")
+    write_files(images.join(names, "path").withColumn("path", place), output)
+    described = images.withColumns({"label": class_name(class_names), "hash": F.sha2("content", 256)})
+    exported = pin(
+        described.join(names, "path").selectExpr(
+            "path", "file_name", "class_id", "label", "hash AS content_hash"
+        )
+    )
+    write_jsonl(exported.select(place.alias("image_url"), "label"), f"{output}/manifest")
+    return exported

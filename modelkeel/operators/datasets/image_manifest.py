@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas
+from modelkeel.operators.core.ordering import with_position
 
 BOX_COLUMNS = ("box_id", "label", "top_x", "top_y", "bottom_x", "bottom_y")
 
@@ -32,6 +33,17 @@ def labelled_images(images: DataFrame, labels: DataFrame, class_names: Sequence[
 
     Labels without an image file give no row. An id outside ``class_names`` gives a null label.
     """
-    name = F.get(F.lit(list(class_names)), F.col("class_id").try_cast("int"))
     present = labels.join(images, "path", "left_semi")
-    return present.select(F.col("path").alias("image_url"), name.alias("label"))
+    return present.select(F.col("path").alias("image_url"), class_name(class_names).alias("label"))
+
+
+def class_name(class_names: Sequence[str]) -> Column:
+    """The name of a row's 0-based ``class_id``; null for an id that has none."""
+    return F.get(F.lit(list(class_names)), F.col("class_id").try_cast("int"))
+
+
+def numbered_file_names(images: DataFrame) -> DataFrame:
+    """Each ``path`` with a ``file_name``: its number in the order of paths, and its extension."""
+    extension = F.regexp_extract("path", r"\.[^./]*\z", 0)
+    name = F.format_string("image_%09d%s", "position", extension).alias("file_name")
+    return with_position(images.select("path"), [], ["path"]).select("path", name)

@@ -9,7 +9,8 @@ from modelkeel import stand_ins
 from modelkeel.functions.columns import lookup
 from modelkeel.functions.latex import last_boxed, normalize_solution
 from modelkeel.functions.numbers import finite
-from modelkeel.jobs import datasets, finetuning
+from modelkeel.functions.text import words
+from modelkeel.jobs import datasets, finetuning, multimodal
 from modelkeel.jobs.datasets import FILE
 from modelkeel.operators.core.frames import run_together, union_all
 from modelkeel.operators.datasets import examples, tasks
@@ -17,7 +18,7 @@ from modelkeel.operators.datasets.records import drop_empty_rows, fingerprints
 from modelkeel.operators.datasets.sampling import Sampling
 from modelkeel.operators.scoring.results import is_successful, with_outcome
 from modelkeel.plans.tables import CHOICE_LABELS, load, load_records, load_results
-from modelkeel.sources.database import configured_database
+from modelkeel.sources.database import configured_database, text_column_types
 from modelkeel.sources.tables import read_table, store, write_table
 from modelkeel.workspace import new_folder
 
@@ -51,7 +52,7 @@ def database_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings = load(spark, data_dir, "demand_series").select(
         "store_id", "state", "sku", "week_start", finite("quantity").alias("quantity")
     )
-    database.write(bookings, "bookings", "state varchar(4000), sku varchar(4000)")
+    database.write(bookings, "bookings", text_column_types(bookings))
     recent = """SELECT * FROM bookings WHERE "week_start" >= '2024-07-01'"""
     return store(database.read(spark, recent, split_by='"week_start"'), f"{folder}/imported")
 
@@ -203,5 +204,19 @@ def image_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prepare_multimodal_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each hand-drawn box into an example of its image, captions, licence and corners."""
+    boxes = load(spark, data_dir, "image_boxes").where("source = 'truth'")
+    files = load(spark, data_dir, "stored_files")
+    return multimodal.prepare_multimodal_examples(
+        boxes.join(files.selectExpr("path AS image_path", "license", "captions"), "image_path"),
+        new_folder(spark, "multimodal"),
+        multimodal.Modalities(
+            "label", "image_path", keep=["box_id"], drop=["source", "score"], text=["captions"]
+        ),
+        tokenize=lambda captions: words(F.replace(captions, F.lit("||"), F.lit(" "))),
+    )
+
+
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_records(spark, data_dir).select(*FILE, "record_id", "question")

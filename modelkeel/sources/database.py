@@ -4,12 +4,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
+from modelkeel.functions.columns import quoted
 from modelkeel.sources.filesystem import Folder
 
 URL_SETTING = "spark.modelkeel.database.url"
 
+_VARCHAR_BYTES = 4000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -50,6 +54,17 @@ class Database:
         return reader.load(url=self.url, dbtable=table, **self.options)
 
 
+def text_column_types(df: DataFrame) -> str:
+    """``varchar`` DDL for the text columns whose longest value fits one in any database.
+
+    The others are left to the database's type for text of any length.
+    """
+    names = [name for name, kind in df.dtypes if kind == "string"]
+    longest = df.agg(F.count("*"), *(F.max(F.octet_length(name)) for name in names)).first()[1:]
+    fitting = (n for n, size in zip(names, longest, strict=True) if (size or 0) <= _VARCHAR_BYTES)
+    return ", ".join(f"{quoted(name)} varchar({_VARCHAR_BYTES})" for name in fitting)
+
+
 def configured_database(spark: SparkSession, folder: str) -> Database:
     """The database that ``spark.modelkeel.database.url`` names.
 

@@ -1,12 +1,13 @@
 """Sampling, prompts and fine-tuning data. All records and chat turns are made up for the tests."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError, NoDataError, TooManyFailuresError
-from modelkeel.jobs import datasets, finetuning
+from modelkeel.jobs import datasets, finetuning, multimodal
 from modelkeel.operators.datasets import prompts
 from modelkeel.operators.datasets.conversations import deliberating
 from modelkeel.operators.datasets.examples import answer_windows
@@ -176,3 +177,39 @@ def test_class_ids_of_existing_images_become_names(frame):
     labels = frame("path string, class_id bigint", [("a", 1), ("b", -1), ("b", 2**40), ("gone", 0)])
     manifest = labelled_images(frame("path string", ["a", "b", "c"]), labels, ["cat", "dog"])
     assert_rows(manifest, [("a", "dog"), ("b", None), ("b", None)])
+
+
+def test_distillation_recovers_from_an_outage_of_the_teacher(frame, output):
+    questions = frame("id int, split string, question string", [(1, "train", "Why?")])
+    with pytest.raises(TooManyFailuresError):
+        finetuning.distill_answers(questions, output, lambda _: None, "id", "Be brief.")
+    taught = finetuning.distill_answers(questions, output, lambda _: '{"answer": 7}', "id", "Be brief.")
+    assert taught.first().messages[-1].content == "7"
+
+
+def test_images_are_exported_under_their_number_with_a_manifest(frame, output):
+    rows = [("b.v1/x", b"same", 9), ("a/y.tar.PNG", b"same", 1)]
+    images = frame("path string, content binary, class_id int", rows)
+    datasets.export_labelled_images(images, output, ["cat", "dog"])
+    lines = sorted(json_lines(f"{output}/manifest"), key=lambda line: line["image_url"])
+    first = {"image_url": "images/image_000000000.PNG", "label": "dog"}
+    assert lines == [first, {"image_url": "images/image_000000001"}]
+    assert all(Path(output, line["image_url"]).read_bytes() == b"same" for line in lines)
+
+
+def test_multimodal_encodings_come_from_the_training_images_alone(frame, output):
+    rows = [("a", "dog", 1.0, 20, "a dog"), ("a", "cat", 3.0, 10, None), ("a", "", 9.0, 5, "")]
+    rows += [("b", "owl", None, 30, "an owl"), ("b", "dog", 50.0, 10, "")]
+    table = frame("image string, kind string, width double, site int, caption string", rows)
+    columns = multimodal.Modalities("kind", "image", categorical=["site"], text=["caption"])
+    assert_rows(
+        multimodal.prepare_multimodal_examples(table, output, columns),
+        [
+            ("a", "train", 1, 2, [1], ["a", "dog"]),
+            ("a", "train", 0, 1, [3], []),
+            ("b", "validation", None, 0, [2], ["an", "owl"]),
+            ("b", "validation", 1, 1, [50], []),
+        ],
+    )
+    with pytest.raises(InvalidInputError, match="kind"):
+        multimodal.prepare_multimodal_examples(table.drop("kind"), output, columns)
