@@ -7,14 +7,15 @@ lines one by one, a leaf here counts the tokens at each position, so that the te
 depend on the order of rows and a crowded leaf is spread over many tasks.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import collect_in_order, or_else
+from modelkeel.functions.columns import or_else
 from modelkeel.functions.text import words
-from modelkeel.llm.expressions import lines_of, without_lines
+from modelkeel.llm.expressions import lines_of, places, without_lines
 from modelkeel.llm.rows import KEY, keyed, unpacked
 from modelkeel.operators.core.frames import with_evaluated
 from modelkeel.operators.core.joins import broadcast_if_small, join_per_key
@@ -53,9 +54,9 @@ def drop_template_lines(
     document, as do repeats of a line within a document.
     """
     rows = keyed(docs, id_column, text_column)
-    lines, templates = _parse(rows, tree)
+    lines, recurring, _ = _parse(rows, tree)
     removals = (
-        lines.join(broadcast_if_small(templates.select("template_id")), "template_id", "left_semi")
+        lines.join(broadcast_if_small(recurring.select("template_id")), "template_id", "left_semi")
         .groupBy(*KEY)
         .agg(F.collect_set("number").alias("removed"))
     )
@@ -73,21 +74,21 @@ def recurring_templates(
     text_column: str = "text",
 ) -> DataFrame:
     """Each ``template`` that `drop_template_lines` removes, with its number of ``documents``."""
-    _, templates = _parse(keyed(docs, id_column, text_column), tree)
-    return templates.select("template", "documents")
+    _, recurring, templates = _parse(keyed(docs, id_column, text_column), tree)
+    spelled = templates.select("template_id", "template").distinct()
+    return spelled.join(recurring, "template_id").select("template", "documents")
 
 
-def _parse(rows: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The lines that have a template, and the templates that recur."""
+def _parse(rows: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Lines with their ``template_id``, the ids that recur, and the ``template`` of each shape."""
     candidates = pin_with_size(_lines_in_busy_leaves(rows, tree))
-    shapes = candidates.groupBy("leaf", "shape").agg(_documents())
-    lines = pin_with_size(
-        candidates.select(*KEY, "number", F.xxhash64("shape").alias("shape_id"))
-        .join(pin_with_size(_generalise(shapes, tree)), "shape_id")
-        .select(*KEY, "number", "template", F.xxhash64("template").alias("template_id"))
-    )
-    templates = lines.groupBy("template_id", "template").agg(_documents())
-    return lines, templates.where(F.col("documents") >= tree.min_documents)
+    candidates = candidates.withColumn("shape_id", F.xxhash64("shape"))
+    shapes = candidates.groupBy("shape_id", "leaf", "shape").agg(_documents())
+    templates = pin_with_size(_generalise(pin_with_size(shapes), tree))
+    lines = candidates.join(templates, "shape_id").select(*KEY, "number", "template_id")
+    lines = pin_with_size(lines)
+    counted = lines.groupBy("template_id").agg(_documents())
+    return lines, counted.where(F.col("documents") >= tree.min_documents), templates
 
 
 def _documents() -> Column:
@@ -121,32 +122,36 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens, as many as have to agree, are its core. A token with at most half the support of the
     weakest of these, or with too little to recur, is a variable field.
     """
-    tokens = shapes.select(
-        F.xxhash64("shape").alias("shape_id"),
-        "leaf",
-        "documents",
-        F.posexplode(F.split("shape", " ")).alias("position", "token"),
-    ).withColumn("slot", F.xxhash64("leaf", "position", "token"))
+    each_token = F.posexplode(F.split("shape", " ")).alias("position", "token")
+    slots = shapes.select("*", each_token).select(
+        "shape_id", "documents", "position", F.xxhash64("leaf", "position", "token").alias("slot")
+    )
     supported = (
-        tokens.groupBy("slot")
+        slots.groupBy("slot")
         .agg(F.sum("documents").alias("support"))
         .where(F.col("support") >= tree.min_documents)
     )
-    field = F.struct("token", or_else("support", 0).alias("support"))
+    strongest_first = F.sort_array(F.collect_list(F.struct("support", "position")), asc=False)
     rated = (
-        tokens.join(broadcast_if_small(supported), "slot", "left")
+        slots.join(pin_with_size(supported), "slot")
         .groupBy("shape_id")
-        .agg(collect_in_order(field, "position").alias("fields"))
+        .agg(strongest_first.alias("fields"))
+        .join(shapes, "shape_id")
     )
-    size = F.size("fields")
+    tokens, size = F.col("tokens"), F.size("tokens")
     agreeing = F.greatest(F.ceil(size * tree.similarity), F.lit(tree.min_agreeing_tokens))
-    weakest = F.sort_array("fields.support", asc=False)[F.least(agreeing, size) - 1]
-    generalised = F.transform(
-        "fields", lambda f: F.when(2 * f["support"] > F.col("core"), f["token"]).otherwise(WILDCARD)
-    )
+    weakest = F.get("fields", (F.least(agreeing, size) - 1).cast("int"))["support"]
+    constant = F.filter("fields", lambda field: 2 * field["support"] > weakest)["position"]
+
+    def entries(positions: Column, token: Callable[[Column], Column]) -> Column:
+        return F.transform(positions, lambda n: F.struct(n.alias("n"), token(n).alias("token")))
+
+    literal = entries(constant, lambda n: tokens[n])
+    variable = entries(F.array_except(places(size), constant), lambda _: F.lit(WILDCARD))
+    cored = with_evaluated(rated, tokens=F.split("shape", " ")).where(weakest.isNotNull())
     return (
-        with_evaluated(rated, core=weakest)
-        .where("core > 0")
-        .where(F.size(F.array_remove(generalised, WILDCARD)) >= tree.min_literal_tokens)
-        .select("shape_id", F.array_join(generalised, " ").alias("template"))
+        with_evaluated(cored, template=F.sort_array(F.concat(literal, variable))["token"])
+        .where(F.size(F.array_remove("template", WILDCARD)) >= tree.min_literal_tokens)
+        .select("shape_id", F.array_join("template", " ").alias("template"))
+        .withColumn("template_id", F.xxhash64("template"))
     )
