@@ -33,24 +33,27 @@ def repetition_rates(
 ) -> DataFrame:
     """Per ``source``: its ``size``, its target ``share``, and the ``rate`` that gets it there.
 
-    Weights are relative, among the sources that are present. Each source that ``weights`` does not
-    name, the null one included, has ``other_weight``. ``size`` measures a document, in tokens for
-    example; without it documents are counted, and a null or negative size is 0. A source of size 0
-    gets no share. The mix is to have the size ``total``, by default that of the input.
+    Weights are relative, among the sources that are present. Those that ``weights`` does not name,
+    the null one included, share ``other_weight`` by their size, so a stray source is not blown up.
+    ``size`` measures a document, in tokens for example; without it documents are counted, and a
+    null or negative size is 0. A source of size 0 gets no share. The mix is to have the size
+    ``total``, by default that of the input.
     """
     if not all(0 <= value < math.inf for value in (*weights.values(), other_weight, total or 0)):
         raise InvalidInputError("Weights and the total must be finite and not negative.")
     measure = F.lit(1) if size is None else F.greatest(as_column(size), F.lit(0))
-    weight = or_else(lookup("source", weights), other_weight).cast("double")
     sources = pin_with_size(
         docs.select(F.col(source_column).alias("source"), measure.alias("size"))
         .groupBy("source")
         .agg(F.sum("size").alias("size"))
-        .withColumn("weight", F.when(F.col("size") > 0, weight).otherwise(0.0))
+        .withColumn("weight", F.when(F.col("size") > 0, lookup("source", weights).cast("double")))
     )
-    input_size, all_weights = sources.agg(F.sum("size"), F.sum("weight")).first()
-    share = F.col("weight") / (all_weights or 1.0)
-    target = share * float((input_size or 0) if total is None else total)
+    sums = ("sum(size)", "sum(weight)", "sum(size) FILTER (WHERE weight IS NULL)")
+    input_size, named_weight, other_size = (n or 0 for n in sources.selectExpr(*sums).first())
+    all_weights = named_weight + (other_weight if other_size else 0)
+    weight = F.coalesce("weight", F.col("size") / float(other_size or 1) * other_weight)
+    share = weight / (all_weights or 1.0)
+    target = share * float(input_size if total is None else total)
     rate = or_else(F.try_divide(target, "size"), 0.0)
     return sources.select("source", "size", share.alias("share"), rate.alias("rate"))
 
@@ -71,7 +74,8 @@ def mix_sources(
     the same text have the same draw, and each gets those copies.
     """
     highest_rate = rates.agg(F.max("rate")).first()[0] or 0
-    rates = broadcast_if_small(rates.select("source", F.col("rate").cast("double")).where("rate > 0"))
+    wanted = rates.where("rate > 0").select("source", F.col("rate").cast("double"))
+    rates = broadcast_if_small(wanted)
     rows = keyed(docs, id_column, text_column, source=source_column).drop("text")
     # Marked so that the filter on the count does not have it computed a second time.
     draw = F.arrow_udf(_draw_counts, "long").asNondeterministic()
@@ -124,7 +128,8 @@ def _explode_copies(counted: DataFrame, seed: int, spread: bool) -> DataFrame:
     """One row per copy, made in runs of bounded length; ``spread`` deals the runs out to tasks."""
     last = F.col("copies") - 1
     firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))
-    runs = counted.where("copies > 0").select("row", *KEY, "copies", F.explode(firsts).alias("first"))
+    drawn = counted.where("copies > 0")
+    runs = drawn.select("row", *KEY, "copies", F.explode(firsts).alias("first"))
     if spread:
         partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         runs = runs.repartition(partitions, *KEY, "first")

@@ -30,8 +30,8 @@ from modelkeel.workspace import new_folder
 
 QUALITY_THRESHOLD = 0.3
 
-SOURCE_WEIGHTS = {"src0": 4.0, "src1": 3.0, "src2": 2.0, "src3": 0.5}
-"""Relative shares of the characters in the mix. Every other source has the weight 1."""
+SOURCE_WEIGHTS = {"src0": 0.15, "src1": 0.10, "src2": 0.08, "src3": 0.02}
+"""Shares of the characters in the mix. All other sources make up the rest, by their size."""
 
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -108,8 +108,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def mix_to_weights(docs: DataFrame) -> DataFrame:
     """A mix by `SOURCE_WEIGHTS` with as many characters as the input."""
-    rates = repetition_rates(docs, SOURCE_WEIGHTS, other_weight=1.0, size="n_chars")
-    return mix_sources(docs, rates)
+    rest, size = 1 - sum(SOURCE_WEIGHTS.values()), F.coalesce("n_chars", F.length("text"))
+    return mix_sources(docs, repetition_rates(docs, SOURCE_WEIGHTS, rest, size))
 
 
 def export_tokens(
@@ -126,11 +126,11 @@ def export_tokens(
 
 
 def is_junk_page(html: Column) -> Column:
-    """Whether what a page shows is nearly empty, mostly repeated or full of symbols; null if null."""
+    """Whether what a page shows is nearly empty, mostly repeated or full of symbols."""
 
     def is_junk(counts: Column) -> Column:
-        words = counts["n_words"]
-        return (words < 10) | (2 * F.greatest(counts["n_repeat_words"], counts["n_symbols"]) > words)
+        faults = F.greatest(counts["n_repeat_words"], counts["n_symbols"])
+        return (counts["n_words"] < 10) | (2 * faults > counts["n_words"])
 
     shown = document_text(F.lit("page.html"), html)
     return F.when(html.isNotNull(), let(let(shown, lambda text: text_counts(text)), is_junk))

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
+from modelkeel.llm import queries
 from modelkeel.llm.mixing import mix_sources, poisson_quantiles, repetition_rates, with_shuffle_key
-from tests.support import assert_rows
+from tests.support import assert_rows, data_folder
 
 
 @pytest.fixture
@@ -31,11 +32,12 @@ def test_mean_and_variance_are_the_rate_however_large(mean):
 
 
 def test_rates_follow_from_weights_and_sizes(frame):
-    rows = [("a", 30), ("a", 10), ("a", None), ("b", 10), ("b", -5), (None, 50), ("empty", 0)]
+    rows = [("a", 30), ("a", 10), ("a", None), ("b", 10), ("b", -5)]
+    rows += [(None, 49), ("stray", 1), ("empty", 0)]
     docs = frame("source string, tokens int", rows)
     rates = repetition_rates(docs, {"a": 1, "b": 2, "absent": 9}, other_weight=1, size="tokens")
-    expected = [("a", 40, 0.25, 0.625), ("b", 10, 0.5, 5.0), (None, 50, 0.25, 0.5)]
-    assert_rows(rates, [*expected, ("empty", 0, 0.0, 0.0)])
+    expected = [("a", 40, 0.25, 0.625), ("b", 10, 0.5, 5.0), (None, 49, 0.245, 0.5)]
+    assert_rows(rates, [*expected, ("stray", 1, 0.005, 0.5), ("empty", 0, 0.0, 0.0)])
     with pytest.raises(InvalidInputError):
         repetition_rates(docs, {"a": -1})
 
@@ -70,3 +72,10 @@ def test_odd_rows_are_drawn_like_any_other(odd_corpus):
     mixed = mix_sources(odd_corpus, repetition_rates(odd_corpus, {}, other_weight=1, total=150))
     copies = mixed.groupBy("doc_id", F.md5("text"), "copy").count().where("copy = 0")
     assert sorted(row["count"] for row in copies.collect()) == [1] * 8 + [2]
+
+
+def test_the_query_reaches_its_shares_of_characters(spark):
+    mixed = queries.source_mix(spark, data_folder("sf0.1"))
+    sizes = dict(mixed.groupBy("source").sum("n_chars").collect())
+    shares = {source: sizes[source] / sum(sizes.values()) for source in queries.SOURCE_WEIGHTS}
+    assert shares == pytest.approx(queries.SOURCE_WEIGHTS, abs=0.015)
