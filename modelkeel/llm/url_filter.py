@@ -10,13 +10,12 @@ DataFrame functions.
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import ColumnOrName, as_column, collect_in_order, named, or_else
+from modelkeel.functions.columns import ColumnOrName, as_column, collect_in_order, or_else
 from modelkeel.llm.expressions import ascii_lower
 from modelkeel.llm.rows import packed, unpacked
-from modelkeel.operators.core.frames import with_evaluated
 from modelkeel.operators.core.joins import join_per_key
 from modelkeel.workspace import pin_with_size
 
@@ -35,6 +34,11 @@ class UrlRule(NamedTuple):
     host: str
     path: str = ""
 
+    @property
+    def name(self) -> str:
+        """The host and the path in one, such as ``example.org/news/``."""
+        return self.host + self.path
+
 
 class PathTemplates(NamedTuple):
     """How templates are formed and judged."""
@@ -93,11 +97,11 @@ def filter_urls(
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    ranked = sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block", r))
+    ranked = sorted(rules, key=lambda r: (-len(r.name), r.verdict != "block", r))
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(*named({"name": F.lit(rule.host + rule.path), "verdict": F.lit(rule.verdict)})),
+            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in ranked
     ]
@@ -112,18 +116,28 @@ def _with_totals(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     return join_per_key(df, _totals(df, keys, prefix), keys)
 
 
-def _rebuilt(segments: DataFrame, path: str, is_wildcard: Column, name: str) -> DataFrame:
-    """One row per path again, with ``name``: the path with some segments as wildcards."""
-    segment = F.when(is_wildcard & (F.col(path) != ""), WILDCARD).otherwise(F.col("segment"))
-    joined = F.array_join(collect_in_order(segment, "depth"), "/")
-    return segments.groupBy("host", path, *_COUNTS).agg(joined.alias(name))
+def _segments(paths: DataFrame, path: str) -> DataFrame:
+    """One row per segment. Hashes stand for its host and path, which may be very long."""
+    return paths.select(
+        F.xxhash64("host", path).alias("path_id"), F.xxhash64("host").alias("host"), *_COUNTS, path
+    ).select(
+        "path_id", "host", *_COUNTS, F.posexplode(F.split(path, "/")).alias("depth", "segment")
+    )
+
+
+def _rebuilt(paths: DataFrame, path: str, segments: DataFrame, is_wildcard: Column) -> DataFrame:
+    """Add to each path how it reads with some of its segments as wildcards: ``rebuilt``."""
+    own = F.col("segment")
+    pieces = collect_in_order(F.when(is_wildcard & (own != ""), WILDCARD).otherwise(own), "depth")
+    rebuilt = segments.groupBy("path_id").agg(F.array_join(pieces, "/").alias("rebuilt"))
+    return paths.join(rebuilt, F.xxhash64("host", path) == F.col("path_id")).drop("path_id")
 
 
 def _generalise(shapes: DataFrame, settings: PathTemplates) -> DataFrame:
     """Add each shape's ``branch``, in which rare segments, such as titles, are wildcards."""
-    segments = shapes.select("*", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
-    counted = _with_totals(segments, ["host", "depth", "segment"], "segment_")
-    return _rebuilt(counted, "shape", F.col("segment_urls") < settings.min_segment_urls, "branch")
+    counted = _with_totals(_segments(shapes, "shape"), ["host", "depth", "segment"], "segment_")
+    is_rare = F.col("segment_urls") < settings.min_segment_urls
+    return _rebuilt(shapes, "shape", counted, is_rare).withColumnRenamed("rebuilt", "branch")
 
 
 def _merge_similar(branches: DataFrame, settings: PathTemplates) -> DataFrame:
@@ -132,13 +146,16 @@ def _merge_similar(branches: DataFrame, settings: PathTemplates) -> DataFrame:
     Nodes can be alike as a whole and differ further down, so a branch that stands out from the
     template it would be merged into stays a template of its own.
     """
-    segments = branches.select("*", F.posexplode(F.split("branch", "/")).alias("depth", "segment"))
-    parent = F.xxhash64("host", "depth", F.expr("substring_index(branch, '/', depth)"))
-    placed = segments.withColumn("parent", parent)
+    along_path = Window.partitionBy("path_id").orderBy("depth")
+    above = along_path.rowsBetween(Window.unboundedPreceding, -1)
+    parent = F.xxhash64("host", F.bit_xor(F.xxhash64("depth", "segment")).over(above))
+    placed = _segments(branches, "branch").withColumn("parent", parent)
     nodes = _with_totals(_with_totals(placed, ["parent", "segment"], "node_"), ["parent"], "all_")
     is_alike = (F.col("node_urls") < F.col("all_urls")) & ~_stands_out("node_", "all_", settings)
-    merged = _with_totals(_rebuilt(nodes, "branch", is_alike, "merged"), ["host", "merged"], "all_")
-    template = F.when(_stands_out("", "all_", settings), F.col("branch")).otherwise(F.col("merged"))
+    merged = _rebuilt(branches, "branch", nodes, is_alike)
+    merged = _with_totals(merged, ["host", "rebuilt"], "all_")
+    stays_apart = _stands_out("", "all_", settings)
+    template = F.when(stays_apart, F.col("branch")).otherwise(F.col("rebuilt"))
     return merged.select("host", "branch", *_COUNTS, template.alias("template"))
 
 

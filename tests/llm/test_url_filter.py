@@ -21,7 +21,7 @@ def templates(frame, pages):
 
 def test_hosts_paths_and_the_longest_rule(frame):
     cases = [
-        ("http://WWW.Example.NET/en/1?q=/de/#x", "www.example.net", "/en/1", "example.net/en/", "allow"),
+        ("x://W.Example.NET/en/1?q=/de/#x", "w.example.net", "/en/1", "example.net/en/", "allow"),
         ("http://example.net/EN/1", "example.net", "/EN/1", "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         ("http://example.net?next=/en/", "example.net", "", None, "allow"),
@@ -33,14 +33,15 @@ def test_hosts_paths_and_the_longest_rule(frame):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    judged = filter_urls(frame(PAGES, [(case[0], None) for case in cases]), "bad", queries.URL_RULES)
+    pages = frame(PAGES, [(case[0], None) for case in cases])
+    judged = filter_urls(pages, "bad", queries.URL_RULES)
     shown = judged.select("url", "host", "path", "rule", "verdict", "purity")
     assert_rows(shown, [(*case, 0.1) for case in cases])
 
 
 def test_a_rule_overrides_the_template_and_a_block_wins_a_tie(frame):
     pages = frame(PAGES, [(f"http://a.org/{kind}/{n}", True) for kind in "xy" for n in range(30)])
-    rules = [UrlRule("allow", "a.org", "/x"), UrlRule("allow", "a.org"), UrlRule("block", "a.org", "/x")]
+    rules = [UrlRule("allow", "a.org"), *(UrlRule(v, "a.org", "/x") for v in ("allow", "block"))]
     verdicts = filter_urls(pages, "bad", rules).select("rule", "verdict").distinct()
     assert_rows(verdicts, [("a.org/x", "block"), ("a.org", "allow")])
 
@@ -65,19 +66,21 @@ def test_similar_branches_pool_labels_that_are_too_few_alone(frame):
         for n in range(count)
     ]
     assert ("a.org", "/en/tag/*", "allow") in templates(frame, pages[:35])
-    assert templates(frame, pages) == {("a.org", "/*/tag/*", "block"), ("a.org", "/*/story/*", "allow")}
+    merged = {("a.org", "/*/tag/*", "block"), ("a.org", "/*/story/*", "allow")}
+    assert templates(frame, pages) == merged
 
 
 def test_branches_that_differ_only_further_down_are_not_merged(frame):
     bad = {"a/x": True, "a/y": False, "b/x": False, "b/y": True}
     pages = [(f"http://a.org/{path}/{n}", label) for path, label in bad.items() for n in range(30)]
-    expected = {("a.org", f"/{path}/*", "block" if label else "allow") for path, label in bad.items()}
+    expected = {("a.org", f"/{path}/*", "block" if bad[path] else "allow") for path in bad}
     assert templates(frame, pages) == expected
 
 
 def test_purity_is_smoothed_twice_and_a_path_may_be_very_deep(frame):
-    page = filter_urls(frame(PAGES, [("http://a.org" + "/loop" * 3000, True)] * 2), "bad").first()
-    assert (page.verdict, page.template) == ("allow", "/*" * 3000)
+    url = "http://a.org" + "/loop" * 100_000
+    page = filter_urls(frame(PAGES, [(url, True)] * 2), "bad").first()
+    assert (page.verdict, page.template) == ("allow", "/*" * 100_000)
     assert page.purity == pytest.approx((2 + 10 * (2 + 10 * 0.1) / 12) / 12)
 
 
