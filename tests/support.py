@@ -3,6 +3,9 @@
 import json
 import math
 import os
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -10,7 +13,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from modelkeel.session import build_session
 
@@ -75,6 +80,34 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+@contextmanager
+def recorded_plans() -> Iterator[dict[str | None, list[str]]]:
+    """The physical plan behind every action in the block, by the job description it ran under.
+
+    A result that was stored or pinned shows only a scan, so its own plan says little.
+    """
+    plans = defaultdict(list)
+
+    def recording(action: Callable) -> Callable:
+        def record(self: DataFrame | DataFrameWriter, *args: Any, **options: Any) -> Any:
+            df = self if isinstance(self, DataFrame) else self._df
+            description = df.sparkSession.sparkContext.getLocalProperty("spark.job.description")
+            plans[description].append(df._jdf.queryExecution().sparkPlan().toString())
+            return action(self, *args, **options)
+
+        return record
+
+    actions = {
+        ClassicDataFrame: ("checkpoint", "collect", "count", "toArrow"),
+        DataFrameWriter: ("parquet", "save"),
+    }
+    with pytest.MonkeyPatch.context() as patches:
+        for owner, names in actions.items():
+            for name in names:
+                patches.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
+
+
 def records(df: DataFrame) -> list[dict]:
     """The rows as plain dicts, nested values included."""
     return [row.asDict(recursive=True) for row in df.collect()]

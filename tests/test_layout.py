@@ -12,7 +12,7 @@ LAYERS = ("functions", "operators", "sources", "jobs", "streaming", "plans", "cl
 
 @pytest.mark.parametrize("layer", LAYERS)
 def test_a_package_imports_none_that_comes_after_it(layer):
-    later = set(LAYERS[LAYERS.index(layer) + 1 :])
+    later = {*LAYERS[LAYERS.index(layer) + 1 :], "llm"}
     for module in (Path(modelkeel.__file__).parent / layer).rglob("*.py"):
         imported = re.findall(r"^from modelkeel\.(\w+)", module.read_text("utf-8"), re.MULTILINE)
         assert not later.intersection(imported), module

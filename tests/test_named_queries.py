@@ -8,37 +8,53 @@ import pytest
 from modelkeel.plans.catalog import named_queries, stated_sql
 from modelkeel.workspace import shared_folder
 from tests import brute_force
-from tests.support import assert_matches_sql, records
+from tests.support import assert_matches_sql, recorded_plans, records
 
 QUERIES = named_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The only queries that may run a Python function row by row, by what that function is.
+CALL_A_MODEL = """answer_from_documents batch_score_requests benchmark_inference generate_qa_pairs
+    distill_conversations distill_reasoned_answers judge_retrieval_lookups rag_chat_metrics
+    trace_index_actions trace_quality_alerts"""
+FINISH_AN_AGGREGATE = """best_treatments categorical_drift_tests index_action_analyzer ks_drift_test
+    question_topics retrieval_score_tests treatment_effects treatment_policy_tree"""
+FIND_A_SUBSEQUENCE = "rouge_scores"
+PER_ROW_PYTHON = f"{CALL_A_MODEL} {FINISH_AN_AGGREGATE} {FIND_A_SUBSEQUENCE}".split()
 
-def checked_result(spark, data_dir, name):
+
+def check(spark, data_dir, name):
+    spark.sparkContext.setJobDescription(name)
     result = QUERIES[name](spark, data_dir)
     if sql := stated_sql(QUERIES[name]):
         assert_matches_sql(result, sql, data_dir)
     else:
         getattr(brute_force, name)(records(result), data_dir)
-    return result
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, rough_tables):
+def plans():
+    with recorded_plans() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, rough_tables, plans):
     """The running check of each selected query. One alone would leave most cores idle."""
     selected = [test for test in request.session.items if "checks" in test.fixturenames]
     names = [test.callspec.params["name"] for test in selected]
     shared_folder(spark)
     pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
-    yield {name: pool.submit(checked_result, spark, rough_tables, name) for name in names}
+    yield {name: pool.submit(check, spark, rough_tables, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_the_independently_computed_result(checks, capsys, name):
-    checks[name].result().explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_query_gives_the_independently_computed_result(checks, plans, name):
+    checks[name].result()
+    executed = "".join(plans[name])
+    assert executed and not [step for step in UNSCALABLE_STEPS if step in executed]
+    assert name in PER_ROW_PYTHON or not executed.count("per_row(")
 
 
 def test_every_query_says_what_it_does():
