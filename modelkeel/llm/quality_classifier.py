@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import or_else
 from modelkeel.llm.batches import as_lists
 from modelkeel.llm.boosting import BoostedTrees, Boosting, fit_trees
-from modelkeel.llm.rows import packed, unpacked
+from modelkeel.llm.rows import packed, readable, unpacked
 from modelkeel.llm.text_statistics import text_statistics
 from modelkeel.operators.core.joins import BROADCAST_ROWS
 
@@ -36,7 +35,7 @@ def fit_quality_classifier(
     """
     if not 0 < max_training_rows <= BROADCAST_ROWS:
         raise InvalidInputError(f"max_training_rows must be between 1 and {BROADCAST_ROWS}.")
-    texts = docs.select(F.col(id_column).alias("id"), or_else(text_column, "").alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sample = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("y"))
         .where("y IN (0, 1)")
@@ -51,7 +50,7 @@ def fit_quality_classifier(
         texts.join(F.broadcast(sample), "id")
         .groupBy("id", "label")
         .agg(F.max("text").alias("text"))
-        .select("id", "label", statistics("text").alias("statistics"))
+        .select("id", "label", statistics(readable("text")).alias("statistics"))
         .toArrow()
         .sort_by("id")
     )
@@ -72,7 +71,7 @@ def with_quality_score(
 
     # Marked so that a later filter on the score does not have it computed a second time.
     score = F.arrow_udf(probabilities, "double").asNondeterministic()
-    scored = packed(docs, score=score(or_else(text_column, "")))
+    scored = packed(docs, score=score(readable(text_column)))
     return unpacked(scored, score="score", predicted=(F.col("score") >= threshold).cast("int"))
 
 

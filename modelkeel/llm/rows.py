@@ -9,6 +9,11 @@ KEY = ("id", "text_hash")
 """What tells documents apart. The text is part of it because ids may be null or used twice."""
 
 
+def readable(text: ColumnOrName) -> Column:
+    """A text as Python can take it: never null, and with bytes that are not UTF-8 replaced."""
+    return F.make_valid_utf8(or_else(text, ""))
+
+
 def packed(df: DataFrame, /, **working: ColumnOrName) -> DataFrame:
     """The input as the one struct column ``row``, beside an operator's working columns."""
     return df.select(F.struct("*").alias("row"), *named(working))

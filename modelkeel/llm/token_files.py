@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import ColumnOrName
 from modelkeel.llm import rans
 from modelkeel.llm.batches import as_lists, offsets_of, text_slices
-from modelkeel.llm.rows import KEY, keyed
+from modelkeel.llm.rows import KEY, keyed, readable
 from modelkeel.llm.tokenizing import TextEncoder
 from modelkeel.operators.core.frames import small_table
 from modelkeel.workspace import new_folder
@@ -70,7 +70,7 @@ def write_token_files(
         keyed(docs, id_column, text_column, **ranks)
         .repartitionByRange(*ranks, *KEY)
         .sortWithinPartitions(*ranks, *KEY)
-        .select("id", "text")
+        .select("id", readable("text").alias("text"))
     )
     plain, id_type = _plain_blocks(in_order, tokenization, block_text_bytes)
     counted = plain.select(F.inline(F.arrays_zip("token_ids", "token_counts")))

@@ -1,5 +1,6 @@
-"""What holds for all operators: empty tables, and extra columns of any name."""
+"""What holds for all operators: empty tables, extra columns of any name, and their plans."""
 
+import re
 import uuid
 
 import pytest
@@ -17,7 +18,7 @@ from modelkeel.llm.token_files import Tokenization, read_token_files, write_toke
 from modelkeel.llm.url_filter import filter_urls
 from modelkeel.workspace import shared_folder
 from tests.llm.support import CLASHING_NAMES, prose, tokenizer_file
-from tests.support import assert_same, records
+from tests.support import assert_same, recorded_plans, records
 
 
 def classify(docs):
@@ -49,12 +50,21 @@ OPERATORS = {
     "drop_near_duplicates": drop_near_duplicates,
     "decontamination": lambda docs: with_contamination(docs, docs, item_column="doc_id"),
 }
+IN_NUMPY = {
+    "quality_classifier",
+    "token_files",
+    "mixing",
+    "find_near_duplicates",
+    "drop_near_duplicates",
+}
 OWN_ROWS = {"token_files", "preferences", "find_near_duplicates"}
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_extra_columns_change_nothing_and_an_empty_table_keeps_the_schema(corpus, name):
     docs = corpus([prose(1, 30), prose(1, 30), "http://example.org/a All rights reserved."])
+    # Deliberately corrupted: every text ends in a byte that is not UTF-8.
+    docs = docs.withColumn("text", F.expr("text || string(unhex('FF'))"))
     plain = OPERATORS[name](docs)
     crowded = OPERATORS[name](docs.withColumns({extra: F.lit("mine") for extra in CLASHING_NAMES}))
     rows = records(crowded)
@@ -65,3 +75,12 @@ def test_extra_columns_change_nothing_and_an_empty_table_keeps_the_schema(corpus
         assert {row[extra] for row in rows for extra in passed} == {"mine"}
     empty = OPERATORS[name](corpus([]))
     assert (empty.dtypes, empty.count()) == (plain.dtypes, 0)
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_no_executed_plan_pairs_all_rows_or_needs_python_where_none_is_due(corpus, name):
+    with recorded_plans() as plans:
+        OPERATORS[name](corpus([prose(1, 30), prose(1, 31)])).collect()
+    steps = "".join(plans[None])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", steps)
+    assert bool(re.search("Python|Arrow|Pandas|RDD", steps)) == (name in IN_NUMPY)
