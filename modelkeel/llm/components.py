@@ -57,11 +57,9 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("left", "right")
     )
-    return (
-        edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ranked).alias("low"))
-        .groupBy("node")
-        .agg(F.min("low")["node"].alias("into"))
-    )
+    nodes = F.explode(F.array("left", "right")).alias("node")
+    offers = edges.select(nodes, F.least(*ranked).alias("low"))
+    return offers.groupBy("node").agg(F.min("low")["node"].alias("into"))
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

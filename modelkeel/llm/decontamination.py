@@ -48,7 +48,7 @@ def with_contamination(
     if not 0 < gram <= window:
         raise InvalidInputError(f"A k-gram of {gram} words does not fit a window of {window}.")
     rows = keyed(docs, id_column, text_column)
-    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
+    items = benchmark.select(*named({"item": item_column, "text": item_text_column}))
     wanted = pin_with_size(_item_windows(items, window, gram))
     # At most ``window`` different values.
     lengths = sorted(row.length for row in wanted.select("length").distinct().collect())
@@ -160,6 +160,7 @@ def _runs(numbers: Column) -> Column:
     def ends(step: int) -> Column:
         return F.filter(numbers, lambda n, at: ~F.get(numbers, at + step).eqNullSafe(n + step))
 
-    return F.zip_with(
-        ends(-1), ends(1), lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end"))
-    )
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + 1).alias("end"))
+
+    return F.zip_with(ends(-1), ends(1), span)

@@ -27,10 +27,10 @@ def with_licenses(
     - ``license_category``: the most restrictive of their `CATEGORIES`.
     - ``license_sentences``: the evidence, as 0-based sentence ``number`` and ``identifier``.
 
-    Sentences that are not about licensing may lie between those of a rule. A grant of a licence that
-    the catalog lacks gives ``Unknown``; merely naming a licence, or denying it, gives nothing. A
-    text without any, null and empty ones included, has empty lists and a null category. Every row
-    is judged by its text alone.
+    Sentences that are not about licensing may lie between those of a rule. A grant of a licence
+    that the catalog lacks gives ``Unknown``; merely naming a licence, or denying it, gives nothing.
+    A text without any, null and empty ones included, has empty lists and a null category. Every
+    row is judged by its text alone.
     """
     rows = packed(docs, text=or_else(text_column, ""))
     rows = with_evaluated(rows, evidence=_known_sentences(F.col("text"), catalog))
@@ -47,7 +47,8 @@ def with_licenses(
 
 def _normalised(sentence: Column) -> Column:
     spaced = F.regexp_replace(F.lower(sentence), r"[^a-z0-9.]|(?<![0-9])\.|\.(?![0-9])", " ")
-    return F.replace(F.trim(F.regexp_replace(spaced, " +", " ")), F.lit("licence"), F.lit("license"))
+    single_spaced = F.trim(F.regexp_replace(spaced, " +", " "))
+    return F.replace(single_spaced, F.lit("licence"), F.lit("license"))
 
 
 def _known_sentences(text: Column, catalog: LicenseCatalog) -> Column:
@@ -91,8 +92,8 @@ def _apply_rules(identifiers: Column, catalog: LicenseCatalog) -> Column:
     )
     nothing = F.array().cast("array<string>")
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
-    found = F.sort_array(F.array_distinct(F.aggregate(rules, state(sequence, nothing), apply)["found"]))
-    return F.when(F.size(identifiers) > 0, found).otherwise(nothing)
+    found = F.aggregate(rules, state(sequence, nothing), apply)["found"]
+    return F.when(F.size(identifiers) > 0, F.sort_array(F.array_distinct(found))).otherwise(nothing)
 
 
 def _sequence_pattern(sentences: str) -> str:

@@ -53,9 +53,9 @@ class CirculantMinHash:
     """All coordinates of a signature from just two permutations of one universe.
 
     The first breaks up any structure of the set. Coordinate ``k`` is the set's minimum under the
-    second, shifted circularly by ``k`` places. An element's values for all shifts therefore lie side
-    by side in memory, and are read rather than computed. Shingles enter the universe by their
-    leading bits; the few that meet there can only make sets look a little more alike.
+    second, shifted circularly by ``k`` places. An element's values for all shifts therefore lie
+    side by side in memory, and are read rather than computed. Shingles enter the universe by their
+    leading bits; the few that meet there hardly change how alike two sets look.
     """
 
     def __init__(self, coordinates: int, seed: int) -> None:

@@ -80,7 +80,8 @@ def format_preferences(
 def _gather(turns: DataFrame, *fields: str) -> DataFrame:
     """For each part of a pair, the turns of both sides in order."""
     turn = F.struct("turn", "role", "text_hash", *fields)
-    sides = {side: F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))) for side in SIDES}
+    sets = (F.collect_set(F.when(F.col("side") == side, turn)) for side in SIDES)
+    sides = dict(zip(SIDES, map(F.sort_array, sets), strict=True))
     return turns.groupBy("pair", "part").agg(*named(sides))
 
 
@@ -88,7 +89,8 @@ def _common_prefix(content: str) -> Column:
     def agree(ours: Column, theirs: Column) -> Column:
         return ours["role"].eqNullSafe(theirs["role"]) & ours[content].eqNullSafe(theirs[content])
 
-    return (F.array_position(F.array_append(F.zip_with(*SIDES, agree), False), False) - 1).cast("int")
+    agreements = F.array_append(F.zip_with(*SIDES, agree), False)
+    return (F.array_position(agreements, False) - 1).cast("int")
 
 
 def _early_forks(turns: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ class TextEncoder:
         words = split_words(texts)
         halves = _stems_and_marks(words.distinct.cast(pa.string())).dictionary_encode()
         per_half = self._look_up(halves.dictionary).take(halves.indices)
-        per_word = pa.ListArray.from_arrays(per_half.offsets[::2], per_half.values).take(words.codes)
+        per_distinct_word = pa.ListArray.from_arrays(per_half.offsets[::2], per_half.values)
+        per_word = per_distinct_word.take(words.codes)
         counts = np.bincount(words.owners, per_word.value_lengths().to_numpy(), len(texts))
         return per_word.flatten().to_numpy(), counts.astype(np.int64)
 
@@ -61,7 +62,8 @@ class TextEncoder:
         places = np.full(len(words), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         is_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        letters, others = (np.flatnonzero((places < 0) & kind) for kind in (is_letters, ~is_letters))
+        unknown = np.flatnonzero(places < 0)
+        letters, others = unknown[is_letters[unknown]], unknown[~is_letters[unknown]]
         new = np.concatenate((letters, others))
         places[new] = len(self._known_words) + np.arange(len(new))
         new_words = words.take(new)

@@ -33,8 +33,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fram
     good, distinct, safe, mixed = ([row.doc_id for row in rows] for rows in stages)
     assert sorted(good) == [*clean, *copies, *leak]
     assert (sorted(distinct), sorted(safe)) == ([*clean, *leak], [*clean])
-    assert set(mixed) < set(safe) and sum(n % 4 == 0 for n in mixed) > 3 * sum(n % 4 == 3 for n in mixed)
-    assert {(len(row), row.score, row["row"]) for rows in stages for row in rows} == {(6, "mine", "mine")}
+    sources = [doc_id % 4 for doc_id in mixed]
+    assert set(mixed) < set(safe) and sources.count(0) > 3 * sources.count(3)
+    layouts = {(len(row), row.score, row["row"]) for rows in stages for row in rows}
+    assert layouts == {(6, "mine", "mine")}
     assert [row.doc_id for row in sorted(tokens, key=lambda row: row.start)] == mixed
     assert read_token_files(spark, f"{tmp_path}/out/token_files").count() == len(mixed)
 

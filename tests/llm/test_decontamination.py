@@ -29,7 +29,9 @@ def by_every_window(text, items, window):
     return len(words), sorted(marked), sorted(found)
 
 
-@pytest.mark.parametrize(("window", "gram", "broadcast_rows"), [(10, 5, 999), (10, 2, 0), (7, 7, 999)])
+@pytest.mark.parametrize(
+    ("window", "gram", "broadcast_rows"), [(10, 5, 999), (10, 2, 0), (7, 7, 999)]
+)
 def test_no_window_is_missed_where_hashes_tie_all_the_time(
     corpus, frame, monkeypatch, window, gram, broadcast_rows
 ):
@@ -64,7 +66,8 @@ def test_ten_words_count_whatever_their_case_and_punctuation_and_nine_do_not(cor
 def test_odd_rows_on_both_sides(odd_corpus, frame):
     ending = " ".join(prose(4, 150_000).split()[-12:])
     items = [(1, None), (2, ""), (3, "?!"), (4, ending), (None, prose(8, 3)), (6, prose(6, 40))]
-    found = with_contamination(odd_corpus, frame(ITEMS, items)).select("doc_id", "n_hit", "item_ids")
+    marked = with_contamination(odd_corpus, frame(ITEMS, items))
+    found = marked.select("doc_id", "n_hit", "item_ids")
     clean = [(doc_id, 0, []) for doc_id in (1, 2, 3, 5, 6, None)]
     assert_rows(found, [*clean, (4, 12, [4]), (6, 40, [6]), (6, 40, [6]), (None, 3, [])])
     assert with_contamination(odd_corpus, frame(ITEMS, [])).where("NOT contaminated").count() == 10

@@ -25,7 +25,7 @@ def test_values_and_varying_words_become_wildcards_and_their_lines_go(corpus):
 
 def test_fields_with_frequent_values_are_variable_although_each_combination_is_rare(corpus):
     names, places = prose(1, 6).split(), prose(2, 6).split()
-    docs = corpus(f"Sent by {name} from the {place} mobile app" for name in names for place in places)
+    docs = corpus(f"Sent by {who} from the {where} mobile app" for who in names for where in places)
     assert_rows(recurring_templates(docs), [("Sent by <*> from the <*> mobile app", 36)])
 
 
@@ -51,7 +51,8 @@ def test_odd_rows_keep_their_texts_and_repeated_rows_are_one_document(odd_corpus
 
 def test_the_query_removes_every_widespread_line_and_little_else(spark):
     tables = data_folder("sf0.01")
-    before = {row.doc_id: row.text.split("\n") for row in load(spark, tables, "documents").collect()}
+    documents = load(spark, tables, "documents").collect()
+    before = {row.doc_id: row.text.split("\n") for row in documents}
     spread = {}
     for doc_id, lines in before.items():
         for line in lines:

@@ -54,7 +54,8 @@ def test_shingle_sets_have_the_size_and_overlap_of_plain_ones():
     texts = ["", "a", "A b", "a b", "b a", "a b c d e", "a\tb c d e f a b c d e", "É", "é", " "]
     hashed = [set(found) for found in minhash.shingle_sets(pa.array(texts), 5)]
     plain = list(map(shingles_of, texts))
-    assert [[len(a & b) for a in hashed] for b in hashed] == [[len(a & b) for a in plain] for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 def test_signatures_are_minima_under_circular_shifts_and_estimate_similarity():
@@ -92,15 +93,19 @@ def test_the_threshold_is_included_and_links_chain(corpus):
     texts = [" ".join(words[:count]) for count in (104, 89, 77, 60)]
     texts += [prose(2, 104), " ".join(prose(2, 104).split()[:88]), "Two WORDS", "two\nwords"]
     found = find_near_duplicates(corpus(texts), Similarity(threshold=0.85))
-    assert [row.component_id for row in found.orderBy("doc_id").collect()] == [0, 0, 0, 3, 4, 5, 6, 6]
+    assert_rows(found.select("doc_id", "component_id"), list(enumerate([0, 0, 0, 3, 4, 5, 6, 6])))
 
 
 @pytest.mark.parametrize(
     ("tiling", "broadcast_rows"),
-    [(Tiling(), 1000), (Tiling(sets=12, anchors=2, stray_tiles=99), 1000), (Tiling(sets=12, anchors=2), 0)],
+    [
+        (Tiling(sets=800), 1000),
+        (Tiling(sets=12, anchors=2, stray_tiles=99), 1000),
+        (Tiling(sets=12, anchors=2, stray_tiles=4), 0),
+    ],
     ids=["one tile", "strays", "split, without broadcasts"],
 )
-def test_crowds_chains_and_shared_templates_lose_no_link(corpus, monkeypatch, tiling, broadcast_rows):
+def test_crowds_chains_and_templates_lose_no_link(corpus, monkeypatch, tiling, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     base, template = prose(1, 120), prose(2, 100)
     texts = [edited(base, n % 5, n) for n in range(100)]

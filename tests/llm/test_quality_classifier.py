@@ -62,11 +62,13 @@ def test_trees_learn_an_interaction_and_the_flat_arrays_give_what_a_walk_gives()
 
 def test_held_out_documents_are_classified_well(spark):
     tables = data_folder("sf0.1")
-    rows = records(queries.quality_scores(spark, tables).join(load(spark, tables, "labels"), "doc_id"))
+    labels = load(spark, tables, "labels")
+    rows = records(queries.quality_scores(spark, tables).join(labels, "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
     assert all(row["predicted"] == (row["score"] >= 0.3) for row in rows)
+    held_out = [row for row in rows if row["held_out"]]
     recall = {
-        label: np.mean([r["predicted"] == label for r in rows if r["held_out"] and r["quality"] == label])
+        label: np.mean([row["predicted"] == label for row in held_out if row["quality"] == label])
         for label in (0, 1)
     }
     # Some labels are wrong, which bounds what any classifier can find of the rarer class.
