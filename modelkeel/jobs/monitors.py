@@ -16,6 +16,7 @@ from modelkeel.errors import InvalidInputError
 from modelkeel.functions.columns import formulas
 from modelkeel.operators.core.frames import run_together, stack, union_all
 from modelkeel.operators.core.guards import require_columns, require_plain_names, require_rows
+from modelkeel.operators.core.ordering import pinned_blocks
 from modelkeel.operators.monitoring import drift, histograms, importance, quality
 from modelkeel.operators.monitoring.drift import DriftSettings
 from modelkeel.operators.monitoring.features import NUMERICAL, Features, comparable_features
@@ -54,7 +55,8 @@ def monitor_data_drift(
     lazy_counts = drift.counts_by_kind(baseline, target, features)
 
     def measure(kind: str) -> list[DataFrame]:
-        counts = pin(lazy_counts[kind])
+        in_order = partial(pinned_blocks, keys=["feature_name"], order=["value"])
+        counts = (in_order if kind == NUMERICAL else pin)(lazy_counts[kind])
         return run_together(
             spark,
             lambda: pin(drift.drift_metrics(counts, kind, settings)),
@@ -172,7 +174,8 @@ def monitor_data_quality(
         F.col("baseline_rate").cast("double").alias("baseline_value"),
         (F.col("baseline_rate") + tolerance).cast("double").alias("threshold_value"),
     )
-    sizes = rates.where((F.col("feature_name") == features[0]) & (metric == quality.NULL_RATE)).select(
+    one_per_period = (F.col("feature_name") == features[0]) & (metric == quality.NULL_RATE)
+    sizes = rates.where(one_per_period).select(
         *by, *formulas(feature_name="''", metric_name=f"'{ROW_COUNT}'", metric_value="double(n)")
     )
     signal = with_breaches(union_all([metrics, sizes]))

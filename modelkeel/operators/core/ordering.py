@@ -70,10 +70,18 @@ def number_blocks(
     )
 
 
+def pinned_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Like `pin`, but already cut into blocks, for rows that also get running aggregates."""
+    return pin(_in_blocks(df, keys, order))
+
+
 def running_sums(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Sequence[str]
 ) -> DataFrame:
-    """For each non-null column ``c``, add ``c_through`` (this row included) and ``c_total``."""
+    """For each non-null column ``c``, add ``c_through`` (this row included) and ``c_total``.
+
+    Rows that come from `pinned_blocks` with the same keys and order are not pinned again.
+    """
     return _running(df, keys, order, columns, F.sum, lambda a, b: F.col(a) + or_else(b, 0))
 
 
@@ -141,7 +149,7 @@ def _running(
     aggregate: Callable[[str], Column],
     combine: Callable[[str, str], Column],
 ) -> DataFrame:
-    rows = pin(_in_blocks(df, keys, order))
+    rows = df if "_block" in df.columns else pinned_blocks(df, keys, order)
     in_block = Window.partitionBy("_block", *keys).orderBy(*order)
     frames = {
         "through": in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow),

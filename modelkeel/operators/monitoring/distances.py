@@ -30,7 +30,7 @@ def ordered_distances(counts: DataFrame, keys: Sequence[str] = ("feature_name",)
     deviations of the baseline), ``ks_statistic`` and its asymptotic ``ks_p_value``.
     """
     weighted = counts.selectExpr(
-        *keys, "value", "baseline_count AS b", "target_count AS t", "baseline_count * value AS mass"
+        "*", "baseline_count AS b", "target_count AS t", "baseline_count * value AS mass"
     )
     steps = running_sums(weighted, keys, ["value"], ["b", "t", "mass"])
     gap_after = "abs(b_through / b_total - t_through / t_total)"
@@ -46,7 +46,7 @@ def ordered_distances(counts: DataFrame, keys: Sequence[str] = ("feature_name",)
                 t="sum(t)",
                 # Summation by parts of gap * (next value - value), so no row needs its neighbour.
                 area=f"greatest(sum(centred * ({gap_before} - {gap_after})), 0)",
-                squares="greatest(sum(b * centred * centred) - pow(sum(b * centred), 2) / sum(b), 0)",
+                squares="abs(sum(b * centred * centred) - pow(sum(b * centred), 2) / sum(b))",
                 ks_statistic=f"max({gap_after})",
             )
         )
