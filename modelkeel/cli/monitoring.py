@@ -131,7 +131,7 @@ def model_performance(parser: ArgumentParser) -> Run:
 def monitor(parser: ArgumentParser) -> Run:
     """Run several of the monitors above together, and publish them under one manifest."""
     _add_sides(parser)
-    parser.add_argument("--signals", type=json.loads, required=True, help="JSON: settings by signal")
+    parser.add_argument("--signals", type=json.loads, required=True, help="JSON settings by name")
     return lambda spark, args: signals.run_monitor(*_sides(spark, args), args.output, args.signals)
 
 

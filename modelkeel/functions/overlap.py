@@ -76,8 +76,8 @@ def _on_tokens(
     compare: Callable[[Column, Column], Column],
 ) -> Column:
     """``compare`` of the prediction's tokens and a list of those of each accepted text."""
-    theirs = F.transform(accepted, tokenize)
-    return let(tokenize(as_column(prediction)), lambda ours: let(theirs, lambda t: compare(ours, t)))
+    own, others = tokenize(as_column(prediction)), F.transform(accepted, tokenize)
+    return let(own, lambda ours: let(others, lambda theirs: compare(ours, theirs)))
 
 
 def _numbered_grams(tokens: Column, order: int) -> Column:
@@ -95,8 +95,10 @@ def _numbered_grams(tokens: Column, order: int) -> Column:
 
             return F.flatten(F.transform(starts, copies))
 
-        firsts = F.transform(ordered, lambda g, at: F.when(~g.eqNullSafe(F.get(ordered, at - 1)), at))
-        return let(F.array_compact(firsts), each_run)
+        def if_first(text: Column, place: Column) -> Column:
+            return F.when(~text.eqNullSafe(F.get(ordered, place - 1)), place)
+
+        return let(F.array_compact(F.transform(ordered, if_first)), each_run)
 
     first_tokens = F.slice(tokens, 1, F.greatest(F.size(tokens) - (order - 1), F.lit(0)))
     return let(F.sort_array(F.transform(first_tokens, gram)), number)
@@ -108,7 +110,7 @@ def _best_f1(ours: Column, theirs: Column, order: int) -> Column:
             both = F.greatest(F.size(own) + F.size(other), F.lit(1))
             return 2 * F.size(F.array_intersect(own, other)) / both
 
-        return F.array_max(F.transform(theirs, lambda other: let(_numbered_grams(other, order), f1)))
+        return F.array_max(F.transform(theirs, lambda one: let(_numbered_grams(one, order), f1)))
 
     return let(_numbered_grams(ours, order), best)
 

@@ -31,7 +31,7 @@ VIOLATIONS = "ViolationCount"
 def judge_answers(
     answers: DataFrame, output: str, judge: Judge, metrics: Sequence[str], threads: int = 1
 ) -> DataFrame:
-    """Add the judge's ``replies``. They are kept in ``judged``; a rerun asks where one is missing."""
+    """Add the judge's ``replies``. They are kept in ``judged``; a rerun asks for missing ones."""
     ask = partial(ratings.ask_judge, judge=judge, metrics=metrics, threads=threads)
     return journaled(answers, ask, f"{output}/judged", redo=ratings.lacks_reply(metrics))
 

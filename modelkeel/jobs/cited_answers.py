@@ -1,6 +1,7 @@
 """Jobs that answer questions from documents, and evaluate answers with the context they cite."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,18 +39,18 @@ def answer_questions(
     """Embed chunks into ``index``, and have a chat model answer each question from its ``k`` best.
 
     ``key`` must be unique. With ``folder``, a question searches only the documents below the folder
-    in that column, exactly; without, all documents, approximately. ``answers`` has each question that
-    has a word, with its ``chunk_ids``, ``cosines``, ``context`` and ``answer``. Replies are
+    in that column, exactly; without, all documents, approximately. ``answers`` has each question
+    that has a word, with its ``chunk_ids``, ``cosines``, ``context`` and ``answer``. Replies are
     journaled, so a rerun asks only about prompts that have changed or got none.
     """
     require_columns(questions, filter(None, [key, "question", folder]), "the questions")
     asked = questions.where(F.col("question").rlike(r"\S")).drop("context", "answer")
     identified = chunks.withColumn("id", F.concat_ws("#", "source", "chunk_no"))
-    vectors = {text: embedding_of(text, embedder, EMBEDDING_BATCH) for text in ("content", "question")}
+    embed = partial(embedding_of, embedder=embedder, batch_size=EMBEDDING_BATCH)
     index, asked = run_together(
         questions.sparkSession,
-        lambda: store(identified.withColumn("vector", vectors["content"]), f"{output}/index"),
-        lambda: pin(asked.withColumns({"query_id": F.col(key), "vector": vectors["question"]})),
+        lambda: store(identified.withColumn("vector", embed("content")), f"{output}/index"),
+        lambda: pin(asked.withColumns({"query_id": F.col(key), "vector": embed("question")})),
     )
     ranked = _nearest_chunks(asked, index, folder, k).withColumnRenamed("cosine", "score")
     ranked = ranked.join(index.selectExpr("id AS passage_id", "content", "url"), "passage_id")
@@ -71,8 +72,8 @@ def evaluate_cited_answers(
     """Judge each ``answer`` to a ``question`` as a conversation in which it cites its ``context``.
 
     The judge's case is ``{"messages": [...]}``, each with ``role``, ``content`` and ``citations``.
-    Rows that lack one of the three texts are left out. Where there is a ``ground_truth``, the answer
-    is also compared with it word by word. Writes every row's ``scores`` and their ``means.json``.
+    Rows that lack one of the three texts are left out. An answer with a ``ground_truth`` is also
+    compared with it word by word. Writes every row's ``scores`` and their ``means.json``.
     """
     texts = ["question", "answer", "context"]
     require_columns(answers, [*keep, *texts], "the answers")

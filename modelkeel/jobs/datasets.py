@@ -141,7 +141,8 @@ def export_labelled_images(images: DataFrame, output: str, class_names: Sequence
     names = pin_with_size(numbered_file_names(images))
     place = F.concat(F.lit("images/"), "file_name")
     write_files(images.join(names, "path").withColumn("path", place), output)
-    described = images.withColumns({"label": class_name(class_names), "hash": F.sha2("content", 256)})
+    details = {"label": class_name(class_names), "hash": F.sha2("content", 256)}
+    described = images.withColumns(details)
     exported = pin(
         described.join(names, "path").selectExpr(
             "path", "file_name", "class_id", "label", "hash AS content_hash"

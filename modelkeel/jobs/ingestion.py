@@ -132,8 +132,8 @@ def ingest_trace_window(
 
     Only the hour folders of the window and its margins are read, so a run costs the same however
     long the archive is, and misses spans that were written at other times. Each window has its own
-    partition, which a rerun replaces. Returns its spans with their ``root_span_id``, null in a loop;
-    ``is_trace`` marks the roots that have an input and an output.
+    partition, which a rerun replaces. Returns its spans with their ``root_span_id``, null in a
+    loop; ``is_trace`` marks the roots that have an input and an output.
     """
     try:
         raw = read_raw_spans(spark, logs, window.widened(TRACE_MARGIN_BEFORE, TRACE_MARGIN_AFTER))

@@ -44,9 +44,8 @@ class Modalities:
         others = table.drop(*given, *self.drop).schema
         numbers = [field.name for field in others if isinstance(field.dataType, NumericType)]
         categories = [name for name in others.names if name not in numbers]
-        return replace(
-            self, numerical=[*self.numerical, *numbers], categorical=[*self.categorical, *categories]
-        )
+        numerical, categorical = [*self.numerical, *numbers], [*self.categorical, *categories]
+        return replace(self, numerical=numerical, categorical=categorical)
 
 
 def prepare_multimodal_examples(
@@ -56,12 +55,13 @@ def prepare_multimodal_examples(
 
     The first 80% of the images, by path, are for training and the rest for validation, so no image
     is in both. Encodings come from training rows alone. ``label_id`` counts from 0, and is null for
-    an unseen label; ``<name>_code`` counts from 1, and is 0 for a null or unseen category. A missing
-    one of the ``numbers`` is its column's mean, and ``tokens`` are those of all texts, uncut.
+    an unseen label; ``<name>_code`` counts from 1, and is 0 for a null or unseen category. A gap
+    among the ``numbers`` takes its column's mean, and ``tokens`` are those of all texts, uncut.
     """
     columns = columns.completed(table)
     labelled = drop_empty_rows(table, [columns.label, columns.image])
-    subsets = with_subset(labelled.select(columns.image).distinct(), [], columns.image, ["validation"])
+    images = labelled.select(columns.image).distinct()
+    subsets = with_subset(images, [], columns.image, ["validation"])
     rows = pin(labelled.join(subsets, columns.image))
     train, coded = rows.where("subset = 'train'"), [columns.label, *columns.categorical]
 

@@ -142,7 +142,8 @@ def run_benchmark(
     payloads = prepared.select("custom_id", F.parse_json("request").alias("body"))
     write_jsonl(payloads, f"{output}/payloads")
     send = partial(send_requests, endpoint=endpoint)
-    raw = journaled(prepared.drop("messages"), send, f"{output}/journal", _unanswered(), endpoint.tasks)
+    journal = f"{output}/journal"
+    raw = journaled(prepared.drop("messages"), send, journal, _unanswered(), endpoint.tasks)
     formatted = format_outputs(raw, output, [key], policy)
     write_jsonl(formatted.select(key, "ground_truth"), f"{output}/ground_truth")
     return formatted

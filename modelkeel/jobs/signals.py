@@ -78,8 +78,8 @@ def run_monitor(
         raise InvalidInputError(f"Name one or more of the signals {', '.join(_SIGNALS)}.")
     spark, tables = target.sparkSession, _Tables(baseline, target, output)
     run_together(spark, *(partial(_SIGNALS[name][0], tables, **signals[name]) for name in signals))
-    reports = (_flat(read_signal_report(spark, output, name), _SIGNALS[name][1]) for name in signals)
-    return with_breaches(union_all(reports))
+    report = partial(read_signal_report, spark, output)
+    return with_breaches(union_all(_flat(report(name), _SIGNALS[name][1]) for name in signals))
 
 
 def _flat(report: DataFrame, levels: tuple[str, ...]) -> DataFrame:

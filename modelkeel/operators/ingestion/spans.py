@@ -111,7 +111,8 @@ def embedding_calls(spans: DataFrame) -> DataFrame:
         values = F.transform("logged", lambda entry: json_string(entry, key_path(key)))
         return F.when(is_readable, values).otherwise(F.array())
 
-    model = F.coalesce(_text("embedding.response.model"), _text("embedding.model"), F.lit("unknown"))
+    named_model = F.coalesce(_text("embedding.response.model"), _text("embedding.model"))
+    model = F.coalesce(named_model, F.lit("unknown"))
     return distinct_spans(
         calls,
         model.alias("model"),

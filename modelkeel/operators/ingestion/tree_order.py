@@ -1,6 +1,6 @@
 """The order in which a walk would visit the spans of very large trees, found without walking.
 
-A span is entered after its ancestors and after the subtrees of their, and its own, earlier siblings.
+A span is entered after its ancestors, and after the subtrees of its and their earlier siblings.
 So its place is a sum along its path, of sizes that are sums over subtrees. Both kinds of sum take
 log2(depth) joins over *hops*: tables that pair each span with its ancestor 1, 2, 4... levels up.
 """

@@ -104,7 +104,9 @@ def policy_tree(
     effect = F.coalesce("effect", F.lit(overall)).alias("_effect")
     rows = pin(join_per_key(rows, segments.select(*by, effect), by))
     gain = or_else(F.col("_effect") - cost, -1.0)
-    conditions = grow_rules(rows, [*by, *confounders], gain > 0, depth, min_rows, F.abs(gain) + 1e-9)
+    # Even a row that breaks even needs some weight for the learner to count it.
+    stake = F.abs(gain) + 1e-9
+    conditions = grow_rules(rows, [*by, *confounders], gain > 0, depth, min_rows, stake)
     leaves = F.coalesce(*(F.when(F.expr(conditions[n]), n) for n in leaves_of(conditions)))
     return (
         rows.groupBy(leaves.alias("node_id"))
@@ -155,7 +157,7 @@ def _fit_effects(
     confounders: Sequence[str],
     by: Sequence[str],
 ) -> DataFrame:
-    """Per segment, its ``row_count``, and for each treatment the ``treated`` rows and the ``fits``."""
+    """Per segment, its ``row_count``, and per treatment the ``treated`` rows and the ``fits``."""
     names = [*treatments, outcome, *confounders]
     rows = df.select(*by, *(finite(name).alias(f"x{i}") for i, name in enumerate(names))).dropna()
     pairs = zip(*np.triu_indices(len(names)), strict=True)
@@ -174,7 +176,8 @@ def _fit_effects(
             order = list(dict.fromkeys([place, len(treated), *range(len(names))]))
             return _partial_slope(covariance[np.ix_(order, order)], count)
 
-        return [slope(i) if min(n, count - n) >= MIN_ARM_ROWS else None for i, n in enumerate(treated)]
+        smaller_arms = (min(size, count - size) for size in treated)
+        return [slope(n) if arm >= MIN_ARM_ROWS else None for n, arm in enumerate(smaller_arms)]
 
     fit = row_function(estimate, "array<struct<effect: double, error: double>>")
     return segments.withColumn("fits", fit("row_count", "treated", "covariances"))

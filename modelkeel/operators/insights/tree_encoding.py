@@ -87,7 +87,8 @@ def fit_tree_encoding(
         .select("category", F.coalesce(-F.col("place"), "band").alias("group"))
     )
     sizes = {name: {} for name in names}
-    for name, group, size in sorted(table.groupBy("category.feature_name", "group").count().collect()):
+    groups = table.groupBy("category.feature_name", "group").count()
+    for name, group, size in sorted(groups.collect()):
         sizes[name][group] = size
     return TreeEncoding(features, table, sizes)
 
@@ -104,7 +105,8 @@ def _with_band(counts: DataFrame, bands: int) -> DataFrame:
     )
 
     def scaled(mean: str) -> Column:
-        return F.expr(f"asinh(16 * ({mean} - centre) / sqrt(greatest(square - centre * centre, 1e-24)))")
+        deviation = "sqrt(greatest(square - centre * centre, 1e-24))"
+        return F.expr(f"asinh(16 * ({mean} - centre) / {deviation})")
 
     band = equal_width_bin(scaled("mean"), scaled("lowest"), scaled("highest"), bands)
     return counts.join(F.broadcast(spreads), "feature_name").withColumn("band", band)

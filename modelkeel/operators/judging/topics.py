@@ -39,7 +39,8 @@ def with_topics(rows: DataFrame, by: Sequence[str], question: str = "question")
     distinct = keyed.groupBy(*_QUESTION, question).agg(F.count("*").alias("copies"))
     found = F.array_distinct(words(normalized(question)))
     questions = pin(distinct.select(*_QUESTION, "copies", found.alias("words")))
-    uses = questions.selectExpr(*_QUESTION, "copies", "size(words) AS size", "explode(words) AS word")
+    each_word = formulas(size="size(words)", word="explode(words)")
+    uses = questions.select(*_QUESTION, "copies", *each_word)
     uses = _grow_circles(uses, _seeds(uses))
     themed = pin(join_per_key(uses, _themes(uses), ["_group", "seed"]))
     # A question's words vote for their themes by loyalty; one without a known word has no theme.
@@ -55,11 +56,15 @@ def with_topics(rows: DataFrame, by: Sequence[str], question: str = "question")
 
 
 def _seeds(uses: DataFrame) -> DataFrame:
-    """Words drawn by weight (Efraimidis and Spirakis 2006). A question's weight is shared out
-    among its words, so a theme gets its share of seeds whatever the size of its vocabulary."""
+    """Words drawn by weight (Efraimidis and Spirakis 2006).
+
+    A question's weight is shared out among its words, so a theme gets its share of the seeds
+    whatever the size of its vocabulary.
+    """
     weighted = uses.groupBy(*_WORD).agg(F.expr("round(sum(copies / size), 9) AS weight"))
     lot = -F.log1p(-random_fraction(0, "word")) / F.col("weight")
-    return top_per_group(weighted, ["_group"], [lot, "word"], _SEEDS).selectExpr(*_WORD, "word AS joins")
+    drawn = top_per_group(weighted, ["_group"], [lot, "word"], _SEEDS)
+    return drawn.selectExpr(*_WORD, "word AS joins")
 
 
 def _grow_circles(uses: DataFrame, newcomers: DataFrame) -> DataFrame:
@@ -83,7 +88,8 @@ def _grow_circles(uses: DataFrame, newcomers: DataFrame) -> DataFrame:
 
 def _themes(uses: DataFrame) -> DataFrame:
     """Each circle's ``_theme``, and its ``loyalty`` to it."""
-    cut = row_function(_cut_into_themes, "array<struct<seed: string, _theme: int, loyalty: double>>")
+    layout = "array<struct<seed: string, _theme: int, loyalty: double>>"
+    cut = row_function(_cut_into_themes, layout)
     return (
         uses.groupBy(*_QUESTION, "copies")
         .agg(F.collect_set("seed").alias("circles"))

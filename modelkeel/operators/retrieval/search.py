@@ -53,10 +53,10 @@ def visited_cells(
 ) -> tuple[DataFrame, DataFrame]:
     """A row per query and cell that it has to search, and one per passage with its cell: ``scope``.
 
-    There are as many cells as the square root of the passages. A query visits each cell whose centre
-    is nearly as close as its closest: one if it lies deep inside a cell, many if it lies between
-    them (Chen et al. 2021). How near that has to be depends on the data, and is measured as the
-    margin that would have found ``recall`` of the true neighbours of the `TRIAL_QUERIES`.
+    There are as many cells as the square root of the passages. A query visits each cell whose
+    centre is nearly as close as its closest: one if it lies deep inside a cell, many if it lies
+    between them (Chen et al. 2021). How near that has to be depends on the data. It is measured as
+    the margin that would have found ``recall`` of the true neighbours of the `TRIAL_QUERIES`.
     """
     probes = queries.selectExpr("0L AS scope", "id AS probe_id", "vector")
     candidates = passages.selectExpr("0L AS scope", "id AS candidate_id", "vector")
@@ -121,6 +121,7 @@ def _margin_needed(
         .groupBy(F.col("query_id").alias("probe_id"))
         .agg(F.collect_list("scope").alias("cells"))
     )
-    measured = trial.join(homes, "probe_id").withColumn("near", centres_by_angle("vector", centres, 3))
+    all_cells = centres_by_angle("vector", centres, math.inf)
+    measured = trial.join(homes, "probe_id").withColumn("near", all_cells)
     gaps = measured.selectExpr("explode(transform(cells, cell -> near[cell].gap)) AS gap")
     return (gaps.agg(F.percentile("gap", recall)).first()[0] or 0.0) + 1e-9

@@ -37,7 +37,7 @@ class Endpoint:
     """A client and how hard to press it.
 
     Timeouts and throttling are retried until they pass, or ``give_up_after`` seconds if that is
-    set; other server errors ``server_error_tries`` times. A retry waits as long as the answer asked.
+    set; other server errors ``server_error_tries`` times. A retry waits as long as it was asked to.
     Otherwise pauses double from ``first_pause`` up to ``longest_pause`` seconds, each shortened at
     random by up to the share ``jitter``. At most ``tasks`` x ``threads`` requests are in flight.
     """

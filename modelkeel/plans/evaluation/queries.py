@@ -75,7 +75,8 @@ def multilabel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score predicted spend per segment, with the median absolute error as a custom metric."""
-    rows = load_distinct(spark, data_dir, "production_rows", f"{_HAS_SPEND} AND segment IS NOT NULL")
+    is_usable = f"{_HAS_SPEND} AND segment IS NOT NULL"
+    rows = load_distinct(spark, data_dir, "production_rows", is_usable)
     pairs = pin(regression.finite_pairs(rows, "spend", "predicted_spend", ["segment"]))
     custom = {"custom_metric": regression.median_absolute_error}
     return regression.regression_scores(pairs, ["segment"], custom)

@@ -52,7 +52,8 @@ def answer_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         key="trace_id",
         folder="index_id",
     )
-    return answers.selectExpr("trace_id", "size(chunk_ids) AS hits", "chunk_ids", "cosines", "answer")
+    hits = F.size("chunk_ids").alias("hits")
+    return answers.select("trace_id", hits, "chunk_ids", "cosines", "answer")
 
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:

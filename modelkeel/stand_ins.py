@@ -127,7 +127,7 @@ def hashing_chat(messages: list[dict]) -> str:
 
 
 def counting_embedder(texts: list[str]) -> np.ndarray:
-    """An embedder that counts words by the sum of their bytes, so shared words bring texts close."""
+    """An embedder that counts words by the sum of their bytes: shared words bring texts close."""
     sums = ([sum(word) for word in text.encode().split()] for text in texts)
     slots = (np.array(own, int) % EMBEDDING_DIMENSIONS for own in sums)
     return np.array([np.bincount(own, minlength=EMBEDDING_DIMENSIONS) for own in slots])

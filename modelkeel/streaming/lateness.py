@@ -14,7 +14,7 @@ class Lateness:
     """How long after its event a row may be written.
 
     A watermark alone drops a late row or not depending on the micro-batch it lands in. Here rows
-    are judged by their own ``written_at``, and the watermark trails the latest ``written_at`` so far
+    are judged by their own ``written_at``, and the watermark trails the latest of those so far
     that, with files arriving in that order, it never drops one that passed. A row dated in the
     future therefore closes no window; it waits until its own is due.
     """

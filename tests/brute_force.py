@@ -574,7 +574,8 @@ def answer_from_documents(rows, data_dir):
         assert row["cosines"] == approx(sorted(cosines.values(), reverse=True)[:3], abs=1e-8)
         assert row["cosines"] == approx([cosines[name] for name in row["chunk_ids"]], abs=1e-8)
         blocks = ["Content: {content}\nSource: {url}".format(**chunks[n]) for n in row["chunk_ids"]]
-        assert row["answer"] == hashlib.sha256("\n\n".join([*blocks, question]).encode()).hexdigest()
+        prompt = "\n\n".join([*blocks, question])
+        assert row["answer"] == hashlib.sha256(prompt.encode()).hexdigest()
         assert row["hits"] == len(set(row["chunk_ids"]))
 
 
@@ -601,8 +602,8 @@ ADJUSTABLE = """segment IS NOT NULL AND offer IS NOT NULL AND age IS NOT NULL
 def least_squares_effects(data_dir):
     """Per segment, its size and the coefficients of offer and membership, if each arm has ten."""
     names = ["offer", "is_member", "age", "income", "debt_ratio"]
-    fitted = {}
-    for segment, own in grouped(run_sql(f"FROM baseline_rows WHERE {ADJUSTABLE}", data_dir), "segment").items():
+    usable, fitted = run_sql(f"FROM baseline_rows WHERE {ADJUSTABLE}", data_dir), {}
+    for segment, own in grouped(usable, "segment").items():
         design = np.array([[*(row[name] for name in names), 1] for row in own], float)
         slopes = np.linalg.lstsq(design, [row["spend"] for row in own])[0]
         arms = np.minimum(design.sum(axis=0), len(own) - design.sum(axis=0))

@@ -183,7 +183,9 @@ def test_distillation_recovers_from_an_outage_of_the_teacher(frame, output):
     questions = frame("id int, split string, question string", [(1, "train", "Why?")])
     with pytest.raises(TooManyFailuresError):
         finetuning.distill_answers(questions, output, lambda _: None, "id", "Be brief.")
-    taught = finetuning.distill_answers(questions, output, lambda _: '{"answer": 7}', "id", "Be brief.")
+    taught = finetuning.distill_answers(
+        questions, output, lambda _: '{"answer": 7}', "id", "Be brief."
+    )
     assert taught.first().messages[-1].content == "7"
 
 

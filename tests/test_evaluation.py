@@ -185,7 +185,8 @@ def test_a_policy_treats_the_segments_that_gain_and_judges_a_tiny_one_by_all_row
     )
     leaves = policy_tree(rows, "call", "spend", [], ["segment"], cost=5)
     gained = (100 * 8 + 100 * 12 + 4 * 1000 / 152) / 204
-    assert_rows(leaves.select("row_count", "effect", "treat"), [(100, 0, False), (204, gained, True)])
+    expected = [(100, 0, False), (204, gained, True)]
+    assert_rows(leaves.select("row_count", "effect", "treat"), expected)
     assert all(rows.where(leaf.condition).count() == leaf.row_count for leaf in leaves.collect())
 
 
@@ -193,12 +194,12 @@ def test_a_policy_treats_the_segments_that_gain_and_judges_a_tiny_one_by_all_row
 def test_the_error_tree_singles_out_the_rarest_of_many_categories(spark, merchants):
     rows = spark.range(30 * merchants + 25).selectExpr("concat('m', id DIV 30) AS merchant")
     nodes = error_tree(rows, ["merchant"], F.col("merchant") == f"m{merchants}")
-    assert_rows(nodes.where("is_leaf").select("row_count", "errors"), [(30 * merchants, 0), (25, 25)])
+    leaves = nodes.where("is_leaf").select("row_count", "errors")
+    assert_rows(leaves, [(30 * merchants, 0), (25, 25)])
     assert all(len(node.condition) < 100 for node in nodes.collect())
 
 
 def test_a_chat_model_gets_the_whole_history_by_default(spark):
-    turns = spark.range(2002).selectExpr(
-        "1 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "'2001' AS text"
-    )
+    role = "if(id % 2 = 0, 'user', 'assistant') AS role"
+    turns = spark.range(2002).selectExpr("1 AS conv_id", "id AS turn", role, "'2001' AS text")
     assert text.chat_scores(turns, text.chat_model(lambda seen: str(len(seen)))).first().exact_match

@@ -108,7 +108,7 @@ def test_a_rerun_judges_only_new_answers(spark, frame, output):
 
 
 @pytest.mark.parametrize(("long_words", "short_words"), [(150, 40), (1500, 100)])
-def test_a_theme_of_short_questions_is_not_crowded_out_by_a_wordy_one(frame, long_words, short_words):
+def test_a_wordy_theme_does_not_crowd_out_a_terse_one(frame, long_words, short_words):
     generator = random.Random(0)
     themes = [("long", long_words, 60, 180), ("short", short_words, 5, 120)]
     questions = [
@@ -120,14 +120,14 @@ def test_a_theme_of_short_questions_is_not_crowded_out_by_a_wordy_one(frame, lon
     named = topics.where("topic != 'disparate'")
     sizes = dict(named.groupBy("theme").count().collect())
     assert sizes["long"] > 160 and sizes["short"] > 110
-    assert named.select("theme", "topic").distinct().count() == named.select("topic").distinct().count()
+    themes_per_topic = named.groupBy("topic").agg(F.count_distinct("theme").alias("themes"))
+    assert themes_per_topic.where("themes > 1").isEmpty()
 
 
 def test_a_merged_action_keeps_ties_and_lists_its_groups(frame):
-    findings = frame(
-        "index_id string, metric string, topic string, confidence double",
-        [("i", "a", None, 1.0), ("i", "a", "x", 0.99), ("i", "b", "y", 0.99), ("i", "b", "z", 0.96)],
-    )
+    tests = [("a", None, 1.0), ("a", "x", 0.99), ("b", "y", 0.99), ("b", "z", 0.96)]
+    findings = frame("metric string, topic string, confidence double", tests)
+    findings = findings.withColumn("index_id", F.lit("i"))
     merged = diagnosis.merge_findings(findings).first()
     assert (merged.confidence, merged.leading_groups) == (0.99, ["a/x", "b/y"])
     assert (merged.bad_groups, merged.good_groups) == (["a", "a/x", "b/y", "b/z"], ["a", "b"])

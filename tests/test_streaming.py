@@ -147,5 +147,6 @@ def test_a_future_dated_span_closes_no_session(spark, deliver, output):
 def test_future_dated_envelopes_make_the_join_forget_nothing(spark, deliver, output):
     waves = after_a_future_row(lambda n: {"id": str(n), "correlationid": str(n), "data": "[{}]"})
     for stream in deliver(ENVELOPE_SCHEMA, *waves):
-        logs.start_joining(stream, stream, StreamOutput(output), "x int", "y int").awaitTermination()
+        query = logs.start_joining(stream, stream, StreamOutput(output), "x int", "y int")
+        query.awaitTermination()
     assert spark.read.parquet(f"{output}/joined").count() == 22
