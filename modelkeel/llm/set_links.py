@@ -34,10 +34,10 @@ class Tiling(NamedTuple):
     """Bounds on the work of one task. They change the cost, never the result."""
 
     shingles: int = 400_000
-    sets: int = 800
+    sets: int = 200
     """A tile holds about as many sets as fit both of these limits."""
     anchors: int = 16
-    stray_tiles: int = 4
+    stray_tiles: int = 8
     """With more tiles of strays than this, a family is split before they are compared."""
 
 
@@ -60,7 +60,7 @@ def families_of(memberships: DataFrame) -> DataFrame:
 def linked_components(members: DataFrame, threshold: Fraction, tiling: Tiling) -> DataFrame:
     """The ``component`` of each ``digest`` that is similar to another set of its family.
 
-    ``members`` must be stored, with one row per set: ``family``, ``digest``, ``size``, ``shingles``.
+    ``members`` must be stored, a row per set: ``family``, ``digest``, ``size`` and ``shingles``.
     """
     return _components(members, threshold, tiling, may_split=True).toDF("digest", "component")
 
@@ -197,4 +197,5 @@ def _split_by_rare_shingles(members: DataFrame, threshold: Fraction) -> DataFram
         .select(F.xxhash64("family", "shingle").alias("bucket"), F.xxhash64("digest").alias("node"))
     )
     families = families_of(pin_with_size(prefixes))
-    return nodes.drop("family").join(families, "node").select("family", "digest", "size", "shingles")
+    regrouped = nodes.drop("family").join(families, "node")
+    return regrouped.select("family", "digest", "size", "shingles")
