@@ -8,7 +8,8 @@ matrix product and returns only a spanning forest of their links, so pairs never
 2. The sets outside a family's largest component are its *strays*. Only they can still have a link
    that matters, so only their tiles are compared with all the others.
 3. A family with very many strays, such as pages that share a long template, is first split by the
-   prefix filter (Chaudhuri, Ganti and Kaushik 2006), which separates no two similar sets.
+   prefix filter (Chaudhuri, Ganti and Kaushik 2006), which separates no two similar sets. Its
+   counts also show which sets are most typical, and those become anchors for a second try.
 
 No link is lost at any step: the components are those that comparing all pairs would give.
 """
@@ -25,6 +26,7 @@ from modelkeel.functions.columns import or_else
 from modelkeel.llm.components import connected_components, lowest_connected
 from modelkeel.operators.core.frames import union_all
 from modelkeel.operators.core.joins import broadcast_if_small, join_per_key
+from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.workspace import pin_with_size
 
 _MATRIX_CELLS = 4_000_000
@@ -62,6 +64,7 @@ def linked_components(members: DataFrame, threshold: Fraction, tiling: Tiling) -
 
     ``members`` must be stored, a row per set: ``family``, ``digest``, ``size`` and ``shingles``.
     """
+    members = members.withColumn("is_typical", F.lit(False))
     return _components(members, threshold, tiling, may_split=True).toDF("digest", "component")
 
 
@@ -92,8 +95,9 @@ def _components(
         .where("tiles > 1")
         .drop("tiles")
     )
-    is_anchor = F.pmod(F.xxhash64("digest", "family"), "sets") < tiling.anchors
-    anchored = members.join(large, "family", "left").withColumn("probe", or_else(is_anchor, True))
+    is_drawn = F.pmod(F.xxhash64("digest", "family"), "sets") < tiling.anchors
+    is_anchor = or_else(is_drawn, True) | F.col("is_typical")
+    anchored = members.join(large, "family", "left").withColumn("probe", is_anchor)
     labels = connected_components(_compare(anchored, threshold, tiling))
     if large.isEmpty():
         return labels
@@ -110,7 +114,7 @@ def _components(
         probed = remaining.where("NOT wide").join(probes, "digest", "left").fillna(False, "probe")
         links.append(_compare(probed, threshold, tiling))
     if True in kinds:
-        parts = pin_with_size(_split_by_rare_shingles(remaining.where("wide"), threshold))
+        parts = pin_with_size(_split_by_rare_shingles(remaining.where("wide"), threshold, tiling))
         links.append(_components(parts, threshold, tiling, may_split=False))
     if not kinds:
         return labels
@@ -179,7 +183,7 @@ def _strays(members: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(broadcast_if_small(cores), ["family", "component"], "left_anti")
 
 
-def _split_by_rare_shingles(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _split_by_rare_shingles(members: DataFrame, threshold: Fraction, tiling: Tiling) -> DataFrame:
     """The members in smaller families, without those that can be similar to none.
 
     A set that lacks all of another's rarest shingles, more than ``1 - threshold`` of them, is not
@@ -190,12 +194,22 @@ def _split_by_rare_shingles(members: DataFrame, threshold: Fraction) -> DataFram
     counts = held.groupBy("family", "shingle").count()
     required = F.expr(f"(size * {threshold.numerator} - 1) DIV {threshold.denominator} + 1")
     rank = F.row_number().over(Window.partitionBy("digest").orderBy("count", "shingle"))
-    prefixes = (
+    prefixes = pin_with_size(
         join_per_key(held, counts, ["family", "shingle"])
         .withColumn("rank", rank)
         .where((F.col("rank") <= F.col("size") - required + 1) & (F.col("count") > 1))
-        .select(F.xxhash64("family", "shingle").alias("bucket"), F.xxhash64("digest").alias("node"))
+        .selectExpr(
+            "xxhash64(family, shingle) AS bucket",
+            "xxhash64(digest) AS node",
+            "(rank - 1 + 1 / count) / size AS oddness",
+        )
+    )
+    families = families_of(prefixes)
+    oddness = prefixes.groupBy("node").agg(F.min("oddness").alias("oddness")).join(families, "node")
+    typical = top_per_group(oddness, ["family"], ["oddness", "node"], tiling.anchors)
+    return (
+        nodes.drop("family")
+        .join(families, "node")
+        .join(typical.select("node", "place"), "node", "left")
+        .selectExpr("family", "digest", "size", "shingles", "place IS NOT NULL AS is_typical")
     )
-    families = families_of(pin_with_size(prefixes))
-    regrouped = nodes.drop("family").join(families, "node")
-    return regrouped.select("family", "digest", "size", "shingles")
