@@ -8,7 +8,7 @@ from modelkeel.cli import options
 from modelkeel.cli.options import Run
 from modelkeel.functions.columns import formulas
 from modelkeel.functions.text import words
-from modelkeel.jobs import datasets, finetuning
+from modelkeel.jobs import datasets, finetuning, multimodal
 from modelkeel.operators.datasets import conversations
 from modelkeel.operators.datasets.sampling import STYLES, Sampling
 
@@ -106,4 +106,31 @@ def _add_records(parser: ArgumentParser, about: str) -> None:
     parser.add_argument("--key", default="record_id", help="unique column that orders the records")
 
 
-COMMANDS = (sample, craft_prompts, finetune_data, distill)
+def multimodal_data(parser: ArgumentParser) -> Run:
+    """Make training and validation examples from labelled images with text and tabular features."""
+    options.add_table(parser, "table with a label, an image path and features")
+    parser.add_argument("--label", default="label", help="column of the class")
+    parser.add_argument("--image", default="image_path", help="column of the image's path")
+    parser.add_argument("--keep", nargs="+", default=[], help="columns to copy as they are")
+    parser.add_argument("--drop", nargs="+", default=[], help="columns to leave out")
+    parser.add_argument("--text", nargs="+", default=[], help="columns to tokenize")
+    options.add_kinds(parser, "columns to treat")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        kinds = args.numerical, args.categorical, args.text
+        columns = multimodal.Modalities(args.label, args.image, args.keep, args.drop, *kinds)
+        multimodal.prepare_multimodal_examples(options.table(spark, args), args.output, columns)
+
+    return run
+
+
+def export_images(parser: ArgumentParser) -> Run:
+    """Export images as numbered files, with a manifest of their class names."""
+    options.add_table(parser, "table of path, content and class_id")
+    parser.add_argument("--classes", nargs="+", required=True, help="class names, from id 0 on")
+    return lambda spark, args: datasets.export_labelled_images(
+        options.table(spark, args), args.output, args.classes
+    )
+
+
+COMMANDS = (sample, craft_prompts, finetune_data, distill, multimodal_data, export_images)

@@ -67,7 +67,8 @@ def prepare_multimodal_examples(
 
     def fit_codes(name: str) -> DataFrame:
         code = F.col("class_id") + (0 if name == columns.label else 1)
-        codes = class_ids(train, name).select(name, code.cast("int").alias(f"{name}_code"))
+        numbered = class_ids(train.select(F.col(name).alias("value")), "value")
+        codes = numbered.select("value", code.cast("int")).toDF(name, f"{name}_code")
         return store(codes, f"{output}/encodings/{name}")
 
     averages = (or_else(F.avg(finite(name)), 0.0) for name in columns.numerical)

@@ -295,3 +295,62 @@ def test_stream_commands_write_what_has_closed(spark, run, tmp_path, output, com
     options = "--input {input} --state-partitions 1"
     assert run(f"{command} {options}", {"a.jsonl": lines(*arrivals)}) == 0
     assert spark.read.parquet(f"{output}/{table}").count() == rows
+
+
+def test_scheduled_runs_read_only_their_own_folders_and_replace_only_their_window(
+    spark, run, output
+):
+    def span(trace_id, ended):
+        times = dict.fromkeys(["start_time", "end_time"], f"2025-03-01 {ended}:00")
+        payloads = {"inputs": "in", "output": "out"}
+        return json.dumps({"trace_id": trace_id, "span_id": "s", "attributes": payloads, **times})
+
+    files = {"2025/03/01/12/a.jsonl": span("noon", "12:30")}
+    files["2025/03/01/20/a.jsonl"] = f"{span('late', '12:31')}\n{span('evening', '20:30')}"
+    for window in (WINDOW, "--start 2025-03-01T20:00 --end 2025-03-01T21:00", WINDOW):
+        assert run(f"ingest-trace-window --input {{input}} {window}", files) == 0
+    for table in ("spans", "traces"):
+        stored = spark.read.parquet(f"{output}/{table}")
+        assert_rows(stored.select("trace_id"), [("noon",), ("evening",)])
+    for option, count in (("", 2), ("--max-delay-hours 2", 1)):
+        assert run(f"ingest-spans --input {{input}} {WINDOW} {option}", to=f"{output}/typed") == 0
+        assert spark.read.parquet(f"{output}/typed").count() == count
+
+
+def test_a_monitor_publishes_its_signals_under_one_manifest(run, output):
+    sides = "--format csv-lines --baseline {input}/old.csv --target {input}/new.csv"
+    files = {"old.csv": "y,x\na,a\nb,b\n", "new.csv": "y,x\na,a\na,b\na,\n"}
+    performance = {"classes": ["y", "x"], "thresholds": {"Accuracy": 0.6}}
+    signals = json.dumps({"data_quality": {}, "model_performance": performance})
+    assert run(f"""monitor {sides} --signals '{{"data_drifts": {{}}}}'""", files) == 1
+    assert run(f"monitor {sides} --signals '{signals}'") == 0
+    manifest = json.loads(Path(output, "manifest.json").read_text())["signals"]
+    assert list(manifest) == ["data_quality", "model_performance"]
+    quality = [line["metric"] for line in json_lines(f"{output}/{manifest['data_quality']}")]
+    assert [m["group"]["value"] for m in quality if m["name"] == "RowCount"] == [3]
+    assert [alert["metric_value"] for alert in json_lines(f"{output}/alerts")] == [0.5]
+
+
+def test_from_documents_to_evaluated_answers(spark, run, tmp_path, output):
+    asked = lines({"query_id": 1, "question": "is the sky blue"}, {"query_id": 2, "question": " "})
+    files = {"docs/a.txt": "the sky is blue", "docs/b.txt": "grass grows", "asked.jsonl": asked}
+    assert run("chunk-documents --input {input}/docs", files, to=tmp_path / "chunks") == 0
+    tables = f"--input {{input}}/asked.jsonl --chunks {tmp_path}/chunks --top 1"
+    stand_in = "modelkeel.stand_ins"
+    models = f"--embedder {stand_in}:counting_embedder --chat {stand_in}:hashing_chat"
+    assert run(f"answer-questions {tables} {models}", to=tmp_path / "run") == 0
+    (answer,) = spark.read.parquet(f"{tmp_path}/run/answers").collect()
+    assert answer.context == "Content: a.txt\nthe sky is blue\nSource: a.txt"
+    judge = f"--judge {stand_in}:cited_overlap_judge"
+    assert run(f"evaluate-answers --input {tmp_path}/run/answers {judge}") == 0
+    means = json.loads(Path(output, "means.json").read_text())
+    assert list(means.values()) == [1, 1, 5, None, None]
+
+
+def test_image_commands(frame, run, tmp_path, output):
+    images = frame("path string, content binary, class_id int", [("a.png", b"made up", 0)])
+    images.write.parquet(f"{tmp_path}/input")
+    assert run("export-images --input {input} --classes cat") == 0
+    assert run("multimodal-data --input {input} --label class_id --image path --drop content") == 0
+    assert json_lines(f"{output}/manifest")[0]["label"] == "cat"
+    assert json_lines(f"{output}/examples") == [{"path": "a.png", "numbers": [], "tokens": []}]

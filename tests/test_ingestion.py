@@ -12,7 +12,7 @@ from modelkeel.functions.times import TimeWindow
 from modelkeel.jobs import ingestion
 from modelkeel.operators.core.point_in_time import FeatureSet
 from modelkeel.operators.ingestion import envelopes, span_trees
-from modelkeel.operators.ingestion.spans import expand_io, spans_of_type
+from modelkeel.operators.ingestion.spans import embedding_calls, expand_io, spans_of_type
 from modelkeel.sources.files import write_files
 from modelkeel.sources.logs import fetch_payloads
 from tests.support import assert_rows, assert_same, records
@@ -135,3 +135,26 @@ def test_a_span_type_is_recognised_however_its_json_spells_it(frame):
     texts = ['{"span_type": "LLM"}', r'{"span_type": "L\u004cM"}', '{"name": "LLM"}', "LLM", None]
     rows = frame("n int, attributes string", list(enumerate(texts)))
     assert_rows(spans_of_type(rows, ["LLM"]).select("n"), [(0,), (1,)])
+
+
+def test_embeddings_come_from_the_first_such_event_and_else_from_the_attribute(frame):
+    def logged(text):
+        return json.dumps([{"embedding.text": text, "embedding.vector": "<2>"}] * 2)
+
+    attributes = {"span_type": "Embedding", "embedding.embeddings": logged('"é"')}
+    named = json.dumps(attributes | {"embedding.model": "asked", "embedding.response.model": "got"})
+    event = "embedding.embeddings"
+    spans = frame(
+        """trace_id string, span_id string, attributes string,
+        events array<struct<name: string, payload: string>>""",
+        [
+            ("t", "attribute", json.dumps(attributes), None),
+            ("t", "event", named, [(event, logged("first")), (event, logged("second"))]),
+            ("t", "null", named, [(event, None)]),
+            ("t", "mixed", named, [(event, '[{"embedding.text": "a"}, 1]')]),
+            ("t", "other", '{"span_type": "LLM"}', [(event, logged("a"))]),
+        ],
+    )
+    expected = [("attribute", "unknown", ['"é"'] * 2, ["<2>"] * 2), ("null", "got", [], [])]
+    expected += [("event", "got", ["first"] * 2, ["<2>"] * 2), ("mixed", "got", [], [])]
+    assert_rows(embedding_calls(spans).drop("trace_id"), expected)

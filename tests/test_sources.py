@@ -13,7 +13,7 @@ from modelkeel import workspace
 from modelkeel.errors import InvalidInputError, NoDataError
 from modelkeel.functions.times import TimeWindow
 from modelkeel.sources import reports
-from modelkeel.sources.database import configured_database
+from modelkeel.sources.database import configured_database, text_column_types
 from modelkeel.sources.files import read_files, write_files
 from modelkeel.sources.journal import journaled
 from modelkeel.sources.logs import read_log_window, write_hour_folders
@@ -204,3 +204,10 @@ def test_a_journal_spreads_one_input_split_over_the_allowed_tasks(spark, output,
 
     called = journaled(spark.range(300, numPartitions=1), call, output, tasks=tasks)
     assert (called.count(), called.select("task").distinct().count()) == (300, expected)
+
+
+def test_a_database_takes_text_of_any_length(spark, frame, output):
+    rows = [("short", "é" * 50_000)]
+    table, database = frame("name string, body string", rows), configured_database(spark, output)
+    database.write(table, "notes", text_column_types(table))
+    assert_rows(database.read(spark, "SELECT * FROM notes"), rows)
