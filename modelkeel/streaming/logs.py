@@ -40,10 +40,10 @@ def start_joining(
     """
 
     def elements(envelopes: DataFrame, fields: str) -> DataFrame:
-        resolved = fetch_payloads(envelopes.where("correlationid IS NOT NULL"), payload_root)
-        flat = flatten_payloads(resolved, fields, ["event_time", "written_at"])
-        identity = ["envelope_id", "correlationid", "event_instant"]
-        return lateness.on_time(flat, "event_time").dropDuplicates(identity)
+        on_time = lateness.on_time(envelopes.where("correlationid IS NOT NULL"), "event_time")
+        resolved = fetch_payloads(on_time, payload_root)
+        flat = flatten_payloads(resolved, fields, ["event_time", "event_instant"])
+        return flat.dropDuplicates(["envelope_id", "correlationid", "event_instant"])
 
     asked, answered = F.col("i.event_instant"), F.col("o.event_instant")
     is_pair = F.expr("i.correlationid = o.correlationid") & answered.between(asked, asked + within)

@@ -113,9 +113,10 @@ def test_a_session_lasts_through_exactly_five_quiet_minutes(spark, deliver, outp
 
 
 def after_a_future_row(fields):
-    """A row dated three days ahead, two waves of on-time rows, and one that closes all windows."""
+    """A row dated three days ahead, then two waves of on-time rows and one that closes all."""
     on_time = [timed(number / 10, **fields(number)) for number in range(1, 21)]
-    return [timed(4320, -4320, **fields(0))], on_time[:9], on_time[9:], [timed(9999, **fields(99))]
+    closing = timed(9999, **fields(99))
+    return [timed(4320, -4320, **fields(0))], on_time[:9], [*on_time[9:], closing]
 
 
 def test_a_future_dated_call_closes_no_usage_window(spark, deliver, output):
