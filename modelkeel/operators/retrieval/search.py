@@ -70,13 +70,13 @@ def visited_cells(
     filed = pin(candidates.withColumn("cell", centres_by_angle("vector", centres, 0)[0]["cell"]))
     # Leaving out empty cells gives every query at least one passage.
     occupied = sorted(cell for (cell,) in filed.select("cell").distinct().collect())
-    numbers = small_table(passages.sparkSession, enumerate(occupied), "scope long, cell long")
-    filed = filed.drop("scope").join(F.broadcast(numbers), "cell").drop("cell")
+    numbers = small_table(passages.sparkSession, enumerate(occupied), "home long, cell long")
+    filed = filed.join(F.broadcast(numbers), "cell")
     asked = max(probes.count(), 1)
     is_tried = random_fraction(seed, "probe_id") < (TRIAL_QUERIES + math.isqrt(asked)) / asked
     margin = _margin_needed(pin(probes.where(is_tried)), filed, centres[occupied], k, recall)
     visits = F.explode(centres_by_angle("vector", centres[occupied], margin)["cell"])
-    return probes.withColumn("scope", visits), filed
+    return probes.withColumn("scope", visits), filed.withColumn("scope", F.col("home"))
 
 
 def rerank(hits: DataFrame, passages: DataFrame, k: int) -> DataFrame:
@@ -116,10 +116,10 @@ def _margin_needed(
     trial: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float
 ) -> float:
     homes = (
-        _hits(trial, filed.withColumn("scope", F.lit(0).cast("long")), k)
-        .join(filed.selectExpr("candidate_id AS passage_id", "scope"), "passage_id")
+        _hits(trial, filed, k)
+        .join(filed.selectExpr("candidate_id AS passage_id", "home"), "passage_id")
         .groupBy(F.col("query_id").alias("probe_id"))
-        .agg(F.collect_list("scope").alias("cells"))
+        .agg(F.collect_list("home").alias("cells"))
     )
     all_cells = centres_by_angle("vector", centres, math.inf)
     measured = trial.join(homes, "probe_id").withColumn("near", all_cells)

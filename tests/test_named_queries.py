@@ -18,9 +18,12 @@ CALL_A_MODEL = """answer_from_documents batch_score_requests benchmark_inference
     distill_conversations distill_reasoned_answers judge_retrieval_lookups rag_chat_metrics
     trace_index_actions trace_quality_alerts"""
 FINISH_AN_AGGREGATE = """best_treatments categorical_drift_tests index_action_analyzer ks_drift_test
-    question_topics retrieval_score_tests treatment_effects treatment_policy_tree"""
+    frechet_distance question_topics retrieval_score_tests treatment_effects treatment_policy_tree"""
 FIND_A_SUBSEQUENCE = "rouge_scores"
-PER_ROW_PYTHON = f"{CALL_A_MODEL} {FINISH_AN_AGGREGATE} {FIND_A_SUBSEQUENCE}".split()
+LINK_A_SMALL_TRACE = "assemble_traces scheduled_trace_ingestion"
+PER_ROW_PYTHON = " ".join(
+    [CALL_A_MODEL, FINISH_AN_AGGREGATE, FIND_A_SUBSEQUENCE, LINK_A_SMALL_TRACE]
+).split()
 
 
 def check(spark, data_dir, name):
