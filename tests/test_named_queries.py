@@ -17,8 +17,9 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 CALL_A_MODEL = """answer_from_documents batch_score_requests benchmark_inference generate_qa_pairs
     distill_conversations distill_reasoned_answers judge_retrieval_lookups rag_chat_metrics
     trace_index_actions trace_quality_alerts"""
-FINISH_AN_AGGREGATE = """best_treatments categorical_drift_tests index_action_analyzer ks_drift_test
-    frechet_distance question_topics retrieval_score_tests treatment_effects treatment_policy_tree"""
+FINISH_AN_AGGREGATE = """best_treatments categorical_drift_tests frechet_distance ks_drift_test
+    index_action_analyzer question_topics retrieval_score_tests treatment_effects
+    treatment_policy_tree"""
 FIND_A_SUBSEQUENCE = "rouge_scores"
 LINK_A_SMALL_TRACE = "assemble_traces scheduled_trace_ingestion"
 PER_ROW_PYTHON = " ".join(
