@@ -69,10 +69,14 @@ def drop_near_duplicates(
     That also holds for repeated rows and ids; a hash of the text breaks a tie.
     """
     rows = keyed(docs, id_column, text_column)
-    key = F.struct(*KEY)
-    firsts = _grouped(rows, similarity).where(key == F.col("first")).select("first").distinct()
-    distinct = rows.select("row", key.alias("first")).dropDuplicates(["first"])
-    return unpacked(distinct.join(firsts, "first", "left_semi"))
+    key = F.struct(*KEY).alias("key")
+    verdicts = pin_with_size(
+        _grouped(rows, similarity).groupBy(key, (key == F.col("first")).alias("stays")).count()
+    )
+    leaving = broadcast_if_small(verdicts.where("NOT stays").select("key"))
+    kept = rows.select("row", key).join(leaving, "key", "left_anti")
+    has_repeated_rows = not verdicts.where("stays AND count > 1").isEmpty()
+    return unpacked(kept.dropDuplicates(["key"]) if has_repeated_rows else kept)
 
 
 def _grouped(rows: DataFrame, similarity: Similarity) -> DataFrame:
