@@ -10,7 +10,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelkeel.llm.decontamination import with_contamination
+from modelkeel.llm.decontamination import drop_contaminated
 from modelkeel.llm.mixing import with_shuffle_key
 from modelkeel.llm.near_duplicates import Similarity, drop_near_duplicates
 from modelkeel.llm.queries import export_tokens, mix_to_weights, score_quality
@@ -34,8 +34,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no ten-word passage of the benchmark, and no whole shorter item."""
-    marked = with_contamination(_showing(docs, "doc_id", "text"), load(spark, sf_dir, "benchmark"))
-    return unpacked(marked.where("NOT contaminated"))
+    return drop_contaminated(docs, load(spark, sf_dir, "benchmark"), window=10)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

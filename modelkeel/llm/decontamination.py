@@ -45,18 +45,10 @@ def with_contamination(
     A null text has no words. Rows are judged by their text, whether or not their id is null or
     repeated. With an empty benchmark every document is clean.
     """
-    if not 0 < gram <= window:
-        raise InvalidInputError(f"A k-gram of {gram} words does not fit a window of {window}.")
     rows = keyed(docs, id_column, text_column)
     items = benchmark.select(*named({"item": item_column, "text": item_text_column}))
-    wanted = pin_with_size(_item_windows(items, window, gram))
-    # At most ``window`` different values.
-    lengths = sorted(row.length for row in wanted.select("length").distinct().collect())
-    known = broadcast_if_small(wanted.select("fingerprint").distinct())
-    hits = _winnow(rows, lengths or [window], gram).join(known, "fingerprint", "left_semi")
     found = (
-        _extend(hits)
-        .join(wanted.select("passage", "items"), "passage")
+        _shared_windows(rows, items, window, gram)
         .groupBy(*KEY)
         .agg(_sorted_union("covered").alias("marked"), _sorted_union("items").alias("items"))
     )
@@ -72,6 +64,35 @@ def with_contamination(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    gram: int = 5,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    item_text_column: str = "text",
+) -> DataFrame:
+    """The rows that `with_contamination` finds clean, unchanged; if few go, without a shuffle."""
+    rows = keyed(docs, id_column, text_column)
+    items = benchmark.select(*named({"item": F.lit(0), "text": item_text_column}))
+    key = F.struct(*KEY).alias("key")
+    leaving = broadcast_if_small(_shared_windows(rows, items, window, gram).select(key).distinct())
+    return unpacked(rows.select("row", key).join(leaving, "key", "left_anti"))
+
+
+def _shared_windows(rows: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each occurrence of a benchmark window: the words it has ``covered``, and its ``items``."""
+    if not 0 < gram <= window:
+        raise InvalidInputError(f"A k-gram of {gram} words does not fit a window of {window}.")
+    wanted = pin_with_size(_item_windows(items, window, gram))
+    # At most ``window`` different values.
+    lengths = sorted(row.length for row in wanted.select("length").distinct().collect())
+    known = broadcast_if_small(wanted.select("fingerprint").distinct())
+    hits = _winnow(rows, lengths or [window], gram).join(known, "fingerprint", "left_semi")
+    return _extend(hits).join(wanted.select("passage", "items"), "passage")
+
+
 def _words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
 

@@ -6,7 +6,7 @@ import pytest
 
 from modelkeel.errors import InvalidInputError
 from modelkeel.llm import queries
-from modelkeel.llm.decontamination import with_contamination
+from modelkeel.llm.decontamination import drop_contaminated, with_contamination
 from modelkeel.operators.core import joins
 from modelkeel.plans.catalog import stated_sql
 from tests.llm.support import plain_words, prose
@@ -70,6 +70,8 @@ def test_odd_rows_on_both_sides(odd_corpus, frame):
     found = marked.select("doc_id", "n_hit", "item_ids")
     clean = [(doc_id, 0, []) for doc_id in (1, 2, 3, 5, 6, None)]
     assert_rows(found, [*clean, (4, 12, [4]), (6, 40, [6]), (6, 40, [6]), (None, 3, [])])
+    remaining = drop_contaminated(odd_corpus, frame(ITEMS, items))
+    assert_rows(remaining.select("doc_id"), [row[:1] for row in clean])
     assert with_contamination(odd_corpus, frame(ITEMS, [])).where("NOT contaminated").count() == 10
 
 
