@@ -11,10 +11,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.llm.decontamination import drop_contaminated
-from modelkeel.llm.mixing import with_shuffle_key
 from modelkeel.llm.near_duplicates import Similarity, drop_near_duplicates
 from modelkeel.llm.queries import export_tokens, mix_to_weights, score_quality
 from modelkeel.llm.rows import packed, unpacked
+from modelkeel.llm.token_files import stored_order
 from modelkeel.plans.tables import load
 from modelkeel.session import build_session
 from modelkeel.sources.tables import store
@@ -46,8 +46,7 @@ def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None
 ) -> DataFrame:
     """Write every copy as token ids in the order of the mix; one row per copy, read back."""
-    mixed = with_shuffle_key(docs.select("doc_id", "text"))
-    return export_tokens(mixed, path or new_folder(spark, "token-files"), order=("shuffle_key",))
+    return export_tokens(docs, path or new_folder(spark, "token-files"), stored_order())
 
 
 STAGES = [

@@ -88,15 +88,6 @@ def mix_sources(
     return repeated.repartitionById(partitions, partition).sortWithinPartitions("shuffle_key")
 
 
-def with_shuffle_key(
-    mixed: DataFrame, seed: int = 0, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Give a mix that was stored without ``copy`` and ``shuffle_key`` those columns back."""
-    rows = keyed(mixed, id_column, text_column)
-    counted = rows.groupBy(*KEY, "row").agg(F.count("*").alias("copies"))
-    return _explode_copies(counted, seed, spread=False)
-
-
 def poisson_quantiles(probabilities: np.ndarray, mean: float) -> np.ndarray:
     """The smallest counts at which a Poisson distribution reaches the given probabilities.
 

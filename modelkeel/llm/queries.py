@@ -9,6 +9,7 @@
 """
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,7 +114,7 @@ def mix_to_weights(docs: DataFrame) -> DataFrame:
 
 
 def export_tokens(
-    docs: DataFrame, path: str, order: tuple[str, ...] = (), tokenizer_dir: str | None = None
+    docs: DataFrame, path: str, order: Sequence[Column] = (), tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write token files, and return each document's place, length and CRC-32 as read from them.
 

@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import ColumnOrName
@@ -96,6 +96,12 @@ def write_token_files(
     table.coalesce(1).write.parquet(f"{path}/frequencies")
 
 
+def stored_order() -> list[Column]:
+    """An ``order`` for a table read straight from files: the one in which Spark wrote its rows."""
+    file = F.input_file_name()
+    return [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
+
+
 def read_token_files(
     spark: SparkSession, path: str, start: int = 0, stop: int = 2**63 - 1, as_bytes: bool = False
 ) -> DataFrame:

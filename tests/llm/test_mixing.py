@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
 from modelkeel.llm import queries
-from modelkeel.llm.mixing import mix_sources, poisson_quantiles, repetition_rates, with_shuffle_key
+from modelkeel.llm.mixing import mix_sources, poisson_quantiles, repetition_rates
 from tests.support import assert_rows, data_folder
 
 
@@ -52,13 +52,11 @@ def test_the_mix_reaches_its_weights_and_is_shuffled_throughout(skewed):
     assert len(copies) == len(rows) and all((doc, max(n - 1, 0)) in copies for doc, n in copies)
 
 
-def test_the_seed_decides_the_mix_and_its_order_can_be_restored(skewed):
+def test_the_seed_decides_the_mix_and_the_partitioning_does_not(skewed):
     rates = repetition_rates(skewed, {}, other_weight=1, total=3000)
-    mixed = mix_sources(skewed, rates, seed=1)
-    rows = mixed.collect()
+    rows = mix_sources(skewed, rates, seed=1).collect()
     assert rows == mix_sources(skewed.repartition(7), rates, seed=1).collect()
     assert rows != mix_sources(skewed, rates, seed=2).collect()
-    assert rows == with_shuffle_key(mixed.select(skewed.columns), 1).sort("shuffle_key").collect()
 
 
 def test_one_document_may_make_up_the_whole_mix(corpus):

@@ -13,7 +13,12 @@ from tokenizers import Tokenizer
 
 from modelkeel.errors import InvalidInputError
 from modelkeel.llm import queries, rans, tokenizing
-from modelkeel.llm.token_files import Tokenization, read_token_files, write_token_files
+from modelkeel.llm.token_files import (
+    Tokenization,
+    read_token_files,
+    stored_order,
+    write_token_files,
+)
 from modelkeel.llm.tokenizing import TextEncoder
 from modelkeel.plans.tables import load
 from tests.llm.support import odd_documents, prose, tokenizer_file
@@ -106,6 +111,18 @@ def test_blocks_follow_the_given_order_and_a_range_reads_only_its_documents(
     assert_rows(middle, expected[40:55])
 
 
+def test_the_stored_order_holds_across_files_and_their_splits(spark, tmp_path, output):
+    docs = spark.range(3000, numPartitions=3).selectExpr("-id AS doc_id", "md5(string(id)) AS text")
+    docs.write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/docs")
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", 15_000)
+    stored = reader.read.parquet(f"{tmp_path}/docs")
+    write_token_files(stored, output, Tokenization(tokenizer_file(), 1), stored_order())
+    rows = read_token_files(spark, output).orderBy("start").collect()
+    assert stored.rdd.getNumPartitions() > 3
+    assert [-row.doc_id for row in rows] == list(range(3000))
+
+
 def test_odd_rows_are_all_written(spark, odd_corpus, output, ids_of):
     write_token_files(odd_corpus, output, Tokenization(tokenizer_file(), 1, by_word=True))
     rows = read_token_files(spark, output).orderBy("start").collect()
