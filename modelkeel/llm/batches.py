@@ -33,6 +33,8 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         stop = min(int(np.searchsorted(ends, filled)) + 1, len(texts))
         yield slice(first, stop)
         first = stop
+    # A worker outlives its task, and would keep its largest working set beside later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
