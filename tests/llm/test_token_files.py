@@ -111,6 +111,16 @@ def test_blocks_follow_the_given_order_and_a_range_reads_only_its_documents(
     assert_rows(middle, expected[40:55])
 
 
+def test_blocks_stay_small_however_large_a_partition_is(spark, output):
+    text = prose(1, 2000)
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    write_token_files(docs, output, Tokenization(tokenizer_file(), 1, by_word=True))
+    blocks = spark.read.parquet(f"{output}/blocks")
+    most, total = blocks.selectExpr("max(size(doc_ids))", "sum(size(doc_ids))").first()
+    assert total == 1000
+    assert (most - 1) * len(text.encode()) < 2 << 20
+
+
 def test_the_stored_order_holds_across_files_and_their_splits(spark, tmp_path, output):
     docs = spark.range(3000, numPartitions=3).selectExpr("-id AS doc_id", "md5(string(id)) AS text")
     docs.write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/docs")
