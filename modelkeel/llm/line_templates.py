@@ -38,7 +38,9 @@ class TemplateTree(NamedTuple):
     """Lines of one template agree in both this share and this number of tokens, or in all."""
     min_tokens: int = 3
     min_literal_tokens: int = 2
-    """Shorter lines, and templates with fewer tokens besides wildcards, recur by chance."""
+    min_slight_documents: int = 25
+    """A template with fewer tokens, or fewer besides wildcards and values, is *slight*. It recurs
+    by chance more easily, so it needs this many documents as well."""
 
 
 def drop_template_lines(
@@ -51,7 +53,8 @@ def drop_template_lines(
 
     Other lines keep their order and their bytes. A text that loses all its lines becomes empty, and
     a null one stays null. Rows with the same id, null or not, and the same text count as one
-    document, as do repeats of a line within a document.
+    document, as do repeats of a line within a document. Every line that is not blank is counted;
+    one made of values alone matches only lines with the same values.
     """
     rows = keyed(docs, id_column, text_column)
     lines, recurring, _ = _parse(rows, tree)
@@ -85,10 +88,10 @@ def _parse(rows: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, D
     candidates = candidates.withColumn("shape_id", F.xxhash64("shape"))
     shapes = candidates.groupBy("shape_id", "leaf", "shape").agg(_documents())
     templates = pin_with_size(_generalise(pin_with_size(shapes), tree))
-    lines = candidates.join(templates, "shape_id").select(*KEY, "number", "template_id")
+    lines = candidates.join(templates, "shape_id").select(*KEY, "number", "template_id", "needed")
     lines = pin_with_size(lines)
-    counted = lines.groupBy("template_id").agg(_documents())
-    return lines, counted.where(F.col("documents") >= tree.min_documents), templates
+    counted = lines.groupBy("template_id", "needed").agg(_documents())
+    return lines, counted.where("documents >= needed"), templates
 
 
 def _documents() -> Column:
@@ -104,23 +107,29 @@ def _lines_in_busy_leaves(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     size = F.size("tokens")
     path = [size, *(_masked(F.get("tokens", level)) for level in range(tree.leading_tokens))]
     lines = rows.select(*KEY, F.posexplode(lines_of("text")).alias("number", "line"))
+    # Masking would leave nothing to tell lines of values apart, so each is a leaf of its own.
+    verbatim = F.when(F.forall("tokens", lambda t: t.rlike(_VALUE)), F.array_join("tokens", " "))
     routed = (
         with_evaluated(lines, tokens=words("line"))
-        .where(size >= tree.min_tokens)
-        .withColumn("leaf", F.xxhash64(*path))
+        .where(size > 0)
+        .withColumn("leaf", F.xxhash64(*path, verbatim))
     )
     busy = routed.groupBy("leaf").agg(_documents()).where(F.col("documents") >= tree.min_documents)
+    shape = F.coalesce(verbatim, F.array_join(F.transform("tokens", _masked), " "))
     return routed.join(broadcast_if_small(busy.select("leaf")), "leaf", "left_semi").select(
-        *KEY, "number", "leaf", F.array_join(F.transform("tokens", _masked), " ").alias("shape")
+        *KEY, "number", "leaf", shape.alias("shape")
     )
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct shape that can have one.
+    """The ``template`` of each distinct shape that can have one, and the documents ``needed``.
 
     A token's *support* is how often its leaf has it at that position. A line's best supported
     tokens, as many as have to agree, are its core. A token with at most half the support of the
     weakest of these, or with too little to recur, is a variable field.
+
+    A shape whose template is slight is also counted as it stands, and only so if the template has
+    nothing but wildcards.
     """
     each_token = F.posexplode(F.split("shape", " ")).alias("position", "token")
     slots = shapes.select("*", each_token).select(
@@ -149,9 +158,26 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     literal = entries(constant, lambda n: tokens[n])
     variable = entries(F.array_except(places(size), constant), lambda _: F.lit(WILDCARD))
     cored = with_evaluated(rated, tokens=F.split("shape", " ")).where(weakest.isNotNull())
+    general = F.col("general")
+    readings = (
+        F.when(_literal_count(general) == 0, F.array(tokens))
+        .when(_is_slight(general, tree), F.array_distinct(F.array(general, tokens)))
+        .otherwise(F.array(general))
+    )
+    higher = max(tree.min_documents, tree.min_slight_documents)
+    needed = F.when(_is_slight(F.col("template"), tree), higher).otherwise(tree.min_documents)
     return (
-        with_evaluated(cored, template=F.sort_array(F.concat(literal, variable))["token"])
-        .where(F.size(F.array_remove("template", WILDCARD)) >= tree.min_literal_tokens)
-        .select("shape_id", F.array_join("template", " ").alias("template"))
+        with_evaluated(cored, general=F.sort_array(F.concat(literal, variable))["token"])
+        .select("shape_id", F.explode(readings).alias("template"))
+        .select("shape_id", F.array_join("template", " ").alias("template"), needed.alias("needed"))
         .withColumn("template_id", F.xxhash64("template"))
     )
+
+
+def _literal_count(template: Column) -> Column:
+    return F.size(F.filter(template, lambda token: _masked(token) != WILDCARD))
+
+
+def _is_slight(template: Column, tree: TemplateTree) -> Column:
+    is_short = F.size(template) < tree.min_tokens
+    return is_short | (_literal_count(template) < tree.min_literal_tokens)

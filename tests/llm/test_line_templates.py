@@ -44,6 +44,28 @@ def test_documents_are_counted_not_lines(corpus):
     assert cleaned(corpus(texts), min_documents=2) == ["", "", *texts[2:]]
 
 
+def test_short_lines_and_templates_of_one_word_go_from_a_higher_count_on(corpus):
+    bodies = [f"{prose(n, 2)}\n \n{'Quite so.' if n else 'Quite right.'}" for n in range(25)]
+    docs = corpus(
+        f"Menu\n{body}\nUpdated 2024-05-{n + 1:02} 09:{n:02}\nRead more\nPage {n}"
+        for n, body in enumerate(bodies)
+    )
+    expected = ["Menu", "Updated <*> <*>", "Read more", "Page <*>"]
+    assert_rows(recurring_templates(docs), [(template, 25) for template in expected])
+    assert cleaned(docs) == bodies
+
+
+def test_lines_of_values_go_only_if_the_values_are_the_same(corpus):
+    bodies = [f"{n}\n1 2 3 4 {n}\n5 6 7 8 {prose(n, 1)}" for n in range(25)]
+    docs = corpus(f"{body}\nhttps://example.com/terms\n9 8 7 6 5" for body in bodies)
+    assert cleaned(docs) == bodies
+
+
+def test_a_recurring_line_goes_although_its_slight_template_is_too_rare(corpus):
+    own = [f"Total 1 2 3 {prose(n, 1)}" for n in range(10)]
+    assert cleaned(corpus([*own, *["Total 1 2 3 points"] * 5])) == [*own, *[""] * 5]
+
+
 def test_odd_rows_keep_their_texts_and_repeated_rows_are_one_document(odd_corpus):
     result = drop_template_lines(odd_corpus, TemplateTree(min_documents=2))
     assert_rows(result, [(*row, 0) for row in odd_documents()])
@@ -57,7 +79,8 @@ def test_the_query_removes_every_widespread_line_and_little_else(spark):
     for doc_id, lines in before.items():
         for line in lines:
             spread.setdefault(line, set()).add(doc_id)
-    widespread = {line for line, ids in spread.items() if len(ids) >= 5 and len(line.split()) >= 3}
+    widespread = {line for line, ids in spread.items() if len(ids) >= 25 and line.strip()}
+    widespread |= {line for line, ids in spread.items() if len(ids) >= 5 and len(line.split()) >= 3}
     after = queries.texts_without_templates(spark, tables).collect()
     remaining = {line for row in after for line in row.text.split("\n")}
     assert len(after) == len(before) and widespread and not widespread & remaining
