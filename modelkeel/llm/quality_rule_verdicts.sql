@@ -14,7 +14,8 @@ WITH docs AS (
     SELECT doc_id, count(*) AS lost_lines, sum(line_words) AS lost_words
     FROM (FROM lines WHERE bare != ''
           QUALIFY count(DISTINCT doc_id) OVER (PARTITION BY source, bare)
-                  > greatest(10, 0.001 * count(DISTINCT doc_id) OVER (PARTITION BY source)))
+                  > greatest(10, least(1000,
+                        0.001 * count(DISTINCT doc_id) OVER (PARTITION BY source))))
     GROUP BY doc_id
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place) AS repeated

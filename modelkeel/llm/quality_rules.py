@@ -30,6 +30,8 @@ class QualityRules(NamedTuple):
     """A line goes if it is in more of a host's documents than both of these limits allow."""
     min_remaining_share: float = 0.25
     """The share of its words that a document must have left once such lines are gone."""
+    max_share_documents: int = 1000
+    """However large a host is, ``max_line_share`` allows a line no more documents than this."""
 
 
 def apply_quality_rules(
@@ -153,9 +155,10 @@ def _frequent_lines(rows: DataFrame, rules: QualityRules) -> DataFrame:
         .agg(documents.alias("documents"))
         .where(F.col("documents") > rules.max_line_documents)
     )
+    share = rules.max_line_share * F.col("host_documents")
     frequent = (
         join_per_key(repeated, host_sizes, ["host"])
-        .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+        .where(F.col("documents") > F.least(share, F.lit(rules.max_share_documents)))
         .select(F.struct("host", "line_hash").alias("frequent"))
     )
     is_frequent = F.struct("host", "line_hash") == F.col("frequent")

@@ -36,6 +36,13 @@ def test_frequent_lines_go_on_their_own_host_only_and_can_deplete_a_document(cor
         assert apply_quality_rules(corpus(texts), "source", lenient).where("NOT kept").isEmpty()
 
 
+def test_a_line_in_over_a_thousand_documents_goes_whatever_its_share_of_the_host(corpus):
+    docs = corpus(["Footer\nBorderline"] * 1000 + ["Footer"] + ["Other"] * 1000 + ["Rare"] * 9)
+    judged = apply_quality_rules(docs, "source", QualityRules(max_line_share=0.5))
+    expected = [("Borderline", 1000), ("", 1), ("Other", 1000), ("Rare", 9)]
+    assert_rows(judged.groupBy("clean_text").count(), expected)
+
+
 def test_odd_rows_are_judged_and_repeated_rows_are_one_document(odd_corpus):
     judged = apply_quality_rules(odd_corpus, "source", QualityRules(max_line_documents=1))
     expected = [(n, 0, False) for n in (1, 2, 3, None)] + [(4, 150_000, True), (5, 1, False)]
