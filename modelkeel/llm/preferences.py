@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import named, or_else
+from modelkeel.functions.columns import all_of, is_true, named, or_else
 from modelkeel.operators.core.frames import union_all, with_evaluated
 from modelkeel.operators.core.joins import broadcast_if_small, join_per_key
 
@@ -40,7 +40,7 @@ def format_preferences(
     - ``chosen``, ``rejected``: the other turns of each side.
     - ``chosen_mask``, ``rejected_mask``: for each turn of a trained role in that completion, the
       0-based code points ``start`` to ``end`` (excluded) of its text and end marker.
-    - ``usable``: both masks have something to learn from.
+    - ``usable``: both sides of the pair have something to learn from; the same in all its parts.
     - ``part``: 0, unless turn numbers reach ``turns_per_part``. Such a conversation is never
       gathered: it goes on in further rows, whose texts are to be joined in the order of ``part``.
 
@@ -61,7 +61,7 @@ def format_preferences(
         )
         for side, table in zip(SIDES, (chosen, rejected), strict=True)
     ).withColumn("text_hash", F.xxhash64("text"))
-    parts = join_per_key(_gather(turns, "text"), _early_forks(turns), ["pair"], "left")
+    parts = join_per_key(_gather(turns, "text"), _long_pairs(turns, template), ["pair"], "left")
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(_common_prefix("text"))
     parts = with_evaluated(parts, shared=shared)
 
@@ -73,8 +73,10 @@ def format_preferences(
         _render(F.slice("chosen", 1, F.col("shared")), template).alias("prompt"),
         *(_render(ending, template).alias(side) for side, ending in endings.items()),
         *(_mask(ending, template).alias(f"{side}_mask") for side, ending in endings.items()),
+        "usable",
     )
-    return examples.withColumn("usable", F.least(*(F.size(f"{s}_mask") for s in SIDES)) > 0)
+    has_masks = F.least(*(F.size(f"{side}_mask") for side in SIDES)) > 0
+    return examples.withColumn("usable", F.coalesce("usable", has_masks))
 
 
 def _gather(turns: DataFrame, *fields: str) -> DataFrame:
@@ -93,15 +95,26 @@ def _common_prefix(content: str) -> Column:
     return (F.array_position(agreements, False) - 1).cast("int")
 
 
-def _early_forks(turns: DataFrame) -> DataFrame:
-    """The pairs whose sides differ before their last part, and in which part; from hashes alone."""
-    differs = _common_prefix("text_hash") < F.greatest(*map(F.size, SIDES))
+def _long_pairs(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For pairs of several parts, the part of the ``fork`` and ``usable``; from hashes alone."""
+    shared = F.col("shared")
+    fork = F.min(F.when(shared < F.greatest(*map(F.size, SIDES)), F.col("part")))
+
+    def has_trained(turns: Column) -> Column:
+        return F.exists(turns, lambda turn: turn["role"].isin(*template.trained_roles))
+
+    def teaches(side: str) -> Column:
+        in_ending = F.bool_or(has_trained(F.slice(side, shared + 1, F.size(side))))
+        last_trained = F.max(F.when(has_trained(F.col(side)), F.col("part")))
+        return in_ending | is_true(last_trained > fork)
+
     return broadcast_if_small(
         _gather(turns)
+        .withColumn("shared", _common_prefix("text_hash"))
         .groupBy("pair")
-        .agg(F.min(F.when(differs, F.col("part"))).alias("fork"), F.max("part").alias("last"))
-        .where("fork < last")
-        .drop("last")
+        .agg(*named({"fork": fork, "usable": all_of(map(teaches, SIDES)), "parts": F.count("*")}))
+        .where("parts > 1")
+        .drop("parts")
     )
 
 
