@@ -44,8 +44,9 @@ def ingest_spans(parser: ArgumentParser) -> Run:
 def ingest_trace_window(parser: ArgumentParser) -> Run:
     """Add one window to the span and trace tables, reading only its own hour folders."""
     options.add_window(parser, "root of the yyyy/MM/dd/HH folders")
+    parser.add_argument("--without-trees", action="store_true", help="only count a trace's spans")
     return lambda spark, args: ingestion.ingest_trace_window(
-        spark, args.input, args.output, options.window(args)
+        spark, args.input, args.output, options.window(args), not args.without_trees
     )
 
 

@@ -15,7 +15,12 @@ from modelkeel.operators.core.frames import run_together, small_table, stringify
 from modelkeel.operators.core.guards import guard_row_loss, require_rows
 from modelkeel.operators.core.point_in_time import FeatureSet, point_in_time_join
 from modelkeel.operators.ingestion import envelopes, spans
-from modelkeel.operators.ingestion.span_trees import SHAPE_COLUMNS, build_trees, measure_trees
+from modelkeel.operators.ingestion.span_trees import (
+    SHAPE_COLUMNS,
+    build_trees,
+    measure_trees,
+    tree_members,
+)
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.logs import fetch_payloads, read_log_window
 from modelkeel.sources.tables import Schema, read_table, store
@@ -126,7 +131,7 @@ def assemble_traces(
 
 
 def ingest_trace_window(
-    spark: SparkSession, logs: str, output: str, window: TimeWindow
+    spark: SparkSession, logs: str, output: str, window: TimeWindow, with_trees: bool = True
 ) -> DataFrame:
     """One scheduled run: put a window's ``spans`` and ``traces`` into the tables under ``output``.
 
@@ -134,16 +139,19 @@ def ingest_trace_window(
     long the archive is, and misses spans that were written at other times. Each window has its own
     partition, which a rerun replaces. Returns its spans with their ``root_span_id``, null in a
     loop; ``is_trace`` marks the roots that have an input and an output.
+
+    ``with_trees`` adds each tree's shape to ``traces``, as in `assemble_traces`. The spans are the
+    same without it, and a trace may then have any number of them.
     """
     try:
         raw = read_raw_spans(spark, logs, window.widened(TRACE_MARGIN_BEFORE, TRACE_MARGIN_AFTER))
     except NoDataError as error:
         logger.warning("%s", error)
         raw = small_table(spark, [], spans.RAW_SPAN_SCHEMA)
-    distinct = _nearby_spans(raw, window)
-    trees = pin(build_trees(distinct, ["trace_id"], _NODES))
-    members = trees.selectExpr("trace_id", "span_id AS root_span_id", "span_order")
-    members = members.withColumn("span_id", F.explode("span_order")).drop("span_order")
+    distinct, trace = _nearby_spans(raw, window), ["trace_id"]
+    trees = build_trees(distinct, trace, _NODES) if with_trees else measure_trees(distinct, trace)
+    links = distinct.select(*spans.SPAN_KEY, "parent_id", "start_time", "end_time")
+    members = tree_members(links, trace).withColumnRenamed("root_id", "root_span_id")
     placed = distinct.where(window.contains("end_time")).join(members, spans.SPAN_KEY, "left")
     is_trace = f"root_span_id <=> span_id AND {_IS_COMPLETE}"
     placed = placed.select("*", *formulas(day="date(end_time)", is_trace=is_trace))

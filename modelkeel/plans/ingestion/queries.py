@@ -97,7 +97,9 @@ def scheduled_trace_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "scheduled-traces")
     write_hour_folders(load(spark, data_dir, "span_logs"), f"{folder}/logs", "written_at")
     midnights = [datetime(2025, 2, 27) + timedelta(days=n) for n in range(5)]
-    ingest = partial(ingestion.ingest_trace_window, spark, f"{folder}/logs", folder)
+    ingest = partial(
+        ingestion.ingest_trace_window, spark, f"{folder}/logs", folder, with_trees=False
+    )
     days = run_together(spark, *(partial(ingest, TimeWindow(*day)) for day in pairwise(midnights)))
     return union_all(days).select(*spans.SPAN_KEY, "day", "root_span_id", "is_trace")
 

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError, NoDataError, TooManyFailuresError
 from modelkeel.functions.times import TimeWindow
@@ -13,9 +14,10 @@ from modelkeel.jobs import ingestion
 from modelkeel.operators.core.point_in_time import FeatureSet
 from modelkeel.operators.ingestion import envelopes, span_trees
 from modelkeel.operators.ingestion.spans import embedding_calls, expand_io, spans_of_type
+from modelkeel.plans.ingestion.queries import scheduled_trace_ingestion
 from modelkeel.sources.files import write_files
 from modelkeel.sources.logs import fetch_payloads
-from tests.support import assert_rows, assert_same, records
+from tests.support import assert_rows, assert_same, records, write_standard_table
 
 NOON = datetime(2025, 3, 1, 12)
 SPAN_SCHEMA = """trace_id string, span_id string, parent_id string, start_time timestamp_ntz,
@@ -57,6 +59,25 @@ def test_joins_and_a_single_task_build_the_same_trees(frame):
     assert_rows(span_trees.tree_members(spans, ["trace_id"], task_spans=5), members)
 
 
+def test_scheduled_runs_find_roots_without_gathering_a_large_tree(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(span_trees, "shapes_by_joins", lambda *_: pytest.fail("Tree gathered."))
+    wide = [("wide", f"s{n}", "s0" if n else None) for n in range(span_trees.TASK_SPANS + 1)]
+    links = [*wide, ("wide", "loop", "loop"), *(link[:3] for link in tangled_links())]
+    spans = [
+        dict(zip(["trace_id", "span_id", "parent_id"], link))
+        | {"start_time": str(NOON), "end_time": str(NOON), "written_at": NOON}
+        | {"attributes": json.dumps({"inputs": "{}", "output": "{}"})}
+        for link in links
+    ]
+    write_standard_table(tmp_path, "span_logs", spans)
+    placed = scheduled_trace_ingestion(spark, str(tmp_path))
+    trees = placed.groupBy("trace_id", "root_span_id").agg(F.count("*"), F.count_if("is_trace"))
+    rooted = [("wide", "s0", len(wide)), ("chain", "s0", 40), ("mixed", "s0", 30)]
+    expected = [(*tree, 1) for tree in (*rooted, ("mixed", "orphan", 2))]
+    expected += [("wide", None, 1, 0), ("mixed", None, 3, 0), ("self", None, 1, 0)]
+    assert_rows(trees, expected)
+
+
 def test_depth_is_not_limited_by_recursion(frame):
     chain = [("t", str(n), str(n - 1), NOON, NOON) for n in range(3000)]
     assert span_trees.build_trees(frame(SPAN_SCHEMA, chain), ["trace_id"], []).first().depth == 2999
