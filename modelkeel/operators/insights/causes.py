@@ -11,7 +11,6 @@ from modelkeel.functions.columns import (
     all_of,
     formulas,
     is_true,
-    lookup,
     named,
     or_else,
     row_function,
@@ -20,7 +19,7 @@ from modelkeel.functions.numbers import finite, is_finite
 from modelkeel.operators.core.grid_search import nearest_points
 from modelkeel.operators.core.guards import require_rows
 from modelkeel.operators.core.joins import join_per_key
-from modelkeel.operators.insights.rule_trees import grow_rules, leaves_of
+from modelkeel.operators.insights.rule_trees import grow_rules
 from modelkeel.workspace import pin
 
 MIN_ARM_ROWS = 10
@@ -106,14 +105,14 @@ def policy_tree(
     gain = or_else(F.col("_effect") - cost, -1.0)
     # Even a row that breaks even needs some weight for the learner to count it.
     stake = F.abs(gain) + 1e-9
-    conditions = grow_rules(rows, [*by, *confounders], gain > 0, depth, min_rows, stake)
-    leaves = F.coalesce(*(F.when(F.expr(conditions[n]), n) for n in leaves_of(conditions)))
-    return (
-        rows.groupBy(leaves.alias("node_id"))
-        .agg(*formulas(row_count="count(*)", effect="avg(_effect)"))
-        .select("node_id", lookup("node_id", conditions).alias("condition"), "row_count", "effect")
+    features = [*by, *confounders]
+    tree = grow_rules(rows, features, gain > 0, depth, min_rows, stake, effect=F.col("_effect"))
+    leaves = (
+        tree.placed.groupBy("node_id")
+        .agg(*formulas(row_count="count(*)", effect="avg(effect)"))
         .withColumn("treat", is_true(F.col("effect") > cost))
     )
+    return tree.conditions.join(F.broadcast(leaves), "node_id")
 
 
 def nearest_counterfactuals(

@@ -1,5 +1,6 @@
 """A small decision tree that finds the regions where a model errs most and least."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from modelkeel.operators.core.frames import small_table
 from modelkeel.operators.core.guards import require_rows
-from modelkeel.operators.insights.rule_trees import grow_rules, leaves_of
+from modelkeel.operators.insights.rule_trees import grow_rules, path_to
 from modelkeel.workspace import pin
 
 _HIGHLIGHTED = 3
-_SCHEMA = """node_id int, condition string, is_leaf boolean, row_count bigint, errors bigint,
+_SCHEMA = """node_id int, is_leaf boolean, row_count bigint, errors bigint,
     error_rate double, is_worst boolean, is_best boolean"""
 
 
@@ -24,20 +25,20 @@ def error_tree(
     and the lowest error rate are marked.
     """
     rows = require_rows(pin(df.select(*features, is_error.alias("_error")).dropna(subset="_error")))
-    conditions = grow_rules(rows, features, F.col("_error"), depth, min_rows)
-    counts = rows.agg(
-        *(
-            F.expr(f"array(count_if({sql}), count_if(_error AND {sql})) AS node_{node}")
-            for node, sql in conditions.items()
-        )
-    ).first()
-    sizes = dict(zip(conditions, counts, strict=True))
-    rates = {node: errors / size for node, (size, errors) in sizes.items()}
-    leaves = leaves_of(conditions)
+    tree = grow_rules(rows, features, F.col("_error"), depth, min_rows, is_error=F.col("_error"))
+    counts = tree.placed.groupBy("node_id").agg(F.count("*"), F.count_if("is_error")).collect()
+    sizes, errors = Counter(), Counter()
+    for leaf, leaf_size, leaf_errors in counts:
+        for node in path_to(leaf):
+            sizes[node] += leaf_size
+            errors[node] += leaf_errors
+    rates = {node: errors[node] / size for node, size in sizes.items()}
+    leaves = sorted(row.node_id for row in counts)
     worst = sorted(leaves, key=rates.get, reverse=True)[:_HIGHLIGHTED]
     best = sorted(leaves, key=rates.get)[:_HIGHLIGHTED]
     nodes = [
-        (node, sql, node in leaves, *sizes[node], rates[node], node in worst, node in best)
-        for node, sql in conditions.items()
+        (node, node in leaves, size, errors[node], rates[node], node in worst, node in best)
+        for node, size in sizes.items()
     ]
-    return small_table(df.sparkSession, nodes, _SCHEMA)
+    measured = F.broadcast(small_table(df.sparkSession, nodes, _SCHEMA))
+    return tree.conditions.join(measured, "node_id").coalesce(1).sortWithinPartitions("node_id")

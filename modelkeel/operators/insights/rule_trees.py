@@ -2,12 +2,15 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import quoted
+from modelkeel.functions.columns import collect_in_order, quoted
+from modelkeel.operators.core.frames import small_table, union_all
 from modelkeel.operators.insights.tree_encoding import TreeEncoding, fit_tree_encoding
 from modelkeel.workspace import pin
 
@@ -15,6 +18,23 @@ _BINS = 512
 _SPLIT = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S*)\})\)")
 
 
+class RuleTree(NamedTuple):
+    """A fitted tree as two tables, so that category values never reach Python or a query plan."""
+
+    placed: DataFrame
+    """For each row, the ``node_id`` of its leaf and the columns that were kept."""
+    conditions: DataFrame
+    """For each ``node_id``, the SQL ``condition`` that selects its rows."""
+
+
+class _Split(NamedTuple):
+    """Rows go left if the feature at ``place`` is at most ``threshold``, or among ``codes``."""
+
+    place: int
+    threshold: str | None
+    codes: list[int]
+
+
 def grow_rules(
     rows: DataFrame,
     features: Sequence[str],
@@ -22,53 +42,95 @@ def grow_rules(
     depth: int,
     min_rows: int,
     weight: Column | None = None,
-) -> dict[int, str]:
-    """Each node's condition in a tree that separates the wanted rows from the rest.
+    **kept: Column,
+) -> RuleTree:
+    """A tree that separates the wanted rows from the rest.
 
     The root is node 1 and node n has children 2n and 2n + 1. ``rows`` should be pinned and must
     not be empty. A set of categories is written as its shorter side.
     """
     label = is_wanted.cast("double")
     encoding = fit_tree_encoding(rows, features, label, _BINS)
-    examples = encoding.encode(rows, label=label, weight=F.lit(1.0) if weight is None else weight)
+    weight = F.lit(1.0) if weight is None else weight
+    examples = pin(encoding.encode(rows, label=label, weight=weight, **kept))
     # On a 0/1 target, variance is half the Gini impurity, and no split is pruned for leaving the
     # majority class unchanged, as a classifier's would be.
     learner = DecisionTreeRegressor(
         maxDepth=depth, minInstancesPerNode=min_rows, maxBins=_BINS, weightCol="weight", seed=0
     )
-    outline = learner.fit(pin(examples)).toDebugString.splitlines()
+    outline = learner.fit(examples).toDebugString.splitlines()
     lines = (line for line in outline[1:] if not line.lstrip().startswith("Else"))
-    return dict(_conditions(lines, encoding, 1, []))
+    splits = dict(_splits(lines, 1))
+    coded = examples.withColumn("features", vector_to_array("features"))
+    placed = coded.select(_leaf(splits, 1).alias("node_id"), *kept)
+    return RuleTree(placed, _conditions(splits, encoding))
 
 
-def leaves_of(conditions: dict[int, str]) -> list[int]:
-    """The nodes without children, in order."""
-    return sorted(node for node in conditions if 2 * node not in conditions)
+def path_to(node: int) -> list[int]:
+    """The nodes from the root down to this one."""
+    return [node >> levels for levels in reversed(range(node.bit_length()))]
 
 
-def _conditions(
-    lines: Iterator[str], encoding: TreeEncoding, node: int, path: list[str]
-) -> Iterator[tuple[int, str]]:
-    """Each node's condition, from the printed tree: Python's only public view of the splits."""
-    yield node, " AND ".join(path) or "true"
+def _splits(lines: Iterator[str], node: int) -> Iterator[tuple[int, _Split]]:
+    """Each inner node's split, from the printed tree: Python's only public view of the splits."""
     if split := _SPLIT.search(next(lines)):
-        feature = encoding.features[int(split[1])]
-        if split[2]:
-            goes_left = f"coalesce(CAST({_name(feature)} AS DOUBLE) <= {_double(split[2])}, false)"
-        else:
-            goes_left = _membership(feature, {int(float(c)) for c in split[3].split(",")}, encoding)
-        yield from _conditions(lines, encoding, 2 * node, [*path, goes_left])
-        yield from _conditions(lines, encoding, 2 * node + 1, [*path, f"NOT {goes_left}"])
-
-
-def _membership(feature: str, codes: set[int], encoding: TreeEncoding) -> str:
-    are_members, values = encoding.shorter_side(feature, codes)
-    takes_null = (None in values) == are_members
-    listed = sorted(value for value in values if value is not None)
-    if not listed:
-        return f"({_name(feature)} IS {'NULL' if takes_null else 'NOT NULL'})"
-    test = f"{'IN' if are_members else 'NOT IN'} ({', '.join(map(_string, listed))})"
-    return f"coalesce(CAST({_name(feature)} AS STRING) {test}, {str(takes_null).lower()})"
+        codes = [] if split[2] else [int(float(code)) for code in split[3].split(",")]
+        yield node, _Split(int(split[1]), split[2], codes)
+        yield from _splits(lines, 2 * node)
+        yield from _splits(lines, 2 * node + 1)
+
+
+def _leaf(splits: dict[int, _Split], node: int) -> Column:
+    """The leaf that a row's encoded ``features`` lead to from this node."""
+    if node not in splits:
+        return F.lit(node)
+    place, threshold, codes = splits[node]
+    value = F.col("features")[place]
+    goes_left = value <= float(threshold) if threshold else value.cast("int").isin(codes)
+    return F.when(goes_left, _leaf(splits, 2 * node)).otherwise(_leaf(splits, 2 * node + 1))
+
+
+def _conditions(splits: dict[int, _Split], encoding: TreeEncoding) -> DataFrame:
+    spark = encoding.table.sparkSession
+    root = small_table(spark, [(1, "true")], "node_id int, condition string")
+    if not splits:
+        return root
+    tests = union_all(
+        _left_test(split, encoding).withColumn("parent", F.lit(node))
+        for node, split in splits.items()
+    )
+    steps = [
+        (node, step // 2, "NOT " if step % 2 else "")
+        for parent in splits
+        for node in (2 * parent, 2 * parent + 1)
+        for step in path_to(node)[1:]
+    ]
+    paths = small_table(spark, steps, "node_id int, parent int, negation string")
+    condition = F.array_join(collect_in_order(F.concat("negation", "test"), "parent"), " AND ")
+    # Unless it is stored, the constant key of a single split makes this a nested-loop join.
+    below = pin(tests).join(F.broadcast(paths), "parent").groupBy("node_id")
+    return root.unionByName(below.agg(condition.alias("condition")))
+
+
+def _left_test(split: _Split, encoding: TreeEncoding) -> DataFrame:
+    """One row, with the SQL ``test`` that sends a row to the left child."""
+    feature = encoding.features[split.place]
+    name = _name(feature)
+    if split.threshold:
+        test = f"coalesce(CAST({name} AS DOUBLE) <= {_double(split.threshold)}, false)"
+        return small_table(encoding.table.sparkSession, [(test,)], "test string")
+    are_members, values = encoding.shorter_side(feature, split.codes)
+    side = values.agg(
+        F.sort_array(F.collect_list("value")).alias("listed"),
+        ((F.count_if(F.isnull("value")) > 0) == are_members).alias("takes_null"),
+    )
+    membership = F.concat(
+        F.lit(f"coalesce(CAST({name} AS STRING) {'IN' if are_members else 'NOT IN'} ("),
+        F.array_join(F.transform("listed", _string), ", "),
+        F.when(F.col("takes_null"), "), true)").otherwise("), false)"),
+    )
+    nullity = F.when(F.col("takes_null"), f"({name} IS NULL)").otherwise(f"({name} IS NOT NULL)")
+    return side.select(F.when(F.size("listed") > 0, membership).otherwise(nullity).alias("test"))
 
 
 def _name(column: str) -> str:
@@ -79,6 +141,8 @@ def _double(printed: str) -> str:
     return printed if "E" in printed else f"{printed}E0"
 
 
-def _string(value: str) -> str:
+def _string(value: Column) -> Column:
     """A literal that avoids quote and backslash escapes, on which SQL dialects disagree."""
-    return "'" + re.sub(r"['\\]", lambda match: f"' || chr({ord(match[0])}) || '", value) + "'"
+    for character in "'\\":
+        value = F.replace(value, F.lit(character), F.lit(f"' || chr({ord(character)}) || '"))
+    return F.concat(F.lit("'"), value, F.lit("'"))

@@ -47,14 +47,14 @@ class TreeEncoding:
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         return assembler.transform(df).select("features", *kept)
 
-    def shorter_side(self, feature: str, codes: Collection[int]) -> tuple[bool, list[str | None]]:
-        """Whether the values with these codes are fewer than the rest, and those that are fewer."""
+    def shorter_side(self, feature: str, codes: Collection[int]) -> tuple[bool, DataFrame]:
+        """Whether these codes have fewer values than the rest, and each ``value`` of the fewer."""
         sizes = self.sizes[feature]
         groups = [group for code, group in enumerate(sizes) if code in codes]
         are_fewer = 2 * sum(sizes[group] for group in groups) <= sum(sizes.values())
         is_listed = F.col("group").isin(groups) == are_fewer
         listed = self.table.where((F.col("category.feature_name") == feature) & is_listed)
-        return are_fewer, [row.value for row in listed.select("category.value").collect()]
+        return are_fewer, listed.select("category.value")
 
     def _with_code(self, df: DataFrame, feature: str, name: str) -> DataFrame:
         groups = list(self.sizes[feature])

@@ -17,7 +17,7 @@ from modelkeel.operators.insights.causes import best_treatments, policy_tree
 from modelkeel.operators.insights.error_tree import error_tree
 from modelkeel.operators.monitoring.features import Features
 from modelkeel.stand_ins import credit_rules
-from tests.support import assert_rows, topic_vectors
+from tests.support import assert_rows, recorded_plans, topic_vectors
 
 
 @pytest.mark.parametrize("topics", [1, 5])
@@ -199,6 +199,29 @@ def test_the_error_tree_singles_out_the_rarest_of_many_categories(spark, merchan
     assert all(len(node.condition) < 100 for node in nodes.collect())
 
 
+@pytest.mark.parametrize("kind", ["error", "policy"])
+def test_category_values_reach_the_conditions_but_no_query_plan(frame, kind):
+    # Null is a category of the error tree, while a policy is only for rows with a segment.
+    shops = [None if kind == "error" else "", *(f"shop-{n}'s\\" for n in range(39))]
+    rows = frame(
+        "shop string, call boolean, spend int, gains boolean",
+        [
+            (shop, call, 9 * call * (n % 2), n % 2 == 1)
+            for n, shop in enumerate(shops)
+            for call in [True, False] * 10
+        ],
+    )
+    with recorded_plans() as plans:
+        if kind == "error":
+            leaves = error_tree(rows, ["shop"], F.col("gains")).where("is_leaf").collect()
+        else:
+            leaves = policy_tree(rows, "call", "spend", [], ["shop"], cost=5).collect()
+    assert not [plan for group in plans.values() for plan in group if "shop-" in plan]
+    assert [leaf.row_count for leaf in leaves] == [400, 400]
+    for leaf in leaves:
+        assert_rows(rows.where(leaf.condition).groupBy("gains").count().drop("gains"), [(400,)])
+
+
 def test_a_chat_model_gets_the_whole_history_by_default(spark):
     role = "if(id % 2 = 0, 'user', 'assistant') AS role"
     turns = spark.range(2002).selectExpr("1 AS conv_id", "id AS turn", role, "'2001' AS text")
