@@ -60,3 +60,27 @@ def offsets_of(lengths: ArrayLike) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, lengths: ArrayLike) -> pa.ListArray:
     """Consecutive runs of values as an Arrow array of lists."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def as_binary(values: np.ndarray, lengths: ArrayLike) -> pa.BinaryArray:
+    """Consecutive runs of values as an Arrow array of their bytes."""
+    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings or binary values in a row, and their offsets. None may be null."""
+    wide = texts.cast(pa.large_binary())
+    _, ends, content = wide.buffers()
+    offsets = np.frombuffer(ends, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def runs_of(is_inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of marked bytes starts, and its length. No run reaches over an offset."""
+    goes_on = np.zeros(len(is_inside) + 1, bool)
+    goes_on[1:-1] = is_inside[:-1] & is_inside[1:]
+    goes_on[offsets] = False
+    starts = np.flatnonzero(is_inside & ~goes_on[:-1])
+    return starts, np.flatnonzero(is_inside & ~goes_on[1:]) + 1 - starts
