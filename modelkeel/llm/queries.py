@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import let
 from modelkeel.functions.markup import document_text
+from modelkeel.llm.collocations import mine_collocations
 from modelkeel.llm.decontamination import with_contamination
+from modelkeel.llm.divergence import audit_sources
 from modelkeel.llm.licenses import with_licenses
 from modelkeel.llm.line_templates import drop_template_lines
 from modelkeel.llm.mixing import mix_sources, repetition_rates
 from modelkeel.llm.near_duplicates import Similarity, find_near_duplicates
+from modelkeel.llm.piece_model import read_piece_model
+from modelkeel.llm.pieces import decode_pieces, encode_pieces
 from modelkeel.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from modelkeel.llm.quality_rules import apply_quality_rules, text_counts
 from modelkeel.llm.token_files import Tokenization, read_token_files, write_token_files
@@ -101,6 +105,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as SentencePiece ids, decode those again, and digest both."""
+    model = read_piece_model(_tokenizer_file("piece_bpe_32k.model"))
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, model, add_begin=True, add_end=True, as_bytes=True)
+    return decode_pieces(encoded.drop("text"), model).selectExpr(
+        "doc_id",
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words lie from each other source's, and the ten it overuses most."""
+    return audit_sources(load(spark, data_dir, "documents"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    return mine_collocations(load(spark, data_dir, "documents"))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit the classifier to the labels that are not held out, and score all documents with it."""
     model = fit_quality_classifier(docs, labels.where(~_is_held_out()))
@@ -120,8 +147,8 @@ def export_tokens(
 
     The vocabulary is looked for in ``tokenizer_dir``, by default the variable ``TOKENIZER_DIR``.
     """
-    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
-    write_token_files(docs, path, Tokenization(str(vocabulary), end_id=1, by_word=True), order)
+    vocabulary = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    write_token_files(docs, path, Tokenization(vocabulary, end_id=1, by_word=True), order)
     stored = read_token_files(docs.sparkSession, path, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
@@ -137,6 +164,10 @@ def is_junk_page(html: Column) -> Column:
     return F.when(html.isNotNull(), let(let(shown, lambda text: text_counts(text)), is_junk))
 
 
+def _tokenizer_file(name: str, folder: str | None = None) -> str:
+    return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
+
+
 def _is_held_out() -> Column:
     """True for a fixed fifth of the ids."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
