@@ -1,6 +1,7 @@
 """Turning batches of texts into token ids with the ``tokenizers`` library."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ class TextEncoder:
     ``by_word`` is for tokenizers that ignore case, drop white space, and merge neither across it
     nor letters with punctuation. A text's ids are then those of its words and marks, so each
     distinct one is encoded once and remembered, within a fixed amount of memory. That gives the
-    same ids at a fraction of the cost.
+    same ids at a fraction of the cost. Whether a letter is still one after the tokenizer has
+    normalised it is asked of the tokenizer: a capital I with a dot, for one, ends in a mark.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
@@ -30,6 +32,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        self._stays_apart = cache(self._is_apart_from_marks)
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
         vocabulary = self._tokenizer.get_vocab()
@@ -46,7 +49,8 @@ class TextEncoder:
             each = [np.array(self._ids_of(text), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(each), np.array([len(ids) for ids in each])
         words = split_words(texts)
-        halves = _stems_and_marks(words.distinct.cast(pa.string())).dictionary_encode()
+        halves = _stems_and_marks(words.distinct.cast(pa.string()), self._stays_apart)
+        halves = halves.dictionary_encode()
         per_half = self._look_up(halves.dictionary).take(halves.indices)
         per_distinct_word = pa.ListArray.from_arrays(per_half.offsets[::2], per_half.values)
         per_word = per_distinct_word.take(words.codes)
@@ -56,6 +60,9 @@ class TextEncoder:
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _is_apart_from_marks(self, letter: str) -> bool:
+        return self._ids_of(f"{letter}.") == self._ids_of(letter) + self._ids_of(".")
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words; those not met before go through the tokenizer."""
         matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
@@ -99,13 +106,15 @@ def _in_calls(words: pa.Array) -> Iterator[pa.Array]:
         yield words[first : first + _WORDS_PER_CALL]
 
 
-def _stems_and_marks(words: pa.StringArray) -> pa.StringArray:
+def _stems_and_marks(words: pa.StringArray, stays_apart: Callable[[str], bool]) -> pa.StringArray:
     """Two strings per word: its letters, with A to Z in lower case, and the marks that close it.
 
     A word of any other form stays as it is, followed by an empty string.
     """
     stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
-    is_simple = pc.utf8_is_alpha(stems)
+    endings = pc.utf8_slice_codeunits(stems, -1).dictionary_encode()
+    is_apart = pa.array(map(stays_apart, endings.dictionary.to_pylist()), pa.bool_())
+    is_simple = pc.and_(pc.utf8_is_alpha(stems), is_apart.take(endings.indices))
     folded = pc.if_else(is_simple, pc.ascii_lower(words), words)
     sizes = pc.binary_length(words).to_numpy()
     stem_sizes = np.where(is_simple, pc.binary_length(stems), sizes)

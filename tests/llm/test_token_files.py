@@ -1,10 +1,12 @@
 """The entropy coder, tokenizing by word, and the round trip through token files."""
 
 import zlib
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,6 +80,14 @@ def test_encoding_by_word_equals_encoding_whole_texts(word_encoder, ids_of, text
     assert [part.tolist() for part in np.split(ids, lengths.cumsum()[:-1])] == [*map(ids_of, texts)]
 
 
+def test_any_letter_before_a_closing_mark_gives_the_ids_of_the_whole_text(word_encoder, ids_of):
+    characters = pa.array(chr(point) for point in range(0x33000) if not 0xD800 <= point < 0xE000)
+    letters = characters.filter(pc.utf8_is_alpha(characters)).to_pylist()
+    words = [f"A{letter}{'.,;:!?)*#$%&'[n % 12]}" for n, letter in enumerate(letters)]
+    texts = ["TÜRKİYE CUMHURİYETİ.", *map(" ".join, batched(words, 1000))]
+    assert word_encoder.encode(pa.array(texts))[0].tolist() == [*chain(*map(ids_of, texts))]
+
+
 def test_a_full_memory_of_words_changes_no_id(monkeypatch, ids_of):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 3000)
     encoder = TextEncoder(Path(tokenizer_file()).read_text("utf-8"), by_word=True)
