@@ -7,15 +7,18 @@ Everything here is made of DataFrame functions.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import all_of, is_true, named, or_else
 from modelkeel.operators.core.frames import union_all, with_evaluated
 from modelkeel.operators.core.joins import broadcast_if_small, join_per_key
+from modelkeel.workspace import pin_with_size
 
 SIDES = ("chosen", "rejected")
 
+_ORDER = ("turn", "role", "text_hash")
+
 
 class ChatTemplate(NamedTuple):
     """A turn is ``start + role + after_role + text + end + after_end``; by default ChatML."""
@@ -41,19 +44,20 @@ def format_preferences(
     - ``chosen_mask``, ``rejected_mask``: for each turn of a trained role in that completion, the
       0-based code points ``start`` to ``end`` (excluded) of its text and end marker.
     - ``usable``: both sides of the pair have something to learn from; the same in all its parts.
-    - ``part``: 0, unless turn numbers reach ``turns_per_part``. Such a conversation is never
+    - ``part``: 0, unless a side has more than ``turns_per_part`` turns. Such a pair is never
       gathered: it goes on in further rows, whose texts are to be joined in the order of ``part``.
 
+    Turn numbers only order a side's turns; they may have gaps and differ between the sides.
     A null text is empty, a null role is ``unknown``, a null turn number comes first, and null ids
     are one pair. A repeated row counts once; other rows with one turn number are ordered by role,
     then by a hash of the text. Equal conversations have empty completions, and one without a
     partner has an empty prompt. A marker inside a role or text gets a space after its first
-    character, so that no text can pose as a turn.
+    character, so that no text can pose as a turn. Other columns are ignored, whatever their names,
+    and two empty tables give no rows.
     """
     turns = union_all(
         table.select(
             F.col(pair_column).alias("pair"),
-            F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
             F.lit(side).alias("side"),
             "turn",
             or_else("role", "unknown").alias("role"),
@@ -61,7 +65,9 @@ def format_preferences(
         )
         for side, table in zip(SIDES, (chosen, rejected), strict=True)
     ).withColumn("text_hash", F.xxhash64("text"))
-    parts = join_per_key(_gather(turns, "text"), _long_pairs(turns, template), ["pair"], "left")
+    short, long = _short_and_long(turns, turns_per_part)
+    parts = _gather(short.unionByName(long), "text")
+    parts = join_per_key(parts, _forks(long, template), ["pair"], "left")
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(_common_prefix("text"))
     parts = with_evaluated(parts, shared=shared)
 
@@ -79,9 +85,35 @@ def format_preferences(
     return examples.withColumn("usable", F.coalesce("usable", has_masks))
 
 
+def _short_and_long(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The turns, with their ``part``, of the pairs that fit one row and of those that may not."""
+    key = F.struct("pair").alias("key")
+    sizes = turns.groupBy(key, "side").count()
+    large = broadcast_if_small(sizes.where(F.col("count") > turns_per_part).select("key"))
+    short, long = (
+        turns.select("*", key).join(large, "key", how).drop("key")
+        for how in ("left_anti", "left_semi")
+    )
+    part = F.expr(f"position DIV {turns_per_part} AS part")
+    numbered = _with_positions(long.distinct()).select(*turns.columns, part)
+    return short.withColumn("part", F.lit(0).cast("long")), numbered
+
+
+def _with_positions(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` in its side, counted in ranges so that no task gets them all."""
+    side = ["pair", "side"]
+    ranged = turns.repartitionByRange(*side, *_ORDER).withColumn("block", F.spark_partition_id())
+    ranged = pin_with_size(ranged)
+    through = F.sum("count").over(Window.partitionBy(*side).orderBy("block"))
+    starts = ranged.groupBy(*side, "block").count().withColumn("start", through - F.col("count"))
+    in_block = F.row_number().over(Window.partitionBy(*side, "block").orderBy(*_ORDER)) - 1
+    placed = join_per_key(ranged.withColumn("position", in_block), starts, [*side, "block"])
+    return placed.withColumn("position", F.col("start") + F.col("position"))
+
+
 def _gather(turns: DataFrame, *fields: str) -> DataFrame:
     """For each part of a pair, the turns of both sides in order."""
-    turn = F.struct("turn", "role", "text_hash", *fields)
+    turn = F.struct(*_ORDER, *fields)
     sets = (F.collect_set(F.when(F.col("side") == side, turn)) for side in SIDES)
     sides = dict(zip(SIDES, map(F.sort_array, sets), strict=True))
     return turns.groupBy("pair", "part").agg(*named(sides))
@@ -95,7 +127,7 @@ def _common_prefix(content: str) -> Column:
     return (F.array_position(agreements, False) - 1).cast("int")
 
 
-def _long_pairs(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """For pairs of several parts, the part of the ``fork`` and ``usable``; from hashes alone."""
     shared = F.col("shared")
     fork = F.min(F.when(shared < F.greatest(*map(F.size, SIDES)), F.col("part")))
