@@ -35,11 +35,12 @@ class TemplateTree(NamedTuple):
     leading_tokens: int = 2
     similarity: float = 0.6
     min_agreeing_tokens: int = 4
-    """Lines of one template agree in both this share and this number of tokens, or in all."""
+    """Lines of one template agree in both this share and this number of tokens, or in all. Short
+    lines may agree in just the share, rounded down, but their template is then *slight*."""
     min_tokens: int = 3
     min_literal_tokens: int = 2
     min_slight_documents: int = 25
-    """A template with fewer tokens, or fewer besides wildcards and values, is *slight*. It recurs
+    """A template with fewer tokens, or fewer besides wildcards and values, is slight too. It recurs
     by chance more easily, so it needs this many documents as well."""
 
 
@@ -54,7 +55,8 @@ def drop_template_lines(
     Other lines keep their order and their bytes. A text that loses all its lines becomes empty, and
     a null one stays null. Rows with the same id, null or not, and the same text count as one
     document, as do repeats of a line within a document. Every line that is not blank is counted;
-    one made of values alone matches only lines with the same values.
+    one made of values alone matches only lines with the same values. An input column named like the
+    count is replaced, all others pass through, and an empty table gives an empty one.
     """
     rows = keyed(docs, id_column, text_column)
     lines, recurring, _ = _parse(rows, tree)
@@ -79,7 +81,8 @@ def recurring_templates(
     """Each ``template`` that `drop_template_lines` removes, with its number of ``documents``."""
     _, recurring, templates = _parse(keyed(docs, id_column, text_column), tree)
     spelled = templates.select("template_id", "template").distinct()
-    return spelled.join(recurring, "template_id").select("template", "documents")
+    found = spelled.join(recurring, "template_id")
+    return found.groupBy("template").agg(F.max("documents").alias("documents"))
 
 
 def _parse(rows: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -129,7 +132,7 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     weakest of these, or with too little to recur, is a variable field.
 
     A shape whose template is slight is also counted as it stands, and only so if the template has
-    nothing but wildcards.
+    nothing but wildcards. A short line is read a second time, with a smaller core.
     """
     each_token = F.posexplode(F.split("shape", " ")).alias("position", "token")
     slots = shapes.select("*", each_token).select(
@@ -147,9 +150,37 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
         .agg(strongest_first.alias("fields"))
         .join(shapes, "shape_id")
     )
+    tokens, general, loose = map(F.col, ("tokens", "general", "loose"))
+    share = F.size(tokens) * tree.similarity
+    core = F.greatest(F.ceil(share), F.lit(tree.min_agreeing_tokens))
+    small_core = F.greatest(F.floor(share), F.lit(max(tree.leading_tokens, 1)))
+    cored = with_evaluated(
+        with_evaluated(rated, tokens=F.split("shape", " ")),
+        general=_with_wildcards(core),
+        loose=F.when(share < tree.min_agreeing_tokens, _with_wildcards(small_core)),
+    )
+    strict = (
+        F.when(general.isNull(), F.array())
+        .when(_literal_count(general) == 0, F.array(tokens))
+        .when(_is_slight(general, tree), F.array_distinct(F.array(general, tokens)))
+        .otherwise(F.array(general))
+    )
+    higher = max(tree.min_documents, tree.min_slight_documents)
+
+    def reading(template: Column, is_slight: Column) -> Column:
+        needed = F.when(is_slight, higher).otherwise(tree.min_documents)
+        return F.struct(F.array_join(template, " ").alias("template"), needed.alias("needed"))
+
+    readings = F.transform(strict, lambda template: reading(template, _is_slight(template, tree)))
+    second = F.when(_literal_count(loose) >= tree.min_literal_tokens, reading(loose, F.lit(True)))
+    each = cored.select("shape_id", F.inline(F.array_compact(F.array_append(readings, second))))
+    return each.withColumn("template_id", F.xxhash64("template", "needed"))
+
+
+def _with_wildcards(core: Column) -> Column:
+    """A line's ``tokens`` with its variable fields masked; null if too few are supported."""
     tokens, size = F.col("tokens"), F.size("tokens")
-    agreeing = F.greatest(F.ceil(size * tree.similarity), F.lit(tree.min_agreeing_tokens))
-    weakest = F.get("fields", (F.least(agreeing, size) - 1).cast("int"))["support"]
+    weakest = F.get("fields", (F.least(core, size) - 1).cast("int"))["support"]
     constant = F.filter("fields", lambda field: 2 * field["support"] > weakest)["position"]
 
     def entries(positions: Column, token: Callable[[Column], Column]) -> Column:
@@ -157,21 +188,7 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
     literal = entries(constant, lambda n: tokens[n])
     variable = entries(F.array_except(places(size), constant), lambda _: F.lit(WILDCARD))
-    cored = with_evaluated(rated, tokens=F.split("shape", " ")).where(weakest.isNotNull())
-    general = F.col("general")
-    readings = (
-        F.when(_literal_count(general) == 0, F.array(tokens))
-        .when(_is_slight(general, tree), F.array_distinct(F.array(general, tokens)))
-        .otherwise(F.array(general))
-    )
-    higher = max(tree.min_documents, tree.min_slight_documents)
-    needed = F.when(_is_slight(F.col("template"), tree), higher).otherwise(tree.min_documents)
-    return (
-        with_evaluated(cored, general=F.sort_array(F.concat(literal, variable))["token"])
-        .select("shape_id", F.explode(readings).alias("template"))
-        .select("shape_id", F.array_join("template", " ").alias("template"), needed.alias("needed"))
-        .withColumn("template_id", F.xxhash64("template"))
-    )
+    return F.when(weakest.isNotNull(), F.sort_array(F.concat(literal, variable))["token"])
 
 
 def _literal_count(template: Column) -> Column:

@@ -1,5 +1,10 @@
 """Line dedup by templates."""
 
+import math
+import random
+import re
+from collections import Counter, defaultdict
+
 from modelkeel.llm import queries
 from modelkeel.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 from modelkeel.plans.tables import load
@@ -12,6 +17,68 @@ def cleaned(docs, **settings):
     return [row.text for row in rows]
 
 
+def plainly_cleaned(texts):
+    """Line dedup with the default settings, on dictionaries."""
+
+    def masked(token):
+        return "<*>" if re.search("[0-9@]|://", token) else token
+
+    def shape_of(line):
+        tokens = tuple(re.findall(r"\S+", line, re.ASCII))
+        return tuple(map(masked, tokens)) if literals(tokens) else tokens
+
+    def literals(tokens):
+        return sum(masked(token) != "<*>" for token in tokens)
+
+    def slots(shape):
+        return [(len(shape), shape[:2] if literals(shape) else shape, *s) for s in enumerate(shape)]
+
+    def generalised(shape, core):
+        counts = [support[slot] for slot in slots(shape)]
+        weakest = sorted(counts)[-min(core, len(shape))]
+        stays = (count >= 5 and 2 * count > weakest for count in counts)
+        general = tuple(token if keep else "<*>" for token, keep in zip(shape, stays, strict=True))
+        return general if weakest >= 5 else ()
+
+    def readings(shape):
+        def needed(template):
+            return 25 if len(template) < 3 or literals(template) < 2 else 5
+
+        general = generalised(shape, max(math.ceil(0.6 * len(shape)), 4))
+        loose = generalised(shape, max(math.floor(0.6 * len(shape)), 2))
+        found = {(general, needed(general))} if literals(general) else set()
+        found |= {(shape, needed(shape))} if general and needed(general) == 25 else set()
+        return found | ({(loose, 25)} if len(shape) < 7 and literals(loose) >= 2 else set())
+
+    holders, support, users = defaultdict(set), Counter(), defaultdict(set)
+    for number, text in enumerate(texts):
+        for shape in filter(None, map(shape_of, text.split("\n"))):
+            holders[shape].add(number)
+    for shape, documents in holders.items():
+        support.update(dict.fromkeys(slots(shape), len(documents)))
+    for shape, documents in holders.items():
+        for reading in readings(shape):
+            users[reading] |= documents
+    gone = {s for s in holders if any(len(users[r]) >= r[1] for r in readings(s))}
+    return ["\n".join(s for s in text.split("\n") if shape_of(s) not in gone) for text in texts]
+
+
+def test_lines_of_few_different_words_go_as_in_a_plain_parser(corpus):
+    rng, words = random.Random(0), ["7", "2024", *prose(0, 40).split()]
+    odds = [1 / rank for rank in range(len(words), 0, -1)]
+    lines = (" ".join(rng.choices(words, odds, k=rng.randrange(9))) for _ in range(6000))
+    texts = ["\n".join(next(lines) for _ in range(6)) for _ in range(1000)]
+    assert cleaned(corpus(texts)) == plainly_cleaned(texts) != texts
+
+
+def test_words_are_variable_fields_in_short_lines_too_from_the_higher_count_on(corpus):
+    forms = "Posted by {}", "Written by {} {}", "Filed under {} and {}"
+    texts = ["\n".join(form.format(*prose(n, 2).split()) for form in forms) for n in range(30)]
+    expected = [(form.format("<*>", "<*>"), 30) for form in forms]
+    assert_rows(recurring_templates(corpus(texts)), expected)
+    assert cleaned(corpus(texts)) == [""] * 30 and cleaned(corpus(texts[:24])) == texts[:24]
+
+
 def test_values_and_varying_words_become_wildcards_and_their_lines_go(corpus):
     bodies = [prose(n, 40, 10) for n in range(8)]
     docs = corpus(
@@ -85,3 +152,5 @@ def test_the_query_removes_every_widespread_line_and_little_else(spark):
     remaining = {line for row in after for line in row.text.split("\n")}
     assert len(after) == len(before) and widespread and not widespread & remaining
     assert len(set(spread) - widespread - remaining) < 0.01 * len(spread)
+    expected = plainly_cleaned([row.text for row in documents])
+    assert {row.doc_id: row.text for row in after} == dict(zip(before, expected, strict=True))
