@@ -4,7 +4,10 @@ The *fingerprint* of a window of words is the smallest hash among its k-grams. E
 equal fingerprints, so no shared span of a window's length can be missed; neighbouring windows
 mostly share theirs, so a text keeps only a fraction of its hashes. The fingerprints of documents
 are joined to those of the benchmark, and each hit is extended to the windows that chose it, which
-are then compared word for word. Everything here is made of DataFrame functions.
+are then compared word for word.
+
+Fingerprints and windows first pass a bitmap of the benchmark's, so that little but true matches is
+ever shuffled, however large the benchmark is. Everything here is made of DataFrame functions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
 from modelkeel.functions.columns import ColumnOrName, let, named
+from modelkeel.llm.bitmaps import bitmap_of, passing
 from modelkeel.llm.expressions import ascii_lower, gram_hashes, places, run_at
 from modelkeel.llm.rows import KEY, keyed, unpacked
 from modelkeel.operators.core.frames import with_evaluated
@@ -43,15 +47,19 @@ def with_contamination(
     - ``contaminated``: a word is marked.
 
     A null text has no words. Rows are judged by their text, whether or not their id is null or
-    repeated. With an empty benchmark every document is clean.
+    repeated. With an empty benchmark every document is clean, and no documents give no rows. A
+    finding replaces an input column of its name; all others pass through.
     """
     rows = keyed(docs, id_column, text_column)
     items = benchmark.select(*named({"item": item_column, "text": item_text_column}))
-    found = (
-        _shared_windows(rows, items, window, gram)
+    holders = _passages_of(items, window, gram)
+    wanted = _distinct_windows(holders, gram)
+    marks = pin_with_size(
+        _shared_windows(rows, wanted, window, gram)
         .groupBy(*KEY)
-        .agg(_sorted_union("covered").alias("marked"), _sorted_union("items").alias("items"))
+        .agg(_sorted_union("covered").alias("marked"), F.collect_set("item_set").alias("item_sets"))
     )
+    found = join_per_key(marks, _items_per_document(marks, wanted, holders), KEY, "left")
     sized = rows.select("row", *KEY, F.regexp_count("text", F.lit(WORD)).alias("n_words"))
     marked = F.coalesce("marked", F.array())
     return unpacked(
@@ -77,43 +85,57 @@ def drop_contaminated(
     rows = keyed(docs, id_column, text_column)
     items = benchmark.select(*named({"item": F.lit(0), "text": item_text_column}))
     key = F.struct(*KEY).alias("key")
-    leaving = broadcast_if_small(_shared_windows(rows, items, window, gram).select(key).distinct())
+    wanted = _distinct_windows(_passages_of(items, window, gram), gram)
+    leaving = broadcast_if_small(_shared_windows(rows, wanted, window, gram).select(key).distinct())
     return unpacked(rows.select("row", key).join(leaving, "key", "left_anti"))
 
 
-def _shared_windows(rows: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
-    """Each occurrence of a benchmark window: the words it has ``covered``, and its ``items``."""
-    if not 0 < gram <= window:
-        raise InvalidInputError(f"A k-gram of {gram} words does not fit a window of {window}.")
-    wanted = pin_with_size(_item_windows(items, window, gram))
+def _shared_windows(rows: DataFrame, wanted: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each occurrence of a benchmark window: the words it has ``covered``, and its ``item_set``."""
     # At most ``window`` different values.
     lengths = sorted(row.length for row in wanted.select("length").distinct().collect())
-    known = broadcast_if_small(wanted.select("fingerprint").distinct())
-    hits = _winnow(rows, lengths or [window], gram).join(known, "fingerprint", "left_semi")
-    return _extend(hits).join(wanted.select("passage", "items"), "passage")
+    bitmap = bitmap_of(wanted.select(F.explode(F.array("fingerprint", F.xxhash64("passage")))))
+    hits = passing(_winnow(rows, lengths or [window], gram), "fingerprint", bitmap)
+    likely = passing(_extend(hits), F.xxhash64("passage"), bitmap)
+    return likely.join(wanted.drop("length"), ["fingerprint", "passage"])
+
+
+def _items_per_document(marks: DataFrame, wanted: DataFrame, holders: DataFrame) -> DataFrame:
+    """The ``items`` of a document's item sets, each set read from one passage that has it."""
+    examples = wanted.groupBy("item_set").agg(F.min("passage").alias("passage"))
+    members = examples.join(holders, "passage").select("item_set", "item")
+    own = marks.select(*KEY, F.explode("item_sets").alias("item_set")).join(members, "item_set")
+    return own.groupBy(*KEY).agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def _words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
 
 
-def _item_windows(items: DataFrame, window: int, gram: int) -> DataFrame:
-    """Each distinct window of the benchmark, with its length, its fingerprint and its items."""
+def _passages_of(items: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each ``item`` with the ``passage`` of each of its distinct windows, stored."""
+    if not 0 < gram <= window:
+        raise InvalidInputError(f"A k-gram of {gram} words does not fit a window of {window}.")
     size = F.size("words")
     starts = places(F.least(size, F.greatest(size - window + 1, F.lit(1))))
     passages = F.transform(starts, lambda n: F.concat_ws(" ", *run_at(F.col("words"), n, window)))
-    distinct = (
-        with_evaluated(items.where("text IS NOT NULL"), words=_words("text"))
-        .select("item", F.explode(passages).alias("passage"))
-        .groupBy("passage")
-        .agg(F.collect_set("item").alias("items"))
-    )
+    split = with_evaluated(items.where("text IS NOT NULL"), words=_words("text"))
+    return pin_with_size(split.select("item", F.explode(passages).alias("passage")).distinct())
+
+
+def _distinct_windows(holders: DataFrame, gram: int) -> DataFrame:
+    """Each passage with its length and fingerprint, stored.
+
+    A hash stands for its ``item_set``, which is never gathered: an instruction may be in all items.
+    """
+    item_hash = F.xxhash64(F.isnull("item"), "item")
+    distinct = holders.groupBy("passage").agg(F.bit_xor(item_hash).alias("item_set"))
     # A window of fewer words than a k-gram is its own only gram.
     own_hash = F.xxhash64(*run_at(F.col("words"), F.lit(0), gram))
     fingerprint = F.coalesce(F.array_min(gram_hashes(F.col("words"), gram)), own_hash)
-    return with_evaluated(distinct, words=F.split("passage", " ")).select(
-        "passage", "items", size.alias("length"), fingerprint.alias("fingerprint")
-    )
+    described = {"length": F.size("words"), "fingerprint": fingerprint}
+    split = with_evaluated(distinct, words=F.split("passage", " "))
+    return pin_with_size(split.select("passage", "item_set", *named(described)))
 
 
 def _winnow(rows: DataFrame, lengths: list[int], gram: int) -> DataFrame:
@@ -166,6 +188,7 @@ def _extend(hits: DataFrame) -> DataFrame:
     first = F.col("start") + shift
     return hits.withColumn("shift", F.explode(places(F.size("context") - length + 1))).select(
         *KEY,
+        "fingerprint",
         F.array_join(F.slice("context", shift + 1, length), " ").alias("passage"),
         F.sequence(first, first + length - 1).alias("covered"),
     )

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.llm import queries
+from modelkeel.llm import bitmaps, queries
 from modelkeel.llm.decontamination import drop_contaminated, with_contamination
 from modelkeel.operators.core import joins
 from modelkeel.plans.catalog import stated_sql
@@ -75,6 +75,22 @@ def test_odd_rows_on_both_sides(odd_corpus, frame):
     assert with_contamination(odd_corpus, frame(ITEMS, [])).where("NOT contaminated").count() == 10
 
 
+def test_a_bitmap_passes_all_its_keys_and_few_others_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(bitmaps, "BITMAP_ROWS", 64)
+    passed = bitmaps.passing(spark.range(225_000), "id", bitmaps.bitmap_of(spark.range(25_000)))
+    assert passed.where("id < 25000").count() == 25_000 and passed.count() < 25_000 + 4000
+    assert "hashpartitioning" not in passed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_full_bitmap_and_a_passage_in_every_item_change_no_result(corpus, frame, monkeypatch):
+    monkeypatch.setattr(bitmaps, "BITMAP_ROWS", 1)
+    items = [(n, f"{prose(0, 12)} {prose(n, 12)}") for n in range(1, 500)]
+    texts = [prose(0, 11), prose(7, 30), prose(777, 30), items[3][1]]
+    for row in with_contamination(corpus(texts), frame(ITEMS, items)).collect():
+        _, marked, found = by_every_window(row.text, items, 10)
+        assert (row.n_hit, row.item_ids) == (len(marked), found)
+
+
 def test_the_query_matches_its_sql(spark):
     query, tables = queries.benchmark_overlap, data_folder("sf0.01")
     assert_matches_sql(query(spark, tables), stated_sql(query), tables)
