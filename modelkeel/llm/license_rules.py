@@ -21,11 +21,15 @@ CATEGORIES = (
 UNKNOWN_GRANT = "unknown_grant"
 """The identifier of a sentence that grants a licence, but matches no known sentence."""
 
+RESERVATION, LONE_RESERVATION = "rights_reserved", "rights_reserved_alone"
+"""A reservation of rights has the second identifier if other evidence is only far away."""
+
 
 class LicenseRule(NamedTuple):
     """A licence, and the sentence identifiers that state it when they follow one another.
 
-    Identifiers are separated by spaces; one that ends in ``?`` may be missing.
+    Identifiers are separated by spaces, and alternatives by ``|``. What ends in ``?`` may be
+    missing, and what ends in ``*`` may also be repeated.
     """
 
     license: str
@@ -56,8 +60,9 @@ _VERSION = f"(?: (?:{_FILLER})){{0,6}} ?v?"
 
 
 def _short_name(name: str) -> str:
-    """A name that means other things too must come at once, or be called a licence."""
-    return rf"{_GRANT}(?:the )?{name}\b|{_UNDER}{name} (?:style )?license"
+    """A name that means other things too must come first or in a list, or be called a licence."""
+    listed = rf"(?<=\d |only |later |clause |license |mit |isc )(?:or|and) (?:the )?{name}\b"
+    return rf"{_GRANT}(?:the )?{name}\b|{_UNDER}(?:{name} (?:style )?license|{listed})"
 
 
 def _gnu(abbreviation: str, kind: str, version: str) -> str:
@@ -89,6 +94,7 @@ _SENTENCES = {
     "apache2_grant": rf"{_UNDER}apache(?: software)?{_VERSION}2\b",
     "apache_compliance": "you may not use this file except in compliance with the license",
     "apache_copy": "you may obtain a copy of the license at",
+    "apache_disclaimer": "software distributed under the license is distributed on an as is basis",
     "mpl2_grant": rf"(?:{_UNDER}|subject to the terms of the )(?:mozilla public|mpl){_VERSION}2\b",
     "epl2_grant": rf"{_UNDER}(?:eclipse public|epl){_VERSION}2\b",
     "gpl2_grant": _gnu("gpl", "", "2"),
@@ -106,19 +112,35 @@ _SENTENCES = {
     "cc0_grant": rf"{_UNDER}(?:cc0|creative commons zero)\b",
     "unlicense_grant": rf"{_UNDER}unlicense\b|this is free and unencumbered software",
     "public_domain": r"(?<!not )\b(?:released|dedicated|placed) (?:in|into|to) the public domain",
+    "apache2_title": r"apache license version 2\.0 january 2004",
+    "gpl2_title": "gnu general public license version 2 june 1991",
+    "gpl3_title": "gnu general public license version 3 29 june 2007",
+    "lgpl2_title": r"gnu lesser general public license version 2\.1 february 1999",
+    "lgpl3_title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3_title": "gnu affero general public license version 3 19 november 2007",
+    "mpl2_title": r"^mozilla public license version 2\.0(?:$| 1\b)",
+    "gnu_verbatim": "permitted to copy and distribute verbatim copies of this license document",
 }
 
 _GNU = (
-    ("AGPL-3.0", "copyleft", "agpl3_grant"),
-    ("GPL-3.0", "copyleft", "gpl3_grant"),
-    ("GPL-2.0", "copyleft", "gpl2_grant"),
-    ("LGPL-3.0", "weak_copyleft", "lgpl3_grant"),
-    ("LGPL-2.1", "weak_copyleft", "lgpl2_grant"),
+    ("AGPL-3.0", "copyleft", "agpl3"),
+    ("GPL-3.0", "copyleft", "gpl3"),
+    ("GPL-2.0", "copyleft", "gpl2"),
+    ("LGPL-3.0", "weak_copyleft", "lgpl3"),
+    ("LGPL-2.1", "weak_copyleft", "lgpl2"),
 )
-# "All rights reserved" customarily closes the copyright line above these full texts and notices.
-_BSD = "rights_reserved? bsd_opening bsd_source bsd_binary"
-
-_RULES = (
+_BSD = "bsd_opening bsd_source bsd_binary"
+# The terms of a full text speak of granting and of later versions, and end with a sample notice.
+_TERMS = f"{UNKNOWN_GRANT}|or_later*"
+_APACHE_NOTICE = "apache_compliance? apache_copy? apache_disclaimer?"
+
+_GRANTS = (
+    ("Apache-2.0", "permissive", f"apache2_title {_TERMS} apache2_grant? {_APACHE_NOTICE}"),
+    ("MPL-2.0", "weak_copyleft", f"mpl2_title {_TERMS} mpl2_grant?"),
+    *(
+        (f"{name}-only", category, f"{gnu}_title gnu_verbatim {_TERMS} {gnu}_grant? or_later?")
+        for name, category, gnu in _GNU
+    ),
     ("BSD-4-Clause", "permissive", f"{_BSD} bsd_advertising bsd_endorsement"),
     ("BSD-3-Clause", "permissive", f"{_BSD} bsd_endorsement"),
     ("BSD-2-Clause", "permissive", _BSD),
@@ -126,14 +148,13 @@ _RULES = (
     ("BSD-2-Clause", "permissive", "bsd2_grant"),
     ("MIT", "permissive", "mit_grant? rights_reserved? mit_permission mit_notice"),
     ("MIT", "permissive", "mit_grant"),
-    ("ISC", "permissive", "rights_reserved? isc_permission"),
+    ("ISC", "permissive", "isc_permission"),
     ("ISC", "permissive", "isc_grant"),
-    ("Apache-2.0", "permissive", "rights_reserved? apache2_grant apache_compliance apache_copy?"),
-    ("Apache-2.0", "permissive", "apache2_grant apache_copy?"),
+    ("Apache-2.0", "permissive", f"apache2_grant {_APACHE_NOTICE}"),
     ("MPL-2.0", "weak_copyleft", "mpl2_grant"),
     ("EPL-2.0", "weak_copyleft", "epl2_grant"),
-    *((f"{name}-or-later", category, f"{grant} or_later") for name, category, grant in _GNU),
-    *((f"{name}-only", category, grant) for name, category, grant in _GNU),
+    *((f"{name}-or-later", category, f"{gnu}_grant or_later") for name, category, gnu in _GNU),
+    *((f"{name}-only", category, f"{gnu}_grant") for name, category, gnu in _GNU),
     ("CC-BY", "permissive", "cc_by_grant"),
     ("CC-BY-SA", "copyleft", "cc_by_sa_grant"),
     ("CC-BY-ND", "no_derivatives", "cc_by_nd_grant"),
@@ -143,7 +164,12 @@ _RULES = (
     ("CC0-1.0", "public_domain", "cc0_grant"),
     ("Unlicense", "public_domain", "unlicense_grant public_domain?"),
     ("Public-Domain", "public_domain", "public_domain"),
-    ("All-Rights-Reserved", "proprietary", "rights_reserved"),
+)
+
+_RULES = (
+    # "All rights reserved" customarily closes the copyright line above or below any notice.
+    *((*named, f"{RESERVATION}? {sentences} {RESERVATION}?") for *named, sentences in _GRANTS),
+    ("All-Rights-Reserved", "proprietary", f"{RESERVATION}|{LONE_RESERVATION}"),
     # What is left of a text that begins like a known licence and goes on differently.
     ("Unknown", "unknown", "bsd_opening"),
     ("Unknown", "unknown", "mit_permission"),

@@ -9,13 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import let, lookup, named, or_else
-from modelkeel.llm.license_rules import CATEGORIES, COMMON_LICENSES, UNKNOWN_GRANT, LicenseCatalog
+from modelkeel.llm.license_rules import (
+    CATEGORIES,
+    COMMON_LICENSES,
+    LONE_RESERVATION,
+    RESERVATION,
+    UNKNOWN_GRANT,
+    LicenseCatalog,
+)
 from modelkeel.llm.rows import packed, unpacked
 from modelkeel.operators.core.frames import with_evaluated
 
 # A full stop other than that of "v.", or a line that is empty apart from comment marks. A single
 # line break ends no sentence, as licence texts are wrapped, unless a "License:" field follows.
 _SENTENCE_END = r"[.!?](?<!\b[Vv]\.)\s|\n[ \t\r#*/;-]*+(?:\n|(?=[Ll]icen[cs]e:))"
+_NOTICE_SENTENCES = 3
 
 
 def with_licenses(
@@ -30,11 +38,13 @@ def with_licenses(
     Sentences that are not about licensing may lie between those of a rule. A grant of a licence
     that the catalog lacks gives ``Unknown``; merely naming a licence, or denying it, gives nothing.
     A text without any, null and empty ones included, has empty lists and a null category. Every
-    row is judged by its text alone.
+    row is judged by its text alone, so repeated rows stay and an empty table gives an empty one. A
+    finding replaces an input column of its name; all others pass through.
     """
     rows = packed(docs, text=or_else(text_column, ""))
     rows = with_evaluated(rows, evidence=_known_sentences(F.col("text"), catalog))
-    rows = with_evaluated(rows, licenses=_apply_rules(F.col("evidence.identifier"), catalog))
+    rows = with_evaluated(rows, identifiers=_in_context(F.col("evidence")))
+    rows = with_evaluated(rows, licenses=_apply_rules(F.col("identifiers"), catalog))
     ranks = {rule.license: CATEGORIES.index(rule.category) for rule in catalog.rules}
     strictest = F.array_max(F.transform("licenses", lambda name: lookup(name, ranks)))
     return unpacked(
@@ -46,7 +56,9 @@ def with_licenses(
 
 
 def _normalised(sentence: Column) -> Column:
-    spaced = F.regexp_replace(F.lower(sentence), r"[^a-z0-9.]|(?<![0-9])\.|\.(?![0-9])", " ")
+    spelled = F.regexp_replace(F.lower(sentence), r"n['’]t\b", " not")
+    spelled = F.regexp_replace(spelled, r"(?<=[0-9])\+", " or later")
+    spaced = F.regexp_replace(spelled, r"[^a-z0-9.]|(?<![0-9])\.|\.(?![0-9])", " ")
     single_spaced = F.trim(F.regexp_replace(spaced, " +", " "))
     return F.replace(single_spaced, F.lit("licence"), F.lit("license"))
 
@@ -75,6 +87,27 @@ def _known_sentences(text: Column, catalog: LicenseCatalog) -> Column:
     return F.flatten(F.transform(sentences, evidence))
 
 
+def _in_context(evidence: Column) -> Column:
+    """The identifiers, with a reservation of rights marked if it is no part of a longer notice.
+
+    Of several reservations in a row, as several owners write them, only the last is kept.
+    """
+
+    def identifier(found: Column, place: Column) -> Column:
+        before, after = (F.get(evidence, place + step)["number"] for step in (-1, 1))
+        gap = F.least(found["number"] - before, after - found["number"])
+        is_lone = (found["identifier"] == RESERVATION) & (gap > _NOTICE_SENTENCES)
+        return F.when(is_lone, LONE_RESERVATION).otherwise(found["identifier"])
+
+    def without_repeats(names: Column) -> Column:
+        def is_repeated(name: Column, place: Column) -> Column:
+            return (name == RESERVATION) & F.get(names, place + 1).eqNullSafe(RESERVATION)
+
+        return F.filter(names, lambda name, place: ~is_repeated(name, place))
+
+    return let(F.transform(evidence, identifier), without_repeats)
+
+
 def _apply_rules(identifiers: Column, catalog: LicenseCatalog) -> Column:
     """The licences whose rules match, each rule seeing only what the earlier ones left."""
 
@@ -98,6 +131,10 @@ def _apply_rules(identifiers: Column, catalog: LicenseCatalog) -> Column:
 
 def _sequence_pattern(sentences: str) -> str:
     """A rule's identifiers as a pattern over a sequence that is written ``<one><two>``."""
-    return "".join(
-        f"(?:<{name[:-1]}>)?" if name.endswith("?") else f"<{name}>" for name in sentences.split()
-    )
+
+    def pattern(name: str) -> str:
+        if name.endswith(("?", "*")):
+            return f"(?:<(?:{name[:-1]})>){name[-1]}+"
+        return f"<(?:{name})>"
+
+    return "".join(map(pattern, sentences.split()))

@@ -1,9 +1,14 @@
 """Licence recognition. The notices are made up from the licences' public wording."""
 
+import random
 import re
+from pathlib import Path
+
+import pytest
+import regex
 
 from modelkeel.llm import queries
-from modelkeel.llm.license_rules import COMMON_LICENSES, UNKNOWN_GRANT
+from modelkeel.llm.license_rules import COMMON_LICENSES, LONE_RESERVATION, RESERVATION, UNKNOWN_GRANT
 from modelkeel.llm.licenses import with_licenses
 from modelkeel.plans.tables import load
 from tests.llm.support import prose
@@ -21,7 +26,28 @@ GPL = """This program is free software: you can redistribute it and/or modify it
 the GNU General Public License as published by the Free Software Foundation, either version 3 of
 the License, or (at your option) any later version."""
 
+OWNER = "Copyright (c) Example Corp. All rights reserved."
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+except in compliance with the License. You may obtain a copy of the License at example.org.
+
+Unless agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS."""
+GPL_TEXT = f"""GNU GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+Everyone is permitted to copy and distribute verbatim copies of this license document.
+"The Program" refers to any work licensed under this License. Attach this notice.\n\n{GPL}"""
+
 NOTICES = {
+    f"{OWNER} Licensed under the MIT License.": ["MIT"],
+    f"// {OWNER}\n// {OWNER}\n// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+    f"# SPDX-License-Identifier: GPL-2.0+\n# {OWNER}": ["GPL-2.0-or-later"],
+    f"{OWNER} {prose(1, 90)} Licensed under the MIT License.": ["All-Rights-Reserved", "MIT"],
+    f"{OWNER}\n{APACHE}": ["Apache-2.0"],
+    GPL_TEXT: ["GPL-3.0-only"],
+    "SPDX-License-Identifier: (GPL-2.0-only OR MIT) AND ISC": ["GPL-2.0-only", "ISC", "MIT"],
+    "This isn't licensed under the MIT License.": [],
+    "It wasn’t released under the MIT License.": [],
     BSD_OPENING + SOURCE + BINARY + NAMES: ["BSD-3-Clause"],
     BSD_OPENING + SOURCE + BINARY: ["BSD-2-Clause"],
     BSD_OPENING + BINARY + SOURCE: ["All-Rights-Reserved", "Unknown"],
@@ -48,6 +74,65 @@ def test_notices_are_recognised_and_mentions_are_not(corpus):
     assert {row.text: row.licenses for row in found} == NOTICES
 
 
+@pytest.mark.parametrize(
+    ("file", "name", "category"),
+    [
+        ("Apache-2.0", "Apache-2.0", "permissive"),
+        ("GPL-2", "GPL-2.0-only", "copyleft"),
+        ("GPL-3", "GPL-3.0-only", "copyleft"),
+        ("LGPL-2.1", "LGPL-2.1-only", "weak_copyleft"),
+        ("LGPL-3", "LGPL-3.0-only", "weak_copyleft"),
+        ("MPL-2.0", "MPL-2.0", "weak_copyleft"),
+    ],
+)
+def test_a_full_text_gives_its_licence_and_nothing_else(corpus, file, name, category):
+    path = Path("/usr/share/common-licenses") / file
+    if not path.exists():
+        pytest.skip("This system has no copies of the common licences.")
+    row = with_licenses(corpus([path.read_text("utf-8")])).first()
+    assert (row.licenses, row.license_category) == ([name], category), row.license_sentences
+
+
+def plain_licenses(sentences):
+    """Walk the rules over a list of identifiers, without turning either into a pattern."""
+    evidence = []
+    for number, sentence in enumerate(sentences):
+        spelled = sentence.lower().replace("licence", "license")
+        spaced = " ".join(re.findall(r"(?:[a-z0-9]|(?<=\d)\.(?=\d))+", spelled))
+        searches = {name: regex.search(p, spaced) for name, p in COMMON_LICENSES.sentences.items()}
+        known = sorted((found.start(), name) for name, found in searches.items() if found)
+        other = [(0, UNKNOWN_GRANT)] if regex.search(COMMON_LICENSES.grant, spaced) else []
+        evidence += [(number, name) for _, name in known or other]
+    names, licenses = [], set()
+    for place, (number, name) in enumerate(evidence):
+        gaps = [abs(other - number) for at, (other, _) in enumerate(evidence) if at != place]
+        name = LONE_RESERVATION if name == RESERVATION and min(gaps, default=0) > 3 else name
+        names += [] if names[-1:] == [name] == [RESERVATION] else [name]
+    for rule in COMMON_LICENSES.rules:
+        for start in range(len(names)):
+            end = start
+            for step in rule.sentences.split():
+                allowed, first = step.rstrip("?*").split("|"), end
+                while names[end:] and names[end] in allowed and (end == first or step[-1] == "*"):
+                    end += 1
+                if end == first and step[-1] not in "?*":
+                    break
+            else:
+                names[start:end] = [None] * (end - start)
+                licenses.add(rule.license)
+    return sorted(licenses)
+
+
+def test_shuffled_sentences_give_what_a_plain_walk_over_the_rules_gives(corpus):
+    rng = random.Random(0)
+    pieces = (piece for text in NOTICES for piece in re.split(r"[.!]\s|\n#?\n", f"{text} "))
+    pool = sorted({" ".join(piece.split()) for piece in pieces if not re.search("['’+]", piece)})
+    pool = [s for s in pool if s and not s.endswith(" v")] + ["All rights reserved"] * 9
+    texts = [". ".join(rng.choices(pool, k=rng.randrange(9))) for _ in range(1500)]
+    for row in with_licenses(corpus(texts)).collect():
+        assert row.licenses == plain_licenses(row.text.split(". ")), row.text
+
+
 def test_several_licences_far_apart_give_the_strictest_category_and_their_evidence(corpus):
     text = f"Released under the MIT License. {prose(1, 90_000)} Licensed under CC BY-NC 4.0."
     row = with_licenses(corpus([text])).first()
@@ -62,7 +147,7 @@ def test_odd_rows_have_no_licence(odd_corpus):
 
 def test_rules_and_sentences_refer_to_each_other():
     used = {name for rule in COMMON_LICENSES.rules for name in re.findall(r"\w+", rule.sentences)}
-    assert used == {*COMMON_LICENSES.sentences, UNKNOWN_GRANT}
+    assert used == {*COMMON_LICENSES.sentences, UNKNOWN_GRANT, LONE_RESERVATION}
 
 
 def test_the_query_finds_exactly_the_licence_lines_of_the_documents(spark):
