@@ -1,23 +1,49 @@
-"""Titles and plain text of Markdown and HTML documents."""
+"""Titles and plain text of Markdown and HTML documents.
+
+A pattern that searches on for a closing mark takes quadratic time on a page full of marks that are
+never closed. So each is tried only where its closing mark is known to follow.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import ColumnOrName, as_column
+from modelkeel.functions.columns import ColumnOrName, as_column, let
 from modelkeel.functions.text import strip
 
+HIDDEN_ELEMENTS = ("head", "script", "style")
+
+_TITLE = r"(?is)\A(?>.*?<title(?=[\s>]))[^>]*+>(.*?)</title\s*>"
+_HIDDEN = rf"(?is)<({'|'.join(HIDDEN_ELEMENTS)})(?:\s[^>]*+)?>.*?</\1\s*>"
+# A control character that marks unclosed tags for a while, and how the text's own is kept meanwhile.
+_ESCAPE, _ESCAPED, _UNCLOSED = "\x01", "\x01a", "\x01b"
+
 
 def document_title(path: ColumnOrName, text: ColumnOrName) -> Column:
     """The first top-level Markdown heading or the HTML title; failing that, the file name."""
     path = as_column(path)
     heading = F.regexp_extract(text, r"(?:^|\n)# ([^\n]*)", 1)
-    element = F.regexp_extract(text, r"(?is)<title(?:\s[^>]*)?>(.*?)</title\s*>", 1)
+    element = F.regexp_extract(text, _TITLE, 1)
     own = F.when(path.endswith(".md"), heading).when(path.endswith(".html"), element)
     return F.coalesce(F.nullif(strip(own), F.lit("")), F.substring_index(path, "/", -1))
 
 
 def document_text(path: ColumnOrName, text: ColumnOrName) -> Column:
     """What a reader sees of an HTML file, entities aside; all the text of any other."""
-    shown = F.regexp_replace(text, r"(?is)<(head|script|style)(?:\s[^>]*)?>.*?</\1\s*>", "")
-    untagged = F.regexp_replace(shown, "<[^>]*>", " ")
+    untagged = let(_without_hidden_elements(text), _without_tags)
     return F.when(as_column(path).endswith(".html"), untagged).otherwise(as_column(text))
+
+
+def _without_hidden_elements(html: ColumnOrName) -> Column:
+    marked = F.replace(html, F.lit(_ESCAPE), F.lit(_ESCAPED))
+    for name in HIDDEN_ELEMENTS:
+        closable = rf"\A(?>(?:.*>(?=[^>]*</{name}\s*>))?)"
+        to_next_opening = rf"(?is)(?:{closable}|\G(?!\A)).*?(?:<(?={name}[\s>])|\z)"
+        marked = F.regexp_replace(marked, to_next_opening, f"$0{_UNCLOSED}")
+    shown = F.replace(F.regexp_replace(marked, _HIDDEN, ""), F.lit(_UNCLOSED))
+    return F.replace(shown, F.lit(_ESCAPED), F.lit(_ESCAPE))
+
+
+def _without_tags(html: Column) -> Column:
+    rest = F.substring_index(html, ">", -1)
+    closed = F.left(html, F.length(html) - F.length(rest))
+    return F.concat(F.regexp_replace(closed, "<[^>]*>", " "), rest)
