@@ -57,7 +57,7 @@ class PathTemplates(NamedTuple):
 def filter_urls(
     pages: DataFrame,
     is_bad: ColumnOrName,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     settings: PathTemplates = PathTemplates(),
     url_column: str = "url",
 ) -> DataFrame:
@@ -67,7 +67,10 @@ def filter_urls(
     decides, and of equally long ones a block; without one the template does. The host is what
     follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case. A null URL and
     one without ``://`` have an empty host and path, and are judged as such. Repeated rows each
-    count. Without labels every template has the purity ``prior``.
+    count. Without labels every template has the purity ``prior``, and no pages give no rows. A
+    finding replaces an input column of its name; all others pass through.
+
+    Pass a few rules as a list, and a blocklist of any size as a table with the fields of `UrlRule`.
     """
     host, path = (or_else(F.regexp_extract(url_column, _HOST_AND_PATH, n), "") for n in (1, 2))
     rows = packed(pages, host=ascii_lower(host), path=path, label=as_column(is_bad).cast("boolean"))
@@ -83,7 +86,11 @@ def filter_urls(
     judged = _with_purity(pin_with_size(_merge_similar(branches, settings)), settings)
     templates = join_per_key(generalised.drop(*_COUNTS), judged, ["host", "branch"])
 
-    rule = _longest_rule(F.col("host"), F.col("path"), rules)
+    if isinstance(rules, DataFrame):
+        rows = join_per_key(rows, _longest_listed_rules(rows, rules), ["host", "path"], "left")
+    else:
+        rows = rows.withColumn("rule", _longest_rule(F.col("host"), F.col("path"), rules))
+    rule = F.col("rule")
     by_template = F.when(F.col("purity") >= settings.block_purity, "block").otherwise("allow")
     return unpacked(
         join_per_key(rows.drop("label"), templates, ["host", "shape"]),
@@ -108,6 +115,29 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _longest_listed_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` of each host and path that has one, by equality joins alone.
+
+    A URL is cut only to the path lengths that the rules of its domains have, so a host with a
+    million rules costs it a few lookups.
+    """
+    prefix = or_else("path", "").alias("prefix")
+    listed = pin_with_size(rules.select("verdict", F.col("host").alias("domain"), prefix))
+    lengths = listed.select("domain", F.length("prefix").alias("length")).distinct()
+    depth = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    domains = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)))
+    name = F.concat("domain", "prefix").alias("name")
+    strongest = F.max(F.struct(F.length(name), F.col("verdict") == "block", name, "verdict"))
+    return (
+        urls.select("host", "path", F.explode(F.array_distinct(domains)).alias("domain"))
+        .join(pin_with_size(lengths), "domain")
+        .withColumn("prefix", F.left("path", "length"))
+        .join(listed, ["domain", "prefix"])
+        .groupBy("host", "path")
+        .agg(strongest.alias("rule"))
+    )
+
+
 def _totals(df: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFrame:
     return df.groupBy(*keys).agg(*(F.sum(name).alias(prefix + name) for name in _COUNTS))
 

@@ -1,7 +1,11 @@
 """URL rules and path templates. The addresses are made up."""
 
+import math
+import random
 import re
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,9 +38,11 @@ def test_hosts_paths_and_the_longest_rule(frame):
         (None, "", "", None, "allow"),
     ]
     pages = frame(PAGES, [(case[0], None) for case in cases])
-    judged = filter_urls(pages, "bad", queries.URL_RULES)
-    shown = judged.select("url", "host", "path", "rule", "verdict", "purity")
-    assert_rows(shown, [(*case, 0.1) for case in cases])
+    blocklist = [*queries.URL_RULES, *(("block", "example.net", f"/{n}/") for n in range(9999))]
+    for rules in (queries.URL_RULES, frame("verdict string, host string, path string", blocklist)):
+        judged = filter_urls(pages, "bad", rules)
+        shown = judged.select("url", "host", "path", "rule", "verdict", "purity")
+        assert_rows(shown, [(*case, 0.1) for case in cases])
 
 
 def test_a_rule_overrides_the_template_and_a_block_wins_a_tie(frame):
@@ -84,6 +90,69 @@ def test_purity_is_smoothed_twice_and_a_path_may_be_very_deep(frame):
     assert page.purity == pytest.approx((2 + 10 * (2 + 10 * 0.1) / 12) / 12)
 
 
+def plain_purities(pages):
+    """Each ``(host, segments, label)`` page's template and purity, with the default settings."""
+
+    def tally(keys):
+        sums = defaultdict(lambda: np.zeros(3))
+        for own, (*_, label) in zip(keys, pages, strict=True):
+            for key in own:
+                sums[key] += 1, label is not None, bool(label)
+        return sums
+
+    def stands_out(part, whole):
+        (_, n, bad), (_, rest, bad_rest) = part, whole - part
+        if not n or not rest or whole[2] in (0, whole[1]):
+            return False
+        pooled = whole[2] / whole[1]
+        error = math.sqrt(pooled * (1 - pooled) * (1 / n + 1 / rest))
+        return abs(bad / n - bad_rest / rest) > 2.58 * error
+
+    def is_alike(node):
+        part, whole = nodes[node], nodes[(*node[:-1], None)]
+        return part[0] < whole[0] and not stands_out(part, whole)
+
+    shapes = [(host, *(re.sub("[0-9]+", "*", s) for s in path)) for host, path, _ in pages]
+    uses = Counter((shape[0], *step) for shape in shapes for step in enumerate(shape))
+    branches = [
+        tuple(s if uses[shape[0], n, s] >= 5 or not n else "*" for n, s in enumerate(shape))
+        for shape in shapes
+    ]
+    nodes = tally([[(*b[:n], s) for n in range(1, len(b)) for s in (b[n], None)] for b in branches])
+    merged = {
+        b: (b[0], *("*" if is_alike(b[: n + 1]) else b[n] for n in range(1, len(b))))
+        for b in branches
+    }
+    own, pooled = tally([[b] for b in branches]), tally([[merged[b]] for b in branches])
+    final = [b if stands_out(own[b], pooled[merged[b]]) else merged[b] for b in branches]
+    sums = tally([[template, template[0]] for template in final])
+    for template in final:
+        (_, n, bad), (_, host_n, host_bad) = sums[template], sums[template[0]]
+        yield "/" + "/".join(template[1:]), (bad + 10 * (host_bad + 1) / (host_n + 10)) / (n + 10)
+
+
+def test_templates_and_verdicts_equal_those_of_a_plain_tree(frame):
+    rng, pages = random.Random(0), []
+    for _ in range(3000):
+        segments = ["ads", "news", "tag", f"p{rng.randrange(99)}", prose(rng.randrange(900), 1)]
+        host, path = rng.choice("aab"), rng.choices(segments, k=rng.randint(1, 3))
+        is_bad = rng.random() < (0.9 if "ads" in path[: 1 + (host == "a")] else 0.15)
+        pages.append((host, path, rng.choice([is_bad, is_bad, None])))
+    rows = [(f"http://{host}/{'/'.join(path)}", label) for host, path, label in pages]
+    expected = [
+        (url, template, float(purity), "block" if purity >= 0.6 else "allow")
+        for (url, _), (template, purity) in zip(rows, plain_purities(pages), strict=True)
+    ]
+    assert {row[-1] for row in expected} == {"allow", "block"}
+    judged = filter_urls(frame(PAGES, rows), "bad")
+    assert_rows(judged.select("url", "template", "purity", "verdict"), expected)
+
+
+def test_a_huge_malformed_page_is_labelled_like_any_other(frame):
+    pages = frame("html string", ["<" * 5_000_000, "<script>" * 600_000])
+    assert_rows(pages.select(queries.is_junk_page(F.col("html"))), [(True,), (True,)])
+
+
 def test_junk_is_judged_by_what_a_page_shows(frame):
     pages = [f"<p>{prose(1, 50)}</p><script>{'$ ' * 99}</script>", "<p>buy " * 50, "<p>", None]
     labels = frame("html string", pages).select(queries.is_junk_page(F.col("html")))
