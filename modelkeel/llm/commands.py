@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
+from modelkeel.llm.collocations import Mining, mine_collocations
 from modelkeel.llm.decontamination import with_contamination
+from modelkeel.llm.divergence import Audit, audit_sources
 from modelkeel.llm.licenses import with_licenses
 from modelkeel.llm.line_templates import TemplateTree, drop_template_lines
 from modelkeel.llm.mixing import mix_sources, repetition_rates
 from modelkeel.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from modelkeel.llm.piece_model import read_piece_model
+from modelkeel.llm.pieces import decode_pieces, encode_pieces
 from modelkeel.llm.preferences import format_preferences
 from modelkeel.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from modelkeel.llm.quality_rules import QualityRules, apply_quality_rules
@@ -57,9 +61,14 @@ def judge_urls(parser: ArgumentParser) -> Run:
     """Allow or block each page's url, by rules and by the labels of its path template."""
     parser.add_argument("--is-bad", default="NULL", help="SQL condition; null for no label")
     parser.add_argument("--rules", type=json.loads, default=[], help="[[verdict, host, path], ...]")
-    return lambda pages, args: filter_urls(
-        pages, F.expr(args.is_bad), [UrlRule(*rule) for rule in args.rules]
-    )
+    parser.add_argument("--rule-table", help="table of verdict, host and path, instead of --rules")
+
+    def run(pages: DataFrame, args: Namespace) -> DataFrame:
+        given = [UrlRule(*rule) for rule in args.rules]
+        rules = read_table(pages.sparkSession, args.rule_table) if args.rule_table else given
+        return filter_urls(pages, F.expr(args.is_bad), rules)
+
+    return run
 
 
 def scan_licenses(parser: ArgumentParser) -> Run:
@@ -123,6 +132,35 @@ def write_tokens(parser: ArgumentParser) -> Run:
     )
 
 
+def encode(parser: ArgumentParser) -> Run:
+    """Add each text's SentencePiece ids."""
+    parser.add_argument("--model", required=True, help="SentencePiece model of the merge type")
+    parser.add_argument("--begin", action="store_true", help="put the begin id before each text")
+    parser.add_argument("--end", action="store_true", help="put the end id after each text")
+    return lambda docs, args: encode_pieces(
+        docs, read_piece_model(args.model), args.begin, args.end
+    )
+
+
+def decode(parser: ArgumentParser) -> Run:
+    """Add the text that each row's SentencePiece ids stand for."""
+    parser.add_argument("--model", required=True, help="SentencePiece model of the merge type")
+    parser.add_argument("--ids", default="token_ids", help="column of the ids")
+    return lambda docs, args: decode_pieces(docs, read_piece_model(args.model), args.ids)
+
+
+def compare_sources(parser: ArgumentParser) -> Run:
+    """Measure how far the sources of each language differ in their words."""
+    parser.add_argument("--audit", type=json.loads, default={}, help="JSON object of Audit")
+    return lambda docs, args: audit_sources(docs, Audit(**args.audit))
+
+
+def mine_phrases(parser: ArgumentParser) -> Run:
+    """List each language's most tightly bound phrases."""
+    parser.add_argument("--mining", type=json.loads, default={}, help="JSON object of Mining")
+    return lambda docs, args: mine_collocations(docs, Mining(**args.mining))
+
+
 COMMANDS = (
     score_quality,
     apply_rules,
@@ -134,6 +172,10 @@ COMMANDS = (
     mix,
     format_pairs,
     write_tokens,
+    encode,
+    decode,
+    compare_sources,
+    mine_phrases,
 )
 
 

@@ -71,7 +71,8 @@ def mix_sources(
     Adds ``copy``, from 0, and ``shuffle_key``. The rows lie in the order of that key, within and
     across partitions; neither depends on how the input is partitioned. A source without a rate is
     left out. Null and empty texts are drawn like any other. Rows with the same id, null or not, and
-    the same text have the same draw, and each gets those copies.
+    the same text have the same draw, and each gets those copies. An empty table gives an empty one.
+    Input columns of the two added names are replaced; all others pass through.
     """
     highest_rate = rates.agg(F.max("rate")).first()[0] or 0
     wanted = rates.where("rate > 0").select("source", F.col("rate").cast("double"))

@@ -48,7 +48,7 @@ def find_near_duplicates(
     that id. Words lie between ASCII white space, with A to Z in lower case; a text with fewer words
     than a shingle is one shingle. Null, empty and blank texts are linked with nothing. A row with a
     null id links like any other, but names a component only if no row in it has an id. Repeated
-    rows get the same result.
+    rows get the same result. Other columns are ignored, and an empty table gives an empty one.
     """
     return _grouped(keyed(docs, id_column, text_column), similarity).select(
         F.col("id").alias(id_column),
@@ -66,7 +66,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with the smallest id, of each component of `find_near_duplicates`.
 
-    That also holds for repeated rows and ids; a hash of the text breaks a tie.
+    That also holds for repeated rows and ids; a hash of the text breaks a tie. All columns pass
+    through, whatever their names.
     """
     rows = keyed(docs, id_column, text_column)
     key = F.struct(*KEY).alias("key")

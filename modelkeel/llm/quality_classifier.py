@@ -63,7 +63,9 @@ def with_quality_score(
 ) -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` on, or 0.
 
-    Null and empty texts are scored like any other, as texts whose statistics are all 0.
+    Null and empty texts are scored like any other, as texts whose statistics are all 0. Repeated
+    rows get the same score, and an empty table gives an empty one. Input columns of those two names
+    are replaced; all others pass through.
     """
 
     def probabilities(texts: pa.Array) -> pa.Array:

@@ -154,7 +154,10 @@ def export_tokens(
 
 
 def is_junk_page(html: Column) -> Column:
-    """Whether what a page shows is nearly empty, mostly repeated or full of symbols."""
+    """Whether what a page shows is nearly empty, mostly repeated or full of symbols.
+
+    A page of any length is read whole, in linear time however malformed. A null one has no label.
+    """
 
     def is_junk(counts: Column) -> Column:
         faults = F.greatest(counts["n_repeat_words"], counts["n_symbols"])

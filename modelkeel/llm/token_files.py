@@ -63,7 +63,8 @@ def write_token_files(
     Nulls sort first, and a hash of the text breaks ties. Repeated rows are written as often as they
     occur. A null or empty text is just the end id. A block ends with the document that fills
     ``block_text_bytes``, however long that is; every step holds several copies of a block, so this
-    sets an executor's memory. An empty table gives files without blocks.
+    sets an executor's memory. An empty table gives files without blocks. Other columns are ignored,
+    whatever their names.
     """
     spark = docs.sparkSession
     ranks = {f"rank_{n}": column for n, column in enumerate(order)}

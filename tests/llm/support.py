@@ -11,7 +11,8 @@ DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use for their own working columns and findings.
 CLASHING_NAMES = (
     "row id text_hash host line number words tokens leaf shape counts removed size digest first "
-    "key rate copies label start evidence items marked rank_0 _key Score KEPT"
+    "key rate copies label start evidence items marked rank_0 _key Score KEPT "
+    "ids Decoded term part rank count block"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

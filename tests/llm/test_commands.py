@@ -19,6 +19,10 @@ CASES = {
     "mix": ("""--weights '{"site": 1}' --total 40""", "", "copy"),
     "format-pairs": ("--rejected TABLE", "", "prompt"),
     "write-tokens": ("--tokenizer VOCABULARY --end-id 1", "/blocks", "payload"),
+    "encode": ("--model PIECES --begin --end", "", "token_ids"),
+    "decode": ("--model PIECES --ids numbers", "", "decoded"),
+    "compare-sources": ("", "", "value"),
+    "mine-phrases": ("""--mining '{"min_count": 2}'""", "", "phrase"),
 }
 
 
@@ -27,12 +31,14 @@ def run(spark, corpus, tmp_path, output, monkeypatch):
     """Run a command on one made-up table that has the columns of every kind of input."""
     monkeypatch.setattr(commands, "build_session", lambda: spark)
     ids = (f"doc_id AS {name}" for name in ("item_id", "conv_id", "turn", "quality"))
-    table = corpus([prose(1, 20), prose(1, 20)])
+    table = corpus([prose(1, 20), (prose(1, 20), "other")])
+    table = table.selectExpr("*", "'en' AS lang", "array(264) AS numbers")
     table = table.selectExpr("*", *ids, "'user' AS role", "'http://example.org/' AS url")
     table.write.parquet(path := str(tmp_path / "table"))
 
     def run_command(line):
         line = line.replace("TABLE", path).replace("VOCABULARY", tokenizer_file())
+        line = line.replace("PIECES", tokenizer_file("piece_bpe_32k.model"))
         return commands.main([*shlex.split(line), "--input", path, "--output", output])
 
     return run_command

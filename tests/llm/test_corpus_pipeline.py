@@ -41,8 +41,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fram
     assert read_token_files(spark, f"{tmp_path}/out/token_files").count() == len(mixed)
 
 
-@pytest.mark.parametrize(("docs", "sizes"), [(odd_documents(), [10, 8, 8]), ([], [0, 0, 0])])
+@pytest.mark.parametrize(("docs", "sizes"), [(odd_documents(), [11, 9, 9]), ([], [0, 0, 0])])
 def test_odd_rows_and_empty_tables_pass_through(spark, frame, tmp_path, docs, sizes):
-    docs = [row for row in docs if row != (None, None, None)] + docs[:1]
+    docs = docs + docs[:1]
     *filtered, mixed, tokens = map(len, run_stages(spark, frame, tmp_path, docs, [], []))
     assert filtered == sizes and mixed == tokens

@@ -6,11 +6,15 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from modelkeel.llm.collocations import Mining, mine_collocations
 from modelkeel.llm.decontamination import with_contamination
+from modelkeel.llm.divergence import Audit, audit_sources
 from modelkeel.llm.licenses import with_licenses
 from modelkeel.llm.line_templates import drop_template_lines
 from modelkeel.llm.mixing import mix_sources, repetition_rates
 from modelkeel.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from modelkeel.llm.piece_model import read_piece_model
+from modelkeel.llm.pieces import decode_pieces, encode_pieces
 from modelkeel.llm.preferences import format_preferences
 from modelkeel.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from modelkeel.llm.quality_rules import apply_quality_rules
@@ -37,6 +41,11 @@ def as_preferences(docs):
     return format_preferences(turns, turns.withColumn("text", F.lit("no")), pair_column="doc_id")
 
 
+def through_pieces(docs):
+    model = read_piece_model(tokenizer_file("piece_bpe_32k.model"))
+    return decode_pieces(encode_pieces(docs, model), model)
+
+
 OPERATORS = {
     "quality_classifier": classify,
     "line_templates": drop_template_lines,
@@ -49,6 +58,9 @@ OPERATORS = {
     "find_near_duplicates": find_near_duplicates,
     "drop_near_duplicates": drop_near_duplicates,
     "decontamination": lambda docs: with_contamination(docs, docs, item_column="doc_id"),
+    "pieces": through_pieces,
+    "divergence": lambda docs: audit_sources(docs, Audit(1), "text", "source", "doc_id"),
+    "collocations": lambda docs: mine_collocations(docs, Mining(4, 2), language_column="source"),
 }
 IN_NUMPY = {
     "quality_classifier",
@@ -56,8 +68,11 @@ IN_NUMPY = {
     "mixing",
     "find_near_duplicates",
     "drop_near_duplicates",
+    "pieces",
+    "divergence",
+    "collocations",
 }
-OWN_ROWS = {"token_files", "preferences", "find_near_duplicates"}
+OWN_ROWS = {"token_files", "preferences", "find_near_duplicates", "divergence", "collocations"}
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
@@ -77,3 +78,23 @@ def test_the_query_reaches_its_shares_of_characters(spark):
     sizes = dict(mixed.groupBy("source").sum("n_chars").collect())
     shares = {source: sizes[source] / sum(sizes.values()) for source in queries.SOURCE_WEIGHTS}
     assert shares == pytest.approx(queries.SOURCE_WEIGHTS, abs=0.015)
+
+
+def test_every_document_gets_the_copies_that_its_own_hash_draws(skewed):
+    def drawn(doc_id, text, rate):
+        hashed, text_hash = 42, xxhash.xxh64_intdigest(text, 42)
+        for value, size in ((7, 4), (doc_id, 8), (text_hash, 8)):
+            hashed = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), hashed)
+        remaining, count = (hashed ^ 1 << 63) / 2**64, 0
+        while (remaining := remaining - math.exp(-rate) * rate**count / math.factorial(count)) > 0:
+            count += 1
+        return count
+
+    rates = {"web": 7500 / 9000, "books": 2500 / 900, "spam": 0}
+    expected = [
+        (doc_id, copy)
+        for doc_id, text, source in skewed.collect()
+        for copy in range(drawn(doc_id, text, rates[source]))
+    ]
+    mixed = mix_sources(skewed, repetition_rates(skewed, {"web": 3, "books": 1}), seed=7)
+    assert_rows(mixed.select("doc_id", "copy"), expected)

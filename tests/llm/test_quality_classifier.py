@@ -110,3 +110,31 @@ def test_without_labels_every_text_gets_a_half(odd_corpus, frame):
     assert scored.select("score", "predicted").distinct().collect() == [(0.5, 1)]
     with pytest.raises(InvalidInputError):
         fit_quality_classifier(odd_corpus, labels, max_training_rows=10**9)
+
+
+def test_histograms_choose_the_splits_that_trying_every_cut_does():
+    rng = np.random.default_rng(0)
+    rows = rng.integers(0, 12, (600, 4)).astype(float)
+    labels = (rng.random(600) < (rows[:, 0] * rows[:, 1] + 9 * rows[:, 2]) / 150).astype(float)
+    settings = Boosting(trees=5, depth=2)
+    model = fit_trees(rows, labels, settings)
+    margins = np.full(len(rows), model.bias)
+
+    def grown(members, chances, depth):
+        def step(part):
+            curvature = (chances * (1 - chances))[part].sum() + settings.shrinkage
+            return (labels - chances)[part].sum() / curvature
+
+        def fit(part):
+            return step(part) * (labels - chances)[part].sum()
+
+        cuts = (members & (column <= value) for column in rows.T for value in np.unique(column))
+        left = max(cuts, key=lambda cut: fit(cut) + fit(members & ~cut))
+        if depth and fit(left) + fit(members & ~left) - fit(members) >= settings.min_gain:
+            return grown(left, chances, depth - 1) + grown(members & ~left, chances, depth - 1)
+        return members * step(members)
+
+    for _ in range(settings.trees):
+        everyone, chances = np.ones(len(rows), bool), 1 / (1 + np.exp(-margins))
+        margins += settings.learning_rate * grown(everyone, chances, settings.depth)
+    assert model.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-margins)))

@@ -1,5 +1,10 @@
 """Counts within a text, and line frequencies per host."""
 
+import random
+import re
+import string
+from collections import Counter
+
 from modelkeel.llm import queries
 from modelkeel.llm.quality_rules import QualityRules, apply_quality_rules
 from modelkeel.plans.catalog import stated_sql
@@ -53,3 +58,36 @@ def test_odd_rows_are_judged_and_repeated_rows_are_one_document(odd_corpus):
 def test_the_query_matches_its_sql(spark):
     query, tables = queries.quality_rule_verdicts, data_folder("sf0.01")
     assert_matches_sql(query(spark, tables), stated_sql(query), tables)
+
+
+def plain_verdicts(docs):
+    def bare(line):
+        unmarked = line.lower().translate(str.maketrans("", "", string.punctuation + " "))
+        return re.sub("[0-9]+", "0", unmarked)
+
+    spread = Counter((host, s) for text, host in docs for s in {*map(bare, text.split("\n"))} - {""})
+    for number, (text, host) in enumerate(docs):
+        words, lines = text.split(), text.split("\n")
+        windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        twice = (at for at, window in enumerate(windows) if windows.count(window) > 1)
+        repeated = len({at + step for at in twice for step in range(5)})
+        duplicates = sum(bool(s.split()) and s in lines[:at] for at, s in enumerate(lines))
+        counts = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), duplicates
+        failed = len(words) < 10 or 5 * repeated > len(words)
+        clean = "\n".join(line for line in lines if spread[host, bare(line)] <= 10)
+        depleted = clean != text and len(clean.split()) < max(10, len(words) / 4)
+        yield number, *counts, repeated, failed, clean, not failed and not depleted
+
+
+def test_counts_texts_and_verdicts_equal_plainly_computed_ones(corpus):
+    rng = random.Random(0)
+
+    def line():
+        shared = prose(int(rng.paretovariate(0.5)), 7)
+        forms = shared, f"** {shared.upper()} **", f"Page {rng.randrange(99)}", "", "- -"
+        return rng.choice([*forms, prose(rng.random(), 8)])
+
+    texts = ("\n".join(line() for _ in range(rng.randrange(12))) for _ in range(400))
+    docs = [(text, rng.choice(["a", "a", "b", None])) for text in texts]
+    judged = apply_quality_rules(corpus(docs), "source")
+    assert_rows(judged.select("doc_id", *COUNTS, "clean_text", "kept"), list(plain_verdicts(docs)))
