@@ -4,6 +4,8 @@
 
 ``TABLES`` holds ``documents``, ``labels`` and ``benchmark``; see `modelkeel.llm.queries`. Every
 stage is stored as Parquet and read back by the next, so a lost executor costs part of one stage.
+Every stage reads whole texts and turns an empty table into an empty one. All but the last hand on
+further columns unchanged, whatever their names.
 """
 
 import argparse
@@ -22,30 +24,46 @@ from modelkeel.workspace import new_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts; all of them if none is labelled."""
+    """The documents that the quality classifier accepts; all of them if none is labelled.
+
+    A null text is scored as an empty one, and repeated rows share their verdict.
+    """
     scored = score_quality(_showing(docs, "doc_id", "text"), load(spark, sf_dir, "labels"))
     return unpacked(scored.where("predicted = 1"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of exact and near copies."""
+    """The document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays. Null, empty and blank texts are no copies of other documents.
+    """
     return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no ten-word passage of the benchmark, and no whole shorter item."""
+    """The documents that hold no ten-word passage of the benchmark, and no whole shorter item.
+
+    Each row is judged by its text alone. Null and empty texts stay, as all do without a benchmark.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"), window=10)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents repeated to the target weights of their sources, and shuffled."""
+    """The documents repeated to the target weights of their sources, and shuffled.
+
+    A null source is one of the unnamed ones, a null size is measured from the text, and each of
+    several repeated rows gets the same number of copies.
+    """
     return unpacked(mix_to_weights(_showing(docs, "doc_id", "text", "source", "n_chars")))
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None
 ) -> DataFrame:
-    """Write every copy as token ids in the order of the mix; one row per copy, read back."""
+    """Write every copy as token ids in the order of the mix; one row per copy, read back.
+
+    A null or empty text is just the end id, and a row without an id is written like any other.
+    """
     return export_tokens(docs, path or new_folder(spark, "token-files"), stored_order())
 
 
