@@ -1,21 +1,25 @@
-"""Decision trees of Spark ML as readable rules: an SQL condition for each node."""
+"""Small decision trees as readable rules: an SQL condition for each node.
 
+A tree grows a level at a time by `best_splits`, so it finds a region of a few dozen rows in a table
+of any size. Learners that cut at quantiles cannot.
+"""
+
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from modelkeel.functions.columns import collect_in_order, quoted
+from modelkeel.functions.columns import collect_in_order, named, quoted
 from modelkeel.operators.core.frames import small_table, union_all
-from modelkeel.operators.insights.tree_encoding import TreeEncoding, fit_tree_encoding
+from modelkeel.operators.core.joins import broadcast_if_small, join_per_key
+from modelkeel.operators.insights.best_splits import CategorySplit, NumberSplit, best_splits
 from modelkeel.workspace import pin
 
-_BINS = 512
-_SPLIT = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S*)\})\)")
+_Splits = dict[int, NumberSplit | CategorySplit]
 
 
 class RuleTree(NamedTuple):
@@ -27,14 +31,6 @@ class RuleTree(NamedTuple):
     """For each ``node_id``, the SQL ``condition`` that selects its rows."""
 
 
-class _Split(NamedTuple):
-    """Rows go left if the feature at ``place`` is at most ``threshold``, or among ``codes``."""
-
-    place: int
-    threshold: str | None
-    codes: list[int]
-
-
 def grow_rules(
     rows: DataFrame,
     features: Sequence[str],
@@ -44,26 +40,26 @@ def grow_rules(
     weight: Column | None = None,
     **kept: Column,
 ) -> RuleTree:
-    """A tree that separates the wanted rows from the rest.
+    """A tree that separates the wanted rows from the rest, by weighted Gini impurity.
 
-    The root is node 1 and node n has children 2n and 2n + 1. ``rows`` should be pinned and must
-    not be empty. A set of categories is written as its shorter side.
+    The root is node 1 and node n has children 2n and 2n + 1. ``rows`` should be pinned. Features
+    that are no numbers are categories, and a set of those is written as its shorter side.
     """
-    label = is_wanted.cast("double")
-    encoding = fit_tree_encoding(rows, features, label, _BINS)
+    names = {f"x{place}": name for place, name in enumerate(features)}
+    kinds = {name: rows.schema[name].dataType for name in features}
+    inputs = {
+        column: F.col(name).cast("double" if isinstance(kinds[name], NumericType) else "string")
+        for column, name in names.items()
+    }
     weight = F.lit(1.0) if weight is None else weight
-    examples = pin(encoding.encode(rows, label=label, weight=weight, **kept))
-    # On a 0/1 target, variance is half the Gini impurity, and no split is pruned for leaving the
-    # majority class unchanged, as a classifier's would be.
-    learner = DecisionTreeRegressor(
-        maxDepth=depth, minInstancesPerNode=min_rows, maxBins=_BINS, weightCol="weight", seed=0
-    )
-    outline = learner.fit(examples).toDebugString.splitlines()
-    lines = (line for line in outline[1:] if not line.lstrip().startswith("Else"))
-    splits = dict(_splits(lines, 1))
-    coded = examples.withColumn("features", vector_to_array("features"))
-    placed = coded.select(_leaf(splits, 1).alias("node_id"), *kept)
-    return RuleTree(placed, _conditions(splits, encoding))
+    marks = {"node_id": F.lit(1), "label": is_wanted.cast("double"), "weight": weight}
+    placed, splits = rows.select(named(inputs | marks | kept)), {}
+    for level in range(depth):
+        found = best_splits(placed.where(F.col("node_id") >= 2**level), list(names), min_rows)
+        if not found:
+            break
+        placed, splits = pin(_descended(placed, found)), splits | found
+    return RuleTree(placed.select("node_id", *kept), _conditions(rows.sparkSession, splits, names))
 
 
 def path_to(node: int) -> list[int]:
@@ -71,34 +67,36 @@ def path_to(node: int) -> list[int]:
     return [node >> levels for levels in reversed(range(node.bit_length()))]
 
 
-def _splits(lines: Iterator[str], node: int) -> Iterator[tuple[int, _Split]]:
-    """Each inner node's split, from the printed tree: Python's only public view of the splits."""
-    if split := _SPLIT.search(next(lines)):
-        codes = [] if split[2] else [int(float(code)) for code in split[3].split(",")]
-        yield node, _Split(int(split[1]), split[2], codes)
-        yield from _splits(lines, 2 * node)
-        yield from _splits(lines, 2 * node + 1)
+def _descended(rows: DataFrame, splits: _Splits) -> DataFrame:
+    """Move the rows of the nodes that were split to their children."""
+    node, joined = F.col("node_id"), rows
+    if by_category := {n: s for n, s in splits.items() if isinstance(s, CategorySplit)}:
+        listed = union_all(s.listed.withColumn("node_id", F.lit(n)) for n, s in by_category.items())
+        listed = broadcast_if_small(listed.withColumn("is_listed", F.lit(True)))
+        value = F.coalesce(*(F.when(node == n, F.col(s.column)) for n, s in by_category.items()))
+        joined = join_per_key(rows.withColumn("value", value), listed, ["node_id", "value"], "left")
 
+    def goes_right(split: NumberSplit | CategorySplit) -> Column:
+        if isinstance(split, CategorySplit):
+            return F.isnull("is_listed") == split.is_left
+        return ~F.expr(_number_test(split.column, split))
 
-def _leaf(splits: dict[int, _Split], node: int) -> Column:
-    """The leaf that a row's encoded ``features`` lead to from this node."""
-    if node not in splits:
-        return F.lit(node)
-    place, threshold, codes = splits[node]
-    value = F.col("features")[place]
-    goes_left = value <= float(threshold) if threshold else value.cast("int").isin(codes)
-    return F.when(goes_left, _leaf(splits, 2 * node)).otherwise(_leaf(splits, 2 * node + 1))
+    children = (F.when(node == n, 2 * n + goes_right(s).cast("int")) for n, s in splits.items())
+    return joined.withColumn("node_id", F.coalesce(*children, node)).select(rows.columns)
 
 
-def _conditions(splits: dict[int, _Split], encoding: TreeEncoding) -> DataFrame:
-    spark = encoding.table.sparkSession
+def _conditions(spark: SparkSession, splits: _Splits, names: dict[str, str]) -> DataFrame:
     root = small_table(spark, [(1, "true")], "node_id int, condition string")
     if not splits:
         return root
-    tests = union_all(
-        _left_test(split, encoding).withColumn("parent", F.lit(node))
-        for node, split in splits.items()
-    )
+
+    def left_test(split: NumberSplit | CategorySplit) -> DataFrame:
+        name = _name(names[split.column])
+        if isinstance(split, CategorySplit):
+            return _category_test(name, split)
+        return small_table(spark, [(_number_test(name, split),)], "test string")
+
+    tests = union_all(left_test(s).withColumn("parent", F.lit(n)) for n, s in splits.items())
     steps = [
         (node, step // 2, "NOT " if step % 2 else "")
         for parent in splits
@@ -112,20 +110,24 @@ def _conditions(splits: dict[int, _Split], encoding: TreeEncoding) -> DataFrame:
     return root.unionByName(below.agg(condition.alias("condition")))
 
 
-def _left_test(split: _Split, encoding: TreeEncoding) -> DataFrame:
+def _number_test(name: str, split: NumberSplit) -> str:
+    """The SQL that sends a row to the left child."""
+    value = f"CAST({name} AS DOUBLE)"
+    if split.threshold == math.inf:
+        return f"coalesce(NOT isnan({value}), false)"
+    if split.takes_missing:
+        return f"coalesce({value} <= {_double(split.threshold)} OR isnan({value}), true)"
+    return f"coalesce({value} <= {_double(split.threshold)}, false)"
+
+
+def _category_test(name: str, split: CategorySplit) -> DataFrame:
     """One row, with the SQL ``test`` that sends a row to the left child."""
-    feature = encoding.features[split.place]
-    name = _name(feature)
-    if split.threshold:
-        test = f"coalesce(CAST({name} AS DOUBLE) <= {_double(split.threshold)}, false)"
-        return small_table(encoding.table.sparkSession, [(test,)], "test string")
-    are_members, values = encoding.shorter_side(feature, split.codes)
-    side = values.agg(
+    side = split.listed.agg(
         F.sort_array(F.collect_list("value")).alias("listed"),
-        ((F.count_if(F.isnull("value")) > 0) == are_members).alias("takes_null"),
+        ((F.count_if(F.isnull("value")) > 0) == split.is_left).alias("takes_null"),
     )
     membership = F.concat(
-        F.lit(f"coalesce(CAST({name} AS STRING) {'IN' if are_members else 'NOT IN'} ("),
+        F.lit(f"coalesce(CAST({name} AS STRING) {'IN' if split.is_left else 'NOT IN'} ("),
         F.array_join(F.transform("listed", _string), ", "),
         F.when(F.col("takes_null"), "), true)").otherwise("), false)"),
     )
@@ -137,7 +139,8 @@ def _name(column: str) -> str:
     return column if re.fullmatch(r"\w+", column, re.ASCII) else quoted(column)
 
 
-def _double(printed: str) -> str:
+def _double(value: float) -> str:
+    printed = repr(value).upper()
     return printed if "E" in printed else f"{printed}E0"
 
 
