@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from modelkeel.functions.columns import ColumnOrName, as_column, named
+from modelkeel.functions.numbers import random_key
 
 
 def stack(
@@ -57,6 +58,16 @@ def with_tie_breaker(df: DataFrame) -> DataFrame:
     return in_order.withColumn("_tie", F.monotonically_increasing_id())
 
 
+def with_lot(df: DataFrame, key: str | None, seed: int) -> DataFrame:
+    """Add ``_lot``, a random 64-bit number per row that a retried task draws again.
+
+    With a unique ``key`` it does not depend on how the rows are ordered or partitioned either.
+    """
+    if key:
+        return df.withColumn("_lot", random_key(seed, key))
+    return with_tie_breaker(df).withColumn("_lot", random_key(seed, "_tie")).drop("_tie")
+
+
 def task_count(df: DataFrame) -> int:
     """One task per input split and at least one per core, for work that costs more than its bytes.
 

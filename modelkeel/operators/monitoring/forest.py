@@ -1,12 +1,8 @@
 """What each feature adds to a random forest of Spark ML that is grown on the whole table.
 
-A category enters the trees as the mean target of its rows, so a feature may have any number of
-categories and a rare one is never pooled with unlike ones. A row's own fold is left out of that
-mean, which keeps a feature with many values from looking important by chance (Micci-Barreca 2001).
+A category enters the trees as its `category_means`.
 """
 
-import sys
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -18,12 +14,11 @@ from pyspark.sql import functions as F
 from modelkeel.errors import NoDataError
 from modelkeel.functions.columns import named, or_else
 from modelkeel.functions.numbers import random_key
-from modelkeel.operators.core.frames import stack, with_tie_breaker
-from modelkeel.operators.core.joins import broadcast_if_small
+from modelkeel.operators.core.frames import with_tie_breaker
+from modelkeel.operators.learning.category_means import FOLDS, class_names, fit_category_means
+from modelkeel.operators.learning.learners import MISSING
 from modelkeel.workspace import pin
 
-_FOLDS = 5
-_MISSING = sys.float_info.max / 2
 _TASK_ROWS = 4096
 
 
@@ -42,7 +37,7 @@ def split_gains(examples: DataFrame, target: str, forest: ForestSettings) -> dic
     Columns are finite doubles or strings; a string target is a class.
     """
     types = dict(examples.dtypes)
-    fold = F.pmod(random_key(forest.seed, "_tie"), F.lit(_FOLDS)).cast("int")
+    fold = F.pmod(random_key(forest.seed, "_tie"), F.lit(FOLDS)).cast("int")
     rows = pin(with_tie_breaker(examples).withColumn("_fold", fold))
     count, *ranges = rows.agg(F.count("*"), *(F.array(F.min(n), F.max(n)) for n in types)).first()
     if not count:
@@ -59,10 +54,10 @@ def split_gains(examples: DataFrame, target: str, forest: ForestSettings) -> dic
         label = ((F.col(target) / 2 - low) / (high - low)).alias("label")
         learner, responses = RandomForestRegressor, [label]
     categories = [name for name in gains if types[name] == "string"]
-    inputs = [(name, or_else(name, _MISSING)) for name in gains if name not in categories]
+    inputs = [(name, or_else(name, MISSING)) for name in gains if name not in categories]
     inputs += [(name, F.col(name)[n]) for name in categories for n in range(len(responses))]
     columns = {f"x{n}": column for n, (_, column) in enumerate(inputs)}
-    encoded = _with_category_means(_spread(rows, count), categories, responses)
+    encoded = fit_category_means(rows, categories, responses).encode(_spread(rows, count))
     assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
     model = learner(
         numTrees=forest.trees, maxDepth=forest.depth, featureSubsetStrategy="0.5", seed=forest.seed
@@ -74,7 +69,7 @@ def split_gains(examples: DataFrame, target: str, forest: ForestSettings) -> dic
 
 def _classes(rows: DataFrame, target: str) -> tuple[Column, list[Column]]:
     """A row's class as a number, and whether it is in each of the classes."""
-    names = sorted(name for (name,) in rows.select(target).distinct().collect())
+    names = class_names(rows, target)
     number = (F.array_position(F.lit(names), F.col(target)) - 1).cast("double")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(names)}}
     indicators = [(F.col(target) == name).cast("double") for name in names]
@@ -85,31 +80,3 @@ def _spread(rows: DataFrame, count: int) -> DataFrame:
     """Use idle cores: growing trees costs far more than the bytes of the rows suggest."""
     tasks = min(count // _TASK_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, "_tie") if tasks > rows.rdd.getNumPartitions() else rows
-
-
-def _with_category_means(
-    rows: DataFrame, categories: Sequence[str], responses: Sequence[Column]
-) -> DataFrame:
-    """Replace each category by how far its mean responses in other folds lie from the overall."""
-    if not categories:
-        return rows
-    overall = rows.agg(*map(F.avg, responses)).first()
-    excess = {f"excess_{n}": response - overall[n] for n, response in enumerate(responses)}
-    folds = F.explode(F.lit(list(range(_FOLDS)))).alias("fold")
-    is_other = F.col("_fold") != F.col("fold")
-    # One made-up average row among the others steadies the mean of a rare category.
-    others = F.sum(F.when(is_other, F.col("count")).otherwise(0)) + 1
-    means = [F.sum(F.when(is_other, F.col(name)).otherwise(0)) / others for name in excess]
-    table = broadcast_if_small(
-        stack(rows, ["_fold", *named(excess)], {name: name for name in categories})
-        .groupBy("feature_name", "value", "_fold")
-        .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in excess))
-        .select("*", folds)
-        .groupBy(F.struct("feature_name", "value", "fold").alias("_cell"))
-        .agg(F.array(*means).alias("_means"))
-    )
-    for name in categories:
-        cell = F.struct(*named({"feature_name": F.lit(name), "value": name, "fold": "_fold"}))
-        joined = rows.withColumn("_cell", cell).join(table, "_cell")
-        rows = joined.withColumn(name, F.col("_means")).drop("_cell", "_means")
-    return rows

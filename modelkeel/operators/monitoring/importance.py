@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.numbers import finite
 from modelkeel.operators.core.frames import small_table
 from modelkeel.operators.core.guards import require_columns
+from modelkeel.operators.learning.learners import number_or_text
 from modelkeel.operators.monitoring.forest import ForestSettings, split_gains
 
 
@@ -26,7 +25,7 @@ def feature_importance(
     """
     require_columns(df, features)
     rows = df.select(*features, target.alias("_target"))
-    examples = rows.withColumns({field.name: _number_or_text(field) for field in rows.schema})
+    examples = rows.withColumns({field.name: number_or_text(field) for field in rows.schema})
     gains = split_gains(examples.dropna(subset="_target"), "_target", forest)
     weights = gains if any(gains.values()) else dict.fromkeys(gains or features, 1.0)
     shares = [(name, weights.get(name, 0.0) / sum(weights.values())) for name in features]
@@ -72,8 +71,3 @@ def ranking_agreement(baseline: DataFrame, production: DataFrame) -> DataFrame:
 def _all_features() -> WindowSpec:
     """A window over a whole importance table, which has one row per column of its source."""
     return Window.partitionBy()
-
-
-def _number_or_text(field: StructField) -> Column:
-    is_number = isinstance(field.dataType, NumericType | BooleanType)
-    return finite(field.name) if is_number else F.col(field.name).cast("string")
