@@ -1,4 +1,4 @@
-"""A job that gathers what a team should see about a classifier before releasing it."""
+"""Jobs that show for whom a model works, what it relies on, and what a treatment would change."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from modelkeel.operators.core.frames import run_together
 from modelkeel.operators.core.guards import require_columns, require_rows
 from modelkeel.operators.insights import cohorts
+from modelkeel.operators.insights.causes import treatment_rules
+from modelkeel.operators.insights.double_learning import Study, individual_effects
 from modelkeel.operators.insights.error_tree import error_tree
+from modelkeel.operators.learning.learners import BoostedTrees, Learner
 from modelkeel.operators.monitoring.features import Features
+from modelkeel.operators.monitoring.permutation import HoldOut, held_out_importance
+from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.tables import store
 
+MIN_RULE_ROWS = 20
+
 
 @dataclass(frozen=True)
 class Assessment:
@@ -56,3 +63,38 @@ def assess_classifier(table: DataFrame, output: str, setup: Assessment) -> dict[
         return name, store(tables[name](), f"{output}/{name}")
 
     return dict(run_together(table.sparkSession, *(partial(write, name) for name in tables)))
+
+
+def explain_features(
+    table: DataFrame,
+    output: str,
+    features: Sequence[str],
+    target: Column,
+    learner: Learner = BoostedTrees(),
+    key: str | None = None,
+    hold_out: HoldOut = HoldOut(),
+) -> DataFrame:
+    """Write the ``importance`` of each feature to a model, as `held_out_importance` measures it."""
+    measured = held_out_importance(table, features, target, learner, key, hold_out)
+    return store(measured.coalesce(1), f"{output}/importance")
+
+
+def estimate_effects(
+    table: DataFrame, output: str, study: Study, key: str | None = None, rule_depth: int = 0
+) -> DataFrame:
+    """Write every row's ``effects`` with its recommendation, and their ``mean_effect.json``.
+
+    With a ``rule_depth``, ``policy`` sums the recommendations up as the leaves of such a tree.
+    """
+    effects = individual_effects(table, study, key)
+    per_row, mean = run_together(
+        table.sparkSession, partial(store, effects.per_row, f"{output}/effects"), effects.mean.first
+    )
+    about = {name: getattr(study, name) for name in ("treatment", "outcome", "cost", "level")}
+    Folder(table.sparkSession, output).write_json("mean_effect.json", about | mean.asDict())
+    if rule_depth:
+        known, features = per_row.dropna(subset="effect"), [*study.segments, *study.features]
+        limits = rule_depth, MIN_RULE_ROWS
+        rules = treatment_rules(known, features, F.col("effect"), study.cost, *limits)
+        store(rules, f"{output}/policy")
+    return per_row

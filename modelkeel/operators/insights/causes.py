@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import (
@@ -94,7 +94,6 @@ def policy_tree(
     """Readable rules for whom to treat: per leaf its ``condition``, mean ``effect`` and ``treat``.
 
     A row's effect is that of its segment, or of all rows where the segment is too small for one.
-    The tree separates rows that gain from rows that lose, each weighted by how much is at stake.
     """
     numbers = [treatment, outcome, *confounders]
     rows = pin(df.select(*by, *numbers).where(all_of(map(is_finite, numbers))))
@@ -102,11 +101,20 @@ def policy_tree(
     segments = treatment_effects(rows, treatment, outcome, confounders, by)
     effect = F.coalesce("effect", F.lit(overall)).alias("_effect")
     rows = pin(join_per_key(rows, segments.select(*by, effect), by))
-    gain = or_else(F.col("_effect") - cost, -1.0)
+    return treatment_rules(rows, [*by, *confounders], F.col("_effect"), cost, depth, min_rows)
+
+
+def treatment_rules(
+    rows: DataFrame, features: Sequence[str], effect: Column, cost: float, depth: int, min_rows: int
+) -> DataFrame:
+    """The leaves of `policy_tree` for stored rows that each have an ``effect`` of their own.
+
+    The tree separates rows that gain from rows that lose, each weighted by how much is at stake.
+    """
+    gain = or_else(effect - cost, -1.0)
     # Even a row that breaks even needs some weight for the learner to count it.
     stake = F.abs(gain) + 1e-9
-    features = [*by, *confounders]
-    tree = grow_rules(rows, features, gain > 0, depth, min_rows, stake, effect=F.col("_effect"))
+    tree = grow_rules(rows, features, gain > 0, depth, min_rows, stake, effect=effect)
     leaves = (
         tree.placed.groupBy("node_id")
         .agg(*formulas(row_count="count(*)", effect="avg(effect)"))
