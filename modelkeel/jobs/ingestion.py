@@ -18,8 +18,9 @@ from modelkeel.operators.ingestion import envelopes, spans
 from modelkeel.operators.ingestion.span_trees import (
     SHAPE_COLUMNS,
     build_trees,
+    link_spans,
     measure_trees,
-    tree_members,
+    roots_among,
 )
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.logs import fetch_payloads, read_log_window
@@ -149,10 +150,15 @@ def ingest_trace_window(
         logger.warning("%s", error)
         raw = small_table(spark, [], spans.RAW_SPAN_SCHEMA)
     distinct, trace = _nearby_spans(raw, window), ["trace_id"]
-    trees = build_trees(distinct, trace, _NODES) if with_trees else measure_trees(distinct, trace)
-    links = distinct.select(*spans.SPAN_KEY, "parent_id", "start_time", "end_time")
-    members = tree_members(links, trace).withColumnRenamed("root_id", "root_span_id")
-    placed = distinct.where(window.contains("end_time")).join(members, spans.SPAN_KEY, "left")
+    if with_trees:
+        trees = pin(build_trees(distinct, trace, _NODES))
+        members = trees.selectExpr(*trace, "span_id AS root_id", "explode(span_order) AS span_id")
+        linked = distinct.join(members, spans.SPAN_KEY, "left")
+    else:
+        linked = pin(link_spans(distinct, trace))
+        trees = roots_among(linked)
+    in_window = linked.where(window.contains("end_time"))
+    placed = in_window.selectExpr(*distinct.columns, "root_id AS root_span_id")
     is_trace = f"root_span_id <=> span_id AND {_IS_COMPLETE}"
     placed = placed.select("*", *formulas(day="date(end_time)", is_trace=is_trace))
     traces = _as_traces(trees.where(window.contains("end_time")).where(_IS_COMPLETE))

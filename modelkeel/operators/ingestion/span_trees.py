@@ -4,17 +4,21 @@ A *root* is a span whose parent is not among the spans with the same keys. Spans
 hang in a parent loop and are dropped. Inputs have the keys, ``span_id``, ``parent_id``,
 ``start_time`` and ``end_time``, one row per span, and should be pinned: they are read repeatedly.
 
-Nearly every trace is small, and is linked up inside one task after a single shuffle. A trace with
-more than ``task_spans`` spans is worked on by joins, and only a finished row is gathered.
+Nearly every trace is small, and is linked up inside one task after a single shuffle, a whole batch of
+traces at a time. A trace with more than ``task_spans`` spans is worked on by joins, and only a
+finished row is gathered.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import row_function
+from modelkeel.functions.columns import formulas, row_function
 from modelkeel.operators.core.ordering import split_large_groups, with_position
 from modelkeel.operators.ingestion.tree_order import shapes_by_joins
 from modelkeel.workspace import pin, pin_with_size
@@ -49,26 +53,33 @@ def measure_trees(spans: DataFrame, keys: Sequence[str], task_spans: int = TASK_
 
     ``roots`` counts the roots with the same keys, and ``root_rank`` numbers them from 0 by start.
     """
+    return roots_among(link_spans(spans, keys, task_spans))
+
+
+def link_spans(spans: DataFrame, keys: Sequence[str], task_spans: int = TASK_SPANS) -> DataFrame:
+    """Every span with its ``root_id``, null in a loop. Roots also have what `measure_trees` adds."""
     small, large = split_large_groups(spans, keys, task_spans)
-    trees = _link_in_task(small, keys, F.lit("{}")).drop(*SHAPE_COLUMNS)
+    linked = _roots_in_task(small, keys)
     if large is None:
-        return trees
-    sizes = (
-        find_roots(large, keys)
-        .groupBy(*keys, F.col("root_id").alias("span_id"))
-        .agg(F.count("*").alias("span_count"))
+        return linked
+    span, members = [*keys, "span_id"], find_roots(large, keys)
+    sizes = members.groupBy(*keys, F.col("root_id").alias("span_id")).agg(
+        *formulas(span_count="count(*)")
     )
-    return trees.unionByName(_rank_roots(large.join(sizes, [*keys, "span_id"]), keys))
+    ranked = _rank_roots(large.select(*span, "start_time").join(sizes, span), keys)
+    placed = large.join(members, span, "left").join(ranked.drop("start_time"), span, "left")
+    return linked.unionByName(placed)
+
+
+def roots_among(linked: DataFrame) -> DataFrame:
+    """`measure_trees` from the result of `link_spans`."""
+    return linked.where("root_id = span_id").drop("root_id")
 
 
 def tree_members(spans: DataFrame, keys: Sequence[str], task_spans: int = TASK_SPANS) -> DataFrame:
     """``(keys..., span_id, root_id)`` for every span that reaches a root."""
-    small, large = split_large_groups(spans, keys, task_spans)
-    members = _link_in_task(small, keys, F.lit("{}")).select(
-        *keys, F.col("span_id").alias("root_id"), "span_order"
-    )
-    members = members.select(*keys, F.explode("span_order").alias("span_id"), "root_id")
-    return members if large is None else members.unionByName(find_roots(large, keys))
+    linked = link_spans(spans, keys, task_spans).where("root_id IS NOT NULL")
+    return linked.select(*keys, "span_id", "root_id")
 
 
 def find_roots(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,6 +119,43 @@ def _rank_roots(roots: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_position(roots, keys, ["start_time", "span_id"], "root_rank", "roots")
 
 
+def _roots_in_task(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gather each group in the order of its spans' starts. Only ids go to Python."""
+    span = F.struct("start_time", "span_id", *spans.drop(*keys, "start_time", "span_id").columns)
+    climb = F.arrow_udf(
+        _climb, "array<struct<root_id: string, root_rank: long, roots: long, span_count: long>>"
+    )
+    return (
+        spans.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .withColumn("links", climb("spans.span_id", "spans.parent_id"))
+        .select(*keys, F.inline(F.arrays_zip("spans", "links")))
+        .select(*keys, "spans.*", "links.*")
+    )
+
+
+def _climb(ids: pa.Array, parents: pa.Array) -> pa.Array:
+    """Link all traces of a batch at once: each step doubles how far every span has climbed."""
+    traces, own = pc.list_parent_indices(ids).to_numpy(), ids.flatten()
+    names = own.dictionary_encode()
+    parent_names = pc.index_in(parents.flatten(), names.dictionary)
+    spans, wanted = (pc.add(traces * len(own), codes) for codes in (names.indices, parent_names))
+    above = pc.index_in(wanted, spans).fill_null(-1).to_numpy()
+    is_root, sizes = above < 0, ids.value_lengths().to_numpy()
+    tops = np.where(is_root, np.arange(len(own)), above)
+    for _ in range(int(sizes.max()).bit_length()):
+        tops = tops[tops]
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    roots_before = np.append(0, np.cumsum(is_root))
+    links = {
+        "root_id": own.take(pa.array(tops, mask=~is_root[tops])),
+        "root_rank": roots_before[:-1] - roots_before[offsets[traces]],
+        "roots": np.diff(roots_before[offsets])[traces],
+        "span_count": np.bincount(tops, minlength=len(own)),
+    }
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(links).to_struct_array())
+
+
 def _link_in_task(spans: DataFrame, keys: Sequence[str], node: Column) -> DataFrame:
     """Gather each group and find its trees. Only ids and nodes go to Python; payloads do not."""
     others = spans.drop(*keys, "end_time", "span_id").columns
