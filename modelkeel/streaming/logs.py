@@ -33,10 +33,15 @@ def start_joining(
     payload_root: str | None = None,
     within: timedelta = timedelta(minutes=10),
     lateness: Lateness = Lateness(),
+    lanes: int = 2,
 ) -> StreamingQuery:
     """Append to ``joined`` each input element with the outputs that follow it ``within`` a time.
 
     A repeated envelope counts once. The time bound is what lets Spark forget unmatched elements.
+
+    Each side is dealt into ``lanes``, and waits for every lane of the other side. A burst on one id
+    is thus spread over ``lanes`` squared keys, for ``lanes`` times the state. Like the number of
+    state partitions, this is fixed by a stream's first run.
     """
 
     def elements(envelopes: DataFrame, fields: str) -> DataFrame:
@@ -53,7 +58,11 @@ def start_joining(
     slots = F.sequence(time_slot(instant, width), time_slot(instant + within, width))
     waiting = elements(inputs, input_fields).withColumn("_slot", F.explode(slots))
     arrived = elements(outputs, output_fields).withColumn("_slot", time_slot(instant, width))
-    pairs = waiting.alias("i").join(arrived.alias("o"), is_pair & F.expr("i._slot = o._slot"))
+    own, every = F.pmod(F.xxhash64("envelope_id"), F.lit(lanes)), range(lanes)
+    waiting = waiting.withColumn("_cell", F.explode(F.array(*(own * lanes + n for n in every))))
+    arrived = arrived.withColumn("_cell", F.explode(F.array(*(n * lanes + own for n in every))))
+    meet = F.expr("i._slot = o._slot AND i._cell = o._cell")
+    pairs = waiting.alias("i").join(arrived.alias("o"), is_pair & meet)
     joined = pairs.select(
         F.col("i.envelope_id").alias("input_id"),
         F.col("o.envelope_id").alias("output_id"),

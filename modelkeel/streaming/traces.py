@@ -5,9 +5,9 @@ query files the spans in a table, and a second keeps only the bounds of each ses
 closes, its spans are fetched from that table and linked by the batch operator.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,8 @@ from modelkeel.workspace import pin
 TRACE_SCHEMA = """trace_id string, root_span_id string, start_time timestamp_ntz,
     end_time timestamp_ntz, input string, output string, span_count bigint, session_roots bigint"""
 
-_DETAILS = ("start_time", "end_time", "input", "output")
+SESSION_KEY = ["trace_id", "session"]
+DETAILS = ("start_time", "end_time", "input", "output")
 
 
 def start_trace_assembly(
@@ -32,40 +33,61 @@ def start_trace_assembly(
     lateness: Lateness = Lateness(timedelta(minutes=2)),
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Write to ``traces`` one row per root of each session: a trace's spans without a ``gap``."""
-    spark = raw_spans.sparkSession
-    spans = with_span_fields(valid_spans(raw_spans), "input", "output").selectExpr(
-        *SPAN_KEY, "parent_id", *_DETAILS, "written_at", "date(end_time) AS day"
-    )
-    filing = output.append(spans, "spans", ["day"])
-    if output.interval is None:
-        filing.awaitTermination()
+    filed = FiledSpans(raw_spans, output, gap, lateness)
 
     def close_sessions(sessions: DataFrame, batch: int) -> None:
-        sessions = pin(sessions)
-        first = sessions.agg(F.min(to_utc("session.start"))).first()[0]
-        if first is None:
+        if (members := filed.members_of(pin(sessions))) is None:
             return
-        # The day prunes folders, and the time skips that day's earlier files by their statistics.
-        since = (F.col("day") >= first.date()) & (F.col("end_time") >= utc_literal(first))
-        filed = spark.read.schema(spans.schema).parquet(output.path("spans"))
-        recent = filed.where(since & lateness.is_on_time("end_time"))
-        traces = _roots_of_sessions(sessions, recent, gap).withColumn("batch", F.lit(batch))
+        traces = measure_trees(members, SESSION_KEY).selectExpr(
+            "trace_id", "span_id AS root_span_id", *DETAILS, "span_count", "roots AS session_roots"
+        )
+        traces = traces.withColumn("batch", F.lit(batch))
         replace_partitions(traces, output.path("traces"), ["batch"])
 
-    arrivals = spark.readStream.schema(spans.schema).parquet(output.path("spans"))
     session = F.session_window("event_instant", duration_text(gap)).alias("session")
-    sessions = lateness.on_time(arrivals, "end_time").groupBy("trace_id", session).count()
-    return filing, output.for_each_batch(sessions, "traces", close_sessions)
-
-
-def _roots_of_sessions(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
-    # Two spans in one time slot of the gap's length are in one session, so a slot finds a span's
-    # session by equality, where a range condition would try all sessions of its trace.
-    slots = F.sequence(time_slot("session.start", gap), time_slot("session.end", gap) - 1)
-    members = spans.withColumn("slot", time_slot(to_instant("end_time"), gap)).join(
-        sessions.withColumn("slot", F.explode(slots)), ["trace_id", "slot"]
-    )
-    distinct = pin(members.select(*SPAN_KEY, "session", "parent_id", *_DETAILS).distinct())
-    return measure_trees(distinct, ["trace_id", "session"]).selectExpr(
-        "trace_id", "span_id AS root_span_id", *_DETAILS, "span_count", "roots AS session_roots"
-    )
+    sessions = lateness.on_time(filed.arrivals(), "end_time").groupBy("trace_id", session).count()
+    return filed.query, output.for_each_batch(sessions, "traces", close_sessions)
+
+
+class FiledSpans:
+    """Starts the ``query`` that files a stream's valid spans, and fetches them by session."""
+
+    def __init__(
+        self, raw_spans: DataFrame, output: StreamOutput, gap: timedelta, lateness: Lateness
+    ) -> None:
+        spans = with_span_fields(valid_spans(raw_spans), "input", "output").selectExpr(
+            *SPAN_KEY, "parent_id", *DETAILS, "written_at", "date(end_time) AS day"
+        )
+        self._spark, self._schema = raw_spans.sparkSession, spans.schema
+        self._path, self._gap, self._lateness = output.path("spans"), gap, lateness
+        self.query = output.append(spans, "spans", ["day"])
+        if output.interval is None:
+            self.query.awaitTermination()
+
+    def arrivals(self) -> DataFrame:
+        """The spans as a stream, once they are filed."""
+        return self._spark.readStream.schema(self._schema).parquet(self._path)
+
+    def members_of(self, sessions: DataFrame) -> DataFrame | None:
+        """The distinct on-time spans of pinned sessions, pinned; None if there is no session.
+
+        A ``session`` runs from the ``start`` at which its first span ended to a gap after its last.
+        """
+        first = sessions.agg(F.min(to_utc("session.start"))).first()[0]
+        if first is None:
+            return None
+        filed = self._spark.read.schema(self._schema).parquet(self._path)
+        recent = filed.where(ended_since(first) & self._lateness.is_on_time("end_time"))
+        # Two spans in one time slot of the gap's length are in one session, so a slot finds a
+        # span's session by equality, where a range condition would try all sessions of its trace.
+        start, end = (time_slot(f"session.{bound}", self._gap) for bound in ("start", "end"))
+        slots = sessions.select(*SESSION_KEY, F.explode(F.sequence(start, end - 1)).alias("slot"))
+        slotted = recent.withColumn("slot", time_slot(to_instant("end_time"), self._gap))
+        members = slotted.join(slots, ["trace_id", "slot"])
+        copies = members.groupBy(*SPAN_KEY, "session", "parent_id", *DETAILS)
+        return pin(copies.agg(F.min("written_at").alias("written_at")))
+
+
+def ended_since(first: datetime) -> Column:
+    """The day prunes folders, and the time skips that day's earlier files by their statistics."""
+    return (F.col("day") >= first.date()) & (F.col("end_time") >= utc_literal(first))

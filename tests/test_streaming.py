@@ -1,14 +1,16 @@
 """Streams that are stopped and restarted between arrivals. All log lines are made up."""
 
 import json
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
 
+from modelkeel.operators.ingestion.arrivals import sizes_on_arrival
 from modelkeel.operators.ingestion.envelopes import ENVELOPE_SCHEMA
 from modelkeel.operators.ingestion.spans import RAW_SPAN_SCHEMA
 from modelkeel.operators.monitoring.features import Features
-from modelkeel.streaming import logs, monitors, traces
+from modelkeel.streaming import early_traces, logs, monitors, traces
 from modelkeel.streaming.connectors import StreamOutput, read_json_stream, streaming_session
 from tests.support import assert_rows, json_lines
 
@@ -23,6 +25,11 @@ def timed(minute, delay=0, **fields):
     return {"event_time": at(minute), "written_at": at(minute + delay), **fields}
 
 
+def span(span_id, parent_id, minute, delay=0, trace_id="t"):
+    times = {"start_time": at(0), "end_time": at(minute), "written_at": at(minute + delay)}
+    return {"trace_id": trace_id, "span_id": span_id, "parent_id": parent_id, **times}
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Write each wave of lines as a file, and after each yield the stream to start a query on.
@@ -97,10 +104,6 @@ def test_a_day_is_judged_once_it_has_closed(spark, frame, deliver, output):
 
 @pytest.mark.parametrize("interval", [None, timedelta(milliseconds=100)])
 def test_a_session_lasts_through_exactly_five_quiet_minutes(spark, deliver, output, interval):
-    def span(span_id, parent_id, minute, delay=0):
-        times = {"start_time": at(0), "end_time": at(minute), "written_at": at(minute + delay)}
-        return {"trace_id": "t", "span_id": span_id, "parent_id": parent_id, **times}
-
     first = [span("leaf", "root", 4), span("late", "root", 4, 3)]
     second = [*[span("root", None, 9, 2)] * 2, span("stray", "root", 14.01), span("open", None, 99)]
     for stream in deliver(RAW_SPAN_SCHEMA, first, second):
@@ -151,3 +154,62 @@ def test_future_dated_envelopes_make_the_join_forget_nothing(spark, deliver, out
         query = logs.start_joining(stream, stream, StreamOutput(output), "x int", "y int")
         query.awaitTermination()
     assert spark.read.parquet(f"{output}/joined").count() == 22
+
+
+def test_a_burst_on_one_id_is_spread_over_state_partitions_with_the_same_pairs(
+    spark, deliver, output
+):
+    burst = [timed(0, id=str(n), correlationid="c", data="[{}]") for n in range(40)]
+    for stream in deliver(ENVELOPE_SCHEMA, burst):
+        sink = StreamOutput(output)
+        logs.start_joining(stream, stream, sink, "x int", "y int", lanes=3).awaitTermination()
+    pairs = spark.read.parquet(f"{output}/joined").select("input_id", "output_id")
+    assert_rows(pairs, [(asked["id"], answered["id"]) for asked in burst for answered in burst])
+    state = spark.read.load(f"{output}/checkpoints/joined", "statestore", joinSide="left")
+    assert state.select("partition_id").distinct().count() == 2
+
+
+def test_a_trace_is_published_before_its_gap_ends_and_settled_after_restarts(spark, deliver, output):
+    root, calm = span("root", None, 2), span("root", None, 1, trace_id="calm")
+    waves = [
+        [span("leaf", "root", 1), calm, span("tied", "root", 1, 1), root],
+        [root, span("after", "root", 6), span("lost", "nobody", 7)],
+        [span("next", None, 99)],
+    ]
+    opened = [("t", "root", 2, None, "open"), ("calm", "root", 1, None, "open")]
+    settled = [("t", "root", 2, 4, "corrected"), ("calm", "root", 1, 1, "confirmed")]
+    settled += [("t", "lost", None, 1, "orphan"), ("t", "next", 1, None, "open")]
+    sink, columns = StreamOutput(output), ["root_span_id", "early_spans", "final_spans", "status"]
+    stages = zip(deliver(RAW_SPAN_SCHEMA, *waves), [opened, opened, settled, settled], strict=True)
+    for stream, expected in stages:
+        for query in early_traces.start_early_traces(stream, sink):
+            query.awaitTermination()
+        assert_rows(early_traces.read_live_traces(spark, sink).select("trace_id", *columns), expected)
+    assert spark.read.parquet(sink.path("early")).count() == 3
+    state = spark.read.load(sink.path("checkpoints/early_traces"), "statestore")
+    assert_rows(state.select("key.trace_id"), [("t",)])
+
+
+def test_a_tree_on_arrival_holds_only_what_was_then_in_its_session(frame):
+    rng, spans = random.Random(0), []
+    for number in range(1500):
+        parent = rng.choice([None, *map(str, range(max(number % 15 - 4, 0), number % 15))])
+        times = rng.randrange(-20, 25), rng.choice([-30, -30, -9, 0, 1, 2])
+        spans.append(span(str(number % 15), parent, *times, trace_id=str(number // 15)))
+
+    def size(root):
+        trace = [s for s in spans if s["trace_id"] == root["trace_id"]]
+        seen = [s for s in trace if s["written_at"] < root["written_at"]]
+        session, tree = [root], [root]
+        for member in session:
+            near = (s for s in seen if abs(s["end_time"] - member["end_time"]) <= gap)
+            session += [s for s in near if s not in session]
+        for member in tree:
+            tree += [s for s in session if s["parent_id"] == member["span_id"]]
+        return len(tree)
+
+    times = ", ".join(f"{name} timestamp_ntz" for name in ("start_time", "end_time", "written_at"))
+    schema, gap = f"trace_id string, span_id string, parent_id string, {times}", timedelta(minutes=5)
+    table = frame(schema, [tuple(s.values()) for s in spans])
+    sizes = sizes_on_arrival(table, table.where("parent_id IS NULL"), ["trace_id"], gap)
+    assert_rows(sizes, [(s["trace_id"], s["span_id"], size(s)) for s in spans if not s["parent_id"]])
