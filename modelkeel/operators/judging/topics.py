@@ -2,8 +2,9 @@
 
 A fixed number of *seed* words is drawn per group, such that every question has an equal say. All
 other words join the *circle* of the seed that they are used with most, so the whole vocabulary
-counts, and stays a table. How often circles share a question is a table of fixed size, which is cut
-into themes, group by group. Every question then gets the theme that its words favour.
+counts, and stays a table. Words that no chain of questions leads to from a seed form further circles.
+How often circles share a question is a table of fixed size, which is cut into themes, group by
+group. Every question then gets the theme that its words favour.
 """
 
 from collections.abc import Sequence
@@ -24,7 +25,6 @@ MIN_GROUP_ROWS = 10
 MIN_TOPIC_PERCENT = 15
 _SEEDS = 128
 _NAME_WORDS = 3
-_SETTLED_SHARE = 0.01
 _QUESTION = ("_group", "_question")
 _WORD = ("_group", "word")
 
@@ -43,7 +43,7 @@ def with_topics(rows: DataFrame, by: Sequence[str], question: str = "question")
     uses = questions.select(*_QUESTION, "copies", *each_word)
     uses = _grow_circles(uses, _seeds(uses))
     themed = pin(join_per_key(uses, _themes(uses), ["_group", "seed"]))
-    # A question's words vote for their themes by loyalty; one without a known word has no theme.
+    # A question's words vote for their themes by loyalty; one without a word has no theme.
     winners = pin(
         themed.groupBy(*_QUESTION, "_theme")
         .agg(F.round(F.sum("loyalty"), 9).alias("votes"))
@@ -68,15 +68,17 @@ def _seeds(uses: DataFrame) -> DataFrame:
 
 
 def _grow_circles(uses: DataFrame, newcomers: DataFrame) -> DataFrame:
-    """The uses of words in a circle, with its ``seed``. Circles grow until they hardly do."""
+    """All uses of words, each with the ``seed`` of its circle."""
     uses, placed_before = uses.withColumn("seed", F.lit(None).cast("string")), 0
     while True:
         grown = join_per_key(uses, newcomers, _WORD, "left")
         uses = pin(grown.withColumn("seed", F.coalesce("seed", "joins")).drop("joins"))
         placed, total = uses.agg(F.count("seed"), F.count("*")).first()
         members = uses.where("seed IS NOT NULL")
-        if placed == total or placed - placed_before <= _SETTLED_SHARE * placed:
+        if placed == total:
             return members
+        if placed == placed_before:
+            return members.unionByName(_outer_circles(uses.where("seed IS NULL")))
         present = members.select(*_QUESTION, "seed").distinct()
         reach = present.groupBy("_group", "seed").agg(F.count("*").alias("reach"))
         together = uses.where("seed IS NULL").drop("seed").join(present, list(_QUESTION))
@@ -86,6 +88,23 @@ def _grow_circles(uses: DataFrame, newcomers: DataFrame) -> DataFrame:
         newcomers, placed_before = counted.groupBy(*_WORD).agg(F.expr(closest)), placed
 
 
+def _outer_circles(uses: DataFrame) -> DataFrame:
+    """Seed every word that is left over, and let connected ones adopt the first of their seeds.
+
+    The sets of connected words are then hashed to as many further circles as there were seeds.
+    """
+    uses = uses.withColumns({"seed": F.col("word"), "has_moved": F.lit(True)})
+    while not uses.where("has_moved").isEmpty():
+        of_question = uses.groupBy(*_QUESTION).agg(F.min("seed").alias("nearby"))
+        reached = join_per_key(uses, of_question, _QUESTION)
+        of_word = reached.groupBy(*_WORD).agg(F.min("nearby").alias("nearby"))
+        moves = {"seed": F.col("nearby"), "has_moved": F.col("nearby") != F.col("seed")}
+        uses = pin(join_per_key(uses, of_word, _WORD).withColumns(moves).drop("nearby"))
+    # No word holds a space, so these names are nobody else's.
+    circle = F.concat(F.lit("outer "), F.pmod(F.xxhash64("seed"), F.lit(_SEEDS)))
+    return uses.withColumn("seed", circle).drop("has_moved")
+
+
 def _themes(uses: DataFrame) -> DataFrame:
     """Each circle's ``_theme``, and its ``loyalty`` to it."""
     layout = "array<struct<seed: string, _theme: int, loyalty: double>>"
