@@ -12,7 +12,7 @@ from modelkeel.functions.columns import ColumnOrName, formulas, named
 from modelkeel.functions.text import word_count
 from modelkeel.operators.core.frames import run_together, union_all
 from modelkeel.operators.core.guards import require_columns, require_rows
-from modelkeel.operators.datasets import prompts
+from modelkeel.operators.datasets import prompts, table_functions
 from modelkeel.operators.datasets.image_manifest import (
     class_name,
     image_manifest,
@@ -80,6 +80,15 @@ def reshape_records(
     return reshaped
 
 
+def expand_records(
+    records: DataFrame, output: str, processor: table_functions.RecordProcessor
+) -> DataFrame:
+    """Write the rows that a caller's processor makes of each record, in the columns it chooses."""
+    rows = pin(table_functions.expand_records(records, processor))
+    write_jsonl(rows, output)
+    return rows
+
+
 def craft_prompts(
     rows: DataFrame,
     pool: DataFrame,

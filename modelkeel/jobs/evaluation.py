@@ -11,6 +11,7 @@ from modelkeel.operators.core.frames import run_together
 from modelkeel.operators.core.guards import require_columns, require_rows
 from modelkeel.operators.datasets.records import drop_empty_rows
 from modelkeel.operators.evaluation.classification import classification_report, confusion_counts
+from modelkeel.operators.evaluation.evaluators import RowEvaluator, evaluate_groups
 from modelkeel.operators.evaluation.regression import Evaluator, finite_pairs, regression_scores
 from modelkeel.operators.evaluation.tasks import task_metrics
 from modelkeel.operators.monitoring.features import Features, complete_rows
@@ -31,6 +32,20 @@ def evaluate_predictions(
     return metrics
 
 
+def run_evaluators(
+    table: DataFrame,
+    output: str,
+    evaluators: Mapping[str, RowEvaluator],
+    scopes: Mapping[str, Sequence[str]],
+    prediction: str = "prediction",
+    truth: str = "ground_truth",
+) -> DataFrame:
+    """Write the ``metrics`` of a caller's evaluators, each under its name, for every scope."""
+    metrics = pin(evaluate_groups(table, evaluators, scopes, prediction, truth))
+    write_jsonl(metrics, f"{output}/metrics")
+    return metrics
+
+
 def evaluate_classifier(
     table: DataFrame, output: str, model: Model, features: Features, label: str, key: str
 ) -> DataFrame:

@@ -11,8 +11,10 @@ from modelkeel.errors import InvalidInputError
 from modelkeel.operators.core.frames import run_together
 from modelkeel.operators.core.guards import require_columns
 from modelkeel.operators.evaluation.regression import finite_pairs
-from modelkeel.operators.forecasting import hierarchy, series
+from modelkeel.operators.forecasting import hierarchy, series, stored_models
 from modelkeel.operators.forecasting.series import Calendar, SeriesModel
+from modelkeel.operators.forecasting.stored_models import FrameModel, SeriesColumns
+from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.tables import Schema, read_table, store, write_partitioned
 from modelkeel.workspace import pin
 
@@ -57,6 +59,34 @@ def forecast_models(
     return store(_forecast(models, setup, quantiles), f"{output}/forecasts")
 
 
+def train_covariate_models(
+    history: DataFrame, path: str, columns: SeriesColumns, model: FrameModel
+) -> DataFrame:
+    """Fit a caller's model to every series and its covariates, and store the table of models."""
+    return store(stored_models.fit_per_series(history, columns, model), path)
+
+
+def forecast_future_rows(
+    future: DataFrame, models: str, output: str, columns: SeriesColumns, model: FrameModel
+) -> DataFrame:
+    """Write ``forecasts`` for the future rows from the models stored at ``models``.
+
+    ``evaluation.json`` names the columns to evaluate them by; the truth if the future rows hold it.
+    """
+    stored = read_table(future.sparkSession, models, on_empty="warn")
+    require_columns(stored, [*columns.keys, "model", "error"], f"the models at {models}")
+    forecasts = stored_models.forecast_rows(stored, future, columns, model)
+    forecasts = store(forecasts, f"{output}/forecasts")
+    names = {
+        "series": list(columns.keys),
+        "time": columns.period,
+        "prediction": model.outputs[0],
+        "ground_truth": columns.target if columns.target in future.columns else None,
+    }
+    Folder(future.sparkSession, output).write_json("evaluation.json", names)
+    return forecasts
+
+
 def backtest_models(
     demand: DataFrame, output: str, setup: ForecastSetup, origins: int, step: int = 1
 ) -> DataFrame:

@@ -8,7 +8,7 @@ path survives the trip and none, such as ``../x``, can lead out of the root.
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -58,6 +58,18 @@ def file_content(spark: SparkSession, root: str, path: Column) -> Column:
     return F.arrow_udf(fetch, "binary")(path)
 
 
+def file_reader(spark: SparkSession, root: str) -> Callable[[str], bytes]:
+    """A function by which a task reads a whole file under ``root``, given its relative path."""
+    uri = Folder(spark, root).uri
+
+    def read(path: str) -> bytes:
+        system, base = _open_file_system(uri)
+        with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+            return stream.read()
+
+    return read
+
+
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's ``content`` to its ``path`` under ``root``, from the executors."""
     folder = Folder(files.sparkSession, root)

@@ -50,9 +50,13 @@ class Folder:
 
     def write_json(self, name: str, document: Any) -> None:
         """Write one small JSON document, replacing an earlier one."""
+        self.write_bytes(name, json.dumps(document, indent=2, default=str).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write one file, replacing an earlier one."""
         stream = self._system.create(self._child(name), True)
         try:
-            stream.write(json.dumps(document, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
 

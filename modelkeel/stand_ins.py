@@ -8,13 +8,16 @@ import hashlib
 import json
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from modelkeel.operators.forecasting.stored_models import FrameModel
 from modelkeel.operators.scoring.results import BLOCKED_ERROR_CODE
 from modelkeel.operators.scoring.retries import Answer, SignalHeaders
 
@@ -46,6 +49,14 @@ def quiz_endpoint(request_id: str, body: str, attempt: int) -> Answer:
     return Answer(200, json.dumps({"choices": [{"message": message, "finish_reason": "stop"}]}))
 
 
+def quoting_endpoint(request_id: str, body: str, attempt: int) -> Answer:
+    """A completion endpoint that answers with three words of the ``context``, and talks on."""
+    request = json.loads(body)
+    words = _WORD.findall(request["context"])
+    quote = " ".join(words[len(request["prompt"].encode()) % len(words) :][:3])
+    return Answer(200, json.dumps({"choices": [{"text": f"Answer: {quote}\n\nNext"}]}))
+
+
 class ReplayingEndpoint:
     """An endpoint that answers attempts with the ``replies`` listed in the request, then with 200.
 
@@ -77,6 +88,64 @@ def spend_rule(customers: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"prediction": customers["income"] / 400})
 
 
+def load_nearest_mean(read: Callable[[str], bytes]) -> Callable[[np.ndarray], dict]:
+    """A loader of a classifier whose ``means.json`` holds a vector for each class."""
+    stored = json.loads(read("means.json"))
+    classes, means = np.array(list(stored), object), np.array(list(stored.values()))
+
+    def classify(vectors: np.ndarray) -> dict:
+        distances = ((vectors[:, None, :] - means) ** 2).sum(axis=2)
+        odds = np.exp(distances.min(axis=1, keepdims=True) - distances)
+        nearest = classes[distances.round(9).argmin(axis=1)]
+        return {"prediction": nearest, "probabilities": odds / odds.sum(axis=1, keepdims=True)}
+
+    return classify
+
+
+def _weekly_terms(weeks: pd.DataFrame) -> np.ndarray:
+    days = (pd.to_datetime(weeks["week_start"]) - pd.Timestamp("2024-01-08")).dt.days
+    return np.column_stack((np.ones(len(weeks)), days / 7, weeks["promotion"]))
+
+
+def _fit_promotions(history: pd.DataFrame) -> np.ndarray:
+    if np.bincount(history["promotion"], minlength=2).min() < 2:
+        raise ValueError("Two weeks with a promotion and two without are needed.")
+    return np.linalg.lstsq(_weekly_terms(history), history["demand"], rcond=None)[0]
+
+
+promotion_model = FrameModel(_fit_promotions, lambda fitted, weeks: _weekly_terms(weeks) @ fitted)
+"""A series model: a line through each ``week_start``'s ``demand``, shifted by a ``promotion``."""
+
+
+class PromptPairs:
+    """A record processor that lists the pairs of prompt and completion in a benchmark record."""
+
+    def columns(self, record: T.StructType) -> T.StructType:
+        """A pair has its record's id and file, in whatever types those have."""
+        number = T.StructField("pair_no", T.IntegerType())
+        texts = [T.StructField(name, T.StringType()) for name in ("prompt", "completion")]
+        file = record["dataset"], record["split"]
+        return T.StructType([record["record_id"], number, *file, *texts])
+
+    def expand(self, record: dict) -> Iterator[dict]:
+        """The pairs that have both texts, numbered from 0."""
+        origin = {name: record[name] for name in ("record_id", "dataset", "split")}
+        for number, (prompt, completion) in enumerate(filter(all, self._candidates(record))):
+            yield origin | {"pair_no": number, "prompt": prompt, "completion": completion}
+
+    def _candidates(self, record: dict) -> Iterator[tuple]:
+        if record["task"] == "dialog":
+            for turn in filter(None, record["turns"] or []):
+                if turn["answer"] != "CANNOTANSWER":
+                    yield turn["question"], turn["answer"]
+        elif record["task"] == "chat":
+            for asked, replied in filter(all, pairwise(record["messages"] or [])):
+                if (asked["role"], replied["role"]) == ("user", "assistant"):
+                    yield asked["content"], replied["content"]
+        else:
+            yield from ((record["question"], answer) for answer in record["answers"] or [])
+
+
 def hashing_teacher(messages: list[dict]) -> str | None:
     """A teacher that replies with a digest of the chat so far, and fails on a blank last turn."""
     contents = [message["content"] for message in messages]
@@ -140,6 +209,14 @@ def hashing_embedder(texts: list[str]) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def byte_share_embedder(images: list[bytes]) -> np.ndarray:
+    """An image embedder that decodes nothing: a histogram of each file's bytes, as shares."""
+    if not all(images):
+        raise ValueError("An empty file is no image.")
+    bins = (np.frombuffer(image, np.uint8) // (256 // EMBEDDING_DIMENSIONS) for image in images)
+    return np.array([np.bincount(own, minlength=EMBEDDING_DIMENSIONS) / len(own) for own in bins])
+
+
 def extractive_writer(style: str, context: str) -> str:
     """A language model that writes a question and its answer, as JSON, by quoting the context."""
     words = _WORD.findall(context)
