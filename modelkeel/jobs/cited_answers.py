@@ -15,7 +15,7 @@ from modelkeel.operators.core.guards import require_columns
 from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.datasets.prompts import message
 from modelkeel.operators.judging import ratings
-from modelkeel.operators.retrieval import search
+from modelkeel.operators.retrieval import hashed_search, search
 from modelkeel.operators.retrieval.chunks import Embedder, embedding_of
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.journal import journaled
@@ -39,9 +39,9 @@ def answer_questions(
     """Embed chunks into ``index``, and have a chat model answer each question from its ``k`` best.
 
     ``key`` must be unique. With ``folder``, a question searches only the documents below the folder
-    in that column, exactly; without, all documents, approximately. ``answers`` has each question
-    that has a word, with its ``chunk_ids``, ``cosines``, ``context`` and ``answer``. Replies are
-    journaled, so a rerun asks only about prompts that have changed or got none.
+    in that column, through hash tables; without, all documents, by k-means cells. ``answers`` has
+    each question that has a word, with its ``chunk_ids``, ``cosines``, ``context`` and ``answer``.
+    Replies are journaled, so a rerun asks only about prompts that have changed or got none.
     """
     require_columns(questions, filter(None, [key, "question", folder]), "the questions")
     asked = questions.where(F.col("question").rlike(r"\S")).drop("context", "answer")
@@ -116,4 +116,5 @@ def _nearest_chunks(asked: DataFrame, index: DataFrame, folder: str | None, k: i
     above = "transform(split(source, '/'), (name, depth) -> substring_index(source, '/', depth))"
     passages = index.withColumn("folder", F.explode(F.array_remove(F.expr(above), "")))
     searched = join_per_key(passages, queries.select("folder").distinct(), ["folder"], "left_semi")
-    return search.exact_search(queries, searched, k, by=["folder"])
+    hashed = hashed_search.build_index(pin(searched.select(queries.columns)), ["folder"])
+    return hashed_search.search_index(queries, hashed, k, ["folder"])

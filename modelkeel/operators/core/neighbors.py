@@ -40,9 +40,24 @@ def best_matches(
 ) -> DataFrame:
     """Each probe's ``k`` best candidates: ``(probe_id, candidate_id, score, place)``.
 
+    A probe may appear under several keys, and then gets the best of all those groups.
+    """
+    matches = matches_per_tile(probes, candidates, keys, scorer, k, tile_rows)
+    return top_per_group(matches, ["probe_id"], [F.desc("score"), "candidate_id"], k)
+
+
+def matches_per_tile(
+    probes: DataFrame,
+    candidates: DataFrame,
+    keys: Sequence[str],
+    scorer: Scorer,
+    k: int,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """``(probe_id, candidate_id, score)`` for a probe's ``k`` best in each tile that it meets.
+
     Each side of a group is hashed into tiles of about ``tile_rows``. A task scores two tiles as
     matrices and lets only ``k`` rows per probe out, so a large group spreads over the cluster.
-    A probe may appear under several keys, and then gets the best of all those groups.
     """
     sides = probes.select(*keys, F.lit(True).alias("is_probe")).unionByName(
         candidates.select(*keys, F.lit(False).alias("is_probe"))
@@ -66,10 +81,9 @@ def best_matches(
             T.StructField("score", T.DoubleType()),
         ]
     )
-    matches = meetings.select("probes", "candidates").mapInArrow(
+    return meetings.select("probes", "candidates").mapInArrow(
         lambda batches: (match_tiles(pairs, scorer, k) for pairs in batches), schema
     )
-    return top_per_group(matches, ["probe_id"], [F.desc("score"), "candidate_id"], k)
 
 
 def _tiled(
