@@ -128,15 +128,17 @@ def run_benchmark(
     shape: str = "chat",
     extra_fields: Mapping[str, Any] | None = None,
     policy: FailurePolicy = FailurePolicy(),
+    sent: Sequence[str] = (),
 ) -> DataFrame:
     """Score cases of ``messages`` or ``prompt`` that have a ``ground_truth``.
 
     Writes ``payloads`` and ``ground_truth`` besides what `format_outputs` does. Every line carries
     ``key``, so the files stay aligned whatever their order and even where prompts repeat.
+    ``sent`` names further columns that go into each request.
     """
     content = "messages" if shape == "chat" else "prompt"
     require_columns(cases, [key, content, "ground_truth"], "the benchmark")
-    body = requests.request_body(cases, [content], extra_fields)
+    body = requests.request_body(cases, [content, *sent], extra_fields)
     prepared = cases.withColumns({"custom_id": F.col(key).cast("string"), "request": body})
     requests.require_request_shape(prepared, shape)
     payloads = prepared.select("custom_id", F.parse_json("request").alias("body"))

@@ -10,8 +10,8 @@ from modelkeel.functions.columns import collect_in_order, formulas, group_of
 from modelkeel.functions.numbers import random_key
 from modelkeel.functions.text import letter
 from modelkeel.operators.core.joins import join_per_key
-from modelkeel.operators.core.ordering import with_position
-from modelkeel.workspace import pin
+from modelkeel.operators.core.ordering import top_per_group, with_position
+from modelkeel.workspace import pin, pin_with_size
 
 
 def message(role: str, content: Column) -> Column:
@@ -55,6 +55,17 @@ def with_shots(
     return rows.join(chosen, key)
 
 
+def with_first_shots(
+    rows: DataFrame, pool: DataFrame, by: Sequence[str], key: str, shots: int
+) -> DataFrame:
+    """Add the same ``shots`` to all rows of a pool: its examples with the lowest keys, or all."""
+    shot = F.struct(F.col(key).alias("id"), "text", "completion")
+    first = top_per_group(pool.withColumn("_pool", group_of(by)), ["_pool"], [key], shots)
+    chosen = pin_with_size(first.groupBy("_pool").agg(collect_in_order(shot, key).alias("shots")))
+    joined = rows.withColumn("_pool", group_of(by)).join(chosen, "_pool", "left")
+    return joined.select(*rows.columns, F.coalesce("shots", F.array()).alias("shots"))
+
+
 def completion_prompt(prefix: str = "", separator: str = "\n\n") -> Column:
     """The prefix, each shot with its completion and the separator, then the row's text."""
     solved = F.transform("shots", lambda s: F.concat(s["text"], s["completion"], F.lit(separator)))
