@@ -11,6 +11,7 @@ from modelkeel.cli import (
     forecasting,
     generation,
     ingestion,
+    insights,
     monitoring,
     queries,
     retrieval,
@@ -30,6 +31,7 @@ _AREAS = (
     datasets,
     scoring,
     evaluation,
+    insights,
     retrieval,
     forecasting,
     streams,

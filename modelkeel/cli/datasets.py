@@ -30,6 +30,15 @@ def sample(parser: ArgumentParser) -> Run:
     return run
 
 
+def expand_records(parser: ArgumentParser) -> Run:
+    """Have a processor of your own turn each record into no, one or many rows."""
+    options.add_table(parser, "records", "jsonl")
+    options.add_model(parser, "processor")
+    return lambda spark, args: datasets.expand_records(
+        options.table(spark, args), args.output, args.processor
+    )
+
+
 def craft_prompts(parser: ArgumentParser) -> Run:
     """Render records as few-shot prompts, for completion and for chat."""
     _add_records(parser, "records to ask about")
@@ -133,4 +142,12 @@ def export_images(parser: ArgumentParser) -> Run:
     )
 
 
-COMMANDS = (sample, craft_prompts, finetune_data, distill, multimodal_data, export_images)
+COMMANDS = (
+    sample,
+    expand_records,
+    craft_prompts,
+    finetune_data,
+    distill,
+    multimodal_data,
+    export_images,
+)

@@ -1,4 +1,4 @@
-"""Commands that measure the quality of predictions."""
+"""Commands that make predictions and measure their quality."""
 
 import json
 from argparse import ArgumentParser, Namespace
@@ -8,13 +8,32 @@ from pyspark.sql import functions as F
 
 from modelkeel.cli import options
 from modelkeel.cli.options import Run
-from modelkeel.jobs.evaluation import evaluate_predictions
+from modelkeel.jobs import stored_models
+from modelkeel.jobs.evaluation import evaluate_predictions, run_evaluators
 from modelkeel.jobs.insights import Assessment, assess_classifier
 from modelkeel.operators.evaluation.tasks import TASKS
 from modelkeel.operators.ingestion.envelopes import join_on_key
 from modelkeel.sources.tables import read_table
 
 
+def predict(parser: ArgumentParser) -> Run:
+    """Apply a stored classifier to a table of vectors."""
+    options.add_table(parser, "table of vectors")
+    options.add_model(parser, "loader", required=False)
+    parser.add_argument("--model", required=True, help="folder of the model, with its model.json")
+    parser.add_argument("--key", required=True, help="unique column of the rows")
+    parser.add_argument("--vector", default="embedding", help="column of the flattened inputs")
+    parser.add_argument("--truth", help="column of the right class")
+    parser.add_argument("--batch-size", type=int, default=256, help="inputs per call of the model")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        table, columns = options.table(spark, args), (args.key, args.vector, args.truth)
+        calling = args.loader or stored_models.load_pickled, args.batch_size
+        stored_models.predict_table(table, args.model, args.output, *columns, *calling)
+
+    return run
+
+
 def evaluate(parser: ArgumentParser) -> Run:
     """Compute the standard metrics of a task."""
     _add_predictions(parser)
@@ -33,6 +52,20 @@ def evaluate(parser: ArgumentParser) -> Run:
     return run
 
 
+def run_evaluator(parser: ArgumentParser) -> Run:
+    """Compute the metrics of an evaluator of your own, for groups of any size."""
+    _add_predictions(parser)
+    options.add_model(parser, "evaluator")
+    parser.add_argument("--name", default="metrics", help="to report its metrics under")
+    parser.add_argument("--scopes", type=json.loads, default={"all": []}, help="columns by scope")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        table, evaluators = options.table(spark, args), {args.name: args.evaluator}
+        run_evaluators(table, args.output, evaluators, args.scopes, args.prediction, args.truth)
+
+    return run
+
+
 def assess(parser: ArgumentParser) -> Run:
     """Write a classifier's scorecard, fairness report, feature slices and error tree."""
     _add_predictions(parser)
@@ -63,4 +96,4 @@ def _add_predictions(parser: ArgumentParser) -> None:
     parser.add_argument("--prediction", default="prediction", help="column of the model's answer")
 
 
-COMMANDS = (evaluate, assess)
+COMMANDS = (predict, evaluate, run_evaluator, assess)

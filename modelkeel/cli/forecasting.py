@@ -9,6 +9,7 @@ from modelkeel.cli import options
 from modelkeel.cli.options import Run
 from modelkeel.jobs import forecasting
 from modelkeel.operators.forecasting import series
+from modelkeel.operators.forecasting.stored_models import SeriesColumns
 
 
 def partition_series(parser: ArgumentParser) -> Run:
@@ -49,6 +50,36 @@ def backtest(parser: ArgumentParser) -> Run:
     )
 
 
+def train_series(parser: ArgumentParser) -> Run:
+    """Fit a model of your own to each series and its covariates, and store the models."""
+    _add_covariates(parser, "history, with one row per series and period")
+    return lambda spark, args: forecasting.train_covariate_models(
+        options.table(spark, args), args.output, _columns(args), args.model
+    )
+
+
+def forecast_rows(parser: ArgumentParser) -> Run:
+    """Apply the models that train-series stored to a table of future rows."""
+    _add_covariates(parser, "future rows with their covariates")
+    parser.add_argument("--stored", required=True, help="the output of train-series")
+    return lambda spark, args: forecasting.forecast_future_rows(
+        options.table(spark, args), args.stored, args.output, _columns(args), args.model
+    )
+
+
+def _add_covariates(parser: ArgumentParser, about: str) -> None:
+    options.add_table(parser, about)
+    options.add_model(parser, "model")
+    parser.add_argument("--keys", nargs="+", required=True, help="columns that name a series")
+    parser.add_argument("--period", required=True, help="column that orders a series")
+    parser.add_argument("--quantity", required=True, help="column to forecast")
+    parser.add_argument("--covariates", nargs="+", default=[], help="columns known in advance")
+
+
+def _columns(args: Namespace) -> SeriesColumns:
+    return SeriesColumns(args.keys, args.period, args.quantity, args.covariates)
+
+
 def _add_series(parser: ArgumentParser) -> None:
     options.add_table(parser, "table of bookings")
     options.add_model(parser, "model", required=False)
@@ -69,4 +100,4 @@ def _setup(args: Namespace) -> forecasting.ForecastSetup:
     return forecasting.ForecastSetup(args.keys, calendar, args.cutoff, args.horizon, args.model)
 
 
-COMMANDS = (partition_series, forecast, backtest)
+COMMANDS = (partition_series, forecast, backtest, train_series, forecast_rows)

@@ -61,12 +61,16 @@ def kinds(args: Namespace) -> Features:
 
 
 def add_model(parser: ArgumentParser, name: str, required: bool = True) -> None:
-    """A model, such as a client or an embedder: the caller's Python object, or one at a URL."""
+    """A model, such as a client or an embedder: the caller's Python object, or one at a URL.
+
+    A class is made an object by calling it without arguments.
+    """
 
     def model(given: str) -> object:
         if name in _AT_ENDPOINT and given.startswith(("https://", "http://")):
             return _AT_ENDPOINT[name](Endpoint(clients.HttpClient(given)))
-        return pkgutil.resolve_name(given)
+        found = pkgutil.resolve_name(given)
+        return found() if isinstance(found, type) else found
 
     about = f"the {name}, as module:name{' or as a URL' if name in _AT_ENDPOINT else ''}"
     parser.add_argument(f"--{name}", required=required, type=model, help=about)

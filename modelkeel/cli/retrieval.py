@@ -6,7 +6,10 @@ from pyspark.sql import SparkSession
 
 from modelkeel.cli import options
 from modelkeel.cli.options import Run
-from modelkeel.jobs import cited_answers, indexing, qa_generation
+from modelkeel.functions.columns import named
+from modelkeel.functions.hyperplanes import HashTables
+from modelkeel.functions.vectors import is_usable_vector
+from modelkeel.jobs import cited_answers, indexing, neighbors, qa_generation
 from modelkeel.operators.retrieval.chunks import Chunking, Links
 from modelkeel.sources.files import read_files
 from modelkeel.sources.tables import read_table
@@ -46,6 +49,46 @@ def search_index(parser: ArgumentParser) -> Run:
     )
 
 
+def index_vectors(parser: ArgumentParser) -> Run:
+    """Store a table's usable vectors as a hashed index, in scopes that are searched apart."""
+    options.add_table(parser, "table of vectors")
+    parser.add_argument("--key", required=True, help="unique column of the rows")
+    parser.add_argument("--vector", default="embedding", help="column of the vectors")
+    parser.add_argument("--dimensions", type=int, required=True, help="values in a usable vector")
+    parser.add_argument("--by", nargs="+", default=[], help="columns that name a scope")
+    parser.add_argument("--tables", type=int, default=12, help="more take space and save probes")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        usable = options.table(spark, args).where(is_usable_vector(args.vector, args.dimensions))
+        passages = usable.select(*args.by, *named({"id": args.key, "vector": args.vector}))
+        neighbors.write_index(passages, args.output, args.by, HashTables(args.tables))
+
+    return run
+
+
+def index_images(parser: ArgumentParser) -> Run:
+    """Embed a folder of images, and store them with their metadata as a hashed index."""
+    parser.add_argument("--input", required=True, help="folder of images")
+    parser.add_argument("--metadata", help="JSON lines with each image's path in that folder")
+    options.add_model(parser, "model")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        metadata = read_table(spark, args.metadata, "jsonl") if args.metadata else None
+        neighbors.index_images(spark, args.input, args.output, args.model, metadata)
+
+    return run
+
+
+def link_neighbors(parser: ArgumentParser) -> Run:
+    """Link every entry of a hashed index to its near neighbours."""
+    parser.add_argument("--index", required=True, help="output of index-vectors or index-images")
+    parser.add_argument("--top", type=int, default=10, help="neighbours per entry")
+    parser.add_argument("--recall", type=float, default=0.95, help="chance to find a true one")
+    return lambda spark, args: neighbors.link_passages(
+        spark, args.index, args.output, args.top, args.recall
+    )
+
+
 def generate_questions(parser: ArgumentParser) -> Run:
     """Have a model write test questions on chunks drawn at random; a rerun resumes."""
     options.add_table(parser, "the output of chunk-documents")
@@ -103,6 +146,9 @@ COMMANDS = (
     chunk_documents,
     refresh_index,
     search_index,
+    index_vectors,
+    index_images,
+    link_neighbors,
     generate_questions,
     answer_questions,
     evaluate_answers,

@@ -10,7 +10,7 @@ from modelkeel.cli.options import Run
 from modelkeel.operators.ingestion.envelopes import ENVELOPE_SCHEMA
 from modelkeel.operators.ingestion.spans import RAW_SPAN_SCHEMA
 from modelkeel.sources.tables import Schema, read_table
-from modelkeel.streaming import connectors, logs, monitors, traces
+from modelkeel.streaming import connectors, early_traces, logs, monitors, traces
 
 
 def stream_logs(parser: ArgumentParser) -> Run:
@@ -30,9 +30,13 @@ def stream_logs(parser: ArgumentParser) -> Run:
 def stream_traces(parser: ArgumentParser) -> Run:
     """Assemble traces as their spans arrive, closing each after five quiet minutes."""
     _add_stream(parser, "folder of raw spans")
-    return lambda spark, args: connectors.await_all(
-        *traces.start_trace_assembly(_arrivals(spark, args, RAW_SPAN_SCHEMA), _output(args))
-    )
+    parser.add_argument("--early", action="store_true", help="also publish when a root arrives")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        start = early_traces.start_early_traces if args.early else traces.start_trace_assembly
+        connectors.await_all(*start(_arrivals(spark, args, RAW_SPAN_SCHEMA), _output(args)))
+
+    return run
 
 
 def stream_usage(parser: ArgumentParser) -> Run:

@@ -89,6 +89,12 @@ def reshape_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def expand_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Have a caller's processor turn every record into its pairs of prompt and completion."""
+    records, output = load(spark, data_dir, "bench_records"), new_folder(spark, "pairs")
+    return datasets.expand_records(records, output, stand_ins.PromptPairs())
+
+
 def few_shot_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test question three solved examples, as a completion prompt and as a chat."""
     solved = drop_empty_rows(load_records(spark, data_dir, "choice"), ["question", "answer"])

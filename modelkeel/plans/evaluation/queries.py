@@ -1,5 +1,7 @@
 """Quality metrics for tabular, text, image and embedding models."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,23 @@ from modelkeel import stand_ins
 from modelkeel.functions.columns import formulas
 from modelkeel.functions.numbers import is_finite
 from modelkeel.functions.vectors import cosine
-from modelkeel.jobs import evaluation
+from modelkeel.jobs import evaluation, stored_models
 from modelkeel.operators.evaluation import classification, embeddings, regression, text
 from modelkeel.operators.evaluation.detection import detection_scores
 from modelkeel.operators.evaluation.frechet import frechet_distances
+from modelkeel.operators.evaluation.word_errors import WordErrorRate
+from modelkeel.operators.learning.category_means import class_names
 from modelkeel.operators.monitoring.features import Features
 from modelkeel.operators.retrieval.search import exact_search
 from modelkeel.operators.scoring.results import is_successful, with_outcome
-from modelkeel.plans.tables import load, load_distinct, load_records, load_results, load_vectors
+from modelkeel.plans.tables import (
+    DIMENSIONS,
+    load,
+    load_distinct,
+    load_records,
+    load_results,
+    load_vectors,
+)
 from modelkeel.workspace import new_folder, pin
 
 _HAS_SPEND = "spend IS NOT NULL AND predicted_spend IS NOT NULL"
@@ -44,6 +55,22 @@ def evaluate_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predict_from_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a classifier of topics as files, and apply it from there to all passages and queries."""
+    folder = new_folder(spark, "stored-model")
+    _store_class_means(_labelled_passages(spark, data_dir), f"{folder}/model")
+    predicted = stored_models.predict_table(
+        load(spark, data_dir, "eval_vectors").where("kind IN ('passage', 'query')"),
+        f"{folder}/model",
+        f"{folder}/output",
+        key="text_id",
+        vector="embedding",
+        label="label",
+        loader=stand_ins.load_nearest_mean,
+    )
+    return predicted.select("text_id", "prediction", "probabilities", "ground_truth")
+
+
 def classification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each deployment's decisions, also by measures that a large class cannot flatter."""
     rows, output = load_distinct(spark, data_dir, "production_rows"), new_folder(spark, "classes")
@@ -104,6 +131,19 @@ def bleu_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.bleu_scores(_predictions(spark, data_dir, "translation"), ["model"])
 
 
+def custom_evaluator_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score summaries and translations per run and per model with an evaluator in plain Python."""
+    replies = _predictions(spark, data_dir, "summary", "translation")
+    scores = evaluation.run_evaluators(
+        replies.where("kind = 'text' AND answer IS NOT NULL"),
+        new_folder(spark, "word-errors"),
+        evaluators={"word_errors": WordErrorRate()},
+        scopes={"run": ["model", "dataset"], "model": ["model"]},
+        truth="answer",
+    )
+    return scores.select("scope", "model", "dataset", "word_errors.*").fillna({"dataset": ""})
+
+
 def ner_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each model's entity tags by whole entities, per type and pooled."""
     tagged = _predictions(spark, data_dir, "ner").where("answer IS NOT NULL")
@@ -185,8 +225,17 @@ def detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection_scores(boxes.where("source = 'truth'"), boxes.where("source = 'predicted'"))
 
 
-def _predictions(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
-    truth = load_records(spark, data_dir, task).select("record_id", "answers", "answer")
+def _store_class_means(passages: DataFrame, path: str) -> None:
+    training = passages.where("split = 'train'")
+    classes = class_names(training, "label")
+    mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(DIMENSIONS)))
+    means = json.dumps(dict(sorted(training.groupBy("label").agg(mean).collect())))
+    files = {"means.json": means.encode()}
+    stored_models.save_model(passages.sparkSession, path, files, classes, [DIMENSIONS])
+
+
+def _predictions(spark: SparkSession, data_dir: str, *tasks: str) -> DataFrame:
+    truth = load_records(spark, data_dir, *tasks).select("record_id", "answers", "answer")
     return with_outcome(load_results(spark, data_dir).join(truth, "record_id"))
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelkeel.jobs import insights
 from modelkeel.operators.evaluation.regression import ERROR_METRICS, finite_pairs
 from modelkeel.operators.insights import causes, cohorts
 from modelkeel.operators.insights.error_tree import error_tree as fit_error_tree
 from modelkeel.operators.monitoring.features import Features
 from modelkeel.plans.tables import FEATURES, load, load_both_sides, load_decided, load_distinct
-from modelkeel.workspace import pin
+from modelkeel.workspace import new_folder, pin
 
 _IS_ERROR = "label != prediction"
 _IS_APPROVED = "prediction = 'approve'"
@@ -69,6 +70,13 @@ def error_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.error_matrix(pin(rows), Features(["debt_bin"], ["channel"]), F.col("error"))
 
 
+def held_out_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost trees on half the rows, and see how their error on the rest grows without a feature."""
+    baseline, output = load(spark, data_dir, "baseline_rows"), new_folder(spark, "importance")
+    features = [*FEATURES, "offer", "row_id"]
+    return insights.explain_features(baseline, output, features, F.col("spend"), key="row_id")
+
+
 def treatment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what an offer adds to spend per segment, and whether that covers its cost of 5."""
     baseline, confounders = load(spark, data_dir, "baseline_rows"), [*_CIRCUMSTANCES, "is_member"]

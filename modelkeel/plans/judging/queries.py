@@ -11,8 +11,9 @@ from modelkeel.operators.core.ordering import with_position
 from modelkeel.operators.datasets.sampling import sample_share
 from modelkeel.operators.ingestion import spans
 from modelkeel.operators.judging import diagnosis, ratings
+from modelkeel.operators.judging.meanings import with_meaning_topics
 from modelkeel.operators.judging.topics import with_topics
-from modelkeel.plans.tables import load, load_distinct
+from modelkeel.plans.tables import load, load_distinct, load_vectors
 from modelkeel.workspace import new_folder, pin
 
 
@@ -80,6 +81,13 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_topics(rated.where(diagnosis.IS_BAD).select(columns).distinct(), ["index_id"])
 
 
+def topics_by_meaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each corpus's questions by their embeddings, and name each topic by its own words."""
+    questions = load_vectors(spark, data_dir, "query").select("id", "corpus", "content", "vector")
+    grouped = with_meaning_topics(questions, ["corpus"], "vector", "content")
+    return grouped.selectExpr("id AS text_id", "corpus", "topic_no", "keywords")
+
+
 def retrieval_score_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test per index and metric whether bad answers had worse retrieval than good ones."""
     keys = ["index_id", "metric"]

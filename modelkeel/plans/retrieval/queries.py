@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel import stand_ins
-from modelkeel.jobs import cited_answers, indexing, qa_generation
+from modelkeel.jobs import cited_answers, indexing, neighbors, qa_generation
 from modelkeel.operators.retrieval import search
 from modelkeel.operators.retrieval.chunks import Links, crack_documents
 from modelkeel.plans.tables import load, load_distinct, load_vectors
 from modelkeel.sources.files import write_files
+from modelkeel.sources.tables import read_table, write_jsonl
 from modelkeel.workspace import new_folder
 
 _LINKS = Links("https://docs.example.test/")
@@ -66,6 +67,26 @@ def approximate_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.approximate_search(*_queries_and_passages(spark, data_dir), k=10)
 
 
+def related_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a hashed index of the passages, and link each to ten near ones in its own corpus."""
+    folder = new_folder(spark, "related-passages")
+    neighbors.write_index(load_vectors(spark, data_dir, "passage"), f"{folder}/index", ["corpus"])
+    return neighbors.link_passages(spark, f"{folder}/index", f"{folder}/links", k=10)
+
+
+def index_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the images and their metadata to a folder, and embed them into a stored index."""
+    images = load(spark, data_dir, "stored_files").where(F.col("path").startswith("images/"))
+    folder, listing = new_folder(spark, "image-index"), images.select("path", "license", "captions")
+    write_files(images, f"{folder}/files")
+    write_jsonl(listing, f"{folder}/metadata")
+    metadata = read_table(spark, f"{folder}/metadata", "jsonl", listing.schema, "ignore")
+    indexed = neighbors.index_images(
+        spark, f"{folder}/files", f"{folder}/index", stand_ins.byte_share_embedder, metadata
+    )
+    return indexed.select("path", "status", "license", "captions", "embedding")
+
+
 def rerank_and_build_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each query's logged hits from several indexes, and format the best three as context."""
     rows = load(spark, data_dir, "eval_vectors")

@@ -7,7 +7,7 @@ from modelkeel import stand_ins
 from modelkeel.functions.answers import Cleaning, clean_reply, extract_number
 from modelkeel.functions.columns import lookup, or_else
 from modelkeel.functions.text import has_text
-from modelkeel.jobs import scoring
+from modelkeel.jobs import benchmarks, scoring
 from modelkeel.operators.datasets.prompts import lettered_prompt, message
 from modelkeel.operators.scoring import ground_truth, requests, results
 from modelkeel.operators.scoring.endpoint import Endpoint
@@ -42,6 +42,24 @@ def benchmark_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_id", "dataset", "prompt", "outcome", "prediction", "ground_truth")
 
 
+def few_shot_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask each reading question after two fixed examples, clean the replies and measure them."""
+    is_readable = has_text("question") & has_text("answer") & F.col("context").rlike(r"\S")
+    text = F.concat_ws("\n", "context", "question", F.lit("Answer: "))
+    records = load_records(spark, data_dir, "qa").where(is_readable).withColumn("text", text)
+    graded = benchmarks.benchmark_few_shot(
+        records.where("split = 'test'"),
+        records.where("split = 'train'"),
+        new_folder(spark, "few-shot"),
+        Endpoint(stand_ins.quoting_endpoint, first_pause=0),
+        benchmarks.FewShotSetup(2, Cleaning(["Answer: "], separator="\n\n"), sent=["context"]),
+        key="record_id",
+        by=["dataset"],
+    )
+    means = (f"quality.{name} AS dataset_{name}" for name in ("exact_match", "f1"))
+    return graded.selectExpr("record_id", "dataset", "prediction", "exact_match", "f1", *means)
+
+
 def format_scoring_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw results of several shapes into outcomes, predictions and timings."""
     keep = ["result_id", "model", "record_id"]

@@ -633,3 +633,115 @@ def treatment_policy_tree(rows, data_dir):
         covered.update(segments)
     assert covered == {segment: size for segment, (size, *_) in fitted.items()}
     assert won >= 0.9 * sum(max(gain[segment], 0) * size for segment, size in covered.items())
+
+
+def held_out_feature_importance(rows, data_dir):
+    table = pd.DataFrame(run_sql("FROM baseline_rows WHERE isfinite(spend)", data_dir))
+    importance = {row["feature_name"]: row["importance"] for row in rows}
+    (loss,) = {row["base_loss"] for row in rows}
+    assert sorted(importance) == sorted([*FEATURES, "offer", "row_id"])
+    assert all(importance[name] == 0 for name in importance if table[name].nunique(False) == 1)
+    numbers = table[list(NUMBER_FEATURES)].astype(float).replace([math.inf, -math.inf], math.nan)
+    shares = numbers.loc[:, numbers.nunique() > 1].corrwith(table["spend"]) ** 2
+    variance = table["spend"].var()
+    if len(table) >= 5000:
+        assert loss <= 2 * variance * (1 - shares.max()) and abs(importance["row_id"]) <= loss / 20
+        assert 1 <= importance[shares.idxmax()] / (variance * shares.max()) <= 3
+
+
+def individual_treatment_effects(rows, data_dir):
+    usable = run_sql(
+        """SELECT row_id, segment, offer::INT AS t, [age, income, debt_ratio, is_member::INT] AS x,
+                  spend + t * (income - 45000) / 2000 AS y
+           FROM baseline_rows
+           WHERE segment IS NOT NULL AND list_count(x) = 4 AND isfinite(list_sum(x) + y)
+           ORDER BY row_id""",
+        data_dir,
+    )
+    table, found = pd.DataFrame(usable), pd.DataFrame(rows).sort_values("row_id", ignore_index=True)
+    arms = table.groupby("segment")["t"]
+    is_known = np.minimum(arms.transform("sum"), arms.transform(lambda t: sum(1 - t))) >= 10
+    assert found["row_id"].equals(table["row_id"]) and (found["effect"].notna() == is_known).all()
+    assert (found["recommend"] == (found["effect"] > 5)).all()
+    if len(table) < 5000:
+        return
+    terms = np.column_stack((pd.get_dummies(table["segment"]), list(table["x"]))).astype(float)
+    terms /= np.abs(terms).max(axis=0)
+    design = np.hstack((terms, terms * table[["t"]].to_numpy()))
+    inverse = np.linalg.pinv(design)
+    noise = ((table["y"] - design @ (inverse @ table["y"])) ** 2).mean()
+    of_effect, terms = inverse[terms.shape[1] :], terms[is_known]
+    effects, found = terms @ (of_effect @ table["y"]), found[is_known]
+    widths = 2 * 1.96 * np.sqrt(noise * ((terms @ (of_effect @ of_effect.T)) * terms).sum(axis=1))
+    assert math.sqrt(((found["effect"] - effects) ** 2).mean()) <= 0.1 * effects.std()
+    assert 0.7 <= (found["ci_upper"] - found["ci_lower"]).mean() / widths.mean() <= 1.5
+
+
+def directions(rows):
+    vectors = np.array([row["v"] for row in rows])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def related_passages(rows, data_dir):
+    hits = grouped(rows, "passage_id")
+    for corpus in grouped(shared("usable_vectors", data_dir, "kind = 'passage'"), "corpus").values():
+        ids, right = [row["text_id"] for row in corpus], 0
+        for own, cosines in zip(ids, directions(corpus) @ directions(corpus).T, strict=True):
+            others = {name: value for name, value in zip(ids, cosines, strict=True) if name != own}
+            found = sorted(hits.pop(own, []), key=lambda hit: (-hit["cosine"], hit["neighbor_id"]))
+            exact = sorted(others.values())[-10:]
+            true = [others.pop(hit["neighbor_id"]) for hit in found]
+            assert [hit["place"] for hit in found] == list(range(1, len(exact) + 1))
+            assert [hit["cosine"] for hit in found] == approx(true, abs=1e-8)
+            right += sum(value >= exact[0] - 1e-6 for value in true)
+        assert right >= 0.9 * len(ids) * min(10, len(ids) - 1)
+    assert not hits
+
+
+def topics_by_meaning(rows, data_dir):
+    found = {row["text_id"]: row for row in rows}
+    questions = shared("usable_vectors", data_dir, "kind = 'query'")
+    assert len(rows) == len(questions)
+    for corpus in grouped([q | found[q["text_id"]] for q in questions], "corpus").values():
+        topics, numbers = grouped(corpus, "topic_no"), np.array([q["topic_no"] for q in corpus])
+        uses = {
+            number: Counter(word for q in own for word in plain_words(q["content"] or ""))
+            for number, own in topics.items()
+        }
+        overall = sum(uses.values(), Counter())
+        assert all(q["keywords"] == [] for q in topics.pop(-1, []))
+        assert sorted(topics) == list(range(len(topics) * (len(corpus) >= 10)))
+        for number, own in topics.items():
+            rarity = {word: math.log(1 + overall.total() / overall[word]) for word in uses[number]}
+            best = sorted((-round(uses[number][word] * r, 9), word) for word, r in rarity.items())
+            assert all(q["keywords"] == [word for _, word in best[:5]] for q in own)
+            assert len(own) >= len(corpus) * 15 // 100
+        cosines = (directions(corpus) @ directions(corpus).T)[np.triu_indices(len(corpus), 1)]
+        first, second = (numbers[side] for side in np.triu_indices(len(corpus), 1))
+        assert (first == second)[cosines > 1 - 1e-12].all()
+        if len(corpus) >= 40:
+            assert 2 * (numbers >= 0).sum() >= len(corpus)
+            assert cosines[(first == second) & (first >= 0)].mean() >= cosines.mean() + 0.04
+
+
+def word_edits(ours, theirs):
+    steps = distances = np.arange(len(theirs) + 1)
+    for word in ours:
+        diagonal = distances[:-1] + [word != other for other in theirs]
+        distances = np.minimum(distances + 1, np.append(math.inf, diagonal))
+        distances = np.minimum.accumulate(distances - steps) + steps
+    return int(distances[-1])
+
+
+def custom_evaluator_scores(rows, data_dir):
+    sql = """-- uses: parsed_results
+        SELECT model, r.dataset, prediction, answers[1] AS answer
+        FROM parsed_results r JOIN bench_records USING (record_id)
+        WHERE kind = 'text' AND task IN ('summary', 'translation') AND answer IS NOT NULL"""
+    sums = defaultdict(lambda: np.zeros(3, int))
+    for result in run_sql(with_shared_sql(sql), data_dir):
+        ours, theirs = split_words(result["prediction"]), split_words(result["answer"])
+        for group in ("run", result["model"], result["dataset"]), ("model", result["model"], ""):
+            sums[group] += 1, word_edits(ours, theirs), len(theirs)
+    expected = [(*g, *s.tolist(), float(s[1] / s[2]) if s[2] else None) for g, s in sums.items()]
+    assert_same([tuple(row.values()) for row in rows], expected)

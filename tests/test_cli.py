@@ -354,3 +354,63 @@ def test_image_commands(frame, run, tmp_path, output):
     assert run("multimodal-data --input {input} --label class_id --image path --drop content") == 0
     assert json_lines(f"{output}/manifest")[0]["label"] == "cat"
     assert json_lines(f"{output}/examples") == [{"path": "a.png", "numbers": [], "tokens": []}]
+
+
+def test_insight_commands(spark, run, output):
+    rows = [
+        {"id": n, "income": 400 * n, "offer": n % 3 == 0, "question": "ab"[n % 2]}
+        | {"spend": n + 9 * (n % 3 == 0), "embedding": [n % 2, 1 - n % 2]}
+        for n in range(90)
+    ]
+    table, model = "--input {input} --format jsonl", "--model modelkeel.stand_ins:spend_rule"
+    explain = f"explain-features {table} {model} --features income id --target spend"
+    assert run(explain, {"rows.jsonl": lines(*rows)}) == 0
+    importance = spark.read.parquet(f"{output}/importance")
+    assert_rows(importance.where("importance > 0").select("feature_name"), [("income",)])
+    assert run(f"treatment-effects {table} --treatment offer --outcome spend --features id") == 0
+    assert json.loads(Path(output, "mean_effect.json").read_text())["effect"] == pytest.approx(9)
+    assert run(f"find-topics {table} --dimensions 2", to=f"{output}/topics") == 0
+    topics = spark.read.parquet(f"{output}/topics").select("question", "keywords")
+    assert_rows(topics.distinct(), [("a", ["a"]), ("b", ["b"])])
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "index-vectors --input {input}/vectors.jsonl --format jsonl --key path --dimensions 2",
+        "index-images --input {input}/images --model modelkeel.stand_ins:byte_share_embedder",
+    ],
+)
+def test_an_index_is_stored_and_then_linked(spark, run, output, command):
+    vectors = {"a": [1.0, 0.0], "b": [2.0, 0.0], "unusable": [0.0]}
+    files = {"vectors.jsonl": lines(*({"path": p, "embedding": v} for p, v in vectors.items()))}
+    assert run(command, files | {"images/a": "x", "images/b": "xx"}, to=f"{output}/index") == 0
+    assert run(f"link-neighbors --index {output}/index", to=f"{output}/links") == 0
+    assert_rows(spark.read.parquet(f"{output}/links"), [("a", 1, "b", 1.0), ("b", 1, "a", 1.0)])
+
+
+def test_series_are_trained_and_then_applied_to_future_rows(spark, run, output):
+    weeks = [f"a,2024-01-{1 + 7 * n:02},{n % 2},{n + 10 * (n % 2)}" for n in range(5)]
+    files = {"past.csv": "\n".join(["shop,week_start,promotion,demand", *weeks])}
+    files["future.csv"] = "shop,week_start,promotion\na,2024-02-05,1"
+    shared = "--format csv --keys shop --period week_start --quantity demand --covariates promotion"
+    shared += " --model modelkeel.stand_ins:promotion_model"
+    assert run(f"train-series --input {{input}}/past.csv {shared}", files, f"{output}/models") == 0
+    assert run(f"forecast-rows --input {{input}}/future.csv {shared} --stored {output}/models") == 0
+    assert_rows(spark.read.parquet(f"{output}/forecasts").select("forecast"), [(15.0,)])
+
+
+def test_commands_that_run_the_callers_own_code(spark, run, output):
+    record = {"record_id": 1, "dataset": "d", "split": "s", "task": "qa", "embedding": [0.9]}
+    files = {"records.jsonl": lines(record | {"question": "a b", "answers": ["a", "c d"]})}
+    files["model/model.json"] = json.dumps({"classes": ["far", "near"], "shape": [1]})
+    files["model/means.json"] = json.dumps({"far": [5], "near": [1]})
+    table, stand_ins = "--input {input}/records.jsonl --format jsonl", "modelkeel.stand_ins"
+    model = f"--model {{input}}/model --loader {stand_ins}:load_nearest_mean"
+    assert run(f"predict {table} {model} --key record_id", files) == 0
+    assert json_lines(f"{output}/predictions") == [{"record_id": 1, "prediction": "near"}]
+    assert run(f"expand-records {table} --processor {stand_ins}:PromptPairs", to=f"{output}/p") == 0
+    pairs = f"--input {output}/p --format jsonl --prediction prompt --truth completion"
+    evaluator = "modelkeel.operators.evaluation.word_errors:WordErrorRate"
+    assert run(f"run-evaluator {pairs} --evaluator {evaluator} --name words") == 0
+    assert [line["words"]["edits"] for line in json_lines(f"{output}/metrics")] == [3]

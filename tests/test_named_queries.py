@@ -16,14 +16,14 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 # The only queries that may run a Python function row by row, by what that function is.
 CALL_A_MODEL = """answer_from_documents batch_score_requests benchmark_inference generate_qa_pairs
     distill_conversations distill_reasoned_answers judge_retrieval_lookups rag_chat_metrics
-    trace_index_actions trace_quality_alerts"""
+    trace_index_actions trace_quality_alerts few_shot_benchmark"""
 FINISH_AN_AGGREGATE = """best_treatments categorical_drift_tests frechet_distance ks_drift_test
     index_action_analyzer question_topics retrieval_score_tests treatment_effects
-    treatment_policy_tree"""
+    treatment_policy_tree custom_evaluator_scores"""
 FIND_A_SUBSEQUENCE = "rouge_scores"
-LINK_A_SMALL_TRACE = "assemble_traces scheduled_trace_ingestion"
+SPELL_OUT_A_TREE = "assemble_traces"
 PER_ROW_PYTHON = " ".join(
-    [CALL_A_MODEL, FINISH_AN_AGGREGATE, FIND_A_SUBSEQUENCE, LINK_A_SMALL_TRACE]
+    [CALL_A_MODEL, FINISH_AN_AGGREGATE, FIND_A_SUBSEQUENCE, SPELL_OUT_A_TREE]
 ).split()
 
 
