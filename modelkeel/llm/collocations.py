@@ -43,9 +43,10 @@ def mine_collocations(
     """Each ``lang``'s best phrases: ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
     ``a`` counts the phrase, overlaps included, ``l`` and ``r`` its parts at the weakest cut (the
-    first of equals), and ``n`` all words of the language. ``score`` is ``2 * SCALE * a // (l + r)``.
-    Ranks go from 1 by falling score, then by falling count, then by phrase. Words are compared with
-    A to Z in lower case, and no phrase reaches over a line break or a mark of `ranked_words.BREAKS`.
+    first of equals), and ``n`` all words of the language. ``score`` is
+    ``2 * SCALE * a // (l + r)``. Ranks go from 1 by falling score, then by falling count, then by
+    phrase. Words are compared with A to Z in lower case, and no phrase reaches over a line break or
+    a mark of `ranked_words.BREAKS`.
 
     A null text is empty, a null language is ``und``, and repeated rows count each time. Other
     columns are ignored. A language without a frequent phrase, like an empty table, gives no rows.

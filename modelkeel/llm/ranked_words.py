@@ -1,8 +1,8 @@
 """A corpus as blocks of word ranks, for a vocabulary of any size.
 
-A task cuts its texts into blocks, and numbers each block's words by a dictionary of the block's own.
-Only those dictionaries are counted and joined to the ranked vocabulary, so no task needs the whole
-of it and no single occurrence becomes a row.
+A task cuts its texts into blocks, and numbers each block's words by a dictionary of the block's
+own. Only those dictionaries are counted and joined to the ranked vocabulary, so no task needs the
+whole of it and no single occurrence becomes a row.
 """
 
 from collections.abc import Iterator

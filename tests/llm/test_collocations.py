@@ -97,8 +97,8 @@ def test_phrases_equal_plainly_counted_ones_however_they_are_dealt(
 
 def test_a_pair_that_opens_a_third_of_all_windows_is_spread_over_the_shards(frame):
     rng = random.Random(0)
-    rows = [("en", " ".join(f"of the w{rng.randrange(500)}" for _ in range(100))) for _ in range(200)]
-    blocks = rank_words(frame(SCHEMA, rows), 2, 20_000).blocks
+    texts = (" ".join(f"of the w{rng.randrange(500)}" for _ in range(100)) for _ in range(200))
+    blocks = rank_words(frame(SCHEMA, [("en", text) for text in texts]), 2, 20_000).blocks
     heavy, loads = phrase_counts._heavy_keys(blocks, 4, 128 / 3000), Counter()
     for block, ranks, starts in phrase_counts._each_block(blocks.toArrow().to_batches()):
         dealt = phrase_counts._dealt(phrase_counts._windows(ranks, starts, 4), block, heavy, 20)

@@ -8,7 +8,12 @@ import pytest
 import regex
 
 from modelkeel.llm import queries
-from modelkeel.llm.license_rules import COMMON_LICENSES, LONE_RESERVATION, RESERVATION, UNKNOWN_GRANT
+from modelkeel.llm.license_rules import (
+    COMMON_LICENSES,
+    LONE_RESERVATION,
+    RESERVATION,
+    UNKNOWN_GRANT,
+)
 from modelkeel.llm.licenses import with_licenses
 from modelkeel.plans.tables import load
 from tests.llm.support import prose
@@ -27,8 +32,8 @@ the GNU General Public License as published by the Free Software Foundation, eit
 the License, or (at your option) any later version."""
 
 OWNER = "Copyright (c) Example Corp. All rights reserved."
-APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
-except in compliance with the License. You may obtain a copy of the License at example.org.
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+file except in compliance with the License. You may obtain a copy of the License at example.org.
 
 Unless agreed to in writing, software distributed under the License is distributed on an "AS IS"
 BASIS."""

@@ -79,7 +79,8 @@ def plain_example(chosen, rejected):
     shared = len(commonprefix([chosen, rejected]))
     pieces = chosen[:shared], chosen[shared:], rejected[shared:]
     texts = ["".join(f"<{role}:{text}> " for role, text in turns) for turns in pieces]
-    return shared, texts, [[f"{text}>" for role, text in side if role == "a"] for side in pieces[1:]]
+    taught = [[f"{text}>" for role, text in side if role == "a"] for side in pieces[1:]]
+    return shared, texts, taught
 
 
 @pytest.mark.parametrize("turns_per_part", [1, 7, 512])

@@ -65,7 +65,7 @@ def plain_verdicts(docs):
         unmarked = line.lower().translate(str.maketrans("", "", string.punctuation + " "))
         return re.sub("[0-9]+", "0", unmarked)
 
-    spread = Counter((host, s) for text, host in docs for s in {*map(bare, text.split("\n"))} - {""})
+    spread = Counter((host, s) for text, host in docs for s in {*map(bare, text.split("\n"))} if s)
     for number, (text, host) in enumerate(docs):
         words, lines = text.split(), text.split("\n")
         windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
