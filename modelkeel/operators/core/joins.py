@@ -9,7 +9,8 @@ from modelkeel.functions.columns import group_of
 from modelkeel.workspace import pin_with_size
 
 BROADCAST_ROWS = 500_000
-"""The most rows, of a few numbers or short names each, that are sent to every executor."""
+BROADCAST_BYTES = 64 << 20
+"""The most rows, and the most bytes of them when written out, that are sent to every executor."""
 
 
 def join_per_key(
@@ -27,9 +28,11 @@ def join_per_key(
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute a narrow table once, count it, and mark it for broadcast if it has few rows.
+    """Compute a narrow table once, measure it, and mark it for broadcast if it is small.
 
     A larger one is read back from storage for an ordinary join, whose hot keys can be split.
     """
     pinned = pin_with_size(df)
-    return F.broadcast(pinned) if pinned.count() <= BROADCAST_ROWS else pinned
+    width = F.octet_length(F.struct("*").cast("string"))
+    rows, size = pinned.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
+    return F.broadcast(pinned) if rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES else pinned

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError, TooManyFailuresError
 from modelkeel.functions.matching import closeness_scores, cosine_scores
-from modelkeel.operators.core import guards, ordering
+from modelkeel.operators.core import guards, joins, ordering
 from modelkeel.operators.core.frames import stringify_nested, with_evaluated
 from modelkeel.operators.core.grid_search import nearest_points
 from modelkeel.operators.core.joins import join_per_key
@@ -250,3 +250,10 @@ def test_an_evaluated_column_is_not_pasted_into_filters(spark, capsys):
 def test_nested_columns_become_json(frame):
     df = frame("n int, s struct<a: int>, l array<int>", [(1, {"a": 2}, [3]), (None, None, None)])
     assert_rows(stringify_nested(df), [(1, '{"a":2}', "[3]"), (None, None, None)])
+
+
+def test_a_table_of_few_but_long_rows_is_not_marked_for_broadcast(frame, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    for length, is_marked in ((10, True), (1000, False)):
+        table = joins.broadcast_if_small(frame("name string", ["x" * length]))
+        assert ("broadcast" in table._jdf.queryExecution().analyzed().toString()) == is_marked
