@@ -13,10 +13,6 @@ from modelkeel.operators.judging.ratings import RatingTargets
 
 # Spans carry no ground truth, so similarity to it cannot be judged from them.
 _METRICS = ("groundedness", "relevance", "fluency", "coherence")
-_DIAGNOSES = {
-    "rule": answer_quality.detect_index_actions,
-    "tests": answer_quality.analyze_index_actions,
-}
 
 
 def span_tokens(parser: ArgumentParser) -> Run:
@@ -47,13 +43,18 @@ def judge_answers(parser: ArgumentParser) -> Run:
 def diagnose_indexes(parser: ArgumentParser) -> Run:
     """Judge the answers and lookups in spans, and name the search indexes behind bad answers."""
     _add_judging(parser)
-    parser.add_argument("--method", choices=_DIAGNOSES, default="rule", help="of finding them")
+    parser.add_argument("--method", choices=["rule", "tests"], default="rule", help="to find them")
+    options.add_model(parser, "embedder", required=False)
 
     def run(spark: SparkSession, args: Namespace) -> None:
         judged = answer_quality.judge_traces(
             read_raw_spans(spark, args.input), args.output, args.judge, args.metrics, args.threads
         )
-        _DIAGNOSES[args.method](judged, args.output, args.metrics)
+        scope = judged, args.output, args.metrics
+        if args.method == "rule":
+            answer_quality.detect_index_actions(*scope)
+        else:
+            answer_quality.analyze_index_actions(*scope, embedder=args.embedder)
 
     return run
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from modelkeel.cli import options
 from modelkeel.cli.options import Run
 from modelkeel.jobs import history, monitors, signals
+from modelkeel.operators.learning.learners import BoostedTrees
 from modelkeel.operators.monitoring.drift import METRIC_COLUMNS, DriftSettings
+from modelkeel.operators.monitoring.forest import ForestSettings
 from modelkeel.operators.monitoring.performance import Outcome
 from modelkeel.sources.tables import FORMATS, read_table
 
@@ -98,11 +100,13 @@ def attribution_drift(parser: ArgumentParser) -> Run:
         help="what to explain on each side, as a column or an SQL expression",
     )
     parser.add_argument("--threshold", type=float, default=0.9, help="lowest allowed agreement")
+    parser.add_argument("--held-out", action="store_true", help="rank as explain-features does")
 
     def run(spark: SparkSession, args: Namespace) -> None:
         sides, outcomes = _sides(spark, args), map(F.expr, args.outcomes)
+        explainer = BoostedTrees() if args.held_out else ForestSettings()
         metrics = monitors.monitor_attribution_drift(
-            *sides, args.output, args.features, *outcomes, args.threshold
+            *sides, args.output, args.features, *outcomes, args.threshold, explainer
         )
         _record(metrics, "attribution_drift", args)
 

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas, lookup, or_else
 from modelkeel.functions.text import has_text
+from modelkeel.jobs.indexing import EMBEDDING_BATCH
 from modelkeel.operators.core.frames import run_together, stack, union_all
 from modelkeel.operators.core.joins import join_per_key
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.operators.ingestion import spans
 from modelkeel.operators.ingestion.span_trees import tree_members
 from modelkeel.operators.judging import diagnosis, ratings
+from modelkeel.operators.judging.meanings import NO_TOPIC_NO, with_meaning_topics
 from modelkeel.operators.judging.ratings import ANSWER_METRICS, Judge, RatingTargets
 from modelkeel.operators.judging.topics import NO_TOPIC, with_topics
 from modelkeel.operators.monitoring.thresholds import AVERAGE_SCORE, PASS_RATE, with_breaches
+from modelkeel.operators.retrieval.chunks import Embedder, embedding_of
 from modelkeel.sources.journal import journaled
 from modelkeel.sources.records import write_records
 from modelkeel.sources.reports import publish_signal
@@ -119,19 +122,23 @@ def detect_index_actions(
 
 
 def analyze_index_actions(
-    judged: DataFrame, output: str, metrics: Sequence[str] = ANSWER_METRICS, seed: int = 0
+    judged: DataFrame,
+    output: str,
+    metrics: Sequence[str] = ANSWER_METRICS,
+    seed: int = 0,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
     """Find indexes behind breached metrics by statistical tests, topic by topic.
 
     Returns one merged action per index and writes it to ``summary``. ``evidence`` holds every bad
-    answer in a significant finding, and the good answers whose retrieval was best.
+    answer in a significant finding, and the good answers whose retrieval was best. Questions are
+    grouped by their wording or, given an ``embedder``, by their meaning.
     """
     cohorts = diagnosis.problem_cohorts(_breached_ratings(judged, metrics), seed)
     cohorts = cohorts.dropna(subset=["index_id", "retrieval_score"]).where(has_text("question"))
     keys = ["index_id", "metric"]
     good = cohorts.where("cohort = 'good'")
-    bad = with_topics(cohorts.where("cohort = 'bad'"), keys)
-    bad = pin(bad.withColumn("topic", F.nullif("topic", F.lit(NO_TOPIC))))
+    bad = pin(_with_topic_names(cohorts.where("cohort = 'bad'"), keys, embedder))
     findings = pin(diagnosis.topic_findings(bad, good))
 
     shown = ["index_id", "trace_id", "question", "answer", "retrieval_score"]
@@ -156,6 +163,18 @@ def analyze_index_actions(
     return actions
 
 
+def _with_topic_names(rows: DataFrame, by: Sequence[str], embedder: Embedder | None) -> DataFrame:
+    """Add each question's ``topic``; null where it has none."""
+    if embedder is None:
+        return with_topics(rows, by).withColumn("topic", F.nullif("topic", F.lit(NO_TOPIC)))
+    vector = embedding_of("question", embedder, EMBEDDING_BATCH)
+    vectors = rows.select("question").distinct().withColumn("vector", vector)
+    embedded = join_per_key(rows, vectors, ["question"])
+    name = F.concat_ws(" ", F.format_string("%d:", "topic_no"), "keywords")
+    topic = F.when(F.col("topic_no") != NO_TOPIC_NO, name).alias("topic")
+    return with_meaning_topics(embedded, by, "vector", "question").select(*rows.columns, topic)
+
+
 def _signal_rows(summary: DataFrame, by: Sequence[str], targets: RatingTargets) -> DataFrame:
     """The summary as metric rows. Those with a null ``metric`` count the violations of all."""
     violations = {VIOLATIONS: F.col("violations").cast("double")}

@@ -190,11 +190,11 @@ def select_features(
     features: Sequence[str],
     target: Column,
     n: int,
-    forest: ForestSettings = ForestSettings(),
+    explainer: importance.Explainer = ForestSettings(),
 ) -> DataFrame:
     """Of the ``n`` most important features, select those that production has with the same type."""
     shared = [name for name, _ in set(baseline.dtypes) & set(production.dtypes)]
-    learned = importance.feature_importance(baseline, features, target, forest)
+    learned = importance.feature_importance(baseline, features, target, explainer)
     ranked = store(importance.top_features(learned, n, shared), f"{output}/importance/ranking")
     write_jsonl(ranked.where("selected").select("feature_name"), f"{output}/importance/selected")
     return ranked
@@ -207,7 +207,7 @@ def monitor_top_features(
     target: str,
     n: int,
     settings: DriftSettings = DriftSettings(),
-    forest: ForestSettings = ForestSettings(),
+    explainer: importance.Explainer = ForestSettings(),
 ) -> DataFrame:
     """`monitor_data_drift` on only those of the ``n`` features that drive ``target`` most.
 
@@ -216,7 +216,7 @@ def monitor_top_features(
     """
     require_columns(baseline, [target], "the baseline")
     candidates = [name for name in settings.features or baseline.columns if name != target]
-    ranked = select_features(baseline, production, output, candidates, F.col(target), n, forest)
+    ranked = select_features(baseline, production, output, candidates, F.col(target), n, explainer)
     selected = ranked.where("selected").select("feature_name", "place", "importance")
     narrowed = replace(settings, features=[row.feature_name for row in selected.collect()])
     return selected.join(monitor_data_drift(baseline, production, output, narrowed), "feature_name")
@@ -230,12 +230,12 @@ def monitor_attribution_drift(
     baseline_target: Column,
     production_target: Column,
     threshold: float = 0.9,
-    forest: ForestSettings = ForestSettings(),
+    explainer: importance.Explainer = ForestSettings(),
 ) -> DataFrame:
     """Learn feature importance on both sides, and alert if production ranks features otherwise."""
 
     def learn(side: str, rows: DataFrame, target: Column) -> DataFrame:
-        learned = importance.feature_importance(rows, features, target, forest)
+        learned = importance.feature_importance(rows, features, target, explainer)
         return store(learned, f"{output}/importance/{side}")
 
     learned = run_together(

@@ -41,8 +41,8 @@ class Clustering:
     """How topics are formed and named.
 
     A topic holds at least ``min_percent`` of its group, rounded down. Topics are told apart only if
-    that raises the mean cosine within them by ``contrast``. A group's ``cells`` are placed by k-means
-    on a draw of ``placing_rows`` distinct vectors; all rows are then filed and counted.
+    that raises the mean cosine within them by ``contrast``. A group's ``cells`` are placed by
+    k-means on a draw of ``placing_rows`` distinct vectors; all rows are then filed and counted.
     """
 
     min_percent: int = MIN_TOPIC_PERCENT
@@ -165,4 +165,6 @@ def _merit(
     lead = cosines / pairs - all_cosines / all_pairs
     covers_half = 2 * (topics @ sizes).sum() >= sizes.sum()
     stands_out = lead >= contrast and sizes.sum() >= _TELLING_ROWS
-    return covers_half, stands_out, round((lead + contrast) * pairs / all_pairs, 9)
+    # Where nothing stands out, the margin favours keeping rows together.
+    margin = 0 if stands_out else contrast
+    return covers_half, stands_out, round((lead + margin) * pairs / all_pairs, 9)

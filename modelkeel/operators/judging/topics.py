@@ -2,9 +2,9 @@
 
 A fixed number of *seed* words is drawn per group, such that every question has an equal say. All
 other words join the *circle* of the seed that they are used with most, so the whole vocabulary
-counts, and stays a table. Words that no chain of questions leads to from a seed form further circles.
-How often circles share a question is a table of fixed size, which is cut into themes, group by
-group. Every question then gets the theme that its words favour.
+counts, and stays a table. Words that no chain of questions leads to from a seed form further
+circles. How often circles share a question is a table of fixed size, which is cut into themes,
+group by group. Every question then gets the theme that its words favour.
 """
 
 from collections.abc import Sequence

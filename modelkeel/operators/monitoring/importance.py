@@ -8,25 +8,33 @@ from pyspark.sql import functions as F
 from modelkeel.errors import InvalidInputError
 from modelkeel.operators.core.frames import small_table
 from modelkeel.operators.core.guards import require_columns
-from modelkeel.operators.learning.learners import number_or_text
+from modelkeel.operators.learning.learners import Learner, number_or_text
 from modelkeel.operators.monitoring.forest import ForestSettings, split_gains
+from modelkeel.operators.monitoring.permutation import held_out_importance
+
+Explainer = ForestSettings | Learner
+"""A random forest, judged by its splits, or any learner, judged by shuffling held-out rows."""
 
 
 def feature_importance(
     df: DataFrame,
     features: Sequence[str],
     target: Column,
-    forest: ForestSettings = ForestSettings(),
+    explainer: Explainer = ForestSettings(),
 ) -> DataFrame:
-    """Each feature's share of what a random forest explains: ``importance``.
+    """Each feature's share of what a model explains: ``importance``.
 
     ``target`` is a number, a condition or a class name. Rows without a target are left out, rows
     with missing features are not. If nothing can be learned, the features that vary share alike.
     """
     require_columns(df, features)
-    rows = df.select(*features, target.alias("_target"))
-    examples = rows.withColumns({field.name: number_or_text(field) for field in rows.schema})
-    gains = split_gains(examples.dropna(subset="_target"), "_target", forest)
+    if isinstance(explainer, ForestSettings):
+        rows = df.select(*features, target.alias("_target"))
+        examples = rows.withColumns({field.name: number_or_text(field) for field in rows.schema})
+        gains = split_gains(examples.dropna(subset="_target"), "_target", explainer)
+    else:
+        measured = held_out_importance(df, features, target, explainer).collect()
+        gains = {row.feature_name: max(row.importance or 0.0, 0.0) for row in measured}
     weights = gains if any(gains.values()) else dict.fromkeys(gains or features, 1.0)
     shares = [(name, weights.get(name, 0.0) / sum(weights.values())) for name in features]
     return small_table(df.sparkSession, shares, "feature_name string, importance double")

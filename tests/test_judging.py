@@ -56,12 +56,34 @@ def test_small_themes_are_pooled_to_make_a_second_topic(frame):
     assert_rows(topics.groupBy("topic").count(), [("a b", 70), ("c d e", 22), ("disparate", 8)])
 
 
+def test_words_vote_however_far_they_lie_from_a_seed(frame):
+    common = [f"core w{n}" for n in range(400)] * 20
+    chain = ["core step0", *(f"step{n} step{n + 1}" for n in range(4))]
+    islands = [f"{a}{n} {b}{n}" for n in range(900) for a, b in ("xy", "yz")]
+    questions = frame("question string", common + chain + islands).withColumn("g", F.lit(1))
+    topics = dict(with_topics(questions, ["g"]).select("question", "topic").collect())
+    assert {topics[question] for question in chain} == {topics[common[0]]}
+    assert len(set(topics.values()) - {"disparate"}) == 2
+    assert all(topics[f"x{n} y{n}"] == topics[f"y{n} z{n}"] for n in range(900))
+
+
 def test_the_analyzer_blames_only_the_index_with_poor_retrieval(checked_query):
     (action,) = checked_query("index_action_analyzer", judged_answers=list(judged_answers()))
     assert action["index_id"] == "stale" and action["topic"]
     assert action["violated_metrics"] == ["groundedness", "relevance"]
 
 
+def test_the_analyzer_can_group_questions_by_an_embedder(spark, tmp_path, output):
+    def embedder(texts):
+        return [[sum(word in text.lower() for word in theme) for theme in themes] for text in texts]
+
+    themes = list(THEMES)
+    write_standard_table(tmp_path, "judged_answers", list(judged_answers()))
+    judged = spark.read.parquet(f"{tmp_path}/judged_answers.parquet").distinct()
+    (action,) = answer_quality.analyze_index_actions(judged, output, embedder=embedder).collect()
+    assert action.index_id == "stale" and set(action.topic.split()[1:]) in map(set, THEMES)
+
+
 def test_the_detector_writes_evidence_only_for_kept_actions(spark, tmp_path, output):
     write_standard_table(tmp_path, "judged_answers", list(judged_answers()))
     judged = spark.read.parquet(f"{tmp_path}/judged_answers.parquet").distinct()

@@ -11,6 +11,7 @@ from modelkeel.errors import InvalidInputError
 from modelkeel.operators.core.frames import with_lot
 from modelkeel.operators.learning import learners
 from modelkeel.operators.learning.learners import BoostedTrees, already_trained, linear_model
+from modelkeel.operators.monitoring.importance import feature_importance
 from modelkeel.operators.monitoring.permutation import HoldOut, held_out_importance, shuffled_copies
 from tests.support import assert_rows, records
 
@@ -73,7 +74,7 @@ def test_classes_are_judged_by_log_loss(spark, table, target):
     assert abs(found[1]["importance"]) < 0.02
 
 
-def test_the_result_ignores_the_order_of_rows_and_copies_spread_over_tasks(spark, table, monkeypatch):
+def test_the_order_of_rows_does_not_matter_even_among_many_copies(spark, table, monkeypatch):
     monkeypatch.setattr(learners, "_TASK_VALUES", 1000)
     rows = spark.createDataFrame(table).withColumns({"x": F.round("x"), "y": F.round("y", -1)})
     layouts = rows, rows.orderBy(F.desc("id")).repartition(5)
@@ -81,6 +82,12 @@ def test_the_result_ignores_the_order_of_rows_and_copies_spread_over_tasks(spark
     assert by_feature(found[0]) == pytest.approx(by_feature(found[1]), rel=1e-9)
 
 
+def test_monitors_can_rank_features_by_shuffling(spark, table):
+    rows = spark.createDataFrame(table)
+    shares = by_feature(feature_importance(rows, ["x", "shop", "fee"], F.col("y"), linear_model))
+    assert shares == pytest.approx({"x": 0.91, "shop": 0.09, "fee": 0}, abs=0.02)
+
+
 def test_an_id_as_the_target_is_refused_and_a_single_row_measures_nothing(spark, table):
     rows = spark.createDataFrame(table)
     with pytest.raises(InvalidInputError, match="is it an id"):
