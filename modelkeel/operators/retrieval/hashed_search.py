@@ -1,12 +1,14 @@
 """Near neighbours within scopes, where both the queries and the passages are too many to pair up.
 
-Passages are filed in several hash tables of `hyperplanes`, and meet queries in a join on scope, table
-and bucket. Nothing is trained or collected, so there may be any number of scopes, of any size.
-
-A search has two rounds. The first looks into a few of a query's own buckets. The ``k``-th best cosine
-found there is a floor for its true neighbours, and the second round probes as many buckets as finding
-a vector at that floor takes. So the recall holds query by query, however the vectors are spread, and
-the share of pairs that are scored falls as a scope grows. A scope of a few buckets is searched whole.
+Passages are filed in several hash tables of `hyperplanes`, and meet queries in a join on scope,
+table and bucket. Nothing is trained or collected, so there may be any number of scopes, of any
+size.
+
+A search has two rounds. The first looks into a few of a query's own buckets. The ``k``-th best
+cosine found there is a floor for its true neighbours, and the second round probes as many buckets
+as finding a vector at that floor takes. So the recall holds query by query, however the vectors are
+spread, and the share of pairs that are scored falls as a scope grows. A scope of a few buckets is
+searched whole.
 """
 
 from collections.abc import Iterator, Sequence
@@ -102,8 +104,14 @@ def search_index(
         hits = pin(hits)
         floors = hits.where(F.col("place") == k).selectExpr("probe_id", "score AS floor")
         unsure = asked.where("bits > 0").join(floors, "probe_id", "left").fillna({"floor": -1.0})
+        # The floor rides along behind the id, so that what cannot beat it is never shuffled.
+        unsure = unsure.withColumn("probe_id", F.struct("probe_id", "floor"))
         second = _probes(unsure, index.hashing, recall)
-        further = matches_per_tile(second, filed, BUCKET, cosine_scores, k)
+        further = (
+            matches_per_tile(second, filed, BUCKET, cosine_scores, k)
+            .where("score >= probe_id.floor")
+            .withColumn("probe_id", F.col("probe_id.probe_id"))
+        )
         hits = _best(hits.drop("place").unionByName(further), k)
     return hits.selectExpr(
         "probe_id AS query_id", "place", "candidate_id AS passage_id", "score AS cosine"
