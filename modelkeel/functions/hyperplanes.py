@@ -1,8 +1,8 @@
 """Hashing vectors by the sides of random planes, and choosing which buckets to search.
 
 A plane separates two vectors the more rarely the smaller their angle is (Charikar 2002), and the
-further one of them lies from it. So a query that knows how wide an angle it has to cover can work out
-how likely each bucket is to hold a neighbour, and search just enough of them (Lv et al. 2007).
+further one of them lies from it. So a query that knows how wide an angle it has to cover can work
+out how likely each bucket is to hold a neighbour, and search just enough of them (Lv et al. 2007).
 """
 
 from typing import NamedTuple

@@ -14,7 +14,7 @@ HIDDEN_ELEMENTS = ("head", "script", "style")
 
 _TITLE = r"(?is)\A(?>.*?<title(?=[\s>]))[^>]*+>(.*?)</title\s*>"
 _HIDDEN = rf"(?is)<({'|'.join(HIDDEN_ELEMENTS)})(?:\s[^>]*+)?>.*?</\1\s*>"
-# A control character that marks unclosed tags for a while, and how the text's own is kept meanwhile.
+# A control character marks unclosed tags for a while; the text's own is escaped meanwhile.
 _ESCAPE, _ESCAPED, _UNCLOSED = "\x01", "\x01a", "\x01b"
 
 

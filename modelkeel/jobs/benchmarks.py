@@ -51,7 +51,7 @@ def benchmark_few_shot(
     key: str,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Ask each case's ``text`` after the same solved examples, and score it against its ``answers``.
+    """Ask each case's ``text`` after the same solved examples, and score it by its ``answers``.
 
     A group's examples are those of its ``pool`` with the lowest keys, each with its first answer.
     Writes ``prompts``, the raw replies with ground truth and timings under ``scoring``, cleaned and

@@ -26,7 +26,8 @@ from modelkeel.workspace import pin
 ModelLoader = Callable[[Callable[[str], bytes]], TensorModel]
 """Builds a model, given a function that reads one of its files by name.
 
-The model returns each input's ``prediction``, and its ``probabilities`` in the order of the classes.
+The model returns each input's ``prediction``, and its ``probabilities`` in the order of the
+classes.
 """
 
 MANIFEST = "model.json"

@@ -1,8 +1,9 @@
 """What was known of a span tree at the moment when its root was written.
 
-The spans written by then may have had a gap that later ones filled, and a gap ends the root's session.
-So each root looks up, for the time slots that its tree covers, the first and last end that its trace
-then had there. That is a running maximum in order of arrival, and never pairs roots with spans.
+The spans written by then may have had a gap that later ones filled, and a gap ends the root's
+session. So each root looks up, for the time slots that its tree covers, the first and last end that
+its trace then had there. That is a running maximum in order of arrival, and never pairs roots with
+spans.
 """
 
 from collections.abc import Sequence
@@ -46,7 +47,7 @@ def sizes_on_arrival(
 def _reach_of_sessions(
     spans: DataFrame, known: DataFrame, keys: Sequence[str], width: int
 ) -> DataFrame:
-    """Per tree, the nearest ends ``below`` and ``above`` its root that a gap then parted from it."""
+    """Per tree, the nearest ends ``below`` and ``above`` its root that then lay beyond a gap."""
     tree, slot = [*keys, "tree"], f"(ended - pmod(ended, {width})) DIV {width}"
     extents = known.groupBy(*tree, F.col("asked_at").alias("written_at")).agg(
         F.expr("max(if(span_id = tree, ended, NULL)) AS own"),

@@ -4,8 +4,8 @@ A *root* is a span whose parent is not among the spans with the same keys. Spans
 hang in a parent loop and are dropped. Inputs have the keys, ``span_id``, ``parent_id``,
 ``start_time`` and ``end_time``, one row per span, and should be pinned: they are read repeatedly.
 
-Nearly every trace is small, and is linked up inside one task after a single shuffle, a whole batch of
-traces at a time. A trace with more than ``task_spans`` spans is worked on by joins, and only a
+Nearly every trace is small, and is linked up inside one task after a single shuffle, a whole batch
+of traces at a time. A trace with more than ``task_spans`` spans is worked on by joins, and only a
 finished row is gathered.
 """
 
@@ -57,7 +57,7 @@ def measure_trees(spans: DataFrame, keys: Sequence[str], task_spans: int = TASK_
 
 
 def link_spans(spans: DataFrame, keys: Sequence[str], task_spans: int = TASK_SPANS) -> DataFrame:
-    """Every span with its ``root_id``, null in a loop. Roots also have what `measure_trees` adds."""
+    """Every span with its ``root_id``, null in a loop. Roots have what `measure_trees` adds."""
     small, large = split_large_groups(spans, keys, task_spans)
     linked = _roots_in_task(small, keys)
     if large is None:

@@ -2,10 +2,11 @@
 
 Models fitted to the *other* folds predict a row's chance of treatment and its outcome. What they
 leave unexplained is free of confounding, and the effect is the slope of the one residual on the
-other (Chernozhukov et al. 2018; Nie and Wager 2021). That slope has a level per segment, and changes
-linearly with the features. Features are measured from their segment's centre, which keeps the two
-apart: levels stay in a table however many segments there are, and only a matrix over the features is
-ever collected. Intervals come from the sandwich estimate, so noise may differ from row to row.
+other (Chernozhukov et al. 2018; Nie and Wager 2021). That slope has a level per segment, and
+changes linearly with the features. Features are measured from their segment's centre, which keeps
+the two apart: levels stay in a table however many segments there are, and only a matrix over the
+features is ever collected. Intervals come from the sandwich estimate, so noise may differ from row
+to row.
 """
 
 from collections.abc import Sequence

@@ -67,9 +67,9 @@ def fit_category_means(
     return CategoryMeans(tables, len(responses))
 
 
-def class_names(rows: DataFrame, target: str) -> list[str]:
-    """The sorted values of a target. One with more than `MAX_CLASSES` is refused as an id."""
-    found = rows.select(target).distinct().limit(MAX_CLASSES + 1).collect()
-    if len(found) > MAX_CLASSES:
-        raise InvalidInputError(f"The target has over {MAX_CLASSES} classes; is it an id?")
+def class_names(rows: DataFrame, target: str, most: int = MAX_CLASSES) -> list[str]:
+    """The sorted values of a target. One with more than ``most`` is refused as an id."""
+    found = rows.select(target).distinct().limit(most + 1).collect()
+    if len(found) > most:
+        raise InvalidInputError(f"The target has over {most} classes; is it an id?")
     return sorted(name for (name,) in found)

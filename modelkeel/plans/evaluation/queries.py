@@ -29,6 +29,7 @@ from modelkeel.plans.tables import (
 from modelkeel.workspace import new_folder, pin
 
 _HAS_SPEND = "spend IS NOT NULL AND predicted_spend IS NOT NULL"
+_MAX_STORED_CLASSES = 100_000
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def evaluate_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_from_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a classifier of topics as files, and apply it from there to all passages and queries."""
+    """Store a classifier of topics as files, and apply it to all passages and queries."""
     folder = new_folder(spark, "stored-model")
     _store_class_means(_labelled_passages(spark, data_dir), f"{folder}/model")
     predicted = stored_models.predict_table(
@@ -227,7 +228,7 @@ def detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_class_means(passages: DataFrame, path: str) -> None:
     training = passages.where("split = 'train'")
-    classes = class_names(training, "label")
+    classes = class_names(training, "label", _MAX_STORED_CLASSES)
     mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(DIMENSIONS)))
     means = json.dumps(dict(sorted(training.groupBy("label").agg(mean).collect())))
     files = {"means.json": means.encode()}

@@ -104,6 +104,7 @@ def write_table(
 
     The folder is marked as this library's before any row is written, so an interrupted write is
     recognised too. Every other folder that is not empty is refused: a mistyped path costs no data.
+    As with Spark's own overwrite, the old rows go first, so a rerun that fails leaves no table.
     """
     source, _, options = _format(file_format, WRITABLE_FORMATS)
     folder = Folder(df.sparkSession, path)

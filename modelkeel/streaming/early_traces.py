@@ -63,7 +63,8 @@ def start_early_traces(
     def settle(members: DataFrame, batch: int) -> None:
         early = published(members).select(*SPAN_KEY, "early_at", "early_spans")
         roots = measure_trees(members, SESSION_KEY).join(early, SPAN_KEY, "left")
-        write(roots, "final", batch, "early_at", "early_spans", "span_count AS final_spans", _STATUS)
+        findings = "early_at", "early_spans", "span_count AS final_spans", _STATUS
+        write(roots, "final", batch, *findings)
 
     def publish(events: DataFrame, batch: int) -> None:
         events = pin(events)
@@ -80,8 +81,8 @@ def start_early_traces(
 def read_live_traces(spark: SparkSession, output: StreamOutput) -> DataFrame:
     """The current row of every root, with its ``early_spans``, ``final_spans`` and ``status``.
 
-    A trace is ``open`` until it is ``confirmed`` or ``corrected``. An ``orphan`` names a parent that
-    never came, so it has no early row.
+    A trace is ``open`` until it is ``confirmed`` or ``corrected``. An ``orphan`` names a parent
+    that never came, so it has no early row.
     """
     early, final = (_stored(spark, output, name).drop("day", "batch") for name in _SCHEMAS)
     still_open = early.join(final, SPAN_KEY, "left_anti").withColumn("status", F.lit("open"))

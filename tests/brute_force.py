@@ -684,7 +684,8 @@ def directions(rows):
 
 def related_passages(rows, data_dir):
     hits = grouped(rows, "passage_id")
-    for corpus in grouped(shared("usable_vectors", data_dir, "kind = 'passage'"), "corpus").values():
+    passages = shared("usable_vectors", data_dir, "kind = 'passage'")
+    for corpus in grouped(passages, "corpus").values():
         ids, right = [row["text_id"] for row in corpus], 0
         for own, cosines in zip(ids, directions(corpus) @ directions(corpus).T, strict=True):
             others = {name: value for name, value in zip(ids, cosines, strict=True) if name != own}

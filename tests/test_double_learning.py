@@ -15,7 +15,7 @@ from tests.support import assert_rows
 
 
 def customers(count, bend):
-    """The effect grows with income. By ``bend``, the young and the old are treated and spend more."""
+    """The effect grows with income. By ``bend``, young and old are treated and spend more."""
     rng = np.random.default_rng(0)
     income, age = rng.uniform(-1, 1, (2, count))
     is_extreme = np.abs(age) > 0.5

@@ -74,7 +74,9 @@ def test_a_stored_model_is_loaded_once_per_worker_and_sees_tensors(spark, frame,
         stored_models.predict_table(table, path, output, "id", "pixels")
     pickled = cloudpickle.dumps(SimpleNamespace(predict_proba=probabilities, classes_=[*"abcd"]))
     stored_models.save_model(spark, path, {"model.pkl": pickled}, "abcd", (2, 3))
-    found = stored_models.predict_table(table, path, output, "id", "pixels", None, counting_loader, 3)
+    found = stored_models.predict_table(
+        table, path, output, "id", "pixels", loader=counting_loader, batch_size=3
+    )
 
     local = probabilities(inputs)
     expected = [(n, "abcd"[own.argmax()], own.tolist()) for n, own in enumerate(local)]

@@ -169,7 +169,7 @@ def test_a_burst_on_one_id_is_spread_over_state_partitions_with_the_same_pairs(
     assert state.select("partition_id").distinct().count() == 2
 
 
-def test_a_trace_is_published_before_its_gap_ends_and_settled_after_restarts(spark, deliver, output):
+def test_a_trace_is_published_before_it_closes_and_settled_after_restarts(spark, deliver, output):
     root, calm = span("root", None, 2), span("root", None, 1, trace_id="calm")
     waves = [
         [span("leaf", "root", 1), calm, span("tied", "root", 1, 1), root],
@@ -184,14 +184,15 @@ def test_a_trace_is_published_before_its_gap_ends_and_settled_after_restarts(spa
     for stream, expected in stages:
         for query in early_traces.start_early_traces(stream, sink):
             query.awaitTermination()
-        assert_rows(early_traces.read_live_traces(spark, sink).select("trace_id", *columns), expected)
+        live = early_traces.read_live_traces(spark, sink)
+        assert_rows(live.select("trace_id", *columns), expected)
     assert spark.read.parquet(sink.path("early")).count() == 3
     state = spark.read.load(sink.path("checkpoints/early_traces"), "statestore")
     assert_rows(state.select("key.trace_id"), [("t",)])
 
 
 def test_a_tree_on_arrival_holds_only_what_was_then_in_its_session(frame):
-    rng, spans = random.Random(0), []
+    rng, spans, gap = random.Random(0), [], timedelta(minutes=5)
     for number in range(1500):
         parent = rng.choice([None, *map(str, range(max(number % 15 - 4, 0), number % 15))])
         times = rng.randrange(-20, 25), rng.choice([-30, -30, -9, 0, 1, 2])
@@ -209,7 +210,8 @@ def test_a_tree_on_arrival_holds_only_what_was_then_in_its_session(frame):
         return len(tree)
 
     times = ", ".join(f"{name} timestamp_ntz" for name in ("start_time", "end_time", "written_at"))
-    schema, gap = f"trace_id string, span_id string, parent_id string, {times}", timedelta(minutes=5)
+    schema = f"trace_id string, span_id string, parent_id string, {times}"
     table = frame(schema, [tuple(s.values()) for s in spans])
     sizes = sizes_on_arrival(table, table.where("parent_id IS NULL"), ["trace_id"], gap)
-    assert_rows(sizes, [(s["trace_id"], s["span_id"], size(s)) for s in spans if not s["parent_id"]])
+    roots = (s for s in spans if s["parent_id"] is None)
+    assert_rows(sizes, [(root["trace_id"], root["span_id"], size(root)) for root in roots])
