@@ -56,7 +56,7 @@ def index_vectors(parser: ArgumentParser) -> Run:
     parser.add_argument("--vector", default="embedding", help="column of the vectors")
     parser.add_argument("--dimensions", type=int, required=True, help="values in a usable vector")
     parser.add_argument("--by", nargs="+", default=[], help="columns that name a scope")
-    parser.add_argument("--tables", type=int, default=12, help="more take space and save probes")
+    parser.add_argument("--tables", type=int, default=16, help="more take space and save probes")
 
     def run(spark: SparkSession, args: Namespace) -> None:
         usable = options.table(spark, args).where(is_usable_vector(args.vector, args.dimensions))
@@ -83,7 +83,7 @@ def link_neighbors(parser: ArgumentParser) -> Run:
     """Link every entry of a hashed index to its near neighbours."""
     parser.add_argument("--index", required=True, help="output of index-vectors or index-images")
     parser.add_argument("--top", type=int, default=10, help="neighbours per entry")
-    parser.add_argument("--recall", type=float, default=0.95, help="chance to find a true one")
+    parser.add_argument("--recall", type=float, default=0.9, help="chance to find a true one")
     return lambda spark, args: neighbors.link_passages(
         spark, args.index, args.output, args.top, args.recall
     )

@@ -19,10 +19,13 @@ _BIT_VALUES = 1 << np.arange(SIGNATURE_BITS)
 
 
 class HashTables(NamedTuple):
-    """How many tables there are, and how many vectors a bucket should hold."""
+    """How many tables there are, and how many vectors a bucket should hold.
 
-    tables: int = 12
-    bucket_rows: int = 512
+    Sending a query to a bucket costs as much as scoring thousands of pairs, so buckets are large.
+    """
+
+    tables: int = 16
+    bucket_rows: int = 1024
     seed: int = 0
 
 

@@ -46,7 +46,7 @@ def read_index(spark: SparkSession, path: str) -> HashedIndex:
 
 
 def link_passages(
-    spark: SparkSession, path: str, output: str, k: int = 10, recall: float = 0.95
+    spark: SparkSession, path: str, output: str, k: int = 10, recall: float = 0.9
 ) -> DataFrame:
     """Write for every passage of a stored index its ``k`` near others in the same scope."""
     return store(hashed_search.link_neighbors(read_index(spark, path), k, recall), output)

@@ -118,7 +118,7 @@ def search_index(
     )
 
 
-def link_neighbors(index: HashedIndex, k: int, recall: float = 0.95) -> DataFrame:
+def link_neighbors(index: HashedIndex, k: int, recall: float = 0.9) -> DataFrame:
     """Each passage's ``k`` near others in its scope: ``(passage_id, place, neighbor_id, cosine)``.
 
     A passage with an equal vector is a neighbour like any other.

@@ -35,7 +35,8 @@ def test_every_scope_reaches_the_recall_through_a_stored_index(spark, frame, out
     index = neighbors.write_index(frame(VECTORS, rows), f"{output}/index", ["corpus"], hashing)
     bits = dict(index.scopes.select("scope.corpus", "bits").collect())
     assert 0 < bits["even"] < bits["cone"]
-    links = neighbors.link_passages(spark, f"{output}/index", f"{output}/links", k=5).toPandas()
+    links = neighbors.link_passages(spark, f"{output}/index", f"{output}/links", k=5, recall=0.95)
+    links = links.toPandas()
     for number, vectors in enumerate(scopes.values()):
         cosines = unit_rows(vectors) @ unit_rows(vectors).T - 9 * np.eye(len(vectors))
         own = links[links["passage_id"] // 10_000 == number].sort_values(["passage_id", "place"])
