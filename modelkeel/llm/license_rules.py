@@ -49,9 +49,13 @@ class LicenseCatalog(NamedTuple):
     """Tried in order. A rule uses up the sentences that it matches."""
 
 
-_VERBS = "licensed|released|distributed|available|published|provided|offered|modify it"
+_UNDENIED = r"(?<!(?:not|never|no longer) (?:be |been )?)\b"
+_VERBS = (
+    "licensed|released|distributed|available|published|provided|offered|modify it"
+    "|licenses this file to you"
+)
 _GRANT = (
-    rf"(?:(?<!not )(?<!never )(?<!no longer )\b(?:{_VERBS}) under|spdx license identifier"
+    rf"(?:{_UNDENIED}(?:{_VERBS}) under|spdx license identifier"
     "|^license|use of this source code is governed by) "
 )
 _UNDER = rf"{_GRANT}(?:(?!not )\S+ ){{0,12}}?"
@@ -86,6 +90,7 @@ _SENTENCES = {
     "isc_permission": "distribute this software for any purpose with or without fee is hereby",
     "bsd2_grant": rf"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)\b",
     "bsd3_grant": rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)\b",
+    "bsd_grant": rf"{_GRANT}(?:a |the )?bsd (?:style )?license",
     "bsd_opening": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
@@ -146,6 +151,7 @@ _GRANTS = (
     ("BSD-2-Clause", "permissive", _BSD),
     ("BSD-3-Clause", "permissive", "bsd3_grant"),
     ("BSD-2-Clause", "permissive", "bsd2_grant"),
+    ("BSD", "permissive", "bsd_grant"),
     ("MIT", "permissive", "mit_grant? rights_reserved? mit_permission mit_notice"),
     ("MIT", "permissive", "mit_grant"),
     ("ISC", "permissive", "isc_permission"),
@@ -173,12 +179,13 @@ _RULES = (
     # What is left of a text that begins like a known licence and goes on differently.
     ("Unknown", "unknown", "bsd_opening"),
     ("Unknown", "unknown", "mit_permission"),
+    ("Unknown", "unknown", "apache_compliance"),
     ("Unknown", "unknown", UNKNOWN_GRANT),
 )
 
 COMMON_LICENSES = LicenseCatalog(
     keywords=r"licen[cs]|\b(?:rights|permission|redistribut|advertising|endorse|domain|under\b)",
-    grant=rf"(?<!not )(?<!never )(?<!no longer )\blicensed under\b|{_UNDER}license\b|spdx license",
+    grant=rf"{_UNDENIED}licensed under\b|{_UNDER}license\b|spdx license",
     sentences=_SENTENCES,
     rules=tuple(LicenseRule(*rule) for rule in _RULES),
 )

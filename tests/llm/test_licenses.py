@@ -51,6 +51,9 @@ NOTICES = {
     f"{OWNER}\n{APACHE}": ["Apache-2.0"],
     GPL_TEXT: ["GPL-3.0-only"],
     "SPDX-License-Identifier: (GPL-2.0-only OR MIT) AND ISC": ["GPL-2.0-only", "ISC", "MIT"],
+    "The Foundation licenses this file to You under the Apache License 2.0.": ["Apache-2.0"],
+    f"// {OWNER}\n// Use of this source code is governed by a BSD-style license.": ["BSD"],
+    "This cannot be distributed under the MIT License.": [],
     "This isn't licensed under the MIT License.": [],
     "It wasn’t released under the MIT License.": [],
     BSD_OPENING + SOURCE + BINARY + NAMES: ["BSD-3-Clause"],
