@@ -10,7 +10,7 @@ from modelkeel.cli import options
 from modelkeel.cli.options import Run
 from modelkeel.clients import HttpClient
 from modelkeel.functions.answers import Cleaning
-from modelkeel.jobs import scoring, usage
+from modelkeel.jobs import benchmarks, scoring, usage
 from modelkeel.operators.scoring.endpoint import Endpoint
 from modelkeel.operators.scoring.retries import SignalHeaders
 
@@ -59,6 +59,26 @@ def benchmark(parser: ArgumentParser) -> Run:
     return run
 
 
+def benchmark_questions(parser: ArgumentParser) -> Run:
+    """Ask questions after fixed examples, clean the replies and measure them; a rerun resumes."""
+    options.add_table(parser, "cases with a text and a list of answers", "jsonl")
+    _add_endpoint(parser)
+    parser.add_argument("--pool", required=True, help="solved examples with the same columns")
+    parser.add_argument("--key", default="record_id", help="unique column; orders the examples")
+    parser.add_argument("--by", nargs="+", default=[], help="columns of a dataset")
+    parser.add_argument("--shots", type=int, default=5, help="examples before each question")
+    parser.add_argument("--prefixes", nargs="+", default=[], help="to remove from a reply")
+    parser.add_argument("--separator", default="\n\n", help="text from which on a reply is cut")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        tables = options.table(spark, args), options.table(spark, args, args.pool)
+        setup = benchmarks.FewShotSetup(args.shots, Cleaning(args.prefixes, args.separator))
+        endpoint = _endpoint(args)
+        benchmarks.benchmark_few_shot(*tables, args.output, endpoint, setup, args.key, args.by)
+
+    return run
+
+
 def clean_predictions(parser: ArgumentParser) -> Run:
     """Reduce free-text replies to the answers in them; the steps run in the order listed here."""
     options.add_table(parser, "table with a prediction column", "jsonl")
@@ -109,4 +129,4 @@ def _endpoint(args: Namespace) -> Endpoint:
     return Endpoint(client, args.tasks, args.threads, give_up_after=args.give_up_after)
 
 
-COMMANDS = (batch_score, benchmark, clean_predictions, call_report)
+COMMANDS = (batch_score, benchmark, benchmark_questions, clean_predictions, call_report)

@@ -1,5 +1,6 @@
 """The command line, from input files to output files. All inputs are made up for the tests."""
 
+import hashlib
 import json
 import re
 import shlex
@@ -414,3 +415,15 @@ def test_commands_that_run_the_callers_own_code(spark, run, output):
     evaluator = "modelkeel.operators.evaluation.word_errors:WordErrorRate"
     assert run(f"run-evaluator {pairs} --evaluator {evaluator} --name words") == 0
     assert [line["words"]["edits"] for line in json_lines(f"{output}/metrics")] == [3]
+
+
+def test_a_whole_question_benchmark_records_quality_latency_and_parameters(run, output):
+    digest = hashlib.sha256(b"1? one\n\nWhy? ").hexdigest()
+    pool = [{"record_id": n, "text": f"{n}? ", "answers": [a]} for n, a in ((2, "two"), (1, "one"))]
+    cases = [{"record_id": n, "text": "Why? " * n, "answers": ["x", digest]} for n in (1, 2)]
+    tables = "--input {input}/cases --pool {input}/pool --shots 1"
+    command = f"benchmark-questions {tables} --client modelkeel.stand_ins:hashing_endpoint"
+    assert run(command, {"cases": lines(*cases), "pool": lines(*pool)}) == 0
+    (record,) = json_lines(f"{output}/results")
+    assert record["quality"] == {"cases": 2, "exact_match": 0.5, "f1": 0.5}
+    assert record["latency"]["max_ms"] >= 0 and record["parameters"]["shots"] == 1
