@@ -2,9 +2,9 @@
 
 A sequence of pieces is what merging gives exactly if each two neighbours are *compatible*: merging
 their characters alone gives those two again. So the longest piece at a position is tried first, and
-shorter ones if it is incompatible with the piece before or leads nowhere. Every prefix of a text has
-just one such sequence, so a position that has led nowhere once is never entered again, and the time
-is linear in the length of the text.
+shorter ones if it is incompatible with the piece before or leads nowhere. Every prefix of a text
+has just one such sequence, so a position that has led nowhere once is never entered again, and the
+time is linear in the length of the text.
 """
 
 from functools import lru_cache
@@ -21,36 +21,38 @@ class Backtracker:
     def __init__(self, scores: dict[str, float]) -> None:
         self._scores = scores
         self._automaton = ahocorasick.Automaton()
-        for piece in scores:
-            self._automaton.add_word(piece, piece)
+        self._next_shorter = {}
+        for piece in (piece for piece in scores if len(piece) > 1):
+            self._automaton.add_word(piece, (len(piece) - 1, piece))
+            beginnings = (piece[:length] for length in range(len(piece) - 1, 1, -1))
+            self._next_shorter[piece] = next(filter(scores.__contains__, beginnings), piece[0])
         self._automaton.make_automaton()
         self._are_compatible = lru_cache(_REMEMBERED_PAIRS)(self._merge_again)
 
     def cut(self, text: str) -> list[str]:
         """The pieces of a text, in order."""
-        matches = self._matches(text)
-        failed = bytearray(len(text) // 8 + 1)
-        pieces, position = [""], 0
-        while position < len(text):
-            untried = matches[position]
-            if not untried:
-                failed[position >> 3] |= 1 << (position & 7)
-                position -= len(pieces.pop())
-                continue
-            piece = untried.pop()
+        longest, size = self._longest_matches(text), len(text)
+        failed = bytearray(size // 8 + 1)
+        pieces, position, piece = [""], 0, longest[0]
+        while position < size:
             end = position + len(piece)
             if not failed[end >> 3] >> (end & 7) & 1 and self._are_compatible(pieces[-1], piece):
                 pieces.append(piece)
-                position = end
+                position, piece = end, longest[end]
+                continue
+            while len(piece) == 1:
+                failed[position >> 3] |= 1 << (position & 7)
+                piece = pieces.pop()
+                position -= len(piece)
+            piece = self._next_shorter[piece]
         return pieces[1:]
 
-    def _matches(self, text: str) -> list[list[str]]:
-        """For each position the pieces that start there, the longest last."""
-        matches = [[character] for character in text]
-        for last, piece in self._automaton.iter(text):
-            if len(piece) > 1:
-                matches[last + 1 - len(piece)].append(piece)
-        return matches
+    def _longest_matches(self, text: str) -> list[str]:
+        """For each position the longest piece that starts there; the automaton reports it last."""
+        longest = [*text, ""]
+        for last, (reach, piece) in self._automaton.iter(text) if self._next_shorter else ():
+            longest[last - reach] = piece
+        return longest
 
     def _merge_again(self, left: str, right: str) -> bool:
         """Whether merging rebuilds both pieces. At the start of a text, ``left`` is empty."""
