@@ -50,7 +50,8 @@ def plan_probes(
 
     ``above`` has the `heights` of the planes in use. A query takes both sides of the planes nearest
     to it, as few as will do, in its most promising tables. One that would need more probes than its
-    budget searches the `WHOLE_SCOPE` instead.
+    budget searches the `WHOLE_SCOPE` instead. One for which its own bucket of the first table will
+    do has searched that already, and gets none.
     """
     nearest_first = np.argsort(np.abs(above), axis=2)
     distances = np.take_along_axis(np.abs(above), nearest_first, axis=2)
@@ -62,9 +63,10 @@ def plan_probes(
     missed = np.cumprod(1 - np.take_along_axis(found, best_first, axis=1), axis=1)
     needed = (missed > 1 - recall).sum(axis=1) + 1
     costs = np.where(needed <= above.shape[1], needed * 2.0 ** np.arange(above.shape[2]), np.inf)
-    is_planned, open_planes = costs.min(axis=1) <= budgets, costs.argmin(axis=1)
+    is_unsure = found[:, 0, 0] < recall
+    is_planned, open_planes = is_unsure & (costs.min(axis=1) <= budgets), costs.argmin(axis=1)
 
-    rest = np.flatnonzero(~is_planned)
+    rest = np.flatnonzero(is_unsure & ~is_planned)
     probes = [(rest, np.full(len(rest), WHOLE_SCOPE), np.zeros_like(rest))]
     for count in np.unique(open_planes[is_planned]):
         is_used = np.arange(above.shape[1]) < needed[:, count, None]

@@ -2,23 +2,26 @@
 
 Passages are filed in several hash tables of `hyperplanes`, and meet queries in a join on scope,
 table and bucket. Nothing is trained or collected, so there may be any number of scopes, of any
-size.
+size. A scope of a few buckets is searched whole.
 
 A search has two rounds. The first looks into a few of a query's own buckets. The ``k``-th best
 cosine found there is a floor for its true neighbours, and the second round probes as many buckets
 as finding a vector at that floor takes. So the recall holds query by query, however the vectors are
-spread, and the share of pairs that are scored falls as a scope grows. A scope of a few buckets is
-searched whole.
+spread, and the share of pairs that are scored falls as a scope grows.
+
+No plane through the origin parts a crowd of near copies. A bucket that is far too full is therefore
+searched as a scope of its own, by the *directions* in which its vectors lie from their mean.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
@@ -33,12 +36,16 @@ from modelkeel.functions.hyperplanes import (
 )
 from modelkeel.functions.matching import cosine_scores
 from modelkeel.functions.vectors import dot, to_matrix, unit_vector
+from modelkeel.operators.core.joins import broadcast_if_small
 from modelkeel.operators.core.neighbors import matches_per_tile, without_surplus_copies
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.workspace import pin, pin_with_size
 
 BUCKET = ["scope", "table", "bucket"]
 
+CROWDED_BUCKETS = 64
+"""A bucket that holds this many times its due is a crowd."""
+
 _FIRST_TABLES = 4
 _STRIP_ROWS = 2048
 
@@ -56,31 +63,9 @@ class HashedIndex(NamedTuple):
 def build_index(
     passages: DataFrame, by: Sequence[str] = (), hashing: HashTables = HashTables()
 ) -> HashedIndex:
-    """Index passages that have a unique ``id`` and equally long, finite vectors, in scopes ``by``.
-
-    Vectors that point in similar directions are told apart by fewer planes, so a scope of such
-    vectors uses more of them.
-    """
-
-    def sign(vectors: pa.Array) -> pa.Array:
-        strips = (to_matrix(vectors[part]) for part in _strips(len(vectors)))
-        signed = np.concatenate([signatures(heights(strip, hashing)) for strip in strips])
-        return pa.FixedSizeListArray.from_arrays(signed.ravel(), hashing.tables).cast(
-            pa.list_(pa.int64())
-        )
-
+    """Index passages with a unique ``id`` and equally long, finite vectors, in scopes ``by``."""
     entries = passages.select(group_of(by).alias("scope"), "id", "vector")
-    mean = vector_to_array(Summarizer.mean(array_to_vector(unit_vector("vector"))))
-    scopes = entries.groupBy("scope").agg(F.count("*").alias("size"), mean.alias("mean"))
-    same_side = 1 - F.acos(F.least(F.round(dot("mean", "mean"), 6), F.lit(0.9999))) / np.pi
-    buckets = F.col("size") / hashing.bucket_rows
-    planes = F.least(F.ceil(F.log(buckets) / -F.log(same_side)), F.lit(SIGNATURE_BITS))
-    bits = F.when(buckets > _FIRST_TABLES, planes).otherwise(0).cast("int")
-    return HashedIndex(
-        entries.withColumn("signatures", F.arrow_udf(sign, "array<bigint>")("vector")),
-        scopes.select("scope", "size", bits.alias("bits")),
-        hashing,
-    )
+    return _hashed(entries, "vector", hashing)
 
 
 def search_index(
@@ -88,31 +73,19 @@ def search_index(
 ) -> DataFrame:
     """Each query's ``k`` near passages in its scope: ``(query_id, place, passage_id, cosine)``.
 
-    Every true neighbour is found with a chance of at least ``recall``, and a query gets ``k`` hits
-    if its scope has as many. Cosines are exact to 9 places, and ties go to the smaller id.
+    Every true neighbour is found with a chance of at least ``recall``; within a crowd, of about
+    that. A query gets ``k`` hits if its scope has as many. Cosines are exact to 9 places, and ties
+    go to the smaller id.
     """
-    if not 0 < recall <= 1:
-        raise InvalidInputError(f"A recall lies above 0 and up to 1; {recall} does not.")
-    scopes = pin_with_size(index.scopes)
+    if not 0 < recall < 1:
+        raise InvalidInputError(f"A recall lies between 0 and 1; {recall} does not.")
     asked = queries.select(group_of(by).alias("scope"), F.col("id").alias("probe_id"), "vector")
-    asked = asked.join(scopes, "scope")
     entries = index.entries.withColumnRenamed("id", "candidate_id")
-    filed = _filed(without_surplus_copies(entries, ["scope"], k).join(scopes, "scope"))
-    first = _probes(asked, index.hashing, None)
-    hits = _best(matches_per_tile(first, filed, BUCKET, cosine_scores, k), k)
-    if not scopes.where("bits > 0").isEmpty():
-        hits = pin(hits)
-        floors = hits.where(F.col("place") == k).selectExpr("probe_id", "score AS floor")
-        unsure = asked.where("bits > 0").join(floors, "probe_id", "left").fillna({"floor": -1.0})
-        # The floor rides along behind the id, so that what cannot beat it is never shuffled.
-        unsure = unsure.withColumn("probe_id", F.struct("probe_id", "floor"))
-        second = _probes(unsure, index.hashing, recall)
-        further = (
-            matches_per_tile(second, filed, BUCKET, cosine_scores, k)
-            .where("score >= probe_id.floor")
-            .withColumn("probe_id", F.col("probe_id.probe_id"))
-        )
-        hits = _best(hits.drop("place").unionByName(further), k)
+    hits = _Search(index.hashing, k, recall).hits(
+        asked.withColumn("direction", unit_vector("vector")),
+        without_surplus_copies(entries, ["scope"], k),
+        index.scopes.withColumn("radius", F.lit(1.0)),
+    )
     return hits.selectExpr(
         "probe_id AS query_id", "place", "candidate_id AS passage_id", "score AS cosine"
     )
@@ -131,17 +104,134 @@ def link_neighbors(index: HashedIndex, k: int, recall: float = 0.9) -> DataFrame
     return top_per_group(others, ["passage_id"], ["place"], k)
 
 
+@dataclass(frozen=True)
+class _Search:
+    hashing: HashTables
+    k: int
+    recall: float
+    largest_crowd: float = 1.0
+    """The share of its scope up to which a crowd is searched apart, so that nesting ends."""
+
+    def hits(self, asked: DataFrame, entries: DataFrame, scopes: DataFrame) -> DataFrame:
+        """``(probe_id, candidate_id, score, place)`` after both rounds."""
+        scopes = pin_with_size(scopes)
+        asked, filed = asked.join(scopes, "scope"), _filed(entries.join(scopes, "scope"))
+        if scopes.where("bits > 0").isEmpty():
+            whole = asked.select("*", F.inline(F.array(_whole_scope())))
+            return self._best(self._matches(whole, filed, None))
+
+        crowds = self._crowds(filed)
+        own_buckets = _probes(asked, self.hashing, None)
+        first = pin(self._best(self._matches(own_buckets, filed, crowds, one_crowd=True)))
+        floors = first.where(F.col("place") == self.k).selectExpr("probe_id", "score AS floor")
+        unsure = asked.where("bits > 0").join(floors, "probe_id", "left").fillna({"floor": -1.0})
+        # The floor rides along behind the id, so that what cannot beat it is never shuffled.
+        marks = {"probe_id": F.struct("probe_id", "floor"), "cosine": _cosine_to_cover()}
+        second = _probes(unsure.withColumns(marks), self.hashing, self.recall)
+        further = self._matches(second, filed, crowds).where("score >= probe_id.floor")
+        return self._best(first.drop("place").unionByName(_with_inner_id(further)))
+
+    def _crowds(self, filed: DataFrame) -> DataFrame | None:
+        sizes = filed.where(F.col("table") != WHOLE_SCOPE).groupBy(*BUCKET, "size").count()
+        least, most = CROWDED_BUCKETS * self.hashing.bucket_rows, self.largest_crowd * F.col("size")
+        crowds = broadcast_if_small(sizes.where(F.col("count").between(least, most)).select(BUCKET))
+        return None if crowds.isEmpty() else crowds
+
+    def _matches(
+        self, probes: DataFrame, filed: DataFrame, crowds: DataFrame | None, one_crowd: bool = False
+    ) -> DataFrame:
+        if crowds is None or probes.join(crowds, BUCKET, "left_semi").isEmpty():
+            return matches_per_tile(probes, filed, BUCKET, cosine_scores, self.k)
+        inside, outside = (probes.join(crowds, BUCKET, how) for how in ("left_semi", "left_anti"))
+        if one_crowd:
+            # The tables hold much the same crowd, and one visit gives as good a floor as several.
+            inside = pin(top_per_group(inside, ["probe_id"], ["table"], 1))
+        visited = broadcast_if_small(inside.select(BUCKET).distinct())
+        nested = self._within_crowds(inside, pin(filed.join(visited, BUCKET, "left_semi")))
+        return self._matches(outside, filed, None).unionByName(nested)
+
+    def _within_crowds(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+        offset = F.zip_with(unit_vector("vector"), "mean", lambda own, mean: own - mean)
+        rough = members.groupBy(*BUCKET).agg(_mean_direction("vector").alias("mean"))
+        # Strays in the bucket pull the plain mean out of a tight crowd, so they get little weight.
+        closeness = 1 / (dot(offset, offset) + 1e-30)
+        weighed = members.join(pin_with_size(rough), BUCKET).groupBy(*BUCKET)
+        means = pin_with_size(weighed.agg(_mean_direction("vector", closeness).alias("mean")))
+
+        def centred(rows: DataFrame, identity: Column) -> DataFrame:
+            columns = group_of(BUCKET).alias("scope"), identity, "vector", offset.alias("direction")
+            return rows.join(means, BUCKET).select(*columns)
+
+        entries = pin(centred(members, F.col("candidate_id")))
+        inner = _hashed(entries, "direction", self.hashing)
+        radius = F.exp(F.avg(F.log(dot("direction", "direction"))) / 2).alias("radius")
+        scopes = inner.scopes.join(entries.groupBy("scope").agg(radius), "scope")
+        asked = centred(probes, F.struct("probe_id", "table", "bucket").alias("probe_id"))
+        hits = replace(self, largest_crowd=0.9).hits(asked, pin(inner.entries), scopes)
+        return _with_inner_id(hits.drop("place"))
+
+    def _best(self, matches: DataFrame) -> DataFrame:
+        """The ``k`` best per query, where a passage may have been met in several tables."""
+        pairs = matches.repartition("probe_id").groupBy("probe_id", "candidate_id")
+        distinct = pairs.agg(*formulas(score="max(score)"))
+        return top_per_group(distinct, ["probe_id"], [F.desc("score"), "candidate_id"], self.k)
+
+
+def _hashed(entries: DataFrame, direction: str, hashing: HashTables) -> HashedIndex:
+    """Directions that are alike are told apart by fewer planes, so their scope uses more."""
+
+    def sign(vectors: pa.Array) -> pa.Array:
+        strips = (to_matrix(vectors[part]) for part in _strips(len(vectors)))
+        signed = np.concatenate([signatures(heights(strip, hashing)) for strip in strips])
+        offsets = np.arange(0, signed.size + 1, hashing.tables, np.int32)
+        return pa.ListArray.from_arrays(offsets, signed.ravel())
+
+    totals = F.count("*").alias("size"), _mean_direction(direction).alias("mean")
+    same_side = 1 - F.acos(F.least(F.round(dot("mean", "mean"), 6), F.lit(0.9999))) / np.pi
+    buckets = F.col("size") / hashing.bucket_rows
+    planes = F.least(F.ceil(F.log(buckets) / -F.log(same_side)), F.lit(SIGNATURE_BITS))
+    bits = F.when(buckets > _FIRST_TABLES, planes).otherwise(0).cast("int")
+    return HashedIndex(
+        entries.withColumn("signatures", F.arrow_udf(sign, "array<bigint>")(direction)),
+        entries.groupBy("scope").agg(*totals).select("scope", "size", bits.alias("bits")),
+        hashing,
+    )
+
+
+def _mean_direction(vector: str, weight: Column | None = None) -> Column:
+    return vector_to_array(Summarizer.mean(array_to_vector(unit_vector(vector)), weight))
+
+
+def _cosine_to_cover() -> Column:
+    """The cosine between a query's direction and that of a passage at its floor.
+
+    By the law of cosines, for a passage at the query's own radius or at the scope's usual one,
+    whichever takes the wider angle. Outside crowds both are 1, and this is the floor itself.
+    """
+    own, squared_gap = F.sqrt(dot("direction", "direction")), 2 * (1 - F.col("floor"))
+    radii = own, F.col("radius")
+    cosines = (F.try_divide(own**2 + other**2 - squared_gap, 2 * own * other) for other in radii)
+    return F.greatest(F.least(*cosines, F.lit(1.0)), F.lit(-1.0))
+
+
+def _with_inner_id(matches: DataFrame) -> DataFrame:
+    return matches.withColumn("probe_id", F.col("probe_id.probe_id"))
+
+
 def _strips(rows: int) -> Iterator[slice]:
     return (slice(first, first + _STRIP_ROWS) for first in range(0, rows, _STRIP_ROWS))
 
 
+def _whole_scope() -> Column:
+    return F.expr(f"struct({WHOLE_SCOPE}L AS table, 0L AS bucket)")
+
+
 def _filed(entries: DataFrame) -> DataFrame:
     """A row for each bucket of a passage."""
     hashed = """transform(signatures, (signature, number) ->
         struct(bigint(number) AS table, signature & shiftleft(1L, bits) - 1 AS bucket))"""
-    whole = f"struct({WHOLE_SCOPE}L AS table, 0L AS bucket)"
-    places = F.expr(f"array_append(if(bits > 0, {hashed}, array()), {whole})")
-    return entries.select("scope", "candidate_id", "vector", F.inline(places))
+    places = F.array_append(F.expr(f"if(bits > 0, {hashed}, array())"), _whole_scope())
+    return entries.select("scope", "size", "candidate_id", "vector", F.inline(places))
 
 
 def _probes(asked: DataFrame, hashing: HashTables, recall: float | None) -> DataFrame:
@@ -150,12 +240,12 @@ def _probes(asked: DataFrame, hashing: HashTables, recall: float | None) -> Data
     def of_equal_bits(queries: pa.RecordBatch, bits: int) -> tuple[np.ndarray, ...]:
         if not bits:
             return np.arange(len(queries)), *np.repeat([[WHOLE_SCOPE], [0]], len(queries), axis=1)
-        above = heights(to_matrix(queries["vector"]), hashing)[..., :bits]
+        above = heights(to_matrix(queries["direction"]), hashing)[..., :bits]
         if recall is None:
             own = signatures(above[:, :_FIRST_TABLES])
             return *np.indices(own.shape).reshape(2, -1), own.ravel()
         budgets = queries["size"].to_numpy() / hashing.bucket_rows
-        return plan_probes(above, queries["floor"].to_numpy(), budgets, recall)
+        return plan_probes(above, queries["cosine"].to_numpy(), budgets, recall)
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strip in (batch[part] for batch in batches for part in _strips(len(batch))):
@@ -166,15 +256,9 @@ def _probes(asked: DataFrame, hashing: HashTables, recall: float | None) -> Data
                 offsets = np.searchsorted(owners[order], np.arange(len(queries) + 1))
                 places = pa.StructArray.from_arrays(place, BUCKET[1:]).take(order)
                 listed = pa.ListArray.from_arrays(offsets.astype(np.int32), places)
-                yield queries.append_column("places", listed)
-
-    listing = F.lit(None).cast("array<struct<table: bigint, bucket: bigint>>")
-    planned = pin(asked.mapInArrow(plan, asked.withColumn("places", listing).schema))
-    return planned.select("scope", "probe_id", "vector", F.inline("places"))
-
+                yield queries.select(kept).append_column("places", listed)
 
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best per query, where a passage may have been met in several tables."""
-    pairs = matches.repartition("probe_id").groupBy("probe_id", "candidate_id")
-    distinct = pairs.agg(*formulas(score="max(score)"))
-    return top_per_group(distinct, ["probe_id"], [F.desc("score"), "candidate_id"], k)
+    kept = ["scope", "probe_id", "vector"]
+    listing = F.lit(None).cast("array<struct<table: bigint, bucket: bigint>>").alias("places")
+    planned = pin(asked.mapInArrow(plan, asked.select(*kept, listing).schema))
+    return planned.select(*kept, F.inline("places"))

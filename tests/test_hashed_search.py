@@ -60,6 +60,26 @@ def test_the_share_of_pairs_that_are_scored_falls_as_a_scope_grows():
     assert shares[0] > 2 * shares[1] > 4 * shares[2] and shares[2] < 0.1
 
 
+@pytest.mark.parametrize("noise", [0.03, 0.001])
+def test_a_crowd_of_near_copies_is_searched_without_pairing_it_up(frame, monkeypatch, noise):
+    vectors = clouds(9000)["even"]
+    vectors[:3000] = (vectors[0] + noise * vectors[:3000]).astype(np.float32)
+    passages = frame(VECTORS, [("a", *row) for row in enumerate(vectors.tolist())])
+    index = hashed_search.build_index(passages, hashing=HashTables(bucket_rows=32))
+    met, match = [], hashed_search.matches_per_tile
+
+    def counting_match(probes, filed, keys, *settings):
+        met.extend(probes.select(keys).join(filed.groupBy(keys).count(), keys).toPandas()["count"])
+        return match(probes, filed, keys, *settings)
+
+    monkeypatch.setattr(hashed_search, "matches_per_tile", counting_match)
+    hits = hashed_search.search_index(passages.where("id < 300"), index, 4)
+    cosines = hits.orderBy("query_id", "place").toPandas()["cosine"].to_numpy().reshape(-1, 4)
+    floors = np.sort(unit_rows(vectors[:300]) @ unit_rows(vectors).T)[:, [-4]]
+    assert (cosines >= floors - 1e-9).mean() >= 0.95
+    assert sum(met) < 0.6 * 300 * 3000
+
+
 def test_copies_loners_and_queries_that_are_far_from_everything(frame):
     rows = [(None, n, [1.0, 0.0]) for n in range(300)] + [("alone", 900, [1.0, 1.0])]
     index = hashed_search.build_index(frame(VECTORS, rows), ["corpus"], HashTables(bucket_rows=4))
