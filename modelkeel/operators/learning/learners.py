@@ -81,7 +81,7 @@ class SparkLearner:
 
     A category enters as its `category_means`, and a missing number as ``gap`` beside a flag. Each
     class gets a two-class model. Rows are first laid out by their values, so the model does not
-    depend on their order. Without two different targets, the prediction is a constant.
+    depend on their order. With one target value, or under one row a fold, it is a constant.
     """
 
     regressor: Estimator
@@ -93,17 +93,20 @@ class SparkLearner:
         inputs = {f"_x{n}": number_or_text(rows.schema[name]) for n, name in enumerate(features)}
         examples = rows.select(*named(inputs), F.col(target).alias("_y"))
         count, lowest, highest = examples.agg(F.count("*"), F.min("_y"), F.max("_y")).first()
-        if lowest == highest:
+        if lowest == highest or count < FOLDS:
             constant = F.lit(lowest).cast(rows.schema[target].dataType)
             return lambda table, name: table.withColumn(name, constant)
 
-        examples = self._laid_out(examples, count)
+        tasks = math.ceil(count * len(examples.columns) / _TASK_VALUES)
+        examples = self._in_folds(examples, tasks)
         classes = class_names(examples, "_y") if isinstance(lowest, str) else []
         modelled = classes[1:] if len(classes) == 2 else classes
         responses = [(F.col("_y") == name).cast("double") for name in modelled] or [F.col("_y")]
         categories = [name for name, kind in examples.dtypes if name in inputs and kind == "string"]
         means = fit_category_means(examples, categories, responses)
-        encoded = self._with_vector(examples, list(inputs), means)
+        encoded = self._with_vector(examples, list(inputs), means).drop(*inputs)
+        # Boosting pairs rows with their errors by position, which a retried join must not change.
+        encoded = pin(encoded.repartition(tasks, "_place").sortWithinPartitions("_place"))
         estimator = self.classifier if classes else self.regressor
         columns = {"features": "_vector", "is_set_aside": F.col("_fold") == FOLDS - 1}
         tables = (encoded.select(*named(columns), label.alias("label")) for label in responses)
@@ -117,10 +120,9 @@ class SparkLearner:
 
         return predict
 
-    def _laid_out(self, examples: DataFrame, count: int) -> DataFrame:
-        """The rows in a random order that depends on their values alone, dealt into folds."""
+    def _in_folds(self, examples: DataFrame, tasks: int) -> DataFrame:
+        """Add a ``_place`` in a random order that depends on values alone, and a ``_fold``."""
         lot = random_key(self.seed, *examples.columns)
-        tasks = math.ceil(count * len(examples.columns) / _TASK_VALUES)
         # Copies are counted and spelled out again, so that a mass of them spreads over the tasks.
         counted = examples.groupBy(*examples.columns).agg(F.count("*").alias("_copies"))
         ordered = (
@@ -128,9 +130,10 @@ class SparkLearner:
             .repartition(tasks, lot, "_share")
             .withColumn("_copy", F.expr(f"explode(sequence(_share, _copies, {tasks}))"))
             .sortWithinPartitions(F.xxhash64(lot, "_copy"))
+            .withColumn("_place", F.monotonically_increasing_id())
         )
-        fold = (F.monotonically_increasing_id() % FOLDS).cast("int")
-        return pin(ordered.select(*examples.columns, fold.alias("_fold")))
+        placed = pin(ordered.select(*examples.columns, "_place"))
+        return placed.withColumn("_fold", (F.col("_place") % FOLDS).cast("int"))
 
     def _with_vector(self, rows: DataFrame, inputs: list[str], means: CategoryMeans) -> DataFrame:
         def as_numbers(name: str) -> Column:

@@ -88,8 +88,9 @@ def test_monitors_can_rank_features_by_shuffling(spark, table):
     assert shares == pytest.approx({"x": 0.91, "shop": 0.09, "fee": 0}, abs=0.02)
 
 
-def test_an_id_as_the_target_is_refused_and_a_single_row_measures_nothing(spark, table):
+def test_an_id_as_the_target_is_refused_and_a_few_rows_measure_nothing(spark, table):
     rows = spark.createDataFrame(table)
     with pytest.raises(InvalidInputError, match="is it an id"):
         held_out_importance(rows, ["x"], F.col("ticket"))
     assert_rows(held_out_importance(rows.limit(1), ["x"], F.col("y")), [("x", None, None)])
+    assert by_feature(held_out_importance(rows.limit(6), ["x"], F.col("y"), key="id")) == {"x": 0}
