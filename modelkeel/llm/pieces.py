@@ -33,12 +33,15 @@ def encode_pieces(
     add_begin: bool = False,
     add_end: bool = False,
     as_bytes: bool = False,
+    round_trip: bool = False,
     text_column: str = "text",
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole text, replacing a column of that name.
 
-    With ``as_bytes`` they are little-endian 32-bit integers in a row, as a trainer reads them. A
-    null or empty text has only the begin and end ids that were asked for, and bytes that are not
+    With ``as_bytes`` they are little-endian 32-bit integers in a row, as a trainer reads them.
+    ``round_trip`` also adds what `decode_pieces` would, without a second Python worker per task.
+
+    A null or empty text has only the begin and end ids that were asked for, and bytes that are not
     UTF-8 are read as the replacement character. Each row is encoded by its text alone, so repeated
     rows stay and an empty table gives an empty one.
     """
@@ -46,15 +49,22 @@ def encode_pieces(
     if None in opening + closing:
         raise InvalidInputError("The model has no id to begin or end a text with.")
 
+    layout = {"token_ids": "binary" if as_bytes else "array<int>"}
+    if round_trip:
+        layout["decoded"] = "string"
+
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(model, opening, closing)
+        encoder, decoder = _Encoder(model, opening, closing), _Decoder(model)
         for texts in batches:
             for part in text_slices(texts):
                 ids, counts = encoder.encode(texts[part])
-                yield as_binary(ids, counts) if as_bytes else as_lists(ids, counts)
+                fields = [as_binary(ids, counts) if as_bytes else as_lists(ids, counts)]
+                if round_trip:
+                    fields.append(decoder.decode(ids, offsets_of(counts)))
+                yield pa.StructArray.from_arrays(fields, list(layout))
 
-    ids_of = F.arrow_udf(encode, "binary" if as_bytes else "array<int>")
-    return unpacked(packed(docs, text=readable(text_column)), token_ids=ids_of("text"))
+    encoded = F.arrow_udf(encode, ", ".join(map(" ".join, layout.items())))(readable(text_column))
+    return unpacked(packed(docs, found=encoded), **{name: f"found.{name}" for name in layout})
 
 
 def decode_pieces(docs: DataFrame, model: PieceModel, ids_column: str = "token_ids") -> DataFrame:

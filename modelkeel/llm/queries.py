@@ -25,7 +25,7 @@ from modelkeel.llm.line_templates import drop_template_lines
 from modelkeel.llm.mixing import mix_sources, repetition_rates
 from modelkeel.llm.near_duplicates import Similarity, find_near_duplicates
 from modelkeel.llm.piece_model import read_piece_model
-from modelkeel.llm.pieces import decode_pieces, encode_pieces
+from modelkeel.llm.pieces import encode_pieces
 from modelkeel.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from modelkeel.llm.quality_rules import apply_quality_rules, text_counts
 from modelkeel.llm.token_files import Tokenization, read_token_files, write_token_files
@@ -109,8 +109,8 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as SentencePiece ids, decode those again, and digest both."""
     model = read_piece_model(_tokenizer_file("piece_bpe_32k.model"))
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_pieces(docs, model, add_begin=True, add_end=True, as_bytes=True)
-    return decode_pieces(encoded.drop("text"), model).selectExpr(
+    both = encode_pieces(docs, model, add_begin=True, add_end=True, as_bytes=True, round_trip=True)
+    return both.selectExpr(
         "doc_id",
         "length(token_ids) DIV 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",

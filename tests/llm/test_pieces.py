@@ -73,9 +73,10 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(corpus, odd_corpus, mo
 @pytest.mark.parametrize(("begin", "end"), [(False, False), (True, False), (False, True)])
 def test_begin_and_end_ids_are_optional(corpus, model, library, begin, end):
     docs = corpus(["", "one", None, None, "two words", ""]).coalesce(1)
-    for row in encode_pieces(docs, model, begin, end, as_bytes=True).collect():
+    for row in encode_pieces(docs, model, begin, end, as_bytes=True, round_trip=True).collect():
         expected = library.encode(row.text or "", add_bos=begin, add_eos=end)
         assert np.frombuffer(row.token_ids, "<u4").tolist() == expected
+        assert row.decoded == (row.text or "")
     nothing = encode_pieces(corpus([None]), model, begin, end)
     assert decode_pieces(nothing, model).first().decoded == ""
 
