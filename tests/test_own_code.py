@@ -157,3 +157,26 @@ def test_a_processor_decides_its_columns_and_runs_from_sql_too(spark, frame):
     assert_rows(spark.sql(f"SELECT flag, id FROM parts_of(TABLE({others}))"), [(True, "k")])
     with pytest.raises(Exception, match="Undeclared columns: surplus"):
         expand_records(records, Careless()).collect()
+
+
+def test_values_of_any_type_pass_through_a_processor_unchanged(spark):
+    class Unchanged:
+        def columns(self, record):
+            return record
+
+        def expand(self, record):
+            return [record]
+
+    values = [
+        "TIMESTAMP_NTZ '2025-03-09 02:30:00.000001'",
+        "TIMESTAMP '2025-03-01 12:00:00Z'",
+        "DATE '1900-01-01'",
+        "12345678.90BD",
+        "X'00FF'",
+        "map('a', array(1, NULL))",
+        "double('NaN')",
+        "9007199254740993L",
+    ]
+    columns = (f"if(id = 0, {value}, NULL) AS c{n}" for n, value in enumerate(values))
+    records = spark.range(2, numPartitions=1).selectExpr(*columns)
+    assert expand_records(records, Unchanged()).toJSON().collect() == records.toJSON().collect()
