@@ -31,7 +31,8 @@ def plainly_cleaned(texts):
         return sum(masked(token) != "<*>" for token in tokens)
 
     def slots(shape):
-        return [(len(shape), shape[:2] if literals(shape) else shape, *s) for s in enumerate(shape)]
+        leaf = len(shape), shape[:2] if literals(shape) else shape
+        return [(leaf, *slot) for slot in enumerate(shape)]
 
     def generalised(shape, core):
         counts = [support[slot] for slot in slots(shape)]
