@@ -9,17 +9,14 @@ of traces at a time. A trace with more than ``task_spans`` spans is worked on by
 finished row is gathered.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import formulas, row_function
+from modelkeel.functions.columns import formulas
 from modelkeel.operators.core.ordering import split_large_groups, with_position
+from modelkeel.operators.ingestion.trace_batches import LINKS, SHAPES, link_batch, shape_batch
 from modelkeel.operators.ingestion.tree_order import shapes_by_joins
 from modelkeel.workspace import pin, pin_with_size
 
@@ -122,47 +119,20 @@ def _rank_roots(roots: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _roots_in_task(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather each group in the order of its spans' starts. Only ids go to Python."""
     span = F.struct("start_time", "span_id", *spans.drop(*keys, "start_time", "span_id").columns)
-    climb = F.arrow_udf(
-        _climb, "array<struct<root_id: string, root_rank: long, roots: long, span_count: long>>"
-    )
     return (
         spans.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
-        .withColumn("links", climb("spans.span_id", "spans.parent_id"))
+        .withColumn("links", F.arrow_udf(link_batch, LINKS)("spans.span_id", "spans.parent_id"))
         .select(*keys, F.inline(F.arrays_zip("spans", "links")))
         .select(*keys, "spans.*", "links.*")
     )
 
 
-def _climb(ids: pa.Array, parents: pa.Array) -> pa.Array:
-    """Link all traces of a batch at once: each step doubles how far every span has climbed."""
-    traces, own = pc.list_parent_indices(ids).to_numpy(), ids.flatten()
-    names = own.dictionary_encode()
-    parent_names = pc.index_in(parents.flatten(), names.dictionary)
-    spans, wanted = (pc.add(traces * len(own), codes) for codes in (names.indices, parent_names))
-    above = pc.index_in(wanted, spans).fill_null(-1).to_numpy()
-    is_root, sizes = above < 0, ids.value_lengths().to_numpy()
-    tops = np.where(is_root, np.arange(len(own)), above)
-    for _ in range(int(sizes.max()).bit_length()):
-        tops = tops[tops]
-    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-    roots_before = np.append(0, np.cumsum(is_root))
-    links = {
-        "root_id": own.take(pa.array(tops, mask=~is_root[tops])),
-        "root_rank": roots_before[:-1] - roots_before[offsets[traces]],
-        "roots": np.diff(roots_before[offsets])[traces],
-        "span_count": np.bincount(tops, minlength=len(own)),
-    }
-    return pa.ListArray.from_arrays(offsets, pa.record_batch(links).to_struct_array())
-
-
 def _link_in_task(spans: DataFrame, keys: Sequence[str], node: Column) -> DataFrame:
     """Gather each group and find its trees. Only ids and nodes go to Python; payloads do not."""
     others = spans.drop(*keys, "end_time", "span_id").columns
     span = F.struct("end_time", "span_id", *others, node.alias("_node"))
-    walk = row_function(
-        _walk_trees, "array<struct<at:int, depth:int, span_order:array<string>, root_span:string>>"
-    )
+    walk = F.arrow_udf(shape_batch, SHAPES)
     by_start = """sort_array(transform(trees, tree ->
         struct(spans[tree.at].start_time, spans[tree.at].span_id, spans[tree.at] AS root, tree)))"""
     return (
@@ -182,27 +152,3 @@ def _link_in_task(spans: DataFrame, keys: Sequence[str], node: Column) -> DataFr
         )
         .drop("_node")
     )
-
-
-def _walk_trees(ids: list[str], parents: list[str | None], nodes: list[str]) -> list[tuple]:
-    """Walk down from each root, without recursion. Spans come in the order of siblings."""
-    children = defaultdict(list)
-    for index, parent in enumerate(parents):
-        children[parent].append(index)
-    present = set(ids)
-    trees = []
-    for root in (index for index, parent in enumerate(parents) if parent not in present):
-        depth, order, text = 0, [], [f'{nodes[root][:-1]},"children":[']
-        path = [(root, iter(children[ids[root]]))]
-        while path:
-            child = next(path[-1][1], None)
-            if child is None:
-                order.append(ids[path.pop()[0]])
-                text.append("]}")
-                continue
-            comma = "," if text[-1] == "]}" else ""
-            text.append(f'{comma}{nodes[child][:-1]},"children":[')
-            depth = max(depth, len(path))
-            path.append((child, iter(children[ids[child]])))
-        trees.append((root, depth, order, "".join(text)))
-    return trees

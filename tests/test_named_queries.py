@@ -21,10 +21,7 @@ FINISH_AN_AGGREGATE = """best_treatments categorical_drift_tests frechet_distanc
     index_action_analyzer question_topics retrieval_score_tests treatment_effects
     treatment_policy_tree custom_evaluator_scores"""
 FIND_A_SUBSEQUENCE = "rouge_scores"
-SPELL_OUT_A_TREE = "assemble_traces"
-PER_ROW_PYTHON = " ".join(
-    [CALL_A_MODEL, FINISH_AN_AGGREGATE, FIND_A_SUBSEQUENCE, SPELL_OUT_A_TREE]
-).split()
+PER_ROW_PYTHON = " ".join([CALL_A_MODEL, FINISH_AN_AGGREGATE, FIND_A_SUBSEQUENCE]).split()
 
 
 def check(spark, data_dir, name):
