@@ -91,17 +91,19 @@ def monitor_prediction_drift(
         raise InvalidInputError("Name at least one model output to compare.")
     require_columns(baseline, predictions.names, "the baseline")
     require_columns(target, [deployment, *predictions.names], "the target")
-    lazy_counts = drift.counts_by_kind(baseline, target, predictions)
+    counts = drift.counts_by_group(baseline, target, [deployment], predictions)
 
     def measure() -> DataFrame:
-        distances = drift.drift_by_group(baseline, target, [deployment], predictions)
+        distances = drift.group_metrics(counts, [deployment])
         return require_rows(pin(distances.dropna(subset="metric_value")), "one of the two sides")
 
     def draw(kind: str) -> DataFrame:
-        return _histograms(pin(lazy_counts[kind]), kind)
+        # Bins add up the deployments by themselves; categories are ranked by their totals.
+        totals = counts[kind] if kind == NUMERICAL else histograms.sum_counts(counts[kind])
+        return _histograms(totals, kind)
 
     distances, *charts = run_together(
-        baseline.sparkSession, measure, *(partial(draw, kind) for kind in lazy_counts)
+        baseline.sparkSession, measure, *(partial(draw, kind) for kind in counts)
     )
     metrics = with_breaches(distances.withColumn("threshold_value", F.lit(threshold)))
     return _publish_drift(metrics, charts, output, "prediction_drift", [deployment, "feature_name"])

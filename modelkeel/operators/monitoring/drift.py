@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InvalidInputError
@@ -41,6 +41,12 @@ METRIC_COLUMNS = {
     },
 }
 
+_VALUE_TYPES = {NUMERICAL: "double", CATEGORICAL: "string"}
+_GROUP_MEASURES = {
+    NUMERICAL: (thresholds.WASSERSTEIN, wasserstein_by_group),
+    CATEGORICAL: (thresholds.JENSEN_SHANNON, js_by_group),
+}
+
 
 @dataclass(frozen=True)
 class DriftSettings:
@@ -99,23 +105,39 @@ def drift_by_group(
 
     Numerical features get the normalized Wasserstein distance, categorical ones Jensen-Shannon.
     """
-    baseline, target = complete_rows(baseline, features), complete_rows(target, features)
-    parts = []
-    if features.numerical:
-        distances = wasserstein_by_group(
-            _value_counts(baseline, [], features.numerical, "double"),
-            _value_counts(target, by, features.numerical, "double"),
-            by,
-        )
-        parts.append(_metric_rows(distances, by, thresholds.WASSERSTEIN, "wasserstein"))
-    if features.categorical:
-        distances = js_by_group(
-            pin(_value_counts(baseline, [], features.categorical, "string")),
-            pin(_value_counts(target, by, features.categorical, "string")),
-            by,
+    return group_metrics(counts_by_group(baseline, target, by, features), by)
+
+
+def counts_by_group(
+    baseline: DataFrame, target: DataFrame, by: Sequence[str], features: Features
+) -> dict[str, DataFrame]:
+    """`counts_by_kind` with the target's groups kept apart, pinned. Each side is read once."""
+    kinds = {NUMERICAL: features.numerical, CATEGORICAL: features.categorical}
+    cells = F.inline(F.array(*(_cell(name, kind) for kind in kinds for name in kinds[kind])))
+    ours = complete_rows(baseline, features).select(cells, F.lit(1).alias("baseline_count"))
+    theirs = complete_rows(target, features).select(*by, cells, F.lit(1).alias("target_count"))
+    keys, both = [*by, "feature_name"], union_all([ours, theirs]).fillna(0, list(COUNTS))
+    counts = pin(sum_counts(both, [*keys, *(f"_{kind}" for kind in kinds)]))
+    return {
+        kind: counts.select(*keys, F.col(f"_{kind}").alias("value"), *COUNTS).dropna(subset="value")
+        for kind, names in kinds.items()
+        if names
+    }
+
+
+def group_metrics(counts: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    """`drift_by_group` from the result of `counts_by_group`."""
+
+    def measure(kind: str) -> DataFrame:
+        baseline, target = (
+            counts[kind].select(*keys, "feature_name", "value", F.col(side).alias("count"))
+            for keys, side in zip(([], by), COUNTS, strict=True)
         )
-        parts.append(_metric_rows(distances, by, thresholds.JENSEN_SHANNON, "js_distance"))
-    return union_all(parts)
+        metric, compare = _GROUP_MEASURES[kind]
+        distances = compare(baseline.where("count > 0"), target.where("count > 0"), by)
+        return _metric_rows(distances, by, metric, METRIC_COLUMNS[kind][metric])
+
+    return union_all(map(measure, counts))
 
 
 def drift_from_previous_day(
@@ -142,6 +164,15 @@ def drift_from_previous_day(
     return union_all(parts)
 
 
+def _cell(name: str, kind: str) -> Column:
+    """A feature's name, and a field per kind, of which only its own has a value."""
+    fields = (
+        (F.col(name) if other == kind else F.lit(None)).cast(as_type).alias(f"_{other}")
+        for other, as_type in _VALUE_TYPES.items()
+    )
+    return F.struct(F.lit(name).alias("feature_name"), *fields)
+
+
 def _value_counts(
     df: DataFrame, by: Sequence[str], names: Sequence[str], as_type: str
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from modelkeel.operators.monitoring.features import Features, comparable_feature
 from modelkeel.operators.monitoring.forest import ForestSettings
 from modelkeel.operators.monitoring.performance import Outcome, performance_metrics
 from modelkeel.sources.upserts import UpsertTable
-from tests.support import assert_rows, json_lines
+from tests.support import assert_rows, json_lines, recorded_plans
 
 
 def credit_rows(count, seed):
@@ -267,3 +267,26 @@ def test_a_large_offset_changes_no_wasserstein_distance(spark, shift):
         return plain.first().metric_value, grouped.first().metric_value
 
     assert distances(shift) == pytest.approx(distances(0), abs=1e-9)
+
+
+def test_prediction_drift_reads_each_side_once_and_charts_all_deployments(spark, frame, output):
+    columns = "deployment string, score double, verdict string"
+    sides = {
+        "baseline": frame(columns, [(None, 0.0, "no"), (None, 1.0, "yes")]).drop("deployment"),
+        "target": frame(columns, [("a", 1.0, "yes"), (None, 1.0, "yes"), ("a", None, "new")]),
+    }
+    for name, rows in sides.items():
+        rows.write.parquet(f"{output}-{name}")
+    stored = [spark.read.parquet(f"{output}-{name}") for name in sides]
+    features = Features(["score"], ["verdict"])
+    with recorded_plans() as plans:
+        metrics = monitors.monitor_prediction_drift(*stored, output, features, "deployment")
+    executed = "".join(sum(plans.values(), [])).splitlines()
+    assert len([step for step in executed if "FileScan" in step and "verdict#" in step]) == 2
+    counts = metrics.select("deployment", "baseline_count", "target_count")
+    assert_rows(counts, [("a", 2, 1), (None, 2, 1)] * 2)
+    charts = spark.read.parquet(f"{output}/histograms/prediction_drift")
+    assert_rows(
+        charts.select("bin_no", "category", "baseline_count", "target_count"),
+        [(0, None, 1, 0), (1, None, 1, 2), (None, "no", 1, 0), (None, "yes", 1, 2)],
+    )
