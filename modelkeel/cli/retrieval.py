@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.cli import options
 from modelkeel.cli.options import Run
@@ -51,21 +51,38 @@ def search_index(parser: ArgumentParser) -> Run:
 
 def index_vectors(parser: ArgumentParser) -> Run:
     """Store a table's usable vectors as a hashed index, in scopes that are searched apart."""
-    options.add_table(parser, "table of vectors")
-    parser.add_argument("--key", required=True, help="unique column of the rows")
-    parser.add_argument("--vector", default="embedding", help="column of the vectors")
+    _add_vectors(parser)
     parser.add_argument("--dimensions", type=int, required=True, help="values in a usable vector")
     parser.add_argument("--by", nargs="+", default=[], help="columns that name a scope")
     parser.add_argument("--tables", type=int, default=16, help="more take space and save probes")
 
     def run(spark: SparkSession, args: Namespace) -> None:
-        usable = options.table(spark, args).where(is_usable_vector(args.vector, args.dimensions))
-        passages = usable.select(*args.by, *named({"id": args.key, "vector": args.vector}))
-        neighbors.write_index(passages, args.output, args.by, HashTables(args.tables))
+        usable = _vectors(spark, args, *args.by).where(is_usable_vector("vector", args.dimensions))
+        neighbors.write_index(usable, args.output, args.by, HashTables(args.tables))
 
     return run
 
 
+def index_cells(parser: ArgumentParser) -> Run:
+    """Store a table's usable vectors as an index of k-means cells."""
+    _add_vectors(parser)
+    parser.add_argument("--dimensions", type=int, required=True, help="values in a usable vector")
+    return lambda spark, args: neighbors.write_cell_index(
+        _vectors(spark, args).where(is_usable_vector("vector", args.dimensions)), args.output
+    )
+
+
+def search_cells(parser: ArgumentParser) -> Run:
+    """Find near entries in an index of cells for each of a table of vectors."""
+    _add_vectors(parser)
+    parser.add_argument("--index", required=True, help="the output of index-cells")
+    parser.add_argument("--top", type=int, default=10, help="hits per vector")
+    parser.add_argument("--recall", type=float, default=0.95, help="share of true ones to find")
+    return lambda spark, args: neighbors.find_passages(
+        _vectors(spark, args), args.index, args.output, args.top, args.recall
+    )
+
+
 def index_images(parser: ArgumentParser) -> Run:
     """Embed a folder of images, and store them with their metadata as a hashed index."""
     parser.add_argument("--input", required=True, help="folder of images")
@@ -138,6 +155,16 @@ def _add_documents(parser: ArgumentParser) -> None:
     parser.add_argument("--overlap", type=int, default=Chunking.overlap, help="in words")
 
 
+def _add_vectors(parser: ArgumentParser) -> None:
+    options.add_table(parser, "table of vectors")
+    parser.add_argument("--key", required=True, help="unique column of the rows")
+    parser.add_argument("--vector", default="embedding", help="column of the vectors")
+
+
+def _vectors(spark: SparkSession, args: Namespace, *kept: str) -> DataFrame:
+    return options.table(spark, args).select(*kept, *named({"id": args.key, "vector": args.vector}))
+
+
 def _chunking(args: Namespace) -> Chunking:
     return Chunking(args.extensions, args.chunk_size, args.overlap)
 
@@ -147,6 +174,8 @@ COMMANDS = (
     refresh_index,
     search_index,
     index_vectors,
+    index_cells,
+    search_cells,
     index_images,
     link_neighbors,
     generate_questions,

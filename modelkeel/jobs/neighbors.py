@@ -1,18 +1,22 @@
-"""Storing a hashed vector index, and searching it in later runs."""
+"""Storing a vector index of hash tables or of cells, and searching it in later runs."""
 
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel.errors import NoDataError
 from modelkeel.functions.hyperplanes import HashTables
-from modelkeel.operators.core.frames import run_together
-from modelkeel.operators.core.guards import require_columns
+from modelkeel.functions.vectors import is_usable_vector, to_matrix
+from modelkeel.operators.core.frames import run_together, small_table
+from modelkeel.operators.core.guards import guard_row_loss, require_columns
 from modelkeel.operators.retrieval import hashed_search
+from modelkeel.operators.retrieval.cells import CellIndex, build_cell_index
 from modelkeel.operators.retrieval.hashed_search import HashedIndex
 from modelkeel.operators.retrieval.images import ImageEmbedder, image_embedding
+from modelkeel.operators.retrieval.search import search_cells
 from modelkeel.sources.files import read_files
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.tables import store, write_jsonl
@@ -52,6 +56,47 @@ def link_passages(
     return store(hashed_search.link_neighbors(read_index(spark, path), k, recall), output)
 
 
+def write_cell_index(passages: DataFrame, path: str, seed: int = 0) -> CellIndex:
+    """Store passages that have an ``id`` and a ``vector`` as ``entries`` and ``centres``.
+
+    Unlike a hashed index it has no scopes, and a search moves each passage only to its one cell.
+    """
+    require_columns(passages, ["id", "vector"], "the passages")
+    spark, index = passages.sparkSession, build_cell_index(passages, seed)
+    centres = small_table(spark, enumerate(index.centres), "cell long, centre array<double>")
+    entries, _ = run_together(
+        spark,
+        partial(store, index.entries, f"{path}/entries"),
+        partial(store, centres, f"{path}/centres"),
+    )
+    return index._replace(entries=entries)
+
+
+def read_cell_index(spark: SparkSession, path: str) -> CellIndex:
+    """The index that `write_cell_index` stored. Only the centres are collected."""
+    if not {"entries", "centres"} <= {*Folder(spark, path).completed()}:
+        raise NoDataError(f"There is no complete index of cells at {path}.")
+    stored = spark.read.parquet(f"{path}/centres").toArrow().sort_by("cell")["centre"]
+    centres = to_matrix(stored.combine_chunks()) if len(stored) else np.empty((0, 0))
+    return CellIndex(spark.read.parquet(f"{path}/entries"), centres)
+
+
+def find_passages(
+    queries: DataFrame, path: str, output: str, k: int = 10, recall: float = 0.95
+) -> DataFrame:
+    """Write the ``k`` near passages in a stored index of cells for each ``id`` and ``vector``.
+
+    A vector that is unusable, or of another length than the index's, gets no hits; the job fails if
+    there are too many of those.
+    """
+    require_columns(queries, ["id", "vector"], "the queries")
+    index = read_cell_index(queries.sparkSession, path)
+    if len(index.centres):
+        fits = is_usable_vector("vector", index.centres.shape[1]).eqNullSafe(True)
+        queries = guard_row_loss(queries, fits, "have no vector like those of the index")
+    return store(search_cells(queries, index, k, recall), output)
+
+
 def index_images(
     spark: SparkSession,
     folder: str,

@@ -29,6 +29,8 @@ _STRIP_CELLS = 1 << 22
 _FINE_CENTRES = 8
 _RESTARTS = 4
 _TOLERANCE = 0.1
+# The block solver fails if seeding finds fewer than ``k`` distinct points.
+_KMeans = partial(KMeans, solver="row")
 
 
 def fit_cells(vectors: DataFrame, k: int, seed: int = 0) -> KMeansModel:
@@ -44,7 +46,7 @@ def fit_cells(vectors: DataFrame, k: int, seed: int = 0) -> KMeansModel:
     tasks = math.ceil(count * len(variances) / _TASK_VALUES)
     laid_out = pin(points.repartition(tasks, "id").sortWithinPartitions("id"))
     tolerance = _TOLERANCE * math.sqrt(variances.toArray().sum())
-    return KMeans(k=k, seed=seed, tol=tolerance, maxIter=2**31 - 1).fit(laid_out)
+    return _KMeans(k=k, seed=seed, tol=tolerance, maxIter=2**31 - 1).fit(laid_out)
 
 
 def fit_centres(vectors: DataFrame, k: int, seed: int = 0) -> np.ndarray:
@@ -56,7 +58,7 @@ def fit_centres(vectors: DataFrame, k: int, seed: int = 0) -> np.ndarray:
     cells = fit_cells(vectors, k * _FINE_CENTRES, seed).summary.predictions.groupBy("prediction")
     means = cells.agg(Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("n"))
     means = pin(means.repartition(1).sortWithinPartitions("prediction").drop("prediction"))
-    learners = (KMeans(k=k, seed=seed + n, weightCol="n", initSteps=4) for n in range(_RESTARTS))
+    learners = (_KMeans(k=k, seed=seed + n, weightCol="n", initSteps=4) for n in range(_RESTARTS))
     tries = run_together(vectors.sparkSession, *(partial(one.fit, means) for one in learners))
     return np.array(min(tries, key=lambda model: model.summary.trainingCost).clusterCenters())
 
@@ -66,8 +68,8 @@ def nearest_centre(vector: ColumnOrName, centres: np.ndarray) -> Column:
     halves = (centres**2).sum(axis=1) / 2
 
     def find(vectors: pa.Array) -> pa.Array:
-        strips = _strips(to_matrix(vectors), len(centres))
-        return pa.array(np.concatenate([(s @ centres.T - halves).argmax(axis=1) for s in strips]))
+        parts = strips(to_matrix(vectors), len(centres))
+        return pa.array(np.concatenate([(p @ centres.T - halves).argmax(axis=1) for p in parts]))
 
     return F.arrow_udf(find, "bigint")(vector).cast("int")
 
@@ -85,13 +87,13 @@ def centres_by_angle(vector: ColumnOrName, centres: np.ndarray, margin: float) -
         return pa.ListArray.from_arrays(offsets, found)
 
     def find(vectors: pa.Array) -> pa.Array:
-        strips = _strips(unit_rows(to_matrix(vectors)), len(centres))
-        return pa.concat_arrays([of_strip(strip) for strip in strips])
+        parts = strips(unit_rows(to_matrix(vectors)), len(centres))
+        return pa.concat_arrays([of_strip(strip) for strip in parts])
 
     return F.arrow_udf(find, "array<struct<cell: bigint, gap: double>>")(vector)
 
 
-def _strips(points: np.ndarray, centres: int) -> list[np.ndarray]:
+def strips(points: np.ndarray, centres: int) -> list[np.ndarray]:
     """The points in strips, so that comparing them with many centres needs little memory."""
     height = max(_STRIP_CELLS // centres, 1)
-    return np.vsplit(points, range(height, len(points), height))
+    return np.split(points, range(height, len(points), height))

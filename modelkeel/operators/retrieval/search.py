@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import collect_in_order, formulas, group_of
 from modelkeel.functions.matching import cosine_scores
 from modelkeel.functions.numbers import is_finite, random_fraction
-from modelkeel.functions.vectors import unit_vector
 from modelkeel.operators.core.frames import small_table
-from modelkeel.operators.core.kmeans import centres_by_angle, fit_cells
+from modelkeel.operators.core.kmeans import centres_by_angle
 from modelkeel.operators.core.neighbors import best_matches, without_surplus_copies
 from modelkeel.operators.core.ordering import top_per_group
+from modelkeel.operators.retrieval.cells import CellIndex, cell_of, place_centres
 from modelkeel.workspace import pin
 
-TRAINING_ROWS_PER_CELL = 64
-"""Centres are fitted to a sample of this many passages per cell. Every passage is then filed."""
-
 TRIAL_QUERIES = 256
 """This many queries, and the square root of all on top, are searched exactly to measure recall."""
 
@@ -48,6 +45,15 @@ def approximate_search(
     return _hits(*visited_cells(queries, passages, k, recall, seed), k)
 
 
+def search_cells(
+    queries: DataFrame, index: CellIndex, k: int, recall: float = 0.95, seed: int = 0
+) -> DataFrame:
+    """`approximate_search` in an index that was built before; nothing is fitted or filed again."""
+    entries = index.entries.selectExpr("0L AS scope", "id AS candidate_id", "vector", "cell")
+    filed = without_surplus_copies(entries, [], k)
+    return _hits(*_visits(queries, filed, index.centres, k, recall, seed), k)
+
+
 def visited_cells(
     queries: DataFrame, passages: DataFrame, k: int, recall: float = 0.95, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
@@ -58,25 +64,11 @@ def visited_cells(
     between them (Chen et al. 2021). How near that has to be depends on the data. It is measured as
     the margin that would have found ``recall`` of the true neighbours of the `TRIAL_QUERIES`.
     """
-    probes = queries.selectExpr("0L AS scope", "id AS probe_id", "vector")
     candidates = passages.selectExpr("0L AS scope", "id AS candidate_id", "vector")
     candidates = without_surplus_copies(candidates, [], k)
-    if not (size := candidates.count()):
-        return probes, candidates
-    cells = max(math.isqrt(size), 2)
-    is_drawn = random_fraction(seed, "candidate_id") < TRAINING_ROWS_PER_CELL * cells / size
-    sample = candidates.where(is_drawn).select("candidate_id", unit_vector("vector"))
-    centres = np.array(fit_cells(sample.toDF("id", "vector"), cells, seed).clusterCenters())
-    filed = pin(candidates.withColumn("cell", centres_by_angle("vector", centres, 0)[0]["cell"]))
-    # Leaving out empty cells gives every query at least one passage.
-    occupied = sorted(cell for (cell,) in filed.select("cell").distinct().collect())
-    numbers = small_table(passages.sparkSession, enumerate(occupied), "home long, cell long")
-    filed = filed.join(F.broadcast(numbers), "cell")
-    asked = max(probes.count(), 1)
-    is_tried = random_fraction(seed, "probe_id") < (TRIAL_QUERIES + math.isqrt(asked)) / asked
-    margin = _margin_needed(pin(probes.where(is_tried)), filed, centres[occupied], k, recall)
-    visits = F.explode(centres_by_angle("vector", centres[occupied], margin)["cell"])
-    return probes.withColumn("scope", visits), filed.withColumn("scope", F.col("home"))
+    centres = place_centres(candidates, seed)
+    filed = pin(candidates.select("*", cell_of("vector", centres)))
+    return _visits(queries, filed, centres, k, recall, seed)
 
 
 def rerank(hits: DataFrame, passages: DataFrame, k: int) -> DataFrame:
@@ -112,6 +104,23 @@ def _hits(probes: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _visits(
+    queries: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    probes = queries.selectExpr("0L AS scope", "id AS probe_id", "vector")
+    # Leaving out empty cells gives every query at least one passage.
+    occupied = sorted(cell for (cell,) in filed.select("cell").distinct().collect())
+    if not occupied:
+        return probes, filed
+    numbers = small_table(queries.sparkSession, enumerate(occupied), "home long, cell long")
+    filed = filed.join(F.broadcast(numbers), "cell")
+    asked = max(probes.count(), 1)
+    is_tried = random_fraction(seed, "probe_id") < (TRIAL_QUERIES + math.isqrt(asked)) / asked
+    margin = _margin_needed(pin(probes.where(is_tried)), filed, centres[occupied], k, recall)
+    visits = F.explode(centres_by_angle("vector", centres[occupied], margin)["cell"])
+    return probes.withColumn("scope", visits), filed.withColumn("scope", F.col("home"))
+
+
 def _margin_needed(
     trial: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float
 ) -> float:

@@ -67,6 +67,14 @@ def approximate_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.approximate_search(*_queries_and_passages(spark, data_dir), k=10)
 
 
+def search_stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all passages as an index of cells, and find ten near ones in it for every query."""
+    folder = new_folder(spark, "stored-cells")
+    queries, passages = _queries_and_passages(spark, data_dir)
+    neighbors.write_cell_index(passages, f"{folder}/index")
+    return neighbors.find_passages(queries, f"{folder}/index", f"{folder}/hits", k=10)
+
+
 def related_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a hashed index of the passages, and link each to ten near ones in its own corpus."""
     folder = new_folder(spark, "related-passages")

@@ -546,6 +546,9 @@ def approximate_vector_search(rows, data_dir):
     assert not hits and right >= 0.9 * len(kinds["query"]) * min(10, len(passages))
 
 
+search_stored_cells = approximate_vector_search
+
+
 def multi_signal_monitor(rows, data_dir):
     blank = {"deployment": "", "feature_name": "", "threshold_value": 0.25}
     (size,) = column("SELECT count(*)::DOUBLE FROM production_rows", data_dir)

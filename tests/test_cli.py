@@ -390,6 +390,16 @@ def test_an_index_is_stored_and_then_linked(spark, run, output, command):
     assert_rows(spark.read.parquet(f"{output}/links"), [("a", 1, "b", 1.0), ("b", 1, "a", 1.0)])
 
 
+def test_an_index_of_cells_is_stored_and_then_searched(spark, run, output):
+    vectors = {"a": [1.0, 0.0], "b": [0.0, 2.0], "c": [0.0, 1.0], "unusable": [0.0]}
+    files = {"vectors.jsonl": lines(*({"path": p, "embedding": v} for p, v in vectors.items()))}
+    table = "--input {input}/vectors.jsonl --format jsonl --key path"
+    assert run(f"index-cells {table} --dimensions 2", files, to=f"{output}/index") == 0
+    assert run(f"search-cells {table} --index {output}/index --top 1", to=f"{output}/hits") == 0
+    expected = [("a", 1, "a", 1.0), ("b", 1, "b", 1.0), ("c", 1, "b", 1.0)]
+    assert_rows(spark.read.parquet(f"{output}/hits"), expected)
+
+
 def test_series_are_trained_and_then_applied_to_future_rows(spark, run, output):
     weeks = [f"a,2024-01-{1 + 7 * n:02},{n % 2},{n + 10 * (n % 2)}" for n in range(5)]
     files = {"past.csv": "\n".join(["shop,week_start,promotion,demand", *weeks])}

@@ -87,7 +87,7 @@ def test_chunks_overlap_and_carry_their_title(frame):
     assert_rows(chunks.select("content"), [(content,) for content in expected])
 
 
-@pytest.mark.parametrize("passages", [3, 1500])
+@pytest.mark.parametrize("passages", [1, 3, 1500])
 def test_approximate_search_finds_most_true_neighbours(checked_query, passages):
     vectors = topic_vectors("passage", passages, 12) + topic_vectors("query", 400, 12)
     copies = [vectors[0] | {"text_id": f"copy-{n}"} for n in range(passages // 2)]
