@@ -1,5 +1,6 @@
 """Reading the vocabulary of a SentencePiece model file."""
 
+import re
 import struct
 from collections import defaultdict
 from io import BytesIO
@@ -14,27 +15,42 @@ SPACE_MARK = "▁"
 # Field numbers and codes of the model file, which is a protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _RESERVED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _UNKNOWN_SURFACE, _BEGIN, _END = 44, 46, 47
 _CHARACTER_MAP, _ADDS_SPACE, _SQUEEZES_SPACES, _MARKS_SPACES = 2, 3, 4, 5
 _MERGE_TYPE = 2
 
 
+class CharacterMap(NamedTuple):
+    """Rules that rewrite characters, such as those of Unicode normalisation."""
+
+    trie: bytes
+    replacements: bytes
+    """Each ends with a zero byte; the trie leads from a rule's bytes to where its own begins."""
+
+
 class PieceModel(NamedTuple):
-    """A merge-type vocabulary with byte fallback. Pieces have plain spaces for `SPACE_MARK`."""
+    """A merge-type vocabulary. Pieces have plain spaces for `SPACE_MARK`."""
 
     ids: dict[str, int]
     scores: dict[str, float]
     """Of all neighbours that spell a piece, those with the highest score are merged first."""
     byte_ids: list[int]
     """The id of each byte value, for characters that are no piece."""
+    unknown_id: int
+    """Stands for a run of such characters in a model without byte ids."""
+    reserved: re.Pattern | None
+    """Captures the pieces, such as chat markers, that are taken whole and never merged."""
     surfaces: list[bytes]
     """What each id decodes to; nothing for a control id."""
     begin_id: int | None
     end_id: int | None
     adds_space: bool
     """Whether a text is read as if a space stood before it."""
+    squeezes_spaces: bool
+    """Whether spaces are dropped at both ends of a text, and runs of them count as one."""
+    character_map: CharacterMap | None
 
 
 def read_piece_model(path: str) -> PieceModel:
@@ -46,35 +62,49 @@ def read_piece_model(path: str) -> PieceModel:
     for number, piece in enumerate(pieces):
         text = piece[_TEXT].decode().replace(SPACE_MARK, " ")
         numbers[piece.get(_KIND, _NORMAL)][text] = number
+    rules = _character_map(normalizer.get(_CHARACTER_MAP))
+    squeezes = bool(normalizer.get(_SQUEEZES_SPACES, 1))
     faults = {
         "is not of the merge type": trainer.get(_MODEL_TYPE) != _MERGE_TYPE,
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "has user-defined or unused pieces": set(numbers) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
-        "rewrites characters": normalizer.get(_CHARACTER_MAP),
+        "has unused pieces": numbers[_UNUSED],
+        "has pieces with unmarked spaces": any(b" " in piece[_TEXT] for piece in pieces),
+        "makes and squeezes runs of spaces": squeezes and rules and b"  " in rules.replacements,
         "rewrites decoded text": _settings(model[_DENORMALIZER]).get(_CHARACTER_MAP),
-        "drops spaces": normalizer.get(_SQUEEZES_SPACES, 1),
         "does not mark spaces": not normalizer.get(_MARKS_SPACES, 1),
         "puts spaces after words": trainer.get(_SPACE_AS_SUFFIX),
     }
     if found := [fault for fault, applies in faults.items() if applies]:
         raise InvalidInputError(f"The model at {path} {' and '.join(found)}.")
 
-    byte_ids = [numbers[_BYTE][f"<0x{value:02X}>"] for value in range(256)]
-    unknown = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
-    shown = {number: text.encode() for text, number in numbers[_NORMAL].items()}
+    values = range(256) if trainer.get(_BYTE_FALLBACK) else ()
+    byte_ids = [numbers[_BYTE][f"<0x{value:02X}>"] for value in values]
+    ids, (unknown_id,) = numbers[_NORMAL] | numbers[_RESERVED], numbers[_UNKNOWN].values()
+    reserved = "|".join(map(re.escape, sorted(numbers[_RESERVED], key=len, reverse=True)))
+    shown = {number: text.encode() for text, number in ids.items()}
     shown |= {number: bytes([value]) for value, number in enumerate(byte_ids)}
-    shown |= dict.fromkeys(numbers[_UNKNOWN].values(), unknown)
+    shown[unknown_id] = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
     return PieceModel(
-        ids=numbers[_NORMAL],
+        ids=ids,
         scores={text: pieces[n].get(_SCORE, 0.0) for text, n in numbers[_NORMAL].items()},
         byte_ids=byte_ids,
+        unknown_id=unknown_id,
+        reserved=re.compile(f"({reserved})") if reserved else None,
         surfaces=[shown.get(number, b"") for number in range(len(pieces))],
         begin_id=numbers[_CONTROL].get(trainer.get(_BEGIN, b"<s>").decode()),
         end_id=numbers[_CONTROL].get(trainer.get(_END, b"</s>").decode()),
         adds_space=bool(normalizer.get(_ADDS_SPACE, 1)),
+        squeezes_spaces=squeezes,
+        character_map=rules,
     )
 
 
+def _character_map(stored: bytes | None) -> CharacterMap | None:
+    if not stored:
+        return None
+    end = 4 + int.from_bytes(stored[:4], "little")
+    return CharacterMap(stored[4:end], stored[end:])
+
+
 def _settings(parts: list[bytes]) -> dict[int, int | float | bytes]:
     """The last value of each field of a message, which may have been written in several parts."""
     return {number: values[-1] for number, values in _fields(b"".join(parts)).items()}

@@ -11,7 +11,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -19,7 +18,8 @@ from pyspark.sql.types import BinaryType
 from modelkeel.errors import InvalidInputError
 from modelkeel.llm.backtracking import Backtracker
 from modelkeel.llm.batches import as_binary, as_lists, bytes_of, offsets_of, text_slices
-from modelkeel.llm.piece_model import SPACE_MARK, PieceModel
+from modelkeel.llm.piece_model import PieceModel
+from modelkeel.llm.piece_normalizing import normalize
 from modelkeel.llm.rows import packed, readable, unpacked
 
 _REMEMBERED_SEGMENTS = 1 << 18
@@ -111,20 +111,18 @@ class _Encoder:
             for text in distinct.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
         ]
         content, offsets = bytes_of(pa.array(encoded, pa.binary()).take(distinct.indices))
-        bounds = offsets[first_segments] // _ID.itemsize
+        ids, bounds = content.view(_ID), offsets[first_segments] // _ID.itemsize
+        if not self._model.byte_ids:
+            ids, bounds = _with_runs_as_one(ids, bounds, self._model.unknown_id)
         marks = self._opening + self._closing
         edges = np.column_stack((bounds[:-1], bounds[1:]))
         places = np.repeat(edges, [len(self._opening), len(self._closing)], axis=1)
-        ids = np.insert(content.view(_ID), places.ravel(), marks * len(texts))
+        ids = np.insert(ids, places.ravel(), marks * len(texts))
         return ids, np.diff(bounds) + len(marks)
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The segments of all texts, and where those of each text begin among them."""
-        content, offsets = bytes_of(pc.replace_substring(texts, SPACE_MARK, " "))
-        has_text = np.diff(offsets) > 0
-        if self._model.adds_space:
-            content = np.insert(content, offsets[:-1][has_text], ord(" "))
-            offsets = offsets + offsets_of(has_text)
+        content, offsets = bytes_of(normalize(texts, self._model))
         begins = np.ones(len(content) + 1, bool)
         begins[1:-1] = self._separates.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         begins[offsets] = True
@@ -132,26 +130,35 @@ class _Encoder:
         return as_binary(content, np.diff(cuts)), np.searchsorted(cuts, offsets)
 
     def _ids_of(self, segment: str) -> bytes:
-        known, ids = self._model.ids, array("i")
-        for piece in self._backtracker.cut(segment):
-            if piece in known:
-                ids.append(known[piece])
+        model, ids = self._model, array("i")
+        for piece in self._pieces_of(segment):
+            if piece in model.ids:
+                ids.append(model.ids[piece])
+            elif model.byte_ids:
+                ids.extend(model.byte_ids[value] for value in piece.encode())
             else:
-                ids.extend(self._model.byte_ids[value] for value in piece.encode())
+                ids.append(model.unknown_id)
         return ids.tobytes()
 
+    def _pieces_of(self, segment: str) -> list[str]:
+        cut = self._backtracker.cut
+        if not self._model.reserved:
+            return cut(segment)
+        parts = enumerate(self._model.reserved.split(segment))
+        return [piece for place, part in parts for piece in ([part] if place % 2 else cut(part))]
+
 
 class _Decoder:
     def __init__(self, model: PieceModel) -> None:
         self._replacement = len(model.surfaces)
         inner = [*model.surfaces, "�".encode()]
         leading = list(inner)
-        if model.adds_space:
+        if model.adds_space or model.squeezes_spaces:
             for number in model.ids.values():
                 leading[number] = inner[number].removeprefix(b" ")
         # An id's second surface is for the start of a text.
         self._surfaces = pa.array(inner + leading, pa.binary())
-        self._is_shown = np.array([bool(surface) for surface in inner])
+        self._is_shown = np.array(list(map(bool, leading if model.squeezes_spaces else inner)))
         self._is_high_byte = np.isin(np.arange(len(inner)), model.byte_ids[0x80:])
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -160,7 +167,7 @@ class _Decoder:
         ids[self._stray_bytes(ids, bounds)] = self._replacement
         shown = np.append(np.flatnonzero(self._is_shown[ids]), len(ids))
         firsts = shown[np.searchsorted(shown, bounds[:-1])]
-        ids[firsts[firsts < bounds[1:]]] += len(self._is_shown)
+        ids[np.arange(len(ids)) <= np.repeat(firsts, np.diff(bounds))] += len(self._is_shown)
         content, offsets = bytes_of(self._surfaces.take(ids))
         return as_binary(content, np.diff(offsets[bounds])).cast(pa.string())
 
@@ -175,6 +182,14 @@ class _Decoder:
         return places[np.frombuffer(checked, np.uint8)[parted > 0] != values]
 
 
+def _with_runs_as_one(
+    ids: np.ndarray, bounds: np.ndarray, number: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and their bounds, without each ``number`` that follows another in the same text."""
+    repeats = np.setdiff1d(np.flatnonzero((ids[:-1] == number) & (ids[1:] == number)) + 1, bounds)
+    return np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
+
+
 def _packed_ids(lists: pa.ListArray) -> pa.Array:
     ids = lists.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
     lengths = lists.value_lengths().fill_null(0).to_numpy()

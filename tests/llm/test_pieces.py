@@ -2,13 +2,14 @@
 
 import hashlib
 import random
+import re
 from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from modelkeel.errors import InvalidInputError
 from modelkeel.llm.backtracking import Backtracker
@@ -104,6 +105,45 @@ def test_a_model_that_adds_no_space_is_followed(corpus, tmp_path):
         assert (row.token_ids, row.decoded) == (library.encode(row.text), row.text)
 
 
+@pytest.mark.parametrize(
+    ("rules", "adds_space", "squeezes", "has_bytes", "reserved"),
+    [
+        ("nmt_nfkc", True, True, False, []),
+        ("nmt_nfkc_cf", False, True, True, ["[INST]", "[INST]\n", "A▁B", "ＡＡ", "▁▁x"]),
+        ("nfkc", True, False, False, ["<turn>", "\u0301\u0301", "\n\n"]),
+        (None, True, True, True, ["[INST]"]),
+    ],
+)
+def test_character_rules_spaces_reserved_pieces_and_unknown_ids_are_followed(
+    corpus, frame, tmp_path, rules, adds_space, squeezes, has_bytes, reserved
+):
+    content = Path(MODEL_FILE).read_bytes()
+    if not has_bytes:
+        # The byte pieces become control pieces, and the fallback is switched off.
+        content = re.sub(rb"(?s)(<0x..>\x15....\x18)\x06", b"\\1\x03", content)
+        content += bytes([0x12, 3, 0x98, 0x02, 0])
+    for piece in map(str.encode, reserved):
+        content += bytes([0x0A, len(piece) + 4, 0x0A, len(piece), *piece, 0x18, 4])
+    if rules:
+        content += SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    path = tmp_path / "altered.model"
+    path.write_bytes(content + bytes([0x1A, 6, 0x18, adds_space, 0x20, squeezes, 0x28, 1]))
+    model, library = read_piece_model(path), SentencePieceProcessor(model_file=str(path))
+
+    rng = random.Random(2)
+    atoms = [*"   ▁\n\t\0\1\u3000\u200beABxＡ\u0301\u0323\u1100\u1161\u11a8ﬁ㍿¨ﷺİ🦜", "The", *reserved]
+    texts = ["".join(rng.choices(atoms, k=rng.randint(0, 12))) for _ in range(5000)]
+    texts += ["".join(map(chr, range(first, first + 999))) for first in range(0, 50_000, 999)]
+    for docs in corpus(texts), corpus([None, ""]):
+        for row in encode_pieces(docs, model, True, True, round_trip=True).collect():
+            assert row.token_ids == library.encode(row.text or "", add_bos=True, add_eos=True)
+            assert row.decoded == library.decode(row.token_ids)
+    pool = [0, 1, model.ids[" "], model.ids["  "], model.ids[" a"], len(model.surfaces) - 1]
+    lists = [rng.choices(pool, k=rng.randint(1, 5)) for _ in range(1000)]
+    for row in decode_pieces(frame("token_ids array<long>", lists), model).collect():
+        assert row.decoded == library.decode(row.token_ids)
+
+
 def test_a_model_of_another_kind_is_refused(tmp_path):
     with pytest.raises(InvalidInputError, match="not of the merge type"):
         read_piece_model(altered_model(tmp_path, [0x12, 2, 0x18, 1]))
