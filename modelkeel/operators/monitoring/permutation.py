@@ -56,11 +56,7 @@ def held_out_importance(
     Rows without a target are left out, rows with missing features are not. With a unique ``key``,
     the result does not depend on the order of the rows.
     """
-    require_columns(df, filter(None, [*features, key]))
-    rows = df.select(*dict.fromkeys(filter(None, [*features, key])), target.alias("_target"))
-    is_flag = dict(rows.dtypes)["_target"] == "boolean"
-    known = F.col("_target").cast("string") if is_flag else number_or_text(rows.schema["_target"])
-    rows = rows.withColumn("_target", known).dropna(subset="_target")
+    rows = with_target(df, list(dict.fromkeys(filter(None, [*features, key]))), target)
     rows = require_rows(pin(with_lot(rows, key, hold_out.seed)), "the table to learn from")
     is_held_out = F.pmod("_lot", F.lit(1 << 32)) < hold_out.share * (1 << 32)
     predictor = learner(rows.where(~is_held_out), features, "_target")
@@ -76,22 +72,35 @@ def held_out_importance(
     return small_table(df.sparkSession, measured, IMPORTANCE_SCHEMA)
 
 
-def shuffled_copies(rows: DataFrame, features: Sequence[str], repeats: int = 1) -> DataFrame:
-    """The rows once as they are and once per feature, which is then ``_shuffled``, for each repeat.
+def with_target(df: DataFrame, columns: Sequence[str], target: Column) -> DataFrame:
+    """Those columns and the ``_target`` as a `Learner` takes it, for the rows that have one."""
+    require_columns(df, columns)
+    rows = df.select(*columns, target.alias("_target"))
+    is_flag = dict(rows.dtypes)["_target"] == "boolean"
+    known = F.col("_target").cast("string") if is_flag else number_or_text(rows.schema["_target"])
+    return rows.withColumn("_target", known).dropna(subset="_target")
 
-    Rows are ordered by their ``_lot``, and in repeat ``r`` borrow from the row ``r`` places on.
+
+def with_lenders(rows: DataFrame, features: Sequence[str], repeats: int) -> DataFrame:
+    """Each row once per ``_step`` from 1 to ``repeats``, with the features ``_lent`` to it.
+
+    Rows take their ``_position`` by their ``_lot``, and borrow from the row that many steps on.
     """
     circle = with_position(rows, [], ["_lot"], "_position", "_size")
-    step = F.explode(F.sequence(F.lit(1), F.lit(repeats)))
-    lenders = circle.withColumn("_step", step).select(
-        F.expr("pmod(_position - _step, _size) AS _position"), F.struct(*features).alias("_lent")
-    )
+    steps = circle.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    borrower = F.expr("pmod(_position - _step, _size) AS _position")
+    lenders = steps.select(borrower, "_step", F.struct(*features).alias("_lent"))
+    return circle.join(lenders, "_position")
+
+
+def shuffled_copies(rows: DataFrame, features: Sequence[str], repeats: int = 1) -> DataFrame:
+    """For each repeat, the rows once as they are and once per feature that is ``_shuffled``."""
     shuffled = F.explode(F.array(F.lit(None).cast("string"), *map(F.lit, features)))
     values = {
         name: F.when(F.col("_shuffled") == name, F.col("_lent")[name]).otherwise(F.col(name))
         for name in features
     }
-    copies = circle.join(lenders, "_position").withColumn("_shuffled", shuffled)
+    copies = with_lenders(rows, features, repeats).withColumn("_shuffled", shuffled)
     return copies.select("_shuffled", *named({name: name for name in rows.columns} | values))
 
 
