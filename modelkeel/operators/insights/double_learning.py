@@ -6,7 +6,7 @@ other (Chernozhukov et al. 2018; Nie and Wager 2021). That slope has a level per
 changes linearly with the features. Features are measured from their segment's centre, which keeps
 the two apart: levels stay in a table however many segments there are, and only a matrix over the
 features is ever collected. Intervals come from the sandwich estimate, so noise may differ from row
-to row.
+to row. For an effect of any other shape, `effect_forest` takes the place of this last step.
 """
 
 from collections.abc import Sequence
@@ -26,10 +26,12 @@ from modelkeel.functions.vectors import dot
 from modelkeel.operators.core.frames import run_together, union_all, with_evaluated, with_lot
 from modelkeel.operators.core.guards import require_columns
 from modelkeel.operators.insights.causes import MIN_ARM_ROWS
+from modelkeel.operators.insights.effect_forest import EffectForest, forest_effects
 from modelkeel.operators.learning.learners import Learner, linear_model
 from modelkeel.workspace import pin, pin_with_size
 
 _LEAST_CHANCE = 0.01
+_LEAST_UNEXPLAINED = 1e-6
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,9 @@ class Study:
     The effect is adjusted for, and varies with, the numeric or yes/no ``features`` and the category
     columns that form ``segments``. It is only adjusted for further ``confounders``, which may be of
     any type and have gaps. Where these act non-linearly, take `BoostedTrees` as the ``learner``.
+    Where the effect itself is not linear in the features, give a ``forest``.
+
+    A treatment that ``is_dose`` is an amount. Effect and cost are then those of one more unit.
     """
 
     treatment: str
@@ -51,6 +56,8 @@ class Study:
     learner: Learner = linear_model
     folds: int = 2
     seed: int = 0
+    is_dose: bool = False
+    forest: EffectForest | None = None
 
     def __post_init__(self) -> None:
         if not self.adjusted_for:
@@ -77,16 +84,28 @@ def individual_effects(df: DataFrame, study: Study, key: str | None = None) -> E
 
     Rows keep their ``key`` and what was adjusted for. Those that lack a segment, or a finite
     treatment, outcome or feature, are left out. In a segment with under `MIN_ARM_ROWS` treated or
-    untreated rows, effects are null. With a unique key, the order of the rows does not matter.
+    untreated rows, effects are null. So are those of a dose in a segment with under twice as many
+    rows, or where it is constant or follows from the other columns. With a unique key, the order of
+    the rows does not matter.
     """
     kept = list(dict.fromkeys(filter(None, [key, *study.adjusted_for])))
     numbers = [study.treatment, study.outcome, *study.features]
     require_columns(df, [*kept, *numbers])
     usable = df.where(all_of([*map(is_finite, numbers), *map(F.isnotnull, study.segments)]))
-    observed = {"_t": (finite(study.treatment) != 0).cast("double"), "_y": finite(study.outcome)}
+    dose = finite(study.treatment)
+    given = dose if study.is_dose else (dose != 0).cast("double")
+    observed = {"_t": given, "_y": finite(study.outcome)}
     rows = pin(with_lot(usable.select(*kept, *named(observed)), key, study.seed))
     rows = _centred(_cross_fitted(rows, study), study)
-    size = len(study.features)
+    if study.forest:
+        each, mean = forest_effects(rows, study.forest, study.seed)
+    else:
+        each, mean = _linear_effects(rows, len(study.features))
+    return Effects(_with_interval(each, kept, study), _with_interval(mean, ["row_count"], study))
+
+
+def _linear_effects(rows: DataFrame, size: int) -> tuple[DataFrame, ...]:
+    """The rows with their ``_effect`` and its ``_variance``, and one such row for their mean."""
     inverse, slopes = _fit_slopes(rows, size)
     rows = with_evaluated(
         rows,
@@ -96,19 +115,31 @@ def individual_effects(df: DataFrame, study: Study, key: str | None = None) -> E
     segments = pin_with_size(_segment_noise(rows, size))
     (between_slopes,) = segments.agg(_array_sum("_slope_noise", size * size)).first()
     slope_noise = np.nan_to_num(np.array(between_slopes, float)).reshape(size, size)
-    report = partial(_with_interval, slope_noise=slope_noise, study=study)
+    of_slopes = dot(_outer("_lever"), _literal(slope_noise.ravel()))
+    variance = F.col("_level_noise") + 2 * dot("_lever", "_shared_noise") + of_slopes
     noisy = rows.join(segments.select("_segment", "_level_noise", "_shared_noise"), "_segment")
-    return Effects(report(noisy, kept), report(_mean_row(segments, size), ["row_count"]))
+    tables = noisy, _mean_row(segments, size)
+    return tuple(table.withColumn("_variance", variance) for table in tables)
 
 
 def _cross_fitted(rows: DataFrame, study: Study) -> DataFrame:
     """Add the residuals ``_dt`` and ``_dy``.
 
     The outcome is learned for each arm apart and mixed by the chance of treatment, so the effect
-    comes out right if either that chance or the two outcomes are modelled well.
+    comes out right if either that chance or the two outcomes are modelled well. A dose has no arms,
+    so it and the outcome are each learned from all rows.
+
+    Predictions are held to the range that was observed. A model that extrapolates to one stray row
+    would otherwise leave a residual there that outweighs all the others.
     """
     fold = F.pmod("_lot", F.lit(study.folds))
     tasks = {"_chance": ("true", "_t"), "_without": ("_t = 0", "_y"), "_with": ("_t = 1", "_y")}
+    usual = F.least(F.greatest("_chance", F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
+    expected = usual * F.col("_with") + (1 - usual) * F.col("_without")
+    if study.is_dose:
+        tasks = {"_usual": ("true", "_t"), "_expected": ("true", "_y")}
+        usual, expected = map(F.col, tasks)
+    ranges = rows.agg(*(F.array(F.min(c), F.max(c)).alias(c) for c in ("_t", "_y"))).first()
 
     def predicted(number: int) -> DataFrame:
         own, others = rows.where(fold == number), rows.where(fold != number)
@@ -117,13 +148,13 @@ def _cross_fitted(rows: DataFrame, study: Study) -> DataFrame:
             for arm, target in tasks.values()
         )
         for name, predictor in zip(tasks, run_together(rows.sparkSession, *fits), strict=True):
-            own = predictor(own, name)
+            low, high = map(F.lit, ranges[tasks[name][1]])
+            held = F.when(F.isnotnull(name), F.least(F.greatest(name, low), high))
+            own = predictor(own, name).withColumn(name, held)
         return own
 
     folds = run_together(rows.sparkSession, *(partial(predicted, n) for n in range(study.folds)))
-    chance = F.least(F.greatest("_chance", F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
-    expected = or_else(chance * F.col("_with") + (1 - chance) * F.col("_without"), 0.0)
-    residuals = {"_dt": F.col("_t") - chance, "_dy": F.col("_y") - expected}
+    residuals = {"_dt": F.col("_t") - usual, "_dy": F.col("_y") - or_else(expected, 0.0)}
     return union_all(folds).select(*rows.columns, *named(residuals))
 
 
@@ -133,11 +164,15 @@ def _centred(rows: DataFrame, study: Study) -> DataFrame:
     rows = pin(rows.withColumns({"_segment": group_of(study.segments), "_values": values}))
     weight = F.col("_dt") ** 2
     smaller_arm = F.least(F.count_if(F.col("_t") == 0), F.count_if(F.col("_t") == 1))
+    is_known, weights = smaller_arm >= MIN_ARM_ROWS, F.nullifzero(F.sum(weight))
+    if study.is_dose:
+        is_free = F.avg(weight) > _LEAST_UNEXPLAINED * F.var_pop("_t")
+        is_known = is_free & (F.min("_t") < F.max("_t")) & (F.count("*") >= 2 * MIN_ARM_ROWS)
     centres = rows.groupBy("_segment").agg(
-        F.sum(weight).alias("_weight"),
-        (F.sum(F.col("_dt") * F.col("_dy")) / F.sum(weight)).alias("_level"),
+        weights.alias("_weight"),
+        (F.sum(F.col("_dt") * F.col("_dy")) / weights).alias("_level"),
         _array_sum("_values", len(study.features), weight).alias("_sums"),
-        (smaller_arm >= MIN_ARM_ROWS).alias("_is_known"),
+        is_known.alias("_is_known"),
     )
     offset = F.zip_with("_values", "_sums", lambda value, total: value - total / F.col("_weight"))
     return rows.join(pin_with_size(centres), "_segment").withColumn("_offset", offset)
@@ -191,12 +226,9 @@ def _mean_row(segments: DataFrame, size: int) -> DataFrame:
     return segments.where("_is_known").agg(*named(means))
 
 
-def _with_interval(
-    rows: DataFrame, kept: Sequence[str], slope_noise: np.ndarray, study: Study
-) -> DataFrame:
-    of_slopes = dot(_outer("_lever"), _literal(slope_noise.ravel()))
-    variance = F.col("_level_noise") + 2 * dot("_lever", "_shared_noise") + of_slopes
-    margin = F.sqrt(F.greatest(variance, F.lit(0.0))) * NormalDist().inv_cdf(0.5 + study.level / 2)
+def _with_interval(rows: DataFrame, kept: Sequence[str], study: Study) -> DataFrame:
+    deviation = F.sqrt(F.greatest("_variance", F.lit(0.0)))
+    margin = deviation * NormalDist().inv_cdf(0.5 + study.level / 2)
     effect = F.when(F.col("_is_known"), F.col("_effect"))
     findings = {
         "effect": effect,

@@ -10,6 +10,7 @@ import pytest
 
 from modelkeel.jobs.insights import estimate_effects
 from modelkeel.operators.insights.double_learning import Study, individual_effects
+from modelkeel.operators.insights.effect_forest import EffectForest
 from modelkeel.operators.learning.learners import BoostedTrees
 from tests.support import assert_rows
 
@@ -54,6 +55,52 @@ def test_intervals_cover_the_truth_in_many_segments_and_the_policy_follows_it(sp
     assert "income" in rule.condition and rule.row_count == pytest.approx(7500, rel=0.05)
 
 
+def test_a_forest_finds_an_effect_that_jumps_in_one_segment_where_a_plane_cannot(spark):
+    table = customers(20_000, bend=0)
+    table["shop"] = np.array(["a", "b", "c"])[table["id"] % 3]
+    truth = 1 + 6 * ((table["age"].abs() < 0.5) & (table["shop"] == "b"))
+    table["spend"] += table["offer"] * (truth - table["truth"])
+    study = Study("offer", "spend", ["income", "age"], ["shop"], cost=4, forest=EffectForest())
+    effects = individual_effects(spark.createDataFrame(table), study, "id")
+    found, mean = effects.per_row.orderBy("id").toPandas(), effects.mean.first()
+    best_plane = truth.groupby(table["shop"]).transform("mean")
+    assert (found["effect"] - truth).abs().mean() < 0.3 * (best_plane - truth).abs().mean()
+    assert (found["recommend"] == (truth > 4)).mean() > 0.98
+    assert truth.between(found["ci_lower"], found["ci_upper"]).mean() > 0.9
+    assert (found["ci_upper"] - found["ci_lower"]).median() < 1
+    assert mean.effect == pytest.approx(truth.mean(), abs=0.08) and mean.row_count == len(table)
+
+
+def test_the_effect_of_a_dose_is_per_unit_and_free_of_confounding(spark):
+    table, rng = customers(8000, bend=0), np.random.default_rng(1)
+    table["discount"] = 10 + 2 * table["age"] + rng.normal(size=len(table))
+    table["spend"] = 30 * table["age"] + table["discount"] * table["truth"]
+    table["spend"] += rng.normal(size=len(table))
+    assert np.polyfit(table["discount"], table["spend"], 1)[0] > 8
+    study = Study("discount", "spend", ["income"], confounders=["age"], is_dose=True)
+    found = individual_effects(spark.createDataFrame(table), study, "id").per_row
+    found = found.orderBy("id").toPandas()
+    assert (found["effect"] - table["truth"]).abs().max() < 0.25
+    assert (found["recommend"] == (table["truth"] > 0)).mean() > 0.98
+
+
+@pytest.mark.parametrize(("dose", "forest"), [("3D", None), ("2 * id", EffectForest())])
+def test_a_dose_that_is_constant_or_follows_from_a_feature_gets_no_effect(spark, dose, forest):
+    table = spark.range(60).selectExpr("id", f"{dose} AS dose", "sin(id) AS spend")
+    study = Study("dose", "spend", ["id"], is_dose=True, forest=forest)
+    effects = individual_effects(table, study, "id")
+    assert_rows(effects.per_row, [(n, None, None, None, False) for n in range(60)])
+    assert_rows(effects.mean, [(0, None, None, None, False)])
+
+
+def test_one_row_with_a_wild_confounder_does_not_move_the_effect(spark):
+    table = customers(4000, bend=0)
+    table.loc[0, "age"] = 2**31 - 1
+    study = Study("offer", "spend", ["income"], confounders=["age"])
+    mean = individual_effects(spark.createDataFrame(table), study, "id").mean.first()
+    assert mean.effect == pytest.approx(table["truth"].mean(), abs=0.15)
+
+
 def test_incomplete_rows_go_and_a_segment_with_a_small_arm_gets_no_effect(frame):
     rows = [(n, "a", n < 9, float(n)) for n in range(30)]
     rows += [(30, None, True, 1.0), (31, "a", None, 1.0), (32, "a", True, float("nan"))]
