@@ -10,10 +10,11 @@ from modelkeel.cli.options import Run
 from modelkeel.functions.vectors import is_usable_vector
 from modelkeel.jobs import insights
 from modelkeel.operators.insights.double_learning import Study
+from modelkeel.operators.insights.effect_forest import EffectForest
 from modelkeel.operators.judging.meanings import Clustering, with_meaning_topics
 from modelkeel.operators.learning.learners import BoostedTrees, already_trained, linear_model
 from modelkeel.operators.monitoring.permutation import HoldOut
-from modelkeel.sources.tables import write_table
+from modelkeel.sources.tables import read_table, write_table
 
 _LEARNERS = {"linear": linear_model, "boosted": BoostedTrees()}
 
@@ -35,10 +36,33 @@ def explain_features(parser: ArgumentParser) -> Run:
     return run
 
 
+def explain_predictions(parser: ArgumentParser) -> Run:
+    """Split a model's prediction for each row into what each of its features contributes."""
+    options.add_table(parser, "rows to explain")
+    options.add_model(parser, "model", required=False)
+    parser.add_argument("--training", help="table to learn from, if it is another one")
+    parser.add_argument("--key", required=True, help="unique column of the rows")
+    parser.add_argument("--learner", choices=_LEARNERS, default="boosted", help="kind of model")
+    parser.add_argument("--features", nargs="+", required=True, help="columns the model sees")
+    parser.add_argument("--target", required=True, help="column or SQL; text is read as classes")
+    parser.add_argument("--walks", type=int, default=4, help="other rows each is compared with")
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        learner = already_trained(args.model) if args.model else _LEARNERS[args.learner]
+        table = options.table(spark, args)
+        training = read_table(spark, args.training, args.format) if args.training else table
+        problem = args.features, F.expr(args.target), args.key, learner, args.walks
+        insights.explain_predictions(table, training, args.output, *problem)
+
+    return run
+
+
 def treatment_effects(parser: ArgumentParser) -> Run:
     """Estimate what a treatment would change for each row, and recommend it where it pays."""
     _add_rows(parser, "linear")
     parser.add_argument("--treatment", required=True, help="yes/no column")
+    parser.add_argument("--dose", action="store_true", help="the treatment is an amount instead")
+    parser.add_argument("--forest", action="store_true", help="let the effect bend and jump")
     parser.add_argument("--outcome", required=True, help="numeric column")
     parser.add_argument("--features", nargs="+", default=[], help="numbers the effect varies with")
     parser.add_argument("--segments", nargs="+", default=[], help="categories it varies with")
@@ -49,7 +73,8 @@ def treatment_effects(parser: ArgumentParser) -> Run:
 
     def run(spark: SparkSession, args: Namespace) -> None:
         columns = args.treatment, args.outcome, args.features, args.segments, args.confounders
-        study = Study(*columns, args.cost, args.level, _LEARNERS[args.learner])
+        shape = {"is_dose": args.dose, "forest": EffectForest() if args.forest else None}
+        study = Study(*columns, args.cost, args.level, _LEARNERS[args.learner], **shape)
         table = options.table(spark, args)
         insights.estimate_effects(table, args.output, study, args.key, args.rule_depth)
 
@@ -79,4 +104,4 @@ def _add_rows(parser: ArgumentParser, learner: str) -> None:
     parser.add_argument("--learner", choices=_LEARNERS, default=learner, help="kind of model")
 
 
-COMMANDS = (explain_features, treatment_effects, find_topics)
+COMMANDS = (explain_features, explain_predictions, treatment_effects, find_topics)

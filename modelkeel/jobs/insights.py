@@ -15,7 +15,8 @@ from modelkeel.operators.insights.double_learning import Study, individual_effec
 from modelkeel.operators.insights.error_tree import error_tree
 from modelkeel.operators.learning.learners import BoostedTrees, Learner
 from modelkeel.operators.monitoring.features import Features
-from modelkeel.operators.monitoring.permutation import HoldOut, held_out_importance
+from modelkeel.operators.monitoring.permutation import HoldOut, held_out_importance, with_target
+from modelkeel.operators.monitoring.shapley import attribute_predictions, mean_contributions
 from modelkeel.sources.filesystem import Folder
 from modelkeel.sources.tables import store
 
@@ -79,6 +80,30 @@ def explain_features(
     return store(measured.coalesce(1), f"{output}/importance")
 
 
+def explain_predictions(
+    table: DataFrame,
+    training: DataFrame,
+    output: str,
+    features: Sequence[str],
+    target: Column,
+    key: str,
+    learner: Learner = BoostedTrees(),
+    walks: int = 4,
+) -> DataFrame:
+    """Fit a model to ``training``, and write what each feature adds to its prediction for each row.
+
+    Only the training rows need the target. Returns the ``contributions``, beside which
+    ``mean_contributions`` sums them up per feature.
+    """
+    require_columns(table, [key, *features], "the rows to explain")
+    examples = require_rows(with_target(training, features, target), "the table to learn from")
+    predictor = learner(examples, features, "_target")
+    explained = attribute_predictions(table, features, predictor, key, walks)
+    contributions = store(explained, f"{output}/contributions")
+    store(mean_contributions(contributions), f"{output}/mean_contributions")
+    return contributions
+
+
 def estimate_effects(
     table: DataFrame, output: str, study: Study, key: str | None = None, rule_depth: int = 0
 ) -> DataFrame:

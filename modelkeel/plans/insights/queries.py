@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from modelkeel.jobs import insights
 from modelkeel.operators.evaluation.regression import ERROR_METRICS, finite_pairs
 from modelkeel.operators.insights import causes, cohorts
+from modelkeel.operators.insights.double_learning import Study
+from modelkeel.operators.insights.effect_forest import EffectForest
 from modelkeel.operators.insights.error_tree import error_tree as fit_error_tree
 from modelkeel.operators.monitoring.features import Features
 from modelkeel.plans.tables import FEATURES, load, load_both_sides, load_decided, load_distinct
@@ -77,12 +79,34 @@ def held_out_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     return insights.explain_features(baseline, output, features, F.col("spend"), key="row_id")
 
 
+def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost trees on the baseline's spend, and split each live prediction among the features."""
+    baseline, output = load(spark, data_dir, "baseline_rows"), new_folder(spark, "contributions")
+    live = load_distinct(spark, data_dir, "production_rows")
+    problem = FEATURES, F.col("spend"), "inference_id"
+    return insights.explain_predictions(live, baseline, output, *problem).drop("class_name")
+
+
 def treatment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what an offer adds to spend per segment, and whether that covers its cost of 5."""
     baseline, confounders = load(spark, data_dir, "baseline_rows"), [*_CIRCUMSTANCES, "is_member"]
     return causes.treatment_effects(baseline, "offer", "spend", confounders, ["segment"], cost=5)
 
 
+def forest_treatment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate what an offer that costs 5 adds to each customer's spend, whatever its shape."""
+    features = [*_CIRCUMSTANCES, "is_member"]
+    study = Study("offer", "spend", features, ["segment"], cost=5, forest=EffectForest())
+    return _effects_per_row(spark, data_dir, study)
+
+
+def dose_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate what one more unit of credit, at a cost of 0.01, adds to each customer's spend."""
+    columns = _CIRCUMSTANCES, ["segment"], ["offer", "is_member"]
+    study = Study("amount", "spend", *columns, cost=0.01, is_dose=True)
+    return _effects_per_row(spark, data_dir, study)
+
+
 def best_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose per segment between an offer that costs 5, a membership that costs 8, and neither."""
     baseline, costs = load(spark, data_dir, "baseline_rows"), {"offer": 5, "is_member": 8}
@@ -109,5 +133,10 @@ def nearest_counterfactuals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _effects_per_row(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    baseline, output = load(spark, data_dir, "baseline_rows"), new_folder(spark, "effects")
+    return insights.estimate_effects(baseline, output, study, "row_id").drop(*study.adjusted_for)
+
+
 def _as_columns(expressions: dict[str, str]) -> dict[str, Column]:
     return {name: F.expr(sql) for name, sql in expressions.items()}

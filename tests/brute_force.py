@@ -652,6 +652,49 @@ def held_out_feature_importance(rows, data_dir):
         assert 1 <= importance[shares.idxmax()] / (variance * shares.max()) <= 3
 
 
+def prediction_contributions(rows, data_dir):
+    live = pd.DataFrame(run_sql("SELECT DISTINCT * FROM production_rows", data_dir))
+    live, found = live.set_index("inference_id").sort_index(), pd.DataFrame(rows)
+    shares = found.pivot(index="inference_id", columns="feature_name", values="contribution")
+    ends = found.groupby("inference_id")[["prediction", "base_value"]].mean()
+    assert list(shares.index) == list(live.index) and sorted(shares) == sorted(FEATURES)
+    assert np.allclose(shares.sum(axis=1), ends["prediction"] - ends["base_value"])
+    assert ends["base_value"].mean() == approx(ends["prediction"].mean())
+    training = pd.DataFrame(run_sql("FROM baseline_rows WHERE isfinite(spend)", data_dir))
+    numbers = training[list(NUMBER_FEATURES)].astype(float)
+    links = numbers.loc[:, numbers.nunique() > 1].rank().corrwith(training["spend"].rank())
+    strongest = links.abs().idxmax()
+    assert shares.abs().mean().idxmax() == strongest
+    assert shares[strongest].corr(live[strongest].astype(float).rank()) / links[strongest] > 0.6
+
+
+def forest_treatment_effects(rows, data_dir):
+    _check_mean_effect(rows, data_dir, "offer::INT", "is_member IS NOT NULL", cost=5)
+
+
+def dose_effects(rows, data_dir):
+    _check_mean_effect(rows, data_dir, "amount::DOUBLE", "true", cost=0.01)
+
+
+def _check_mean_effect(rows, data_dir, treatment, condition, cost):
+    """Every usable row is there, and their mean effect is near the one slope of least squares."""
+    usable = run_sql(
+        f"""SELECT row_id, spend, [{treatment}, 1, age, income, debt_ratio] AS x FROM baseline_rows
+            WHERE segment IS NOT NULL AND {condition}
+              AND list_count(x) = 5 AND isfinite(list_sum(x) + spend)""",
+        data_dir,
+    )
+    assert sorted(row["row_id"] for row in rows) == sorted(row["row_id"] for row in usable)
+    known = [row for row in rows if row["effect"] is not None]
+    assert all(row["ci_lower"] < row["effect"] < row["ci_upper"] for row in known)
+    assert all(row["recommend"] == (row["effect"] > cost) for row in known)
+    design, spend = (np.array([row[name] for row in usable]) for name in ("x", "spend"))
+    levers = np.linalg.pinv(design)
+    error = np.linalg.norm(levers[0] * (spend - design @ (levers @ spend)))
+    assert len(known) > 0.9 * len(rows)
+    assert np.mean([row["effect"] for row in known]) == approx(levers[0] @ spend, abs=3 * error)
+
+
 def individual_treatment_effects(rows, data_dir):
     usable = run_sql(
         """SELECT row_id, segment, offer::INT AS t, [age, income, debt_ratio, is_member::INT] AS x,

@@ -368,6 +368,9 @@ def test_insight_commands(spark, run, output):
     assert run(explain, {"rows.jsonl": lines(*rows)}) == 0
     importance = spark.read.parquet(f"{output}/importance")
     assert_rows(importance.where("importance > 0").select("feature_name"), [("income",)])
+    assert run(explain.replace("-features", "-predictions --key id", 1)) == 0
+    importance = spark.read.parquet(f"{output}/mean_contributions")
+    assert_rows(importance.where("importance > 0").select("feature_name"), [("income",)])
     assert run(f"treatment-effects {table} --treatment offer --outcome spend --features id") == 0
     assert json.loads(Path(output, "mean_effect.json").read_text())["effect"] == pytest.approx(9)
     assert run(f"find-topics {table} --dimensions 2", to=f"{output}/topics") == 0
