@@ -129,8 +129,8 @@ def _cross_fitted(rows: DataFrame, study: Study) -> DataFrame:
     comes out right if either that chance or the two outcomes are modelled well. A dose has no arms,
     so it and the outcome are each learned from all rows.
 
-    Predictions are held to the range that was observed. A model that extrapolates to one stray row
-    would otherwise leave a residual there that outweighs all the others.
+    A prediction may leave the observed range by at most its width. A model that extrapolates to one
+    stray row would otherwise leave a residual there that outweighs all the others.
     """
     fold = F.pmod("_lot", F.lit(study.folds))
     tasks = {"_chance": ("true", "_t"), "_without": ("_t = 0", "_y"), "_with": ("_t = 1", "_y")}
@@ -139,7 +139,8 @@ def _cross_fitted(rows: DataFrame, study: Study) -> DataFrame:
     if study.is_dose:
         tasks = {"_usual": ("true", "_t"), "_expected": ("true", "_y")}
         usual, expected = map(F.col, tasks)
-    ranges = rows.agg(*(F.array(F.min(c), F.max(c)).alias(c) for c in ("_t", "_y"))).first()
+    widened = "array(2 * min({0}) - max({0}), 2 * max({0}) - min({0})) AS {0}"
+    ranges = rows.selectExpr(*map(widened.format, ("_t", "_y"))).first()
 
     def predicted(number: int) -> DataFrame:
         own, others = rows.where(fold == number), rows.where(fold != number)
