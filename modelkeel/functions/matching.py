@@ -5,8 +5,8 @@ costs no more calls than one of a few large groups.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ Scorer = Callable[[np.ndarray], ProbeScores]
 
 PLACES = 9
 _CELLS_AT_ONCE = 1 << 18
+_VALUES_AT_ONCE = 1 << 18
 _LANES = 256
 
 
@@ -50,6 +51,20 @@ def overlap_scores(candidates: np.ndarray) -> ProbeScores:
     return score
 
 
+def portions(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The tile pairs a few at a time, so that `match_tiles` needs little memory for any batch.
+
+    Vectors as doubles and ``k`` matches per probe take many times the room of the batch itself.
+    """
+    for pairs in batches:
+        m, n = (np.array(pairs[side].value_lengths(), int) for side in ("probes", "candidates"))
+        width = len(pairs["probes"].flatten().field("vector")[0])
+        values = (m + n) * width + 3 * m * np.minimum(n, k)
+        _, starts = np.unique((values.cumsum() - values) // _VALUES_AT_ONCE, return_index=True)
+        for start, end in pairwise([*starts, len(pairs)]):
+            yield pairs.slice(start, end - start)
+
+
 def match_tiles(pairs: pa.RecordBatch, scorer: Scorer, k: int) -> pa.RecordBatch:
     """``(probe_id, candidate_id, score)`` for the ``k`` best candidates of each probe in a pair.
 

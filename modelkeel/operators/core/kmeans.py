@@ -5,6 +5,7 @@ rows are first laid out by a hash of their id, in as many partitions as their nu
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from modelkeel.errors import InvalidInputError
 from modelkeel.functions.columns import ColumnOrName
@@ -25,7 +27,7 @@ MAX_CENTRE_VALUES = 1 << 28
 """Centres are sent to every executor. More numbers than this are refused, never cut down."""
 
 _TASK_VALUES = 1 << 21
-_STRIP_CELLS = 1 << 22
+_STRIP_CELLS = 1 << 18
 _FINE_CENTRES = 8
 _RESTARTS = 4
 _TOLERANCE = 0.1
@@ -74,8 +76,11 @@ def nearest_centre(vector: ColumnOrName, centres: np.ndarray) -> Column:
     return F.arrow_udf(find, "bigint")(vector).cast("int")
 
 
-def centres_by_angle(vector: ColumnOrName, centres: np.ndarray, margin: float) -> Column:
-    """``(cell, gap)`` for each centre whose cosine is within ``margin`` of the nearest one's."""
+def centres_by_angle(vectors: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
+    """Add ``near``: ``(cell, gap)`` for each centre whose cosine is within ``margin`` of the best.
+
+    That may be every centre, so rows leave Python strip by strip and not a whole batch at once.
+    """
     directions = unit_rows(centres).T
 
     def of_strip(strip: np.ndarray) -> pa.Array:
@@ -86,11 +91,14 @@ def centres_by_angle(vector: ColumnOrName, centres: np.ndarray, margin: float) -
         offsets = np.searchsorted(rows, np.arange(len(strip) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, found)
 
-    def find(vectors: pa.Array) -> pa.Array:
-        parts = strips(unit_rows(to_matrix(vectors)), len(centres))
-        return pa.concat_arrays([of_strip(strip) for strip in parts])
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for places in strips(np.arange(len(batch)), len(centres)):
+                rows = batch.slice(places[0], len(places))
+                yield rows.append_column("near", of_strip(unit_rows(to_matrix(rows["vector"]))))
 
-    return F.arrow_udf(find, "array<struct<cell: bigint, gap: double>>")(vector)
+    near = T.StructType.fromDDL("near array<struct<cell: bigint, gap: double>>")
+    return vectors.mapInArrow(find, T.StructType([*vectors.schema, *near]))
 
 
 def strips(points: np.ndarray, centres: int) -> list[np.ndarray]:

@@ -5,18 +5,22 @@ The inputs are *probes* ``(keys..., probe_id, vector)`` and *candidates*
 Scores are rounded to 9 places, and ties go to the smaller candidate id.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelkeel.functions.matching import Scorer, match_tiles
+from modelkeel.functions.matching import Scorer, match_tiles, portions
 from modelkeel.operators.core.ordering import top_per_group
 from modelkeel.workspace import pin, pin_with_size
 
 TILE_ROWS = 4096
 
+TASK_TILES = 16
+"""A task that scores is sent about as many vectors as this many full tiles hold."""
+
 
 def without_surplus_copies(candidates: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """The candidates, pinned, without those that cannot be among any probe's ``k`` best.
@@ -58,22 +62,26 @@ def matches_per_tile(
 
     Each side of a group is hashed into tiles of about ``tile_rows``. A task scores two tiles as
     matrices and lets only ``k`` rows per probe out, so a large group spreads over the cluster.
+    Larger tables make more such tasks, not larger ones, whatever the number of shuffle partitions.
     """
     sides = probes.select(*keys, F.lit(True).alias("is_probe")).unionByName(
         candidates.select(*keys, F.lit(False).alias("is_probe"))
     )
     tiles = pin_with_size(
         sides.groupBy(*keys)
-        .agg(
-            F.expr(f"ceil(count_if(is_probe) / {tile_rows}) AS probe_tiles"),
-            F.expr(f"ceil(count_if(NOT is_probe) / {tile_rows}) AS candidate_tiles"),
-        )
-        .where("probe_tiles > 0 AND candidate_tiles > 0")
-    )
-    meetings = _tiled(probes, tiles, keys, "probe", "candidate").join(
-        _tiled(candidates, tiles, keys, "candidate", "probe").hint("merge"),
-        [*keys, "probe_tile", "candidate_tile"],
+        .agg(F.expr("count_if(is_probe) AS _m"), F.expr("count_if(NOT is_probe) AS _n"))
+        .where("_m > 0 AND _n > 0")
+        .withColumn("probe_tiles", F.expr(f"ceil(_m / {tile_rows})"))
+        .withColumn("candidate_tiles", F.expr(f"ceil(_n / {tile_rows})"))
     )
+    sent = tiles.selectExpr("sum(_m * candidate_tiles + _n * probe_tiles)").first()[0] or 0
+    tasks = math.ceil(sent / (TASK_TILES * tile_rows))
+    pair = [*keys, "probe_tile", "candidate_tile"]
+    ours = _tiled(probes, tiles, keys, "probe", "candidate")
+    theirs = _tiled(candidates, tiles, keys, "candidate", "probe")
+    if tasks > probes.sparkSession.sparkContext.defaultParallelism:
+        ours, theirs = ours.repartition(tasks, *pair), theirs.repartition(tasks, *pair)
+    meetings = ours.join(theirs.hint("merge"), pair)
     schema = T.StructType(
         [
             T.StructField("probe_id", probes.schema["probe_id"].dataType),
@@ -82,7 +90,7 @@ def matches_per_tile(
         ]
     )
     return meetings.select("probes", "candidates").mapInArrow(
-        lambda batches: (match_tiles(pairs, scorer, k) for pairs in batches), schema
+        lambda batches: (match_tiles(pairs, scorer, k) for pairs in portions(batches, k)), schema
     )
 
 

@@ -117,8 +117,9 @@ def _visits(
     asked = max(probes.count(), 1)
     is_tried = random_fraction(seed, "probe_id") < (TRIAL_QUERIES + math.isqrt(asked)) / asked
     margin = _margin_needed(pin(probes.where(is_tried)), filed, centres[occupied], k, recall)
-    visits = F.explode(centres_by_angle("vector", centres[occupied], margin)["cell"])
-    return probes.withColumn("scope", visits), filed.withColumn("scope", F.col("home"))
+    placed = centres_by_angle(probes, centres[occupied], margin)
+    visits = placed.withColumn("scope", F.explode("near.cell")).drop("near")
+    return visits, filed.withColumn("scope", F.col("home"))
 
 
 def _margin_needed(
@@ -130,7 +131,6 @@ def _margin_needed(
         .groupBy(F.col("query_id").alias("probe_id"))
         .agg(F.collect_list("home").alias("cells"))
     )
-    all_cells = centres_by_angle("vector", centres, math.inf)
-    measured = trial.join(homes, "probe_id").withColumn("near", all_cells)
+    measured = centres_by_angle(trial.join(homes, "probe_id"), centres, math.inf)
     gaps = measured.selectExpr("explode(transform(cells, cell -> near[cell].gap)) AS gap")
     return (gaps.agg(F.percentile("gap", recall)).first()[0] or 0.0) + 1e-9

@@ -15,8 +15,8 @@ from modelkeel.operators.core import guards, joins, ordering
 from modelkeel.operators.core.frames import stringify_nested, with_evaluated
 from modelkeel.operators.core.grid_search import nearest_points
 from modelkeel.operators.core.joins import join_per_key
-from modelkeel.operators.core.kmeans import fit_centres
-from modelkeel.operators.core.neighbors import best_matches
+from modelkeel.operators.core.kmeans import centres_by_angle, fit_centres
+from modelkeel.operators.core.neighbors import best_matches, matches_per_tile
 from modelkeel.operators.core.point_in_time import FeatureSet, point_in_time_join
 from modelkeel.operators.core.quantiles import cut_points, exact_quantiles
 from modelkeel.operators.evaluation.detection import box_overlap
@@ -126,6 +126,26 @@ def test_tiled_matches_equal_all_pairs(frame):
     assert_rows(matches.withColumn("score", -F.col("score")), list(expected))
 
 
+@pytest.mark.parametrize("count", [400, 1600])
+def test_more_vectors_make_more_tasks_and_not_larger_ones(spark, count):
+    rows = spark.range(count).selectExpr("id DIV 4 AS g", "id", "array(1D, id) AS vector")
+    sides = (rows.withColumnRenamed("id", f"{side}_id") for side in ("probe", "candidate"))
+    matches = matches_per_tile(*sides, ["g"], closeness_scores, k=1, tile_rows=16)
+    found = matches.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found["probe_id"]) == list(range(count))
+    assert found["probe_id"].equals(found["candidate_id"])
+    assert found["task"].value_counts().max() < 256
+
+
+def test_near_centres_are_found_for_every_row_across_strips(frame):
+    angles = np.linspace(0, 2 * math.pi, 5000, endpoint=False)
+    centres = np.column_stack([np.cos(angles), np.sin(angles)])
+    vectors = frame("id long, vector array<double>", enumerate((3 * centres[:900]).tolist()))
+    placed = centres_by_angle(vectors, centres, margin=1 - math.cos(1.5 * angles[1]))
+    expected = [(n, sorted([(n - 1) % 5000, n, n + 1])) for n in range(900)]
+    assert_rows(placed.select("id", "near.cell"), expected)
+
+
 @pytest.mark.parametrize("k", [1, 7, 300])
 def test_a_wide_tile_of_tied_scores_gives_the_same_matches_as_all_pairs(frame, k):
     generator = random.Random(6)
