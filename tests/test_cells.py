@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from modelkeel.errors import NoDataError, TooManyFailuresError
+from modelkeel.functions.matching import match_tiles
 from modelkeel.functions.vectors import unit_rows
 from modelkeel.jobs import neighbors
 from modelkeel.operators.retrieval import cells
@@ -54,6 +55,24 @@ def test_a_stored_index_holds_every_row_and_is_not_built_again(frame, themes, ou
         neighbors.find_passages(asked.where("id < 0"), output, f"{output}/hits")
 
 
+def test_queries_that_visit_most_cells_are_scored_a_portion_at_a_time(frame, output, monkeypatch):
+    def match_few(pairs, scorer, k):
+        if len(pairs["probes"].flatten()) > 8000:
+            raise MemoryError("Too many queries at once.")
+        return match_tiles(pairs, scorer, k)
+
+    monkeypatch.setattr("modelkeel.operators.core.neighbors.match_tiles", match_few)
+    passages, queries = np.split(np.random.default_rng(0).standard_normal((3900, 32)), [900])
+    neighbors.write_cell_index(frame(VECTORS, enumerate(passages.tolist())), output)
+    asked = frame(VECTORS, enumerate(queries.tolist()))
+    hits = neighbors.find_passages(asked, output, f"{output}/hits").toPandas()
+    cosines = unit_rows(queries) @ unit_rows(passages).T
+    floors = np.sort(cosines)[:, -10] - 1e-6
+    assert len(hits) == 10 * len(queries)
+    assert np.allclose(hits["cosine"], cosines[hits["query_id"], hits["passage_id"]])
+    assert np.mean(hits["cosine"] >= floors[hits["query_id"]]) >= 0.9
+
+
 def test_an_empty_index_gives_no_hits_and_a_missing_one_is_refused(frame, output):
     asked = frame(VECTORS, [(1, [1.0, 2.0])])
     with pytest.raises(NoDataError):
