@@ -69,7 +69,7 @@ def start_early_traces(
     def publish(events: DataFrame, batch: int) -> None:
         events = pin(events)
         arrived = events.where("root_id IS NOT NULL")
-        if (members := filed.members_of(arrived.select(SESSION_KEY).distinct())) is not None:
+        if (members := filed.members_of(filed.sessions_around(arrived))) is not None:
             announce(arrived, members, batch)
         if (members := filed.members_of(events.where("root_id IS NULL"))) is not None:
             settle(members, batch)

@@ -1,100 +1,35 @@
 """Following the open sessions of every trace in keyed state, and reporting what happens to them.
 
-A session window speaks only once it has closed. Here a session is also reported, with its bounds so
-far, whenever a span without a parent arrives in it. The state of a trace is two numbers per open
-session, however many spans it has, and an event-time timeout closes the session and clears it.
+A session window speaks only once it has closed. Here a span without a parent is also reported, as
+soon as it arrives. The state holds the bounds of each open session, however many spans it has, and
+the ids of the latest roots; the watermark clears both. No trace costs a call to Python.
 """
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from modelkeel.functions.times import time_slot, to_instant, utc_literal
+from modelkeel.functions.times import duration_text
 from modelkeel.streaming.lateness import Lateness
 
-# The watermarked time passes through pandas, which cannot hold one far outside these years.
-_EARLIEST, _LATEST = datetime(1700, 1, 1), datetime(2200, 1, 1)
-
 
 def session_events(spans: DataFrame, gap: timedelta, lateness: Lateness) -> DataFrame:
-    """A stream of ``trace_id``, ``session`` and the ``root_id`` that arrived; null if it closed."""
-    gap_micros = gap // timedelta(microseconds=1)
-
-    def track(
-        trace: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        for events in _track(arrivals, state, gap_micros):
-            yield events.assign(trace_id=trace[0])
-
-    def bounded(time: str) -> Column:
-        return F.least(F.greatest(time, utc_literal(_EARLIEST)), utc_literal(_LATEST)).alias(time)
-
-    marks = spans.where(lateness.is_on_time("end_time")).select(
-        "trace_id",
-        bounded("end_time"),
-        bounded("written_at"),
-        F.unix_micros(to_instant("end_time")).alias("end"),
-        time_slot(to_instant("end_time"), gap).alias("slot"),
-        F.when(F.isnull("parent_id"), F.col("span_id")).alias("root_id"),
-    )
-    telling = marks.mapInArrow(lambda batches: map(_telling_spans, batches), marks.schema)
-    events = (
-        lateness.on_time(telling, "end_time")
-        .select("trace_id", "root_id", "event_instant", "end")
-        .groupBy("trace_id")
-        .applyInPandasWithState(
-            track,
-            "trace_id string, first long, last long, root_id string",
-            "firsts array<long>, lasts array<long>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    start, end = F.timestamp_micros("first"), F.timestamp_micros(F.col("last") + gap_micros)
-    session = F.struct(start.alias("start"), end.alias("end")).alias("session")
-    return events.select("trace_id", session, "root_id")
-
+    """A stream of ``trace_id``, ``session`` and the ``root_id`` that arrived; null if it closed.
 
-def _telling_spans(spans: pa.RecordBatch) -> pa.RecordBatch:
-    """The roots, and each trace's first and last span in a time slot.
-
-    The spans between those change no session, so a busy trace sends its state only a few rows.
+    A root comes with the session that it would have alone, which `FiledSpans.sessions_around`
+    widens to all that has arrived of it.
     """
-    spans = spans.sort_by([("trace_id", "ascending"), ("end", "ascending")])
-    traces, slots = spans["trace_id"].dictionary_encode().indices, spans["slot"]
-    differs = np.ones(len(spans) + 1, bool)
-    differs[1:-1] = (np.diff(traces) != 0) | (np.diff(slots) != 0)
-    return spans.filter(differs[:-1] | differs[1:] | np.asarray(spans["root_id"].is_valid()))
-
-
-def _track(arrivals: Iterator[pd.DataFrame], state: GroupState, gap: int) -> Iterator[pd.DataFrame]:
-    firsts, lasts = np.array(state.get if state.exists else ([], []), np.int64)
-    roots = []
-    for spans in () if state.hasTimedOut else arrivals:
-        ends = spans["end"].to_numpy()
-        firsts, lasts = _joined(np.append(firsts, ends), np.append(lasts, ends), gap)
-        roots += [span for span in zip(ends, spans["root_id"], strict=True) if pd.notna(span[1])]
-    is_closed = (lasts + gap) // 1000 < state.getCurrentWatermarkMs()
-    events = [(np.searchsorted(lasts, end), root) for end, root in roots]
-    events += [(session, None) for session in np.flatnonzero(is_closed)]
-    if is_closed.all():
-        state.remove()
-    else:
-        state.update((firsts[~is_closed].tolist(), lasts[~is_closed].tolist()))
-        state.setTimeoutTimestamp(int(lasts[~is_closed][0] + gap) // 1000 + 1)
-    if events:
-        sessions, names = map(list, zip(*events, strict=True))
-        yield pd.DataFrame({"first": firsts[sessions], "last": lasts[sessions], "root_id": names})
-
-
-def _joined(firsts: np.ndarray, lasts: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """Periods in order, with those that lie at most ``gap`` apart made one."""
-    firsts, lasts = np.sort(firsts), np.sort(lasts)
-    is_apart = firsts[1:] - lasts[:-1] > gap
-    return firsts[np.append(True, is_apart)], lasts[np.append(is_apart, True)]
+    marks = lateness.on_time(spans, "end_time")
+    window = F.session_window("event_instant", duration_text(gap)).alias("session")
+    closed = marks.groupBy("trace_id", window).count().select("trace_id", "session.*")
+    # This also drops a root from behind the watermark, whose session might never be reported.
+    arrived = (
+        marks.where("parent_id IS NULL")
+        .selectExpr("trace_id", "span_id AS root_id", "event_instant")
+        .dropDuplicates()
+        .withColumn("end", F.col("event_instant") + F.lit(gap))
+        .withColumnRenamed("event_instant", "start")
+    )
+    events = closed.unionByName(arrived, allowMissingColumns=True)
+    return events.select("trace_id", F.struct("start", "end").alias("session"), "root_id")

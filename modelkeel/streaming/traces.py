@@ -25,6 +25,8 @@ TRACE_SCHEMA = """trace_id string, root_span_id string, start_time timestamp_ntz
 SESSION_KEY = ["trace_id", "session"]
 DETAILS = ("start_time", "end_time", "input", "output")
 
+_WIDENING = 4
+
 
 def start_trace_assembly(
     raw_spans: DataFrame,
@@ -68,6 +70,28 @@ class FiledSpans:
         """The spans as a stream, once they are filed."""
         return self._spark.readStream.schema(self._schema).parquet(self._path)
 
+    def sessions_around(self, parts: DataFrame) -> DataFrame:
+        """The sessions, as far as they are filed, in which the pinned ``parts`` of sessions start.
+
+        Recent spans are read first, and earlier ones only while a session may reach back to them.
+        """
+        first = parts.agg(F.min(to_utc("session.start"))).first()[0]
+        if first is None:
+            return parts.select(SESSION_KEY)
+        asked = parts.selectExpr("trace_id", "session.start AS ended", "true AS is_asked")
+        window = F.session_window("ended", duration_text(self._gap)).alias("session")
+        reach = self._gap
+        while True:
+            reach *= _WIDENING
+            since = first - min(reach, first - datetime.min)
+            ends = self._since(since).select("trace_id", to_instant("end_time"), F.lit(False))
+            found = asked.union(ends).groupBy("trace_id", window)
+            found = found.agg(F.max("is_asked").alias("is_asked")).where("is_asked")
+            sessions = pin(found.select(SESSION_KEY))
+            start = sessions.agg(F.min(to_utc("session.start"))).first()[0]
+            if start - since >= self._gap or since == datetime.min:
+                return sessions
+
     def members_of(self, sessions: DataFrame) -> DataFrame | None:
         """The distinct on-time spans of pinned sessions, pinned; None if there is no session.
 
@@ -76,8 +100,7 @@ class FiledSpans:
         first = sessions.agg(F.min(to_utc("session.start"))).first()[0]
         if first is None:
             return None
-        filed = self._spark.read.schema(self._schema).parquet(self._path)
-        recent = filed.where(ended_since(first) & self._lateness.is_on_time("end_time"))
+        recent = self._since(first)
         # Two spans in one time slot of the gap's length are in one session, so a slot finds a
         # span's session by equality, where a range condition would try all sessions of its trace.
         start, end = (time_slot(f"session.{bound}", self._gap) for bound in ("start", "end"))
@@ -87,6 +110,10 @@ class FiledSpans:
         copies = members.groupBy(*SPAN_KEY, "session", "parent_id", *DETAILS)
         return pin(copies.agg(F.min("written_at").alias("written_at")))
 
+    def _since(self, first: datetime) -> DataFrame:
+        filed = self._spark.read.schema(self._schema).parquet(self._path)
+        return filed.where(ended_since(first) & self._lateness.is_on_time("end_time"))
+
 
 def ended_since(first: datetime) -> Column:
     """The day prunes folders, and the time skips that day's earlier files by their statistics."""

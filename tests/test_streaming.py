@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -12,6 +13,8 @@ from modelkeel.operators.ingestion.spans import RAW_SPAN_SCHEMA
 from modelkeel.operators.monitoring.features import Features
 from modelkeel.streaming import early_traces, logs, monitors, traces
 from modelkeel.streaming.connectors import StreamOutput, read_json_stream, streaming_session
+from modelkeel.streaming.lateness import Lateness
+from modelkeel.streaming.sessions import session_events
 from tests.support import assert_rows, json_lines
 
 TIMES = "event_time timestamp_ntz, written_at timestamp_ntz"
@@ -191,6 +194,29 @@ def test_a_trace_is_published_before_it_closes_and_settled_after_restarts(spark,
     assert_rows(state.select("key.trace_id"), [("t",)])
 
 
+def test_following_sessions_calls_no_python(spark, tmp_path, capsys):
+    schema = f"trace_id string, span_id string, parent_id string, end_time timestamp_ntz, {TIMES}"
+    spans = read_json_stream(spark, str(tmp_path), schema)
+    session_events(spans, timedelta(minutes=5), Lateness()).explain()
+    assert not re.search("Pandas|Arrow|Python", capsys.readouterr().out)
+
+
+def test_a_root_finds_all_of_a_long_session_and_none_is_left_open(spark, deliver, output):
+    chain = [span(str(minute), "root", minute) for minute in range(10, 210, 5)]
+    behind_the_watermark = span("root", None, 1, trace_id="overdue")
+    waves = [
+        [span("apart", "root", 4.99), *chain],
+        [span("root", None, 210), span("after", "root", 215), span("loop", "loop", 999)],
+    ]
+    waves[1].append(behind_the_watermark)
+    sink, columns = StreamOutput(output), ["root_span_id", "early_spans", "final_spans", "status"]
+    for stream in deliver(RAW_SPAN_SCHEMA, *waves):
+        for query in early_traces.start_early_traces(stream, sink):
+            query.awaitTermination()
+    live = early_traces.read_live_traces(spark, sink).select(columns)
+    assert_rows(live, [("root", 41, 42, "corrected"), ("apart", None, 1, "orphan")])
+
+
 def test_a_tree_on_arrival_holds_only_what_was_then_in_its_session(frame):
     rng, spans, gap = random.Random(0), [], timedelta(minutes=5)
     for number in range(1500):
