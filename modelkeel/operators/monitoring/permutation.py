@@ -5,6 +5,7 @@ held-out rows are put in one random circle, and each borrows the value of the ro
 That is a shuffle among all rows, not within partitions, and one sort serves every feature.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -81,15 +82,21 @@ def with_target(df: DataFrame, columns: Sequence[str], target: Column) -> DataFr
     return rows.withColumn("_target", known).dropna(subset="_target")
 
 
-def with_lenders(rows: DataFrame, features: Sequence[str], repeats: int) -> DataFrame:
+def with_lenders(
+    rows: DataFrame, features: Sequence[str], repeats: int, task_rows: float | None = None
+) -> DataFrame:
     """Each row once per ``_step`` from 1 to ``repeats``, with the features ``_lent`` to it.
 
     Rows take their ``_position`` by their ``_lot``, and borrow from the row that many steps on.
+    With ``task_rows``, each partition of the result holds about that many rows.
     """
     circle = with_position(rows, [], ["_lot"], "_position", "_size")
     steps = circle.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     borrower = F.expr("pmod(_position - _step, _size) AS _position")
     lenders = steps.select(borrower, "_step", F.struct(*features).alias("_lent"))
+    if task_rows:
+        tasks = max(math.ceil(circle.count() * repeats / task_rows), 1)
+        circle, lenders = (side.repartition(tasks, "_position") for side in (circle, lenders))
     return circle.join(lenders, "_position")
 
 

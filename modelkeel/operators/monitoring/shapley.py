@@ -6,22 +6,29 @@ mean of the two changes that it makes to the prediction (Strumbelj and Kononenko
 al. 2022). Where features interact at most in pairs, the order leaves no error at all.
 
 Starting rows are neighbours in one random circle, so they come from the whole table by one sort and
-one join. The steps of a walk are made only after that join, right before they are scored.
+one join. The steps of a walk are made only after that join, right before they are scored, and
+are folded straight back into one row of predictions per walk.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType
 
 from modelkeel.errors import InvalidInputError
-from modelkeel.functions.columns import formulas, named
+from modelkeel.functions.columns import formulas, let, named
 from modelkeel.operators.core.frames import with_evaluated, with_lot
 from modelkeel.operators.core.guards import require_columns, require_plain_names
 from modelkeel.operators.learning.learners import Predictor
 from modelkeel.operators.monitoring.permutation import with_lenders
 
+TASK_PREDICTIONS = 1 << 19
+"""A task makes about this many predictions, few enough to keep until they are added up."""
+
+_WALK = ("_position", "_id", "_lot", "_step")
+
 
 def attribute_predictions(
     df: DataFrame,
@@ -46,28 +53,21 @@ def attribute_predictions(
     require_columns(df, [key, *features])
     require_plain_names(features)
     rows = with_lot(df.select(F.col(key).alias("_id"), *features), "_id", seed)
-    predicted = predictor(_steps(with_lenders(rows, features, walks), features), "_prediction")
-    size = len(features)
-    path = f"transform(sequence(0, {2 * size}), turn -> _turns[turn % {2 * size}]) AS _path"
-    taken, returned = "v[place + 1] - v[place]", f"v[place + {size}] - v[place + {size + 1}]"
+    starts = with_lenders(rows, features, walks, TASK_PREDICTIONS / (2 * len(features)))
+    changes = _changes(predictor(_steps(starts, features), "_prediction"), features)
+    shares = []
+    for number, name in enumerate(features):
+        change = f"_change_{number}"
+        error = f"stddev({change}) / sqrt(count({change}))"
+        means = formulas(contribution=f"avg({change})", error=error)
+        shares.append(F.struct(F.lit(name).alias("feature_name"), *means))
+    ends = {"base_value": "avg(_start)", "prediction": "max(_own)"}
     return (
-        predicted.groupBy("_position", "_id", "_step", "_order")
-        .agg(F.expr("map_from_entries(collect_list(struct(_turn, _prediction))) AS _turns"))
-        .selectExpr("*", path)
-        .select("*", F.inline(_numbers_by_class(predicted.schema["_prediction"].dataType, size)))
-        .select("*", F.posexplode("_order").alias("place", "feature_name"))
-        .withColumn("change", F.expr(f"(({taken}) + ({returned})) / 2"))
-        .groupBy("_position", "_id", "class_name", "feature_name")
-        .agg(
-            *formulas(
-                contribution="avg(change)",
-                error="stddev(change) / sqrt(count(change))",
-                base_value="avg(v[0])",
-                prediction=f"max(v[{size}])",
-            )
-        )
-        .drop("_position")
-        .withColumnRenamed("_id", key)
+        # Adding up a row's walks in a fixed order rounds them alike in every run.
+        changes.sortWithinPartitions("_position", "_step")
+        .groupBy("_position", "_id", "class_name")
+        .agg(F.array(*shares).alias("_shares"), *formulas(**ends))
+        .select(F.col("_id").alias(key), "class_name", F.inline("_shares"), *ends)
     )
 
 
@@ -80,19 +80,42 @@ def mean_contributions(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("class_name", "feature_name").agg(*totals)
 
 
-def _steps(walks: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The features at each ``_turn`` of each walk, which goes through them in ``_order``."""
+def _with_places(walks: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``_places``: for each feature, the turn at which the walk takes it over."""
     names = map(F.lit, features)
     lots = (F.struct(F.xxhash64("_lot", "_step", name), name.alias("name")) for name in names)
-    ordered = with_evaluated(walks, _order=F.sort_array(F.array(*lots))["name"])
-    places = F.array(*(F.array_position("_order", name) for name in features))
+    places = let(
+        F.sort_array(F.array(*lots))["name"],
+        lambda order: F.array(*(F.array_position(order, name) for name in features)),
+    )
+    return with_evaluated(walks, _places=places)
+
+
+def _steps(walks: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The features at each ``_turn`` of each walk."""
     turns = F.explode(F.sequence(F.lit(0), F.lit(2 * len(features) - 1)))
-    steps = with_evaluated(ordered, _places=places).withColumn("_turn", turns)
+    steps = _with_places(walks, features).withColumn("_turn", turns)
     values = {}
     for number, name in enumerate(features):
         is_own = (F.col("_turn") - F.col("_places")[number]).between(0, len(features) - 1)
         values[name] = F.when(is_own, F.col(name)).otherwise(F.col("_lent")[name])
-    return steps.select("_position", "_id", "_step", "_order", "_turn", *named(values))
+    return steps.select(*_WALK, "_turn", *named(values))
+
+
+def _changes(predicted: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per walk and class, the ``_start`` and ``_own`` predictions, and each feature's change."""
+    size, kind = len(features), predicted.schema["_prediction"].dataType
+    # A column per turn is filled in place. To collect a list, Spark would sort and spill all steps.
+    only = partial(F.first, ignorenulls=True) if isinstance(kind, MapType) else F.max
+    turns = [only(F.when(F.col("_turn") == turn, F.col("_prediction"))) for turn in range(2 * size)]
+    paths = predicted.groupBy(*_WALK).agg(F.array(*turns, turns[0]).alias("_path"))
+    numbers = {"_start": "v[0]", "_own": f"v[{size}]"}
+    for number in range(size):
+        at = f"_places[{number}]"
+        taken, returned = f"v[{at}] - v[{at} - 1]", f"v[{at} + {size - 1}] - v[{at} + {size}]"
+        numbers[f"_change_{number}"] = f"(({taken}) + ({returned})) / 2"
+    by_class = _with_places(paths, features).select("*", F.inline(_numbers_by_class(kind, size)))
+    return by_class.select(*_WALK, "class_name", *formulas(**numbers))
 
 
 def _numbers_by_class(kind: DataType, own_turn: int) -> Column:

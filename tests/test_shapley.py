@@ -76,3 +76,17 @@ def test_a_lone_row_a_null_prediction_and_an_empty_table(frame):
     assert_rows(explained((1, 2.0)), [(1, None, "v", 0.0, 0.0, 2.0, 2.0)])
     assert_rows(explained((1, None)), [(1, None, "v", None, None, None, None)])
     assert explained().isEmpty()
+
+
+def test_a_large_table_is_scored_in_small_tasks_that_gather_no_steps(spark, capsys):
+    loads = []
+
+    def counting(steps, name):
+        loads.extend(count for _, count in steps.groupBy(F.spark_partition_id()).count().collect())
+        return formula("a + b")(steps, name)
+
+    rows = spark.range(100_000).selectExpr("id", *(f"double(id) AS {name}" for name in FEATURES))
+    attribute_predictions(rows, FEATURES, counting, "id", walks=4).explain()
+    assert sum(loads) == 100_000 * 4 * 2 * len(FEATURES) and max(loads) < 600_000
+    plan = capsys.readouterr().out
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
