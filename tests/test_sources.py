@@ -211,3 +211,11 @@ def test_a_database_takes_text_of_any_length(spark, frame, output):
     table, database = frame("name string, body string", rows), configured_database(spark, output)
     database.write(table, "notes", text_column_types(table))
     assert_rows(database.read(spark, "SELECT * FROM notes"), rows)
+
+
+@pytest.mark.parametrize("scheme", ["file:", "file://"])
+def test_an_embedded_database_opens_in_a_folder_given_as_a_uri(spark, frame, output, scheme):
+    rows, database = [(1, "é")], configured_database(spark, scheme + output)
+    database.write(frame("id bigint, name string", rows), "things")
+    assert_rows(database.read(spark, "SELECT * FROM things"), rows)
+    assert Path(output, "data").is_dir()
