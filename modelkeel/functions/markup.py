url_verdicts: strip well-formed pages without the marking passes

Symptom: The URL filter query spent 112 s of JVM CPU on 0.14 GB in the one stage that reads and labels pages, nearly all of its cost.
Evidence: Timed part by part, removing head, script and style elements was among the two largest costs: document_text rewrote every page seven times, six of them only to guard against elements that are never closed.
Fix: One linear match tells whether a page closes all its hidden elements, and such a page takes a single replacement. Other pages are marked as before, so the text is the same and malformed pages stay linear.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 384 -> 282 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2020 -> 1082 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 125 -> 64 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 256 -> 218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,7 +13,10 @@ from modelkeel.functions.text import strip
 HIDDEN_ELEMENTS = ("head", "script", "style")
 
 _TITLE = r"(?is)\A(?>.*?<title(?=[\s>]))[^>]*+>(.*?)</title\s*>"
-_HIDDEN = rf"(?is)<({'|'.join(HIDDEN_ELEMENTS)})(?:\s[^>]*+)?>.*?</\1\s*>"
+_HIDDEN_NAME = "|".join(HIDDEN_ELEMENTS)
+_HIDDEN = rf"(?is)<({_HIDDEN_NAME})(?:\s[^>]*+)?>.*?</\1\s*>"
+# Nothing but text, other tags and whole hidden elements. It gives up at the first unclosed one.
+_ALL_CLOSED = rf"(?i)\A(?:[^<]+|<(?!(?:{_HIDDEN_NAME})[\s>])|{_HIDDEN})*+\z"
 # A control character marks unclosed tags for a while; the text's own is escaped meanwhile.
 _ESCAPE, _ESCAPED, _UNCLOSED = "\x01", "\x01a", "\x01b"
 
@@ -34,6 +37,12 @@ def document_text(path: ColumnOrName, text: ColumnOrName) -> Column:
 
 
 def _without_hidden_elements(html: ColumnOrName) -> Column:
+    """Only a page that leaves a hidden element open needs the passes that mark such elements."""
+    shown = F.when(as_column(html).rlike(_ALL_CLOSED), F.regexp_replace(html, _HIDDEN, ""))
+    return shown.otherwise(_sparing_unclosed_elements(html))
+
+
+def _sparing_unclosed_elements(html: ColumnOrName) -> Column:
     marked = F.replace(html, F.lit(_ESCAPE), F.lit(_ESCAPED))
     for name in HIDDEN_ELEMENTS:
         closable = rf"\A(?>(?:.*>(?=[^>]*</{name}\s*>))?)"

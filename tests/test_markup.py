@@ -7,6 +7,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+from modelkeel.functions import markup
 from modelkeel.functions.markup import document_text, document_title
 
 ATOMS = ["<", ">", " ", "a", "b", "é", "\x01", "\n", "<p>", "<header>", "<HEAD>", "</head >"]
@@ -27,6 +28,32 @@ def test_text_and_title_are_what_the_plain_patterns_give(frame):
         assert title == (element and element[1].strip() or "x.html")
 
 
+def shown(pages):
+    text = document_text(F.lit("x.html"), F.col("html").cast("string"))
+    return [found for (found,) in pages.select(text).collect()]
+
+
+def test_a_page_that_closes_its_hidden_elements_skips_the_marking_passes(frame, monkeypatch):
+    monkeypatch.setattr(markup, "_sparing_unclosed_elements", lambda _: F.raise_error("marked"))
+    pages = {
+        "<HEAD><style>p{}</style></head\n>a<header>b": "a b",
+        "<script src='x'>'<style>'</script>a < b": "a < b",
+        "<p>a<script>b</script>" * 100_000: " a" * 100_000,
+    }
+    assert shown(frame("html string", list(pages))) == list(pages.values())
+
+
+def test_null_empty_unclosed_and_undecodable_pages_keep_their_text(frame):
+    pages = {
+        None: None,
+        b"": "",
+        b"<head>a<script>b</script>\x01b": " a\x01b",
+        b"\xff<style>a</style>\x01b": "\ufffd\x01b",
+        b"\xff<style>a": "\ufffd a",
+    }
+    assert shown(frame("html binary", list(pages))) == list(pages.values())
+
+
 def test_megabytes_of_marks_that_never_close_take_seconds(frame):
     marks = ["<", "<script>", "<script ", "<title>", "<title ", "<head><style>", "</script "]
     pages = [mark * (2_000_000 // len(mark)) + end for mark in marks for end in ("", "</script>")]
