url_verdicts: find a text's few repeated windows without a struct sort

Symptom: Labelling pages in the URL filter query still took 67 s of JVM CPU on 0.14 GB, most of it in text_counts.
Evidence: A single repeated five-word window, such as a heading echoed in the body, made it sort every window as a struct of hash and place. Timed part by part, that sort and the search for equal neighbours cost more than all other counts together.
Fix: Sort the bare hashes to learn which repeat, and look up their places if they are at most 64. Texts with more keep the struct sort, so every count is exact and the worst case stays n log n.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 384 -> 282 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2020 -> 1082 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 125 -> 64 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 256 -> 218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import ColumnOrName, let, named, or_else
 from modelkeel.functions.text import word_count, words
-from modelkeel.llm.expressions import gram_hashes, lines_of, without_lines
+from modelkeel.llm.expressions import gram_hashes, lines_of, places, without_lines
 from modelkeel.llm.rows import KEY, keyed, unpacked
 from modelkeel.operators.core.frames import with_evaluated
 from modelkeel.operators.core.joins import broadcast_if_small, join_per_key
 from modelkeel.workspace import pin_with_size
 
+_FEW_REPEATS = 64
+"""The most repeats that each window of a text is compared with, which keeps that search linear."""
+
 
 class QualityRules(NamedTuple):
     """The limits that a document has to meet."""
@@ -112,7 +115,36 @@ def symbol_count(text: Column) -> Column:
 
 
 def _repeated_words(found: Column, window: int) -> Column:
-    """Sorting brings equal windows together; most texts have none and are spared the sort."""
+    def covered(starts: Column) -> Column:
+        own = F.transform(starts, lambda s, n: F.least(F.get(starts, n + 1) - s, F.lit(window)))
+        return F.aggregate(own, F.lit(0), lambda a, b: a + b)
+
+    return let(let(gram_hashes(found, window), _repeated_starts), covered)
+
+
+def _repeated_starts(hashes: Column) -> Column:
+    """The places, in order, of the hashes that occur more than once.
+
+    Bare hashes sort several times faster than hashes with their places. That tells which ones
+    repeat, and where those are few, their places are simply looked up.
+    """
+
+    def equal_to_next(ordered: Column) -> Column:
+        return F.filter(ordered, lambda h, n: h == F.get(ordered, n + 1))
+
+    def located(repeats: Column) -> Column:
+        looked_up = F.filter(places(F.size(hashes)), lambda n: F.array_contains(repeats, hashes[n]))
+        return (
+            F.when(F.size(repeats) == 0, F.array())
+            .when(F.size(repeats) <= _FEW_REPEATS, looked_up)
+            .otherwise(_starts_by_sorting(hashes))
+        )
+
+    return let(let(F.sort_array(hashes), equal_to_next), located)
+
+
+def _starts_by_sorting(hashes: Column) -> Column:
+    """`_repeated_starts` in n log n steps, however many hashes repeat."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -121,17 +153,8 @@ def _repeated_words(found: Column, window: int) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(starts: Column) -> Column:
-        own = F.transform(starts, lambda s, n: F.least(F.get(starts, n + 1) - s, F.lit(window)))
-        return F.aggregate(own, F.lit(0), lambda a, b: a + b)
-
-    def count(hashes: Column) -> Column:
-        entries = F.transform(hashes, lambda h, n: F.struct(h.alias("hash"), n.alias("start")))
-        starts = let(F.sort_array(entries), repeated_starts)
-        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(has_repeats, let(starts, covered)).otherwise(0)
-
-    return let(gram_hashes(found, window), count)
+    entries = F.transform(hashes, lambda h, n: F.struct(h.alias("hash"), n.alias("start")))
+    return let(F.sort_array(entries), repeated_starts)
 
 
 def _frequent_lines(rows: DataFrame, rules: QualityRules) -> DataFrame:

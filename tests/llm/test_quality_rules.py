@@ -5,8 +5,10 @@ import re
 import string
 from collections import Counter
 
-from modelkeel.llm import queries
-from modelkeel.llm.quality_rules import QualityRules, apply_quality_rules
+from pyspark.sql import functions as F
+
+from modelkeel.llm import quality_rules, queries
+from modelkeel.llm.quality_rules import QualityRules, apply_quality_rules, text_counts
 from modelkeel.plans.catalog import stated_sql
 from tests.llm.support import prose
 from tests.support import assert_matches_sql, assert_rows, data_folder
@@ -27,6 +29,29 @@ def test_counts_match_hand_counts(corpus):
     assert_rows(found, [(text, *counts) for text, counts in cases.items()])
 
 
+def said_twice(length):
+    passage = " ".join(f"w{n}" for n in range(length))
+    return f"{passage} and then again {passage}"
+
+
+def assert_repeated_words(frame, cases):
+    counts = text_counts(F.col("text"))
+    found = frame("text string", list(cases)).select("text", counts["n_repeat_words"])
+    assert_rows(found, list(cases.items()))
+
+
+def test_a_few_repeats_are_found_without_sorting_every_window_with_its_place(frame, monkeypatch):
+    monkeypatch.setattr(quality_rules, "_starts_by_sorting", lambda _: F.raise_error("sorted"))
+    assert_repeated_words(frame, {said_twice(4): 0, said_twice(5): 10, said_twice(20): 40})
+
+
+def test_repeated_words_are_counted_alike_whether_they_are_none_few_or_many(frame):
+    cases = {None: 0, "": 0, " \n": 0, "a a a a a": 0}
+    cases |= {said_twice(n): 2 * n for n in (*range(60, 75), 50_000)}
+    cases |= {"b " + "a " * n + "c": n for n in (6, *range(60, 75), 100_000)}
+    assert_repeated_words(frame, cases)
+
+
 def test_frequent_lines_go_on_their_own_host_only_and_can_deplete_a_document(corpus):
     bodies = [prose(n, 30, 10) for n in range(4)]
     footers = [f"Visitor {n}: thanks  for reading,{' and' * 8} BYE{'!' * n}" for n in range(5)]
