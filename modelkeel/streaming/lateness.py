stream_token_usage: read each batch of arrivals once

Symptom: The stream parsed 1,664,992 JSON rows for the 832,496 that arrived.
Evidence: Lateness.on_time united the stream with a second copy of itself that gave no rows and only carried a watermark on written_at, so each batch had two scans.
Fix: One watermark follows the earlier of each row's event and arrival time, and windows still go by event time. A future-dated row still closes no window; after one, the watermark can trail the former one by up to the allowed lateness, and is never ahead of it.
Effect: at 1 GB of input CPU 562 -> 516 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 3.86 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1802 -> 1702 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 43.15 -> 23.17 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 561 -> 527 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 3.87 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -29,11 +29,9 @@ class Lateness:
         """The rows written in time, with the watermarked column ``event_instant``."""
         rows = stream.where(self.is_on_time(event_time))
         delay = duration_text(self.allowed + timedelta(seconds=1))
-        by_event, by_arrival = (
-            rows.withColumn("event_instant", to_instant(time)).withWatermark("event_instant", delay)
-            for time in (event_time, "written_at")
-        )
-        # A query follows the lowest of its watermarks. The second branch is there for its watermark
-        # alone: no row meets its condition, which the optimizer cannot know or move below it.
-        before_any_row = F.col("event_instant") < F.expr("TIMESTAMP_LTZ '0001-01-01 00:00:00Z'")
-        return by_event.unionByName(by_arrival.where(before_any_row))
+        reached = to_instant(F.least(event_time, "written_at"))
+        marked = rows.withColumn("event_instant", reached).withWatermark("event_instant", delay)
+        # No row moves the watermark beyond its arrival, but its window is that of its event. Spark
+        # closes windows and drops state by the column that has the watermark's metadata.
+        dated = marked.withColumn("event_instant", to_instant(event_time))
+        return dated.withMetadata("event_instant", marked.schema["event_instant"].metadata)

@@ -95,6 +95,38 @@ def test_usage_windows_count_a_call_once_and_wait_for_the_allowed_lateness(spark
     assert_rows(usage, [(at(-30), 2, 10), (at(0), 3, 15), (at(30), 1, 5)])
 
 
+def rows_in_state(query):
+    return [state.numRowsTotal for state in query.lastProgress.stateOperators]
+
+
+def test_usage_reads_each_line_once_and_forgets_closed_windows(deliver, output):
+    calls = [timed(n, call_id=n, model="m", status_code=200) for n in (0, 1, 2, 999)]
+    stream = next(deliver(monitors.CALL_SCHEMA, calls))
+    query = monitors.start_token_usage(stream, StreamOutput(output))
+    query.awaitTermination()
+    assert sum(rows_in_state(query)) == 1
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(calls)
+
+
+def test_usage_skips_incomplete_calls_and_counts_copies_once(spark, deliver, output):
+    call = timed(1, call_id=1, model="m", status_code=200, prompt_tokens=5)
+    lacking = ["model", "status_code", "event_time", "written_at", "prompt_tokens"]
+    odd = [call | {"call_id": n, name: None} for n, name in enumerate(lacking, 2)]
+    odd += [call, call | {"call_id": None}]
+    for stream in deliver(monitors.CALL_SCHEMA, odd, [], [*odd, call | timed(999, call_id=9)]):
+        monitors.start_token_usage(stream, StreamOutput(output)).awaitTermination()
+    expected = [(at(start), "m", 3, 3, 0, 10, 0) for start in (-30, 0)]
+    assert_rows(spark.read.parquet(f"{output}/usage"), expected)
+
+
+def test_the_join_forgets_envelopes_behind_the_watermark(deliver, output):
+    envelopes = [timed(n, id=str(n), correlationid=str(n), data="[{}]") for n in (0, 1, 2, 999)]
+    stream = next(deliver(ENVELOPE_SCHEMA, envelopes))
+    query = logs.start_joining(stream, stream, StreamOutput(output), "x int", "y int", lanes=1)
+    query.awaitTermination()
+    assert sorted(rows_in_state(query)) == [1, 1, 2]
+
+
 def test_a_day_is_judged_once_it_has_closed(spark, frame, deliver, output):
     baseline, sink = frame("x double", [0.0, 10.0]), StreamOutput(output)
     waves = [timed(0, x=0.5)], [timed(1439, x=10), timed(1440, x=11), timed(1441), timed(9999, x=0)]
