minibatch_summary: work out progress in one shuffle by mini-batch

Symptom: Summarising 25 MB of call log wrote and read 73 MB of shuffle.
Evidence: Progress alone moved 31 MB: calls were shuffled by input row, the rows again to meet their mini-batch's start, and their times again to be ranked. Removing repeated deliveries from the input takes another 33 MB and is left as it is.
Fix: Mini-batches that fit a task are shuffled once, and two windows over one sort give the start and each row's finish. Larger ones still go through aggregates that spread over tasks, now with only their own calls.
Effect: at 1 GB of input CPU 356 -> 338 s, shuffle 0.76 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1059 -> 797 s, shuffle 5.75 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 373 -> 369 MB; with hot keys, at 1 GB of input CPU 516 -> 394 s, shuffle 1.37 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import formulas
@@ -38,13 +38,9 @@ def minibatch_summary(calls: DataFrame) -> DataFrame:
             "abs(status_code DIV 100) AS hundreds",
             "prompt_tokens",
             "completion_tokens",
-        )
+        ).dropna(subset=batch)
     )
-    starts = calls.groupBy(*batch).agg(F.min("event_time").alias("started_at"))
-    finishes = calls.groupBy(*batch, "input_row_id").agg(
-        *formulas(finished_at="max(event_time)", has_succeeded="any(hundreds = 2)")
-    )
-    rows, large = join_per_key(finishes, starts, batch), large_groups(calls, batch, TASK_ROWS)
+    small, large = split_by_groups(calls, batch, large_groups(calls, batch, TASK_ROWS))
     requests = {f"requests_{n}xx": f"count_if(hundreds = {n})" for n in (2, 4, 5)}
     tokens = {
         name: f"zeroifnull(sum(if(hundreds = 2, {name}, 0)))"
@@ -55,26 +51,58 @@ def minibatch_summary(calls: DataFrame) -> DataFrame:
         for measure in ("duration", "progress")
     )
     of_calls = split_quantiles(
-        *split_by_groups(calls, batch, large),
+        small,
+        large,
         batch,
         "duration_ms",
         durations,
         formulas(requests="count(*)", **requests, **tokens),
     )
     of_rows = split_quantiles(
-        *split_by_groups(rows, batch, large),
+        _rows_of_small_batches(small),
+        None if large is None else _rows_of_large_batches(large),
         batch,
         milliseconds_between("started_at", "finished_at"),
         progress,
         formulas(input_rows="count(*)", succeeded_rows="count_if(has_succeeded)"),
     )
-    summary = of_calls.fillna(0.0, list(durations)).join(of_rows, batch)
+    # Unlike a plain join, this leaves each summary in tasks of its own, which need less memory.
+    summary = join_per_key(of_calls.fillna(0.0, list(durations)), of_rows, batch)
     outcomes = ["input_rows", "succeeded_rows", "requests - input_rows AS retries"]
     return summary.selectExpr(
         *batch, "requests", *requests, *outcomes, *tokens, *durations, *progress
     )
 
 
+def _rows_of_small_batches(calls: DataFrame) -> DataFrame:
+    """Per input row: its mini-batch's ``started_at``, its ``finished_at`` and ``has_succeeded``.
+
+    One shuffle by mini-batch serves both windows and the summary after them. The windows sort
+    alike, so they also share one sort.
+    """
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    latest_first = F.desc("event_time")
+    in_batch = Window.partitionBy("minibatch_id").orderBy("input_row_id", latest_first)
+    in_row = Window.partitionBy("minibatch_id", "input_row_id").orderBy(latest_first)
+    started = calls.withColumn("started_at", F.min("event_time").over(in_batch.rowsBetween(*whole)))
+    return started.select(
+        "minibatch_id",
+        "started_at",
+        F.col("event_time").alias("finished_at"),
+        F.expr("any(hundreds = 2)").over(in_row.rowsBetween(*whole)).alias("has_succeeded"),
+        F.row_number().over(in_row).alias("recency"),
+    ).where("recency = 1")
+
+
+def _rows_of_large_batches(calls: DataFrame) -> DataFrame:
+    """As `_rows_of_small_batches`, but no task has to hold a whole mini-batch."""
+    starts = calls.groupBy("minibatch_id").agg(F.min("event_time").alias("started_at"))
+    finishes = calls.groupBy("minibatch_id", "input_row_id").agg(
+        *formulas(finished_at="max(event_time)", has_succeeded="any(hundreds = 2)")
+    )
+    return join_per_key(finishes, starts, ["minibatch_id"])
+
+
 def endpoint_health(calls: DataFrame) -> DataFrame:
     """Per mini-batch and endpoint, distinct calls by retry class, and their latency."""
     keys = ["minibatch_id", "scoring_url"]
